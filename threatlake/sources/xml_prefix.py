@@ -1,0 +1,51 @@
+"""Reading a feed up to its first XML error; `from_xml` gives all of a document or nothing."""
+
+import sys
+from xml.parsers import expat
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Executors get this module along with the task, so the package need not be installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_ITEM_PATH = ["rss", "channel", "item"]
+_FIELDS = ("title", "link", "guid")
+
+
+def items_before_error(body: Column) -> Column:
+    """`(title, link, guid)` of the items closed before the first error; none if the body is well-formed."""
+
+    @F.arrow_udf(f"array<struct<{', '.join(f'{name} string' for name in _FIELDS)}>>")
+    def items_in_bodies(bodies: pa.Array) -> pa.Array:
+        found = [_closed_items(text or "") for text in bodies.to_pylist()]
+        return pa.array(found, pa.list_(pa.struct([(name, pa.string()) for name in _FIELDS])))
+
+    return items_in_bodies(body)
+
+
+def _closed_items(body: str) -> list[dict]:
+    path, text, fields, items = [], [], {}, []
+
+    def start(tag: str, _attributes: dict) -> None:
+        if path == _ITEM_PATH:
+            text.clear()
+        path.append(tag)
+
+    def end(tag: str) -> None:
+        if path == _ITEM_PATH:
+            items.append(fields.copy())
+            fields.clear()
+        path.pop()
+        if path == _ITEM_PATH and tag in _FIELDS:
+            fields.setdefault(tag, "".join(text))
+
+    parser = expat.ParserCreate()
+    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, text.append
+    try:
+        parser.Parse(body, True)
+    except expat.ExpatError:
+        return items
+    return []
