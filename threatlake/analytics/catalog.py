@@ -10,7 +10,6 @@ from threatlake.operators.skew import first_per_key
 from threatlake.scratch import checkpoint
 from threatlake.session import run_together
 from threatlake.sources import cve
-from threatlake.sources.collector import answers
 from threatlake.sources.tables import spread
 from threatlake.store import Store
 from threatlake.store.derived import KeyedTable
@@ -35,11 +34,9 @@ class CurrentVulnerabilities:
 
     def merge(self, payloads: DataFrame) -> None:
         """Insert unknown ids and replace strictly older versions, so an old revision that lands late changes nothing."""
-        objects = cve.cve_objects(F.col("body"), f"id string, lastModified string, {cve.METRICS_FIELD}")
-        landed = spread(answers(payloads, VULNERABILITIES)).select("payload_id", F.posexplode(objects).alias("pos", "cve"))
         current = self.table.read().selectExpr("cve_id", "last_modified AS known", "stored_severity", "action")
         changes = (
-            _best_versions(landed, ["payload_id", "pos"])
+            _best_versions(cve.landed_versions(payloads), ["payload_id", "item_pos"])
             .join(current, "cve_id", "left")
             .where("action IS NULL OR last_modified > known OR (known IS NULL AND last_modified IS NOT NULL)")
         )

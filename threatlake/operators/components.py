@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatlake.scratch import as_counted_table, as_table, checkpoint
+from threatlake.scratch import as_table, checkpoint
 
 # Executors get this module's functions along with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,14 +33,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         stars = checkpoint(prioritized.mapInArrow(_local_stars, "node string, root string, priority bigint"))
         moves = as_table(stars.groupBy("node").agg(F.min_by("root", "priority").alias("component")))
         passes.append(moves)
-        edges, remaining = as_counted_table(
+        edges = as_table(
             stars.join(moves.toDF("node", "a"), "node")
             .join(moves.toDF("root", "b"), "root")
             .where("a != b")
             .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
             .distinct()
         )
-        if not remaining:
+        if edges.isEmpty():
             break
 
     components = passes.pop()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from threatlake.operators.memberships import components, shared
 from threatlake.operators.skew import salted_join
-from threatlake.scratch import as_counted_table, as_table, checkpoint
+from threatlake.scratch import as_table, checkpoint
 
 # Executors get this module's functions along with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -60,13 +60,13 @@ def _search_with_joins(links: DataFrame) -> list[DataFrame]:
     levels = [as_table(_at_seeds(links.where("is_seed").select("node").distinct()))]
     for hops in itertools.count(1):
         groups = as_table(links.join(levels[-1], "node").groupBy("group").agg(F.min("seed").alias("seed")))
-        level, size = as_counted_table(
+        level = as_table(
             links.join(groups, "group")
             .groupBy("node")
             .agg(F.lit(hops).alias("hops"), F.min("seed").alias("seed"))
             .join(reduce(DataFrame.union, levels[-2:]), "node", "left_anti")
         )
-        if not size:
+        if level.isEmpty():
             return levels[1:]
         levels.append(level)
 

@@ -5,3 +5,32 @@ folder under `spark.checkpoint.dir`; running it again on the same `work_dir` con
 
 The `*_sql` modules state the same results in DuckDB SQL, as an independent check for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+AREAS = (
+    "collection",
+    "ingestion",
+    "rules",
+    "warehouse",
+    "monitoring",
+    "vulnerabilities",
+    "domains",
+    "streams",
+    "learning",
+)
+
+
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """All jobs by name."""
+    modules = [import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }

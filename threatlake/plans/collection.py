@@ -39,6 +39,13 @@ def subdomain_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _records(spark, data_dir, certificates.COLLECTOR).select(*_POSITION, *_UNDATED_FIELDS)
 
 
+def all_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all five built-in sources in one table, before any deduplication."""
+    landed = read_table(spark, data_dir, "payloads").dropDuplicates(["source_name", "payload_id"])
+    records = payloads.records(payloads.parse(landed, watchlist=read_watchlist(spark, data_dir)))
+    return records.withColumn("tags", tag_text("tags")).select("source_name", *_POSITION, *_DATED_FIELDS)
+
+
 def limit_per_payload(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """The first items of each feed and listing page, which is all that a routine run takes."""
     landed = read_table(spark, data_dir, "payloads")

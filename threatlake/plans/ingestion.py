@@ -36,11 +36,17 @@ def plugin_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return runs.ingest(Store.working_copy(spark, data_dir, work_dir), _plugin_delivery(spark, data_dir))
 
 
+def isolated_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Ingest everything that has landed, from built-in and plug-in collectors, into one store."""
+    store = Store.working_copy(spark, data_dir, work_dir)
+    built_in, plugins = (runs.ingest(store, delivery) for delivery in _all_deliveries(spark, data_dir))
+    return built_in.union(plugins)
+
+
 def run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of both ingests: what each run and source would add to the store, or why it fails."""
+    """A dry run of `isolated_ingest`: what each run and source would add to the store, or why it fails."""
     store = Store(spark, data_dir)
-    deliveries = run_together(spark, lambda: _built_in_delivery(spark, data_dir), lambda: _plugin_delivery(spark, data_dir))
-    built_in, plugins = (runs.dry_run(store, delivery) for delivery in deliveries)
+    built_in, plugins = (runs.dry_run(store, delivery) for delivery in _all_deliveries(spark, data_dir))
     return built_in.union(plugins)
 
 
@@ -127,6 +133,10 @@ def _plugin_delivery(spark: SparkSession, data_dir: str) -> runs.Delivery:
     return runs.record_delivery(read_table(spark, data_dir, "incoming_records"), starts)
 
 
+def _all_deliveries(spark: SparkSession, data_dir: str) -> list[runs.Delivery]:
+    return run_together(spark, lambda: _built_in_delivery(spark, data_dir), lambda: _plugin_delivery(spark, data_dir))
+
+
 def _unseen_records(store: Store, data_dir: str) -> DataFrame:
     return dedupe.unseen(dedupe.first_seen(read_table(store.spark, data_dir, "incoming_records")), store.observations)
 

@@ -1,12 +1,13 @@
 """Vulnerability responses in JSON: one severity-tagged item per `vulnerabilities[].cve`."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlake.functions.expressions import bind
 from threatlake.functions.json_text import objects_in, whole_object
 from threatlake.functions.text import first_non_empty, or_empty
-from threatlake.sources.collector import Collector, item
+from threatlake.sources.collector import Collector, answers, item
+from threatlake.sources.tables import spread
 from threatlake.vocabulary import CVE_TAG, VULNERABILITIES
 
 # The lists of CVSS ratings, in order of preference.
@@ -14,10 +15,10 @@ METRICS = ("cvssMetricV31", "cvssMetricV30", "cvssMetricV2")
 DETAIL_URL = "https://nvd.nist.gov/vuln/detail/"
 
 _RATINGS = "array<struct<cvssData struct<baseScore double, baseSeverity string>, baseSeverity string>>"
-METRICS_FIELD = f"metrics struct<{', '.join(f'{name} {_RATINGS}' for name in METRICS)}>"
+_METRICS_FIELD = f"metrics struct<{', '.join(f'{name} {_RATINGS}' for name in METRICS)}>"
 CVE_SCHEMA = (
     "id string, published string, lastModified string, vulnStatus string, references array<string>, "
-    f"descriptions array<struct<lang string, value string>>, {METRICS_FIELD}"
+    f"descriptions array<struct<lang string, value string>>, {_METRICS_FIELD}"
 )
 
 
@@ -58,6 +59,13 @@ def parse_response(body: Column) -> Column:
     return F.transform(cve_objects(body), lambda raw: bind(F.from_json(raw, CVE_SCHEMA), lambda cve: _as_item(cve, raw)))
 
 
+def landed_versions(payloads: DataFrame) -> DataFrame:
+    """`(payload_id, item_pos, cve)` with id, revision time and ratings of each vulnerability, copies included."""
+    objects = cve_objects(F.col("body"), f"id string, lastModified string, {_METRICS_FIELD}")
+    responses = spread(answers(payloads, VULNERABILITIES))
+    return responses.select("payload_id", F.posexplode(objects).alias("item_pos", "cve")).where("cve.id != ''")
+
+
 def _as_item(cve: Column, raw: Column) -> Column:
     cve_id = cve["id"]
     entry = item(

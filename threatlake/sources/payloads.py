@@ -35,6 +35,15 @@ def health(payloads: DataFrame, collectors: Sequence[Collector] = BUILT_IN) -> D
     return outcomes.withColumn("failed", F.expr(FAILED))
 
 
+def status_summary(payloads: DataFrame, collectors: Sequence[Collector] = BUILT_IN) -> DataFrame:
+    """Responses per source, status and `action`: whether their body is `read`, or they `skip` or `fail` unread."""
+    return (
+        payloads.withColumn("outcome", _outcome(collectors, usable=F.lit(True)))
+        .groupBy("source_name", "status", F.expr("decode(outcome, 'ok', 'read', 'skipped', 'skip', 'fail') AS action"))
+        .agg(F.count_distinct("payload_id").alias("responses"))
+    )
+
+
 def parse(
     payloads: DataFrame, collectors: Sequence[Collector] = BUILT_IN, watchlist: DataFrame | None = None
 ) -> DataFrame:

@@ -50,7 +50,7 @@ def source_tags(store: Store, source: str = VULNERABILITIES, names: Sequence[str
 
 
 def severity_distribution(store: Store) -> DataFrame:
-    severities = source_tags(store, VULNERABILITIES, SEVERITIES)
+    severities = source_tags(store, VULNERABILITIES, SEVERITIES).distinct()
     return _count_each(severities, "tag", SEVERITIES).toDF("position", "severity", "cve_count")
 
 
