@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatlake.analytics.verdicts import stored_lookups, verdict_name
-from threatlake.functions.hostnames import domains_in_prose
+from threatlake.functions.hostnames import domains_in_prose, suffixes
 from threatlake.functions.text import report_text
 from threatlake.functions.times import utc_day
 from threatlake.sources.certificates import certified_domains, hosts_found, logged_hosts
 from threatlake.sources.collector import answers
 from threatlake.sources.tables import spread
-from threatlake.sources.watchlist import under_watched_domains
+from threatlake.sources.watchlist import distinct_domains, under_watched_domains
 from threatlake.store import Store
 from threatlake.vocabulary import CERTIFICATE_SEARCH
 
 
 def known_hosts(store: Store) -> DataFrame:
     """`(host, collected_at)` of the stored subdomain observations."""
-    return store.observations_of(CERTIFICATE_SEARCH).selectExpr("external_id AS host", "collected_at")
+    subdomains = store.observations_of(CERTIFICATE_SEARCH).where("external_id != ''")
+    return subdomains.selectExpr("external_id AS host", "collected_at")
 
 
 def hosts_in_scope(entries: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -33,12 +34,15 @@ def hosts_in_scope(entries: DataFrame, watchlist: DataFrame) -> DataFrame:
 def profiles(store: Store, watchlist: DataFrame) -> DataFrame:
     """Each watched domain with its worst stored verdict and the stored hosts under it."""
     verdicts = stored_lookups(store).groupBy("domain").agg(verdict_name(F.max("level")).alias("verdict"))
+    watched = watchlist.select("domain").distinct()
     hosts = (
-        under_watched_domains(known_hosts(store), watchlist)
+        known_hosts(store)
+        .groupBy("host")
+        .agg(F.max("collected_at").alias("collected_at"))
+        .withColumn("domain", F.explode(suffixes(F.col("host"))))
         .groupBy("domain")
-        .agg(F.count_distinct("host").alias("hosts"), F.max("collected_at").alias("newest_host_at"))
+        .agg(F.count("*").alias("hosts"), F.max("collected_at").alias("newest_host_at"))
     )
-    watched = watchlist.select("domain").distinct()
     return watched.join(verdicts, "domain", "left").join(hosts, "domain", "left").fillna(0, ["hosts"])
 
 
@@ -48,9 +52,9 @@ def searched_hosts(payloads: DataFrame, watchlist: DataFrame) -> DataFrame:
     return (
         spread(searches)
         .select("domain", "fetched_at", F.explode(hosts_found(F.col("body"), F.col("domain"))).alias("host"))
-        .join(watchlist, "domain", "left_semi")
         .groupBy("domain", "host")
         .agg(F.min("fetched_at").alias("first_found_at"))
+        .join(distinct_domains(watchlist), "domain", "left_semi")
     )
 
 
@@ -77,7 +81,7 @@ def candidates(store: Store, watchlist: DataFrame) -> DataFrame:
             F.count_distinct("source_id").alias("sources"),
             F.min("collected_at").alias("first_collected_at"),
         )
-        .join(watchlist.select(F.lower("domain").alias("domain")), "domain", "left_anti")
+        .join(watchlist.select(F.lower("domain").alias("domain")).distinct(), "domain", "left_anti")
     )
 
 
@@ -87,14 +91,15 @@ def lookalikes(entries: DataFrame, watchlist: DataFrame) -> DataFrame:
     Each watched domain lists what a slip can make of it, with `?` for a replaced or inserted character,
     and each certified domain lists itself with and without one character masked. An equi-join of the
     two finds every pair. A pattern fits at most one certified domain per hostname character, so the
-    join cannot blow up; it runs on hashes, and the edit distance confirms each match.
+    join cannot blow up; it runs on hashes, and the edit distance confirms each match. It is kept from
+    being a broadcast because Spark's size estimate overlooks how many patterns a name has.
     """
     watched = watchlist.where(F.regexp_count("domain", F.lit(r"\.")) == 1).selectExpr("domain AS watched").distinct()
     certified = (
         certified_domains(entries)
         .groupBy("domain")
         .agg(F.count("*").alias("certificates"))
-        .join(watchlist, "domain", "left_anti")
+        .join(watched, F.col("domain") == F.col("watched"), "left_anti")
         .withColumnRenamed("domain", "lookalike")
     )
     slips = watched.selectExpr("watched", "explode(sequence(1, instr(watched, '.'))) AS at").selectExpr(
@@ -105,5 +110,5 @@ def lookalikes(entries: DataFrame, watchlist: DataFrame) -> DataFrame:
     masked = certified.selectExpr("*", "explode(sequence(0, instr(lookalike, '.') - 1)) AS at").withColumn(
         "pattern", F.expr("xxhash64(if(at = 0, lookalike, overlay(lookalike, '?', at, 1)))")
     )
-    matches = slips.join(masked, "pattern").where(F.levenshtein("watched", "lookalike", 1) == 1)
+    matches = slips.hint("merge").join(masked, "pattern").where(F.levenshtein("watched", "lookalike", 1) == 1)
     return matches.select("watched", "lookalike", "certificates").distinct()

@@ -29,7 +29,7 @@ def clusters(entries: DataFrame) -> DataFrame:
         .selectExpr("node AS domain", "coalesce(component, node) AS component")
     )
     summary = placed.groupBy("component").agg(F.min("domain").alias("cluster"), F.count("*").alias("cluster_size"))
-    return salted_join(placed, summary, "component", size="cluster_size", spread_by="domain").drop("component")
+    return salted_join(placed, summary, "component", size="cluster_size").drop("component")
 
 
 def proximity(entries: DataFrame, seeds: DataFrame) -> DataFrame:

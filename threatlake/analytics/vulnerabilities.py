@@ -98,7 +98,7 @@ def report_clusters(store: Store) -> DataFrame:
         .agg(F.min("observation_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
         .join(components.groupBy("component").agg(F.count("*").alias("cluster_cves")), "component", "left")
     )
-    return salted_join(placed, clusters, "component", size="cluster_size", spread_by="observation_id").drop("component")
+    return salted_join(placed, clusters, "component", size="cluster_size").drop("component")
 
 
 def _reports(store: Store) -> DataFrame:

@@ -5,14 +5,20 @@ from pyspark.sql import functions as F
 
 from threatlake.functions.text import strip
 
-# Letters, digits, hyphens and at least one dot, with a letter or digit at both ends and beside every dot.
-# No group is repeated, so that a very long name cannot overflow the regex engine's stack.
-_HOSTNAME = r"\A(?=[^.]*+\.)(?!.*(?:\.[.-]|-\.))[a-z0-9][a-z0-9.-]*+(?<![.-])\z"
+# Runs of letters and digits joined by single dots or by hyphens, with at least one dot. Every repetition is
+# possessive, so that a very long name can neither backtrack nor overflow the regex engine's stack.
+_HOSTNAME = r"(?=[a-z0-9-]*+\.)[a-z0-9]++(?:(?:-++|\.)[a-z0-9]++)*+"
+_PADDING = r"[\p{IsWhite_Space}&&[^\n]]*+"
 
 
 def is_hostname(name: Column) -> Column:
     """Whether a name has two or more dot-separated labels of a-z, 0-9 and inner hyphens."""
-    return name.rlike(_HOSTNAME)
+    return name.rlike(rf"\A{_HOSTNAME}\z")
+
+
+def hostnames(lines: Column | str) -> Column:
+    """The lines of a text that are hostnames once normalized; one regex pass for both rules."""
+    return F.regexp_extract_all(F.lower(lines), F.lit(rf"(?md)^{_PADDING}[*.]*+({_HOSTNAME}){_PADDING}$"), 1)
 
 
 def normalize_hostname(name: Column) -> Column:

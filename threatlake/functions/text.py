@@ -28,6 +28,13 @@ def first_non_empty(*texts: Column | str) -> Column:
     return F.coalesce(*map(non_empty, texts))
 
 
+def fill(template: str, *values: Column) -> Column:
+    """The template with a value in place of each `%s`; `format_string` would parse it anew for every row."""
+    texts = template.split("%s")
+    filled = [part for value, text in zip(values, texts[1:], strict=True) for part in (value.cast("string"), F.lit(text))]
+    return F.concat(F.lit(texts[0]), *filled)
+
+
 def without_first(text: Column, part: Column) -> Column:
     """The text without the first occurrence of `part`; `replace` would remove all of them."""
     position = F.position(part, text)

@@ -57,7 +57,7 @@ def outcomes(records: DataFrame, observations: DataFrame) -> DataFrame:
         .agg(F.min("record_id").alias("first_record_id"), F.count("*").alias("deliveries"))
         .join(stored, "content_hash", "left")
     )
-    return salted_join(deliveries, items, "content_hash", size="deliveries", spread_by="record_id").selectExpr(
+    return salted_join(deliveries, items, "content_hash", size="deliveries").selectExpr(
         "record_id",
         "content_hash",
         "stored_id",

@@ -5,23 +5,29 @@ from pyspark.sql import functions as F
 
 from threatlake.functions.tagging import tag_text
 from threatlake.ingest.dedupe import RECORD_ORDER, first_seen, rejected
+from threatlake.sources.custom import TableSource
 from threatlake.sources.tables import table_path
 from threatlake.store import Store
 from threatlake.store.derived import append_missing
 from threatlake.store.writer import appending
 
 
-def merge_records(store: Store, records: DataFrame) -> DataFrame:
+def merge_records(store: Store, records: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     """Store the first record of each unseen item and return those observations as read back.
 
     Records without a title are left out and listed in the store's table `rejected_records`.
     """
     append_missing(rejected(records), table_path(store.path, "rejected_records"), ["record_id", "source_name"])
-    with appending(store, first_seen(records), RECORD_ORDER) as added:
+    with appending(store, first_seen(records), RECORD_ORDER, starts) as added:
         first_id = added.agg(F.min("id")).first()[0]
     return stored_from(store, first_id)
 
 
+def merge_table(store: Store, source: TableSource, table: DataFrame) -> DataFrame:
+    """Register a user's own table as a source and merge its rows like any other records."""
+    return merge_records(store, source.records(table), source.start(store.spark))
+
+
 def stored_from(store: Store, first_id: int | None) -> DataFrame:
     """The observations from this id on, none without one, with source name and sorted tags as text.
 

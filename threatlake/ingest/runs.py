@@ -17,7 +17,7 @@ from threatlake.sources.collector import Collector
 from threatlake.sources.tables import read_or_empty, table_path
 from threatlake.store import Store
 from threatlake.store.derived import append_missing
-from threatlake.store.writer import appending, register_sources
+from threatlake.store.writer import appending
 
 RUN = ["run_id", "source_name"]
 RUN_STATS = "run_id bigint, source string, fetched bigint, new bigint, duplicates bigint, failed boolean, error string"
@@ -90,8 +90,7 @@ def ingest(store: Store, delivery: Delivery) -> DataFrame:
 
     The counts also go into the store's `run_stats` table, which keeps those of a run's first ingest.
     """
-    register_sources(store, delivery.runs)
-    with appending(store, first_seen(delivery.records, delivery.order), delivery.order) as added:
+    with appending(store, first_seen(delivery.records, delivery.order), delivery.order, delivery.runs) as added:
         stats = checkpoint(_statistics(delivery.runs, added))
         append_missing(stats, table_path(store.path, "run_stats"), ["run_id", "source"])
     return stats

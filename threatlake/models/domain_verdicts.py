@@ -95,7 +95,7 @@ def _neighbour_evidence(certified: DataFrame, known: DataFrame) -> DataFrame:
         .where("domains > 1 AND all_malicious > 0")
     )
     return (
-        salted_join(members, certificates, "cert_id", size="domains", spread_by="domain")
+        salted_join(members, certificates, "cert_id", size="domains")
         .where("all_malicious > malicious")
         .groupBy("domain")
         .agg(F.expr("max((all_malicious - malicious) / (domains - 1)) AS malicious_share"))

@@ -24,7 +24,7 @@ _MALWARE_NOUNS = "malware|ransomware|trojan|botnet|backdoor|loader|stealer|wiper
 _WORD = r"\p{Lu}[\p{L}\p{N}]++(?![-./_][\p{L}\p{N}]|\[\.\])"
 _MENTION = (
     r"(?<![\p{L}\p{N}./_\]-])((?:\p{L}++ )??\p{Ll}++ )?"
-    rf"({_WORD}(?: {_WORD}){{0,15}}+(?: (?:{_COLLECTIVES})\b)?)"
+    rf"({_WORD}(?: {_WORD})*+(?: (?:{_COLLECTIVES})\b)?)"
     rf"(?=( \(CVE-| (?:before |through |version |v)?\d+\.\d+(?:\.\d+)?(?![.\d]*\d)| (?:{_MALWARE_NOUNS})\b)?)"
 )
 
@@ -47,9 +47,9 @@ def propose_tags(store: Store) -> DataFrame:
     entities = as_table(recognize(found, store.tags))
     linked = store.named_links().selectExpr("observation_id", "lower(tag) AS tag", "true AS linked").distinct()
     return (
-        found.join(entities, "tag")
-        .select("observation_id", "tag", "kind", "confidence", "known")
+        found.select("observation_id", "tag")
         .distinct()
+        .join(entities, "tag")
         .join(linked, ["observation_id", "tag"], "left")
         .fillna(False, ["linked"])
     )
@@ -93,7 +93,7 @@ def recognize(found: DataFrame, tags: DataFrame) -> DataFrame:
         .where(F.col("confidence") >= MIN_CONFIDENCE)
     )
     inferred = (
-        salted_join(introductions.where("certain IS NULL"), phrases, "lead", size="names", spread_by="tag")
+        salted_join(introductions.where("certain IS NULL"), phrases, "lead", size="names")
         .groupBy("tag", "known")
         .agg(F.max(F.struct("confidence", "kind")).alias("best"))
         .select("tag", "best.kind", "best.confidence", "known")

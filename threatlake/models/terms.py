@@ -24,7 +24,7 @@ UNINFORMED_SCORE = 0.5
 _EVERY_ROW = "*"
 
 # Terms are not standardized, so the penalty holds rare ones back the most.
-_REGRESSION = {"regParam": 0.01, "standardization": False, "maxIter": 30, "tol": 1e-3}
+_REGRESSION = {"regParam": 0.01, "standardization": False, "maxIter": 20, "tol": 1e-3}
 
 
 def words(text: Column) -> Column:
@@ -54,7 +54,7 @@ class TermClassifier:
             return None
         vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
         vocabulary = vectorizer.fit(labelled)
-        training = vocabulary.transform(labelled)
+        training = checkpoint(vocabulary.transform(labelled).drop("terms"))
 
         def fit_head(name: str) -> None:
             regression = LogisticRegression(labelCol=labels[name], **_REGRESSION)

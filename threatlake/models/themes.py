@@ -46,6 +46,7 @@ def discover(reports: DataFrame, themes: int = 10, seed: int = 0) -> DataFrame:
 
 
 def _clustered(tokenized: DataFrame, vocabulary: list[Row], themes: int, seed: int) -> DataFrame:
+    """The rows are sorted so that the seeded choice of starting points does not depend on how they were read."""
     if not vocabulary:
         return tokenized.withColumn("theme", F.lit(0))
     steps = [
@@ -55,7 +56,7 @@ def _clustered(tokenized: DataFrame, vocabulary: list[Row], themes: int, seed: i
         ),
         Normalizer(inputCol="weighted", outputCol="features"),
     ]
-    vectors = checkpoint(PipelineModel(steps).transform(tokenized).drop("counts", "weighted").orderBy("observation_id"))
+    vectors = checkpoint(PipelineModel(steps).transform(tokenized.orderBy("observation_id")).drop("counts", "weighted"))
     model = KMeans(k=themes, seed=seed, maxIter=20, tol=1e-2, predictionCol="theme").fit(vectors)
     return checkpoint(model.transform(vectors).drop("features"))
 

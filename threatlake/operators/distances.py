@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatlake.operators.memberships import components, shared
-from threatlake.operators.skew import salted_join
+from threatlake.operators.skew import salted_join, splittable
 from threatlake.scratch import as_table, checkpoint
 
 # Executors get this module's functions along with the task, so the package need not be installed on them.
@@ -27,27 +27,24 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame, per_task: int = MEMB
     for the whole graph. Components without a seed are therefore dropped, those with at most `per_task`
     memberships are searched inside a task, and only the larger ones hop by hop with joins.
     """
-    seeds = checkpoint(seeds.select("node").join(memberships, "node", "left_semi").distinct())
+    seeds = checkpoint(memberships.select("node").distinct().join(seeds.select("node").distinct(), "node"))
     links = checkpoint(shared(memberships))
-    links = checkpoint(
-        links.join(components(links), "node")
-        .join(seeds.withColumn("is_seed", F.lit(True)), "node", "left")
-        .select("component", "group", "node", "is_seed")
-    )
+    nodes = checkpoint(components(links).join(seeds.withColumn("is_seed", F.lit(True)), "node", "left"))
+    links = checkpoint(links.join(splittable(nodes), "node").select("component", "group", "node", "is_seed"))
     sizes = checkpoint(
         links.groupBy("component").agg(F.count("*").alias("size"), F.bool_or("is_seed").alias("seeded")).where("seeded")
     )
     is_small = F.col("size") <= per_task
     small, large = sizes.agg(F.sum(F.when(is_small, F.col("size"))), F.count_if(~is_small)).first()
+    sized = salted_join(links, sizes, "component", size="size")
 
     found = [_at_seeds(seeds)]
     if small:
         bundles = max(small // per_task, links.sparkSession.sparkContext.defaultParallelism)
-        bundle = F.pmod(F.xxhash64("component"), F.lit(bundles))
-        within = salted_join(links, sizes, "component", "size", "group").where(is_small).withColumn("bundle", bundle)
+        within = sized.where(is_small).withColumn("bundle", F.pmod(F.xxhash64("component"), F.lit(bundles)))
         found.append(within.groupBy("bundle").applyInArrow(_search_in_task, "node string, hops int, seed string"))
     if large:
-        found += _search_with_joins(as_table(salted_join(links, sizes, "component", "size", "group").where(~is_small)))
+        found += _search_with_joins(as_table(sized.where(~is_small).select("group", "node", "is_seed")))
     return reduce(DataFrame.unionByName, found)
 
 

@@ -13,7 +13,7 @@ from threatlake.operators.skew import salted_join
 def shared(memberships: DataFrame) -> DataFrame:
     """The memberships of groups with several members, with the group's `size` and its smallest node as `leader`."""
     groups = memberships.groupBy("group").agg(F.count("*").alias("size"), F.min("node").alias("leader"))
-    return salted_join(memberships, groups.where("size > 1"), "group", size="size", spread_by="node")
+    return salted_join(memberships, groups.where("size > 1"), "group", size="size")
 
 
 def components(shared_memberships: DataFrame) -> DataFrame:

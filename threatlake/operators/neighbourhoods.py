@@ -36,8 +36,8 @@ def propagate(
     members, readers = _pools(as_table(shared(memberships)), narrow_group)
     into_pools, out_of_pools = run_together(
         spark,
-        lambda: joiner(as_table(members), "node", spread_by="pool"),
-        lambda: joiner(as_table(readers.join(priors, "node")), "pool", spread_by="node"),
+        lambda: joiner(as_table(members), "node"),
+        lambda: joiner(as_table(readers.join(priors, "node")), "pool"),
     )
     scores = priors.selectExpr("node", "prior AS score")
     for step in range(steps):

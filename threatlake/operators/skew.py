@@ -1,7 +1,9 @@
 """Picking and joining by key without sending a hot key's rows to one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,16 +24,39 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def salted_join(rows: DataFrame, summary: DataFrame, key: str, size: str, spread_by: str) -> DataFrame:
-    """Inner-join rows to an aggregate of themselves, a join that adaptive execution cannot split.
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own key with rows that may be skewed.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an
+    aggregate would otherwise be joined in the partitions where it was computed.
+    """
+    return aggregate.hint("rebalance")
+
+
+def thin_out(rows: DataFrame, key: str) -> DataFrame:
+    """Drop the repeats of a key within each Arrow batch, without a shuffle.
+
+    On a stream, `dropDuplicates` has no such map-side step and sends every copy of a hot key to one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
+def salted_join(rows: DataFrame, summary: DataFrame, key: str, size: str) -> DataFrame:
+    """Inner-join rows to an aggregate of themselves, as a window over the key would without a hot task.
 
     The summary has one row per key, and its `size` column says how many rows the key has. The rows of
-    a large key are spread by the hash of `spread_by`, and its summary row is repeated to meet them.
+    a large key are spread by their hash, and its summary row is repeated to meet them.
     """
-    return _join(rows, summary, key, _hot_keys(summary, key, size), spread_by)
+    summary = checkpoint(summary)
+    return _join(rows, summary, key, _hot_keys(summary, key, size))
 
 
-def joiner(rows: DataFrame, key: str, spread_by: str) -> Callable[[DataFrame], DataFrame]:
+def joiner(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A function that inner-joins these rows to any table with one row per key, for use in a loop.
 
     Hot keys are looked for once, and the joins are salted only if there are any.
@@ -39,7 +64,7 @@ def joiner(rows: DataFrame, key: str, spread_by: str) -> Callable[[DataFrame], D
     hot = checkpoint(_hot_keys(rows.groupBy(key).count(), key, "count"))
     if hot.isEmpty():
         return lambda values: rows.join(values, key)
-    return lambda values: _join(rows, values, key, hot, spread_by)
+    return lambda values: _join(rows, values, key, hot)
 
 
 def _hot_keys(sizes: DataFrame, key: str, size: str) -> DataFrame:
@@ -52,8 +77,8 @@ def _hot_keys(sizes: DataFrame, key: str, size: str) -> DataFrame:
     )
 
 
-def _join(rows: DataFrame, values: DataFrame, key: str, hot: DataFrame, spread_by: str) -> DataFrame:
+def _join(rows: DataFrame, values: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     hot, salts = F.broadcast(hot), F.coalesce("_salts", F.lit(1))
-    spread = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    spread = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
     repeated = values.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"]).drop("_salt")

@@ -1,12 +1,17 @@
-"""Jobs that read landed responses, pages and the watchlist, without touching the store."""
+"""Jobs that read landed responses, pages and the watchlist, without touching the store.
+
+A failed response gives no records and does not fail the job. The jobs named `*_records` list such
+responses, with the reason, in the table `failed_responses` under their `work_dir`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threatlake.analytics import domains
 from threatlake.functions.tagging import tag_text
+from threatlake.scratch import work_folder
 from threatlake.sources import certificates, cve, listing, payloads, reputation, rss, watchlist
 from threatlake.sources.collector import Collector
-from threatlake.sources.tables import read_table
+from threatlake.sources.tables import read_table, table_path
 from threatlake.sources.watchlist import read_watchlist
 
 _POSITION = ("run_id", "payload_id", "item_pos")
@@ -14,43 +19,41 @@ _DATED_FIELDS = ("title", "url", "summary", "published_at", "external_id", "tags
 _UNDATED_FIELDS = ("title", "url", "summary", "external_id", "tags")
 
 
-def rss_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def rss_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """One record per item of the landed news feeds, tagged with the threat keywords in its text."""
-    return _records(spark, data_dir, rss.COLLECTOR).select(*_POSITION, *_DATED_FIELDS)
+    return _records(spark, data_dir, work_dir, rss.COLLECTOR).select(*_POSITION, *_DATED_FIELDS)
 
 
-def cve_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def cve_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """One record per vulnerability in the landed responses, tagged with its severity."""
-    return _records(spark, data_dir, cve.COLLECTOR).select(*_POSITION, *_DATED_FIELDS)
+    return _records(spark, data_dir, work_dir, cve.COLLECTOR).select(*_POSITION, *_DATED_FIELDS)
 
 
-def listing_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """One record per entry of the landed listing pages, with its absolute link and the text beside it."""
-    return _records(spark, data_dir, listing.COLLECTOR).select(*_POSITION, *_UNDATED_FIELDS).drop("tags")
+    return _records(spark, data_dir, work_dir, listing.COLLECTOR).select(*_POSITION, *_UNDATED_FIELDS).drop("tags")
 
 
-def reputation_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def reputation_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """One record per landed lookup of a watched domain, with a verdict and a readable summary."""
-    return _records(spark, data_dir, reputation.COLLECTOR).select(*_POSITION, *_UNDATED_FIELDS)
+    return _records(spark, data_dir, work_dir, reputation.COLLECTOR).select(*_POSITION, *_UNDATED_FIELDS)
 
 
-def subdomain_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def subdomain_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """One record per host that a landed certificate search found under its watched domain."""
-    return _records(spark, data_dir, certificates.COLLECTOR).select(*_POSITION, *_UNDATED_FIELDS)
+    return _records(spark, data_dir, work_dir, certificates.COLLECTOR).select(*_POSITION, *_UNDATED_FIELDS)
 
 
-def all_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The records of all five built-in sources in one table, before any deduplication."""
-    landed = read_table(spark, data_dir, "payloads").dropDuplicates(["source_name", "payload_id"])
-    records = payloads.records(payloads.parse(landed, watchlist=read_watchlist(spark, data_dir)))
-    return records.withColumn("tags", tag_text("tags")).select("source_name", *_POSITION, *_DATED_FIELDS)
+    return _records(spark, data_dir, work_dir, *payloads.BUILT_IN).select("source_name", *_POSITION, *_DATED_FIELDS)
 
 
 def limit_per_payload(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """The first items of each feed and listing page, which is all that a routine run takes."""
-    landed = read_table(spark, data_dir, "payloads")
-    feeds, pages = (payloads.source_records(landed, each, limit=limit) for each in (rss.COLLECTOR, listing.COLLECTOR))
-    return feeds.union(pages).select("payload_id", "item_pos", "source_name", "title", "url")
+    routine = [collector.limited_to(limit) for collector in (rss.COLLECTOR, listing.COLLECTOR)]
+    records = payloads.collect(read_table(spark, data_dir, "payloads"), routine)
+    return records.select("payload_id", "item_pos", "source_name", "title", "url")
 
 
 def payload_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +92,8 @@ def domain_scope_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.select("domain", "host", "certificates", "first_logged_at")
 
 
-def _records(spark: SparkSession, data_dir: str, collector: Collector) -> DataFrame:
-    watched = read_watchlist(spark, data_dir) if collector.watched_only else None
-    records = payloads.source_records(read_table(spark, data_dir, "payloads"), collector, watched)
+def _records(spark: SparkSession, data_dir: str, work_dir: str | None, *collectors: Collector) -> DataFrame:
+    watched = read_watchlist(spark, data_dir) if any(each.watched_only for each in collectors) else None
+    failures = table_path(work_folder(spark, work_dir, "failures"), "failed_responses")
+    records = payloads.collect(read_table(spark, data_dir, "payloads"), collectors, watched, failures)
     return records.withColumn("tags", tag_text("tags"))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from threatlake.functions import identity, tagging
 from threatlake.functions.expressions import with_computed
-from threatlake.functions.hostnames import is_hostname
 from threatlake.functions.text import report_text
 from threatlake.functions.times import instant, utc_day
 from threatlake.plans.ingestion import DOCUMENTS
@@ -87,14 +86,12 @@ def entry_link_filter(spark: SparkSession, data_dir: str, href_pattern: str = li
 
 def hostname_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct name in the certificate log, its normal form, and whether that is accepted as a hostname."""
-    names = certificates.logged_names(read_table(spark, data_dir, "cert_entries"))
-    counted = names.groupBy("name", "host").agg(F.count("*").alias("occurrences"))
-    return counted.withColumn("accepted", is_hostname(F.col("host")))
+    return certificates.logged_names(read_table(spark, data_dir, "cert_entries"))
 
 
 def feed_time_to_iso(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct date in the news feeds and how it is read; an unreadable one has a null `published_at`."""
-    items = payloads.source_records(read_table(spark, data_dir, "payloads"), rss.COLLECTOR)
+    items = payloads.collect(read_table(spark, data_dir, "payloads"), [rss.COLLECTOR])
     stated = F.get_json_object("raw_json", "$.pubDate").alias("pub_date")
     return items.groupBy(stated, "published_at").agg(F.count("*").alias("items"))
 

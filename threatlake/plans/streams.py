@@ -6,6 +6,8 @@ To follow a live landing folder instead, start a job of `threatlake.streaming` o
 from pyspark.sql import DataFrame, SparkSession
 
 from threatlake.scratch import work_folder
+from threatlake.sources.collector import answers
+from threatlake.sources.tables import read_table, spread
 from threatlake.sources.watchlist import read_watchlist
 from threatlake.store import Store
 from threatlake.streaming.alerts import CertificateWatch, VerdictAlerts
@@ -13,46 +15,56 @@ from threatlake.streaming.ingest import PayloadIngest
 from threatlake.streaming.landing import replay
 from threatlake.streaming.monitor import RunMonitor
 from threatlake.streaming.records import KeywordWindows, NewItems, SourceVolume
+from threatlake.vocabulary import REPUTATION
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep a working copy of the store current from the stream of landed responses; the observations added."""
     job = PayloadIngest(Store.working_copy(spark, data_dir, work_dir), read_watchlist(spark, data_dir))
-    return replay(job, data_dir, {"payloads": "run_id"})
+    return replay(job, (spread(read_table(spark, data_dir, "payloads")), "run_id"))
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Announce each item of the record stream exactly once, however late or often it returns."""
     job = NewItems(spark, work_folder(spark, work_dir, "new-items"))
-    return replay(job, data_dir, {"incoming_records": "record_id"})
+    records = _history(spark, data_dir, "incoming_records", "record_id", "source_name", "external_id", "title", "url")
+    return replay(job, records)
 
 
 def stream_source_volume(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Live counts of delivered and tagged records per source and six-hour collection slot."""
     job = SourceVolume(spark, work_folder(spark, work_dir, "source-volume"))
-    return replay(job, data_dir, {"incoming_records": "record_id"})
+    records = _history(spark, data_dir, "incoming_records", "record_id", "source_name", "collected_at", "tags")
+    return replay(job, records)
 
 
 def stream_keyword_windows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Live counts of the records that match each threat keyword, over sliding 24-hour periods."""
     job = KeywordWindows(spark, work_folder(spark, work_dir, "keyword-windows"))
-    return replay(job, data_dir, {"incoming_records": "record_id"})
+    return replay(job, _history(spark, data_dir, "incoming_records", "record_id", "collected_at", "title", "summary"))
 
 
 def stream_verdict_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """An alert as soon as a domain's reputation verdict changes."""
     job = VerdictAlerts(spark, work_folder(spark, work_dir, "verdict-alerts"))
-    return replay(job, data_dir, {"payloads": "payload_id"})
+    return replay(job, (answers(read_table(spark, data_dir, "payloads"), REPUTATION), "payload_id"))
 
 
 def stream_certificate_watch(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each host in the live certificate log that is under a watched domain and that the store does not know."""
     folder = work_folder(spark, work_dir, "certificate-watch")
     job = CertificateWatch(Store(spark, data_dir), read_watchlist(spark, data_dir), folder)
-    return replay(job, data_dir, {"cert_entries": "cert_id"})
+    return replay(job, _history(spark, data_dir, "cert_entries", "cert_id", "name_value"))
 
 
 def stream_run_monitor(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Collector starts matched with landing responses as both arrive, which exposes silent and slow collectors."""
     job = RunMonitor(spark, work_folder(spark, work_dir, "run-monitor"))
-    return replay(job, data_dir, {"collector_runs": "run_id", "payloads": "payload_id"})
+    starts = _history(spark, data_dir, "collector_runs", "run_id", "source_name", "started_at")
+    payloads = _history(spark, data_dir, "payloads", "payload_id", "run_id", "source_name", "fetched_at")
+    return replay(job, starts, payloads)
+
+
+def _history(spark: SparkSession, data_dir: str, table: str, order: str, *columns: str) -> tuple[DataFrame, str]:
+    """A table to replay in this order, with only the columns that the job reads."""
+    return read_table(spark, data_dir, table).select(order, *columns), order

@@ -12,8 +12,15 @@ from threatlake.warehouse.trends import Trends
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Make the six relations of the star schema available to SQL by name; the row count of each."""
-    star.publish(Store.working_copy(spark, data_dir, work_dir))
+    """Make the six relations of the star schema available to SQL by name; the row count of each.
+
+    With a `work_dir`, they show the working copy there, including whatever is ingested into it later.
+    """
+    store = Store(spark, data_dir)
+    if work_dir:
+        store = Store.working_copy(spark, data_dir, work_dir)
+        store.create_tables()
+    star.publish(store)
     return star.published_row_counts(spark)
 
 

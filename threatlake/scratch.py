@@ -1,11 +1,14 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of executors."""
 
+import logging
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threatlake import files
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -23,7 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     """Where a job writes: the caller's choice, or else a new folder inside the shared one."""
-    return chosen or files.unique_path(shared_folder(spark), label)
+    folder = chosen or files.unique_path(shared_folder(spark), label)
+    log.info("writing %s to %s", label, folder)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

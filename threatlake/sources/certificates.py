@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threatlake.functions.expressions import bind, with_computed
-from threatlake.functions.hostnames import domain_of, is_hostname, is_under, normalize_hostname
+from threatlake.functions.expressions import bind
+from threatlake.functions.hostnames import domain_of, hostnames, is_hostname, is_under, normalize_hostname
 from threatlake.functions.json_text import objects_in, whole_array
+from threatlake.functions.text import fill
 from threatlake.sources.collector import Collector, item
-from threatlake.sources.tables import spread
 from threatlake.vocabulary import CERTIFICATE_SEARCH
 
 # The wording, link and tag of a subdomain record.
@@ -22,8 +22,7 @@ def hosts_found(body: Column, domain: Column) -> Column:
 
     def listed(text: Column) -> Column:
         lines = F.concat_ws("\n", objects_in(text, "name_value string")["name_value"])
-        names = F.transform(F.array_distinct(F.split(lines, "\n")), normalize_hostname)
-        hosts = F.filter(F.array_distinct(names), lambda name: is_under(name, domain) & is_hostname(name))
+        hosts = F.filter(F.array_distinct(hostnames(lines)), lambda host: is_under(host, domain))
         return F.when(text.isNotNull(), F.sort_array(hosts))
 
     return bind(whole_array(body), listed)
@@ -32,9 +31,9 @@ def hosts_found(body: Column, domain: Column) -> Column:
 def parse_search(body: Column, domain: Column) -> Column:
     def as_item(host: Column) -> Column:
         return item(
-            title=F.format_string(TITLE, host),
-            url=F.format_string(URL, host),
-            summary=F.format_string(SUMMARY, domain),
+            title=fill(TITLE, host),
+            url=fill(URL, host),
+            summary=fill(SUMMARY, domain),
             external_id=host,
             tags=F.array(F.lit(TAG)),
         )
@@ -43,14 +42,15 @@ def parse_search(body: Column, domain: Column) -> Column:
 
 
 def logged_names(entries: DataFrame) -> DataFrame:
-    """Each log entry once per line of `name_value`, with the line as `name` and its normal form as `host`."""
-    names = spread(entries).withColumn("name", F.explode(F.split("name_value", "\n"))).drop("name_value")
-    return with_computed(names, "host", normalize_hostname(F.col("name")))
+    """Each distinct `name` in a log with its normal form `host`, its `occurrences` and whether it is `accepted`."""
+    names = entries.select(F.explode(F.split("name_value", "\n")).alias("name")).groupBy("name").count()
+    normalized = names.select("name", normalize_hostname(F.col("name")).alias("host"), F.col("count").alias("occurrences"))
+    return normalized.withColumn("accepted", is_hostname(F.col("host")))
 
 
 def logged_hosts(entries: DataFrame) -> DataFrame:
     """Each log entry once per valid `host` that it names."""
-    return logged_names(entries).where(is_hostname(F.col("host"))).drop("name")
+    return entries.withColumn("host", F.explode(hostnames("name_value"))).drop("name_value")
 
 
 def certified_domains(entries: DataFrame) -> DataFrame:

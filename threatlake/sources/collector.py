@@ -1,7 +1,7 @@
 """How a source of landed responses describes itself to the ingest."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ class Collector:
 
     `parse(body, request_key)` gives a response's items in document order, as an array of `item`
     structs, or null if the body is unusable. `is_usable(body)` tells the same without building them.
+    Responses with a skipped status are neither read nor errors. A source that is `watched_only` looks
+    domains up, and only its lookups of watched domains give items.
     """
 
     name: str
@@ -28,6 +30,10 @@ class Collector:
     skipped_statuses: tuple[int, ...] = ()
     watched_only: bool = False
 
+    def limited_to(self, count: int) -> "Collector":
+        """This collector, taking only the first items of each response."""
+        return replace(self, parse=lambda body, request_key: F.slice(self.parse(body, request_key), 1, count))
+
 
 def item(**fields: Column) -> Column:
     """A struct shaped like `schemas.ITEM`: fields that are not given are null, and missing tags are empty."""

@@ -3,6 +3,7 @@
 import re
 import sys
 from collections import Counter
+from contextlib import suppress
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -36,6 +37,17 @@ def entry_links(html: Column, href_pattern: str) -> Column:
     return links_in_pages(html)
 
 
+def has_entry_link(html: Column, href_pattern: str) -> Column:
+    """Whether `entry_links` finds anything; a page is read only up to its first entry."""
+    wanted = re.compile(href_pattern)
+
+    @F.arrow_udf("boolean")
+    def pages_have_links(pages: pa.Array) -> pa.Array:
+        return pa.array([bool(page) and _FirstEntry(wanted).is_in(page) for page in pages.to_pylist()], pa.bool_())
+
+    return pages_have_links(html)
+
+
 class _Element:
     """An element as a range of the page's text pieces, with the context that a link in it would need."""
 
@@ -59,6 +71,11 @@ class _Outline(HTMLParser):
         self.stack = [_Element("", 0, None)]
         self.open_tags = Counter()
 
+    def read(self, page: str) -> None:
+        self.feed(page)
+        self.close()
+        self.end_piece()
+
     def text(self, element: _Element | None, separator: str) -> str | None:
         return element and separator.join(self.pieces[element.start : element.end])
 
@@ -104,11 +121,21 @@ class _Outline(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
 
+class _FirstEntry(_Outline):
+    def is_in(self, page: str) -> bool:
+        with suppress(StopIteration):
+            self.read(page)
+        return any(self.text(anchor, "") for _, anchor in self.anchors)
+
+    def handle_endtag(self, tag: str) -> None:
+        super().handle_endtag(tag)
+        if self.anchors and self.text(self.anchors[-1][1], ""):
+            raise StopIteration
+
+
 def _links(page: str, wanted: re.Pattern) -> list[tuple]:
     outline = _Outline(wanted)
-    outline.feed(page)
-    outline.close()
-    outline.end_piece()
+    outline.read(page)
     links = {}
     for href, anchor in outline.anchors:
         if href not in links and (title := outline.text(anchor, "")):

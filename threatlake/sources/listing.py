@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from threatlake.functions.expressions import bind
 from threatlake.functions.text import url_origin, without_first
 from threatlake.sources.collector import Collector, item
-from threatlake.sources.html_links import entry_links
+from threatlake.sources.html_links import entry_links, has_entry_link
 from threatlake.sources.tables import spread
 from threatlake.vocabulary import LISTINGS
 
@@ -28,7 +28,7 @@ def listing_collector(name: str, url: str, href_pattern: str) -> Collector:
         "scrape",
         url,
         parse=lambda html, page_url: parse_listing(html, page_url, href_pattern),
-        is_usable=lambda html: F.size(entry_links(html, href_pattern)) > 0,
+        is_usable=lambda html: has_entry_link(html, href_pattern),
         unusable_outcome="no_entries",
     )
 

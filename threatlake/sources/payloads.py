@@ -4,7 +4,7 @@ A response can land more than once. Rows with one `payload_id` are such copies a
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,9 @@ from threatlake.scratch import checkpoint
 from threatlake.sources import certificates, cve, listing, reputation, rss
 from threatlake.sources.collector import ANSWERED, Collector, answers
 from threatlake.sources.tables import spread
+from threatlake.sources.watchlist import distinct_domains
 from threatlake.sources.xml_prefix import items_before_error
+from threatlake.store.derived import append_missing
 from threatlake.vocabulary import NEWS_FEED
 
 BUILT_IN = (rss.COLLECTOR, cve.COLLECTOR, listing.COLLECTOR, reputation.COLLECTOR, certificates.COLLECTOR)
@@ -56,30 +58,33 @@ def parse(
     unrestricted = [each for each in collectors if each not in restricted]
     parts = [_parse_all(payloads, unrestricted)] if unrestricted else []
     if restricted:
-        watched = checkpoint(watchlist.selectExpr("domain AS request_key", "true AS watched").distinct())
+        watched = distinct_domains(watchlist).selectExpr("domain AS request_key", "true AS watched")
         lookups = _parse_all(payloads, restricted).join(watched, "request_key", "left")
         parts.append(lookups.withColumn("items", F.when(F.col("watched"), F.col("items"))).drop("watched"))
     return reduce(DataFrame.unionByName, parts)
 
 
-def records(parsed: DataFrame, limit: int | None = None) -> DataFrame:
-    """One record per item of parsed responses, or per item among the first `limit` of each."""
-    items = F.col("items") if limit is None else F.slice("items", 1, limit)
+def records(parsed: DataFrame) -> DataFrame:
+    """One record per item of parsed responses."""
     return (
-        parsed.select(*_RESPONSE, "request_key", F.posexplode(items).alias("item_pos", "item"))
+        parsed.select(*_RESPONSE, F.posexplode("items").alias("item_pos", "item"))
         .where("item IS NOT NULL")
-        .select(*_RESPONSE, "request_key", "item_pos", "item.*", whole_seconds("fetched_at").alias("collected_at"))
+        .select(*_RESPONSE, "item_pos", "item.*", whole_seconds("fetched_at").alias("collected_at"))
     )
 
 
-def source_records(
-    payloads: DataFrame, collector: Collector, watchlist: DataFrame | None = None, limit: int | None = None
+def collect(
+    payloads: DataFrame,
+    collectors: Sequence[Collector] = BUILT_IN,
+    watchlist: DataFrame | None = None,
+    failures: str | None = None,
 ) -> DataFrame:
-    """The records of one source's usable responses; given a watchlist, of the lookups of its domains only."""
-    own = answers(payloads, collector.name)
-    if watchlist is not None:
-        own = own.join(watchlist.selectExpr("domain AS request_key"), "request_key", "left_semi")
-    return records(parse(own.dropDuplicates(["payload_id"]), [collector]), limit)
+    """The records of each usable response on its own. Failed ones are added to the table at `failures`, if given."""
+    parsed = parse(payloads.dropDuplicates(["source_name", "payload_id"]), collectors, watchlist)
+    if failures:
+        parsed = checkpoint(parsed)
+        append_missing(parsed.where(FAILED).drop("items"), failures, ["payload_id"])
+    return records(parsed)
 
 
 def salvage_feeds(payloads: DataFrame, source: str = NEWS_FEED) -> DataFrame:
@@ -101,11 +106,17 @@ def salvage_feeds(payloads: DataFrame, source: str = NEWS_FEED) -> DataFrame:
 
 def _parse_all(payloads: DataFrame, collectors: Sequence[Collector]) -> DataFrame:
     own = spread(payloads.where(F.col("source_name").isin([each.name for each in collectors])))
-    items = _by_source(collectors, lambda collector, body: collector.parse(body, F.col("request_key")))
-    outcome = _outcome(collectors, F.col("items").isNotNull())
+    items, outcome = _parser(tuple(collectors), payloads.sparkSession.sparkContext.applicationId)
     return with_computed(own, "items", items).select(*_RESPONSE, "request_key", outcome, "items")
 
 
+@lru_cache(maxsize=16)
+def _parser(collectors: tuple[Collector, ...], _application: str) -> tuple[Column, Column]:
+    """These expressions take a second to build, which a stream would otherwise spend on every micro-batch."""
+    items = _by_source(collectors, lambda collector, body: collector.parse(body, F.col("request_key")))
+    return items, _outcome(collectors, F.col("items").isNotNull())
+
+
 def _by_source(collectors: Sequence[Collector], read: Callable[[Collector, Column], Column]) -> Column:
     """Apply each collector to its own answered responses.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threatlake.functions.expressions import bind, with_computed
 from threatlake.functions.json_text import whole_object
+from threatlake.functions.text import fill
 from threatlake.sources.collector import Collector, answers, item
 from threatlake.sources.tables import spread
 from threatlake.vocabulary import REPUTATION
@@ -14,7 +15,7 @@ from threatlake.vocabulary import REPUTATION
 # The wording and link of a reputation record.
 TITLE = "VirusTotal domain reputation: %s"
 URL = "https://www.virustotal.com/gui/domain/%s"
-SUMMARY = "VT reputation score: %d. Detections -- malicious: %d, suspicious: %d, harmless: %d."
+SUMMARY = "VT reputation score: %s. Detections -- malicious: %s, suspicious: %s, harmless: %s."
 CATEGORIES = "Categories: %s."
 
 _STATS = "last_analysis_stats struct<malicious bigint, suspicious bigint, harmless bigint>"
@@ -32,8 +33,8 @@ def summary(attributes: Column) -> Column:
     categories = F.array_compact(F.map_values(attributes["categories"]))
     return F.concat_ws(
         " ",
-        F.format_string(SUMMARY, *map(F.zeroifnull, [attributes["reputation"], *detections])),
-        F.when(F.size(categories) > 0, F.format_string(CATEGORIES, F.array_join(categories, ", "))),
+        fill(SUMMARY, *map(F.zeroifnull, [attributes["reputation"], *detections])),
+        F.when(F.size(categories) > 0, fill(CATEGORIES, F.array_join(categories, ", "))),
     )
 
 
@@ -41,8 +42,8 @@ def parse_report(body: Column, domain: Column) -> Column:
     def as_items(attributes: Column) -> Column:
         return F.array(
             item(
-                title=F.format_string(TITLE, domain),
-                url=F.format_string(URL, domain),
+                title=fill(TITLE, domain),
+                url=fill(URL, domain),
                 summary=summary(attributes),
                 external_id=domain,
                 tags=F.array(verdict(attributes["last_analysis_stats"])),

@@ -9,7 +9,7 @@ from threatlake import files
 from threatlake.schemas import TABLES
 
 _MIN_BYTES_PER_TASK = 128 * 1024
-_SPLIT_BYTES = 32 * 1024 * 1024
+_ENOUGH_BYTES_PER_CORE = 8 * 1024 * 1024
 
 
 def table_path(folder: str, name: str) -> str:
@@ -26,9 +26,12 @@ def read_or_empty(spark: SparkSession, schema: StructType | str, *paths: str) ->
     present = [path for path in paths if files.exists(spark, path)]
     if present:
         return spark.read.schema(schema).parquet(*present)
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    columns = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in fields)
-    return spark.sql(f"SELECT {columns} WHERE false")
+    return spark.sql(empty_table_sql(StructType.fromDDL(schema) if isinstance(schema, str) else schema))
+
+
+def empty_table_sql(schema: StructType) -> str:
+    columns = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return f"SELECT {columns} WHERE false"
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -44,4 +47,4 @@ def spread(scan: DataFrame) -> DataFrame:
         return scan
     total = sum(files.size(spark, unquote(file)) for file in inputs)
     tasks = min(cores, total // _MIN_BYTES_PER_TASK)
-    return scan.repartition(tasks) if len(inputs) < tasks and total < cores * _SPLIT_BYTES else scan
+    return scan.repartition(tasks) if len(inputs) < tasks and total < cores * _ENOUGH_BYTES_PER_CORE else scan

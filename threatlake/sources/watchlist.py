@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from threatlake import files
 from threatlake.functions.hostnames import suffixes
 from threatlake.functions.text import strip
+from threatlake.operators.skew import splittable
 from threatlake.schemas import TABLES
 from threatlake.sources.tables import read_or_empty, table_path
 from threatlake.vocabulary import CERTIFICATE_SEARCH, REPUTATION
@@ -44,10 +45,15 @@ def watched_domains(lines: DataFrame) -> DataFrame:
     return lines.select("pos", strip("line").alias("domain")).where((domain != "") & ~domain.startswith("#"))
 
 
+def distinct_domains(watchlist: DataFrame) -> DataFrame:
+    """Each watched `domain` once, ready for a join with rows in which one domain is hot."""
+    return splittable(watchlist.select("domain").distinct())
+
+
 def head(watchlist: DataFrame, quota: int = LOOKUPS_PER_RUN) -> DataFrame:
     """The domains that a run with a lookup quota gets to, numbered from 1."""
-    first = watchlist.orderBy("pos").limit(quota).agg(F.sort_array(F.collect_list(F.struct("pos", "domain"))).alias("all"))
-    return first.select(F.posexplode("all.domain")).selectExpr("pos + 1 AS position", "col AS domain")
+    first = watchlist.orderBy("pos").limit(quota).selectExpr("sort_array(collect_list(struct(pos, domain))) AS lines")
+    return first.select(F.posexplode("lines.domain")).selectExpr("pos + 1 AS position", "col AS domain")
 
 
 def responses_per_domain(watchlist: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -80,4 +86,5 @@ def under_watched_domains(hosts: DataFrame, watchlist: DataFrame) -> DataFrame:
 
     An `endswith` join would compare every host with every domain; a host's few suffixes make it an equi-join.
     """
-    return hosts.withColumn("domain", F.explode(suffixes(F.col("host")))).join(watchlist, "domain", "left_semi")
+    above = hosts.withColumn("domain", F.explode(suffixes(F.col("host"))))
+    return above.join(distinct_domains(watchlist), "domain", "left_semi")

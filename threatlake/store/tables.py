@@ -47,6 +47,12 @@ class Store:
         columns = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in STORE_TABLES[name]]
         rows.selectExpr(*columns).write.mode("append").parquet(table_path(self.path, name))
 
+    def create_tables(self) -> None:
+        """Write an empty table for each one that does not exist under `path` yet."""
+        for name, schema in STORE_TABLES.items():
+            if not files.exists(self.spark, table_path(self.path, name)):
+                self.append(name, read_or_empty(self.spark, schema))
+
     @property
     def sources(self) -> DataFrame:
         return self.table("sources")

@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from threatlake import files
 from threatlake.functions.tagging import distinct_tags
 from threatlake.functions.times import whole_seconds
-from threatlake.operators.skew import first_per_key
+from threatlake.operators.skew import first_per_key, splittable
 from threatlake.schemas import ITEM
 from threatlake.scratch import checkpoint
 from threatlake.session import run_together
@@ -45,7 +45,7 @@ _LOAD = StructType(
 def register_sources(store: Store, starts: DataFrame) -> None:
     """Add the sources of `collector_runs` rows that the store lacks, as their earliest run declared them."""
     unknown = starts.join(store.sources.selectExpr("name AS source_name"), "source_name", "left_anti")
-    declared = first_per_key(unknown, ["source_name"], ["run_id", "started_at"]).select(
+    declared = first_per_key(unknown, ["source_name"], [F.asc_nulls_last("run_id"), "started_at"]).select(
         F.col("source_name").alias("name"),
         F.col("source_type").alias("type"),
         F.col("source_url").alias("url"),
@@ -66,14 +66,18 @@ def add_links(store: Store, links: DataFrame) -> None:
 
 
 @contextmanager
-def appending(store: Store, new: DataFrame, order: Sequence[str]) -> Iterator[DataFrame]:
+def appending(
+    store: Store, new: DataFrame, order: Sequence[str], starts: DataFrame | None = None
+) -> Iterator[DataFrame]:
     """Store records with their tags, skipping the items already there, and yield the rows added.
 
-    `new` holds one record per `content_hash`; ids ascend in `order`, with gaps. The numbered rows are
-    written to a load folder first and go from there into the tables, links before observations, so a
-    reader never sees an observation without its tags. The load stays open until the `with` block
-    ends. A load that an earlier call left open is finished first and its rows are yielded too, so
-    whatever the block derives from them, such as run statistics, comes out the same after a crash.
+    `new` holds one record per `content_hash`; ids ascend in `order`, with gaps. The sources of `starts`
+    are registered as declared there, and any other new source as `UNDECLARED`.
+
+    The numbered rows are written to a load folder first and go from there into the tables, links before
+    observations, so a reader never sees an observation without its tags. The load stays open until the
+    `with` block ends. A load that an earlier call left open is finished first and its rows are yielded
+    too, so whatever the block derives from them, such as run statistics, is the same after a crash.
     """
     spark, loads = store.spark, f"{store.path}/_loads"
     interrupted = [
@@ -82,14 +86,14 @@ def appending(store: Store, new: DataFrame, order: Sequence[str]) -> Iterator[Da
         if files.exists(spark, f"{folder}/_WRITTEN") and not files.exists(spark, f"{folder}/_CLOSED")
     ]
     for folder in interrupted:
-        _publish(store, spark.read.schema(_LOAD).parquet(folder), resuming=True)
+        _publish(store, spark.read.schema(_LOAD).parquet(folder), starts, resuming=True)
 
     load = files.OwnedFolder(spark, loads, "load")
     unseen = new.join(store.observations.select("content_hash"), "content_hash", "left_anti")
     numbered = unseen.orderBy(*order).withColumn("id", _fresh_id(store, "observations"))
     numbered.select(*_LOAD.names).write.parquet(load.path)
     files.touch(spark, f"{load.path}/_WRITTEN")
-    _publish(store, spark.read.schema(_LOAD).parquet(load.path), resuming=False)
+    _publish(store, spark.read.schema(_LOAD).parquet(load.path), starts, resuming=False)
 
     yield spark.read.schema(_LOAD).parquet(*interrupted, load.path)
 
@@ -98,12 +102,18 @@ def appending(store: Store, new: DataFrame, order: Sequence[str]) -> Iterator[Da
     load.remove()
 
 
-def _publish(store: Store, load: DataFrame, resuming: bool) -> None:
+def _publish(store: Store, load: DataFrame, starts: DataFrame | None, resuming: bool) -> None:
     links = load.select(F.col("id").alias("observation_id"), F.explode(distinct_tags("tags")).alias("tag"))
-    undeclared = load.selectExpr(
-        "run_id", "source_name", f"'{UNDECLARED}' AS source_type", "'' AS source_url", "collected_at AS started_at"
+    declared = load.selectExpr(
+        "bigint(NULL) AS run_id",
+        "source_name",
+        f"'{UNDECLARED}' AS source_type",
+        "'' AS source_url",
+        "collected_at AS started_at",
     )
-    run_together(store.spark, lambda: register_sources(store, undeclared), lambda: add_tags(store, links))
+    if starts is not None:
+        declared = declared.union(starts.select(*declared.columns))
+    run_together(store.spark, lambda: register_sources(store, declared), lambda: add_tags(store, links))
 
     links = _with_id(links, store.tags, "tag", "tag_id")
     observations = _with_id(load, store.sources, "source_name", "source_id")
@@ -115,7 +125,8 @@ def _publish(store: Store, load: DataFrame, resuming: bool) -> None:
 
 
 def _with_id(rows: DataFrame, dictionary: DataFrame, name: str, id_name: str) -> DataFrame:
-    return rows.join(dictionary.groupBy(F.col("name").alias(name)).agg(F.min("id").alias(id_name)), name)
+    ids = dictionary.groupBy(F.col("name").alias(name)).agg(F.min("id").alias(id_name))
+    return rows.join(splittable(ids), name)
 
 
 def _append_with_ids(store: Store, table: str, rows: DataFrame) -> None:

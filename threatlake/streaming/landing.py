@@ -8,42 +8,44 @@ from pyspark.sql import functions as F
 from threatlake import files
 from threatlake.operators.ordered import cut_points
 from threatlake.schemas import TABLES
-from threatlake.sources.tables import read_table
 from threatlake.streaming.job import StreamJob
 
+# Small row groups let many tasks share the parsing of one landed file.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 def read_landing(spark: SparkSession, folder: str, table: str, **options: str) -> DataFrame:
     """The Parquet files that land in a folder as a stream with the declared schema of `table`."""
     return spark.readStream.schema(TABLES[table]).options(**options).parquet(folder)
 
 
-def replay(job: StreamJob, data_dir: str, order: dict[str, str], batches: int = 3) -> DataFrame:
+def replay(job: StreamJob, *histories: tuple[DataFrame, str], batches: int = 3) -> DataFrame:
     """Feed tables of history to a job in about equal batches, and return its result.
 
-    `order` maps each table that the job reads, in the order of its streams, to the id column by which
-    the rows arrive; rows with one id stay together. The job stops after each batch and resumes from
-    its checkpoint, and a replay that was interrupted carries on where it was.
+    Each history is one of the job's streams, with the id column by which its rows arrive; rows with
+    one id stay together. The job stops after each batch and resumes from its checkpoint, and a replay
+    that was interrupted carries on where it was.
     """
     spark = job.spark
-    tables = {name: read_table(spark, data_dir, name) for name in order}
-    landings = {name: f"{job.folder}/landing/{name}" for name in order}
-    for landing in landings.values():
+    landings = [f"{job.folder}/landing-{number}" for number in range(len(histories))]
+    for landing in landings:
         files.touch(spark, f"{landing}/_LANDING")
-    streams = [read_landing(spark, landing, name) for name, landing in landings.items()]
-    for bounds in zip_longest(*[cut_points(tables[name], column, batches) for name, column in order.items()]):
-        for (name, column), through in zip(order.items(), bounds):
+    streams = [spark.readStream.schema(rows.schema).parquet(landing) for (rows, _), landing in zip(histories, landings)]
+    for bounds in zip_longest(*[cut_points(rows, column, batches) for rows, column in histories]):
+        for (rows, column), through, landing in zip(histories, bounds, landings):
             if through is not None:
-                _land(tables[name], column, through, landings[name])
+                _land(rows, column, through, landing)
         job.catch_up(*streams)
     return job.result()
 
 
-def _land(table: DataFrame, column: str, through: int, landing: str) -> None:
-    spark, progress = table.sparkSession, f"{landing}/_landed_through"
+def _land(rows: DataFrame, column: str, through: int, landing: str) -> None:
+    spark, progress = rows.sparkSession, f"{landing}/_landed_through"
     landed = max(map(int, files.children(spark, progress)), default=None)
     if landed is not None:
         if landed >= through:
             return
-        table = table.where(F.col(column) > landed)
-    table.where(F.col(column) <= through).write.mode("append").parquet(landing)
+        rows = rows.where(F.col(column) > landed)
+    batch = rows.where(F.col(column) <= through)
+    batch.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(landing)
     files.touch(spark, f"{progress}/{through}")

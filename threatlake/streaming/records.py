@@ -11,12 +11,17 @@ from threatlake.functions.identity import identity_basis
 from threatlake.functions.tagging import keyword_tags
 from threatlake.functions.text import report_text
 from threatlake.ingest.dedupe import identified
+from threatlake.operators.skew import thin_out
 from threatlake.sources.tables import read_or_empty
 from threatlake.store.derived import KeyedTable
 from threatlake.streaming.job import StreamJob
 from threatlake.vocabulary import KEYWORDS
 
 
+def _once(rows: DataFrame, key: str) -> DataFrame:
+    return thin_out(rows, key).dropDuplicates([key])
+
+
 class NewItems(StreamJob):
     """Announces each item once, however late or often it returns.
 
@@ -25,7 +30,7 @@ class NewItems(StreamJob):
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         identities = identified(records).select("content_hash", "source_name", identity_basis().alias("basis"))
-        return identities.dropDuplicates(["content_hash"]).writeStream.format("parquet").option("path", self.output)
+        return _once(identities, "content_hash").writeStream.format("parquet").option("path", self.output)
 
     def result(self) -> DataFrame:
         return read_or_empty(self.spark, "content_hash string, source_name string, basis string", self.output)
@@ -54,7 +59,7 @@ class SourceVolume(_LiveCounts):
     def writer(self, records: DataFrame) -> DataStreamWriter:
         return self._upserting(
             records.selectExpr("record_id", "source_name", "collected_at", "array_max(tags) IS NOT NULL AS has_tag")
-            .dropDuplicates(["record_id"])
+            .transform(_once, "record_id")
             .groupBy("source_name", F.window("collected_at", "6 hours"))
             .agg(F.count("*").alias("records"), F.count_if("has_tag").alias("tagged"))
             .withColumn("slot_start", F.col("window.start"))
@@ -76,7 +81,7 @@ class KeywordWindows(_LiveCounts):
             with_computed(records, "keywords", keyword_tags(report_text(), self.keywords))
             .where("size(keywords) > 0")
             .select("record_id", "collected_at", "keywords")
-            .dropDuplicates(["record_id"])
+            .transform(_once, "record_id")
             .withColumn("keyword", F.explode("keywords"))
             .groupBy(F.window("collected_at", "24 hours", "6 hours"), "keyword")
             .agg(F.count("*").alias("records"))

@@ -34,7 +34,7 @@ def preview(store: Store, rows: int = 5) -> DataFrame:
 
 
 def corpus_summary(store: Store) -> DataFrame:
-    per_source = store.sourced_observations().groupBy("source_id").count()
+    per_source = store.observations.groupBy(F.col("source_id").alias("id")).count().join(store.sources, "id")
     return per_source.selectExpr("coalesce(sum(count), 0) AS observations", "count(*) AS sources")
 
 
@@ -131,10 +131,9 @@ def _tag_frequency(links: DataFrame) -> DataFrame:
 
 def _count_each(rows: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
     """`(position, column, count)` for each listed value, in list order and 0 for one that does not occur."""
-    counts = rows.where(F.col(column).isin(*values)).agg(
-        F.array(*[F.struct(F.lit(value).alias(column), F.count_if(F.col(column) == value).alias("count")) for value in values]).alias("all")
-    )
-    return counts.select(F.posexplode("all")).selectExpr("pos + 1 AS position", "col.*")
+    counts = F.create_map(*[part for value in values for part in (F.lit(value), F.count_if(F.col(column) == value))])
+    counted = rows.where(F.col(column).isin(*values)).agg(counts.alias("counts")).select(F.posexplode("counts"))
+    return counted.selectExpr("pos + 1 AS position", f"key AS {column}", "value AS count")
 
 
 def _columns_as_rows(row: DataFrame) -> DataFrame:

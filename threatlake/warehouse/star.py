@@ -4,14 +4,14 @@ Each relation is defined once, in SQL, and serves both as a DataFrame and as a v
 No join carries a broadcast hint: Spark broadcasts a dimension after checking the size of its files.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threatlake import files
 from threatlake.functions.times import instant_sql, utc_day_sql
 from threatlake.schemas import STORE_TABLES
-from threatlake.sources.tables import read_or_empty, table_path
+from threatlake.session import run_together
+from threatlake.sources.tables import empty_table_sql
 from threatlake.store import Store
 from threatlake.vocabulary import CVE_TAG, SEVERITIES, VERDICTS
 
@@ -83,21 +83,28 @@ def publish(store: Store) -> None:
     """Register the `RELATIONS` as temporary views, over views `store_<table>` of the four tables.
 
     Views defined by SQL text are resolved anew by every query, so they show whatever any session has
-    appended since, without a refresh. Tables that do not exist yet are created empty for that.
+    appended since, without a refresh. That takes a folder to look into: before publishing a store that
+    has not been written to yet, call `Store.create_tables`.
     """
-    spark = store.spark
-    for table, schema in STORE_TABLES.items():
-        if not files.exists(spark, table_path(store.path, table)):
-            store.append(table, read_or_empty(spark, schema))
-        declared = ", ".join(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-        scans = [f"SELECT {declared} FROM parquet.`{path.replace('`', '``')}`" for path in store.locations(table)]
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW store_{table} AS {' UNION ALL '.join(scans)}")
     table_views = {table: f"store_{table}" for table in STORE_TABLES}
-    for name, sql in RELATIONS.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql.format(**table_views)}")
+    _create_views(store.spark, {view: _table_sql(store, table) for table, view in table_views.items()})
+    _create_views(store.spark, {name: sql.format(**table_views) for name, sql in RELATIONS.items()})
 
 
 def published_row_counts(spark: SparkSession) -> DataFrame:
     """`(relation, row_count)` as a query on each published view sees it."""
-    counts = [spark.sql(f"SELECT '{name}' AS relation, count(*) AS row_count FROM {name}") for name in RELATIONS]
-    return reduce(DataFrame.union, counts)
+    counts = [partial(spark.sql, f"SELECT '{name}' AS relation, count(*) AS row_count FROM {name}") for name in RELATIONS]
+    return reduce(DataFrame.union, run_together(spark, *counts))
+
+
+def _table_sql(store: Store, table: str) -> str:
+    """The declared columns and types of a store table, from each of its locations."""
+    declared = [(field.name, field.dataType.simpleString()) for field in STORE_TABLES[table]]
+    columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in declared)
+    scans = [f"SELECT {columns} FROM parquet.`{path.replace('`', '``')}`" for path in store.locations(table)]
+    return " UNION ALL ".join(scans) or empty_table_sql(STORE_TABLES[table])
+
+
+def _create_views(spark: SparkSession, views: dict[str, str]) -> None:
+    statements = [f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}" for name, sql in views.items()]
+    run_together(spark, *[partial(spark.sql, statement) for statement in statements])
