@@ -1,0 +1,28 @@
+"""Every exact job against an independent statement of its result, on the sample tables and on empty ones."""
+
+import pytest
+
+from tests.plain_python import EXPECTED
+from tests.support import JOBS, assert_matches_statement, assert_same_rows, statement_for
+
+WITH_STATEMENT = [name for name in JOBS if statement_for(name)]
+
+
+@pytest.mark.parametrize("name", WITH_STATEMENT)
+def test_job_matches_its_statement(spark, sample_dir, name):
+    assert assert_matches_statement(spark, name, sample_dir) > 0
+
+
+@pytest.mark.parametrize("name", EXPECTED)
+def test_job_matches_plain_python(spark, sample_dir, name):
+    result, expected = JOBS[name](spark, sample_dir), EXPECTED[name](sample_dir)
+    assert expected
+    assert_same_rows(result.collect(), [tuple(map(row.get, result.columns)) for row in expected])
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_copes_with_empty_tables(spark, lake, name):
+    if name in WITH_STATEMENT:
+        assert_matches_statement(spark, name, lake.write())
+    else:
+        assert lake.run(name).collect() == []

@@ -68,8 +68,9 @@ def frequent_items(records: DataFrame, one_in: int = 1000) -> DataFrame:
         .select(item.alias("item"), F.pmod(F.spark_partition_id(), F.lit(_MERGE_TASKS)).alias("merger"))
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"), F.count("*").alias("rows"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS total")
-        .where("total > 0")
+        # Grouped by a constant, because an ungrouped combine fails on an empty partition.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("rows").alias("total"))
         .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
         .where(f"count * {one_in} >= total")
         .selectExpr("from_json(item, 'array<string>') AS parts", "count AS deliveries")

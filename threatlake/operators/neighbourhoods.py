@@ -33,7 +33,7 @@ def propagate(
     times the prior plus `damping` times the mean score of the neighbours; a node without any keeps its prior.
     """
     spark = memberships.sparkSession
-    members, readers = _pools(as_table(shared(memberships)), narrow_group)
+    members, readers = pools(as_table(shared(memberships)), narrow_group)
     into_pools, out_of_pools = run_together(
         spark,
         lambda: joiner(as_table(members), "node"),
@@ -57,8 +57,11 @@ def propagate(
     )
 
 
-def _pools(links: DataFrame, narrow_group: int) -> tuple[DataFrame, DataFrame]:
-    """Who is in each pool, `(node, pool)`, and whose neighbourhood it is added to or taken from, `(node, pool, sign)`."""
+def pools(links: DataFrame, narrow_group: int = NARROW_GROUP) -> tuple[DataFrame, DataFrame]:
+    """The pools of `shared` memberships: their members and the nodes whose neighbourhoods they tile.
+
+    Members are `(node, pool)`. Readers are `(node, pool, sign)`, the sign saying whether to add or subtract.
+    """
     wide = links.where(F.col("size") > narrow_group)
     fingerprint = F.concat_ws(":", *[F.bit_xor(F.xxhash64(F.lit(half), "group")) for half in (0, 1)])
     kinds = as_table(
