@@ -123,7 +123,8 @@ class Lake:
 
     def observation(self, source: str, tags: Iterable[str] = (), **fields) -> int:
         number = self._next("observations", "id")
-        row = {"id": number, "source_id": self.source(source), "title": f"Item {number}", "collected_at": START} | fields
+        row = {"id": number, "source_id": self.source(source), "title": f"Item {number}", "collected_at": START}
+        row |= fields
         basis = row.get("external_id") or f"{row['title']}|{row.get('url') or ''}"
         self.add("observations", **{"content_hash": sha256(f"{source}|{basis}")} | row)
         for name in tags:

@@ -21,7 +21,7 @@ def check(spark):
 
 
 def test_strip_removes_unicode_white_space_only_at_the_ends(check):
-    check(text.strip, {"\xa0　 a \t b\n ": "a \t b", "​x": "​x", " \n": "", None: None})
+    check(text.strip, {"\xa0\u3000 a \t b\n\u2003": "a \t b", "\u200bx": "\u200bx", " \n": "", None: None})
 
 
 def test_without_first_removes_one_occurrence(check):
@@ -85,10 +85,8 @@ def test_only_whole_json_values_pass(check):
 
 
 def test_an_element_that_is_no_object_does_not_lose_the_others(check):
-    check(
-        lambda value: json_text.objects_in(value, "x string", "list")["x"],
-        {'{"list": [{"x": "a"}, 5, null, {"x": "b"}]}': ["a", None, None, "b"], '{"list": 7}': [], "{}": [], None: None},
-    )
+    cases = {'{"list": [{"x": "a"}, 5, null, {"x": "b"}]}': ["a", None, None, "b"], '{"list": 7}': [], "{}": []}
+    check(lambda value: json_text.objects_in(value, "x string", "list")["x"], cases | {None: None})
 
 
 def test_hostnames_are_normalized_and_validated(check):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import bodies
-from tests.support import at, rows, sha256
+from tests.support import JOBS, at, rows, sha256
 from threatlake.ingest import merge, runs
 from threatlake.sources import listing, rss
 from threatlake.sources.custom import TableSource
@@ -13,6 +13,7 @@ from threatlake.sources.watchlist import read_watchlist
 from threatlake.store import Store
 from threatlake.store.audit import audit
 from threatlake.store.derived import KeyedTable
+from threatlake.warehouse.facts import FactTables
 from threatlake.warehouse.star import relation
 
 
@@ -133,18 +134,21 @@ def test_a_rerun_finishes_a_half_written_append(spark, lake, tmp_path, monkeypat
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(Store, "append", crash_after_one_row)
         lake.run("plugin_ingest", work_dir=work)
+    store, facts = Store(spark, work, lake.write()), FactTables(spark, str(tmp_path / "facts"))
+    facts.refresh(store)
+    assert facts.loaded_through() is None
 
     assert rows(lake.run("plugin_ingest", work_dir=work), "fetched", "new") == [(3, 3)]
-    store = Store(spark, work, lake.write())
     assert contents(store) == [("plugin", name, f"{name}, shared") for name in "abc"]
     assert violations(store) == []
     assert rows(lake.run("plugin_ingest", work_dir=work), "fetched", "new") == [(3, 0)]
 
 
 def test_a_table_becomes_a_source_of_a_store_that_does_not_exist_yet(spark, tmp_path):
-    tickets = spark.createDataFrame([(2, "Later", "T-1", "x"), (1, "Leak", "T-1", "y")], "n int, a string, b string, c string")
-    fields = {"title": "a", "external_id": "b", "tags": "array(c)"}
-    source = TableSource("tickets", "api", "https://tickets.example/", fields, order_by="n")
+    schema = "number int, subject string, code string, queue string"
+    tickets = spark.createDataFrame([(2, "Later", "T-1", "x"), (1, "Leak", "T-1", "y")], schema)
+    fields = {"title": "subject", "external_id": "code", "tags": "array(queue)"}
+    source = TableSource("tickets", "api", "https://tickets.example/", fields, order_by="number")
     store = Store(spark, str(tmp_path / "new"))
     assert rows(merge.merge_table(store, source, tickets), "title", "url", "tags") == [("Leak", None, "y")]
     assert rows(store.sources, "name", "type", "url") == [("tickets", "api", "https://tickets.example/")]
@@ -170,8 +174,17 @@ def test_registering_keeps_the_first_declaration(lake, tmp_path):
     lake.start("new", 2, source_type="api", started_at=at(hours=-1))
     lake.start("new", 1, source_type="scrape", started_at=at(seconds=1.9))
     expected = [("new", "scrape", at(seconds=1), None), ("old", "rss", at(), stored)]
-    assert rows(lake.run("source_register", work_dir=str(tmp_path)), "name", "type", "added_at", "stored_id") == expected
-    assert rows(lake.run("source_register", work_dir=str(tmp_path)), "name", "is_new") == [("new", False), ("old", False)]
+    first, again = (lake.run("source_register", work_dir=str(tmp_path)) for _ in range(2))
+    assert rows(first, "name", "type", "added_at", "stored_id") == expected
+    assert rows(again, "name", "is_new") == [("new", False), ("old", False)]
+
+
+def test_naming_the_data_folder_as_work_folder_ingests_in_place(spark, lake, tmp_path):
+    lake.start("plugin")
+    folder = str(tmp_path / "live")
+    read_table(spark, lake.write(), "collector_runs").write.parquet(f"{folder}/collector_runs.parquet")
+    assert rows(JOBS["source_register"](spark, folder, work_dir=f"file:{folder}/"), "name") == [("plugin",)]
+    assert rows(Store(spark, folder).sources, "name") == [("plugin",)]
 
 
 def test_the_dictionary_grows_once(lake, tmp_path):

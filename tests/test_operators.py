@@ -42,7 +42,8 @@ def test_total_and_maximum_before(spark, events):
     earlier = [(event, [e[2] for e in group[:at]]) for group in groups_of(events) for at, event in enumerate(group)]
     arguments = (table_of(spark, events), ["key"], ["place"], F.col("value"), "result")
     assert rows(ordered.total_before(*arguments)) == [(*event, sum(values)) for event, values in earlier]
-    assert rows(ordered.maximum_before(*arguments)) == [(*event, max(values, default=None)) for event, values in earlier]
+    maxima = [(*event, max(values, default=None)) for event, values in earlier]
+    assert rows(ordered.maximum_before(*arguments)) == maxima
 
 
 def test_stretches_continue_across_chunks(spark, events):
@@ -143,9 +144,7 @@ def test_propagation_counts_each_neighbour_once(spark, memberships):
 
 
 def test_huge_overlapping_groups_are_not_expanded_into_pairs(spark):
-    nodes = spark.range(30_000).selectExpr("id", "string(id) AS node")
-    table = nodes.selectExpr(
-        "explode(array_compact(array(if(id < 20000, -1, NULL), if(id >= 10000, -2, NULL), id % 15000))) AS group", "node"
-    )
+    groups = "array(if(id < 20000, -1, NULL), if(id >= 10000, -2, NULL), id % 15000)"
+    table = spark.range(30_000).selectExpr(f"explode(array_compact({groups})) AS group", "string(id) AS node")
     members, readers = pools(shared(table))
     assert members.count() + readers.count() < 10 * 30_000

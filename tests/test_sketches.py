@@ -59,6 +59,7 @@ def test_frequent_items(spark, sample_dir):
 
 def test_frequent_items_among_more_items_than_the_sketch_tracks(spark):
     item = "CASE WHEN id % 3 = 0 THEN 'a|\"b' WHEN id % 3 = 1 THEN 'edge' || id % 999 ELSE string(id) END"
-    records = spark.range(0, 999_000, 1, 12).selectExpr("'s' AS source_name", "'' AS title", "'' AS url", f"{item} AS external_id")
+    columns = ("'s' AS source_name", "'' AS title", "'' AS url", f"{item} AS external_id")
+    records = spark.range(0, 999_000, 1, 12).selectExpr(*columns)
     exact = records.groupBy("source_name", "external_id").count().collect()
     assert_frequent(rows(sketches.frequent_items(records)), exact)

@@ -43,7 +43,7 @@ def test_health_tells_broken_from_empty(spark, lake, tmp_path):
     empty_feed = "<rss><channel/></rss>"
     cases = [
         ("sans_isc", empty_feed, {}, "ok"),
-        ("sans_isc", f'﻿<?xml version="1.0"?><!-- a --><!DOCTYPE rss>\n{empty_feed}<!-- b -->\n', {}, "ok"),
+        ("sans_isc", f'\ufeff<?xml version="1.0"?><!-- a --><!DOCTYPE rss>\n{empty_feed}<!-- b -->\n', {}, "ok"),
         ("sans_isc", "<rss></rss>", {}, "malformed"),
         ("sans_isc", "<feed><channel/></feed>", {}, "malformed"),
         ("sans_isc", f"{empty_feed} trailing", {}, "malformed"),

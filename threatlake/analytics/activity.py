@@ -16,18 +16,19 @@ def reconstruct_runs(store: Store, gap_minutes: int = 30) -> DataFrame:
     Observations are first counted per slot of one gap's length. A slot cannot hold a longer gap, so
     a run can only begin with a slot's first observation, and only the slot before needs a look.
     """
-    gap = gap_minutes * 60_000_000
+    gap_seconds = gap_minutes * 60
     cells = checkpoint(
-        store.observations.groupBy(F.expr(f"floor(unix_seconds(collected_at) / {gap_minutes * 60}) AS slot"), "source_id").agg(
-            F.min("collected_at").alias("first"), F.max("collected_at").alias("last"), F.count("*").alias("rows")
-        )
+        store.observations.withColumn("slot", F.floor(F.unix_seconds("collected_at") / gap_seconds))
+        .groupBy("slot", "source_id")
+        .agg(F.min("collected_at").alias("first"), F.max("collected_at").alias("last"), F.count("*").alias("rows"))
     )
+    # Each cell offers its first time to its own slot and its last time to the next one.
     borders = cells.selectExpr("stack(2, slot, first, NULL, slot + 1, NULL, last) AS (slot, first, previous)")
     slots = (
         borders.groupBy("slot")
         .agg(F.unix_micros(F.min("first")).alias("first"), F.unix_micros(F.max("previous")).alias("previous"))
         .where("first IS NOT NULL")
-        .selectExpr("slot", f"int(previous IS NULL OR first - previous > {gap}) AS begins")
+        .selectExpr("slot", f"int(previous IS NULL OR first - previous > {gap_seconds * 1_000_000}) AS begins")
     )
     numbered = total_before(slots, [], ["slot"], F.col("begins"), "earlier_runs")
     return (

@@ -33,7 +33,7 @@ class CurrentVulnerabilities:
             self.table.replace(stored.selectExpr("*", "severity AS stored_severity", "'kept' AS action"))
 
     def merge(self, payloads: DataFrame) -> None:
-        """Insert unknown ids and replace strictly older versions, so an old revision that lands late changes nothing."""
+        """Insert unknown ids and replace strictly older versions, so an old one that lands late changes nothing."""
         current = self.table.read().selectExpr("cve_id", "last_modified AS known", "stored_severity", "action")
         changes = (
             _best_versions(cve.landed_versions(payloads), ["payload_id", "item_pos"])
@@ -54,7 +54,8 @@ class BulkCatalog:
 
     def rebuild(self, folder: str, one_per_file: bool = False) -> None:
         """Replace both tables with what the folder holds: one JSON document per line, or else per file."""
-        documents = self.spark.read.text(folder, wholetext=one_per_file).selectExpr("_metadata.file_path AS file", "value")
+        texts = self.spark.read.text(folder, wholetext=one_per_file)
+        documents = texts.selectExpr("_metadata.file_path AS file", "value")
         objects = cve.cve_objects(F.col("value"), "id string, published string, lastModified string")
         parsed = checkpoint(
             with_computed(spread(documents), "cves", objects).selectExpr(

@@ -34,7 +34,8 @@ def clusters(entries: DataFrame) -> DataFrame:
 
 def proximity(entries: DataFrame, seeds: DataFrame) -> DataFrame:
     """How many shared certificates lie between each domain and the nearest of the `seeds`, if it reaches one."""
-    return nearest_seeds(_memberships(entries), seeds.selectExpr("domain AS node")).toDF("domain", "hops", "nearest_seed")
+    reached = nearest_seeds(_memberships(entries), seeds.selectExpr("domain AS node"))
+    return reached.toDF("domain", "hops", "nearest_seed")
 
 
 def risk_scores(entries: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 10) -> DataFrame:

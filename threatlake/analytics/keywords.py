@@ -57,7 +57,7 @@ def cooccurrence(store: Store) -> DataFrame:
         .groupBy("tags")
         .agg(F.count("*").alias("weight"))
     )
-    tagged = combinations.agg(F.sum("weight")).scalar()
+    tagged = combinations.agg(F.sum("weight").cast("double")).scalar()
     members = combinations.select("weight", "tags", F.posexplode("tags").alias("index", "tag_a"))
     alone = members.groupBy("tag_a").agg(F.sum("weight").cast("double").alias("with_a"))
     return (
@@ -66,7 +66,7 @@ def cooccurrence(store: Store) -> DataFrame:
         .agg(F.sum("weight").alias("together"))
         .join(alone, "tag_a")
         .join(alone.toDF("tag_b", "with_b"), "tag_b")
-        .select("tag_a", "tag_b", "together", (F.expr("together / with_a / with_b") * tagged).alias("lift"))
+        .select("tag_a", "tag_b", "together", (tagged * F.col("together") / F.expr("with_a * with_b")).alias("lift"))
     )
 
 

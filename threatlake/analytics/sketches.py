@@ -48,7 +48,10 @@ def collection_lag(store: Store) -> DataFrame:
         store.sourced_observations()
         .select(F.col("source").alias("source_name"), lag.alias("lag"))
         .groupBy("source_name")
-        .agg(F.count("lag").alias("observations"), F.percentile_approx("lag", [0.5, 0.9, 0.99], _RANK_ACCURACY).alias("p"))
+        .agg(
+            F.count("lag").alias("observations"),
+            F.percentile_approx("lag", [0.5, 0.9, 0.99], _RANK_ACCURACY).alias("p"),
+        )
         .where("observations > 0")
         .selectExpr("source_name", "observations", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99")
     )

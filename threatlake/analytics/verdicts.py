@@ -62,7 +62,8 @@ class CurrentVerdicts:
     def merge(self, lookups: DataFrame) -> None:
         """Take each domain's latest lookup if the domain is new or the lookup strictly later than its row."""
         latest = first_per_key(lookups, ["domain"], [F.desc("fetched_at"), F.desc("payload_id")])
-        changes = latest.join(self.table.read().drop("verdict"), "domain", "left").where("action IS NULL OR fetched_at > as_of")
+        current = self.table.read().drop("verdict")
+        changes = latest.join(current, "domain", "left").where("action IS NULL OR fetched_at > as_of")
         self.table.upsert(
             changes.selectExpr(
                 "domain",

@@ -10,6 +10,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute, normalized URI of a path, by which two spellings of it can be compared."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)

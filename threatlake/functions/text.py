@@ -30,9 +30,11 @@ def first_non_empty(*texts: Column | str) -> Column:
 
 def fill(template: str, *values: Column) -> Column:
     """The template with a value in place of each `%s`; `format_string` would parse it anew for every row."""
-    texts = template.split("%s")
-    filled = [part for value, text in zip(values, texts[1:], strict=True) for part in (value.cast("string"), F.lit(text))]
-    return F.concat(F.lit(texts[0]), *filled)
+    first, *texts = map(F.lit, template.split("%s"))
+    parts = [first]
+    for value, text in zip(values, texts, strict=True):
+        parts += [value.cast("string"), text]
+    return F.concat(*parts)
 
 
 def without_first(text: Column, part: Column) -> Column:

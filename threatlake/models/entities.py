@@ -80,14 +80,19 @@ def recognize(found: DataFrame, tags: DataFrame) -> DataFrame:
         usages.groupBy("tag")
         .agg(F.mode("cued", deterministic=True).alias("cued"), F.bool_or(F.col("lead") != "").alias("proper"))
         .join(dictionary, "tag", "left")
-        .selectExpr("tag", "known IS NOT NULL AS known", "coalesce(cued, if(known AND proper, 'malware', NULL)) AS certain")
+        .fillna(False, ["known"])
+        # Beyond the plain keywords, an uncued name in a threat-tag dictionary is taken to be a malware family.
+        .selectExpr("tag", "known", "coalesce(cued, if(known AND proper, 'malware', NULL)) AS certain")
     )
     introductions = checkpoint(usages.where("lead != ''").select("tag", "lead").distinct().join(names, "tag"))
     phrases = (
         introductions.groupBy("lead", "certain")
         .count()
         .groupBy("lead")
-        .agg(F.sum("count").alias("names"), F.expr("max(struct(count, certain)) FILTER (WHERE certain IS NOT NULL) AS top"))
+        .agg(
+            F.sum("count").alias("names"),
+            F.expr("max(struct(count, certain)) FILTER (WHERE certain IS NOT NULL)").alias("top"),
+        )
         .where(f"top.count >= {MIN_CERTAIN_NAMES}")
         .selectExpr("lead", "names", "top.count / (names + 1) AS confidence", "top.certain AS kind")
         .where(F.col("confidence") >= MIN_CONFIDENCE)

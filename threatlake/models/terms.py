@@ -21,7 +21,7 @@ VOCABULARY_SIZE = 1 << 16
 UNINFORMED_SCORE = 0.5
 
 # A term that every row has, so that the vocabulary is never empty.
-_EVERY_ROW = "*"
+EVERY_ROW = "*"
 
 # Terms are not standardized, so the penalty holds rare ones back the most.
 _REGRESSION = {"regParam": 0.01, "standardization": False, "maxIter": 20, "tol": 1e-3}
@@ -60,7 +60,8 @@ class TermClassifier:
             regression = LogisticRegression(labelCol=labels[name], **_REGRESSION)
             regression.fit(training).save(f"{folder}/heads/{quote(name, safe='')}")
 
-        run_together(spark, lambda: vocabulary.save(f"{folder}/vocabulary"), *[partial(fit_head, name) for name in targets])
+        save_vocabulary = partial(vocabulary.save, f"{folder}/vocabulary")
+        run_together(spark, save_vocabulary, *[partial(fit_head, name) for name in targets])
         return cls.load(spark, folder)
 
     @classmethod
@@ -78,11 +79,12 @@ class TermClassifier:
         scored = self.vocabulary.transform(rows.withColumn("terms", _padded_terms()))
         entries = []
         for index, (name, head) in enumerate(self.heads.items()):
-            only_probability = {head.probabilityCol: f"_head_{index}", head.predictionCol: "", head.rawPredictionCol: ""}
+            column = f"_head_{index}"
+            only_probability = {head.probabilityCol: column, head.predictionCol: "", head.rawPredictionCol: ""}
             scored = head.transform(scored, only_probability)
-            entries += [F.lit(name), vector_to_array(F.col(f"_head_{index}"))]
+            entries += [F.lit(name), vector_to_array(F.col(column))]
         return scored.select(*rows.drop("terms").columns, F.create_map(*entries).alias("probabilities"))
 
 
 def _padded_terms() -> Column:
-    return F.array_append(F.array_distinct("terms"), _EVERY_ROW).alias("terms")
+    return F.array_append(F.array_distinct("terms"), EVERY_ROW).alias("terms")

@@ -1,14 +1,12 @@
 """Discovering the recurring themes of news reports without a keyword list."""
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatlake.functions.text import or_empty, report_text
-from threatlake.models.terms import VOCABULARY_SIZE, words
+from threatlake.models.terms import EVERY_ROW, VOCABULARY_SIZE, words
 from threatlake.scratch import as_table, checkpoint
 from threatlake.sources.tables import spread
 
@@ -21,8 +19,9 @@ _BODY_WORD_WEIGHT = 0.1
 def discover(reports: DataFrame, themes: int = 10, seed: int = 0) -> DataFrame:
     """`(observation_id, theme, theme_terms)` for rows with a `title` and a `summary`.
 
-    The themes are k-means clusters of TF-IDF vectors. Stock phrases recur as regularly as topics do,
-    so a word also counts by how often it makes it into the headline of a report that uses it.
+    The themes are k-means clusters, by cosine distance, of TF-IDF vectors over the `VOCABULARY_SIZE`
+    commonest words. Stock phrases recur as regularly as topics do, so a word also counts by how often
+    it makes it into the headline of a report that uses it.
     """
     tokenized = as_table(
         spread(reports).select(
@@ -38,27 +37,27 @@ def discover(reports: DataFrame, themes: int = 10, seed: int = 0) -> DataFrame:
         .agg(F.count("*").alias("reports"), F.expr("avg(int(array_contains(headline, term))) AS headlined"))
         .orderBy(F.desc("reports"), "term")
         .limit(VOCABULARY_SIZE)
-        .selectExpr("term", "reports", f"ln({total + 1} / reports) * ({_BODY_WORD_WEIGHT}D + sqrt(headlined)) AS weight")
+        .withColumn("weight", F.log((total + 1) / F.col("reports")) * (_BODY_WORD_WEIGHT + F.sqrt("headlined")))
     )
-    assigned = _clustered(tokenized.drop("headline"), sorted(weights.collect()), themes, seed)
+    assigned = _clustered(tokenized.drop("headline"), weights, themes, seed)
     labels = F.broadcast(_typical_terms(assigned, weights))
-    return assigned.join(labels, "theme", "left").select("observation_id", "theme", or_empty("theme_terms").alias("theme_terms"))
+    labelled = assigned.join(labels, "theme", "left")
+    return labelled.select("observation_id", "theme", or_empty("theme_terms").alias("theme_terms"))
 
 
-def _clustered(tokenized: DataFrame, vocabulary: list[Row], themes: int, seed: int) -> DataFrame:
+def _clustered(tokenized: DataFrame, weights: DataFrame, themes: int, seed: int) -> DataFrame:
     """The rows are sorted so that the seeded choice of starting points does not depend on how they were read."""
+    vocabulary = dict(sorted(weights.select("term", "weight").collect()))
     if not vocabulary:
         return tokenized.withColumn("theme", F.lit(0))
-    steps = [
-        CountVectorizerModel.from_vocabulary([word.term for word in vocabulary], "terms", "counts"),
-        ElementwiseProduct(
-            scalingVec=Vectors.dense([word.weight for word in vocabulary]), inputCol="counts", outputCol="weighted"
-        ),
-        Normalizer(inputCol="weighted", outputCol="features"),
-    ]
-    vectors = checkpoint(PipelineModel(steps).transform(tokenized.orderBy("observation_id")).drop("counts", "weighted"))
-    model = KMeans(k=themes, seed=seed, maxIter=20, tol=1e-2, predictionCol="theme").fit(vectors)
-    return checkpoint(model.transform(vectors).drop("features"))
+    # A text without any known word still needs a direction.
+    vocabulary[EVERY_ROW] = min(vocabulary.values()) / 1000
+    counter = CountVectorizerModel.from_vocabulary(list(vocabulary), "terms", "counts")
+    scaler = ElementwiseProduct(scalingVec=list(vocabulary.values()), inputCol="counts", outputCol="features")
+    padded = tokenized.orderBy("observation_id").withColumn("terms", F.array_append("terms", EVERY_ROW))
+    vectors = checkpoint(scaler.transform(counter.transform(padded)).drop("counts"))
+    kmeans = KMeans(k=themes, distanceMeasure="cosine", seed=seed, maxIter=20, tol=1e-3, predictionCol="theme")
+    return checkpoint(kmeans.fit(vectors).transform(vectors).drop("features"))
 
 
 def _typical_terms(assigned: DataFrame, weights: DataFrame) -> DataFrame:

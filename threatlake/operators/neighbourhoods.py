@@ -63,10 +63,10 @@ def pools(links: DataFrame, narrow_group: int = NARROW_GROUP) -> tuple[DataFrame
     Members are `(node, pool)`. Readers are `(node, pool, sign)`, the sign saying whether to add or subtract.
     """
     wide = links.where(F.col("size") > narrow_group)
+    # A 128-bit, order-free hash of a node's wide groups, which a hub has too many of to collect.
     fingerprint = F.concat_ws(":", *[F.bit_xor(F.xxhash64(F.lit(half), "group")) for half in (0, 1)])
-    kinds = as_table(
-        wide.groupBy("node").agg(fingerprint.alias("kind"), F.max_by("group", F.struct("size", "group")).alias("anchor"))
-    )
+    widest = F.max_by("group", F.struct("size", "group"))
+    kinds = as_table(wide.groupBy("node").agg(fingerprint.alias("kind"), widest.alias("anchor")))
     kind_groups = as_table(wide.join(kinds, "node").select("kind", "anchor", "group").distinct())
     in_anchor = kind_groups.selectExpr("kind AS other_kind", "group AS anchor")
     beyond_anchor = as_table(

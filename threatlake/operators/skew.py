@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from threatlake.scratch import checkpoint
 
-ROWS_PER_SALT = 100_000
+ROWS_PER_SALT = 20_000
 MAX_SALTS = 4096
 MAX_HOT_KEYS = 4096
 

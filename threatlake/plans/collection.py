@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threatlake.analytics import domains
 from threatlake.functions.tagging import tag_text
-from threatlake.scratch import work_folder
+from threatlake.scratch import checkpoint, work_folder
 from threatlake.sources import certificates, cve, listing, payloads, reputation, rss, watchlist
 from threatlake.sources.collector import Collector
 from threatlake.sources.tables import read_table, table_path
 from threatlake.sources.watchlist import read_watchlist
+from threatlake.store.derived import append_missing
 
 _POSITION = ("run_id", "payload_id", "item_pos")
 _DATED_FIELDS = ("title", "url", "summary", "published_at", "external_id", "tags", "raw_json")
@@ -52,7 +53,7 @@ def all_records(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 def limit_per_payload(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """The first items of each feed and listing page, which is all that a routine run takes."""
     routine = [collector.limited_to(limit) for collector in (rss.COLLECTOR, listing.COLLECTOR)]
-    records = payloads.collect(read_table(spark, data_dir, "payloads"), routine)
+    records = payloads.records(payloads.parse(_responses(spark, data_dir), routine))
     return records.select("payload_id", "item_pos", "source_name", "title", "url")
 
 
@@ -94,6 +95,11 @@ def domain_scope_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _records(spark: SparkSession, data_dir: str, work_dir: str | None, *collectors: Collector) -> DataFrame:
     watched = read_watchlist(spark, data_dir) if any(each.watched_only for each in collectors) else None
-    failures = table_path(work_folder(spark, work_dir, "failures"), "failed_responses")
-    records = payloads.collect(read_table(spark, data_dir, "payloads"), collectors, watched, failures)
-    return records.withColumn("tags", tag_text("tags"))
+    parsed = checkpoint(payloads.parse(_responses(spark, data_dir), collectors, watched))
+    report = table_path(work_folder(spark, work_dir, "failures"), "failed_responses")
+    append_missing(payloads.failures(parsed), report, ["payload_id"])
+    return payloads.records(parsed).withColumn("tags", tag_text("tags"))
+
+
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.without_copies(read_table(spark, data_dir, "payloads"))

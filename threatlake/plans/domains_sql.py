@@ -30,7 +30,8 @@ GROUP BY ALL
 
 VERDICT_HISTORY = f"""
 WITH {LOOKUPS}, changes AS (
-    SELECT *, verdict IS DISTINCT FROM lag(verdict) OVER (PARTITION BY domain ORDER BY fetched_at, payload_id) AS changed
+    SELECT *,
+           verdict IS DISTINCT FROM lag(verdict) OVER (PARTITION BY domain ORDER BY fetched_at, payload_id) AS changed
     FROM lookups
 ), numbered AS (
     SELECT *, count(*) FILTER (changed) OVER (PARTITION BY domain ORDER BY fetched_at, payload_id)::INTEGER AS period
@@ -49,7 +50,8 @@ WITH {SOURCED}, {LINKED}, {LOOKUPS}, stored AS (
 ), latest AS (
     SELECT * FROM lookups QUALIFY row_number() OVER (PARTITION BY domain ORDER BY fetched_at DESC, payload_id DESC) = 1
 ), merged AS (
-    SELECT *, CASE WHEN id IS NULL THEN 'inserted' WHEN fetched_at > collected_at THEN 'updated' ELSE 'kept' END AS action
+    SELECT *, CASE WHEN id IS NULL THEN 'inserted' WHEN fetched_at > collected_at THEN 'updated'
+                   ELSE 'kept' END AS action
     FROM stored FULL JOIN latest USING (domain)
 )
 SELECT domain, if(action = 'kept', stored_verdict, verdict) AS verdict,
@@ -57,7 +59,9 @@ SELECT domain, if(action = 'kept', stored_verdict, verdict) AS verdict,
 FROM merged
 """
 
-DISTINCT_SUBDOMAINS = f"WITH {SEARCHED} SELECT domain, host, min(fetched_at) AS first_found_at FROM searched GROUP BY ALL"
+DISTINCT_SUBDOMAINS = f"""
+WITH {SEARCHED} SELECT domain, host, min(fetched_at) AS first_found_at FROM searched GROUP BY ALL
+"""
 
 NEW_SUBDOMAINS_BY_DAY = f"""
 WITH {SOURCED}

@@ -53,7 +53,9 @@ SELECT name, id AS stored_id, id IS NULL AS is_new
 FROM tags FULL JOIN (SELECT DISTINCT tag AS name FROM ({TAG_LINKS})) USING (name)
 """
 
-UNSEEN_RECORDS = f"WITH {UNSEEN} SELECT content_hash, record_id, run_id, source_name, external_id, title, url FROM unseen"
+UNSEEN_RECORDS = f"""
+WITH {UNSEEN} SELECT content_hash, record_id, run_id, source_name, external_id, title, url FROM unseen
+"""
 
 FIRST_SEEN_DEDUPE = f"""
 WITH {HASHED}
@@ -97,7 +99,8 @@ INTEGRITY_AUDIT = " UNION ALL ".join(
                 table,
                 ",".join(key),
                 "unique",
-                f"SELECT count(*) - count(DISTINCT ({','.join(key)})) FROM {table} WHERE COLUMNS({list(key)}) IS NOT NULL",
+                f"SELECT count(*) - count(DISTINCT ({','.join(key)})) FROM {table}"
+                f" WHERE COLUMNS({list(key)}) IS NOT NULL",
             )
             for table, key in UNIQUE
         ),

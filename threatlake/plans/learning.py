@@ -27,7 +27,8 @@ def learned_tagger(spark: SparkSession, data_dir: str, work_dir: str | None = No
     folder = work_folder(spark, work_dir, "tag-model")
     examples = checkpoint(tagger.examples(Store(spark, data_dir)))
     scored = tagger.predict(tagger.fit(examples, f"{folder}/model"), examples)
-    scores = checkpoint(scored.selectExpr("observation_id", "tag", "split", "array_contains(linked, tag) AS label", "score"))
+    label = F.array_contains("linked", F.col("tag")).alias("label")
+    scores = checkpoint(scored.select("observation_id", "tag", "split", label, "score"))
     evaluation.area_under_roc(scores, ["tag"]).write.parquet(table_path(folder, "quality"))
     return scores
 

@@ -9,7 +9,8 @@ _KEYWORD_DAYS = f"""{LINKED}, uses AS (
 
 RECONSTRUCT_RUNS = """
 WITH gaps AS (
-    SELECT *, coalesce(epoch(collected_at) - epoch(lag(collected_at) OVER (ORDER BY collected_at)) > 1800, true) AS begins
+    SELECT *, epoch(collected_at) - epoch(lag(collected_at) OVER (ORDER BY collected_at)) AS gap,
+           coalesce(gap > 1800, true) AS begins
     FROM observations
 ), numbered AS (SELECT *, count(*) FILTER (begins) OVER (ORDER BY collected_at) AS run_number FROM gaps)
 SELECT run_number, min(collected_at) AS started_at, max(collected_at) AS ended_at, count(*) AS observations,
@@ -21,7 +22,8 @@ STALE_SOURCES = f"""
 WITH days AS (SELECT DISTINCT source_id, {_DAY} AS day FROM observations),
 gaps AS (SELECT *, day - lag(day) OVER (PARTITION BY source_id ORDER BY day) AS gap FROM days),
 activity AS (
-    SELECT name AS source_name, max(day) AS last_active, ((SELECT max(day) FROM days) - max(day))::INTEGER AS days_silent,
+    SELECT name AS source_name, max(day) AS last_active,
+           ((SELECT max(day) FROM days) - max(day))::INTEGER AS days_silent,
            max(gap)::INTEGER AS longest_gap_days
     FROM sources LEFT JOIN gaps ON source_id = id GROUP BY id, name
 )

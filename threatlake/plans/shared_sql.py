@@ -121,6 +121,6 @@ SEARCHED = f"""{WATCHED}, searched AS (
 
 MENTIONS = f"""{SOURCED}, mentions AS (
     SELECT DISTINCT id, source_id, collected_at,
-           upper(unnest(regexp_extract_all(concat(title, ' ', summary), '[Cc][Vv][Ee]-[0-9]{{4}}-[0-9]{{4,}}'))) AS cve_id
+           upper(unnest(regexp_extract_all(concat(title, ' ', summary), '(?i)CVE-[0-9]{{4}}-[0-9]{{4,}}'))) AS cve_id
     FROM sourced WHERE source <> 'nvd_cve'
 )"""

@@ -22,7 +22,9 @@ CVE_FILE_BACKFILL = f"""
 WITH elements AS (
     SELECT unnest(json_extract({json_of("body", "OBJECT")}, '$.vulnerabilities[*].cve')) AS cve
     FROM (SELECT DISTINCT payload_id, body FROM payloads WHERE source_name = 'nvd_cve')
-), fields AS (SELECT cve ->> 'id' AS cve_id, cve ->> 'published' AS published, cve ->> 'lastModified' AS modified FROM elements)
+), fields AS (
+    SELECT cve ->> 'id' AS cve_id, cve ->> 'published' AS published, cve ->> 'lastModified' AS modified FROM elements
+)
 SELECT cve_id, count(*) AS occurrences, min({instant("published")}) AS published_at,
        max({instant("modified")}) AS last_modified
 FROM fields WHERE cve_id <> '' GROUP BY cve_id
@@ -53,7 +55,8 @@ SELECT id AS observation_id,
        CASE WHEN raw_json IS NULL THEN 'missing' WHEN cve IS NULL THEN 'malformed' ELSE 'ok' END AS raw_state,
        {metric("cve")} AS metric,
        CAST({rating("cve")} ->> '$.cvssData.baseScore' AS DOUBLE) AS base_score, cve ->> 'vulnStatus' AS vuln_status,
-       CASE WHEN cve IS NOT NULL THEN coalesce(json_array_length(cve, '$.references'), 0)::INTEGER END AS reference_count
+       CASE WHEN cve IS NOT NULL THEN coalesce(json_array_length(cve, '$.references'), 0)::INTEGER
+            END AS reference_count
 FROM stored
 """
 

@@ -98,7 +98,8 @@ SELECT 'source_activity' AS report, collected_date_key::VARCHAR AS period, sourc
        total_observations AS total, tagged_observations AS tagged
 FROM ({SOURCE_ACTIVITY})
 UNION ALL
-SELECT 'volume_by_source_day', collected_date_key::VARCHAR, source_name, observations, NULL FROM ({VOLUME_BY_SOURCE_DAY})
+SELECT 'volume_by_source_day', collected_date_key::VARCHAR, source_name, observations, NULL
+FROM ({VOLUME_BY_SOURCE_DAY})
 UNION ALL SELECT 'severity_by_month', *, NULL FROM ({SEVERITY_BY_MONTH})
 UNION ALL SELECT 'top_keywords', 'all', *, NULL FROM ({TOP_KEYWORDS})
 UNION ALL SELECT 'verdict_by_month', *, NULL FROM ({VERDICT_BY_MONTH})

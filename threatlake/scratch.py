@@ -16,11 +16,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave that setting unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if current is None or not current.startswith(f"{files.qualified(spark, configured)}/"):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="threatlake-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="threatlake-"))
     return context.getCheckpointDir()
 
 

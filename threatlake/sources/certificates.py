@@ -43,9 +43,12 @@ def parse_search(body: Column, domain: Column) -> Column:
 
 def logged_names(entries: DataFrame) -> DataFrame:
     """Each distinct `name` in a log with its normal form `host`, its `occurrences` and whether it is `accepted`."""
-    names = entries.select(F.explode(F.split("name_value", "\n")).alias("name")).groupBy("name").count()
-    normalized = names.select("name", normalize_hostname(F.col("name")).alias("host"), F.col("count").alias("occurrences"))
-    return normalized.withColumn("accepted", is_hostname(F.col("host")))
+    return (
+        entries.select(F.explode(F.split("name_value", "\n")).alias("name"))
+        .groupBy("name")
+        .agg(normalize_hostname(F.col("name")).alias("host"), F.count("*").alias("occurrences"))
+        .withColumn("accepted", is_hostname(F.col("host")))
+    )
 
 
 def logged_hosts(entries: DataFrame) -> DataFrame:

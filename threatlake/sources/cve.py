@@ -56,7 +56,9 @@ def english_description(cve: Column) -> Column:
 
 def parse_response(body: Column) -> Column:
     """A response's items. An element without an id gives a null item, so that the others keep their positions."""
-    return F.transform(cve_objects(body), lambda raw: bind(F.from_json(raw, CVE_SCHEMA), lambda cve: _as_item(cve, raw)))
+    return F.transform(
+        cve_objects(body), lambda raw: bind(F.from_json(raw, CVE_SCHEMA), lambda cve: _as_item(cve, raw))
+    )
 
 
 def landed_versions(payloads: DataFrame) -> DataFrame:

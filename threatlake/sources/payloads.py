@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 from threatlake.functions.expressions import with_computed
 from threatlake.functions.text import first_non_empty, non_empty, or_empty, strip
 from threatlake.functions.times import whole_seconds
-from threatlake.scratch import checkpoint
 from threatlake.sources import certificates, cve, listing, reputation, rss
 from threatlake.sources.collector import ANSWERED, Collector, answers
 from threatlake.sources.tables import spread
 from threatlake.sources.watchlist import distinct_domains
 from threatlake.sources.xml_prefix import items_before_error
-from threatlake.store.derived import append_missing
 from threatlake.vocabulary import NEWS_FEED
 
 BUILT_IN = (rss.COLLECTOR, cve.COLLECTOR, listing.COLLECTOR, reputation.COLLECTOR, certificates.COLLECTOR)
@@ -73,18 +71,14 @@ def records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def collect(
-    payloads: DataFrame,
-    collectors: Sequence[Collector] = BUILT_IN,
-    watchlist: DataFrame | None = None,
-    failures: str | None = None,
-) -> DataFrame:
-    """The records of each usable response on its own. Failed ones are added to the table at `failures`, if given."""
-    parsed = parse(payloads.dropDuplicates(["source_name", "payload_id"]), collectors, watchlist)
-    if failures:
-        parsed = checkpoint(parsed)
-        append_missing(parsed.where(FAILED).drop("items"), failures, ["payload_id"])
-    return records(parsed)
+def failures(parsed: DataFrame) -> DataFrame:
+    """The parsed responses that failed, with their `outcome`."""
+    return parsed.where(FAILED).drop("items")
+
+
+def without_copies(payloads: DataFrame) -> DataFrame:
+    """One row per response. The source is part of the key so that a later filter on it still reaches the scan."""
+    return payloads.dropDuplicates(["payload_id", "source_name"])
 
 
 def salvage_feeds(payloads: DataFrame, source: str = NEWS_FEED) -> DataFrame:
@@ -93,7 +87,8 @@ def salvage_feeds(payloads: DataFrame, source: str = NEWS_FEED) -> DataFrame:
     Sound feeds are sorted out inside the JVM, so only the broken few reach Python.
     """
     feeds = spread(answers(payloads, source))
-    broken = feeds.where(F.col("body").isNotNull() & ~rss.is_feed(F.col("body"))).dropDuplicates(["payload_id"])
+    judged = with_computed(feeds.where("body IS NOT NULL"), "sound", rss.is_feed(F.col("body")))
+    broken = without_copies(judged.where("NOT sound"))
     items = broken.select("payload_id", F.posexplode(items_before_error(F.col("body"))).alias("item_pos", "item"))
     return items.select(
         "payload_id",

@@ -45,7 +45,8 @@ def _entries(body: Column, item_schema: str) -> Column:
     schema = f"rss array<struct<channel array<struct<item array<struct<{item_schema}>>>>>>, _broken string"
 
     def of_all_channels(document: Column) -> Column:
-        lists = F.transform(F.get(document["rss"], 0)["channel"], lambda channel: F.coalesce(channel["item"], F.array()))
+        channels = F.get(document["rss"], 0)["channel"]
+        lists = F.transform(channels, lambda channel: F.coalesce(channel["item"], F.array()))
         return F.when(document["_broken"].isNull() & (F.size(document["rss"]) == 1), F.flatten(lists))
 
     return bind(F.from_xml(F.concat(F.lit("<body>"), root, F.lit("</body>")), schema, _XML_OPTIONS), of_all_channels)

@@ -33,11 +33,9 @@ FOREIGN_KEYS = (
 def audit(store: Store) -> DataFrame:
     """`(table_name, column_name, rule, violations)` for every rule, also those that hold."""
     tables = {name: store.table(name) for name in STORE_TABLES}
-    findings = [
-        *((name, "not_null", _nulls(tables[name], columns)) for name, columns in NOT_NULL.items()),
-        *((name, "unique", _repeats(tables[name], columns)) for name, columns in UNIQUE),
-        *((name, "foreign_key", _orphans(tables[name], column, tables[target])) for name, column, target in FOREIGN_KEYS),
-    ]
+    findings = [(name, "not_null", _nulls(tables[name], columns)) for name, columns in NOT_NULL.items()]
+    findings += [(name, "unique", _repeats(tables[name], columns)) for name, columns in UNIQUE]
+    findings += [(name, "foreign_key", _orphans(tables[name], key, tables[to])) for name, key, to in FOREIGN_KEYS]
     return reduce(
         DataFrame.union,
         [

@@ -50,7 +50,8 @@ class KeyedTable:
         folders = self._live_revisions()
         if len(folders) <= 1:
             return read_or_empty(self.spark, self.schema, *folders)
-        history = self.spark.read.schema(f"{self.schema}, revision bigint").option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(f"{self.schema}, revision bigint").option("basePath", self.path)
+        history = reader.parquet(*folders)
         return first_per_key(history, self.key, [F.desc("revision")]).drop("revision")
 
     def replace(self, rows: DataFrame) -> None:

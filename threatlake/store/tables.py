@@ -19,7 +19,7 @@ class Store:
 
     With a `base`, this is a working copy of the store in that folder: it reads the rows of both and
     writes only under `path`, so making one copies no data. Every read lists the files anew and so
-    sees all finished appends. A store takes one writer at a time.
+    sees all finished appends. A store takes one writer at a time, and none while a copy of it is written to.
     """
 
     spark: SparkSession
@@ -32,7 +32,9 @@ class Store:
 
         Naming the same folder twice opens the store itself for writing.
         """
-        return cls(spark, base) if path == base else cls(spark, work_folder(spark, path, "store"), base)
+        if path and files.qualified(spark, path) == files.qualified(spark, base):
+            return cls(spark, base)
+        return cls(spark, work_folder(spark, path, "store"), base)
 
     def locations(self, name: str) -> list[str]:
         """The existing files or folders that make up a table."""
@@ -77,7 +79,8 @@ class Store:
     def observations_of(self, source: str | Column) -> DataFrame:
         """The observations of the source with this name, or of the sources that meet this condition."""
         wanted = F.col("name") == source if isinstance(source, str) else source
-        return self.observations.join(self.sources.where(wanted).selectExpr("id AS source_id"), "source_id", "left_semi")
+        sources = self.sources.where(wanted).selectExpr("id AS source_id")
+        return self.observations.join(sources, "source_id", "left_semi")
 
     def named_links(self, names: Sequence[str] | None = None) -> DataFrame:
         """`(observation_id, tag)` for the links to existing tags, or only to the tags with these names."""

@@ -7,7 +7,7 @@ makes every function here safe to run again after a failure at any point.
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -79,16 +79,11 @@ def appending(
     `with` block ends. A load that an earlier call left open is finished first and its rows are yielded
     too, so whatever the block derives from them, such as run statistics, is the same after a crash.
     """
-    spark, loads = store.spark, f"{store.path}/_loads"
-    interrupted = [
-        folder
-        for folder in (f"{loads}/{name}" for name in files.children(spark, loads))
-        if files.exists(spark, f"{folder}/_WRITTEN") and not files.exists(spark, f"{folder}/_CLOSED")
-    ]
+    spark, interrupted = store.spark, _open_loads(store.spark, store.path)
     for folder in interrupted:
         _publish(store, spark.read.schema(_LOAD).parquet(folder), starts, resuming=True)
 
-    load = files.OwnedFolder(spark, loads, "load")
+    load = files.OwnedFolder(spark, f"{store.path}/_loads", "load")
     unseen = new.join(store.observations.select("content_hash"), "content_hash", "left_anti")
     numbered = unseen.orderBy(*order).withColumn("id", _fresh_id(store, "observations"))
     numbered.select(*_LOAD.names).write.parquet(load.path)
@@ -102,6 +97,18 @@ def appending(
     load.remove()
 
 
+def first_unsettled_id(store: Store) -> int | None:
+    """The lowest id of an append that is under way or was interrupted: from there on, rows may still be missing."""
+    folders = [load for root in (store.base, store.path) if root for load in _open_loads(store.spark, root)]
+    return store.spark.read.schema(_LOAD).parquet(*folders).agg(F.min("id")).first()[0] if folders else None
+
+
+def _open_loads(spark: SparkSession, root: str) -> list[str]:
+    loads = [f"{root}/_loads/{name}" for name in files.children(spark, f"{root}/_loads")]
+    written = [load for load in loads if files.exists(spark, f"{load}/_WRITTEN")]
+    return [load for load in written if not files.exists(spark, f"{load}/_CLOSED")]
+
+
 def _publish(store: Store, load: DataFrame, starts: DataFrame | None, resuming: bool) -> None:
     links = load.select(F.col("id").alias("observation_id"), F.explode(distinct_tags("tags")).alias("tag"))
     declared = load.selectExpr(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from threatlake.ingest.runs import RUN
+from threatlake.operators.skew import splittable
 from threatlake.scratch import checkpoint
 from threatlake.store.derived import KeyedTable
 from threatlake.streaming.job import StreamJob
@@ -45,12 +46,13 @@ class RunMonitor(StreamJob):
             return
         events.write.mode("append").parquet(self.log)
         recent = self.spark.read.schema(events.schema).parquet(self.log).where(F.col("run_id").between(lowest, highest))
-        starts = checkpoint(
-            recent.where("payload_id IS NULL").selectExpr(*RUN, "at AS started_at").join(events.select(RUN).distinct(), RUN, "left_semi").distinct()
-        )
+        starts = recent.where("payload_id IS NULL").groupBy(*RUN).agg(F.min("at").alias("started_at"))
+        starts = checkpoint(starts.join(events.select(*RUN).distinct(), RUN))
+        # An inner join can be split on a hot run and an outer one cannot, so the silent starts are added after it.
         overdue = F.expr(f"at > started_at + INTERVAL {self.allowed_minutes} MINUTES")
         states = (
-            starts.join(recent.where("payload_id IS NOT NULL").distinct(), RUN)
+            splittable(starts)
+            .join(recent.where("payload_id IS NOT NULL").distinct(), RUN)
             .unionByName(starts, allowMissingColumns=True)
             .groupBy(*RUN)
             .agg(F.count("payload_id").alias("responses"), F.count_if(overdue).alias("overdue"))

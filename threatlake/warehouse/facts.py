@@ -10,6 +10,7 @@ from threatlake import files
 from threatlake.session import run_together
 from threatlake.sources.tables import read_or_empty, table_path
 from threatlake.store import Store
+from threatlake.store.writer import first_unsettled_id
 from threatlake.warehouse.star import relation
 
 _SHARED = "observation_key bigint, source_key bigint, published_date_key date, collected_date_key date"
@@ -42,13 +43,15 @@ class FactTables:
         """Take in the observations since the last complete load, up to `through_id` if given.
 
         Rows that an interrupted refresh wrote are skipped. Both that check and the load filter on the id,
-        which lets Parquet statistics pass over everything older.
+        which lets Parquet statistics pass over everything older. An unfinished append is left for later.
         """
         done = self.loaded_through()
         newer = "true" if done is None else f"observation_key > {done}"
         pending = store.observations.selectExpr("id AS observation_key").where(newer)
         if through_id is not None:
             pending = pending.where(F.col("observation_key") <= through_id)
+        if (unsettled := first_unsettled_id(store)) is not None:
+            pending = pending.where(F.col("observation_key") < unsettled)
         last = pending.agg(F.max("observation_key")).first()[0]
         if last is None:
             return

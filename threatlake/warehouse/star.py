@@ -93,8 +93,8 @@ def publish(store: Store) -> None:
 
 def published_row_counts(spark: SparkSession) -> DataFrame:
     """`(relation, row_count)` as a query on each published view sees it."""
-    counts = [partial(spark.sql, f"SELECT '{name}' AS relation, count(*) AS row_count FROM {name}") for name in RELATIONS]
-    return reduce(DataFrame.union, run_together(spark, *counts))
+    counts = [f"SELECT '{name}' AS relation, count(*) AS row_count FROM {name}" for name in RELATIONS]
+    return reduce(DataFrame.union, run_together(spark, *[partial(spark.sql, count) for count in counts]))
 
 
 def _table_sql(store: Store, table: str) -> str:

@@ -62,7 +62,8 @@ class Trends:
 
     def verdict_by_month(self, source: str = REPUTATION) -> DataFrame:
         """By the month of collection, since a lookup has no publish date."""
-        lookups = self._links_of("verdict").join(self.dim_source.where(F.col("source_name") == source), "source_key", "semi")
+        named = self.dim_source.where(F.col("source_name") == source)
+        lookups = self._links_of("verdict").join(named, "source_key", "left_semi")
         return _per_month(lookups, "collected_date_key").toDF("year_month", "verdict", "domains")
 
     def top_keywords(self) -> DataFrame:
@@ -76,7 +77,7 @@ class Trends:
     def _links_of(self, category: str) -> DataFrame:
         """The semi join sinks below the fact's own join, so links of other tags are never shuffled."""
         tags = self.dim_tag.where(F.col("tag_category") == category)
-        return self.tagging.join(tags, "tag_key", "semi").join(tags, "tag_key")
+        return self.tagging.join(tags, "tag_key", "left_semi").join(tags, "tag_key")
 
 
 def _per_month(links: DataFrame, day: str) -> DataFrame:
