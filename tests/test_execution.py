@@ -49,6 +49,16 @@ def test_repeats_are_dropped_before_the_shuffle(spark, sample_dir, plan_of):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(JOBS["unseen_records"](spark, sample_dir)))
 
 
+@pytest.mark.parametrize("limit", [100, 1_000_000])
+def test_only_a_batch_of_checked_size_is_broadcast_to_a_large_store(spark, sample_dir, plan_of, monkeypatch, limit):
+    expected = rows(JOBS["unseen_records"](spark, sample_dir))
+    monkeypatch.setattr("threatlake.store.tables.LARGE_STORE_BYTES", 0)
+    monkeypatch.setattr("threatlake.store.tables.MAX_BROADCAST_RECORDS", limit)
+    unseen = JOBS["unseen_records"](spark, sample_dir)
+    assert ("xxhash64" in plan_of(unseen)) == (limit > 100)
+    assert rows(unseen) == expected
+
+
 def test_a_hot_domain_is_split_when_the_watchlist_is_too_large_to_broadcast(spark, plan_of):
     hosts = spark.range(0, 60_000, 1, 8).selectExpr("concat(md5(string(id)), '.hot.test') AS host")
     watchlist = spark.range(100).selectExpr("if(id = 0, 'hot.test', string(id)) AS domain")

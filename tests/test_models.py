@@ -31,7 +31,7 @@ def test_severities_beat_the_commonest_label_and_the_saved_model_scores_later_en
     assert rows(quality, "accuracy", "baseline_accuracy") == [pytest.approx((accuracy, baseline))]
 
     entries = Store(spark, sample_dir).observations_of("nvd_cve").select("id", "summary")
-    again = severity.predict(TermClassifier.load(spark, f"{tmp_path}/model"), entries)
+    again = severity.predict(TermClassifier.load(spark, f"{tmp_path}/model"), severity.with_terms(entries))
     assert rows(again, "id", "predicted") == rows(predictions, "observation_id", "predicted")
 
 

@@ -88,27 +88,32 @@ def candidates(store: Store, watchlist: DataFrame) -> DataFrame:
 def lookalikes(entries: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Certified, unwatched domains whose first label is one edit away from that of a watched domain.
 
-    Each watched domain lists what a slip can make of it, with `?` for a replaced or inserted character,
-    and each certified domain lists itself with and without one character masked. An equi-join of the
-    two finds every pair. A pattern fits at most one certified domain per hostname character, so the
-    join cannot blow up; it runs on hashes, and the edit distance confirms each match. It is kept from
-    being a broadcast because Spark's size estimate overlooks how many patterns a name has.
+    Two names that are one edit apart become equal when at most one character is deleted from each, so
+    an equi-join on those shortened forms finds every pair. A form stems from at most one certified
+    domain per position and hostname character, so the join cannot blow up. It runs on hashes, and
+    the edit distance confirms each match.
     """
     watched = watchlist.where(F.regexp_count("domain", F.lit(r"\.")) == 1).selectExpr("domain AS watched").distinct()
     certified = (
         certified_domains(entries)
-        .groupBy("domain")
+        .groupBy(F.col("domain").alias("lookalike"))
         .agg(F.count("*").alias("certificates"))
-        .join(watched, F.col("domain") == F.col("watched"), "left_anti")
-        .withColumnRenamed("domain", "lookalike")
-    )
-    slips = watched.selectExpr("watched", "explode(sequence(1, instr(watched, '.'))) AS at").selectExpr(
-        "watched",
-        "explode(array(xxhash64(overlay(watched, '?', at, 0)), xxhash64(overlay(watched, '?', at, 1)),"
-        " xxhash64(overlay(watched, '', at, 1)))) AS pattern",
-    )
-    masked = certified.selectExpr("*", "explode(sequence(0, instr(lookalike, '.') - 1)) AS at").withColumn(
-        "pattern", F.expr("xxhash64(if(at = 0, lookalike, overlay(lookalike, '?', at, 1)))")
+        .join(watched, F.col("lookalike") == F.col("watched"), "left_anti")
     )
-    matches = slips.hint("merge").join(masked, "pattern").where(F.levenshtein("watched", "lookalike", 1) == 1)
+    # Not a broadcast: Spark's size estimate overlooks how many forms a name has.
+    pairs = _with_forms(watched, "watched").hint("merge").join(_with_forms(certified, "lookalike"), "form")
+    matches = pairs.where(F.levenshtein("watched", "lookalike", 1) == 1)
     return matches.select("watched", "lookalike", "certificates").distinct()
+
+
+def _with_forms(rows: DataFrame, name: str) -> DataFrame:
+    """Each row once with the hash of its domain as `form`, and once per character deleted from the first label.
+
+    The rows multiply here, so they are first kept from being merged into a few partitions.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.repartition(partitions, name)
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.instr(name, ".") - 1)))
+        .selectExpr(*rows.columns, f"xxhash64(if(at = 0, {name}, overlay({name}, '', at, 1))) AS form")
+    )

@@ -29,9 +29,10 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def size(spark: SparkSession, file: str) -> int:
-    system, location = _resolve(spark, file)
-    return system.getFileStatus(location).getLen()
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def touch(spark: SparkSession, path: str) -> None:

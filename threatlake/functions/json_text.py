@@ -11,12 +11,12 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def whole_object(text: Column) -> Column:
     """The stripped text if all of it is one JSON object, else null."""
-    return _whole_value(text, "{")
+    return _whole_value(text, "{", "}")
 
 
 def whole_array(text: Column) -> Column:
     """The stripped text if all of it is one JSON array, else null."""
-    return _whole_value(text, "[")
+    return _whole_value(text, "[", "]")
 
 
 def objects_in(text: Column, fields: str, member: str | None = None) -> Column:
@@ -34,7 +34,7 @@ def objects_in(text: Column, fields: str, member: str | None = None) -> Column:
     return F.when(text.isNotNull(), F.coalesce(elements(f"struct<{fields}>"), one_by_one, F.array()))
 
 
-def _whole_value(text: Column, opening: str) -> Column:
+def _whole_value(text: Column, opening: str, closing: str) -> Column:
     """`from_json` keeps the start of a cut-off text and ignores whatever follows the first value.
 
     So the text is put into an array, followed by its own hash: only if it is exactly one valid
@@ -46,4 +46,5 @@ def _whole_value(text: Column, opening: str) -> Column:
         elements = F.from_json(F.concat(F.lit("["), value, F.lit(","), marker, F.lit("]")), "array<string>", _STRICT)
         return F.when(value.startswith(opening) & (F.get(elements, 1) == marker), value)
 
-    return bind(strip(text), checked)
+    unpadded = text.startswith(opening) & text.endswith(closing)
+    return bind(F.when(unpadded, text).otherwise(strip(text)), checked)

@@ -9,6 +9,7 @@ from threatlake.functions.identity import content_hash
 from threatlake.functions.tagging import distinct_tags
 from threatlake.operators.skew import first_per_key, salted_join
 from threatlake.scratch import checkpoint
+from threatlake.store import Store
 
 RECORD_ORDER = ("record_id",)
 
@@ -24,14 +25,9 @@ def rejected(records: DataFrame) -> DataFrame:
     return untitled.selectExpr("record_id", "run_id", "source_name", "'no title' AS reason").distinct()
 
 
-def first_seen(records: DataFrame, order: Sequence[str] = RECORD_ORDER) -> DataFrame:
-    """The first record of each item."""
-    return first_per_key(identified(records), ["content_hash"], order)
-
-
-def unseen(records: DataFrame, observations: DataFrame) -> DataFrame:
-    """The identified records whose item is not stored. Only the store's hash column is read."""
-    return records.join(observations.select("content_hash"), "content_hash", "left_anti")
+def unseen(store: Store, records: DataFrame, order: Sequence[str] = RECORD_ORDER) -> DataFrame:
+    """The first record of each item that the store lacks."""
+    return store.unseen(identified(records), order)
 
 
 def tag_links(records: DataFrame) -> DataFrame:
@@ -39,13 +35,14 @@ def tag_links(records: DataFrame) -> DataFrame:
     return records.select("content_hash", F.explode(distinct_tags("tags")).alias("tag"))
 
 
-def first_seen_with_deliveries(records: DataFrame) -> DataFrame:
-    """`first_seen` with the number of distinct records that delivered the item.
+def first_seen(records: DataFrame) -> DataFrame:
+    """The first record of each item, with the number of distinct records that delivered it.
 
     The count runs on ids alone, so the texts of repeats never enter a shuffle.
     """
-    deliveries = identified(records).groupBy("content_hash").agg(F.count_distinct("record_id").alias("deliveries"))
-    return first_seen(records).join(deliveries, "content_hash")
+    records = identified(records)
+    deliveries = records.groupBy("content_hash").agg(F.count_distinct("record_id").alias("deliveries"))
+    return first_per_key(records, ["content_hash"], RECORD_ORDER).join(deliveries, "content_hash")
 
 
 def outcomes(records: DataFrame, observations: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatlake.functions.tagging import tag_text
-from threatlake.ingest.dedupe import RECORD_ORDER, first_seen, rejected
+from threatlake.ingest.dedupe import RECORD_ORDER, identified, rejected
 from threatlake.sources.custom import TableSource
 from threatlake.sources.tables import table_path
 from threatlake.store import Store
@@ -18,7 +18,7 @@ def merge_records(store: Store, records: DataFrame, starts: DataFrame | None = N
     Records without a title are left out and listed in the store's table `rejected_records`.
     """
     append_missing(rejected(records), table_path(store.path, "rejected_records"), ["record_id", "source_name"])
-    with appending(store, first_seen(records), RECORD_ORDER, starts) as added:
+    with appending(store, identified(records), RECORD_ORDER, starts) as added:
         first_id = added.agg(F.min("id")).first()[0]
     return stored_from(store, first_id)
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threatlake.ingest.dedupe import RECORD_ORDER, first_seen, unseen
+from threatlake.ingest.dedupe import RECORD_ORDER, identified, unseen
 from threatlake.scratch import as_table, checkpoint
 from threatlake.sources import payloads as responses
 from threatlake.sources.collector import Collector
@@ -90,7 +90,7 @@ def ingest(store: Store, delivery: Delivery) -> DataFrame:
 
     The counts also go into the store's `run_stats` table, which keeps those of a run's first ingest.
     """
-    with appending(store, first_seen(delivery.records, delivery.order), delivery.order, delivery.runs) as added:
+    with appending(store, identified(delivery.records), delivery.order, delivery.runs) as added:
         stats = checkpoint(_statistics(delivery.runs, added))
         append_missing(stats, table_path(store.path, "run_stats"), ["run_id", "source"])
     return stats
@@ -98,7 +98,7 @@ def ingest(store: Store, delivery: Delivery) -> DataFrame:
 
 def dry_run(store: Store, delivery: Delivery) -> DataFrame:
     """The counts that `ingest` would return, without touching the store."""
-    return _statistics(delivery.runs, unseen(first_seen(delivery.records, delivery.order), store.observations))
+    return _statistics(delivery.runs, unseen(store, delivery.records, delivery.order))
 
 
 def recorded_statistics(store: Store) -> DataFrame:

@@ -1,6 +1,6 @@
 """Proposing a severity for vulnerabilities that have no score yet, from their description alone."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatlake.functions.tagging import level_name, level_number
@@ -11,33 +11,35 @@ from threatlake.store import Store
 from threatlake.vocabulary import SEVERITIES, VULNERABILITIES
 
 
+def with_terms(entries: DataFrame) -> DataFrame:
+    """Add all that the model sees of a vulnerability: the words of its `summary`."""
+    return entries.withColumn("terms", words(or_empty("summary")))
+
+
 def examples(store: Store) -> DataFrame:
-    """`(observation_id, split, label, summary)` for each stored vulnerability, labelled by its highest severity."""
+    """`(observation_id, split, label, terms)` for each stored vulnerability, labelled by its highest severity."""
     return (
         store.observations_of(VULNERABILITIES)
         .join(store.highest_level(SEVERITIES), "id", "left")
+        .transform(with_terms)
         .select(
             F.col("id").alias("observation_id"),
             split(F.col("level").isNotNull()).alias("split"),
             level_name(F.col("level"), SEVERITIES).alias("label"),
-            "summary",
+            "terms",
         )
     )
 
 
 def fit(labelled: DataFrame, folder: str) -> TermClassifier | None:
-    training = labelled.where("split = 'train'").withColumn("terms", _terms())
+    training = labelled.where("split = 'train'")
     return TermClassifier.fit(training, {"severity": level_number("label", SEVERITIES) - 1}, folder)
 
 
 def predict(model: TermClassifier | None, entries: DataFrame) -> DataFrame:
-    """Add the likeliest severity, as `predicted`, to any rows with a `summary`; null without a model."""
+    """Replace the `terms` of `with_terms` by the likeliest severity, as `predicted`; null without a model."""
     if model is None:
-        return entries.withColumn("predicted", F.lit(None).cast("string"))
+        return entries.drop("terms").withColumn("predicted", F.lit(None).cast("string"))
     likeliest = F.expr("array_position(probabilities.severity, array_max(probabilities.severity))")
-    scored = model.with_probabilities(entries.withColumn("terms", _terms()))
-    return scored.select(*entries.columns, level_name(likeliest, SEVERITIES).alias("predicted"))
-
-
-def _terms() -> Column:
-    return words(or_empty("summary"))
+    scored = model.with_probabilities(entries)
+    return scored.withColumn("predicted", level_name(likeliest, SEVERITIES)).drop("probabilities")

@@ -18,26 +18,33 @@ def news_reports(store: Store) -> DataFrame:
     return store.observations_of(F.col("type") == "rss").withColumnRenamed("id", "observation_id")
 
 
+def with_terms(reports: DataFrame) -> DataFrame:
+    """Add all that the model sees of a report: the words of its `title` and `summary`."""
+    return reports.withColumn("terms", words(report_text()))
+
+
 def examples(store: Store, tags: Sequence[str] = LEARNED_TAGS) -> DataFrame:
-    """`(observation_id, split, title, summary, linked)`, the last being those of `tags` that the report has."""
+    """`(observation_id, split, terms, linked)`, the last being those of `tags` that the report has."""
     linked = store.named_links(tags).groupBy("observation_id").agg(F.collect_set("tag").alias("linked"))
     return (
         news_reports(store)
         .join(linked, "observation_id", "left")
         .withColumns({"split": split(F.lit(True)), "linked": F.coalesce("linked", F.array())})
-        .select("observation_id", "split", "title", "summary", "linked")
+        .transform(with_terms)
+        .select("observation_id", "split", "terms", "linked")
     )
 
 
 def fit(labelled: DataFrame, folder: str, tags: Sequence[str] = LEARNED_TAGS) -> TermClassifier | None:
-    training = labelled.where("split = 'train'").withColumn("terms", words(report_text()))
+    training = labelled.where("split = 'train'")
     return TermClassifier.fit(training, {tag: F.array_contains("linked", tag) for tag in tags}, folder)
 
 
 def predict(model: TermClassifier | None, reports: DataFrame, tags: Sequence[str] = LEARNED_TAGS) -> DataFrame:
-    """Any rows with `title` and `summary`, once per `tag`, with the `score` from 0 to 1 that it applies."""
+    """Each report of `with_terms` once per `tag`, with the `score` from 0 to 1 that the tag applies."""
+    kept = reports.drop("terms").columns
     each_tag = F.explode(F.lit(list(tags))).alias("tag")
     if model is None:
-        return reports.select("*", each_tag, F.lit(UNINFORMED_SCORE).alias("score"))
-    scored = model.with_probabilities(reports.withColumn("terms", words(report_text())))
-    return scored.select("*", each_tag).selectExpr(*reports.columns, "tag", "1 - probabilities[tag][0] AS score")
+        return reports.select(*kept, each_tag, F.lit(UNINFORMED_SCORE).alias("score"))
+    scored = model.with_probabilities(reports)
+    return scored.select("*", each_tag).selectExpr(*kept, "tag", "1 - probabilities[tag][0] AS score")

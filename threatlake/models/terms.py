@@ -28,8 +28,9 @@ _REGRESSION = {"regParam": 0.01, "standardization": False, "maxIter": 20, "tol":
 
 
 def words(text: Column) -> Column:
-    """The lower-cased words of a text. Bare numbers say nothing about a topic and are left out."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"(?<![\p{L}\p{N}])\p{N}*+\p{L}[\p{L}\p{N}]*+"), 0)
+    """The distinct lower-cased words of a text. Bare numbers say nothing about a topic and are left out."""
+    word = r"(?<![\p{L}\p{N}])\p{N}*+\p{L}[\p{L}\p{N}]*+"
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(word), 0))
 
 
 @dataclass(frozen=True)
@@ -87,4 +88,4 @@ class TermClassifier:
 
 
 def _padded_terms() -> Column:
-    return F.array_append(F.array_distinct("terms"), EVERY_ROW).alias("terms")
+    return F.array_append("terms", EVERY_ROW).alias("terms")

@@ -26,7 +26,7 @@ def discover(reports: DataFrame, themes: int = 10, seed: int = 0) -> DataFrame:
     tokenized = as_table(
         spread(reports).select(
             "observation_id",
-            F.array_distinct(words(report_text())).alias("terms"),
+            words(report_text()).alias("terms"),
             words(or_empty("title")).alias("headline"),
         )
     )

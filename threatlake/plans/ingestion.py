@@ -64,7 +64,7 @@ def observation_append(spark: SparkSession, data_dir: str, work_dir: str | None
 def custom_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that the `documents` table would add to the store as a source of its own."""
     records = DOCUMENTS.records(read_table(spark, data_dir, "documents"))
-    return dedupe.unseen(dedupe.first_seen(records), Store(spark, data_dir).observations).select(
+    return dedupe.unseen(Store(spark, data_dir), records).select(
         "content_hash",
         F.col("record_id").alias("doc_id"),
         "source_name",
@@ -104,7 +104,7 @@ def unseen_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_seen_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first version of each incoming item, and how many records delivered it."""
-    items = dedupe.first_seen_with_deliveries(read_table(spark, data_dir, "incoming_records"))
+    items = dedupe.first_seen(read_table(spark, data_dir, "incoming_records"))
     return items.select("content_hash", "record_id", "source_name", "title", "summary", "collected_at", "deliveries")
 
 
@@ -138,7 +138,7 @@ def _all_deliveries(spark: SparkSession, data_dir: str) -> list[runs.Delivery]:
 
 
 def _unseen_records(store: Store, data_dir: str) -> DataFrame:
-    return dedupe.unseen(dedupe.first_seen(read_table(store.spark, data_dir, "incoming_records")), store.observations)
+    return dedupe.unseen(store, read_table(store.spark, data_dir, "incoming_records"))
 
 
 def _marking_new(after: DataFrame, before: DataFrame) -> DataFrame:

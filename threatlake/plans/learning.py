@@ -17,7 +17,7 @@ def severity_classifier(spark: SparkSession, data_dir: str, work_dir: str | None
     """A severity for every vulnerability, scored or not, learned from the descriptions of the scored ones."""
     folder = work_folder(spark, work_dir, "severity-model")
     examples = checkpoint(severity.examples(Store(spark, data_dir)))
-    predictions = checkpoint(severity.predict(severity.fit(examples, f"{folder}/model"), examples).drop("summary"))
+    predictions = checkpoint(severity.predict(severity.fit(examples, f"{folder}/model"), examples))
     evaluation.accuracy(predictions).write.parquet(table_path(folder, "quality"))
     return predictions
 

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from threatlake import files
 from threatlake.functions.tagging import level_number
+from threatlake.operators.skew import first_per_key
 from threatlake.schemas import STORE_TABLES
 from threatlake.scratch import work_folder
 from threatlake.sources.tables import read_or_empty, table_path
 
+LARGE_STORE_BYTES = 1 << 30
+MAX_BROADCAST_RECORDS = 5_000_000
+
 
 @dataclass(frozen=True)
 class Store:
@@ -71,6 +75,20 @@ class Store:
     def links(self) -> DataFrame:
         return self.table("observation_tags")
 
+    def unseen(self, records: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Of records with a `content_hash`, the first in `order` for each item that is not stored.
+
+        Only the store's hash column is read. A routine batch is tiny beside a large store, whose hashes
+        are then sifted against the batch's where they lie, instead of all being shuffled for the join.
+        """
+        stored = self.observations.select("content_hash")
+        store_bytes = sum(files.size(self.spark, path) for path in self.locations("observations"))
+        if store_bytes >= LARGE_STORE_BYTES and records.count() <= MAX_BROADCAST_RECORDS:
+            fingerprint = F.xxhash64("content_hash")
+            wanted = F.broadcast(records.select(fingerprint.alias("wanted")).distinct())
+            stored = stored.join(wanted, fingerprint == F.col("wanted"), "left_semi")
+        return first_per_key(records, ["content_hash"], order).join(stored, "content_hash", "left_anti")
+
     def sourced_observations(self) -> DataFrame:
         """The observations whose source exists, with its name as `source` and its type as `source_type`."""
         sources = self.sources.selectExpr("id AS source_id", "name AS source", "type AS source_type")

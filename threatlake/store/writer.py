@@ -67,12 +67,12 @@ def add_links(store: Store, links: DataFrame) -> None:
 
 @contextmanager
 def appending(
-    store: Store, new: DataFrame, order: Sequence[str], starts: DataFrame | None = None
+    store: Store, records: DataFrame, order: Sequence[str], starts: DataFrame | None = None
 ) -> Iterator[DataFrame]:
-    """Store records with their tags, skipping the items already there, and yield the rows added.
+    """Store the `Store.unseen` of these records with their tags, and yield the rows added.
 
-    `new` holds one record per `content_hash`; ids ascend in `order`, with gaps. The sources of `starts`
-    are registered as declared there, and any other new source as `UNDECLARED`.
+    Ids ascend in `order`, with gaps. The sources of `starts` are registered as declared there, and any
+    other new source as `UNDECLARED`.
 
     The numbered rows are written to a load folder first and go from there into the tables, links before
     observations, so a reader never sees an observation without its tags. The load stays open until the
@@ -84,8 +84,7 @@ def appending(
         _publish(store, spark.read.schema(_LOAD).parquet(folder), starts, resuming=True)
 
     load = files.OwnedFolder(spark, f"{store.path}/_loads", "load")
-    unseen = new.join(store.observations.select("content_hash"), "content_hash", "left_anti")
-    numbered = unseen.orderBy(*order).withColumn("id", _fresh_id(store, "observations"))
+    numbered = store.unseen(records, order).orderBy(*order).withColumn("id", _fresh_id(store, "observations"))
     numbered.select(*_LOAD.names).write.parquet(load.path)
     files.touch(spark, f"{load.path}/_WRITTEN")
     _publish(store, spark.read.schema(_LOAD).parquet(load.path), starts, resuming=False)

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # State that never expires outgrows the heap, so it is kept in RocksDB unless the session chooses otherwise.
-_STATE_SETTINGS = {
+_ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Change logs make each commit cheap and each restart dear, so they suit only a query that keeps running.
+_CHANGE_LOGS = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+
 
 class StreamJob(ABC):
     """A job that resumes from its `folder` after a stop, without losing or repeating any output."""
@@ -33,17 +35,17 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str = "1 minute") -> StreamingQuery:
         """Run until stopped."""
-        return self._start(self.writer(*streams).trigger(processingTime=every))
+        return self._start(self.writer(*streams).trigger(processingTime=every), _ROCKSDB | _CHANGE_LOGS)
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process what has landed and stop, as a scheduled run does."""
-        self._start(self.writer(*streams).trigger(availableNow=True)).awaitTermination()
+        self._start(self.writer(*streams).trigger(availableNow=True), _ROCKSDB).awaitTermination()
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, writer: DataStreamWriter, defaults: dict[str, str]) -> StreamingQuery:
         """A query copies the session's settings as it starts, so the defaults need not outlast this call."""
-        unset = [name for name in _STATE_SETTINGS if self.spark.conf.get(name, None) is None]
+        unset = [name for name in defaults if self.spark.conf.get(name, None) is None]
         for name in unset:
-            self.spark.conf.set(name, _STATE_SETTINGS[name])
+            self.spark.conf.set(name, defaults[name])
         try:
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
         finally:
