@@ -73,6 +73,17 @@ def test_published_views_show_later_appends(spark, stocked, tmp_path):
     assert rows(spark.sql(query)) == [("plugin", "fresh")]
 
 
+def test_sql_on_the_published_star_gives_the_same_trend(spark, stocked):
+    stocked.run("build_star_schema")
+    by_sql = spark.sql(
+        """SELECT year_month, tag_name, count(*)
+           FROM dim_date JOIN fact_observation_tags ON published_date_key = date_key JOIN dim_tag USING (tag_key)
+           WHERE tag_category = 'severity' GROUP BY ALL"""
+    )
+    assert rows(by_sql) == rows(stocked.run("severity_by_month"))
+    assert spark.table("observations").count() == 6
+
+
 def test_a_missing_store_publishes_as_empty(spark, tmp_path):
     star.publish(Store(spark, str(tmp_path / "nothing")))
     assert rows(star.published_row_counts(spark), "row_count") == [(0,)] * 6

@@ -63,22 +63,19 @@ def rank(rows: DataFrame, key: str, tiebreak: str, name: str) -> DataFrame:
     chunks, and there only as their last key, so each chunk reports how many rows share its last key.
     """
     chunks = _chunks(rows, [], [key, tiebreak])
+    earlier_chunks = _earlier(Window.orderBy(_CHUNK))
     ends = (
         chunks.groupBy(_CHUNK, key)
         .count()
         .groupBy(_CHUNK)
-        .agg(
-            F.sum("count").alias("_rows"),
-            F.max(key).alias("_last"),
-            F.max_by("count", key).alias("_last_rows"),
-        )
+        .agg(F.sum("count").alias("_rows"), F.max(key).alias("_last"), F.max_by("count", key).alias("_last_rows"))
+        .withColumn("_before", F.zeroifnull(F.sum("_rows").over(earlier_chunks)))
+        .withColumn("_last_rank", F.expr("min(_before + _rows - _last_rows + 1) OVER (PARTITION BY _last)"))
     )
-    across = Window.orderBy(_CHUNK)
-    ends = ends.withColumn("_before", F.zeroifnull(F.sum("_rows").over(_earlier(across))))
-    last_key_start = F.struct("_last", (F.col("_last_rows") - F.col("_rows") - F.col("_before")).alias("negated"))
-    carried = ends.select(_CHUNK, "_before", F.max(last_key_start).over(_earlier(across)).alias("_open"))
+    previous = F.lag(F.struct("_last", "_last_rank")).over(Window.orderBy(_CHUNK))
+    carried = ends.select(_CHUNK, "_before", previous.alias("_previous"))
     inside = F.col("_before") + F.rank().over(Window.partitionBy(_CHUNK).orderBy(key))
-    place = F.when(F.col(key) == F.col("_open._last"), 1 - F.col("_open.negated")).otherwise(inside)
+    place = F.when(F.col(key) == F.col("_previous._last"), F.col("_previous._last_rank")).otherwise(inside)
     return chunks.join(F.broadcast(carried), _CHUNK).select(*rows.columns, place.alias(name))
 
 

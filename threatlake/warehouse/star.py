@@ -80,14 +80,14 @@ def relation(store: Store, name: str) -> DataFrame:
 
 
 def publish(store: Store) -> None:
-    """Register the `RELATIONS` as temporary views, over views `store_<table>` of the four tables.
+    """Register the store's four tables and the `RELATIONS` as temporary views under their own names.
 
     Views defined by SQL text are resolved anew by every query, so they show whatever any session has
     appended since, without a refresh. That takes a folder to look into: before publishing a store that
     has not been written to yet, call `Store.create_tables`.
     """
-    table_views = {table: f"store_{table}" for table in STORE_TABLES}
-    _create_views(store.spark, {view: _table_sql(store, table) for table, view in table_views.items()})
+    table_views = {table: table for table in STORE_TABLES}
+    _create_views(store.spark, {table: _table_sql(store, table) for table in STORE_TABLES})
     _create_views(store.spark, {name: sql.format(**table_views) for name, sql in RELATIONS.items()})
 
 
