@@ -44,6 +44,9 @@ def test_health_tells_broken_from_empty(spark, lake, tmp_path):
     cases = [
         ("sans_isc", empty_feed, {}, "ok"),
         ("sans_isc", f'\ufeff<?xml version="1.0"?><!-- a --><!DOCTYPE rss>\n{empty_feed}<!-- b -->\n', {}, "ok"),
+        ("sans_isc", f"<?xml-stylesheet href='a.xsl'?>{empty_feed}<?end?>", {}, "ok"),
+        ("sans_isc", f"<?xml version=1.0?>{empty_feed}", {}, "malformed"),
+        ("sans_isc", f' <?xml version="1.0"?>{empty_feed}', {}, "malformed"),
         ("sans_isc", "<rss></rss>", {}, "malformed"),
         ("sans_isc", "<feed><channel/></feed>", {}, "malformed"),
         ("sans_isc", f"{empty_feed} trailing", {}, "malformed"),

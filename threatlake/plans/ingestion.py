@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from threatlake.functions.tagging import distinct_tags, tag_text
 from threatlake.ingest import dedupe, merge, quality, runs
+from threatlake.operators.skew import first_per_key
 from threatlake.session import run_together
 from threatlake.sources.custom import TableSource
 from threatlake.sources.tables import read_table
@@ -142,5 +143,6 @@ def _unseen_records(store: Store, data_dir: str) -> DataFrame:
 
 
 def _marking_new(after: DataFrame, before: DataFrame) -> DataFrame:
-    marked = after.join(before.selectExpr("id", "id AS stored_id"), "id", "left")
+    named_once = first_per_key(after, ["name"], ["id"])
+    marked = named_once.join(before.selectExpr("id", "id AS stored_id"), "id", "left")
     return marked.drop("id").withColumn("is_new", F.col("stored_id").isNull())

@@ -35,7 +35,8 @@ def instant(text: str) -> str:
 
 def json_of(text: str, kind: str) -> str:
     """The text as JSON if it is wholly an `OBJECT` or an `ARRAY`, as asked for, else null."""
-    return f"CASE WHEN json_type(try_cast({text} AS JSON)) = '{kind}' THEN try_cast({text} AS JSON) END"
+    parsed = f"try_cast({strip(text)} AS JSON)"
+    return f"CASE WHEN json_type({parsed}) = '{kind}' THEN {parsed} END"
 
 
 def metric(cve: str) -> str:

@@ -16,9 +16,15 @@ _TEXT_FIELDS = ("title", "link", "guid", "description", "summary", "pubDate")
 _ITEM_SCHEMA = ", ".join(f"{name} array<string>" for name in (*_TEXT_FIELDS, "category"))
 _XML_OPTIONS = {"excludeAttribute": "true", "ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_broken"}
 
-# White space, comments and processing instructions: all that XML allows around the root element.
-_MISC = r"(?:\s++|(?><!--.*?-->)|(?><\?(?!xml\s).*?\?>))*+"
-_PROLOG = rf"(?s)\A\uFEFF?(?><\?xml\s.*?\?>)?{_MISC}(?:<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>{_MISC})?<rss[\s>]"
+# What XML allows around the root element: a declaration, a document type, and as `_MISC` white space,
+# comments and processing instructions.
+_DECLARATION = (
+    r"""<\?xml\s+version\s*=\s*(["'])[\w.-]*\1(?:\s+encoding\s*=\s*(["'])[A-Za-z][\w.-]*\2)?"""
+    r"""(?:\s+standalone\s*=\s*(["'])(?:yes|no)\3)?\s*\?>"""
+)
+_DOCTYPE = r"<!DOCTYPE\s[^\[>]*+(?:\[.*?\]\s*)?>"
+_MISC = r"(?:\s++|(?><!--.*?--)>|(?><\?(?!xml[\s?])[A-Za-z_][\w.:-]*+(?:\s.*?)??\?>))*+"
+_PROLOG = rf"(?s)\A﻿?(?:{_DECLARATION})?{_MISC}(?:{_DOCTYPE}{_MISC})?<rss[\s>]"
 _EPILOG = rf"(?s)</rss\s*>{_MISC}\z"
 
 

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder for progress, state and output, and the two ways to run."""
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,6 +17,8 @@ _ROCKSDB = {
 # Change logs make each commit cheap and each restart dear, so they suit only a query that keeps running.
 _CHANGE_LOGS = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A job that resumes from its `folder` after a stop, without losing or repeating any output."""
@@ -43,11 +46,12 @@ class StreamJob(ABC):
 
     def _start(self, writer: DataStreamWriter, defaults: dict[str, str]) -> StreamingQuery:
         """A query copies the session's settings as it starts, so the defaults need not outlast this call."""
-        unset = [name for name in defaults if self.spark.conf.get(name, None) is None]
-        for name in unset:
-            self.spark.conf.set(name, defaults[name])
-        try:
-            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
-        finally:
+        with _STARTING:
+            unset = [name for name in defaults if self.spark.conf.get(name, None) is None]
             for name in unset:
-                self.spark.conf.unset(name)
+                self.spark.conf.set(name, defaults[name])
+            try:
+                return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+            finally:
+                for name in unset:
+                    self.spark.conf.unset(name)
