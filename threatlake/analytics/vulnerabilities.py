@@ -84,7 +84,7 @@ def mentions(store: Store) -> DataFrame:
 
 
 def report_clusters(store: Store) -> DataFrame:
-    """Reports grouped into stories through chains of shared vulnerability ids.
+    """Each report that cites a vulnerability, with the connected set of reports that it belongs to.
 
     The graph is one of ids and not of reports: each report ties its ids to its smallest one. A report
     that names one id adds no edge, so a much-discussed vulnerability costs nothing here.

@@ -1,4 +1,4 @@
-"""Predicting from names and certificates which domains are malicious, so that scarce lookups go to the likeliest."""
+"""A guess at the verdict of domains that were never looked up, from their spelling and their certificates."""
 
 from functools import partial
 

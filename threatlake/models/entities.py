@@ -1,4 +1,4 @@
-"""Recognizing the malware families, threat actors and products that reports name, unknown ones included.
+"""Named entities in report texts, typed as malware, actor or product, without a fixed list of names.
 
 A few names are certain: the tag dictionary has them, or a cue such as a version number gives them
 away. The phrases that introduce those names are then learned from the corpus, and any other name that

@@ -1,4 +1,4 @@
-"""Suggesting threat tags for news reports in which the plain keyword never appears."""
+"""A text classifier per threat tag, which also catches a report on a "file locker" as `ransomware`."""
 
 from collections.abc import Sequence
 

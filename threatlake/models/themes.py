@@ -1,4 +1,4 @@
-"""Discovering the recurring themes of news reports without a keyword list."""
+"""Unsupervised topics of news reports."""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct

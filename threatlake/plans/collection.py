@@ -21,27 +21,27 @@ _UNDATED_FIELDS = ("title", "url", "summary", "external_id", "tags")
 
 
 def rss_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """One record per item of the landed news feeds, tagged with the threat keywords in its text."""
+    """News items as records. Tags are the keywords found in title and summary, and dates become UTC text."""
     return _records(spark, data_dir, work_dir, rss.COLLECTOR).select(*_POSITION, *_DATED_FIELDS)
 
 
 def cve_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """One record per vulnerability in the landed responses, tagged with its severity."""
+    """Vulnerability entries as records, tagged `cve` and by severity, with their JSON kept for reprocessing."""
     return _records(spark, data_dir, work_dir, cve.COLLECTOR).select(*_POSITION, *_DATED_FIELDS)
 
 
 def listing_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """One record per entry of the landed listing pages, with its absolute link and the text beside it."""
+    """Listing entries as records: the link's text is the title and the surrounding text the summary."""
     return _records(spark, data_dir, work_dir, listing.COLLECTOR).select(*_POSITION, *_UNDATED_FIELDS).drop("tags")
 
 
 def reputation_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """One record per landed lookup of a watched domain, with a verdict and a readable summary."""
+    """Reputation reports on watched domains as records, with the engines' worst finding as the tag."""
     return _records(spark, data_dir, work_dir, reputation.COLLECTOR).select(*_POSITION, *_UNDATED_FIELDS)
 
 
 def subdomain_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """One record per host that a landed certificate search found under its watched domain."""
+    """Certificate searches as records: each distinct host under the searched domain, in sorted order."""
     return _records(spark, data_dir, work_dir, certificates.COLLECTOR).select(*_POSITION, *_UNDATED_FIELDS)
 
 
@@ -51,19 +51,19 @@ def all_records(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 
 
 def limit_per_payload(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
-    """The first items of each feed and listing page, which is all that a routine run takes."""
+    """What a run capped at `limit` items per feed or listing page would take, in document order."""
     routine = [collector.limited_to(limit) for collector in (rss.COLLECTOR, listing.COLLECTOR)]
     records = payloads.records(payloads.parse(_responses(spark, data_dir), routine))
     return records.select("payload_id", "item_pos", "source_name", "title", "url")
 
 
 def payload_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of every landed response, which tells a broken source from one with nothing new."""
+    """Each response judged `ok`, `skipped`, `fetch_error`, `http_error`, `malformed` or `no_entries`."""
     return payloads.health(read_table(spark, data_dir, "payloads")).drop("fetched_at")
 
 
 def feed_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The intact items of cut-off or malformed news feeds."""
+    """What can still be read from broken feeds: the items that were complete before the XML went wrong."""
     return payloads.salvage_feeds(read_table(spark, data_dir, "payloads"))
 
 
@@ -73,22 +73,22 @@ def site_link_entries(spark: SparkSession, data_dir: str, href_pattern: str = li
 
 
 def watchlist_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The watched domains with their positions, without comments and blank lines."""
+    """The entries of the watchlist as `(pos, domain)`, exactly as the other jobs understand it."""
     return read_watchlist(spark, data_dir)
 
 
 def watchlist_head(spark: SparkSession, data_dir: str, quota: int = watchlist.LOOKUPS_PER_RUN) -> DataFrame:
-    """The domains that a run with a lookup quota gets to."""
+    """The first `quota` entries of the watchlist, which is all that a rate-limited fetcher asks about."""
     return watchlist.head(read_watchlist(spark, data_dir), quota)
 
 
 def watchlist_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each watched domain's responses from both domain sources, which shows those never looked up."""
+    """Lookup coverage: per watched domain and lookup source, the number of answers and the latest status."""
     return watchlist.responses_per_domain(read_watchlist(spark, data_dir), read_table(spark, data_dir, "payloads"))
 
 
 def domain_scope_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every host under a watched domain in the bulk certificate log."""
+    """Sift a whole certificate log for hosts that belong to watched domains, with their certificate counts."""
     matches = domains.hosts_in_scope(read_table(spark, data_dir, "cert_entries"), read_watchlist(spark, data_dir))
     return matches.select("domain", "host", "certificates", "first_logged_at")
 

@@ -11,17 +11,17 @@ from threatlake.store import Store
 
 
 def domain_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the store knows about each watched domain: its verdict and its known hosts."""
+    """A dossier per watched domain: its worst stored verdict, its number of stored hosts and the newest one's time."""
     return domains.profiles(Store(spark, data_dir), read_watchlist(spark, data_dir))
 
 
 def verdict_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each domain's periods of an unchanged verdict, from all its lookups."""
+    """A timeline per domain with `valid_from` and `valid_to` for each spell of one verdict."""
     return verdicts.history(lookups(read_table(spark, data_dir, "payloads")))
 
 
 def reputation_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge landed lookups into the table of each domain's current verdict."""
+    """Maintain the most recent verdict of each domain under `work_dir`, beside the verdict first stored."""
     current = verdicts.CurrentVerdicts(spark, work_folder(spark, work_dir, "current-verdicts"))
     current.initialize(Store(spark, data_dir))
     current.merge(lookups(read_table(spark, data_dir, "payloads")))
@@ -34,38 +34,38 @@ def distinct_subdomains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_subdomains_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each watched domain's exposed surface grows: hosts per day that the store did not know."""
+    """Daily and cumulative counts of not yet stored hosts that searches turned up for each watched domain."""
     landed = read_table(spark, data_dir, "payloads")
     return domains.growth(Store(spark, data_dir), landed, read_watchlist(spark, data_dir))
 
 
 def watchlist_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Domains worth watching: those that stored reports name, also defanged, and the watchlist lacks."""
+    """Domains that turn up in the texts of observations but not on the watchlist, with how widely they do."""
     return domains.candidates(Store(spark, data_dir), read_watchlist(spark, data_dir))
 
 
 def lookalike_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Certified domains that are one typing slip away from a watched domain."""
+    """Possible typosquats: domains in the certificate log at edit distance 1 from a watched domain."""
     return domains.lookalikes(read_table(spark, data_dir, "cert_entries"), read_watchlist(spark, data_dir))
 
 
 def approx_hosts_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many distinct hosts every domain exposes in the certificate log."""
+    """A HyperLogLog count of the hosts under each domain of the certificate log."""
     return sketches.hosts_per_domain(read_table(spark, data_dir, "cert_entries"))
 
 
 def certificate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Domains grouped into infrastructure clusters through chains of shared certificates."""
+    """Domains likely to have one operator: the connected components of the graph of shared certificates."""
     return infrastructure.clusters(read_table(spark, data_dir, "cert_entries"))
 
 
 def malicious_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many shared certificates away from a known malicious domain each other domain is."""
+    """The shortest path, in shared certificates, from each domain to one with a malicious verdict."""
     seeds = infrastructure.malicious_domains(Store(spark, data_dir))
     return infrastructure.proximity(read_table(spark, data_dir, "cert_entries"), seeds)
 
 
 def domain_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suspicion spread from malicious domains over shared certificates, to rank what deserves a lookup next."""
+    """Guilt by association: a `risk` from 0 to 1 per domain, diffused from those with a malicious verdict."""
     seeds = infrastructure.malicious_domains(Store(spark, data_dir))
     return infrastructure.risk_scores(read_table(spark, data_dir, "cert_entries"), seeds)

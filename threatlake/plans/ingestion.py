@@ -27,13 +27,13 @@ DOCUMENTS = TableSource(
 
 
 def collect_all_sources(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Turn the landed responses of the built-in sources into stored observations; counts per run and source."""
+    """Ingest the `payloads` of the five built-in sources. Returns fetched, new and duplicate counts, or the error."""
     store = Store.working_copy(spark, data_dir, work_dir)
     return runs.ingest(store, _built_in_delivery(spark, data_dir)).drop("failed")
 
 
 def plugin_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store the records of plug-in collectors, all or nothing per run and source; counts for each."""
+    """Ingest the `incoming_records` of started plug-ins, where one untitled record voids its source's run."""
     return runs.ingest(Store.working_copy(spark, data_dir, work_dir), _plugin_delivery(spark, data_dir))
 
 
@@ -52,12 +52,12 @@ def run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's new records and failed sources, over built-in and plug-in collectors."""
+    """One line per run for a status page: records that it adds, and its failed and started sources."""
     return runs.totals(run_stats(spark, data_dir))
 
 
 def observation_append(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge the incoming records into the store; the observations that this added, as read back."""
+    """Store each unseen item of `incoming_records` regardless of its run, and return those rows from the store."""
     store = Store.working_copy(spark, data_dir, work_dir)
     return merge.merge_records(store, read_table(spark, data_dir, "incoming_records"))
 
@@ -77,7 +77,7 @@ def custom_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_register(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Register the sources that collectors declared; the whole registry, with the new ones marked."""
+    """Give every source in `collector_runs` a row in the registry. Returns the registry, new rows marked."""
     store = Store.working_copy(spark, data_dir, work_dir)
     before = store.sources
     writer.register_sources(store, read_table(spark, data_dir, "collector_runs"))
@@ -85,7 +85,7 @@ def source_register(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 
 def tag_dictionary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Add the tag names that unseen records bring; the whole dictionary, with the new ones marked."""
+    """Give every tag on a not yet stored item an id. Returns the dictionary, new rows marked."""
     store = Store.working_copy(spark, data_dir, work_dir)
     before = store.tags
     writer.add_tags(store, dedupe.tag_links(_unseen_records(store, data_dir)))
@@ -93,7 +93,7 @@ def tag_dictionary(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 
 def tag_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links that unseen records bring: one per item and distinct tag."""
+    """The `(content_hash, tag)` pairs that storing the unseen records would create."""
     return dedupe.tag_links(_unseen_records(Store(spark, data_dir), data_dir))
 
 
@@ -104,23 +104,23 @@ def unseen_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_seen_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first version of each incoming item, and how many records delivered it."""
+    """Deduplicate `incoming_records` among themselves: each item's earliest record and its number of deliveries."""
     items = dedupe.first_seen(read_table(spark, data_dir, "incoming_records"))
     return items.select("content_hash", "record_id", "source_name", "title", "summary", "collected_at", "deliveries")
 
 
 def dedupe_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every incoming record, which item it is and whether it is new."""
+    """A receipt per incoming record: its hash, the stored or earlier record that it repeats, or `was_new`."""
     return dedupe.outcomes(read_table(spark, data_dir, "incoming_records"), Store(spark, data_dir).observations)
 
 
 def record_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each plug-in collector hands over: copies, and missing titles, ids, dates and tags."""
+    """A scorecard per plug-in source, to find the collectors that send copies or incomplete records."""
     return quality.record_quality(read_table(spark, data_dir, "incoming_records"), Store(spark, data_dir).sources)
 
 
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations of each of the store's not-null, uniqueness and foreign-key rules."""
+    """Count nulls, repeated keys and dangling ids in the store, one row per rule, to catch edits by hand."""
     return audit(Store(spark, data_dir))
 
 

@@ -14,7 +14,7 @@ from threatlake.store import Store
 
 
 def severity_classifier(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """A severity for every vulnerability, scored or not, learned from the descriptions of the scored ones."""
+    """Fit a severity model on the scored vulnerabilities and return its prediction for all of them."""
     folder = work_folder(spark, work_dir, "severity-model")
     examples = checkpoint(severity.examples(Store(spark, data_dir)))
     predictions = checkpoint(severity.predict(severity.fit(examples, f"{folder}/model"), examples))
@@ -23,7 +23,7 @@ def severity_classifier(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def learned_tagger(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """How likely each of five threat tags applies to each news report, learned from the tagged ones."""
+    """Fit a model per threat tag on the news reports and return each report's score for each tag."""
     folder = work_folder(spark, work_dir, "tag-model")
     examples = checkpoint(tagger.examples(Store(spark, data_dir)))
     scored = tagger.predict(tagger.fit(examples, f"{folder}/model"), examples)
@@ -34,7 +34,7 @@ def learned_tagger(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 
 def domain_verdict_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """How likely each domain in the certificate log is malicious, learned from the stored verdicts."""
+    """Fit a model on the stored verdicts and score every certified domain, to prioritize the next lookups."""
     folder = work_folder(spark, work_dir, "verdict-model")
     known = domain_verdicts.labels(Store(spark, data_dir))
     examples = domain_verdicts.examples(read_table(spark, data_dir, "cert_entries"), known)
@@ -45,10 +45,10 @@ def domain_verdict_model(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 
 def report_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recurring theme of each news report, found without a keyword list, with the words typical of it."""
+    """Cluster the news reports into ten topics and label each topic with its most telling words."""
     return themes.discover(tagger.news_reports(Store(spark, data_dir)))
 
 
 def threat_entity_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The malware families, threat actors and products that each observation names, proposed as tags."""
+    """Tag suggestions from the names in each observation's text, typed as `malware`, `actor` or `product`."""
     return entities.propose_tags(Store(spark, data_dir))

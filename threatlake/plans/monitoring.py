@@ -10,62 +10,62 @@ from threatlake.store import Store
 
 
 def reconstruct_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of collection runs, rebuilt from bunches of collection times."""
+    """Infer past runs from the store alone: a pause of over 30 minutes between observations starts a new one."""
     return activity.reconstruct_runs(Store(spark, data_dir))
 
 
 def source_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of consecutive runs in which a source failed, which a successful job exit hides."""
+    """When each source was down: unbroken series of failed runs, and the run that ended each."""
     return activity.outages(payloads.health(read_table(spark, data_dir, "payloads")))
 
 
 def stale_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which registered sources have stopped adding observations, or never added any."""
+    """Each source's last active day and longest pause; `stale` after more than a week without anything new."""
     return activity.stale_sources(Store(spark, data_dir))
 
 
 def rolling_source_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's seven-day volume and tagging rate, with its silent days shown."""
+    """A gap-free daily series per source, with the volume and tagged share of the trailing week."""
     return activity.rolling_activity(Store(spark, data_dir))
 
 
 def cross_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Links reported by several sources, which the per-source identity never merges, and who had them first."""
+    """URLs that are stored under more than one source, with the source that was quickest."""
     return activity.cross_source_overlap(Store(spark, data_dir))
 
 
 def approx_distinct_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write a small summary per source and day; from those, each source's distinct items per month and overall."""
+    """Sketch each source's items day by day under `work_dir`, then merge the sketches into monthly and total counts."""
     folder = work_folder(spark, work_dir, "daily-sketches")
     sketches.append_daily_sketches(read_table(spark, data_dir, "incoming_records"), folder)
     return sketches.distinct_items(spark, folder)
 
 
 def approx_collection_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each source's items take from publication to collection: median, 90th and 99th percentile."""
+    """How fresh each source is: `p50`, `p90` and `p99` of the seconds between publishing and collecting."""
     return sketches.collection_lag(Store(spark, data_dir))
 
 
 def frequent_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few items that collectors deliver over and over, found without a count for every item."""
+    """The heavy hitters among incoming records: items that account for a thousandth or more of all rows."""
     return sketches.frequent_items(read_table(spark, data_dir, "incoming_records"))
 
 
 def keyword_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's ten leading threat keywords beside their counts of the month before."""
+    """A monthly top ten of keyword tags, ties included, each with its count of the previous month."""
     return keywords.leading_by_month(Store(spark, data_dir))
 
 
 def keyword_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a threat keyword jumps far above its recent level."""
+    """Keyword and day pairs with at least three links and over three times the mean of the last four weeks."""
     return keywords.spikes(Store(spark, data_dir))
 
 
 def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which themes, families and actors are tagged together, and how much more often than by chance."""
+    """Pairs of tags that meet on observations, with their count and `lift` over independent tagging."""
     return keywords.cooccurrence(Store(spark, data_dir))
 
 
 def keyword_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Apply the keyword list to a working copy of the whole store; the links that this added."""
+    """Retag old observations after the keyword list has changed. Returns the links added; none is removed."""
     return keywords.backfill(Store.working_copy(spark, data_dir, work_dir))

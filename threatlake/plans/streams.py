@@ -19,46 +19,46 @@ from threatlake.vocabulary import REPUTATION
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep a working copy of the store current from the stream of landed responses; the observations added."""
+    """Stream `payloads` into a working copy of the store, whole runs at a time. Returns what was stored."""
     job = PayloadIngest(Store.working_copy(spark, data_dir, work_dir), read_watchlist(spark, data_dir))
     return replay(job, (spread(read_table(spark, data_dir, "payloads")), "run_id"))
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Announce each item of the record stream exactly once, however late or often it returns."""
+    """A feed of first sightings: each item's identity is emitted once and never again."""
     job = NewItems(spark, work_folder(spark, work_dir, "new-items"))
     records = _history(spark, data_dir, "incoming_records", "record_id", "source_name", "external_id", "title", "url")
     return replay(job, records)
 
 
 def stream_source_volume(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Live counts of delivered and tagged records per source and six-hour collection slot."""
+    """Running totals of records, and of those with tags, for each source and quarter of a UTC day."""
     job = SourceVolume(spark, work_folder(spark, work_dir, "source-volume"))
     records = _history(spark, data_dir, "incoming_records", "record_id", "source_name", "collected_at", "tags")
     return replay(job, records)
 
 
 def stream_keyword_windows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Live counts of the records that match each threat keyword, over sliding 24-hour periods."""
+    """Running totals of keyword hits in day-long windows that advance by six hours."""
     job = KeywordWindows(spark, work_folder(spark, work_dir, "keyword-windows"))
     return replay(job, _history(spark, data_dir, "incoming_records", "record_id", "collected_at", "title", "summary"))
 
 
 def stream_verdict_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """An alert as soon as a domain's reputation verdict changes."""
+    """A feed of verdict changes, each with the domain, the old and the new verdict and the lookup behind it."""
     job = VerdictAlerts(spark, work_folder(spark, work_dir, "verdict-alerts"))
     return replay(job, (answers(read_table(spark, data_dir, "payloads"), REPUTATION), "payload_id"))
 
 
 def stream_certificate_watch(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Each host in the live certificate log that is under a watched domain and that the store does not know."""
+    """A feed of hosts that newly appear on certificates for watched domains and are not stored yet."""
     folder = work_folder(spark, work_dir, "certificate-watch")
     job = CertificateWatch(Store(spark, data_dir), read_watchlist(spark, data_dir), folder)
     return replay(job, _history(spark, data_dir, "cert_entries", "cert_id", "name_value"))
 
 
 def stream_run_monitor(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Collector starts matched with landing responses as both arrive, which exposes silent and slow collectors."""
+    """A status board of started collectors: `on_time`, `slow` after ten minutes, or `silent` without any answer."""
     job = RunMonitor(spark, work_folder(spark, work_dir, "run-monitor"))
     starts = _history(spark, data_dir, "collector_runs", "run_id", "source_name", "started_at")
     payloads = _history(spark, data_dir, "payloads", "payload_id", "run_id", "source_name", "fetched_at")

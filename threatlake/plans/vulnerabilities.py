@@ -21,7 +21,7 @@ def cve_file_backfill(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def cve_latest_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge landed revisions into the table of current vulnerabilities, which catches rescored severities."""
+    """Maintain the newest revision of each vulnerability under `work_dir`, beside the severity first stored."""
     current = CurrentVulnerabilities(spark, work_folder(spark, work_dir, "current-cves"))
     current.initialize(Store(spark, data_dir))
     current.merge(read_table(spark, data_dir, "payloads"))
@@ -34,15 +34,15 @@ def reprocess_raw_cves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def severity_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the mix of vulnerability severities shifts from one month to the next."""
+    """Each severity's share of the vulnerabilities published in a month, and its share a month earlier."""
     return vulnerabilities.severity_mix(Store(spark, data_dir))
 
 
 def cve_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vulnerabilities that news and advisories name: attention, severity, and ids that the store lacks."""
+    """Each CVE id cited outside the vulnerability feed: by how many reports and sources, and its stored severity."""
     return vulnerabilities.mentions(Store(spark, data_dir))
 
 
 def report_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reports from all sources grouped into stories through chains of shared vulnerability ids."""
+    """Stories: reports belong together if they cite the same CVE id, directly or by way of other reports."""
     return vulnerabilities.report_clusters(Store(spark, data_dir))

@@ -25,32 +25,32 @@ def build_star_schema(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def dim_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source dimension."""
+    """Every registered source under its warehouse column names."""
     return star.relation(Store(spark, data_dir), "dim_source")
 
 
 def dim_tag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tag dimension, which sorts each tag into severity, verdict, record type or keyword."""
+    """Every tag with its `tag_category`, so that trends can pick severities, verdicts or keywords."""
     return star.relation(Store(spark, data_dir), "dim_tag")
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date dimension: the publish and collection days that occur in the store."""
+    """Calendar attributes of each UTC day on which something was published or collected."""
     return star.relation(Store(spark, data_dir), "dim_date")
 
 
 def fact_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per observation, with its two date keys and its number of tags."""
+    """The observation fact: source key, publish and collection day, and `tag_count`."""
     return star.relation(Store(spark, data_dir), "fact_observations")
 
 
 def fact_observation_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per observation and tag, for trends at the tag level."""
+    """The link fact: each link with the source key and both days of its observation."""
     return star.relation(Store(spark, data_dir), "fact_observation_tags")
 
 
 def observations_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each observation with its source's name and all its tags in one text."""
+    """A readable listing of the store, with the source by name and the tags sorted and joined by commas."""
     return star.relation(Store(spark, data_dir), "v_observations_tagged")
 
 
@@ -69,27 +69,27 @@ def trend_report(spark: SparkSession, data_dir: str, work_dir: str | None = None
 
 
 def volume_by_source_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which sources produce data and when: observations per source and collection day."""
+    """Daily intake of each source, in order of day and name. Days without any are absent."""
     return Trends.of(Store(spark, data_dir)).volume_by_source_day()
 
 
 def severity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vulnerability severities by the month of publication."""
+    """Links to each severity tag per month in which their observation was published."""
     return Trends.of(Store(spark, data_dir)).severity_by_month()
 
 
 def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The threat themes, most often tagged first."""
+    """All keyword tags with their number of links, the most used first."""
     return Trends.of(Store(spark, data_dir)).top_keywords()
 
 
 def source_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source and day, how much was collected and how much of it carries a tag."""
+    """Daily intake of each source beside the part that got a tag, which exposes unclassified sources."""
     return Trends.of(Store(spark, data_dir)).source_activity()
 
 
 def verdict_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Domain reputation verdicts by the month of collection."""
+    """Stored lookups per verdict and collection month. The store knows only each domain's first verdict."""
     return Trends.of(Store(spark, data_dir)).verdict_by_month()
 
 
@@ -99,7 +99,7 @@ def exploratory_report(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def observations_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analysts' base table: observations with their source's name and type."""
+    """Observations joined to their source, without the long texts: the starting point for ad hoc analysis."""
     return exploration.observations_with_source(Store(spark, data_dir))
 
 
@@ -114,50 +114,50 @@ def observation_tag_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_tags(spark: SparkSession, data_dir: str, source: str = VULNERABILITIES) -> DataFrame:
-    """The tag names on the observations of one source."""
+    """`(observation_id, tag)` for everything that one source contributed."""
     return exploration.source_tags(Store(spark, data_dir), source)
 
 
 def other_tag_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every keyword and verdict tag with the title and source that carry it."""
+    """Where the thematic tags come from: each link other than `cve` and the severities, with title and source."""
     return exploration.other_tag_detail(Store(spark, data_dir))
 
 
 def other_tag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each keyword and verdict tag is used."""
+    """The rows of `other_tag_detail` counted per tag, the most used first."""
     return exploration.other_tag_frequency(Store(spark, data_dir))
 
 
 def reputation_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored reputation lookups with their verdicts, untagged ones included."""
+    """Each stored lookup once per tag; one that has none appears with a null tag."""
     return exploration.reputation_detail(Store(spark, data_dir))
 
 
 def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many observations the store holds, and from how many sources."""
+    """The size of the store in one row: its observations and the sources that contributed any."""
     return exploration.corpus_summary(Store(spark, data_dir))
 
 
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observations of each expected source, so that a silent one shows as zero."""
+    """A roll call of the sources that should be delivering, with 0 for one that has stored nothing."""
     return exploration.source_coverage(Store(spark, data_dir))
 
 
 def severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored vulnerabilities at each severity level."""
+    """A histogram of the vulnerability entries from `low` to `critical`, empty levels included."""
     return exploration.severity_distribution(Store(spark, data_dir))
 
 
 def published_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earliest and latest publish time of the vulnerabilities, which exposes a feed that serves old items."""
+    """The span of publish times among the vulnerability entries; an old `latest` means a stale feed."""
     return exploration.published_range(Store(spark, data_dir))
 
 
 def cve_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stored vulnerabilities in order of publication, oldest first."""
+    """The vulnerability entries ranked by publish time, those without a readable one last."""
     return exploration.timeline(Store(spark, data_dir))
 
 
 def run_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collection times against sources, which shows what each run added."""
+    """A pivot with a row per collection instant and a count per built-in source, all others in one column."""
     return exploration.run_matrix(Store(spark, data_dir))

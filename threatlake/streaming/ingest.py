@@ -1,4 +1,4 @@
-"""Keeping the store current from a stream of landed responses."""
+"""The ingest of responses as a continuous job."""
 
 from collections.abc import Sequence
 

@@ -1,4 +1,4 @@
-"""Matching collector starts with their responses while both are still arriving."""
+"""Watching whether started collectors deliver, and in time."""
 
 from collections.abc import Sequence
 

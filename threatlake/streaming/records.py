@@ -23,7 +23,7 @@ def _once(rows: DataFrame, key: str) -> DataFrame:
 
 
 class NewItems(StreamJob):
-    """Announces each item once, however late or often it returns.
+    """Emits an item the first time that it is seen, and remembers it for good.
 
     Only the identity is emitted, because which of an item's records in a micro-batch survives is arbitrary.
     """
