@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import odd_tables
 from tests.support import Lake
 from threatlake.session import build_session
 
@@ -40,6 +41,11 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return odd_tables.fill(Lake(spark, tmp_path_factory.mktemp("odd")), seed=1).write()
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     """An empty data folder for the test to fill."""

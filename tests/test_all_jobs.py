@@ -5,7 +5,6 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests import odd_tables
 from tests.plain_python import EXPECTED
 from tests.support import JOBS, Lake, assert_same_rows, connect, statement_for
 
@@ -14,12 +13,8 @@ CASES = [(tables, name) for tables in ("sample", "odd") for name in EXACT] + [("
 
 
 @pytest.fixture(scope="module")
-def folders(spark, sample_dir, tmp_path_factory) -> dict[str, str]:
-    return {
-        "sample": sample_dir,
-        "odd": odd_tables.fill(Lake(spark, tmp_path_factory.mktemp("odd")), seed=1).write(),
-        "empty": Lake(spark, tmp_path_factory.mktemp("empty")).write(),
-    }
+def folders(spark, sample_dir, odd_dir, tmp_path_factory) -> dict[str, str]:
+    return {"sample": sample_dir, "odd": odd_dir, "empty": Lake(spark, tmp_path_factory.mktemp("empty")).write()}
 
 
 @pytest.fixture(scope="module")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.support import JOBS, configured, rows
-from threatlake import scratch
+from threatlake import files, scratch
 from threatlake.__main__ import main
 from threatlake.sources.tables import read_table, spread
 from threatlake.sources.watchlist import under_watched_domains
@@ -85,6 +85,15 @@ def test_scratch_data_goes_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch.as_table(spark.range(1)).inputFiles()[0]
 
 
+def test_only_the_tables_of_a_short_lived_block_are_removed_with_it(spark):
+    lasting = scratch.as_table(spark.range(1))
+    with scratch.short_lived_tables():
+        written = scratch.as_table(lasting).inputFiles()[0]
+        assert files.exists(spark, written)
+    assert not files.exists(spark, written)
+    assert lasting.count() == 1
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

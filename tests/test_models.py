@@ -111,6 +111,25 @@ def test_entities_of_each_kind_are_proposed(lake):
     ]
 
 
+@pytest.mark.parametrize(
+    ("job", "source", "answer"),
+    [("severity_classifier", "nvd_cve", "predicted"), ("learned_tagger", "news", "score")],
+)
+def test_a_held_out_text_is_judged_like_the_same_text_in_training(lake, job, source, answer):
+    lake.source("news", "rss")
+    cases = [("locks files", ["ransomware", "low", "critical"]), ("cosmetic glitch", ["low"]), (None, ["medium"])]
+    for number, (summary, tags) in enumerate(cases * 8):
+        lake.observation(source, tags, title="", summary=summary, content_hash=f"f{number}")
+    for number, (summary, _) in enumerate(cases * 20):
+        lake.observation(source, ["high"], title="", summary=summary, content_hash=f"0{number}")
+    result = lake.run(job)
+    if job == "learned_tagger":
+        result = result.where("tag = 'ransomware'")
+    answers = [row[1] for row in rows(result, "observation_id", answer)]
+    assert answers == answers[:3] * 28
+    assert answers[:3] in (["critical", "low", "medium"], pytest.approx([1, 0, 0], abs=0.2))
+
+
 @pytest.mark.parametrize("content_hash", ["0 is held out", "f is for training"])
 def test_one_wordless_example_still_gives_a_full_result(lake, content_hash):
     lake.source("news", "rss")

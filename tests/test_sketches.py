@@ -1,41 +1,51 @@
-"""The estimates against exact answers, on the sample tables and on inputs too large for an exact sketch."""
+"""The estimates against exact answers, on sample and odd tables and on inputs too large for an exact sketch."""
 
 from bisect import bisect_left, bisect_right
 
+import pytest
+
 from tests.support import JOBS, connect, rows
 from threatlake.analytics import sketches
 from threatlake.plans.shared_sql import BASIS, HOSTS, SOURCED, instant, month
 
 
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def assert_close(estimates: list[tuple], exact: list[tuple]) -> None:
     assert [row[:-1] for row in estimates] == [row[:-1] for row in sorted(exact)]
     for estimate, truth in zip(estimates, sorted(exact)):
         assert abs(estimate[-1] - truth[-1]) <= max(2, 0.05 * truth[-1]), (estimate, truth)
 
 
-def test_hosts_per_domain(spark, sample_dir):
-    exact = connect(sample_dir).sql(f"WITH {HOSTS} SELECT domain, count(DISTINCT host) FROM hosts GROUP BY ALL")
-    assert_close(rows(JOBS["approx_hosts_per_domain"](spark, sample_dir)), exact.fetchall())
+def test_hosts_per_domain(spark, data_dir):
+    exact = connect(data_dir).sql(f"WITH {HOSTS} SELECT domain, count(DISTINCT host) FROM hosts GROUP BY ALL")
+    assert_close(rows(JOBS["approx_hosts_per_domain"](spark, data_dir)), exact.fetchall())
+
+
+def test_hosts_of_a_crowded_domain(spark):
     crowded = spark.range(400_000).selectExpr("concat('h', id % 200000, '.big.test') AS name_value")
     assert_close(rows(sketches.hosts_per_domain(crowded)), [("big.test", 200_000)])
 
 
-def test_distinct_items_ignore_a_second_delivery(spark, sample_dir, tmp_path):
-    exact = connect(sample_dir).sql(
+def test_distinct_items_ignore_a_second_delivery(spark, data_dir, tmp_path):
+    exact = connect(data_dir).sql(
         f"""SELECT source_name, period, count(DISTINCT {BASIS})
             FROM (SELECT *, unnest([{month("collected_at")}, 'all']) AS period FROM incoming_records)
             WHERE title IS NOT NULL GROUP BY ALL"""
     )
     exact = exact.fetchall()
     for _ in range(2):
-        assert_close(rows(JOBS["approx_distinct_records"](spark, sample_dir, str(tmp_path))), exact)
+        assert_close(rows(JOBS["approx_distinct_records"](spark, data_dir, str(tmp_path))), exact)
 
 
-def test_lag_percentiles_are_close_in_rank(spark, sample_dir):
+def test_lag_percentiles_are_close_in_rank(spark, data_dir):
     lag = f"floor(epoch(collected_at)) - floor(epoch({instant('published_at')}))"
     query = f"WITH {SOURCED} SELECT source, list_sort(list({lag})) FROM sourced WHERE {lag} IS NOT NULL GROUP BY ALL"
-    exact = dict(connect(sample_dir).sql(query).fetchall())
-    estimates = rows(JOBS["approx_collection_lag"](spark, sample_dir))
+    exact = dict(connect(data_dir).sql(query).fetchall())
+    estimates = rows(JOBS["approx_collection_lag"](spark, data_dir))
     assert [row[:2] for row in estimates] == sorted((source, len(lags)) for source, lags in exact.items())
     for source, count, *percentiles in estimates:
         for share, value in zip((0.5, 0.9, 0.99), percentiles):
@@ -52,9 +62,9 @@ def assert_frequent(found: list[tuple], exact: list[tuple]) -> None:
         assert counts[item] >= total / 2000 >= abs(estimate - counts[item])
 
 
-def test_frequent_items(spark, sample_dir):
+def test_frequent_items(spark, data_dir):
     query = f"SELECT source_name, {BASIS}, count(*) FROM incoming_records WHERE title IS NOT NULL GROUP BY ALL"
-    assert_frequent(rows(JOBS["frequent_repeats"](spark, sample_dir)), connect(sample_dir).sql(query).fetchall())
+    assert_frequent(rows(JOBS["frequent_repeats"](spark, data_dir)), connect(data_dir).sql(query).fetchall())
 
 
 def test_frequent_items_among_more_items_than_the_sketch_tracks(spark):

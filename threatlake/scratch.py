@@ -2,6 +2,9 @@
 
 import logging
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from threatlake import files
 
 log = logging.getLogger(__name__)
 
+_short_lived: ContextVar[list[files.OwnedFolder] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -45,9 +50,26 @@ def as_table(rows: DataFrame) -> DataFrame:
 
     Readers of the result skip the columns they do not need, and Spark knows its true size: it
     broadcasts the table only if that is under the threshold, and otherwise splits skewed joins.
+    The table lasts until the application ends, or until the enclosing `short_lived_tables` does.
     """
     spark = rows.sparkSession
     folder = files.OwnedFolder(spark, shared_folder(spark), "table")
     rows.write.parquet(folder.path)
-    folder.remove_at_exit()
+    if (in_block := _short_lived.get()) is None:
+        folder.remove_at_exit()
+    else:
+        in_block.append(folder)
     return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove the tables that `as_table` writes in this block when it ends, so that a stream leaves none behind."""
+    folders = []
+    token = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in folders:
+            folder.remove()

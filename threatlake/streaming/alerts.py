@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from threatlake.analytics.domains import known_hosts
 from threatlake.operators.ordered import maximum_before
 from threatlake.operators.skew import first_per_key
-from threatlake.scratch import as_table, checkpoint
+from threatlake.scratch import as_table, checkpoint, short_lived_tables
 from threatlake.sources.certificates import logged_hosts
 from threatlake.sources.reputation import lookups
 from threatlake.sources.tables import read_or_empty
@@ -50,9 +50,10 @@ class VerdictAlerts(StreamJob):
 
     def process(self, payloads: DataFrame, _batch_id: int) -> None:
         """Alerts are written before the state moves on, so a stop between the two loses none."""
-        arrivals = as_table(lookups(payloads))
-        known = self.latest.read().join(arrivals.select("domain").distinct(), "domain", "left_semi")
-        accepted = checkpoint(accepted_lookups(arrivals, known))
+        with short_lived_tables():
+            arrivals = as_table(lookups(payloads))
+            known = self.latest.read().join(arrivals.select("domain").distinct(), "domain", "left_semi")
+            accepted = checkpoint(accepted_lookups(arrivals, known))
         append_missing(accepted.where("verdict != previous_verdict"), self.output, ["payload_id"])
         self.latest.upsert(first_per_key(accepted, ["domain"], [F.desc("fetched_at")]))
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from threatlake.ingest import runs
 from threatlake.ingest.merge import stored_from
+from threatlake.scratch import short_lived_tables
 from threatlake.sources.collector import Collector
 from threatlake.sources.payloads import BUILT_IN
 from threatlake.store import Store
@@ -18,7 +19,7 @@ class PayloadIngest(StreamJob):
 
     The store itself is the state: its hashes make a replayed batch harmless, and the counts and errors
     of each run go into its `run_stats`. A source's responses in one run must land together, since they
-    fail together.
+    fail together. A changed watchlist takes effect when the job is set up again.
     """
 
     def __init__(self, store: Store, watchlist: DataFrame, collectors: Sequence[Collector] = BUILT_IN):
@@ -29,7 +30,8 @@ class PayloadIngest(StreamJob):
         return payloads.writeStream.foreachBatch(self.process)
 
     def process(self, payloads: DataFrame, _batch_id: int) -> None:
-        runs.ingest(self.store, runs.payload_delivery(payloads, self.watchlist, collectors=self.collectors))
+        with short_lived_tables():
+            runs.ingest(self.store, runs.payload_delivery(payloads, self.watchlist, collectors=self.collectors))
 
     def result(self) -> DataFrame:
         """The observations that the store holds beyond its base."""
