@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threatlake.functions.tagging import keyword_tags
 from threatlake.functions.text import report_text
-from threatlake.functions.times import utc_day, year_month
+from threatlake.functions.times import month_number, utc_day, year_month
 from threatlake.scratch import checkpoint
 from threatlake.sources.tables import spread
 from threatlake.store import Store
@@ -19,7 +19,7 @@ from threatlake.warehouse.star import relation
 def leading_by_month(store: Store, places: int = 10) -> DataFrame:
     """Each month's leading keywords, ties included, beside their counts of the month before."""
     monthly = _mentions(store, F.trunc("collected_date_key", "month").alias("month"))
-    by_month = Window.partitionBy("tag_name").orderBy(F.year("month") * 12 + F.month("month"))
+    by_month = Window.partitionBy("tag_name").orderBy(month_number("month"))
     return (
         monthly.withColumn("previous_mentions", F.zeroifnull(F.sum("mentions").over(by_month.rangeBetween(-1, -1))))
         .withColumn("place", F.rank().over(Window.partitionBy("month").orderBy(F.desc("mentions"))))

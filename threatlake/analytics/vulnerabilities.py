@@ -1,13 +1,13 @@
 """What the store knows about vulnerabilities, and which reports talk about them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatlake.functions.expressions import with_computed
 from threatlake.functions.json_text import whole_object
 from threatlake.functions.tagging import cve_ids, level_name
 from threatlake.functions.text import report_text
-from threatlake.functions.times import instant_sql, utc_day
+from threatlake.functions.times import instant_sql, month_number, utc_day, year_month
 from threatlake.operators.components import connected_components
 from threatlake.operators.skew import salted_join
 from threatlake.scratch import as_table, checkpoint
@@ -38,27 +38,20 @@ def reprocess(store: Store) -> DataFrame:
 
 
 def severity_mix(store: Store) -> DataFrame:
-    """Each severity's share of a publication month, beside its share of the month before."""
+    """Each severity's share of a publication month, beside its share of the month before; a window row is a month."""
     month = F.trunc(utc_day(instant_sql("published_at")), "month")
     entries = store.observations_of(VULNERABILITIES).select(F.col("id").alias("observation_id"), month.alias("month"))
     counts = F.create_map(*[part for name in SEVERITIES for part in (F.lit(name), F.count_if(F.col("tag") == name))])
-    monthly = (
+    month_before = Window.partitionBy("severity").orderBy(month_number("month")).rangeBetween(-1, -1)
+    return (
         entries.join(store.named_links(SEVERITIES), "observation_id")
-        .where("month IS NOT NULL")
         .groupBy("month")
-        .agg(counts.alias("counts"), F.count("*").alias("total"))
-    )
-    previous = monthly.selectExpr("add_months(month, 1) AS month", "counts AS counts_before", "total AS total_before")
-    return (
-        monthly.join(previous, "month", "left")
-        .select("*", F.explode("counts").alias("severity", "cve_count"))
-        .selectExpr(
-            "date_format(month, 'yyyy-MM') AS year_month",
-            "severity",
-            "cve_count",
-            "cve_count / total AS share",
-            "counts_before[severity] / total_before AS previous_share",
-        )
+        .agg(counts.alias("counts"), F.count("month").alias("dated"))
+        .where("dated > 0")
+        .select("month", "dated", F.explode("counts").alias("severity", "cve_count"))
+        .withColumn("share", F.col("cve_count") / F.col("dated"))
+        .withColumn("previous_share", F.max("share").over(month_before))
+        .select(year_month("month").alias("year_month"), "severity", "cve_count", "share", "previous_share")
     )
 
 

@@ -67,6 +67,11 @@ def year_month(day: Column | str) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
+def month_number(day: Column | str) -> Column:
+    """A number that grows by one from each calendar month to the next, for range frames."""
+    return F.year(day) * 12 + F.month(day)
+
+
 def whole_seconds(moment: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_seconds(moment))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threatlake.functions.identity import content_hash
 from threatlake.functions.tagging import distinct_tags
+from threatlake.functions.text import or_empty
 from threatlake.operators.skew import first_per_key, salted_join
 from threatlake.scratch import checkpoint
 from threatlake.store import Store
@@ -16,7 +17,8 @@ RECORD_ORDER = ("record_id",)
 
 def identified(records: DataFrame) -> DataFrame:
     """The records that can be stored, with their `content_hash`. One without a title claims no identity."""
-    return records.where("title IS NOT NULL").withColumn("content_hash", content_hash())
+    # A hash that cannot be null spares joins the null check for which Spark would compute it a second time.
+    return records.where("title IS NOT NULL").withColumn("content_hash", or_empty(content_hash()))
 
 
 def rejected(records: DataFrame) -> DataFrame:

@@ -57,8 +57,7 @@ class Trends:
 
     def severity_by_month(self) -> DataFrame:
         """By the month of publication; observations without a readable one are left out."""
-        dated = self._links_of("severity").where("published_date_key IS NOT NULL")
-        return _per_month(dated, "published_date_key").toDF("year_month", "severity", "cve_count")
+        return _per_month(self._links_of("severity"), "published_date_key").toDF("year_month", "severity", "cve_count")
 
     def verdict_by_month(self, source: str = REPUTATION) -> DataFrame:
         """By the month of collection, since a lookup has no publish date."""
@@ -81,8 +80,14 @@ class Trends:
 
 
 def _per_month(links: DataFrame, day: str) -> DataFrame:
-    months = links.groupBy(year_month(day).alias("year_month"), "tag_name").agg(F.sum("links"))
-    return months.orderBy("year_month", "tag_name")
+    """Undated links are dropped by their total, because a filter on the day would parse every date twice."""
+    return (
+        links.groupBy(F.trunc(day, "month").alias("month"), "tag_name")
+        .agg(F.expr(f"sum(links) FILTER (WHERE {day} IS NOT NULL)").alias("total"))
+        .where("total > 0")
+        .select(year_month("month").alias("year_month"), "tag_name", "total")
+        .orderBy("year_month", "tag_name")
+    )
 
 
 # How each trend's columns become `(period, label, total, tagged)`.
