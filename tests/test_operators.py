@@ -117,14 +117,17 @@ def neighbours_of(memberships: list[tuple]) -> dict[str, set[str]]:
     return neighbours
 
 
-@pytest.mark.parametrize("per_task", [5, 10_000])
-def test_nearest_seeds_by_joins_and_inside_tasks(spark, memberships, per_task):
+@pytest.mark.parametrize(("per_task", "hops", "tail"), [(5, 6, 0), (100, 2, 40), (10_000, 6, 40)])
+def test_nearest_seeds_by_joins_and_inside_tasks(spark, memberships, monkeypatch, per_task, hops, tail):
+    monkeypatch.setattr("threatlake.operators.distances.HOPS_BEFORE_SPLITTING", hops)
+    chain = itertools.pairwise(["n05", *(f"t{number}" for number in range(tail)), "n53"])
+    memberships += [(-number, node) for number, link in enumerate(chain, 1) for node in link]
     seeds, neighbours = ["n68", "n52", "n53", "n80", "n89", "absent"], neighbours_of(memberships)
     best = {seed: (0, seed) for seed in seeds if seed in neighbours}
     for _ in neighbours:
-        for node, (hops, seed) in list(best.items()):
+        for node, (steps, seed) in list(best.items()):
             for other in neighbours[node]:
-                best[other] = min(best.get(other, (hops + 1, seed)), (hops + 1, seed))
+                best[other] = min(best.get(other, (steps + 1, seed)), (steps + 1, seed))
     table = spark.createDataFrame(memberships, "group int, node string")
     found = nearest_seeds(table, spark.createDataFrame([(seed,) for seed in seeds * 2], "node string"), per_task)
     assert rows(found) == sorted((node, *nearest) for node, nearest in best.items())

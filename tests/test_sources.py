@@ -77,6 +77,21 @@ def test_health_tells_broken_from_empty(spark, lake, tmp_path):
     assert rows(failures, "payload_id", "outcome") == [row for row in expected if row[1] not in ("ok", "skipped")]
 
 
+def test_hostile_bodies_fail_no_job(lake):
+    # Made up for the test: extreme nesting, an entity bomb, an external entity and an endless character number.
+    deep = 100_000
+    bomb = "".join(f'<!ENTITY e{level + 1} "{f"&e{level};" * 10}">' for level in range(12))
+    for entities in (f'<!ENTITY e0 "x">{bomb}', '<!ENTITY e12 SYSTEM "file:///etc/hostname">'):
+        lake.payload("sans_isc", f"<!DOCTYPE rss [{entities}]><rss><channel><item>&e12;</item></channel></rss>")
+    for element in ("title", "other"):
+        lake.payload("sans_isc", bodies.feed(f"<{element}>" * deep + f"</{element}>" * deep))
+    lake.payload("nvd_cve", '{"vulnerabilities": ' + "[" * deep + "]" * deep + "}")
+    lake.payload("packetstorm", "<div>" * deep + f'<a href="/files/1/">&#{"0" * 9}65;&#{"9" * deep};')
+    assert rows(lake.run("all_records"), "title") == [("A\ufffd",)]
+    assert lake.run("payload_health").where("failed").count() == 5
+    assert rows(lake.run("feed_salvage")) == []
+
+
 def test_salvage_keeps_the_items_closed_before_the_first_error(lake):
     first = "<title> A </title><link>l</link><description><![CDATA[</item><item>]]></description>"
     lake.payload("sans_isc", bodies.feed(first, "<title>Q & A</title>", "<title>C</title>"))

@@ -3,6 +3,7 @@
 import itertools
 import sys
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -18,71 +19,82 @@ from threatlake.scratch import as_table, checkpoint
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MEMBERSHIPS_PER_TASK = 100_000
+HOPS_BEFORE_SPLITTING = 6
 
 
 def nearest_seeds(memberships: DataFrame, seeds: DataFrame, per_task: int = MEMBERSHIPS_PER_TASK) -> DataFrame:
     """`(node, hops, seed)` for each node that is a seed or reaches one; among equally near seeds the smallest.
 
-    A breadth-first search over the cluster costs a job per hop, so one small chain would set the cost
-    for the whole graph. Components without a seed are therefore dropped, those with at most `per_task`
-    memberships are searched inside a task, and only the larger ones hop by hop with joins.
+    A breadth-first search by joins costs jobs for every hop, so one thin chain would set the cost for
+    the whole graph. The graph is therefore split into components. Those with at most `per_task`
+    memberships are searched inside a task, and only larger ones by joins. A few hops usually use up
+    the core of a large one, so what is left of it is split again, each time after twice as many hops.
     """
-    seeds = checkpoint(memberships.select("node").distinct().join(seeds.select("node").distinct(), "node"))
+    present = memberships.select("node").distinct().join(seeds.select("node").distinct(), "node")
+    frontier = checkpoint(present.selectExpr("node", "0 AS hops", "node AS seed"))
+    found = [frontier]
+    for doubling in itertools.count():
+        in_small, large = _split(memberships, frontier, per_task)
+        found.append(in_small)
+        if large is None:
+            break
+        hops = HOPS_BEFORE_SPLITTING << doubling
+        levels = list(itertools.islice(_levels(large, frontier), hops))
+        found += levels
+        if len(levels) < hops:
+            break
+        memberships = as_table(large.join(reduce(DataFrame.union, [frontier, *levels[:-1]]), "node", "left_anti"))
+        frontier = levels[-1]
+    return reduce(DataFrame.unionByName, found)
+
+
+def _split(memberships: DataFrame, frontier: DataFrame, per_task: int) -> tuple[DataFrame, DataFrame | None]:
+    """Of the components that the frontier touches: all it reaches in the small, and the memberships of the large."""
     links = checkpoint(shared(memberships))
-    nodes = checkpoint(components(links).join(seeds.withColumn("is_seed", F.lit(True)), "node", "left"))
-    links = checkpoint(links.join(splittable(nodes), "node").select("component", "group", "node", "is_seed"))
+    nodes = splittable(components(links).join(frontier, "node", "left"))
+    links = checkpoint(links.join(nodes, "node").select("component", "group", "node", "hops", "seed"))
     sizes = checkpoint(
-        links.groupBy("component").agg(F.count("*").alias("size"), F.bool_or("is_seed").alias("seeded")).where("seeded")
+        links.groupBy("component").agg(F.count("*").alias("size"), F.count("seed").alias("starts")).where("starts > 0")
     )
     is_small = F.col("size") <= per_task
-    small, large = sizes.agg(F.sum(F.when(is_small, F.col("size"))), F.count_if(~is_small)).first()
+    in_small, large_ones = sizes.agg(F.sum(F.when(is_small, F.col("size"))), F.count_if(~is_small)).first()
     sized = salted_join(links, sizes, "component", size="size")
 
-    found = [_at_seeds(seeds)]
-    if small:
-        bundles = max(small // per_task, links.sparkSession.sparkContext.defaultParallelism)
-        within = sized.where(is_small).withColumn("bundle", F.pmod(F.xxhash64("component"), F.lit(bundles)))
-        found.append(within.groupBy("bundle").applyInArrow(_search_in_task, "node string, hops int, seed string"))
-    if large:
-        found += _search_with_joins(as_table(sized.where(~is_small).select("group", "node", "is_seed")))
-    return reduce(DataFrame.unionByName, found)
-
-
-def _at_seeds(seeds: DataFrame) -> DataFrame:
-    return seeds.selectExpr("node", "0 AS hops", "node AS seed")
+    bundles = max((in_small or 0) // per_task, links.sparkSession.sparkContext.defaultParallelism)
+    small = sized.where(is_small).withColumn("bundle", F.pmod(F.xxhash64("component"), F.lit(bundles)))
+    reached = small.groupBy("bundle").applyInArrow(_search_in_task, "node string, hops int, seed string")
+    return reached, as_table(sized.where(~is_small).select("group", "node")) if large_ones else None
 
 
-def _search_with_joins(links: DataFrame) -> list[DataFrame]:
-    """The nodes at each distance from 1. A neighbour of one level can only have been seen on it or the one before."""
-    levels = [as_table(_at_seeds(links.where("is_seed").select("node").distinct()))]
-    for hops in itertools.count(1):
-        groups = as_table(links.join(levels[-1], "node").groupBy("group").agg(F.min("seed").alias("seed")))
-        level = as_table(
-            links.join(groups, "group")
-            .groupBy("node")
-            .agg(F.lit(hops).alias("hops"), F.min("seed").alias("seed"))
-            .join(reduce(DataFrame.union, levels[-2:]), "node", "left_anti")
-        )
+def _levels(memberships: DataFrame, frontier: DataFrame) -> Iterator[DataFrame]:
+    """The nodes at each further hop. A neighbour of one level can only have been seen on it or the one before."""
+    nearest = [F.min("hops").alias("hops"), F.min("seed").alias("seed")]
+    seen = frontier
+    while True:
+        groups = as_table(memberships.join(frontier, "node").groupBy("group").agg(*nearest))
+        members = memberships.join(groups, "group").groupBy("node").agg(*nearest)
+        level = as_table(members.join(seen, "node", "left_anti").withColumn("hops", F.col("hops") + 1))
         if level.isEmpty():
-            return levels[1:]
-        levels.append(level)
+            return
+        yield level
+        seen, frontier = frontier.union(level), level
 
 
 def _search_in_task(links: pa.Table) -> pa.Table:
-    groups_of, members_of, seeds = defaultdict(list), defaultdict(list), set()
-    for group, node, is_seed in zip(*(links[name].to_pylist() for name in ("group", "node", "is_seed"))):
+    groups_of, members_of, frontier = defaultdict(list), defaultdict(list), {}
+    for group, node, hops, seed in zip(*(links[name].to_pylist() for name in ("group", "node", "hops", "seed"))):
         groups_of[node].append(group)
         members_of[group].append(node)
-        if is_seed:
-            seeds.add(node)
+        if seed is not None:
+            frontier[node] = (node, hops, seed)
 
     # The queue starts in seed order and keeps it, so the first to reach a node brings the smallest seed.
-    queue = [(seed, 0, seed) for seed in sorted(seeds)]
-    reached = set(seeds)
+    queue = sorted(frontier.values(), key=lambda start: start[2])
+    reached = set(frontier)
     for node, hops, seed in queue:
         for group in groups_of[node]:
             fresh = [member for member in members_of.pop(group, ()) if member not in reached]
             reached.update(fresh)
             queue.extend((member, hops + 1, seed) for member in fresh)
     columns = pa.struct([("node", pa.string()), ("hops", pa.int32()), ("seed", pa.string())])
-    return pa.Table.from_struct_array(pa.array(queue[len(seeds) :], columns))
+    return pa.Table.from_struct_array(pa.array(queue[len(frontier) :], columns))

@@ -20,6 +20,9 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _CONTAINERS = frozenset(["li", "div", "p"])
 _LINK_FIELDS = ("href", "title", "container_text", "definition_text")
 
+# Eight digits already exceed every character; thousands of them would make the decoder raise.
+_LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
+
 
 def entry_links(html: Column, href_pattern: str) -> Column:
     """The first link with text for each `href` that starts with the pattern, in page order.
@@ -72,7 +75,7 @@ class _Outline(HTMLParser):
         self.open_tags = Counter()
 
     def read(self, page: str) -> None:
-        self.feed(page)
+        self.feed(_LONG_NUMBER.sub(r"&#\1", page))
         self.close()
         self.end_piece()
 
@@ -121,16 +124,20 @@ class _Outline(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
 
+class _Found(Exception):
+    """Ends the reading of a page early."""
+
+
 class _FirstEntry(_Outline):
     def is_in(self, page: str) -> bool:
-        with suppress(StopIteration):
+        with suppress(_Found):
             self.read(page)
         return any(self.text(anchor, "") for _, anchor in self.anchors)
 
     def handle_endtag(self, tag: str) -> None:
         super().handle_endtag(tag)
         if self.anchors and self.text(self.anchors[-1][1], ""):
-            raise StopIteration
+            raise _Found
 
 
 def _links(page: str, wanted: re.Pattern) -> list[tuple]:
