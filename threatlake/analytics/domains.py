@@ -7,6 +7,7 @@ from threatlake.analytics.verdicts import stored_lookups, verdict_name
 from threatlake.functions.hostnames import domains_in_prose, suffixes
 from threatlake.functions.text import report_text
 from threatlake.functions.times import utc_day
+from threatlake.session import shuffle_partitions
 from threatlake.sources.certificates import certified_domains, hosts_found, logged_hosts
 from threatlake.sources.collector import answers
 from threatlake.sources.tables import spread
@@ -111,9 +112,8 @@ def _with_forms(rows: DataFrame, name: str) -> DataFrame:
 
     The rows multiply here, so they are first kept from being merged into a few partitions.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        rows.repartition(partitions, name)
+        rows.repartition(shuffle_partitions(rows.sparkSession), name)
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.instr(name, ".") - 1)))
         .selectExpr(*rows.columns, f"xxhash64(if(at = 0, {name}, overlay({name}, '', at, 1))) AS form")
     )

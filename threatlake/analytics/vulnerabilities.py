@@ -9,7 +9,7 @@ from threatlake.functions.tagging import cve_ids, level_name
 from threatlake.functions.text import report_text
 from threatlake.functions.times import instant_sql, month_number, utc_day, year_month
 from threatlake.operators.components import connected_components
-from threatlake.operators.skew import salted_join
+from threatlake.operators.skew import joiner, salted_join
 from threatlake.scratch import as_table, checkpoint
 from threatlake.sources import cve
 from threatlake.sources.tables import spread
@@ -85,7 +85,7 @@ def report_clusters(store: Store) -> DataFrame:
     reports = checkpoint(_reports(store).selectExpr("id AS observation_id", "cves", "array_min(cves) AS node"))
     ties = checkpoint(reports.selectExpr("node AS a", "explode(cves) AS b").distinct())
     components = as_table(connected_components(ties))
-    placed = checkpoint(reports.join(components, "node").select("observation_id", "component"))
+    placed = checkpoint(joiner(reports.drop("cves"), "node")(components).drop("node"))
     clusters = (
         placed.groupBy("component")
         .agg(F.min("observation_id").alias("cluster_id"), F.count("*").alias("cluster_size"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatlake.operators.memberships import components, shared
-from threatlake.operators.skew import salted_join, splittable
+from threatlake.operators.skew import joiner
 from threatlake.scratch import as_table, checkpoint
 
 # Executors get this module's functions along with the task, so the package need not be installed on them.
@@ -51,14 +51,14 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame, per_task: int = MEMB
 def _split(memberships: DataFrame, frontier: DataFrame, per_task: int) -> tuple[DataFrame, DataFrame | None]:
     """Of the components that the frontier touches: all it reaches in the small, and the memberships of the large."""
     links = checkpoint(shared(memberships))
-    nodes = splittable(components(links).join(frontier, "node", "left"))
-    links = checkpoint(links.join(nodes, "node").select("component", "group", "node", "hops", "seed"))
+    nodes = components(links).join(frontier, "node", "left")
+    links = checkpoint(joiner(links, "node")(nodes).select("component", "group", "node", "hops", "seed"))
     sizes = checkpoint(
         links.groupBy("component").agg(F.count("*").alias("size"), F.count("seed").alias("starts")).where("starts > 0")
     )
     is_small = F.col("size") <= per_task
     in_small, large_ones = sizes.agg(F.sum(F.when(is_small, F.col("size"))), F.count_if(~is_small)).first()
-    sized = salted_join(links, sizes, "component", size="size")
+    sized = joiner(links, "component", sizes.select("component", "size"))(sizes)
 
     bundles = max((in_small or 0) // per_task, links.sparkSession.sparkContext.defaultParallelism)
     small = sized.where(is_small).withColumn("bundle", F.pmod(F.xxhash64("component"), F.lit(bundles)))
@@ -69,10 +69,11 @@ def _split(memberships: DataFrame, frontier: DataFrame, per_task: int) -> tuple[
 def _levels(memberships: DataFrame, frontier: DataFrame) -> Iterator[DataFrame]:
     """The nodes at each further hop. A neighbour of one level can only have been seen on it or the one before."""
     nearest = [F.min("hops").alias("hops"), F.min("seed").alias("seed")]
+    by_node, by_group = joiner(memberships, "node"), joiner(memberships, "group")
     seen = frontier
     while True:
-        groups = as_table(memberships.join(frontier, "node").groupBy("group").agg(*nearest))
-        members = memberships.join(groups, "group").groupBy("node").agg(*nearest)
+        groups = as_table(by_node(frontier).groupBy("group").agg(*nearest))
+        members = by_group(groups).groupBy("node").agg(*nearest)
         level = as_table(members.join(seen, "node", "left_anti").withColumn("hops", F.col("hops") + 1))
         if level.isEmpty():
             return

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from threatlake.scratch import checkpoint
+from threatlake.session import shuffle_partitions
 
 _CHUNK = "_chunk"
 
@@ -94,8 +95,12 @@ def cut_points(rows: DataFrame, column: str, parts: int) -> list:
 
 
 def _chunks(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Range bounds come from a sample, so the chunk numbers are checkpointed before they are used twice."""
-    return checkpoint(rows.repartitionByRange(*by, *order).withColumn(_CHUNK, F.spark_partition_id()))
+    """Range bounds come from a sample, so the chunk numbers are checkpointed before they are used twice.
+
+    Each chunk then goes to a partition of its own; hashing would pile some of them onto one task.
+    """
+    chunks = checkpoint(rows.repartitionByRange(*by, *order).withColumn(_CHUNK, F.spark_partition_id()))
+    return chunks.repartitionById(shuffle_partitions(rows.sparkSession), _CHUNK)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

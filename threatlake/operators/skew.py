@@ -1,5 +1,6 @@
 """Picking and joining by key without sending a hot key's rows to one task."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -53,32 +54,27 @@ def salted_join(rows: DataFrame, summary: DataFrame, key: str, size: str) -> Dat
     a large key are spread by their hash, and its summary row is repeated to meet them.
     """
     summary = checkpoint(summary)
-    return _join(rows, summary, key, _hot_keys(summary, key, size))
+    return joiner(rows, key, summary.select(key, size))(summary)
 
 
-def joiner(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A function that inner-joins these rows to any table with one row per key, for use in a loop.
+def joiner(rows: DataFrame, key: str, sizes: DataFrame | None = None) -> Callable[[DataFrame], DataFrame]:
+    """A function that inner-joins these rows to any table with one row per key, salted if any key is hot.
 
-    Hot keys are looked for once, and the joins are salted only if there are any.
+    Hot keys are looked for once, in `sizes` `(key, rows)` if those are at hand, so it suits a loop.
     """
-    hot = checkpoint(_hot_keys(rows.groupBy(key).count(), key, "count"))
-    if hot.isEmpty():
+    salts = _salts(rows.groupBy(key).count() if sizes is None else sizes)
+    if salts is None:
         return lambda values: rows.join(values, key)
-    return lambda values: _join(rows, values, key, hot)
-
-
-def _hot_keys(sizes: DataFrame, key: str, size: str) -> DataFrame:
-    """At most `MAX_HOT_KEYS` rows, and so safe to broadcast. A key beyond them has a tiny share and needs no salt."""
-    return (
-        sizes.where(F.col(size) > ROWS_PER_SALT)
-        .orderBy(F.desc(size), key)
-        .limit(MAX_HOT_KEYS)
-        .select(key, F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
-    )
-
-
-def _join(rows: DataFrame, values: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    hot, salts = F.broadcast(hot), F.coalesce("_salts", F.lit(1))
-    spread = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    repeated = values.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"]).drop("_salt")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return lambda values: salted.join(values.withColumn("_salt", every_salt), [key, "_salt"]).drop("_salt")
+
+
+def _salts(sizes: DataFrame) -> Column | None:
+    """Into how many parts to cut a row's key. Keys beyond the `MAX_HOT_KEYS` largest have a tiny share and need one."""
+    key, size = sizes.columns
+    keys_by_salts = defaultdict(list)
+    for value, count in sizes.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size)).take(MAX_HOT_KEYS):
+        keys_by_salts[min(2 ** (count // ROWS_PER_SALT).bit_length(), MAX_SALTS)].append(value)
+    cases = [F.when(F.col(key).isin(values), salts) for salts, values in keys_by_salts.items()]
+    return F.coalesce(*cases, F.lit(1)) if cases else None
