@@ -19,7 +19,7 @@ EDGES_IN_MEMORY = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """`(node, component)` for both text ends `a` and `b` of each edge; the component is one of its nodes.
+    """`(node, component)` for both ends `a` and `b` of each edge; the component is one of its nodes.
 
     A pass gives every node a random priority. Each task first joins up what its own edges connect, and
     each node then moves to the best node that any task connected it to. The edges between moved nodes
@@ -27,10 +27,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and Todor, "In-database connected component analysis", 2020) and thanks to the first step has far
     fewer. No step gathers the edges of a node, so hubs do not matter.
     """
+    node = edges.schema["a"].dataType.simpleString()
     passes = []
     for seed in itertools.count():
         prioritized = edges.select("a", "b", *[F.xxhash64(F.lit(seed), end).alias(f"{end}_priority") for end in "ab"])
-        stars = checkpoint(prioritized.mapInArrow(_local_stars, "node string, root string, priority bigint"))
+        stars = checkpoint(prioritized.mapInArrow(_local_stars, f"node {node}, root {node}, priority bigint"))
         moves = as_table(stars.groupBy("node").agg(F.min_by("root", "priority").alias("component")))
         passes.append(moves)
         edges = as_table(
@@ -50,6 +51,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def lowest_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """Within a task: for each of the nodes 0, 1, ... the lowest one that the edges, two rows of ends, connect it to."""
+    root = np.arange(nodes)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, higher := root[root]):
+            root = higher
+        ends = root[ends]
+    return root
+
+
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, rows = [], 0
     for batch in batches:
@@ -69,14 +81,6 @@ def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
     priority = np.empty(len(encoded.dictionary), np.int64)
     priority[codes] = np.concatenate([edges["a_priority"].to_numpy(), edges["b_priority"].to_numpy()])
     by_priority = np.argsort(priority)
-    ends = np.argsort(by_priority)[codes].reshape(2, -1)
-
-    root = np.arange(len(priority))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(root, higher := root[root]):
-            root = higher
-        ends = root[ends]
-
+    root = lowest_connected(np.argsort(by_priority)[codes].reshape(2, -1), len(priority))
     names = encoded.dictionary.take(by_priority)
     return pa.record_batch({"node": names, "root": names.take(root), "priority": priority[by_priority][root]})
