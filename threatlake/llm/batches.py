@@ -31,6 +31,11 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(texts)]))
 
 
+def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut by the `text_slices` of their column `text`."""
+    return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text or binary array, and the bounds of each row in them. A null is empty."""
     values = pc.fill_null(values.cast(pa.large_binary()), b"")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from threatlake.llm.batches import cut_bytes, flat_bytes, per_worker, places_within, text_slices
+from threatlake.llm.batches import bounded, cut_bytes, flat_bytes, per_worker, places_within
 from threatlake.llm.tokenizing import WordMemo, read_tokenizer
 
 SEQUENCE_TOKENS = 2048
@@ -59,13 +59,11 @@ def cut_documents(
             met[row_hash] += 1
             return row_hash if met[row_hash] == 1 else hash((row_hash, met[row_hash], task))
 
-        for batch in batches:
-            for rows in text_slices(batch["text"]):
-                ids, bounds = encoder()(batch["text"][rows])
-                ended = np.insert(ids, bounds[1:], end_id)
-                owner, columns = _pieces(ended, np.diff(bounds) + 1, sequence_tokens)
-                draws = np.fromiter(map(draw, batch["row_hash"][rows].to_pylist()), np.int64)
-                yield pa.record_batch({"doc_id": batch["doc_id"][rows].take(owner), **columns, "draw": draws[owner]})
+        for batch in bounded(batches):
+            ids, bounds = encoder()(batch["text"])
+            owner, columns = _pieces(np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, sequence_tokens)
+            draws = np.fromiter(map(draw, batch["row_hash"].to_pylist()), np.int64)
+            yield pa.record_batch({"doc_id": batch["doc_id"].take(owner), **columns, "draw": draws[owner]})
 
     pieces = texts.withColumn("row_hash", F.xxhash64("doc_id", "text")).mapInArrow(cut, _PIECES)
     return pieces.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "draw", "start"), groups)).drop("draw")

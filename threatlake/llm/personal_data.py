@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlake.llm import identifiers
-from threatlake.llm.batches import text_slices
+from threatlake.llm.batches import bounded
 from threatlake.llm.identifiers import Span
 from threatlake.llm.tables import attach, spare_name
 from threatlake.operators.skew import joiner
@@ -77,7 +77,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole[rows] for whole in batches for rows in text_slices(whole["text"])):
+        for batch in bounded(batches):
             rows, found = [], []
             for row, text in enumerate(batch["text"].to_pylist()):
                 for span in identifiers.mentions(text):

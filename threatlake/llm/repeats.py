@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threatlake.llm.batches import text_slices
+from threatlake.llm.batches import bounded
 from threatlake.llm.tables import attach
 from threatlake.operators.skew import salted_join
 from threatlake.scratch import as_table
@@ -81,7 +81,7 @@ def _repeated_units(docs: DataFrame, unit_end: re.Pattern, min_words: int, sente
     """Each unit and sentence that is not the earliest with its digest, and the `first` rank that has it."""
 
     def hash_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole[rows] for whole in batches for rows in text_slices(whole["text"])):
+        for batch in bounded(batches):
             per_text = []
             for text in batch["text"].to_pylist():
                 finer = _units(text, _SENTENCE_END, 1, whole=False) if sentences else ()

@@ -2,9 +2,11 @@
 
 Abuse often names a group, so a plain classifier learns that naming the group is abuse. Here each labelled sentence
 with an identity term is paired with counterfactuals that name another group or none, and the squared difference
-of their logits is added to the loss (Garg et al., "Counterfactual fairness in text classification through
-robustness", 2019). The model is a sparse logistic regression on which words and word beginnings a text has, so one
-insult weighs as much in a book as in a line.
+of their raw scores is added to the loss (Garg et al., "Counterfactual fairness in text classification through
+robustness", 2019).
+
+The model is a noisy OR: each distinct word or word beginning makes a text toxic with a chance of its own. So one
+insult is enough, in a book as in a line, and no amount of harmless text outweighs it.
 """
 
 import math
@@ -19,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threatlake.llm.batches import bounded
 from threatlake.operators.skew import first_per_key
 from threatlake.scratch import as_table
 
@@ -42,11 +45,13 @@ THRESHOLD = 0.5
 _WORD = re.compile(r"\w+")
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _STEM_LENGTHS = (4, 5)
-_MIN_TEXTS = 2
+_MIN_TOXIC_TEXTS = 2
 _SWEEPS = 60
 _TOLERANCE = 1e-3
 # The label of one imagined empty text, which settles the score where the labels are all alike or there are none.
 _PRIOR = 0.1
+# Beyond this raw score, a text's chance of being harmless is too small for a double.
+_CERTAIN = 50
 
 
 def features(text: str | None) -> set[str]:
@@ -60,14 +65,14 @@ def _features_of(words: set[str]) -> set[str]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The logit of a text is the intercept plus the weights of its features."""
+    """A text's raw score is the intercept plus the weights of its features; it is harmless with the chance e^-score."""
 
     weights: Mapping[str, float]
     intercept: float
 
     def probability(self, text: str | None) -> float:
-        present = features(text).intersection(self.weights)
-        return float(_sigmoid(self.intercept + math.fsum(self.weights[feature] for feature in present)))
+        present = self.weights.keys() & features(text)
+        return -math.expm1(-self.intercept - math.fsum(self.weights[feature] for feature in present))
 
     def score(self, text: Column | str = "text") -> Column:
         """From 0 to 1, how likely the whole text is toxic. A null or empty one gets the score of the intercept."""
@@ -88,16 +93,16 @@ def train(
     docs: DataFrame,
     labels: DataFrame,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
-    fairness: float = 1.0,
-    sparsity: float = 1.0,
+    fairness: float = 10.0,
+    caution: float = 8.0,
     max_examples: int = MAX_EXAMPLES,
     max_features: int = MAX_FEATURES,
 ) -> ToxicityModel:
     """Fit a model to the texts of `(doc_id, text)` that `(doc_id, toxic)` labels with 0 or 1.
 
     It is fitted on a sample of at most `max_examples` documents, drawn by a hash of their ids, and on the
-    `max_features` features that differ most between the classes. Only that matrix is collected. `fairness` weighs
-    the counterfactual penalty, 0 turning it off, and `sparsity` the absolute size of the weights.
+    `max_features` features that point most clearly to toxic texts. Only that matrix is collected. `fairness` weighs
+    the counterfactual penalty, 0 turning it off. A feature of fewer than about `caution` toxic texts is held back.
 
     Null ids and labels are ignored. A document that is labelled both ways is toxic. Equal texts count once per
     label, a null text as empty. Without any example, all texts score 0.1. Other columns are ignored.
@@ -113,7 +118,7 @@ def train(
 
     matrix = examples.select("digest", "toxic", present("text").alias("features")).toArrow()
     penalty = fairness * _counterfactual_penalty(examples, identity_terms, numbers)
-    weights, intercept = _fit(matrix.sort_by([("digest", "ascending"), ("toxic", "ascending")]), penalty, sparsity)
+    weights, intercept = _fit(matrix.sort_by([("digest", "ascending"), ("toxic", "ascending")]), penalty, caution)
     return ToxicityModel({feature: weight for feature, weight in zip(chosen, weights.tolist()) if weight}, intercept)
 
 
@@ -134,16 +139,17 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _telling_features(examples: DataFrame, limit: int) -> list[str]:
-    """The features whose texts are the least likely, by log-likelihood ratio, to be as toxic as texts at large."""
+    """The features whose texts are the most surely, by log-likelihood ratio, more toxic than texts at large."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches):
             texts, toxic = Counter(), Counter()
             for text, label in zip(batch["text"], batch["toxic"].to_pylist()):
                 texts.update(found := features(text.as_py()))
                 toxic.update(found if label else ())
             if texts:
-                yield pa.record_batch({"feature": [*texts], "texts": [*texts.values()], "toxic": [toxic[f] for f in texts]})
+                columns = [[*texts], [*texts.values()], [toxic[feature] for feature in texts]]
+                yield pa.record_batch(columns, ["feature", "texts", "toxic"])
 
     rate = examples.agg((F.zeroifnull(F.sum("toxic")) + _PRIOR) / (F.count("*") + 1)).first()[0]
     texts, toxic = F.sum("texts"), F.sum("toxic")
@@ -153,8 +159,8 @@ def _telling_features(examples: DataFrame, limit: int) -> list[str]:
     ranked = (
         examples.mapInArrow(count, "feature string, texts bigint, toxic bigint")
         .groupBy("feature")
-        .agg(texts.alias("texts"), surprise.alias("surprise"))
-        .where(F.col("texts") >= _MIN_TEXTS)
+        .agg(((toxic >= _MIN_TOXIC_TEXTS) & (toxic > texts * rate)).alias("suspect"), surprise.alias("surprise"))
+        .where("suspect")
         .orderBy(F.desc("surprise"), "feature")
     )
     return [row.feature for row in ranked.take(limit)]
@@ -177,7 +183,7 @@ def counterfactuals(text: str, stand_ins: Mapping[str, Sequence[str]]) -> Iterat
 def _counterfactual_penalty(
     examples: DataFrame, identity_terms: Sequence[Sequence[str]], numbers: Mapping[str, int]
 ) -> np.ndarray:
-    """The matrix P for which w'Pw is the sum of the squared changes of logit over all counterfactuals.
+    """The matrix P for which w'Pw is the sum of the squared changes of raw score over all counterfactuals.
 
     Only the features of identity terms ever change, so the list of terms bounds what is collected.
     """
@@ -202,37 +208,36 @@ def _counterfactual_penalty(
     return penalty
 
 
-def _fit(matrix: pa.Table, penalty: np.ndarray, sparsity: float) -> tuple[np.ndarray, float]:
-    """Minimise log loss + w'Pw + sparsity * |w| by Newton steps on one weight at a time."""
-    lists = matrix["features"].combine_chunks()
-    columns = lists.flatten().to_numpy()
-    rows = np.repeat(np.arange(len(lists), dtype=np.int32), pc.list_value_length(lists).to_numpy())
-    ends = np.cumsum(np.bincount(columns, minlength=len(penalty)))
-    texts_with = np.split(rows[np.argsort(columns, kind="stable")], ends)[:-1]
-
-    labels = np.append(matrix["toxic"].to_numpy(), _PRIOR)
-    weights, intercept = np.zeros(len(penalty)), math.log(labels.mean() / (1 - labels.mean()))
-    logits = np.full(len(labels), intercept)
-
-    def step(texts: np.ndarray | slice, value: float, pull: float, stiffness: float, shrink: float) -> float:
-        predicted = _sigmoid(logits[texts])
-        slope = (predicted - labels[texts]).sum() + pull
-        curvature = (predicted * (1 - predicted)).sum() + stiffness + 1e-9
-        free = value - slope / curvature
-        change = min(max(math.copysign(max(abs(free) - shrink / curvature, 0), free) - value, -1), 1)
-        logits[texts] += change
-        return float(change)
+def _fit(matrix: pa.Table, penalty: np.ndarray, caution: float) -> tuple[np.ndarray, float]:
+    """Minimise log loss + w'Pw + a ridge on rare features, which is convex, by Newton steps on one weight at a time."""
+    lists, toxic = matrix["features"].combine_chunks(), matrix["toxic"].to_numpy() == 1
+    in_harmless = np.bincount(lists.filter(~toxic).flatten().to_numpy(), minlength=len(penalty))
+    lists = lists.filter(toxic)
+    rows, columns = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+    in_toxic = np.bincount(columns, minlength=len(penalty))
+    toxic_with = np.split(rows[np.argsort(columns, kind="stable")], np.cumsum(in_toxic))[:-1]
+    stiffness = 2 * penalty + np.diag((caution / in_toxic) ** 2)
 
+    weights, intercept = np.zeros(len(penalty)), -math.log1p(-_PRIOR)
+    scores = np.full(len(lists), intercept)
     for _ in range(_SWEEPS):
-        before = logits.copy()
-        for feature, texts in enumerate(texts_with):
-            coupling = 2 * penalty[feature]
-            weights[feature] += step(texts, weights[feature], coupling @ weights, coupling[feature], sparsity)
-        intercept += step(slice(None), intercept, 0, 0, 0)
-        if np.abs(logits - before).max() < _TOLERANCE:
+        before = np.append(weights, math.log(intercept))
+        for feature, texts in enumerate(toxic_with):
+            pull, curvature = _derivatives(scores[texts])
+            slope = in_harmless[feature] + stiffness[feature] @ weights - pull
+            change = max(-slope / (curvature + stiffness[feature, feature]), -weights[feature])
+            weights[feature] += change
+            scores[texts] += change
+        pull, curvature = _derivatives(scores) + _PRIOR * _derivatives(intercept)
+        change = max((pull - (~toxic).sum() - (1 - _PRIOR)) / curvature, -intercept / 2)
+        intercept += change
+        scores += change
+        if np.abs(np.append(weights, math.log(intercept)) - before).max() < _TOLERANCE:
             break
-    return weights, intercept
+    return weights, float(intercept)
 
 
-def _sigmoid(logits: np.ndarray | float) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * logits)
+def _derivatives(scores: np.ndarray | float) -> np.ndarray:
+    """How fast the loss of toxic texts with these raw scores falls as they all rise, and how it curves."""
+    odds = 1 / np.expm1(np.minimum(scores, _CERTAIN))
+    return np.array([odds.sum(), (odds * (1 + odds)).sum()])
