@@ -1,7 +1,9 @@
 """File operations through Hadoop, so that they work on every file system that Spark can read."""
 
 import uuid
+from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -41,6 +43,29 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
+def write(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file from this process."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(content)
+
+
+def modified(spark: SparkSession, path: str) -> float | None:
+    """When a file was last written, in seconds by the file system's clock; None if it does not exist."""
+    system, location = _resolve(spark, path)
+    try:
+        return system.getFileStatus(location).getModificationTime() / 1000
+    except Py4JJavaError:
+        if system.exists(location):
+            raise
+        return None
+
+
 class OwnedFolder:
     """A uniquely named folder that this run creates: the only kind that the library ever removes."""
 

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from threatlake import files
 from threatlake.operators.ordered import cut_points
 from threatlake.schemas import TABLES
+from threatlake.scratch import as_table
 from threatlake.streaming.job import StreamJob
 
 # Small row groups let many tasks share the parsing of one landed file.
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
 def read_landing(spark: SparkSession, folder: str, table: str, **options: str) -> DataFrame:
@@ -23,29 +25,36 @@ def replay(job: StreamJob, *histories: tuple[DataFrame, str], batches: int = 3)
     """Feed tables of history to a job in about equal batches, and return its result.
 
     Each history is one of the job's streams, with the id column by which its rows arrive; rows with
-    one id stay together. The job stops after each batch and resumes from its checkpoint, and a replay
-    that was interrupted carries on where it was.
+    one id stay together. The job stops after each batch and resumes from its checkpoint. A later replay
+    lands whatever rows have not landed yet, however low their ids are.
     """
     spark = job.spark
     landings = [f"{job.folder}/landing-{number}" for number in range(len(histories))]
     for landing in landings:
-        files.touch(spark, f"{landing}/_LANDING")
+        files.make_folder(spark, landing)
     streams = [spark.readStream.schema(rows.schema).parquet(landing) for (rows, _), landing in zip(histories, landings)]
-    for bounds in zip_longest(*[cut_points(rows, column, batches) for rows, column in histories]):
-        for (rows, column), through, landing in zip(histories, bounds, landings):
-            if through is not None:
-                _land(rows, column, through, landing)
+    waiting = [_batches(_not_landed(rows, to), column, batches) for (rows, column), to in zip(histories, landings)]
+    if not any(waiting):
+        job.catch_up(*streams)
+    for arriving in zip_longest(*waiting):
+        for batch, landing in zip(arriving, landings):
+            if batch is not None:
+                batch.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(landing)
         job.catch_up(*streams)
     return job.result()
 
 
-def _land(rows: DataFrame, column: str, through: int, landing: str) -> None:
-    spark, progress = rows.sparkSession, f"{landing}/_landed_through"
-    landed = max(map(int, files.children(spark, progress)), default=None)
-    if landed is not None:
-        if landed >= through:
-            return
-        rows = rows.where(F.col(column) > landed)
-    batch = rows.where(F.col(column) <= through)
-    batch.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(landing)
-    files.touch(spark, f"{progress}/{through}")
+def _not_landed(rows: DataFrame, landing: str) -> DataFrame:
+    """Rows are compared whole, by a digest, because an id can come again with more rows."""
+    landed = rows.sparkSession.read.schema(rows.schema).parquet(landing)
+    if not landed.inputFiles():
+        return rows
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*rows.columns), _EXACT_TIMES), 256)).alias("_digest")
+    unknown = rows.select("*", digest).join(landed.select(digest).distinct(), "_digest", "left_anti")
+    return as_table(unknown.drop("_digest"))
+
+
+def _batches(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
+    bounds = cut_points(rows, column, count)
+    after = [F.lit(True), *(F.col(column) > bound for bound in bounds)]
+    return [rows.where(lower & (F.col(column) <= bound)) for lower, bound in zip(after, bounds)]

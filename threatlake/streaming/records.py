@@ -18,10 +18,6 @@ from threatlake.streaming.job import StreamJob
 from threatlake.vocabulary import KEYWORDS
 
 
-def _once(rows: DataFrame, key: str) -> DataFrame:
-    return thin_out(rows, key).dropDuplicates([key])
-
-
 class NewItems(StreamJob):
     """Emits an item the first time that it is seen, and remembers it for good.
 
@@ -30,7 +26,8 @@ class NewItems(StreamJob):
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         identities = identified(records).select("content_hash", "source_name", identity_basis().alias("basis"))
-        return _once(identities, "content_hash").writeStream.format("parquet").option("path", self.output)
+        first_sightings = thin_out(identities, "content_hash").dropDuplicates(["content_hash"])
+        return first_sightings.writeStream.format("parquet").option("path", self.output)
 
     def result(self) -> DataFrame:
         return read_or_empty(self.spark, "content_hash string, source_name string, basis string", self.output)
@@ -59,7 +56,7 @@ class SourceVolume(_LiveCounts):
     def writer(self, records: DataFrame) -> DataStreamWriter:
         return self._upserting(
             records.selectExpr("record_id", "source_name", "collected_at", "array_max(tags) IS NOT NULL AS has_tag")
-            .transform(_once, "record_id")
+            .dropDuplicates(["record_id"])
             .groupBy("source_name", F.window("collected_at", "6 hours"))
             .agg(F.count("*").alias("records"), F.count_if("has_tag").alias("tagged"))
             .withColumn("slot_start", F.col("window.start"))
@@ -81,7 +78,7 @@ class KeywordWindows(_LiveCounts):
             with_computed(records, "keywords", keyword_tags(report_text(), self.keywords))
             .where("size(keywords) > 0")
             .select("record_id", "collected_at", "keywords")
-            .transform(_once, "record_id")
+            .dropDuplicates(["record_id"])
             .withColumn("keyword", F.explode("keywords"))
             .groupBy(F.window("collected_at", "24 hours", "6 hours"), "keyword")
             .agg(F.count("*").alias("records"))
