@@ -6,7 +6,7 @@ from functools import partial
 from urllib.parse import quote, unquote
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +15,12 @@ from threatlake import files
 from threatlake.scratch import checkpoint
 from threatlake.session import run_together
 
-VOCABULARY_SIZE = 1 << 16
+# Every term is hashed to one of so many weights. More slots make fewer terms share one; no term is ever left out.
+SLOTS = 1 << 17
 
 # The score of every row when there was nothing to learn from.
 UNINFORMED_SCORE = 0.5
 
-# A term that every row has, so that the vocabulary is never empty.
-EVERY_ROW = "*"
-
 # Terms are not standardized, so the penalty holds rare ones back the most.
 _REGRESSION = {"regParam": 0.01, "standardization": False, "maxIter": 20, "tol": 1e-3}
 
@@ -33,15 +31,21 @@ def words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(word), 0))
 
 
+def hashed(rows: DataFrame, slots: int, terms: str = "terms", vector: str = "features") -> DataFrame:
+    """Add a vector with a 1 in the slot of each term."""
+    return HashingTF(numFeatures=slots, binary=True, inputCol=terms, outputCol=vector).transform(rows)
+
+
 @dataclass(frozen=True)
 class TermClassifier:
-    """Logistic regressions, one per target, over a shared vocabulary of the array column `terms`."""
+    """Logistic regressions, one per target, over the hashed elements of the array column `terms`."""
 
-    vocabulary: CountVectorizerModel
     heads: dict[str, LogisticRegressionModel]
 
     @classmethod
-    def fit(cls, rows: DataFrame, targets: Mapping[str, Column], folder: str) -> "TermClassifier | None":
+    def fit(
+        cls, rows: DataFrame, targets: Mapping[str, Column], folder: str, slots: int = SLOTS
+    ) -> "TermClassifier | None":
         """Learn each target, a boolean or a class number from 0, and save the model in a new folder.
 
         Without any rows there is no model. The one returned is read back from the folder, because a
@@ -49,35 +53,27 @@ class TermClassifier:
         """
         spark = rows.sparkSession
         labels = {name: f"label_{index}" for index, name in enumerate(targets)}
-        labelled = rows.select(_padded_terms(), *[targets[name].cast("double").alias(labels[name]) for name in targets])
-        labelled = checkpoint(labelled.hint("rebalance"))
-        if labelled.isEmpty():
+        labelled = rows.select("terms", *[targets[name].cast("double").alias(labels[name]) for name in targets])
+        training = checkpoint(hashed(labelled, slots).drop("terms").hint("rebalance"))
+        if training.isEmpty():
             return None
-        vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
-        vocabulary = vectorizer.fit(labelled)
-        training = checkpoint(vocabulary.transform(labelled).drop("terms"))
 
         def fit_head(name: str) -> None:
             regression = LogisticRegression(labelCol=labels[name], **_REGRESSION)
             regression.fit(training).save(f"{folder}/heads/{quote(name, safe='')}")
 
-        save_vocabulary = partial(vocabulary.save, f"{folder}/vocabulary")
-        run_together(spark, save_vocabulary, *[partial(fit_head, name) for name in targets])
+        run_together(spark, *[partial(fit_head, name) for name in targets])
         return cls.load(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TermClassifier":
         names = files.children(spark, f"{folder}/heads")
-        vocabulary, *heads = run_together(
-            spark,
-            lambda: CountVectorizerModel.load(f"{folder}/vocabulary"),
-            *[partial(LogisticRegressionModel.load, f"{folder}/heads/{name}") for name in names],
-        )
-        return cls(vocabulary, dict(zip(map(unquote, names), heads)))
+        loads = [partial(LogisticRegressionModel.load, f"{folder}/heads/{name}") for name in names]
+        return cls(dict(zip(map(unquote, names), run_together(spark, *loads))))
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Replace `terms` by `probabilities`, a map from each target to the probabilities of its classes."""
-        scored = self.vocabulary.transform(rows.withColumn("terms", _padded_terms()))
+        scored = hashed(rows, next(iter(self.heads.values())).numFeatures)
         entries = []
         for index, (name, head) in enumerate(self.heads.items()):
             column = f"_head_{index}"
@@ -85,7 +81,3 @@ class TermClassifier:
             scored = head.transform(scored, only_probability)
             entries += [F.lit(name), vector_to_array(F.col(column))]
         return scored.select(*rows.drop("terms").columns, F.create_map(*entries).alias("probabilities"))
-
-
-def _padded_terms() -> Column:
-    return F.array_append("terms", EVERY_ROW).alias("terms")

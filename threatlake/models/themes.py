@@ -1,27 +1,34 @@
 """Unsupervised topics of news reports."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatlake.functions.text import or_empty, report_text
-from threatlake.models.terms import EVERY_ROW, VOCABULARY_SIZE, words
+from threatlake.models.terms import hashed, words
 from threatlake.scratch import as_table, checkpoint
 from threatlake.sources.tables import spread
 
 TERMS_PER_THEME = 5
+# Every word is hashed to one of so many dimensions; no word is ever left out.
+SLOTS = 1 << 16
+
+# A term that every report has, so that one without any word still has a direction.
+_EVERY_REPORT = "*"
 
 # The weight of a word that is never part of a headline, relative to one that always is.
 _BODY_WORD_WEIGHT = 0.1
 
 
-def discover(reports: DataFrame, themes: int = 10, seed: int = 0) -> DataFrame:
+def discover(reports: DataFrame, themes: int = 10, seed: int = 0, slots: int = SLOTS) -> DataFrame:
     """`(observation_id, theme, theme_terms)` for rows with a `title` and a `summary`.
 
-    The themes are k-means clusters, by cosine distance, of TF-IDF vectors over the `VOCABULARY_SIZE`
-    commonest words. Stock phrases recur as regularly as topics do, so a word also counts by how often
-    it makes it into the headline of a report that uses it.
+    The themes are k-means clusters, by cosine distance, of TF-IDF vectors over all words, hashed. Stock
+    phrases recur as regularly as topics do, so a word also counts by how often it makes it into the
+    headline of a report that uses it.
     """
     tokenized = as_table(
         spread(reports).select(
@@ -31,31 +38,28 @@ def discover(reports: DataFrame, themes: int = 10, seed: int = 0) -> DataFrame:
         )
     )
     total = tokenized.count()
-    weights = checkpoint(
+    weights = (
         tokenized.select("headline", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("reports"), F.expr("avg(int(array_contains(headline, term))) AS headlined"))
-        .orderBy(F.desc("reports"), "term")
-        .limit(VOCABULARY_SIZE)
         .withColumn("weight", F.log((total + 1) / F.col("reports")) * (_BODY_WORD_WEIGHT + F.sqrt("headlined")))
     )
-    assigned = _clustered(tokenized.drop("headline"), weights, themes, seed)
+    assigned = _clustered(tokenized, total, themes, seed, slots) if total else tokenized.withColumn("theme", F.lit(0))
     labels = F.broadcast(_typical_terms(assigned, weights))
     labelled = assigned.join(labels, "theme", "left")
     return labelled.select("observation_id", "theme", or_empty("theme_terms").alias("theme_terms"))
 
 
-def _clustered(tokenized: DataFrame, weights: DataFrame, themes: int, seed: int) -> DataFrame:
+def _clustered(tokenized: DataFrame, total: int, themes: int, seed: int, slots: int) -> DataFrame:
     """The rows are sorted so that the seeded choice of starting points does not depend on how they were read."""
-    vocabulary = dict(sorted(weights.select("term", "weight").collect()))
-    if not vocabulary:
-        return tokenized.withColumn("theme", F.lit(0))
-    # A text without any known word still needs a direction.
-    vocabulary[EVERY_ROW] = min(vocabulary.values()) / 1000
-    counter = CountVectorizerModel.from_vocabulary(list(vocabulary), "terms", "counts")
-    scaler = ElementwiseProduct(scalingVec=list(vocabulary.values()), inputCol="counts", outputCol="features")
-    padded = tokenized.orderBy("observation_id").withColumn("terms", F.array_append("terms", EVERY_ROW))
-    vectors = checkpoint(scaler.transform(counter.transform(padded)).drop("counts"))
+    padded = tokenized.withColumn("padded", F.array_append("terms", _EVERY_REPORT))
+    counted = hashed(hashed(padded, slots, "padded", "counts"), slots, "headline", "headlined")
+    sums = counted.agg(*[Summarizer.sum(F.col(vector)) for vector in ("counts", "headlined")]).first()
+    reports, headlined = np.maximum(sums[0].toArray(), 1), sums[1].toArray()
+    weights = np.log((total + 1) / reports) * (_BODY_WORD_WEIGHT + np.sqrt(headlined / reports))
+    scaler = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
+    scaled = scaler.transform(counted).select("observation_id", "terms", "features")
+    vectors = checkpoint(scaled.orderBy("observation_id"))
     kmeans = KMeans(k=themes, distanceMeasure="cosine", seed=seed, maxIter=20, tol=1e-3, predictionCol="theme")
     return checkpoint(kmeans.fit(vectors).transform(vectors).drop("features"))
 
