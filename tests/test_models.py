@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.support import JOBS, rows
 from threatlake.functions.text import report_text
-from threatlake.models import domain_verdicts, entities, severity, tagger
+from threatlake.models import domain_verdicts, entities, mentions, severity, tagger
 from threatlake.models.terms import TermClassifier
+from threatlake.scratch import as_table
 from threatlake.sources.tables import read_table
 from threatlake.store import Store
 
@@ -76,15 +77,52 @@ def test_themes_gather_reports_that_share_tags(spark, sample_dir):
     assert within >= 2 * across
 
 
-def test_families_missing_from_the_dictionary_are_recognized(spark, sample_dir):
-    store = Store(spark, sample_dir)
-    found = entities.mentions(store.observations)
-    families = {row.tag for row in entities.recognize(found, store.tags).where("kind = 'malware' AND known").collect()}
-    hidden = set(sorted(families)[::2])
-    guessed = entities.recognize(found, store.tags.where(~F.col("name").isin(*hidden)))
-    guessed = {row.tag for row in guessed.where("kind = 'malware' AND NOT known").collect()}
-    assert len(hidden) > 50
-    assert len(guessed & hidden) >= 0.95 * max(len(hidden), len(guessed))
+def test_names_of_each_kind_that_no_list_has_are_recognized(spark, sample_dir):
+    store, articles = Store(spark, sample_dir), read_table(spark, sample_dir, "report_bodies")
+    texts = as_table(mentions.sentences(store.observations, articles))
+    names = as_table(entities.dictionary(store.tags, read_table(spark, sample_dir, "entity_names")))
+    capitalized = as_table(mentions.of_capitalized_names(texts))
+    hidden = dict(rows(names.where("listed IS NOT NULL").join(capitalized, "tag", "left_semi"))[::2])
+    rest = as_table(names.where(~F.col("tag").isin(*hidden)))
+    found = entities.recognize(capitalized.unionByName(mentions.of_listed_names(texts, rest)), rest)
+    guessed = dict(rows(found.where("NOT known"), "tag", "kind"))
+    people = {row.tag for row in capitalized.where("trail = 'wrote up the first'").collect()}
+    places = {row.tag for row in capitalized.where("lead = 'victims are based in'").collect()}
+
+    assert len(people) > 20 and len(places) > 20
+    for kind in ("malware", "actor", "product"):
+        wanted = {tag for tag in hidden if hidden[tag] == kind}
+        claimed = {tag for tag in hidden.keys() | people | places if guessed.get(tag) == kind}
+        assert len(wanted) > 20 and len(wanted & claimed) >= 0.95 * len(claimed), (kind, claimed - wanted)
+        assert len(wanted & claimed) >= (0.95 if kind == "malware" else 0.9) * len(wanted), (kind, wanted - claimed)
+
+
+def test_known_names_are_found_in_any_case_and_typed_only_on_evidence(lake):
+    for name in ("lazarus", "fancy bear", "emotet", "njrat", "bear"):
+        lake.tag(name)
+    lake.observation("news", title="New Emotet Wave Hits Banks", summary="It is attributed to Lazarus.")
+    lake.observation("news", summary="A campaign linked to Fancy Bear dropped emotet and njRAT")
+    lake.add("report_bodies", observation_id=lake.observation("news"), body="<b>FANCY\nBEAR</b>'s \"Emotet-based\" kit")
+    assert rows(lake.run("threat_entity_extraction"), "observation_id", "tag", "kind") == [
+        (1, "emotet", "malware"),
+        (1, "lazarus", "actor"),
+        (2, "emotet", "malware"),
+        (2, "fancy bear", "actor"),
+        (2, "njrat", "unknown"),
+        (3, "emotet", "malware"),
+        (3, "fancy bear", "actor"),
+    ]
+
+
+def test_the_rarest_of_very_many_terms_still_decides(lake):
+    lake.source("news", "rss")
+    common = " ".join(f"w{number}" for number in range(70_000))
+    cases = [(common, ["low"])] * 6 + [("zyxlock zyxcrypt", ["critical"]), ("zyxtypo zyxfont", ["low"])] * 4
+    for number, (summary, tags) in enumerate(cases):
+        for source in ("news", "nvd_cve"):
+            lake.observation(source, tags, title="", summary=summary, content_hash=f"f{source}{number}")
+    assert all(label == predicted for label, predicted in rows(lake.run("severity_classifier"), "label", "predicted"))
+    assert {("zyxcrypt, zyxlock",), ("zyxfont, zyxtypo",)} < set(rows(lake.run("report_themes"), "theme_terms"))
 
 
 def test_entities_of_each_kind_are_proposed(lake):

@@ -1,106 +1,139 @@
-"""Named entities in report texts, typed as malware, actor or product, without a fixed list of names.
+"""Named entities in report texts, typed as malware, actor or product, without a complete list of names.
 
-A few names are certain: the tag dictionary has them, or a cue such as a version number gives them
-away. The phrases that introduce those names are then learned from the corpus, and any other name that
-such a phrase introduces is taken to be of the same kind. Learning runs on distinct names and phrases,
-so it does not grow with the number of mentions.
+A few names are of a certain kind: the analysts' list says so, or a cue such as a version number gives them
+away. The phrases around those names are then learned from the corpus, and any other name in such a phrase is
+taken to be of the same kind. Learning runs on distinct names and phrases, so it does not grow with the number
+of mentions. Finally all the names are looked for everywhere, in any case and in headlines too.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatlake.functions.text import report_text
+from threatlake.models import mentions
 from threatlake.operators.skew import salted_join
-from threatlake.scratch import as_table, checkpoint
-from threatlake.sources.tables import spread
+from threatlake.scratch import as_table
 from threatlake.store import Store
-from threatlake.vocabulary import KEYWORDS, SEVERITIES, VERDICTS
+from threatlake.vocabulary import KEYWORDS, SEVERITIES, SUBDOMAIN_TAG, VERDICTS
 
-# Words that end the name of a group of attackers, and words that follow the name of a malware family.
-_COLLECTIVES = "group|crew|gang|team|circle|collective|syndicate"
-_MALWARE_NOUNS = "malware|ransomware|trojan|botnet|backdoor|loader|stealer|wiper|worm|rootkit|implant"
+UNKNOWN = "unknown"
+MIN_CERTAIN_NAMES = 2
+# Of all names in a phrase, and of the certain ones among them, so many must be of one kind for it to tell that kind.
+MIN_CONFIDENCE = 0.25
+MIN_AGREEMENT = 0.9
+# A phrase with fewer names says too little to overrule the shorter phrase in it.
+MIN_NAMES_TO_OVERRULE = 5
 
-# A run of capitalized words, the one or two words that lead up to it in mid-sentence, and what follows it.
-_WORD = r"\p{Lu}[\p{L}\p{N}]++(?![-./_][\p{L}\p{N}]|\[\.\])"
-_MENTION = (
-    r"(?<![\p{L}\p{N}./_\]-])((?:\p{L}++ )??\p{Ll}++ )?"
-    rf"({_WORD}(?: {_WORD})*+(?: (?:{_COLLECTIVES})\b)?)"
-    rf"(?=( \(CVE-| (?:before |through |version |v)?\d+\.\d+(?:\.\d+)?(?![.\d]*\d)| (?:{_MALWARE_NOUNS})\b)?)"
-)
+_NO_NAMES = (*KEYWORDS, *SEVERITIES, *VERDICTS, SUBDOMAIN_TAG)
 
+# Cues that settle the kind of any name: how groups are named, a version or vulnerability, and nouns for malware.
 _KIND_BY_CUE = rf"""
-    CASE WHEN tag RLIKE r' ({_COLLECTIVES})$|^(apt|fin|ta|unc)\d+$' THEN 'actor'
-         WHEN cue RLIKE r'^ \(CVE|\d' THEN 'product'
-         WHEN cue != '' AND lead != '' THEN 'malware' END
+    CASE WHEN tag RLIKE r' ({mentions.COLLECTIVES})$|^(apt|fin|ta|unc)-?\d+$' THEN 'actor'
+         WHEN trail RLIKE r'^\( cve -|^(before |through |version |v)?\d+\.\d+(\.\d+)?( |$)' THEN 'product'
+         WHEN (known OR lead != '')
+              AND trail RLIKE r'^(malware|ransomware|trojan|botnet|backdoor|loader|stealer|wiper|worm|rootkit)( |$)'
+              THEN 'malware' END
+"""
+# Wordings that also introduce people and places, and so only tell what kind of threat a name in the dictionary is.
+_KIND_BY_HINT = r"""
+    CASE WHEN lead RLIKE r'\b((attributed|linked|tied) to|(operated|run|claimed) by|members of)( the)?$' THEN 'actor'
+         WHEN lead RLIKE r'\b(dropped( by)?|drops|infected with|(variants?|samples?) of|samples resemble)$'
+              THEN 'malware' END
 """
-
-MIN_CERTAIN_NAMES = 2
-MIN_CONFIDENCE = 0.25
 
 
-def propose_tags(store: Store) -> DataFrame:
-    """`(observation_id, tag, kind, confidence, known, linked)` for each entity that an observation names.
+def propose_tags(store: Store, bodies: DataFrame, listed: DataFrame) -> DataFrame:
+    """`(observation_id, tag, kind, confidence, known, linked)` for each entity in an observation or its article.
 
-    `known` says that the dictionary has the tag, and `linked` that the observation already carries it.
+    `known` says that the tags or the `listed` names have it, and `linked` that the observation already carries it.
     """
-    found = as_table(mentions(spread(store.observations)))
-    entities = as_table(recognize(found, store.tags))
-    linked = store.named_links().selectExpr("observation_id", "lower(tag) AS tag", "true AS linked").distinct()
+    texts, names = as_table(mentions.sentences(store.observations, bodies)), as_table(dictionary(store.tags, listed))
+    found = mentions.of_capitalized_names(texts).unionByName(mentions.of_listed_names(texts, names))
+    entities = as_table(recognize(found, names))
+    linked = store.named_links().select("observation_id", mentions.spelling(mentions.tokens("tag")).alias("tag"))
     return (
-        found.select("observation_id", "tag")
+        mentions.of_listed_names(texts, entities)
+        .select("observation_id", "tag")
         .distinct()
         .join(entities, "tag")
-        .join(linked, ["observation_id", "tag"], "left")
+        .join(linked.distinct().withColumn("linked", F.lit(True)), ["observation_id", "tag"], "left")
         .fillna(False, ["linked"])
     )
 
 
-def mentions(observations: DataFrame) -> DataFrame:
-    """`(observation_id, tag, lead, cue)` for each name, lower-cased, with the words before it and a cue after it."""
-    texts = observations.select(F.col("id").alias("observation_id"), report_text(separator="\n").alias("text"))
-    marked = F.regexp_replace(F.replace("text", F.lit("\t"), F.lit(" ")), _MENTION, "\t$1\t$2\t$3\t")
-    parts = F.explode(F.regexp_extract_all(marked, F.lit(r"\t([^\t]*\t[^\t]*\t[^\t]*)\t"), 1))
+def dictionary(tags: DataFrame, listed: DataFrame) -> DataFrame:
+    """`(tag, listed)`: the spelling of each known name, with its kind if the analysts' list `(name, kind)` has it."""
     return (
-        texts.select("observation_id", parts.alias("parts"))
-        .withColumn("parts", F.split("parts", "\t"))
-        .selectExpr("observation_id", "lower(parts[1]) AS tag", "lower(rtrim(parts[0])) AS lead", "parts[2] AS cue")
+        listed.select("name", "kind")
+        .union(tags.selectExpr("name", "NULL"))
+        .groupBy(mentions.spelling(mentions.tokens("name")).alias("tag"))
+        .agg(F.mode("kind", deterministic=True).alias("listed"))
+        .where(F.col("tag").rlike(r"\p{L}") & ~F.col("tag").isin(*_NO_NAMES))
     )
 
 
-def recognize(found: DataFrame, tags: DataFrame) -> DataFrame:
-    """`(tag, kind, confidence, known)` for those names of `mentions` that are entities."""
-    dictionary = tags.selectExpr("lower(name) AS tag", "true AS known").distinct()
-    usages = checkpoint(
-        found.where(~F.col("tag").isin(*KEYWORDS, *SEVERITIES, *VERDICTS))
-        .select("tag", "lead", "cue")
+def recognize(found: DataFrame, names: DataFrame) -> DataFrame:
+    """`(tag, kind, confidence, known)` for the mentioned names that are entities.
+
+    A name of the `dictionary` whose kind nothing tells is `UNKNOWN`, with the confidence 0.
+    """
+    usages = as_table(
+        found.where(~F.col("tag").isin(*_NO_NAMES))
+        .select("tag", "lead", "trail")
         .distinct()
-        .withColumn("cued", F.expr(_KIND_BY_CUE))
-    )
-    names = checkpoint(
-        usages.groupBy("tag")
-        .agg(F.mode("cued", deterministic=True).alias("cued"), F.bool_or(F.col("lead") != "").alias("proper"))
-        .join(dictionary, "tag", "left")
+        .join(names.withColumn("known", F.lit(True)), "tag", "left")
         .fillna(False, ["known"])
-        # Beyond the plain keywords, an uncued name in a threat-tag dictionary is taken to be a malware family.
-        .selectExpr("tag", "known", "coalesce(cued, if(known AND proper, 'malware', NULL)) AS certain")
     )
-    introductions = checkpoint(usages.where("lead != ''").select("tag", "lead").distinct().join(names, "tag"))
+    cued, hinted = (F.mode(F.expr(rule), deterministic=True) for rule in (_KIND_BY_CUE, _KIND_BY_HINT))
+    certain = F.coalesce("listed", cued, F.when(F.col("known"), hinted))
+    judged = as_table(usages.groupBy("tag", "known", "listed").agg(certain.alias("certain")))
+    return (
+        judged.join(_inferred(usages.join(judged.select("tag", "certain"), "tag")), "tag", "left")
+        .selectExpr(
+            "tag",
+            f"coalesce(certain, best.kind, if(known, '{UNKNOWN}', NULL)) AS kind",
+            "nvl2(certain, 1D, ifnull(best.confidence, 0D)) AS confidence",
+            "known",
+        )
+        .where("kind IS NOT NULL")
+    )
+
+
+def _inferred(usages: DataFrame) -> DataFrame:
+    """`(tag, best)`: the kind and confidence that the most telling phrase gives each name that is not certain.
+
+    Each side of a mention is a phrase, and so are its two nearest tokens. The longer one decides if it is common
+    enough: "intrusion is attributed to" introduces actors, and "quote is attributed to" does not.
+    """
+    sides = """inline(array(
+        struct(lead || ' _' AS side, substring_index(lead, ' ', -2) || ' _' AS near),
+        struct('_ ' || trail AS side, '_ ' || substring_index(trail, ' ', 2) AS near)
+    ))"""
+    settings = as_table(
+        usages.selectExpr("tag", "certain", sides)
+        .selectExpr("tag", "certain", "side", "explode(array(side, near)) AS phrase")
+        .where(F.col("phrase").rlike(r"\p{L}"))
+        .distinct()
+    )
+    telling = (
+        f"top.count >= greatest({MIN_CERTAIN_NAMES}, {MIN_CONFIDENCE} * (names + 1), {MIN_AGREEMENT} * certain_names)"
+    )
     phrases = (
-        introductions.groupBy("lead", "certain")
-        .count()
-        .groupBy("lead")
+        settings.groupBy("phrase", "certain")
+        .agg(F.count_distinct("tag").alias("count"), F.count("*").alias("rows"))
+        .groupBy("phrase")
         .agg(
+            F.sum("rows").alias("rows"),
             F.sum("count").alias("names"),
-            F.expr("max(struct(count, certain)) FILTER (WHERE certain IS NOT NULL)").alias("top"),
+            F.expr("sum(count) FILTER (WHERE certain IS NOT NULL) AS certain_names"),
+            F.expr("max(struct(count, certain)) FILTER (WHERE certain IS NOT NULL) AS top"),
         )
-        .where(f"top.count >= {MIN_CERTAIN_NAMES}")
-        .selectExpr("lead", "names", "top.count / (names + 1) AS confidence", "top.certain AS kind")
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
+        .selectExpr("*", f"if({telling}, (top.count / (names + 1) AS confidence, top.certain AS kind), NULL) AS tells")
     )
-    inferred = (
-        salted_join(introductions.where("certain IS NULL"), phrases, "lead", size="names")
-        .groupBy("tag", "known")
-        .agg(F.max(F.struct("confidence", "kind")).alias("best"))
-        .select("tag", "best.kind", "best.confidence", "known")
+    say = f"if(names >= {MIN_NAMES_TO_OVERRULE}, length(phrase), -length(phrase))"
+    return (
+        salted_join(settings.where("certain IS NULL"), phrases, "phrase", size="rows")
+        .groupBy("tag", "side")
+        .agg(F.expr(f"max_by(tells, {say}) AS tells"))
+        .groupBy("tag")
+        .agg(F.max("tells").alias("best"))
     )
-    return inferred.union(names.where("certain IS NOT NULL").selectExpr("tag", "certain", "1D", "known"))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlake.models import domain_verdicts, entities, evaluation, severity, tagger, themes
+from threatlake.schemas import SIDE_TABLES
 from threatlake.scratch import checkpoint, work_folder
-from threatlake.sources.tables import read_table, table_path
+from threatlake.sources.tables import read_or_empty, read_table, table_path
 from threatlake.store import Store
 
 
@@ -50,5 +51,9 @@ def report_themes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threat_entity_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag suggestions from the names in each observation's text, typed as `malware`, `actor` or `product`."""
-    return entities.propose_tags(Store(spark, data_dir))
+    """Tag suggestions from the names in each observation's texts, typed as `malware`, `actor`, `product` or `unknown`.
+
+    The folder's `report_bodies` are read too, and its `entity_names` add to the known names, if it has these tables.
+    """
+    beside = {name: read_or_empty(spark, schema, table_path(data_dir, name)) for name, schema in SIDE_TABLES.items()}
+    return entities.propose_tags(Store(spark, data_dir), beside["report_bodies"], beside["entity_names"])

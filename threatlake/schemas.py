@@ -79,4 +79,10 @@ LANDED_TABLES = {
     "documents": _struct(doc_id=_ID, text=_TEXT, lang=_TEXT),
 }
 
-TABLES = STORE_TABLES | LANDED_TABLES
+# What analysts may keep beside the store: their list of names, and the full articles behind news reports.
+SIDE_TABLES = {
+    "entity_names": _struct(entity_id=_ID, kind=_TEXT, name=_TEXT),
+    "report_bodies": _struct(observation_id=_ID, body=_TEXT),
+}
+
+TABLES = STORE_TABLES | LANDED_TABLES | SIDE_TABLES

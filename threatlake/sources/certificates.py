@@ -8,13 +8,12 @@ from threatlake.functions.hostnames import domain_of, hostnames, is_hostname, is
 from threatlake.functions.json_text import objects_in, whole_array
 from threatlake.functions.text import fill
 from threatlake.sources.collector import Collector, item
-from threatlake.vocabulary import CERTIFICATE_SEARCH
+from threatlake.vocabulary import CERTIFICATE_SEARCH, SUBDOMAIN_TAG
 
-# The wording, link and tag of a subdomain record.
+# The wording and link of a subdomain record.
 TITLE = "Subdomain via certificate transparency: %s"
 URL = "https://crt.sh/?q=%s"
 SUMMARY = "Observed in a public CA certificate for %s, found via crt.sh."
-TAG = "subdomain"
 
 
 def hosts_found(body: Column, domain: Column) -> Column:
@@ -35,7 +34,7 @@ def parse_search(body: Column, domain: Column) -> Column:
             url=fill(URL, host),
             summary=fill(SUMMARY, domain),
             external_id=host,
-            tags=F.array(F.lit(TAG)),
+            tags=F.array(F.lit(SUBDOMAIN_TAG)),
         )
 
     return F.transform(hosts_found(body, domain), as_item)

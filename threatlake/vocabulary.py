@@ -15,8 +15,9 @@ SEVERITIES = ("low", "medium", "high", "critical")
 LOOKUP_VERDICTS = ("malicious", "suspicious", "harmless")
 VERDICTS = (*LOOKUP_VERDICTS, "undetected")
 
-# The tag that marks an observation as a vulnerability entry.
+# The tags that mark an observation as a vulnerability entry, and as a host found on a certificate.
 CVE_TAG = "cve"
+SUBDOMAIN_TAG = "subdomain"
 
 # Threat keywords searched for in report texts, in the order in which they are listed as tags.
 KEYWORDS = (
