@@ -12,6 +12,7 @@ from threatlake.operators import components, ordered, skew
 from threatlake.operators.distances import nearest_seeds
 from threatlake.operators.memberships import shared
 from threatlake.operators.neighbourhoods import pools, propagate
+from threatlake.scratch import as_table
 
 
 @pytest.fixture(autouse=True)
@@ -151,3 +152,12 @@ def test_huge_overlapping_groups_are_not_expanded_into_pairs(spark):
     table = spark.range(30_000).selectExpr(f"explode(array_compact({groups})) AS group", "string(id) AS node")
     members, readers = pools(shared(table))
     assert members.count() + readers.count() < 10 * 30_000
+
+
+def test_pools_grow_in_proportion_when_members_of_huge_groups_are_in_wide_ones_too(spark):
+    def pool_rows(nodes: int) -> int:
+        groups = f"array(if(3 * id < 2 * {nodes}, -1, NULL), if(3 * id >= {nodes}, -2, NULL), id % {nodes // 9})"
+        table = spark.range(nodes).selectExpr(f"explode(array_compact({groups})) AS group", "string(id) AS node")
+        return sum(part.count() for part in pools(as_table(shared(table))))
+
+    assert pool_rows(5400) < 2.1 * pool_rows(2700) < 10 * 5400

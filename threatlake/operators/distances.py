@@ -2,17 +2,19 @@
 
 import itertools
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatlake.operators.memberships import components, shared
-from threatlake.operators.skew import joiner
+from threatlake.operators.skew import joiner, splittable
 from threatlake.scratch import as_table, checkpoint
 
 # Executors get this module's functions along with the task, so the package need not be installed on them.
@@ -31,7 +33,7 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame, per_task: int = MEMB
     the core of a large one, so what is left of it is split again, each time after twice as many hops.
     """
     present = memberships.select("node").distinct().join(seeds.select("node").distinct(), "node")
-    frontier = checkpoint(present.selectExpr("node", "0 AS hops", "node AS seed"))
+    frontier = as_table(present.selectExpr("node", "0 AS hops", "node AS seed"))
     found = [frontier]
     for doubling in itertools.count():
         in_small, large = _split(memberships, frontier, per_task)
@@ -40,10 +42,10 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame, per_task: int = MEMB
             break
         hops = HOPS_BEFORE_SPLITTING << doubling
         levels = list(itertools.islice(_levels(large, frontier), hops))
-        found += levels
+        found += [_one_scan(levels)] if levels else []
         if len(levels) < hops:
             break
-        memberships = as_table(large.join(reduce(DataFrame.union, [frontier, *levels[:-1]]), "node", "left_anti"))
+        memberships = as_table(large.join(_one_scan([frontier, *levels[:-1]]), "node", "left_anti"))
         frontier = levels[-1]
     return reduce(DataFrame.unionByName, found)
 
@@ -72,7 +74,7 @@ def _levels(memberships: DataFrame, frontier: DataFrame) -> Iterator[DataFrame]:
     by_node, by_group = joiner(memberships, "node"), joiner(memberships, "group")
     seen = frontier
     while True:
-        groups = as_table(by_node(frontier).groupBy("group").agg(*nearest))
+        groups = splittable(by_node(frontier).groupBy("group").agg(*nearest))
         members = by_group(groups).groupBy("node").agg(*nearest)
         level = as_table(members.join(seen, "node", "left_anti").withColumn("hops", F.col("hops") + 1))
         if level.isEmpty():
@@ -81,21 +83,43 @@ def _levels(memberships: DataFrame, frontier: DataFrame) -> Iterator[DataFrame]:
         seen, frontier = frontier.union(level), level
 
 
+def _one_scan(tables: list[DataFrame]) -> DataFrame:
+    """The union of scratch tables as a single scan, so that the plan does not grow with their number."""
+    paths = [unquote(file) for table in tables for file in table.inputFiles()]
+    return tables[0].sparkSession.read.schema(tables[0].schema).parquet(*paths)
+
+
 def _search_in_task(links: pa.Table) -> pa.Table:
-    groups_of, members_of, frontier = defaultdict(list), defaultdict(list), {}
-    for group, node, hops, seed in zip(*(links[name].to_pylist() for name in ("group", "node", "hops", "seed"))):
-        groups_of[node].append(group)
-        members_of[group].append(node)
-        if seed is not None:
-            frontier[node] = (node, hops, seed)
-
-    # The queue starts in seed order and keeps it, so the first to reach a node brings the smallest seed.
-    queue = sorted(frontier.values(), key=lambda start: start[2])
-    reached = set(frontier)
-    for node, hops, seed in queue:
-        for group in groups_of[node]:
-            fresh = [member for member in members_of.pop(group, ()) if member not in reached]
-            reached.update(fresh)
-            queue.extend((member, hops + 1, seed) for member in fresh)
-    columns = pa.struct([("node", pa.string()), ("hops", pa.int32()), ("seed", pa.string())])
-    return pa.Table.from_struct_array(pa.array(queue[len(frontier) :], columns))
+    """A breadth-first search of whole components that takes all nodes of a level at once."""
+    nodes, groups = (links[name].combine_chunks().dictionary_encode() for name in ("node", "group"))
+    node, group = nodes.indices.to_numpy(), groups.indices.to_numpy()
+    starts = links.append_column("number", nodes.indices).drop_null().sort_by("seed")
+    frontier, origin = np.unique(starts["number"].to_numpy(), return_index=True)
+    to_groups, to_members = _Step(node, group), _Step(group, node)
+    to_members.reached[frontier] = True
+
+    levels = []
+    while len(frontier):
+        frontier, origin = to_members(*to_groups(frontier, origin))
+        levels.append((frontier, origin, np.full(len(frontier), len(levels) + 1, np.int32)))
+    reached, origin, further = map(np.concatenate, zip(*levels))
+    start = starts.take(origin)
+    hops = pc.add(start["hops"], further)
+    return pa.table({"node": nodes.dictionary.take(reached), "hops": hops, "seed": start["seed"]})
+
+
+class _Step:
+    """Follows memberships one way to what was not reached before, which gets the least origin that leads to it."""
+
+    def __init__(self, sources: np.ndarray, targets: np.ndarray):
+        self.targets, self.counts = targets[np.argsort(sources)], np.bincount(sources)
+        self.ends, self.reached = np.cumsum(self.counts), np.zeros(targets.max() + 1, bool)
+
+    def __call__(self, frontier: np.ndarray, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(origin)
+        counts = self.counts[frontier[order]]
+        places = np.repeat(self.ends[frontier[order]] - np.cumsum(counts), counts) + np.arange(counts.sum())
+        targets, first = np.unique(self.targets[places], return_index=True)
+        fresh = ~self.reached[targets]
+        self.reached[targets] = True
+        return targets[fresh], np.repeat(origin[order], counts)[first[fresh]]

@@ -4,10 +4,12 @@ Adding up group totals would count a neighbour once per shared group, and listin
 in the size of a group. So each neighbourhood is tiled with disjoint *pools* of nodes, whose totals are
 computed once and shared:
 
-* A node's *anchor*, the largest wide group that it is in, is one pool.
-* Nodes that are in exactly the same wide groups form a *kind*. The kinds that a node meets in its other
-  wide groups, and not in its anchor, are pools.
+* A node's wide groups are taken from the largest down, and each adds a *layer*: those of its members that are in
+  none of the groups before it. All nodes whose lists of groups begin alike share these layers. So a huge group has
+  as many layers as there are ways to be in even larger ones, however many small groups its members are in.
 * The remaining neighbours come from narrow groups, a bounded number per membership, and are pools of one.
+
+Nodes that are in exactly the same wide groups form a *kind*, and the layers are worked out on kinds.
 """
 
 from functools import reduce
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatlake.operators.memberships import shared
+from threatlake.operators.ordered import total_before
 from threatlake.operators.skew import joiner
 from threatlake.scratch import as_table
 from threatlake.session import run_together
@@ -62,48 +65,49 @@ def pools(links: DataFrame, narrow_group: int = NARROW_GROUP) -> tuple[DataFrame
 
     Members are `(node, pool)`. Readers are `(node, pool, sign)`, the sign saying whether to add or subtract.
     """
-    wide = links.where(F.col("size") > narrow_group)
-    # A 128-bit, order-free hash of a node's wide groups, which a hub has too many of to collect.
-    fingerprint = F.concat_ws(":", *[F.bit_xor(F.xxhash64(F.lit(half), "group")) for half in (0, 1)])
-    widest = F.max_by("group", F.struct("size", "group"))
-    kinds = as_table(wide.groupBy("node").agg(fingerprint.alias("kind"), widest.alias("anchor")))
-    kind_groups = as_table(wide.join(kinds, "node").select("kind", "anchor", "group").distinct())
-    in_anchor = kind_groups.selectExpr("kind AS other_kind", "group AS anchor")
-    beyond_anchor = as_table(
-        kind_groups.where("group != anchor")
-        .join(kind_groups.selectExpr("kind AS other_kind", "group"), "group")
-        .select("kind", "anchor", "other_kind")
-        .distinct()
-        .join(in_anchor, ["other_kind", "anchor"], "left_anti")
-    )
+    # A set of groups is named by the sum of their 80-bit codes, since a hub has too many groups to collect them.
+    low, high = (F.shiftrightunsigned(F.xxhash64(F.lit(half), "group"), 24).cast("decimal(13, 0)") for half in (0, 1))
+    code, place = (high * 2**40 + low + 1).cast("decimal(25, 0)"), F.struct((-F.col("size")).alias("rank"), "group")
+    wide = links.where(F.col("size") > narrow_group).select("node", "group", place.alias("place"), code.alias("code"))
+    kinds = as_table(wide.groupBy("node").agg(F.expr("struct(count(*) AS groups, sum(code) AS code) AS kind")))
+    layered = total_before(wide, ["node"], ["place"], F.col("code"), "earlier").join(kinds, "node")
+    steps = as_table(layered.selectExpr("node", "kind", "group", "place", "'layer ' || (earlier + code) AS pool"))
+    kind_groups = as_table(steps.select("kind", "group", "place").distinct())
 
+    layers = steps.groupBy("pool", "group").agg(F.min("kind").alias("own"))
+    in_layer_groups = as_table(joiner(kind_groups, "group")(layers))
     narrow = links.where(F.col("size") <= narrow_group)
     close = as_table(
         narrow.join(narrow.selectExpr("group", "node AS other"), "group")
         .where("node != other")
         .select("node", "other")
         .distinct()
-        .join(kinds, "node", "left")
-        .join(kinds.selectExpr("node AS other", "kind AS other_kind"), "other", "left")
-    )
-    both_in_wide_groups = F.col("kind").isNotNull() & F.col("other_kind").isNotNull()
-    singles = (
-        close.where(both_in_wide_groups)
-        .join(in_anchor, ["other_kind", "anchor"], "left_anti")
-        .join(beyond_anchor, ["kind", "other_kind"], "left_anti")
-        .unionByName(close.where(~both_in_wide_groups))
+        .join(kinds.toDF("node", "own"), "node", "left")
+        .join(kinds.toDF("other", "kind"), "other", "left")
     )
+    both_in_wide_groups = F.col("own").isNotNull() & F.col("kind").isNotNull()
+    pair, maybe_in_layers = ["own", "kind"], close.where(both_in_wide_groups)
+    meetings = _first_meetings(in_layer_groups.select(pair).union(maybe_in_layers.select(pair)), kind_groups)
+    in_layers = in_layer_groups.join(meetings, [*pair, "place"]).join(kinds, "kind")
+    singles = maybe_in_layers.join(meetings, pair, "left_anti").unionByName(close.where(~both_in_wide_groups))
 
-    members = [
-        links.selectExpr("node", "'node ' || node AS pool").distinct(),
-        kinds.selectExpr("node", "'kind ' || kind"),
-        wide.selectExpr("node", "'group ' || group"),
-    ]
+    members = [links.selectExpr("node", "'node ' || node AS pool").distinct(), in_layers.select("node", "pool")]
     readers = [
         singles.selectExpr("node", "'node ' || other AS pool", "1 AS sign"),
-        kinds.join(beyond_anchor, "kind").selectExpr("node", "'kind ' || other_kind", "1"),
-        kinds.selectExpr("node", "'group ' || anchor", "1"),
-        # A node is in its own anchor but is not its own neighbour.
+        steps.selectExpr("node", "pool", "1"),
+        # A node is in its own first layer but is not its own neighbour.
         kinds.selectExpr("node", "'node ' || node", "-1"),
     ]
     return reduce(DataFrame.union, members), reduce(DataFrame.union, readers)
+
+
+def _first_meetings(pairs: DataFrame, kind_groups: DataFrame) -> DataFrame:
+    """`(own, kind, place)`: the first wide group that two kinds share, sought among those of the one with fewer."""
+    return as_table(
+        pairs.distinct()
+        .selectExpr("*", "least(own, kind) AS fewer", "greatest(own, kind) AS more")
+        .join(kind_groups.withColumnRenamed("kind", "fewer"), "fewer")
+        .join(kind_groups.withColumnRenamed("kind", "more"), ["more", "group"], "left_semi")
+        .groupBy("own", "kind")
+        .agg(F.min("place").alias("place"))
+    )
