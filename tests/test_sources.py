@@ -1,6 +1,7 @@
 """Each source on small responses. The malformed ones are made up for the tests."""
 
 import json
+from decimal import Decimal
 
 import pytest
 
@@ -101,6 +102,27 @@ def test_salvage_keeps_the_items_closed_before_the_first_error(lake):
     assert rows(lake.run("feed_salvage")) == [(1, 0, "A", "l", "l"), (2, 0, "", None, "g")]
 
 
+def test_health_records_and_salvage_agree_on_what_is_well_formed(lake):
+    declared = bodies.feed("<title>&co; &amp; sons</title>").replace("<rss", '<!DOCTYPE rss [<!ENTITY co "Acme">]><rss')
+    lake.payload("sans_isc", declared)
+    lake.payload("sans_isc", declared[:-3])
+    for illegal in ("\ufffe", "&#xFFFE;", "&#1;", "]]>", "&co;"):
+        lake.payload("sans_isc", bodies.feed("<title>Before</title>", f"<title>{illegal}</title>"))
+    assert rows(lake.run("payload_health").where("outcome != 'malformed'"), "payload_id", "outcome") == [(1, "ok")]
+    assert rows(lake.run("rss_records"), "title") == [("Acme & sons",)]
+    salvaged = [(2, "Acme & sons"), *((payload_id, "Before") for payload_id in range(3, 8))]
+    assert rows(lake.run("feed_salvage"), "payload_id", "title") == salvaged
+
+
+def test_kept_json_has_exact_numbers_and_a_stray_description_spoils_no_other(lake):
+    entry = r"""{"id": "CVE-2026-0001", "descriptions": ["stray", {"lang": "en", "value": "Up to: 1e999 \" times"}],
+        "numbers": [1e999, -0.12345678901234567890123, 2.5E-400, 9.8, 123456789012345678901234567890], "last": 1E5}"""
+    lake.payload("nvd_cve", f'{{"total": 1e0, "vulnerabilities": [{{"cve": {entry}}}]}}')
+    [(summary, raw_json)] = rows(lake.run("cve_records"), "summary", "raw_json")
+    assert summary == 'Up to: 1e999 " times'
+    assert json.loads(raw_json, parse_float=Decimal) == json.loads(entry, parse_float=Decimal)
+
+
 def test_vulnerabilities_keep_their_positions_and_unknown_fields(lake):
     texts = [{"lang": "es", "value": "Fallo"}, {"lang": "en", "value": "First"}, {"lang": "en", "value": "Second"}]
     full = bodies.vulnerability("CVE-2026-0001", "HIGH", descriptions=texts, published="2026-07-01", extra=[1.5, None])

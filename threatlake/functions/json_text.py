@@ -1,5 +1,7 @@
 """Strict reading of JSON held in a text column."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,11 @@ from threatlake.functions.text import strip
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A decimal with an exponent or with more digits than a double is sure to keep, and all JSON up to the next one.
+_LONG_NUMBER = r"-?(?:[0-9.]++[eE][-+]?[0-9]++|(?=[0-9]++\.)[0-9.]{17,}+)"
+_UP_TO_LONG_NUMBER = rf'''\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!{_LONG_NUMBER})[0-9.-]++)*+)({_LONG_NUMBER})'''
+_MAY_HAVE_LONG_NUMBER = rf"[:,\[]\s*+{_LONG_NUMBER}"
+
 
 def whole_object(text: Column) -> Column:
     """The stripped text if all of it is one JSON object, else null."""
@@ -34,6 +41,22 @@ def objects_in(text: Column, fields: str, member: str | None = None) -> Column:
     return F.when(text.isNotNull(), F.coalesce(elements(f"struct<{fields}>"), one_by_one, F.array()))
 
 
+def with_exact_numbers(text: Column, parts: Callable[[Column], Column]) -> Column:
+    """`parts(text)`, an array of JSON texts cut from valid JSON, with every number at its exact value.
+
+    `from_json` passes decimals through a double. The rare ones that this would change travel as strings,
+    marked by the text's own hash, and are turned back afterwards.
+    """
+    marker = F.concat(F.xxhash64(text).cast("string"), F.lit(" "))
+    quoted = F.regexp_replace(text, F.lit(_UP_TO_LONG_NUMBER), F.concat(F.lit('$1"'), marker, F.lit('$2"')))
+    quotation = F.concat(F.lit('"'), marker, F.lit('([^"]+)"'))
+
+    def unquoted(form: Column) -> Column:
+        return F.transform(bind(quoted, parts), lambda part: F.regexp_replace(part, form, "$1"))
+
+    return F.when(text.rlike(_MAY_HAVE_LONG_NUMBER), bind(quotation, unquoted)).otherwise(parts(text))
+
+
 def _whole_value(text: Column, opening: str, closing: str) -> Column:
     """`from_json` keeps the start of a cut-off text and ignores whatever follows the first value.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threatlake.analytics import domains
 from threatlake.functions.tagging import tag_text
-from threatlake.scratch import checkpoint, work_folder
+from threatlake.scratch import work_folder
 from threatlake.sources import certificates, cve, listing, payloads, reputation, rss, watchlist
 from threatlake.sources.collector import Collector
 from threatlake.sources.tables import read_table, table_path
@@ -53,8 +53,8 @@ def all_records(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 def limit_per_payload(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """What a run capped at `limit` items per feed or listing page would take, in document order."""
     routine = [collector.limited_to(limit) for collector in (rss.COLLECTOR, listing.COLLECTOR)]
-    records = payloads.records(payloads.parse(_responses(spark, data_dir), routine))
-    return records.select("payload_id", "item_pos", "source_name", "title", "url")
+    records = payloads.records(payloads.parse(read_table(spark, data_dir, "payloads"), routine))
+    return records.select("payload_id", "item_pos", "source_name", "title", "url").distinct()
 
 
 def payload_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,11 +95,7 @@ def domain_scope_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _records(spark: SparkSession, data_dir: str, work_dir: str | None, *collectors: Collector) -> DataFrame:
     watched = read_watchlist(spark, data_dir) if any(each.watched_only for each in collectors) else None
-    parsed = checkpoint(payloads.parse(_responses(spark, data_dir), collectors, watched))
+    parsed = payloads.parsed_once(read_table(spark, data_dir, "payloads"), collectors, watched)
     report = table_path(work_folder(spark, work_dir, "failures"), "failed_responses")
     append_missing(payloads.failures(parsed), report, ["payload_id"])
     return payloads.records(parsed).withColumn("tags", tag_text("tags"))
-
-
-def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payloads.without_copies(read_table(spark, data_dir, "payloads"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ class Collector:
     `parse(body, request_key)` gives a response's items in document order, as an array of `item`
     structs, or null if the body is unusable. `is_usable(body)` tells the same without building them.
     Responses with a skipped status are neither read nor errors. A source that is `watched_only` looks
-    domains up, and only its lookups of watched domains give items.
+    domains up, and only its lookups of watched domains give items. Of the `format`s, HTML is read in
+    Python, as is the rare XML body with a document type.
     """
 
     name: str
@@ -26,6 +28,7 @@ class Collector:
     url: str
     parse: Callable[[Column, Column], Column]
     is_usable: Callable[[Column], Column]
+    format: Literal["json", "xml", "html"] = "json"
     unusable_outcome: str = "malformed"
     skipped_statuses: tuple[int, ...] = ()
     watched_only: bool = False

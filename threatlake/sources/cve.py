@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlake.functions.expressions import bind
-from threatlake.functions.json_text import objects_in, whole_object
+from threatlake.functions.json_text import objects_in, whole_object, with_exact_numbers
 from threatlake.functions.text import first_non_empty, or_empty
 from threatlake.sources.collector import Collector, answers, item
 from threatlake.sources.tables import spread
@@ -16,9 +16,10 @@ DETAIL_URL = "https://nvd.nist.gov/vuln/detail/"
 
 _RATINGS = "array<struct<cvssData struct<baseScore double, baseSeverity string>, baseSeverity string>>"
 _METRICS_FIELD = f"metrics struct<{', '.join(f'{name} {_RATINGS}' for name in METRICS)}>"
+_DESCRIPTION = "lang string, value string"
 CVE_SCHEMA = (
     "id string, published string, lastModified string, vulnStatus string, references array<string>, "
-    f"descriptions array<struct<lang string, value string>>, {_METRICS_FIELD}"
+    f"descriptions array<struct<{_DESCRIPTION}>>, {_METRICS_FIELD}"
 )
 
 
@@ -27,8 +28,11 @@ def cve_objects(body: Column, fields: str | None = None) -> Column:
 
     They come as structs of the given `fields`, or else as JSON text with all their fields.
     """
-    element = f"cve struct<{fields}>" if fields else "cve string"
-    return bind(whole_object(body), lambda text: objects_in(text, element, "vulnerabilities")["cve"])
+
+    def objects(text: Column) -> Column:
+        return objects_in(text, f"cve struct<{fields}>" if fields else "cve string", "vulnerabilities")["cve"]
+
+    return bind(whole_object(body), objects if fields else lambda text: with_exact_numbers(text, objects))
 
 
 def preferred_metric(cve: Column) -> Column:
@@ -49,8 +53,10 @@ def severity(cve: Column) -> Column:
     )
 
 
-def english_description(cve: Column) -> Column:
-    english = F.filter(cve["descriptions"], lambda description: description["lang"] == "en")
+def english_description(cve: Column, raw: Column) -> Column:
+    """If a stray element spoiled the parsed list of descriptions, they are read one by one from the `raw` JSON."""
+    descriptions = F.coalesce(cve["descriptions"], objects_in(raw, _DESCRIPTION, "descriptions"))
+    english = F.filter(descriptions, lambda description: description["lang"] == "en")
     return or_empty(F.get(english, 0)["value"])
 
 
@@ -73,7 +79,7 @@ def _as_item(cve: Column, raw: Column) -> Column:
     entry = item(
         title=cve_id,
         url=F.concat(F.lit(DETAIL_URL), cve_id),
-        summary=english_description(cve),
+        summary=english_description(cve, raw),
         published_at=cve["published"],
         external_id=cve_id,
         raw_json=raw,

@@ -29,6 +29,7 @@ def listing_collector(name: str, url: str, href_pattern: str) -> Collector:
         url,
         parse=lambda html, page_url: parse_listing(html, page_url, href_pattern),
         is_usable=lambda html: has_entry_link(html, href_pattern),
+        format="html",
         unusable_outcome="no_entries",
     )
 

@@ -3,6 +3,7 @@
 A response can land more than once. Rows with one `payload_id` are such copies and count once.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import lru_cache, reduce
 
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 from threatlake.functions.expressions import with_computed
 from threatlake.functions.text import first_non_empty, non_empty, or_empty, strip
 from threatlake.functions.times import whole_seconds
+from threatlake.operators.skew import splittable
+from threatlake.scratch import as_table
 from threatlake.sources import certificates, cve, listing, reputation, rss
 from threatlake.sources.collector import ANSWERED, Collector, answers
 from threatlake.sources.tables import spread
 from threatlake.sources.watchlist import distinct_domains
-from threatlake.sources.xml_prefix import items_before_error
+from threatlake.sources.xml_reading import items_before_error, without_document_type
 from threatlake.vocabulary import NEWS_FEED
 
 BUILT_IN = (rss.COLLECTOR, cve.COLLECTOR, listing.COLLECTOR, reputation.COLLECTOR, certificates.COLLECTOR)
@@ -28,11 +31,17 @@ _RESPONSE = ("payload_id", "run_id", "source_name", "fetched_at")
 def health(payloads: DataFrame, collectors: Sequence[Collector] = BUILT_IN) -> DataFrame:
     """The `outcome` of each response and whether it `failed`. A valid response without items is fine.
 
-    All sources share one scan, and copies are dropped after the check, so that no body is shuffled.
+    Copies are dropped after the check, so that no body is shuffled.
     """
-    usable = _by_source(collectors, lambda collector, body: collector.is_usable(body))
-    outcomes = spread(payloads).select(*_RESPONSE, _outcome(collectors, usable)).distinct()
-    return outcomes.withColumn("failed", F.expr(FAILED))
+
+    def judged(responses: DataFrame, readers: Sequence[Collector]) -> DataFrame:
+        usable = _by_source(readers, lambda collector, body: collector.is_usable(body)) if readers else F.lit(True)
+        return _readable(responses, readers).select(*_RESPONSE, _outcome(readers, usable))
+
+    in_python = [each for each in collectors if each.format == "html"]
+    in_jvm, is_page = [each for each in collectors if each not in in_python], _is_from(in_python).eqNullSafe(True)
+    outcomes = judged(payloads.where(~is_page), in_jvm).union(judged(payloads.where(is_page), in_python))
+    return outcomes.distinct().withColumn("failed", F.expr(FAILED))
 
 
 def status_summary(payloads: DataFrame, collectors: Sequence[Collector] = BUILT_IN) -> DataFrame:
@@ -50,18 +59,32 @@ def parse(
     """Each row of these collectors' sources, copies included, with its `outcome` and its `items`.
 
     Given a watchlist, lookups of other domains keep their outcome but lose their items. Only the
-    sources that look domains up take part in that join.
+    sources that look domains up take part in that join, and only those that need Python go there.
     """
-    restricted = [each for each in collectors if each.watched_only and watchlist is not None]
-    unrestricted = [each for each in collectors if each not in restricted]
-    parts = [_parse_all(payloads, unrestricted)] if unrestricted else []
-    if restricted:
-        watched = distinct_domains(watchlist).selectExpr("domain AS request_key", "true AS watched")
-        lookups = _parse_all(payloads, restricted).join(watched, "request_key", "left")
-        parts.append(lookups.withColumn("items", F.when(F.col("watched"), F.col("items"))).drop("watched"))
+    alike = defaultdict(list)
+    for collector in collectors:
+        alike[collector.watched_only and watchlist is not None, collector.format == "html"].append(collector)
+    parts = []
+    for (restricted, _), readers in alike.items():
+        part = _parse_all(payloads, readers)
+        if restricted:
+            watched = distinct_domains(watchlist).selectExpr("domain AS request_key", "true AS watched")
+            lookups = part.join(watched, "request_key", "left")
+            part = lookups.withColumn("items", F.when(F.col("watched"), F.col("items"))).drop("watched")
+        parts.append(part)
     return reduce(DataFrame.unionByName, parts)
 
 
+def parsed_once(
+    payloads: DataFrame, collectors: Sequence[Collector] = BUILT_IN, watchlist: DataFrame | None = None
+) -> DataFrame:
+    """`parse` without the copies. These few are picked out by their ids alone, so no body is sorted or shuffled."""
+    parsed = as_table(parse(payloads, collectors, watchlist).withColumn("row", F.monotonically_increasing_id()))
+    copied = parsed.groupBy("payload_id").agg(F.min("row").alias("first"), F.count("*").alias("rows")).where("rows > 1")
+    marked = parsed.join(splittable(copied), "payload_id", "left")
+    return marked.where("first IS NULL OR first = row").drop("row", "first", "rows")
+
+
 def records(parsed: DataFrame) -> DataFrame:
     """One record per item of parsed responses."""
     return (
@@ -99,8 +122,22 @@ def salvage_feeds(payloads: DataFrame, source: str = NEWS_FEED) -> DataFrame:
     )
 
 
+def _is_from(collectors: Sequence[Collector]) -> Column:
+    return F.col("source_name").isin([each.name for each in collectors])
+
+
+def _readable(payloads: DataFrame, collectors: Sequence[Collector]) -> DataFrame:
+    """The responses, shared out for parsing. XML with a document type takes a detour that fills in its entities."""
+    xml = [each for each in collectors if each.format == "xml"]
+    if not xml:
+        return spread(payloads)
+    has_type = _is_from(xml) & F.col("body").contains("<!DOCTYPE")
+    expanded = payloads.where(has_type).withColumn("body", without_document_type(F.col("body")))
+    return spread(payloads.where(~has_type.eqNullSafe(True))).union(expanded)
+
+
 def _parse_all(payloads: DataFrame, collectors: Sequence[Collector]) -> DataFrame:
-    own = spread(payloads.where(F.col("source_name").isin([each.name for each in collectors])))
+    own = _readable(payloads.where(_is_from(collectors)), collectors)
     items, outcome = _parser(tuple(collectors), payloads.sparkSession.sparkContext.applicationId)
     return with_computed(own, "items", items).select(*_RESPONSE, "request_key", outcome, "items")
 

@@ -26,11 +26,12 @@ _DOCTYPE = r"<!DOCTYPE\s[^\[>]*+(?:\[.*?\]\s*)?>"
 _MISC = r"(?:\s++|(?><!--.*?--)>|(?><\?(?!xml[\s?])[A-Za-z_][\w.:-]*+(?:\s.*?)??\?>))*+"
 _PROLOG = rf"(?s)\A﻿?(?:{_DECLARATION})?{_MISC}(?:{_DOCTYPE}{_MISC})?<rss[\s>]"
 _EPILOG = rf"(?s)</rss\s*>{_MISC}\z"
+_ILLEGAL_CHARACTER = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
 
 
 def feed_collector(name: str, url: str, keywords: Sequence[str] = KEYWORDS) -> Collector:
     """A collector for any RSS 2.0 feed."""
-    return Collector(name, "rss", url, lambda body, _: parse_feed(body, keywords), is_feed)
+    return Collector(name, "rss", url, lambda body, _: parse_feed(body, keywords), is_feed, format="xml")
 
 
 def is_feed(body: Column) -> Column:
@@ -47,7 +48,8 @@ def parse_feed(body: Column, keywords: Sequence[str] = KEYWORDS) -> Column:
 def _entries(body: Column, item_schema: str) -> Column:
     """`from_xml` ignores the root's name and stops at its end, so the root is parsed inside a wrapper element."""
     opening = F.regexp_substr(body, F.lit(_PROLOG))
-    root = F.when(body.rlike(_EPILOG), F.substr(body, F.length(opening) - len("<rss")))
+    plausible = body.rlike(_EPILOG) & ~body.rlike(_ILLEGAL_CHARACTER)
+    root = F.when(plausible, F.substr(body, F.length(opening) - len("<rss")))
     schema = f"rss array<struct<channel array<struct<item array<struct<{item_schema}>>>>>>, _broken string"
 
     def of_all_channels(document: Column) -> Column:

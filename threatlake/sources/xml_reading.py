@@ -1,7 +1,9 @@
-"""Reading a feed up to its first XML error; `from_xml` gives all of a document or nothing."""
+"""The two things that `from_xml` cannot do: read a feed up to its first error, and honour a document type."""
 
 import sys
+from collections.abc import Callable
 from xml.parsers import expat
+from xml.sax.saxutils import escape
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -26,6 +28,46 @@ def items_before_error(body: Column) -> Column:
     return items_in_bodies(body)
 
 
+def without_document_type(body: Column) -> Column:
+    """The same elements and texts with declared entities filled in; null if the body is not well-formed.
+
+    Nothing external is fetched, and entities that blow up are refused by the parser.
+    """
+
+    @F.arrow_udf("string")
+    def expand_entities(bodies: pa.Array) -> pa.Array:
+        return pa.array(map(_expanded, bodies.fill_null("").to_pylist()), pa.string())
+
+    return expand_entities(body)
+
+
+def _read(body: str, start: Callable, end: Callable, text: Callable) -> bool:
+    """Report the tags and texts up to the first error, and tell whether there was none.
+
+    A reference to an external entity counts as an error, since what it stands for is never read.
+    """
+    parser = expat.ParserCreate()
+    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, text
+    parser.ExternalEntityRefHandler = lambda *_: False
+    parser.buffer_text = True
+    try:
+        parser.Parse(body, True)
+    except expat.ExpatError:
+        return False
+    return True
+
+
+def _expanded(body: str) -> str | None:
+    parts = []
+    well_formed = _read(
+        body,
+        start=lambda tag, _attributes: parts.append(f"<{tag}>"),
+        end=lambda tag: parts.append(f"</{tag}>"),
+        text=lambda text: parts.append(escape(text, {"\r": "&#13;"})),
+    )
+    return "".join(parts) if well_formed else None
+
+
 def _closed_items(body: str) -> list[dict]:
     path, text, fields, items = [], [], {}, []
 
@@ -42,10 +84,4 @@ def _closed_items(body: str) -> list[dict]:
         if path == _ITEM_PATH and tag in _FIELDS:
             fields.setdefault(tag, "".join(text))
 
-    parser = expat.ParserCreate()
-    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, text.append
-    try:
-        parser.Parse(body, True)
-    except expat.ExpatError:
-        return items
-    return []
+    return [] if _read(body, start, end, text.append) else items
