@@ -6,11 +6,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
+from tests import bodies
 from tests.support import JOBS, configured, rows
 from threatlake import files, scratch
 from threatlake.__main__ import main
 from threatlake.sources.tables import read_table, spread
-from threatlake.sources.watchlist import under_watched_domains
+from threatlake.sources.watchlist import read_watchlist, under_watched_domains
+from threatlake.store import Store
+from threatlake.streaming.alerts import CertificateWatch
+from threatlake.streaming.ingest import PayloadIngest
+
+ONLY_DIMENSIONS_ARE_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "10k"}
 
 
 @pytest.fixture
@@ -52,13 +58,43 @@ def test_repeats_are_dropped_before_the_shuffle(spark, sample_dir, plan_of):
 @pytest.mark.parametrize("limit", [100, 1_000_000])
 def test_only_a_batch_of_checked_size_is_broadcast_to_a_large_store(spark, sample_dir, plan_of, monkeypatch, limit):
     expected = rows(JOBS["unseen_records"](spark, sample_dir))
-    monkeypatch.setattr("threatlake.store.tables.LARGE_STORE_BYTES", 0)
-    monkeypatch.setattr("threatlake.store.tables.MAX_BROADCAST_RECORDS", limit)
-    unseen = JOBS["unseen_records"](spark, sample_dir)
+    monkeypatch.setattr("threatlake.operators.history.MAX_BROADCAST_KEYS", limit)
+    with configured(spark, ONLY_DIMENSIONS_ARE_SMALL):
+        unseen = JOBS["unseen_records"](spark, sample_dir)
     assert ("xxhash64" in plan_of(unseen)) == (limit > 100)
     assert rows(unseen) == expected
 
 
+def rows_shuffled_by(spark, action) -> int:
+    """From the task metrics that the session keeps in its own process."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def test_a_small_batch_shuffles_none_of_a_long_history(spark, lake, tmp_path):
+    history = spark.range(1, 50_001).selectExpr("id", "concat('h', id, '.shop.test') AS host")
+    lake.watch("shop.test")
+    lake.certificate("h1.shop.test", "new.shop.test")
+    lake.payload("crtsh_subdomains", bodies.certificates("h1.shop.test", "new.shop.test"), request_key="shop.test")
+    source_id, folder = lake.source("crtsh_subdomains"), lake.write()
+    store, watched = Store(spark, f"{tmp_path}/store", folder), read_watchlist(spark, folder)
+    watch, ingest = CertificateWatch(store, watched, f"{tmp_path}/watch"), PayloadIngest(store, watched)
+    identity = "sha2('crtsh_subdomains|' || host, 256) AS content_hash"
+    stored = ("id", f"{source_id}L AS source_id", "host AS external_id", identity)
+    history.selectExpr(*stored).write.parquet(f"{store.path}/observations.parquet")
+    history.selectExpr("'shop.test' AS domain", "'old-' || host AS host").write.parquet(watch.output)
+
+    with configured(spark, ONLY_DIMENSIONS_ARE_SMALL):
+        assert 0 < rows_shuffled_by(spark, lambda: watch.process(read_table(spark, folder, "cert_entries"), 0)) < 500
+        assert 0 < rows_shuffled_by(spark, lambda: ingest.process(read_table(spark, folder, "payloads"), 0)) < 500
+    assert watch.result().count() == store.observations.count() == 50_001
+
+
 def test_a_hot_domain_is_split_when_the_watchlist_is_too_large_to_broadcast(spark, plan_of):
     hosts = spark.range(0, 60_000, 1, 8).selectExpr("concat(md5(string(id)), '.hot.test') AS host")
     watchlist = spark.range(100).selectExpr("if(id = 0, 'hot.test', string(id)) AS domain")

@@ -11,6 +11,7 @@ from threatlake.functions.times import month_number, utc_day, year_month
 from threatlake.scratch import checkpoint
 from threatlake.sources.tables import spread
 from threatlake.store import Store
+from threatlake.store.lease import sole_writer
 from threatlake.store.writer import add_links
 from threatlake.vocabulary import KEYWORDS
 from threatlake.warehouse.star import relation
@@ -75,8 +76,9 @@ def backfill(store: Store, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
     matches = spread(store.observations).select(
         F.col("id").alias("observation_id"), F.explode(keyword_tags(report_text(), keywords)).alias("tag")
     )
-    missing = checkpoint(matches.join(store.named_links(keywords), ["observation_id", "tag"], "left_anti"))
-    add_links(store, missing)
+    with sole_writer(store):
+        missing = checkpoint(matches.join(store.named_links(keywords), ["observation_id", "tag"], "left_anti"))
+        add_links(store, missing)
     return missing
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threatlake import files
+from threatlake.operators.history import sifted
 from threatlake.operators.skew import first_per_key
 from threatlake.session import run_together
 from threatlake.sources.tables import read_or_empty, table_path
@@ -24,7 +25,7 @@ def write_tables(results: Mapping[str, DataFrame], folder: str) -> dict[str, Dat
 
 def append_missing(rows: DataFrame, path: str, key: Sequence[str]) -> None:
     """Append the rows whose key the table lacks, so that a replayed or half-written batch doubles nothing."""
-    present = read_or_empty(rows.sparkSession, rows.select(*key).schema, path)
+    present = sifted(read_or_empty(rows.sparkSession, rows.select(*key).schema, path), rows, key)
     rows.join(present, list(key), "left_anti").select(*rows.columns).write.mode("append").parquet(path)
 
 
@@ -46,13 +47,16 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._live_revisions())
 
-    def read(self) -> DataFrame:
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """The current rows. Given a batch as `around`, those of keys that it lacks may be left out."""
         folders = self._live_revisions()
-        if len(folders) <= 1:
-            return read_or_empty(self.spark, self.schema, *folders)
+        if not folders:
+            return read_or_empty(self.spark, self.schema)
         reader = self.spark.read.schema(f"{self.schema}, revision bigint").option("basePath", self.path)
         history = reader.parquet(*folders)
-        return first_per_key(history, self.key, [F.desc("revision")]).drop("revision")
+        if around is not None:
+            history = sifted(history, around, self.key)
+        return (first_per_key(history, self.key, [F.desc("revision")]) if folders[1:] else history).drop("revision")
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""

@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 
 from threatlake import files
 from threatlake.functions.tagging import level_number
+from threatlake.operators.history import sifted
 from threatlake.operators.skew import first_per_key
 from threatlake.schemas import STORE_TABLES
 from threatlake.scratch import work_folder
 from threatlake.sources.tables import read_or_empty, table_path
 
-LARGE_STORE_BYTES = 1 << 30
-MAX_BROADCAST_RECORDS = 5_000_000
-
 
 @dataclass(frozen=True)
 class Store:
@@ -23,7 +21,8 @@ class Store:
 
     With a `base`, this is a working copy of the store in that folder: it reads the rows of both and
     writes only under `path`, so making one copies no data. Every read lists the files anew and so
-    sees all finished appends. A store takes one writer at a time, and none while a copy of it is written to.
+    sees all finished appends. A second writer is refused (`store.lease`). A store must not be written to
+    while a copy of it is.
     """
 
     spark: SparkSession
@@ -54,10 +53,10 @@ class Store:
         rows.selectExpr(*columns).write.mode("append").parquet(table_path(self.path, name))
 
     def create_tables(self) -> None:
-        """Write an empty table for each one that does not exist under `path` yet."""
-        for name, schema in STORE_TABLES.items():
-            if not files.exists(self.spark, table_path(self.path, name)):
-                self.append(name, read_or_empty(self.spark, schema))
+        """Make an empty folder for each table that does not exist under `path` yet."""
+        for path in (table_path(self.path, name) for name in STORE_TABLES):
+            if not files.exists(self.spark, path):
+                files.make_folder(self.spark, path)
 
     @property
     def sources(self) -> DataFrame:
@@ -78,15 +77,9 @@ class Store:
     def unseen(self, records: DataFrame, order: Sequence[str]) -> DataFrame:
         """Of records with a `content_hash`, the first in `order` for each item that is not stored.
 
-        Only the store's hash column is read. A routine batch is tiny beside a large store, whose hashes
-        are then sifted against the batch's where they lie, instead of all being shuffled for the join.
+        Only the store's hash column is read, and for a routine batch none of it is shuffled.
         """
-        stored = self.observations.select("content_hash")
-        store_bytes = sum(files.size(self.spark, path) for path in self.locations("observations"))
-        if store_bytes >= LARGE_STORE_BYTES and records.count() <= MAX_BROADCAST_RECORDS:
-            fingerprint = F.xxhash64("content_hash")
-            wanted = F.broadcast(records.select(fingerprint.alias("wanted")).distinct())
-            stored = stored.join(wanted, fingerprint == F.col("wanted"), "left_semi")
+        stored = sifted(self.observations.select("content_hash"), records, ["content_hash"])
         return first_per_key(records, ["content_hash"], order).join(stored, "content_hash", "left_anti")
 
     def sourced_observations(self) -> DataFrame:

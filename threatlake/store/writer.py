@@ -1,7 +1,8 @@
 """Appends that keep the store's rules: unique names, hashes and ids, and no observation without its links.
 
 Parquet enforces none of these, so each append first leaves out what is already there. That also
-makes every function here safe to run again after a failure at any point.
+makes every function here safe to run again after a failure at any point. `appending` keeps other
+writers out by itself; callers of the other functions hold `lease.sole_writer`.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,6 +19,7 @@ from threatlake.operators.skew import first_per_key, splittable
 from threatlake.schemas import ITEM
 from threatlake.scratch import checkpoint
 from threatlake.session import run_together
+from threatlake.store.lease import sole_writer
 from threatlake.store.tables import Store
 
 # The type of a source that delivered records without ever declaring itself.
@@ -71,29 +73,31 @@ def appending(
 ) -> Iterator[DataFrame]:
     """Store the `Store.unseen` of these records with their tags, and yield the rows added.
 
-    Ids ascend in `order`, with gaps. The sources of `starts` are registered as declared there, and any
-    other new source as `UNDECLARED`.
+    Ids ascend from load to load, and in `order` within each of its files, with gaps. The sources of
+    `starts` are registered as declared there, and any other new source as `UNDECLARED`.
 
     The numbered rows are written to a load folder first and go from there into the tables, links before
     observations, so a reader never sees an observation without its tags. The load stays open until the
     `with` block ends. A load that an earlier call left open is finished first and its rows are yielded
     too, so whatever the block derives from them, such as run statistics, is the same after a crash.
     """
-    spark, interrupted = store.spark, _open_loads(store.spark, store.path)
-    for folder in interrupted:
-        _publish(store, spark.read.schema(_LOAD).parquet(folder), starts, resuming=True)
+    spark = store.spark
+    with sole_writer(store):
+        interrupted = _open_loads(spark, store.path)
+        for folder in interrupted:
+            _publish(store, spark.read.schema(_LOAD).parquet(folder), starts, resuming=True)
 
-    load = files.OwnedFolder(spark, f"{store.path}/_loads", "load")
-    numbered = store.unseen(records, order).orderBy(*order).withColumn("id", _fresh_id(store, "observations"))
-    numbered.select(*_LOAD.names).write.parquet(load.path)
-    files.touch(spark, f"{load.path}/_WRITTEN")
-    _publish(store, spark.read.schema(_LOAD).parquet(load.path), starts, resuming=False)
+        load = files.OwnedFolder(spark, f"{store.path}/_loads", "load")
+        unseen = store.unseen(records, order).sortWithinPartitions(*order)
+        unseen.withColumn("id", _fresh_id(store, "observations")).select(*_LOAD.names).write.parquet(load.path)
+        files.touch(spark, f"{load.path}/_WRITTEN")
+        _publish(store, spark.read.schema(_LOAD).parquet(load.path), starts, resuming=False)
 
-    yield spark.read.schema(_LOAD).parquet(*interrupted, load.path)
+        yield spark.read.schema(_LOAD).parquet(*interrupted, load.path)
 
-    for folder in (*interrupted, load.path):
-        files.touch(spark, f"{folder}/_CLOSED")
-    load.remove()
+        for folder in (*interrupted, load.path):
+            files.touch(spark, f"{folder}/_CLOSED")
+        load.remove()
 
 
 def first_unsettled_id(store: Store) -> int | None:
@@ -142,7 +146,15 @@ def _append_with_ids(store: Store, table: str, rows: DataFrame) -> None:
 
 
 def _fresh_id(store: Store, table: str) -> Column:
-    """Ascending ids above every id that is in the table or still referred to."""
+    """Ascending ids above every id that is in the table or still referred to.
+
+    The highest id found is noted, and the next search looks only above it. Parquet statistics then skip all
+    but the rows added since, whoever added them.
+    """
+    spark, noted = store.spark, f"{store.path}/_highest_id/{table}"
     user, column = _ID_USES[table]
-    highest = store.table(table).select("id").union(store.table(user).select(column)).agg(F.max("id"))
-    return F.zeroifnull(highest.scalar()) + 1 + F.monotonically_increasing_id()
+    known = max(map(int, files.children(spark, noted)), default=0)
+    higher = store.table(table).select("id").union(store.table(user).select(column)).where(F.col("id") > known)
+    highest = higher.agg(F.max("id")).first()[0] or known
+    files.touch(spark, f"{noted}/{highest}")
+    return highest + 1 + F.monotonically_increasing_id()

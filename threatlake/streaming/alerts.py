@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from threatlake.analytics.domains import known_hosts
+from threatlake.operators.history import sifted
 from threatlake.operators.ordered import maximum_before
 from threatlake.operators.skew import first_per_key
 from threatlake.scratch import as_table, checkpoint, short_lived_tables
@@ -52,7 +53,7 @@ class VerdictAlerts(StreamJob):
         """Alerts are written before the state moves on, so a stop between the two loses none."""
         with short_lived_tables():
             arrivals = as_table(lookups(payloads))
-            known = self.latest.read().join(arrivals.select("domain").distinct(), "domain", "left_semi")
+            known = self.latest.read(around=arrivals).join(arrivals.select("domain").distinct(), "domain", "left_semi")
             accepted = checkpoint(accepted_lookups(arrivals, known))
         append_missing(accepted.where("verdict != previous_verdict"), self.output, ["payload_id"])
         self.latest.upsert(first_per_key(accepted, ["domain"], [F.desc("fetched_at")]))
@@ -73,8 +74,10 @@ class CertificateWatch(StreamJob):
         return entries.writeStream.foreachBatch(self.process)
 
     def process(self, entries: DataFrame, _batch_id: int) -> None:
-        watched = under_watched_domains(logged_hosts(entries).select("host").distinct(), self.watchlist)
-        append_missing(watched.join(known_hosts(self.store), "host", "left_anti"), self.output, ["domain", "host"])
+        with short_lived_tables():
+            watched = as_table(under_watched_domains(logged_hosts(entries).select("host").distinct(), self.watchlist))
+            stored = sifted(known_hosts(self.store).select("host"), watched, ["host"])
+            append_missing(as_table(watched.join(stored, "host", "left_anti")), self.output, ["domain", "host"])
 
     def result(self) -> DataFrame:
         return read_or_empty(self.spark, "domain string, host string", self.output)
