@@ -1,6 +1,6 @@
 """Ready-to-run jobs. Each takes a session and a data folder of Parquet tables, and returns a DataFrame.
 
-No job writes into the data folder on its own. One that writes takes a `work_dir`, by default a new
+No job writes rows into the data folder on its own. One that writes takes a `work_dir`, by default a new
 folder under `spark.checkpoint.dir`; running it again on the same `work_dir` continues from what is there.
 
 The `*_sql` modules state the same results in DuckDB SQL, as an independent check for the tests.

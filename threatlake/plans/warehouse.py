@@ -14,13 +14,10 @@ from threatlake.warehouse.trends import Trends
 def build_star_schema(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Make the six relations of the star schema available to SQL by name; the row count of each.
 
-    With a `work_dir`, they show the working copy there, including whatever is ingested into it later.
+    They show whatever is appended later, also to a store that is still empty: its missing tables are made as
+    empty folders. With a `work_dir`, they show the working copy there.
     """
-    store = Store(spark, data_dir)
-    if work_dir:
-        store = Store.working_copy(spark, data_dir, work_dir)
-        store.create_tables()
-    star.publish(store)
+    star.publish(Store.working_copy(spark, data_dir, work_dir or data_dir))
     return star.published_row_counts(spark)
 
 
@@ -55,9 +52,12 @@ def observations_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None, loads: int = 3) -> DataFrame:
-    """Bring the physical fact tables up to date in loads of about equal size; their rows per collection day."""
-    store = Store(spark, data_dir)
-    facts = FactTables(spark, work_folder(spark, work_dir, "facts"))
+    """Bring the physical fact tables up to date in loads of about equal size; their rows per collection day.
+
+    If the `work_dir` also holds a working copy of the store, the facts follow that.
+    """
+    store = Store.working_copy(spark, data_dir, work_dir)
+    facts = FactTables(spark, store.path)
     for through_id in cut_points(store.observations, "id", loads):
         facts.refresh(store, through_id)
     return facts.daily_totals()

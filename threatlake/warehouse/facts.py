@@ -2,11 +2,15 @@
 
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlake import files
+from threatlake.operators.history import sifted
+from threatlake.schemas import STORE_TABLES
+from threatlake.scratch import as_table, short_lived_tables
 from threatlake.session import run_together
 from threatlake.sources.tables import read_or_empty, table_path
 from threatlake.store import Store
@@ -19,6 +23,7 @@ _SCHEMAS = {
     "fact_observation_tags": f"{_SHARED}, tag_key bigint",
 }
 _KEYS = {"fact_observations": ["observation_key"], "fact_observation_tags": ["observation_key", "tag_key"]}
+_FILES = "path string, modificationTime timestamp, length bigint"
 
 
 @dataclass(frozen=True)
@@ -26,38 +31,40 @@ class FactTables:
     """Both facts under `path`, partitioned by `collected_month`.
 
     Loads follow the observation id and not the collection time, so a row that was inserted late still
-    reaches its old month. Links added to an observation after its load need a rebuild into a new folder.
+    reaches its old month. Links that are added to an observation after its load are found by the files
+    that they came in. No fact is ever rewritten: the new `tag_count` goes into a table of corrections.
     """
 
     spark: SparkSession
     path: str
 
     def table(self, name: str) -> DataFrame:
-        return read_or_empty(self.spark, f"{_SCHEMAS[name]}, collected_month date", table_path(self.path, name))
+        rows = self._stored(name)
+        if name == "fact_observations":
+            corrections = read_or_empty(self.spark, "observation_key bigint, links bigint", self._corrections)
+            latest = corrections.groupBy("observation_key").agg(F.max("links").alias("links"))
+            corrected = rows.join(latest, "observation_key", "left")
+            return corrected.withColumn("tag_count", F.greatest("tag_count", "links")).drop("links")
+        return rows
 
     def loaded_through(self) -> int | None:
         """The id up to which both tables are complete."""
         return max(map(int, files.children(self.spark, f"{self.path}/_loaded_through")), default=None)
 
     def refresh(self, store: Store, through_id: int | None = None) -> None:
-        """Take in the observations since the last complete load, up to `through_id` if given.
+        """Take in the links added to loaded observations, and the later observations up to `through_id` if given.
 
-        Rows that an interrupted refresh wrote are skipped. Both that check and the load filter on the id,
-        which lets Parquet statistics pass over everything older. An unfinished append is left for later.
+        Rows that an interrupted refresh wrote are skipped. An unfinished append is left for later.
         """
-        done = self.loaded_through()
-        newer = "true" if done is None else f"observation_key > {done}"
-        pending = store.observations.selectExpr("id AS observation_key").where(newer)
-        if through_id is not None:
-            pending = pending.where(F.col("observation_key") <= through_id)
-        if (unsettled := first_unsettled_id(store)) is not None:
-            pending = pending.where(F.col("observation_key") < unsettled)
-        last = pending.agg(F.max("observation_key")).first()[0]
-        if last is None:
-            return
-        in_load = f"{newer} AND observation_key <= {last}"
-        run_together(self.spark, *[partial(self._append, store, name, in_load) for name in _SCHEMAS])
-        files.touch(self.spark, f"{self.path}/_loaded_through/{last}")
+        with short_lived_tables():
+            link_files, done = as_table(self._unread_link_files(store)), self.loaded_through()
+            paths = [unquote(file.path) for file in link_files.toLocalIterator()]
+            if paths and done is not None:
+                links = self.spark.read.schema(STORE_TABLES["observation_tags"]).parquet(*paths)
+                self._relink(store, links.where(F.col("observation_id") <= done))
+            self._load(store, done, through_id)
+            if paths:
+                link_files.write.mode("append").parquet(self._read_link_files)
 
     def daily_totals(self) -> DataFrame:
         """Rows of both tables per collection day, and how many observations have no publish date."""
@@ -74,7 +81,56 @@ class FactTables:
             )
         )
 
-    def _append(self, store: Store, name: str, in_load: str) -> None:
-        missing = relation(store, name).where(in_load).join(self.table(name).where(in_load), _KEYS[name], "left_anti")
+    @property
+    def _corrections(self) -> str:
+        return table_path(self.path, "fact_tag_counts")
+
+    @property
+    def _read_link_files(self) -> str:
+        return table_path(self.path, "fact_link_files")
+
+    def _stored(self, name: str) -> DataFrame:
+        return read_or_empty(self.spark, f"{_SCHEMAS[name]}, collected_month date", table_path(self.path, name))
+
+    def _unread_link_files(self, store: Store) -> DataFrame:
+        """The files of the store's links that no refresh has taken in; none of them is opened."""
+        read, locations = read_or_empty(self.spark, _FILES, self._read_link_files), store.locations("observation_tags")
+        listed = self.spark.read.format("binaryFile").load(locations).select(*read.columns) if locations else read
+        return listed.join(read, read.columns, "left_anti")
+
+    def _relink(self, store: Store, links: DataFrame) -> None:
+        """Complete the links of these links' observations. Only their rows of any table are shuffled."""
+        affected = as_table(links.select("observation_id").distinct())
+        if affected.isEmpty():
+            return
+
+        def of_affected(table: DataFrame, key: str) -> DataFrame:
+            return sifted(table, affected.toDF(key), [key]).join(affected.toDF(key), key, "left_semi")
+
+        name = "fact_observation_tags"
+        observations, links = of_affected(store.observations, "id"), of_affected(store.links, "observation_id")
+        bridge = as_table(relation(store, name, observations=observations, observation_tags=links))
+        self._append(name, bridge, of_affected(self._stored(name), "observation_key"))
+        counts = bridge.groupBy("observation_key").agg(F.count("*").alias("links"))
+        counts.write.mode("append").parquet(self._corrections)
+
+    def _load(self, store: Store, done: int | None, through_id: int | None) -> None:
+        """All filters are on the id, which lets Parquet statistics pass over everything older."""
+        newer = "true" if done is None else f"observation_key > {done}"
+        pending = store.observations.selectExpr("id AS observation_key").where(newer)
+        if through_id is not None:
+            pending = pending.where(F.col("observation_key") <= through_id)
+        if (unsettled := first_unsettled_id(store)) is not None:
+            pending = pending.where(F.col("observation_key") < unsettled)
+        last = pending.agg(F.max("observation_key")).first()[0]
+        if last is None:
+            return
+        in_load = f"{newer} AND observation_key <= {last}"
+        loads = [(name, relation(store, name).where(in_load), self._stored(name).where(in_load)) for name in _SCHEMAS]
+        run_together(self.spark, *[partial(self._append, *load) for load in loads])
+        files.touch(self.spark, f"{self.path}/_loaded_through/{last}")
+
+    def _append(self, name: str, rows: DataFrame, present: DataFrame) -> None:
+        missing = rows.join(present, _KEYS[name], "left_anti")
         by_month = missing.withColumn("collected_month", F.trunc("collected_date_key", "month"))
         by_month.write.mode("append").partitionBy("collected_month").parquet(table_path(self.path, name))
