@@ -9,6 +9,7 @@ from tests.plain_python import EXPECTED
 from tests.support import JOBS, Lake, assert_same_rows, connect, statement_for
 
 EXACT = [name for name in JOBS if statement_for(name) or name in EXPECTED]
+PUBLISHING = ("build_star_schema", "bootstrap_warehouse")
 CASES = [(tables, name) for tables in ("sample", "odd") for name in EXACT] + [("empty", name) for name in JOBS]
 
 
@@ -22,7 +23,7 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected jobs, started side by side, because on tables this small each one mostly waits."""
 
     def run(tables: str, name: str) -> tuple[list[str], list]:
-        result = JOBS[name](spark.newSession() if name == "build_star_schema" else spark, folders[tables])
+        result = JOBS[name](spark.newSession() if name in PUBLISHING else spark, folders[tables])
         return result.columns, result.collect()
 
     selected = [test.callspec.params for test in request.session.items if test.module is request.module]

@@ -1,5 +1,7 @@
 """Deduplication, failure isolation, and the store's behaviour on reruns and crashes."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from threatlake.sources import listing, rss
 from threatlake.sources.custom import TableSource
 from threatlake.sources.tables import read_table
 from threatlake.sources.watchlist import read_watchlist
-from threatlake.store import Store
+from threatlake.store import Store, lease
 from threatlake.store.audit import audit
 from threatlake.store.derived import KeyedTable
 from threatlake.warehouse.facts import FactTables
@@ -221,3 +223,58 @@ def test_a_keyed_table_shows_the_latest_finished_row_of_each_key(spark, tmp_path
     assert not any("revision=1/" in file for file in table.read().inputFiles())
     table.replace(spark.range(1).withColumn("value", F.lit(0)))
     assert rows(table.read()) == [(0, 0)]
+
+
+def test_a_second_writer_is_refused_and_a_killed_one_is_not_waited_for(spark, lake, tmp_path):
+    lake.record()
+    work = tmp_path / "store"
+    with lease.sole_writer(Store(spark, str(work))):
+        for job in ("observation_append", "keyword_backfill"):
+            with pytest.raises(lease.StoreBusy, match="another job is writing"):
+                lake.run(job, work_dir=str(work))
+
+    (work / "_writers" / "writer-killed").mkdir()
+    (work / "_writers" / "writer-killed" / "claim").touch()
+    os.utime(work / "_writers" / "writer-killed" / "claim", (1, 1))
+    assert lake.run("observation_append", work_dir=str(work)).count() == 1
+
+
+def test_new_ids_pass_those_that_were_added_by_hand_since_the_last_load(spark, lake, tmp_path):
+    store = Store(spark, f"{tmp_path}/store", lake.write())
+    for by_hand in (50, 900):
+        store.append("observation_tags", spark.range(1).selectExpr(f"{by_hand} AS observation_id", "1 AS tag_id"))
+        lake.record()
+        lake.run("observation_append", work_dir=store.path)
+    assert rows(store.observations, "id") == [(51,), (901,)]
+
+
+def test_every_version_of_an_item_is_kept_with_what_changed(lake):
+    edits = [{}, {"tags": [None], "raw_json": "{}"}, {"url": "", "tags": [*"ba"]}, {"url": "", "tags": [*"aba"]}, {}]
+    for edit in [*edits, {"title": None}]:
+        lake.add("incoming_records", **lake.record(**{"external_id": "x", "title": "T"} | edit))
+    assert rows(lake.run("record_revisions"), "version", "record_id", "deliveries", "changed", "is_current") == [
+        (1, 1, 2, None, False),
+        (2, 3, 2, "url, tags", False),
+        (3, 5, 1, "url, tags", True),
+    ]
+
+
+def test_a_repair_moves_references_and_quarantines_the_rest(spark, lake, tmp_path):
+    lake.observation("gone", ["a"], source_id=9, content_hash="same")
+    lake.add("sources", **lake.tables["sources"][0] | {"id": 5})
+    lake.add("tags", id=4, name="a")
+    lake.observation("gone", ["a"], source_id=5, content_hash="same", title="Stays")
+    lake.observation("gone", ["b"], content_hash="same", title="Goes")
+    for tag_id in (4, 77, 77):
+        lake.add("observation_tags", observation_id=2, tag_id=tag_id)
+    work = f"{tmp_path}/repaired"
+    assert rows(lake.run("store_repair", work_dir=work)) == [
+        *[("observation_tags", key, "orphan", None) for key in ("1,1", "2,77", "3,5")],
+        ("observations", "1", "orphan", None),
+        ("observations", "3", "duplicate", 2),
+        ("sources", "5", "duplicate", 1),
+        ("tags", "4", "duplicate", 1),
+    ]
+    assert contents(Store(spark, work)) == [("gone", "Stays", "a")]
+    assert rows(spark.read.parquet(f"{work}/quarantine/observations.parquet"), "title") == [("Goes",), ("Item 1",)]
+    assert rows(JOBS["store_repair"](spark, work)) == []

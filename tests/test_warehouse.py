@@ -2,13 +2,18 @@
 
 from datetime import date, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import at, rows
+from tests import bodies
+from tests.support import JOBS, at, rows
 from threatlake import files
+from threatlake.schemas import STORE_TABLES
 from threatlake.store import Store
 from threatlake.warehouse import star
 from threatlake.warehouse.facts import FactTables
+from threatlake.warehouse.reconciliation import report_differences
 
 
 @pytest.fixture
@@ -84,9 +89,47 @@ def test_sql_on_the_published_star_gives_the_same_trend(spark, stocked):
     assert spark.table("observations").count() == 6
 
 
-def test_a_missing_store_publishes_as_empty(spark, tmp_path):
-    star.publish(Store(spark, str(tmp_path / "nothing")))
-    assert rows(star.published_row_counts(spark), "row_count") == [(0,)] * 6
+@pytest.mark.parametrize("in_place", [True, False])
+def test_a_missing_store_publishes_as_empty_and_then_shows_its_first_rows(spark, tmp_path, in_place):
+    data, work = tmp_path / "it's new", None if in_place else str(tmp_path / "work")
+    assert rows(JOBS["build_star_schema"](spark, str(data), work), "row_count") == [(0,)] * 6
+
+    # Another tool appends, and leaves columns out.
+    first = pa.table({"id": [1], "title": ["First"], "collected_at": [datetime(2026, 2, 1, 23, 30)]})
+    pq.write_table(first, f"{work or data}/observations.parquet/a.parquet")
+    facts = spark.table("fact_observations")
+    assert rows(facts, "title", "url", "collected_date_key", "tag_count") == [("First", None, date(2026, 2, 1), 0)]
+    assert spark.table("observations").schema == STORE_TABLES["observations"]
+
+
+def test_a_refresh_takes_in_links_that_were_added_to_loaded_observations(spark, stocked, tmp_path):
+    stocked.observation("sans_isc", ["scan"], title="Botnet scan for a backdoor")
+    work = f"{tmp_path}/my work"
+    facts = FactTables(spark, work)
+    for job in ("build_star_schema", "warehouse_refresh", "keyword_backfill"):
+        stocked.run(job, work_dir=work)
+    assert rows(report_differences(facts)) == [("fact_observation_tags", 7, 2), ("fact_observations", 7, 2)]
+
+    store = Store(spark, work, stocked.write())
+    for _ in range(2):
+        facts.refresh(store)
+    for name in ("fact_observations", "fact_observation_tags"):
+        view = star.relation(store, name)
+        assert rows(facts.table(name), *view.columns) == rows(view)
+
+
+def test_a_new_installation_ends_with_facts_that_agree_with_its_views(lake, tmp_path):
+    lake.observation("plugin", external_id="stored elsewhere")
+    for source in ("plugin", "sans_isc"):
+        lake.start(source)
+    lake.record(external_id="stored elsewhere", title="Botnet scan", tags=["scan"])
+    lake.record(title="Quiet day")
+    lake.payload("sans_isc", bodies.feed("<title>Phishing</title>"), fetched_at=at(days=1))
+    for backfilled in (1, 0):
+        assert rows(lake.run("bootstrap_warehouse", work_dir=f"{tmp_path}/new")) == [
+            ("plugin", date(2026, 2, 1), 2, 1, 2, 2, backfilled, 2, 2),
+            ("sans_isc", date(2026, 2, 2), 1, 1, 1, 1, 0, 1, 1),
+        ]
 
 
 def test_repeated_and_interrupted_refreshes_equal_a_rebuild(spark, stocked, tmp_path, monkeypatch):

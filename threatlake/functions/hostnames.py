@@ -8,6 +8,7 @@ from threatlake.functions.text import strip
 # Runs of letters and digits joined by single dots or by hyphens, with at least one dot. Every repetition is
 # possessive, so that a very long name can neither backtrack nor overflow the regex engine's stack.
 _HOSTNAME = r"(?=[a-z0-9-]*+\.)[a-z0-9]++(?:(?:-++|\.)[a-z0-9]++)*+"
+_OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _PADDING = r"[\p{IsWhite_Space}&&[^\n]]*+"
 
 
@@ -44,13 +45,23 @@ def suffixes(host: Column) -> Column:
     )
 
 
-def domains_in_prose(text: Column) -> Column:
-    """The distinct domains of the hosts that a text names, also defanged as in `example[.]com`.
-
-    The last label must be letters only, which rules out addresses and version numbers.
-    """
+def dotted_names(text: Column) -> Column:
+    """A text's distinct lower-cased runs of hostname characters with a dot, also defanged as in `example[.]com`."""
     plain = F.replace(text, F.lit("[.]"), F.lit("."))
     dotted_runs = F.regexp_extract_all(plain, F.lit(r"(?<![A-Za-z0-9.-])[A-Za-z0-9-]*+\.[A-Za-z0-9.-]++"), 0)
-    names = F.transform(dotted_runs, lambda run: F.lower(F.btrim(run, F.lit(".-"))))
-    hosts = F.filter(names, lambda name: is_hostname(name) & name.rlike(r"\.[a-z]{2,}+\z"))
-    return F.array_distinct(F.transform(hosts, lambda host: domain_of(host)))
+    return F.array_distinct(F.transform(dotted_runs, lambda run: F.lower(F.btrim(run, F.lit(".-")))))
+
+
+def is_prose_host(name: Column) -> Column:
+    """Whether a name is a hostname whose last label is letters only, which rules out addresses and version numbers."""
+    return is_hostname(name) & name.rlike(r"\.[a-z]{2,}+\z")
+
+
+def is_ipv4(name: Column) -> Column:
+    """Whether a name is four numbers from 0 to 255 without leading zeros."""
+    return name.rlike(rf"\A{_OCTET}(?:\.{_OCTET}){{3}}\z")
+
+
+def domains_in_prose(text: Column) -> Column:
+    """The distinct domains of the hosts that a text names."""
+    return F.array_distinct(F.transform(F.filter(dotted_names(text), is_prose_host), lambda host: domain_of(host)))

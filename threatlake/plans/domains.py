@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threatlake.analytics import domains, infrastructure, sketches, verdicts
+from threatlake.analytics import domains, indicators, infrastructure, sketches, verdicts
 from threatlake.scratch import work_folder
 from threatlake.sources.reputation import lookups
 from threatlake.sources.tables import read_table
@@ -44,6 +44,11 @@ def watchlist_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return domains.candidates(Store(spark, data_dir), read_watchlist(spark, data_dir))
 
 
+def indicator_export(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Publish, as CSV under `work_dir`, the hosts and addresses that malicious or suspicious observations name."""
+    return indicators.export(indicators.indicators(Store(spark, data_dir)), work_folder(spark, work_dir, "indicators"))
+
+
 def lookalike_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Possible typosquats: domains in the certificate log at edit distance 1 from a watched domain."""
     return domains.lookalikes(read_table(spark, data_dir, "cert_entries"), read_watchlist(spark, data_dir))

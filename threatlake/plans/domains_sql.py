@@ -87,6 +87,29 @@ WHERE regexp_full_match(host, '{HOSTNAME}') AND domain <> ''
 GROUP BY domain
 """
 
+INDICATOR_EXPORT = rf"""
+WITH {LINKED}, runs AS (
+    SELECT id, source_id, collected_at,
+           (SELECT min(tag) FROM linked WHERE linked.id = o.id AND tag IN ('malicious', 'suspicious')) AS flag,
+           unnest(regexp_extract_all(replace(concat(title, ' ', summary), '[.]', '.'), '[A-Za-z0-9.-]+')) AS run
+    FROM observations o
+), named AS (
+    SELECT DISTINCT * EXCLUDE (run), lower(trim(run, '.-')) AS indicator, string_split(indicator, '.') AS parts
+    FROM runs
+), typed AS (
+    SELECT *, CASE
+        WHEN regexp_full_match(indicator, '{HOSTNAME}') AND regexp_full_match(parts[-1], '[a-z][a-z]+') THEN 'host'
+        WHEN len(parts) = 4 AND list_has_all(range(256)::VARCHAR[], parts) THEN 'ipv4' END AS kind
+    FROM named
+)
+SELECT indicator, kind, min(flag) AS verdict, count(*) AS flagged, count(DISTINCT source_id) AS sources,
+       min(collected_at) AS first_seen, max(collected_at) AS last_seen,
+       last(id ORDER BY collected_at, id) AS latest_observation_id,
+       (SELECT count(*) FROM named WHERE named.indicator = typed.indicator AND flag IS NULL) AS unflagged
+FROM typed WHERE kind IS NOT NULL AND flag IS NOT NULL
+GROUP BY indicator, kind
+"""
+
 LOOKALIKE_DOMAINS = f"""
 WITH {WATCHED}, {HOSTS}, certified AS (
     SELECT domain, count(DISTINCT cert_id) AS certificates FROM hosts ANTI JOIN watched USING (domain) GROUP BY domain

@@ -6,16 +6,22 @@ Pass the data folder itself as `work_dir` to ingest into the store in place.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threatlake.analytics.keywords import backfill
 from threatlake.functions.tagging import distinct_tags, tag_text
-from threatlake.ingest import dedupe, merge, quality, runs
+from threatlake.ingest import dedupe, merge, quality, revisions, runs
 from threatlake.operators.skew import first_per_key
+from threatlake.scratch import as_table, work_folder
 from threatlake.session import run_together
 from threatlake.sources.custom import TableSource
 from threatlake.sources.tables import read_table
 from threatlake.sources.watchlist import read_watchlist
 from threatlake.store import Store, writer
 from threatlake.store.audit import audit
+from threatlake.store.lease import sole_writer
+from threatlake.store.repair import repair
 from threatlake.vocabulary import BUILT_IN_SOURCES
+from threatlake.warehouse import reconciliation, star
+from threatlake.warehouse.facts import FactTables
 
 DOCUMENTS = TableSource(
     name="documents",
@@ -44,6 +50,25 @@ def isolated_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return built_in.union(plugins)
 
 
+def bootstrap_warehouse(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Bring up a new installation in `work_dir`: publish, ingest, write the facts, retag, refresh and reconcile.
+
+    The data folder's own store is not used. Returns the counts per source and day, from the fact tables and from
+    the published views. Rows on which these disagree are logged and kept in the table `fact_differences`.
+    """
+    store = Store(spark, work_folder(spark, work_dir, "installation"))
+    facts = FactTables(spark, store.path)
+    star.publish(store)
+    for delivery in _all_deliveries(spark, data_dir):
+        runs.ingest(store, delivery)
+    facts.refresh(store)
+    links_before = reconciliation.link_counts(facts)
+    backfill(store)
+    facts.refresh(store)
+    reconciliation.report_differences(facts)
+    return as_table(reconciliation.daily_counts(facts, links_before))
+
+
 def run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of `isolated_ingest`: what each run and source would add to the store, or why it fails."""
     store = Store(spark, data_dir)
@@ -79,16 +104,18 @@ def custom_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_register(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Give every source in `collector_runs` a row in the registry. Returns the registry, new rows marked."""
     store = Store.working_copy(spark, data_dir, work_dir)
-    before = store.sources
-    writer.register_sources(store, read_table(spark, data_dir, "collector_runs"))
+    with sole_writer(store):
+        before = store.sources
+        writer.register_sources(store, read_table(spark, data_dir, "collector_runs"))
     return _marking_new(store.sources, before)
 
 
 def tag_dictionary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Give every tag on a not yet stored item an id. Returns the dictionary, new rows marked."""
     store = Store.working_copy(spark, data_dir, work_dir)
-    before = store.tags
-    writer.add_tags(store, dedupe.tag_links(_unseen_records(store, data_dir)))
+    with sole_writer(store):
+        before = store.tags
+        writer.add_tags(store, dedupe.tag_links(_unseen_records(store, data_dir)))
     return _marking_new(store.tags, before)
 
 
@@ -114,6 +141,11 @@ def dedupe_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe.outcomes(read_table(spark, data_dir, "incoming_records"), Store(spark, data_dir).observations)
 
 
+def record_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version in which each item of `incoming_records` was delivered, and which fields changed with it."""
+    return revisions.revisions(read_table(spark, data_dir, "incoming_records"))
+
+
 def record_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A scorecard per plug-in source, to find the collectors that send copies or incomplete records."""
     return quality.record_quality(read_table(spark, data_dir, "incoming_records"), Store(spark, data_dir).sources)
@@ -124,6 +156,11 @@ def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit(Store(spark, data_dir))
 
 
+def store_repair(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write a copy of the store without duplicates and orphans to a new `work_dir`. Returns the rows set aside."""
+    return repair(Store(spark, data_dir), work_folder(spark, work_dir, "repaired-store"))
+
+
 def _built_in_delivery(spark: SparkSession, data_dir: str) -> runs.Delivery:
     payloads, starts = (read_table(spark, data_dir, name) for name in ("payloads", "collector_runs"))
     return runs.payload_delivery(payloads, read_watchlist(spark, data_dir), starts)

@@ -115,3 +115,34 @@ INTEGRITY_AUDIT = " UNION ALL ".join(
         ),
     ]
 )
+
+_CONTENT = ("title", "url", "summary", "published_at", "tags")
+_CHANGES = ", ".join(f"if({field} IS DISTINCT FROM lag({field}) OVER item, '{field}', NULL)" for field in _CONTENT)
+
+RECORD_REVISIONS = f"""
+WITH {HASHED}, compared AS (
+    SELECT *, if(row_number() OVER item = 1, NULL, concat_ws(', ', {_CHANGES})) AS changed,
+           row_number() OVER item AS place, count(*) OVER (PARTITION BY content_hash) AS total
+    FROM (SELECT * REPLACE (list_sort(list_distinct(coalesce(tags, []))) AS tags) FROM hashed)
+    WINDOW item AS (PARTITION BY content_hash ORDER BY record_id)
+)
+SELECT content_hash, row_number() OVER item AS version, record_id, source_name, title, summary, collected_at,
+       coalesce(lead(place) OVER item, total + 1) - place AS deliveries, changed,
+       lead(place) OVER item IS NULL AS is_current
+FROM compared WHERE changed IS DISTINCT FROM ''
+WINDOW item AS (PARTITION BY content_hash ORDER BY record_id)
+"""
+
+STORE_REPAIR = """
+WITH named AS (
+    SELECT 'sources' AS table_name, id, name FROM sources
+    UNION ALL SELECT 'tags', id, name FROM tags
+    UNION ALL SELECT 'observations', id, content_hash FROM observations WHERE source_id IN (SELECT id FROM sources)
+), judged AS (SELECT *, min(id) OVER (PARTITION BY table_name, name) AS kept_id FROM named)
+SELECT table_name, CAST(id AS VARCHAR) AS row_key, 'duplicate' AS reason, kept_id FROM judged WHERE id <> kept_id
+UNION SELECT 'observations', CAST(id AS VARCHAR), 'orphan', NULL FROM observations
+      WHERE source_id NOT IN (SELECT id FROM sources)
+UNION SELECT 'observation_tags', observation_id || ',' || tag_id, 'orphan', NULL FROM observation_tags
+      WHERE tag_id NOT IN (SELECT id FROM tags)
+         OR observation_id NOT IN (SELECT kept_id FROM judged WHERE table_name = 'observations')
+"""
