@@ -180,7 +180,7 @@ class ProductCode:
         return turned.astype(np.float32).reshape(-1, parts, width).transpose(1, 0, 2) @ self.books
 
     def decode(self, units: np.ndarray, bar: float) -> tuple[np.ndarray, np.ndarray]:
-        """Every row and direction with a cosine of `bar` or more. A choice of words goes on only if it can reach that."""
+        """Every row and direction with a cosine of `bar` or more. Only choices of words that can reach it go on."""
         scores = self.scores(units)
         best = scores.max(axis=2)
         row = np.arange(len(units))

@@ -89,7 +89,7 @@ def mentions(text: str) -> list[Span]:
 
 
 def patterns(text: str, span: Span) -> list[str]:
-    """The wordings around a mention, such as `me at _` or `number : _`. Numbers are all alike, and a word is required."""
+    """The wordings around a mention, such as `me at _` or `number : _`. Numbers are all alike; a word is required."""
     sides = text[max(0, span.start - _CONTEXT_CHARACTERS) : span.start], text[span.end : span.end + _CONTEXT_CHARACTERS]
     before, after = (["0" if t.isdigit() else t for t in _CONTEXT_TOKEN.findall(side.casefold())] for side in sides)
     wordings = (

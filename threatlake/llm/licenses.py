@@ -48,7 +48,7 @@ def scan(
     texts = with_computed(docs.select("doc_id", "text"), "shingles", shingles("text", shingle_words)).drop("text")
 
     nearby = F.slice("shingles", F.greatest(F.col("start") - F.col("reach"), F.lit(0)) + 1, 2 * F.col("reach") + WINDOW)
-    match = F.struct((F.size("shared") / F.size("wording")).alias("containment"), F.size("shared").alias("size"), "shared")
+    match = F.expr("struct(size(shared) / size(wording) AS containment, size(shared) AS size, shared)")
     matches = (
         _band_values(texts, F.lit(bands))
         .join(F.broadcast(index), "value")

@@ -22,7 +22,7 @@ def word_count(text: Column | str = "text") -> Column:
 
 
 def source_sizes(docs: DataFrame, size: Column | None = None) -> DataFrame:
-    """`(source, source_size)`, in words unless `size` measures a document otherwise. Null is a source like any other."""
+    """`(source, source_size)`, in words unless `size` measures a document otherwise. Null is a source too."""
     total = F.zeroifnull(F.sum(word_count() if size is None else size))
     return as_table(docs.groupBy("source").agg(total.alias("source_size")))
 

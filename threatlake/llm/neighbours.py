@@ -89,7 +89,7 @@ def _distance(cosine: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Node:
-    """Points up to `radius` from the vantage point are inside, and from there on outside. A leaf is an array of rows."""
+    """Points up to `radius` from the vantage point are inside, and the others outside. A leaf is an array of rows."""
 
     vantage: np.ndarray
     radius: float

@@ -59,7 +59,7 @@ def with_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
 
 
 def redact(docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()) -> DataFrame:
-    """All rows and columns, with a tag such as `[EMAIL]` in `text` for what `with_personal_data` finds. Null stays null."""
+    """All rows and columns, with tags such as `[EMAIL]` for what `with_personal_data` finds. A null text stays null."""
 
     @F.arrow_udf("string")
     def mask(texts: pa.Array, spans: pa.Array) -> pa.Array:

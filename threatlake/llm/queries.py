@@ -101,4 +101,5 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = token_counts.with_prefix_tokens(read_documents(spark, data_dir), COUNTING_TOKENIZER)
     tokens = token_counts.token_count(F.col("prefix_tokens")).cast("bigint")
     size = F.zeroifnull(F.octet_length("text")).cast("bigint")
-    return tables.select("doc_id", size.alias("n_bytes"), tokens.alias("n_tokens"), (tokens > TOKEN_LIMIT).alias("over_limit"))
+    counted = tables.select("doc_id", size.alias("n_bytes"), tokens.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)

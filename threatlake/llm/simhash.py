@@ -204,7 +204,8 @@ def _pairs(residents: np.ndarray, visitors: np.ndarray, reach: int, mutual: bool
             continue
         queries = np.concatenate([visitors, residents]) if mutual else visitors
         for start in range(0, len(queries), _LEAF_QUERIES):
-            asking, found = np.nonzero(np.bitwise_count(queries[start : start + _LEAF_QUERIES, None] ^ residents) <= reach)
+            distances = np.bitwise_count(queries[start : start + _LEAF_QUERIES, None] ^ residents)
+            asking, found = np.nonzero(distances <= reach)
             once = start + asking - len(visitors) < found
             if once.any():
                 a, b = queries[start + asking[once]], residents[found[once]]

@@ -25,7 +25,7 @@ from threatlake.llm.batches import bounded
 from threatlake.operators.skew import first_per_key
 from threatlake.scratch import as_table
 
-# Words for groups of people. Those of one line can stand in for each other without making a sentence more or less toxic.
+# Words for groups of people. Swapping those of one line makes a sentence neither more nor less toxic.
 IDENTITY_TERMS = (
     ("gay", "lesbian", "bisexual", "queer", "homosexual", "heterosexual", "straight", "transgender", "nonbinary"),
     ("muslim", "christian", "jewish", "hindu", "buddhist", "sikh", "catholic", "protestant", "atheist"),
