@@ -17,10 +17,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from threatlake.llm.batches import bounded, cut_bytes, flat_bytes, per_worker, places_within
-from threatlake.llm.tokenizing import WordMemo, read_tokenizer
+from threatlake.llm.tokenizing import WordMemo, keeps_specials_whole, load_tokenizer, plain_speller, read_tokenizer
 
 SEQUENCE_TOKENS = 2048
 PIECES_PER_GROUP = 8192
@@ -135,23 +134,24 @@ class Encoder:
     """Token ids of whole texts: word by word from a memo where the tokenizer allows it, and otherwise directly."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer = load_tokenizer(definition)
+        self._spell, self._merge = plain_speller(self._tokenizer), self._tokenizer.model.tokenize
         self._memo = WordMemo(self._encode)
-        self._by_word = [self._memo(pa.array([_PROBE]))[0].tobytes()] == self._encode([_PROBE])
+        agrees = self._memo(pa.array([_PROBE]))[0].tobytes() == self._encode(_PROBE)
+        self._by_word = agrees and keeps_specials_whole(self._tokenizer)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the bounds of each text among them."""
         if self._by_word:
             data, bounds = self._memo(texts)
         else:
-            data, bounds = flat_bytes(pa.array(self._encode(texts.fill_null("").to_pylist())))
+            data, bounds = flat_bytes(pa.array([self._encode(text or "") for text in texts.to_pylist()]))
         return data.view(np.uint32), bounds // _ID.itemsize
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def _encode(self, text: str) -> bytes:
+        if piece := self._spell(text):
+            return array("I", [token.id for token in self._merge(piece)]).tobytes()
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 def _pieces(ids: np.ndarray, doc_tokens: np.ndarray, limit: int) -> tuple[np.ndarray, dict]:

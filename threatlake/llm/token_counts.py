@@ -88,7 +88,7 @@ class PrefixCounter:
         self._specials = re.compile(f"({'|'.join(map(re.escape, reversed(specials))) or '(?!)'})")
         self._endings = lru_cache(_CACHE_ENTRIES)(self._endings)
         self._may_follow = lru_cache(_CACHE_ENTRIES)(self._may_follow)
-        self._steps = WordMemo(lambda words: map(self._word_steps, words))
+        self._steps = WordMemo(self._word_steps)
 
     def tables(self, texts: pa.Array) -> pa.ListArray:
         """Per text, the count before its first character and after each one."""

@@ -1,17 +1,24 @@
 """Tokenizer files, and doing a tokenizer's work once per distinct word instead of once per occurrence."""
 
 import os
-from collections.abc import Callable, Iterable
+import re
+import string
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
+from threatlake.functions.text import WHITE_SPACE
 from threatlake.llm.batches import cut_bytes, flat_bytes
 
 MEMO_BYTES = 64 * 1024 * 1024
-_WORDS_PER_CALL = 1000
+# ASCII punctuation without the characters in which special tokens are customarily written.
+_MARKS = re.sub(r"[<>\[\]|_/]", "", string.punctuation)
+# The first code point after the Latin, Greek and Cyrillic alphabets.
+_ALPHABETS_END = 0x530
 
 
 def read_tokenizer(file: str) -> str:
@@ -19,25 +26,71 @@ def read_tokenizer(file: str) -> str:
     return Path(os.environ.get("TOKENIZER_DIR", "."), file).read_text(encoding="utf-8")
 
 
+def load_tokenizer(definition: str) -> Tokenizer:
+    """A tokenizer for whole texts in a worker. Spark gives each task one core, so it must not start threads."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def special_strings(tokenizer: Tokenizer) -> list[str]:
+    """The strings that are one token wherever they stand, longest first."""
+    return sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+
+
+def plain_speller(tokenizer: Tokenizer) -> Callable[[str], str | None]:
+    """A function that spells a word of mere letters as the one piece that the tokenizer's model gets, and else None.
+
+    Normalizing and splitting a word costs several times as much as encoding it. For such words both come down to
+    replacing each character, by a table that is read off the tokenizer here.
+    """
+
+    def spelling(before: str, character: str) -> str | None:
+        text = f"{before}{character}a"
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer else []
+        match = re.fullmatch(f"{before}(.*)a", pieces[0][0]) if len(pieces) == 1 else None
+        return match and match[1]
+
+    letters = {c: spelled for c in map(chr, range(_ALPHABETS_END)) if c.isalpha() and (spelled := spelling("a", c))}
+    blanks = {blank: spelled for blank in " \n" if (spelled := spelling("", blank)) is not None}
+    plain = re.compile(f"(?:{'|'.join(blanks)})?[{''.join(letters)}]+" if letters else "(?!)").fullmatch
+    table, usable = str.maketrans(letters | blanks), not any(map(plain, special_strings(tokenizer)))
+    return lambda word: word.translate(table) if usable and plain(word) else None
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space or line feed that begins a run of white space, losing nothing.
+    """Cut texts, losing nothing, before each run of white space and each punctuation mark that follows a letter.
 
-    Gives all words, each with its leading white space, and the bounds of each text among them.
+    Gives all these words, and the bounds of each text among them. Only ASCII spaces, line feeds, letters and marks
+    cause a cut; a place that is passed over merely leaves a longer word.
     """
     data, bounds = flat_bytes(texts)
-    blanks = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    blanks, marks = np.flatnonzero(_among(" \n")[data]), np.flatnonzero(_among(_MARKS)[data])
     follows_space = _space_endings()[data.take(blanks - 2, mode="clip"), data.take(blanks - 1, mode="clip")]
+    follows_letter = _among(string.ascii_letters)[data.take(marks - 1, mode="clip")]
     begins = np.zeros(len(data) + 1, bool)
-    begins[blanks[~follows_space]] = begins[bounds] = True
+    begins[blanks[~follows_space]] = begins[marks[follows_letter]] = begins[bounds] = True
     starts = np.flatnonzero(begins)
     return cut_bytes(data, starts, pa.large_string()), np.searchsorted(starts, bounds)
 
 
+def keeps_specials_whole(tokenizer: Tokenizer) -> bool:
+    """Whether `split_words` never cuts through one of the tokenizer's special strings."""
+    specials = special_strings(tokenizer)
+    return len(split_words(pa.array(specials, pa.string()))[0]) == len(specials)
+
+
+def _among(characters: str) -> np.ndarray:
+    return np.isin(np.arange(256), list(characters.encode()))
+
+
 def _space_endings() -> np.ndarray:
     """Whether two bytes of UTF-8 can be the end of white space."""
     endings = np.zeros((256, 256), bool)
-    for space in filter(str.isspace, map(chr, range(0x3001))):
-        *earlier, last = space.encode()
+    for *earlier, last in map(str.encode, WHITE_SPACE):
         endings[earlier[-1] if earlier else slice(None), last] = True
     return endings
 
@@ -48,7 +101,7 @@ class WordMemo:
     When the memo is full, its newer half is forgotten; the common words are those that were met first.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], max_bytes: int = MEMO_BYTES):
+    def __init__(self, compute: Callable[[str], bytes], max_bytes: int = MEMO_BYTES):
         self._compute, self._max_bytes = compute, max_bytes
         self._words, self._values = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
@@ -64,15 +117,16 @@ class WordMemo:
         return data, word_bounds[text_bounds]
 
     def _slots(self, distinct: pa.Array) -> np.ndarray:
-        """Where each of these words is in the memo, after adding those that it lacks."""
+        """Where each of these words is in the memo, after adding those that it lacks in sorted order."""
         wanted = pc.index_in(self._words, distinct)
         slots = np.full(len(distinct), -1)
         slots[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid().to_numpy(zero_copy_only=False))
         missing = np.flatnonzero(slots < 0)
+        missing = missing[pc.sort_indices(distinct.take(missing)).to_numpy()]
         slots[missing] = len(self._words) + np.arange(len(missing))
 
         new = distinct.take(missing)
-        calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
-        computed = [pa.array(self._compute(words.to_pylist()), pa.large_binary()) for words in calls]
-        self._words, self._values = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._values, *computed])
+        computed = pa.array(map(self._compute, new.to_numpy(zero_copy_only=False)), pa.large_binary())
+        self._words, self._values = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._values, computed])
+        pa.default_memory_pool().release_unused()
         return slots
