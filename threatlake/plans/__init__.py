@@ -9,6 +9,7 @@ The `*_sql` modules state the same results in DuckDB SQL, as an independent chec
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -27,7 +28,11 @@ AREAS = (
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name."""
-    modules = [import_module(f"{__name__}.{area}") for area in AREAS]
+    return jobs_in(*(import_module(f"{__name__}.{area}") for area in AREAS))
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that these modules define, by name."""
     return {
         name: job
         for module in modules
