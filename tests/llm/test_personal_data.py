@@ -60,16 +60,16 @@ def test_masking_joins_overlaps_and_uncovers_numbers_that_ran_together():
     assert identifiers.masked(text, identifiers.checked_spans(text)) == "[PHONE] or [CARD] [IP]."
 
 
-def test_seeds_lead_to_patterns_and_those_to_unseen_identifiers_round_by_round(spark):
+def test_seeds_lead_to_patterns_and_those_to_unseen_identifiers_step_by_step(spark):
     local = [f"0171/55501{n:02}" for n in range(12)]
     lines = [f"ring me on +49 171 5550{n:03}" for n in range(40)]
     lines += [f"{lead} {number}" for number in local for lead in ("ring me on", "mobile number:")]
     lines += ["mobile number: 555-0199", "order code: 555-0100", *["seen at +1 202 555 0100"] * 30, "seen at 12.30.00"]
     docs = documents(spark, enumerate(f"{prose(3, n)} {line} {prose(3, -n - 1000)}" for n, line in enumerate(lines)))
 
-    first_round = sorted((40 + 2 * n + again, "likely_phone", local[n]) for n in range(12) for again in (0, 1))
-    assert found_values(with_personal_data(docs, settings=Bootstrap(rounds=1))) == first_round
-    assert found_values(with_personal_data(docs)) == [*first_round, (64, "likely_phone", "555-0199")]
+    first_step = sorted((40 + 2 * n + again, "likely_phone", local[n]) for n in range(12) for again in (0, 1))
+    assert found_values(with_personal_data(docs, settings=Bootstrap(iterations=1))) == first_step
+    assert found_values(with_personal_data(docs)) == [*first_step, (64, "likely_phone", "555-0199")]
 
 
 def test_own_seeds_bring_new_kinds_and_mixed_patterns_are_not_trusted(spark):

@@ -3,7 +3,7 @@
 Identifiers whose form can be checked are the seeds. The wordings around them are patterns, and patterns and the
 values that they surround form a graph. A pattern is trusted if the known values in it are of one kind, the other
 values in a trusted pattern are then taken to be of that kind too, and they vouch for more patterns in the next
-round (after Agichtein and Gravano, "Snowball", 2000).
+iteration (after Agichtein and Gravano, "Snowball", 2000).
 """
 
 from collections.abc import Iterator
@@ -30,7 +30,7 @@ _MENTION = pa.struct([*_SPAN_FIELDS, ("value", pa.string()), ("patterns", pa.lis
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """When a pattern is trusted, and for how many rounds trust spreads.
+    """When a pattern is trusted, and for how many iterations trust spreads.
 
     A pattern's confidence is the summed confidence of its distinct values of one kind, divided by one more than
     the number of all its values. A value of no known kind counts there only as `unknown_weight`, since it may be
@@ -40,7 +40,7 @@ class Bootstrap:
     min_confidence: float = 0.8
     min_support: int = 5
     unknown_weight: float = 0.2
-    rounds: int = 3
+    iterations: int = 3
 
 
 def with_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()) -> DataFrame:
@@ -106,7 +106,7 @@ def bootstrap(mentions: DataFrame, seeds: DataFrame | None = None, settings: Boo
     patterns_of, values_in = joiner(edges, "value"), joiner(edges, "pattern", sizes)
     doubt = 1 + F.col("known") + settings.unknown_weight * (F.col("count") - F.col("known"))
 
-    for _ in range(settings.rounds):
+    for _ in range(settings.iterations):
         trusted = (
             patterns_of(known)
             .groupBy("pattern", "kind")

@@ -104,8 +104,9 @@ def train(
     `max_features` features that point most clearly to toxic texts. Only that matrix is collected. `fairness` weighs
     the counterfactual penalty, 0 turning it off. A feature of fewer than about `caution` toxic texts is held back.
 
-    Null ids and labels are ignored. A document that is labelled both ways is toxic. Equal texts count once per
-    label, a null text as empty. Without any example, all texts score 0.1. Other columns are ignored.
+    Null ids and labels are ignored. Rows with one id are one document, which is toxic if labelled both ways.
+    Equal texts count once per label, a null text as empty, and long ones whole. Without any example, all texts
+    score 0.1. Other columns are ignored.
     """
     examples = _examples(docs, labels, max_examples)
     chosen = _telling_features(examples, max_features)
@@ -134,8 +135,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .limit(max_examples)
     )
     texts = docs.select("doc_id", F.ifnull("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")
-    hashed = texts.withColumn("digest", F.xxhash64("text"))
-    return as_table(first_per_key(hashed, ["digest", "toxic"], ["doc_id"]).drop("doc_id"))
+    one_per_id = first_per_key(texts.withColumn("digest", F.xxhash64("text")), ["doc_id"], ["digest"])
+    return as_table(first_per_key(one_per_id, ["digest", "toxic"], ["doc_id"]).drop("doc_id"))
 
 
 def _telling_features(examples: DataFrame, limit: int) -> list[str]:
