@@ -55,6 +55,15 @@ def write(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read(spark: SparkSession, path: str) -> bytes:
+    """A small file's content; empty if it is missing."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return b""
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def modified(spark: SparkSession, path: str) -> float | None:
     """When a file was last written, in seconds by the file system's clock; None if it does not exist."""
     system, location = _resolve(spark, path)

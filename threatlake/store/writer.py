@@ -153,8 +153,8 @@ def _fresh_id(store: Store, table: str) -> Column:
     """
     spark, noted = store.spark, f"{store.path}/_highest_id/{table}"
     user, column = _ID_USES[table]
-    known = max(map(int, files.children(spark, noted)), default=0)
+    known = int(files.read(spark, noted) or 0)
     higher = store.table(table).select("id").union(store.table(user).select(column)).where(F.col("id") > known)
     highest = higher.agg(F.max("id")).first()[0] or known
-    files.touch(spark, f"{noted}/{highest}")
+    files.write(spark, noted, str(highest).encode())
     return highest + 1 + F.monotonically_increasing_id()
