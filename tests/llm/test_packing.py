@@ -49,7 +49,7 @@ def test_encoding_word_by_word_changes_no_id(kind):
     if kind == "marks the start":
         tokenizer.normalizer = normalizers.Prepend("_")
     generator = random.Random(1)
-    parts = [*" " * 4, *"\n\t\r\xa0\x85 \x1ćΣİßÉ中😀.1", "'re", "word", "ΟΔΟΣ", "<|endoftext|>"]
+    parts = [*" " * 4, *"\n\t\r\xa0\x85\u2003\x1c\u0301ΣİßÉ中😀.1", "'re", "word", "ΟΔΟΣ", "<|endoftext|>"]
     texts = [None, "", *("".join(generator.choices(parts, k=12)) for _ in range(2000))]
     encoder = packing.Encoder(tokenizer.to_str())
     ids, bounds = encoder(pa.array(texts))
