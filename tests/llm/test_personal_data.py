@@ -57,7 +57,7 @@ def test_very_long_runs_take_linear_time():
 
 def test_masking_joins_overlaps_and_uncovers_numbers_that_ran_together():
     text = f"+1 20.30.40.50 or {CARD} 97.51.17.173."
-    assert identifiers.masked(text, identifiers.checked_spans(text)) == "[PHONE] or [CARD] [IP]."
+    assert identifiers.masked(text) == "[PHONE] or [CARD] [IP]."
 
 
 def test_seeds_lead_to_patterns_and_those_to_unseen_identifiers_step_by_step(spark):

@@ -100,11 +100,12 @@ def patterns(text: str, span: Span) -> list[str]:
     return [" ".join(tokens) for tokens in wordings if any(map(str.isalpha, tokens))]
 
 
-def masked(text: str, spans: Iterable[Span]) -> str:
-    """The text with a tag such as `[EMAIL]` for each span; overlapping spans share the first one's.
+def masked(text: str | None, further: Iterable[Span] = ()) -> str | None:
+    """The text with a tag such as `[EMAIL]` for each checked or `further` span; overlapping ones share the first tag.
 
     A number can fail its check only because another ran into it, so masking goes on until no checked span is left.
     """
+    spans = [*checked_spans(text or ""), *further]
     while spans := sorted(spans, key=lambda span: (span.start, -span.end)):
         parts, done = [], 0
         for kind, start, end in spans:

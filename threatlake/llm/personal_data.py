@@ -54,20 +54,27 @@ def with_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
     once for a pattern however often it is copied. Equal evidence for two kinds goes to the later name. An empty
     table stays empty. Other columns are kept, except one named `spans`.
     """
-    found, name = _with_spans(docs, seeds, settings)
-    return found.withColumn("spans", F.col(name)).drop(name)
+
+    @F.arrow_udf(_SPANS)
+    def checked_spans(texts: pa.Array) -> pa.Array:
+        spans = ([*map(tuple, identifiers.checked_spans(text.as_py() or ""))] for text in texts)
+        return pa.array(spans, pa.list_(pa.struct(_SPAN_FIELDS)))
+
+    checked = spare_name()
+    joined, name = _with_discovered(docs.withColumn(checked, checked_spans("text")), seeds, settings)
+    return joined.withColumn("spans", F.ifnull(F.concat(checked, F.col(name).spans), checked)).drop(checked, name)
 
 
 def redact(docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()) -> DataFrame:
     """All rows and columns, with tags such as `[EMAIL]` for what `with_personal_data` finds. A null text stays null."""
 
     @F.arrow_udf("string")
-    def mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        pairs = zip(texts, spans.to_pylist())
-        return pa.array((identifiers.masked(t.as_py(), [Span(**s) for s in found]) for t, found in pairs), pa.string())
+    def mask(texts: pa.Array, discovered: pa.Array) -> pa.Array:
+        further = ([Span(**span) for span in spans or ()] for spans in discovered.to_pylist())
+        return pa.array(map(identifiers.masked, (text.as_py() for text in texts), further), pa.string())
 
-    found, name = _with_spans(docs, seeds, settings)
-    return found.withColumn("text", mask("text", name)).drop(name)
+    joined, name = _with_discovered(docs, seeds, settings)
+    return joined.withColumn("text", mask("text", F.col(name).spans)).drop(name)
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
@@ -134,14 +141,8 @@ def _best_kind(claims: DataFrame) -> DataFrame:
     return best.select("value", "best.kind", "best.confidence")
 
 
-def _with_spans(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> tuple[DataFrame, str]:
-    """The checked spans are found again beside each text, so only the few discovered ones have to be joined to it."""
-
-    @F.arrow_udf(_SPANS)
-    def checked_spans(texts: pa.Array) -> pa.Array:
-        spans = ([*map(tuple, identifiers.checked_spans(text.as_py() or ""))] for text in texts)
-        return pa.array(spans, pa.list_(pa.struct(_SPAN_FIELDS)))
-
+def _with_discovered(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> tuple[DataFrame, str]:
+    """`attach` the discovered `spans`. These are few; the checked ones are cheaper to find again than to join."""
     mentions = find_mentions(docs)
     candidates = mentions.where("kind IS NULL").drop("kind", "patterns")
     span = F.struct(F.concat(F.lit(LIKELY), "kind").alias("kind"), "start", "end")
@@ -150,8 +151,7 @@ def _with_spans(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -
         .groupBy("doc_id", "digest")
         .agg(F.array_sort(F.collect_set(span)).alias("spans"))
     )
-    name, digest = spare_name(), spare_name()
-    checked = docs.withColumns({name: checked_spans("text"), digest: F.xxhash64("text")})
-    joined, more = attach(checked, discovered, doc_id=F.col("doc_id"), digest=F.col(digest))
-    spans = F.ifnull(F.concat(name, F.col(more).spans), name)
-    return joined.withColumn(name, spans).drop(digest, more), name
+    digest = spare_name()
+    keyed = docs.withColumn(digest, F.xxhash64("text"))
+    joined, name = attach(keyed, discovered, doc_id=F.col("doc_id"), digest=F.col(digest))
+    return joined.drop(digest), name

@@ -63,7 +63,7 @@ def near_duplicates(
     """
     prints = as_table(docs.select("doc_id", fingerprint("text", shingle_words).alias("node")))
     classes = as_table(prints.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
-    components = with_component_ids(classes, close_pairs(classes.select("node"), max_distance, shard_size))
+    components = with_component_ids(classes, as_table(close_pairs(classes.select("node"), max_distance, shard_size)))
     return salted_join(prints, components, "node", "copies").selectExpr("doc_id", "node AS fingerprint", "component_id")
 
 
