@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from threatlake.llm.batches import bounded, cut_bytes, flat_bytes, per_worker, places_within
 from threatlake.llm.tokenizing import WordMemo, keeps_specials_whole, load_tokenizer, plain_speller, read_tokenizer
+from threatlake.session import shuffle_partitions
 
 SEQUENCE_TOKENS = 2048
 PIECES_PER_GROUP = 8192
@@ -65,7 +66,8 @@ def cut_documents(
             yield pa.record_batch({"doc_id": batch["doc_id"].take(owner), **columns, "draw": draws[owner]})
 
     pieces = texts.withColumn("row_hash", F.xxhash64("doc_id", "text")).mapInArrow(cut, _PIECES)
-    return pieces.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "draw", "start"), groups)).drop("draw")
+    group = F.pmod(F.xxhash64(F.lit(seed), "draw", "start"), groups).cast("int")
+    return pieces.withColumn("group", group).drop("draw")
 
 
 def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -84,7 +86,8 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame
 
     pieces = pieces.drop("sequence_id", "offset")
     schema = StructType([*pieces.drop("group").schema]).add("sequence_id", "long").add("offset", "long")
-    return pieces.groupBy("group").applyInArrow(place, schema)
+    evenly = pieces.repartitionById(shuffle_partitions(pieces.sparkSession), "group")
+    return evenly.groupBy("group").applyInArrow(place, schema)
 
 
 def assemble(placed: DataFrame, pad_id: int, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
