@@ -140,7 +140,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _telling_features(examples: DataFrame, limit: int) -> list[str]:
-    """The features whose texts are the most surely, by log-likelihood ratio, more toxic than texts at large."""
+    """Of the features that at least double a text's odds of being toxic, the surest by log-likelihood ratio."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
@@ -157,10 +157,11 @@ def _telling_features(examples: DataFrame, limit: int) -> list[str]:
     surprise = sum(
         F.zeroifnull(seen * F.log(seen / (texts * share))) for seen, share in ((toxic, rate), (texts - toxic, 1 - rate))
     )
+    suspect = (toxic >= _MIN_TOXIC_TEXTS) & (toxic * (1 - rate) >= 2 * (texts - toxic) * rate)
     ranked = (
         examples.mapInArrow(count, "feature string, texts bigint, toxic bigint")
         .groupBy("feature")
-        .agg(((toxic >= _MIN_TOXIC_TEXTS) & (toxic > texts * rate)).alias("suspect"), surprise.alias("surprise"))
+        .agg(suspect.alias("suspect"), surprise.alias("surprise"))
         .where("suspect")
         .orderBy(F.desc("surprise"), "feature")
     )
