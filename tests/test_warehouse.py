@@ -140,7 +140,8 @@ def test_repeated_and_interrupted_refreshes_equal_a_rebuild(spark, stocked, tmp_
         patched.setattr(files, "touch", lambda *_: None)
         facts.refresh(store, 4)
     assert facts.loaded_through() == 2
-    facts.refresh(store)
+    stocked.add("observation_tags", observation_id=3, tag_id=stocked.tag("added since"))
+    facts.refresh(Store(spark, stocked.write()))
     assert facts.loaded_through() == 6
     for name in ("fact_observations", "fact_observation_tags"):
         view = star.relation(store, name)

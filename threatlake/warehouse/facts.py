@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,10 +57,10 @@ class FactTables:
         """
         with short_lived_tables():
             link_files, done = as_table(self._unread_link_files(store)), self.loaded_through()
-            paths = [unquote(file.path) for file in link_files.toLocalIterator()]
-            if paths and done is not None:
+            paths = [file.path for file in link_files.toLocalIterator()]
+            if paths and (written := self._written_through(done)) is not None:
                 links = self.spark.read.schema(STORE_TABLES["observation_tags"]).parquet(*paths)
-                self._relink(store, links.where(F.col("observation_id") <= done))
+                self._relink(store, links.where(F.col("observation_id") <= written))
             self._load(store, done, through_id)
             if paths:
                 link_files.write.mode("append").parquet(self._read_link_files)
@@ -92,6 +91,11 @@ class FactTables:
     def _stored(self, name: str) -> DataFrame:
         return read_or_empty(self.spark, f"{_SCHEMAS[name]}, collected_month date", table_path(self.path, name))
 
+    def _written_through(self, done: int | None) -> int | None:
+        """The highest id with a fact, which lies beyond the last complete load if a refresh was interrupted."""
+        beyond = self._stored("fact_observations").where(_after(done)).agg(F.max("observation_key")).first()[0]
+        return done if beyond is None else beyond
+
     def _unread_link_files(self, store: Store) -> DataFrame:
         """The files of the store's links that no refresh has taken in; none of them is opened."""
         read, locations = read_or_empty(self.spark, _FILES, self._read_link_files), store.locations("observation_tags")
@@ -116,8 +120,7 @@ class FactTables:
 
     def _load(self, store: Store, done: int | None, through_id: int | None) -> None:
         """All filters are on the id, which lets Parquet statistics pass over everything older."""
-        newer = "true" if done is None else f"observation_key > {done}"
-        pending = store.observations.selectExpr("id AS observation_key").where(newer)
+        pending = store.observations.selectExpr("id AS observation_key").where(_after(done))
         if through_id is not None:
             pending = pending.where(F.col("observation_key") <= through_id)
         if (unsettled := first_unsettled_id(store)) is not None:
@@ -125,7 +128,7 @@ class FactTables:
         last = pending.agg(F.max("observation_key")).first()[0]
         if last is None:
             return
-        in_load = f"{newer} AND observation_key <= {last}"
+        in_load = f"{_after(done)} AND observation_key <= {last}"
         loads = [(name, relation(store, name).where(in_load), self._stored(name).where(in_load)) for name in _SCHEMAS]
         run_together(self.spark, *[partial(self._append, *load) for load in loads])
         files.touch(self.spark, f"{self.path}/_loaded_through/{last}")
@@ -134,3 +137,7 @@ class FactTables:
         missing = rows.join(present, _KEYS[name], "left_anti")
         by_month = missing.withColumn("collected_month", F.trunc("collected_date_key", "month"))
         by_month.write.mode("append").partitionBy("collected_month").parquet(table_path(self.path, name))
+
+
+def _after(done: int | None) -> str:
+    return "true" if done is None else f"observation_key > {done}"
