@@ -12,7 +12,8 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from operator import sub
+from itertools import takewhile
+from operator import eq, sub
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from threatlake.llm import tokenizing
 from threatlake.llm.batches import flat_bytes, per_worker, text_slices
-from threatlake.llm.tokenizing import WordMemo, read_tokenizer
 
-_CACHE_ENTRIES = 2**18
+_CACHE_ENTRIES = 2**19
 # The only pieces of the split pattern whose beginning, cut off, is split in two.
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 
@@ -35,8 +36,8 @@ def with_prefix_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     one. A null or empty text gives `[0]`; any other is read whole. Rows are independent, so repeated rows and null
     ids pass through and an empty table stays empty. Other columns are kept, except one named `prefix_tokens`.
     """
-    definition = read_tokenizer(tokenizer_file)
-    _require_byte_level(json.loads(definition))
+    definition = tokenizing.read_tokenizer(tokenizer_file)
+    _require_byte_level(definition)
     counter = per_worker(docs.sparkSession, PrefixCounter, definition)
 
     @F.arrow_udf("array<int>")
@@ -57,19 +58,20 @@ def longest_prefix(table: Column, budget: Column | int) -> Column:
     return F.array_max(F.transform(table, lambda tokens, characters: F.when(tokens <= budget, characters)))
 
 
-def truncated(text: Column, table: Column, budget: Column | int) -> Column:
+def truncated(text: Column | str, table: Column, budget: Column | int) -> Column:
     """The longest beginning of the text that fits a budget of tokens."""
     return F.left(text, longest_prefix(table, budget))
 
 
-def _require_byte_level(settings: dict) -> None:
+def _require_byte_level(definition: str) -> None:
+    settings = json.loads(definition)
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     variations = [
         settings["normalizer"],
         splitter.get("add_prefix_space"),
         *map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")),
         *(token[rule] for token in settings["added_tokens"] for rule in ("single_word", "lstrip", "rstrip")),
-        *(re.search(r"\s", token["content"]) for token in settings["added_tokens"]),
+        not tokenizing.keeps_specials_whole(Tokenizer.from_str(definition)),
     ]
     kind = (model["type"], splitter.get("type"), splitter.get("use_regex", True))
     if kind != ("BPE", "ByteLevel", True) or any(variations):
@@ -80,15 +82,16 @@ class PrefixCounter:
     """Computes the tables. The tokenizer writes each byte as one character, so pieces and tokens are strings."""
 
     def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
+        tokenizer = tokenizing.load_tokenizer(definition)
+        self._spell = tokenizing.plain_speller(tokenizer)
         self._split, self._encode = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
         self._tokens = set(tokenizer.get_vocab(with_added_tokens=False))
         self._beginnings = {token[:end] for token in self._tokens for end in range(1, len(token) + 1)}
-        specials = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len)
-        self._specials = re.compile(f"({'|'.join(map(re.escape, reversed(specials))) or '(?!)'})")
+        self._specials = re.compile(f"({'|'.join(map(re.escape, tokenizing.special_strings(tokenizer))) or '(?!)'})")
         self._endings = lru_cache(_CACHE_ENTRIES)(self._endings)
         self._may_follow = lru_cache(_CACHE_ENTRIES)(self._may_follow)
-        self._steps = WordMemo(self._word_steps)
+        self._piece, self._state = "", ([0], [""], [""])
+        self._steps = tokenizing.WordMemo(self._word_steps)
 
     def tables(self, texts: pa.Array) -> pa.ListArray:
         """Per text, the count before its first character and after each one."""
@@ -104,15 +107,21 @@ class PrefixCounter:
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, tables)], dtype=np.int32), np.concatenate(tables))
 
     def _word_steps(self, word: str) -> bytes:
-        """By how much each byte of a word changes the count. A special token is ordinary text until it is whole."""
+        """By how much each byte of a word changes the count."""
+        if piece := self._spell(word):
+            counts = self._piece_counts(piece)
+        else:
+            self._extend_with_specials(counts := [0], word)
+        return array("h", map(sub, counts[1:], counts)).tobytes()
+
+    def _extend_with_specials(self, counts: list[int], word: str) -> None:
+        """Append the count after each byte of any text. A special token is ordinary text until it is whole."""
         *closed, rest = self._specials.split(word)
-        counts = [0]
         for text, special in zip(closed[::2], closed[1::2]):
             text_end = len(counts) - 1 + len(text.encode())
             self._extend(counts, text + special)
             counts[-1] = counts[text_end] + 1
         self._extend(counts, rest)
-        return array("h", map(sub, counts[1:], counts)).tobytes()
 
     def _extend(self, counts: list[int], text: str) -> None:
         """Append the count after each byte of ordinary text.
@@ -127,25 +136,31 @@ class PrefixCounter:
                 exceptions.append((at + len(text[start].encode()), before_previous, previous + text[start]))
             elif piece in _LONG_CONTRACTIONS:
                 exceptions.append((at + 2, before, piece[:2]))
-            self._extend_piece(counts, piece)
+            counts += [before + count for count in self._piece_counts(piece)[1:]]
             previous, before_previous = text[start:end], before
         for at, before, ending in exceptions:
-            alone = [before]
-            for piece, _ in self._split(ending):
-                self._extend_piece(alone, piece)
-            counts[at] = alone[-1]
-
-    def _extend_piece(self, counts: list[int], piece: str) -> None:
-        """The dynamic programme: append the count after each byte of a piece, which no token can reach out of."""
-        endings, may_follow = self._endings, self._may_follow
-        last_tokens, tail = [""], ""
-        for byte in piece:
-            tail, candidates = endings(tail + byte)
+            counts[at] = before + sum(self._piece_counts(piece)[-1] for piece, _ in self._split(ending))
+
+    def _piece_counts(self, piece: str) -> list[int]:
+        """The dynamic programme: the count of each prefix of a piece, which no token can reach out of.
+
+        It goes on from where the piece stops agreeing with the one before it; the memo sends new words in order.
+        The list that is returned is only good until the next call.
+        """
+        shared = sum(takewhile(bool, map(eq, piece, self._piece)))
+        counts, last_tokens, tails = self._state
+        del counts[shared + 1 :], last_tokens[shared + 1 :], tails[shared + 1 :]
+        self._piece, endings, may_follow = piece, self._endings, self._may_follow
+
+        for byte in piece[shared:]:
+            tail, candidates = endings(tails[-1] + byte)
             for token, back in candidates:
                 if may_follow(last_tokens[back], token):
                     break
-            last_tokens.append(token)
             counts.append(counts[back] + 1)
+            last_tokens.append(token)
+            tails.append(tail)
+        return counts
 
     def _endings(self, text: str) -> tuple[str, list[tuple[str, int]]]:
         """The longest end of the text that begins a token, and the tokens that it ends with, each with its start."""
