@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatlake.llm.batches import per_worker
@@ -29,12 +29,12 @@ MISS_RATE = 1e-4
 BLOCK_SIZE = 1024
 
 # A code has so many filters per vector of the table, so that unrelated vectors rarely meet, whatever its size.
-_FILTERS_PER_VECTOR = 256
-_PASSES_PER_CODE = 3
-_MAX_CODEBOOK = 256
+_FILTERS_PER_VECTOR = 64
+_PASSES_PER_CODE = 2
+_MAX_CODEBOOK = 2048
 _MIN_PART = 16
 _TRIAL_PAIRS = 2000
-_VECTORS_AT_ONCE = 2048
+_VECTORS_AT_ONCE = 256
 
 
 def near_duplicates(
@@ -105,17 +105,19 @@ def _filters_passed(points: DataFrame, min_cosine: float, miss_rate: float, seed
 def _shared_buckets(passed: DataFrame) -> DataFrame:
     """`(node, buckets)`: per vector its `(bucket, size)` that hold others too, joined on ids before any vector moves.
 
-    A few close vectors meet in many buckets. Of buckets with the same members only one is kept.
+    Close vectors meet in many buckets. Buckets whose members lead to the same lowest id are therefore pooled into
+    one wherever that takes fewer comparisons, so that a group of near copies is compared once and not per filter.
     """
-    shared = (
-        passed.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"), F.min("node").alias("first"))
-        .where("size > 1")
-        .groupBy("size", "members", "first")
-        .agg(F.min("bucket").alias("bucket"))
+    shared = passed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first")).where("size > 1")
+    leader = F.min("first").over(Window.partitionBy("node"))
+    members = as_table(salted_join(passed, shared, "bucket", "size").withColumn("leader", leader))
+    pools = members.groupBy("bucket", "size").agg(F.min("leader").alias("pool"))
+    pooled = as_table(salted_join(members.select("node", "bucket"), pools, "bucket", "size"))
+    costs = pooled.groupBy("pool").agg(
+        F.count("*").alias("rows"), F.count_distinct("node").alias("nodes"), F.sum("size").alias("comparisons")
     )
-    joined = salted_join(passed, shared.select("bucket", "size"), "bucket", "size")
-    return joined.groupBy("node").agg(F.collect_list(F.struct("bucket", "size")).alias("buckets"))
+    cheaper = F.expr("if(nodes <= comparisons / nodes, (xxhash64(pool) AS bucket, nodes AS size), (bucket, size))")
+    return salted_join(pooled, costs, "pool", "rows").groupBy("node").agg(F.collect_set(cheaper).alias("buckets"))
 
 
 def _verified(points: DataFrame, buckets: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
@@ -183,12 +185,12 @@ class ProductCode:
         """Every row and direction with a cosine of `bar` or more. Only choices of words that can reach it go on."""
         scores = self.scores(units)
         best = scores.max(axis=2)
-        row = np.arange(len(units))
-        direction, spare = np.zeros_like(row), best.sum(axis=0) - np.float32(bar)
-        for losses in best[:, :, None] - scores:
-            choice, word = np.nonzero(losses[row] <= spare[:, None])
+        row = np.flatnonzero(best.sum(axis=0) >= bar)
+        direction, spare = np.zeros_like(row), best.sum(axis=0)[row] - np.float32(bar)
+        for own, most in zip(scores, best):
+            choice, word = np.divmod(np.flatnonzero(own[row] >= (most[row] - spare)[:, None]), own.shape[1])
             row = row[choice]
-            direction, spare = direction[choice] * losses.shape[1] + word, spare[choice] - losses[row, word]
+            direction, spare = direction[choice] * own.shape[1] + word, spare[choice] - (most[row] - own[row, word])
         return row, direction
 
 
