@@ -31,12 +31,21 @@ def plan_of(capsys):
 
 @pytest.mark.parametrize(
     "name",
-    ["domain_scope_match", "domain_profile", "lookalike_domains", "keyword_spikes", "feed_time_to_iso", "cve_mentions"],
+    ["domain_scope_match", "domain_profile", "lookalike_domains", "keyword_spikes", "cve_mentions"],
 )
 def test_matching_needs_neither_nested_loops_nor_python(spark, sample_dir, plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan_of(JOBS[name](spark, sample_dir)))
 
 
+def test_of_all_feeds_only_those_with_a_document_type_reach_python(spark, sample_dir, plan_of):
+    plan = plan_of(JOBS["feed_time_to_iso"](spark, sample_dir))
+    steps = re.findall(r"(?m)^\(\d+\) (\w+).*\n((?:.+\n)*)", plan)
+    [place] = [place for place, (name, _) in enumerate(steps) if re.search("Cartesian|NestedLoop|Python|Arrow", name)]
+    assert "expand_entities" in steps[place][1]
+    condition = [text for name, text in steps[:place] if name == "Filter"][-1]
+    assert re.search(r"Contains\(body#\d+, <!DOCTYPE\)", condition)
+
+
 @pytest.mark.parametrize("name", ["severity_by_month", "top_keywords", "source_activity", "verdict_by_month"])
 def test_trends_read_no_text_columns(spark, sample_dir, plan_of, name):
     scans = re.findall("ReadSchema: .*", plan_of(JOBS[name](spark, sample_dir)))
