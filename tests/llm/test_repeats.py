@@ -43,6 +43,13 @@ def test_a_passage_inside_a_line_goes_and_a_chance_sentence_stays(spark):
     assert rows(remove_repeats(docs), "doc_id", "removed") == [(1, []), (2, [span]), (3, [])]
 
 
+def test_most_of_a_passage_goes_also_without_any_punctuation(spark):
+    passage = prose(60, 1)
+    docs = documents(spark, [(n, f"{prose(30 + n, 10 + n)} {passage} {prose(30, 20 + n)}") for n in range(3)])
+    first, *later = (row.removed for row in remove_repeats(docs).orderBy("doc_id").collect())
+    assert first == [] and all(len(spans) == 1 and 40 <= spans[0].words <= 60 for spans in later)
+
+
 def test_paragraphs_match_however_their_lines_are_broken(spark):
     docs = documents(spark, [(1, f"{LINE}\n\nFirst"), (2, f"Second\n \n{LINE.replace(' ', '\n')}\n\n\nThird\n{LINE}")])
     assert rows(remove_repeats(docs, "paragraph").where("doc_id = 2"), "text") == [(f"Second\n \nThird\n{LINE}",)]

@@ -78,7 +78,7 @@ def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.withColumns(
         {
             "removed_words": F.aggregate("removed.words", F.lit(0), lambda total, words: total + words),
-            "removed_passages": F.size(F.filter("removed.words", lambda words: words >= repeats.PASSAGE_WORDS)),
+            "longest_removed_words": F.zeroifnull(F.array_max("removed.words")),
         }
     )
 

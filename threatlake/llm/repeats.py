@@ -1,12 +1,14 @@
 """Removing text that occurred before, by hashing lines or paragraphs over the whole corpus.
 
 A passage that was pasted into the middle of a line changes that line's hash. So sentences are hashed in the same
-pass, and go where a long enough run of them occurred before. The earliest occurrence of everything stays.
+pass, and go where a long enough run of them occurred before. Text that runs on without punctuation is cut after
+words that are picked by their hash, which fall alike wherever it is pasted. The earliest occurrence always stays.
 """
 
 import re
 import unicodedata
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -26,6 +28,10 @@ PASSAGE_WORDS = 20
 # What ends a unit. It belongs to that unit, so the units of a text add up to it.
 _UNIT_ENDS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n(?:[^\S\n]*+\n)++")}
 _SENTENCE_END = re.compile(r"[.!?\n。！？](?:(?<![.!?])|(?=\s))\s*")
+_WORD = re.compile(r"(\S+)\s*")
+# In characters: a shorter sentence is hashed with the next one of its line, and a longer one is cut further.
+_SHORT_SENTENCE, _LONG_SENTENCE = 20, 200
+_WORDS_PER_CUT = 5
 _UNIT = np.dtype([("digest", "u8"), ("words", "i4"), ("start", "i4"), ("end", "i4"), ("whole", "?"), ("again", "?")])
 _UNITS = "rank bigint, version bigint, digest bigint, words int, start int, end int, whole boolean, again boolean"
 _CLEANED = "text string, removed array<struct<start: int, end: int, words: int, first_doc_id: bigint>>"
@@ -84,8 +90,9 @@ def _repeated_units(docs: DataFrame, unit_end: re.Pattern, min_words: int, sente
         for batch in bounded(batches):
             per_text = []
             for text in batch["text"].to_pylist():
-                finer = _units(text, _SENTENCE_END, 1, whole=False) if sentences else ()
-                per_text.append(np.array([*_units(text, unit_end, min_words, whole=True), *finer], _UNIT))
+                whole = _units(text, (match.end() for match in unit_end.finditer(text)), min_words, whole=True)
+                finer = _units(text, _sentence_cuts(text), 1, whole=False) if sentences else ()
+                per_text.append(np.array([*whole, *finer], _UNIT))
             units = np.concatenate(per_text)
             owners = np.repeat(np.arange(len(per_text)), [len(own) for own in per_text])
             columns = {name: batch[name].take(owners) for name in ("rank", "version")}
@@ -98,10 +105,23 @@ def _repeated_units(docs: DataFrame, unit_end: re.Pattern, min_words: int, sente
     return salted_join(units, earliest.where("occurrences > 1"), "digest", "occurrences").where("again OR first < rank")
 
 
-def _units(text: str, unit_end: re.Pattern, min_words: int, whole: bool) -> Iterator[tuple]:
+def _sentence_cuts(text: str) -> Iterator[int]:
+    for start, end in pairwise([0, *(match.end() for match in _SENTENCE_END.finditer(text)), len(text)]):
+        if end - start > _LONG_SENTENCE:
+            words = _WORD.finditer(text, start, end)
+            yield from (b.end() for a, b in pairwise(words) if _is_cut_after(a[1], b[1]))
+        if end - start >= _SHORT_SENTENCE or "\n" in text[start:end]:
+            yield end
+
+
+def _is_cut_after(first: str, second: str) -> bool:
+    return zlib.crc32(f"{first} {second}".casefold().encode()) % _WORDS_PER_CUT == 0
+
+
+def _units(text: str, cuts: Iterable[int], min_words: int, whole: bool) -> Iterator[tuple]:
     """Rows of `_UNIT`. `again` marks what occurred earlier in the same text, and `whole` seeds the hash."""
     met = set()
-    for start, end in pairwise([0, *(match.end() for match in unit_end.finditer(text)), len(text)]):
+    for start, end in pairwise([0, *cuts, len(text)]):
         words = unicodedata.normalize("NFKC", text[start:end]).casefold().split()
         if words and len(words) >= min_words:
             digest = xxhash.xxh3_64_intdigest(" ".join(words).encode(), whole)
