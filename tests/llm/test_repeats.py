@@ -43,6 +43,12 @@ def test_a_passage_inside_a_line_goes_and_a_chance_sentence_stays(spark):
     assert rows(remove_repeats(docs), "doc_id", "removed") == [(1, []), (2, [span]), (3, [])]
 
 
+def test_the_copies_of_a_row_do_not_add_up_to_a_passage(spark):
+    by_chance = f"{sentences(2, 2)} {sentences(1, 1)} {sentences(2, 3)}"
+    docs = documents(spark, [(1, sentences(3, 1)), *[(2, by_chance)] * 5, *[(None, f"{sentences(1, 1)} Bye.")] * 5])
+    assert rows(remove_repeats(docs), "removed") == [([],)] * 11
+
+
 def test_most_of_a_passage_goes_also_without_any_punctuation(spark):
     passage = prose(60, 1)
     docs = documents(spark, [(n, f"{prose(30 + n, 10 + n)} {passage} {prose(30, 20 + n)}") for n in range(3)])

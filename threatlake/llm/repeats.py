@@ -68,7 +68,7 @@ def remove_repeats(
         _repeated_units(docs, _UNIT_ENDS[unit], min_words, passage_words is not None)
         .groupBy("rank", "version")
         .agg(
-            F.collect_list(F.struct("start", "end", "words", "whole", "first")).alias("units"),
+            F.collect_set(F.struct("start", "end", "words", "whole", "first")).alias("units"),
             (F.bool_or("whole") | (F.sum("words") >= (passage_words or 0))).alias("enough"),
         )
         .where("enough")
