@@ -1,8 +1,12 @@
 """The toxicity model on held-out rows, and on harmless sentences that name a group."""
 
+import math
+import re
 import zlib
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm.corpus import clashing_columns_survive, documents, prose
 from tests.support import read_rows, rows
@@ -37,6 +41,21 @@ def test_a_mention_is_swapped_for_each_other_term_and_left_out():
     ]
 
 
+def test_several_forms_of_a_stem_tell_abuse_from_a_harmless_word_that_begins_alike(spark):
+    # Made up for the test: harmless texts have one word in "zorba", and toxic ones two. Few endings come twice.
+    examples = [(f"{prose(6, n)} zorba{prose(1, -n)}", 0) for n in range(1, 200)]
+    examples += [(f"{prose(6, n)} zorba{prose(1, -n)} zorba{prose(1, n + 999)}", 1) for n in range(200, 240)]
+    model = trained(spark, examples)
+    assert model.probability("Zorbaish, zorbaish.") < 0.2 < 0.8 < model.probability("Zorbaish zorbaling!")
+
+
+@given(st.text() | st.text("aAß_-. \n\x1c²", max_size=60))
+def test_the_shortcuts_of_scoring_lose_no_word_or_feature(text):
+    assert toxicity._words(text) == set(re.findall(r"\w+", text.casefold()))
+    weights = dict.fromkeys(sorted(toxicity.features(text))[::3], 0.125)
+    assert toxicity.ToxicityModel(weights, 0.0).probability(text) == -math.expm1(-0.125 * len(weights))
+
+
 def test_odd_rows(spark):
     examples = [(f"{prose(5, n)} {'zorbag' * (n < 20)}", int(n < 20)) for n in range(100)]
     model = trained(spark, [*examples, (None, 0), ("", 0), ("unlabelled", None), *[("one copied text", 1)] * 50])

@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,7 @@ THRESHOLD = 0.5
 _WORD = re.compile(r"\w+")
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _STEM_LENGTHS = (4, 5)
+_HEAD = min(_STEM_LENGTHS)
 _MIN_TOXIC_TEXTS = 2
 _SWEEPS = 60
 _TOLERANCE = 1e-3
@@ -55,12 +57,23 @@ _CERTAIN = 50
 
 
 def features(text: str | None) -> set[str]:
-    """The distinct words of a text in lower case, and their beginnings, marked by a hyphen, for inflected forms."""
-    return _features_of(set(_WORD.findall((text or "").casefold())))
+    """The distinct words of a text in lower case, and their beginnings, marked by a hyphen, for inflected forms.
+
+    A beginning that several of the words share also comes with two hyphens: one may be chance, but abuse varies.
+    """
+    return _features_of(_words(text))
+
+
+def _words(text: str | None) -> set[str]:
+    """Most tokens repeat or are plain words, so only the distinct others are searched."""
+    tokens = set((text or "").casefold().split())
+    plain = set(filter(str.isalnum, tokens))
+    return plain.union(_WORD.findall(" ".join(tokens - plain)))
 
 
 def _features_of(words: set[str]) -> set[str]:
-    return words | {f"{word[:length]}-" for length in _STEM_LENGTHS for word in words if len(word) >= length}
+    stems = Counter([f"{word[:length]}-" for length in _STEM_LENGTHS for word in words if len(word) >= length])
+    return words.union(stems, [f"{stem}-" for stem, forms in stems.items() if forms > 1])
 
 
 @dataclass(frozen=True)
@@ -70,8 +83,14 @@ class ToxicityModel:
     weights: Mapping[str, float]
     intercept: float
 
+    @cached_property
+    def _heads(self) -> frozenset[str]:
+        """How a word must begin to have any weighted feature."""
+        return frozenset(feature[:_HEAD] for feature in self.weights)
+
     def probability(self, text: str | None) -> float:
-        present = self.weights.keys() & features(text)
+        heads = self._heads
+        present = self.weights.keys() & _features_of({word for word in _words(text) if word[:_HEAD] in heads})
         return -math.expm1(-self.intercept - math.fsum(self.weights[feature] for feature in present))
 
     def score(self, text: Column | str = "text") -> Column:
@@ -173,8 +192,10 @@ def counterfactuals(text: str, stand_ins: Mapping[str, Sequence[str]]) -> Iterat
 
     The counterfactuals of one mention share a weight of 1, which comes third.
     """
-    for sentence in _SENTENCE.finditer(text.casefold()):
-        words = set(_WORD.findall(sentence[0]))
+    if _words(text).isdisjoint(stand_ins):
+        return
+    for sentence in _SENTENCE.finditer(text):
+        words = _words(sentence[0])
         for term in stand_ins.keys() & words:
             actual = _features_of(words)
             for other in stand_ins[term]:
