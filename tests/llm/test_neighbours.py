@@ -52,10 +52,17 @@ def test_a_larger_factor_scans_less(monkeypatch):
 
     monkeypatch.setattr(neighbours._Search, "_scan", counted)
     for factor in (1, 1.5, 10):
-        neighbours._Search(shard[:200], shard, 20, factor).run()
+        neighbours._search_shard(shard[:200], shard, 20, factor)
     assert scanned[10] < scanned[1.5] < scanned[1] < 200 * 20_000 / 3
 
 
+def test_a_block_finds_the_same_a_few_queries_at_a_time(monkeypatch):
+    shard = pa.table({"vec_id": np.arange(2000), "embedding": list(clustered(2000, 6))})
+    at_once = neighbours._search_shard(shard[:50], shard, 20, factor=1)
+    monkeypatch.setattr(neighbours, "_QUERIES_AT_ONCE", 7)
+    assert neighbours._search_shard(shard[:50], shard, 20, factor=1) == at_once
+
+
 def test_the_default_factor_keeps_the_recall_where_it_prunes_most(spark):
     table = embeddings(spark, enumerate(clustered(8000, 6)))
     asking = table.where("vec_id % 100 = 0")

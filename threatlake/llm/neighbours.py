@@ -18,9 +18,11 @@ from threatlake.llm.vectors import as_matrix, is_usable, one_per_id, unit_rows
 from threatlake.scratch import as_table
 
 PRUNING_FACTOR = 1.5
-# A task holds about so many components of indexed vectors, and as many of queries and their results.
-SHARD_COMPONENTS = 1_000_000
+# A task holds at most about so many components of indexed vectors, and as many of queries and their results.
+SHARD_COMPONENTS = 8_000_000
 
+_SMALL_PART, _ENOUGH_PARTS = 1_000_000, 32
+_QUERIES_AT_ONCE = 4096
 _LEAF_SIZE = 256
 _PRODUCTS_AT_ONCE = 1_000_000
 # More than the rounding errors of a cosine, and of the distance that is worked out from one.
@@ -52,7 +54,7 @@ def nearest_neighbours(
     blocks = _parts(queries, F.size("embedding") + k, shard_components)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _Search(block, shard, k, factor).run() if len(block) and len(shard) else _FOUND.empty_table()
+        return _search_shard(block, shard, k, factor) if len(block) and len(shard) else _FOUND.empty_table()
 
     cell = ["shard", "block", "dimension"]
     asking = _dealt(queries, "block", blocks, "shard", shards).groupBy(*cell)
@@ -70,7 +72,9 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _parts(rows: DataFrame, weight: Column, per_part: int) -> int:
-    return math.ceil((rows.agg(F.sum(weight)).first()[0] or 1) / per_part)
+    """Each part costs a copy of the other side, so once there are enough to share out, they grow to `per_part`."""
+    total = rows.agg(F.sum(weight)).first()[0] or 1
+    return max(math.ceil(total / per_part), min(math.ceil(total / _SMALL_PART), _ENOUGH_PARTS))
 
 
 def _dealt(rows: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> DataFrame:
@@ -107,34 +111,51 @@ def _tree(points: np.ndarray, rows: np.ndarray) -> _Node | np.ndarray:
     return _Node(vantage, distances[far[0]], _tree(points, rows[near]), _tree(points, rows[far]))
 
 
+def _search_shard(block: pa.Table, shard: pa.Table, k: int, factor: float) -> pa.Table:
+    index = _Index(shard, k)
+    starts = range(0, len(block), _QUERIES_AT_ONCE)
+    return pa.concat_tables(_Search(block.slice(start, _QUERIES_AT_ONCE), index, k, factor).run() for start in starts)
+
+
+class _Index:
+    """A shard's `ids` and `vectors`, their `points` on the sphere and the `tree` over those.
+
+    Equal vectors tie, so only the first k of them, and one in place of the query itself, can ever be found.
+    """
+
+    def __init__(self, shard: pa.Table, k: int):
+        shard = shard.sort_by("vec_id")
+        vectors = as_matrix(shard["embedding"])
+        kinds, copies = np.unique(vectors.view(f"V{vectors[0].nbytes}"), return_inverse=True, return_counts=True)[1:]
+        rows = np.sort(np.argsort(kinds.ravel(), kind="stable")[places_within(copies) <= k])
+        self.ids, self.vectors = shard["vec_id"].to_numpy()[rows], vectors[rows]
+        self.points = _lifted(self.vectors)
+        self.tree = _tree(self.points, np.arange(len(rows)))
+
+
+def _lifted(vectors: np.ndarray) -> np.ndarray:
+    scaled = vectors / np.abs(vectors).max()
+    squares = np.square(scaled).sum(axis=1)
+    return np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
+
+
 class _Search:
-    """A block of queries going down one shard's tree together: first each to its own leaf, then wherever it must."""
+    """Some queries going down one shard's tree together: first each to its own leaf, then wherever it must."""
 
-    def __init__(self, block: pa.Table, shard: pa.Table, k: int, factor: float):
+    def __init__(self, block: pa.Table, index: _Index, k: int, factor: float):
         self.k, self.factor = k, factor
+        self.ids, self.vectors, self.points, self.tree = index.ids, index.vectors, index.points, index.tree
         self.query_ids, self.queries = block["vec_id"].to_numpy(), as_matrix(block["embedding"])
-        self.ids, self.vectors = self._contenders(shard.sort_by("vec_id"))
-
-        scaled = self.vectors / np.abs(self.vectors).max()
-        squares = np.square(scaled).sum(axis=1)
-        self.points = np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
         self.probes = np.column_stack([unit_rows(self.queries), np.zeros(len(block))])
 
         self.best = np.zeros((len(block), k), [("score", float), ("row", int), ("cosine", float)])
         self.best[:] = self.nothing = (-np.inf, len(self.ids), -np.inf)
         self.first_leaf = np.full(len(block), -1)
 
-    def _contenders(self, shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Equal vectors tie, so only the first k of them, and one in place of the query itself, can be found."""
-        vectors = as_matrix(shard["embedding"])
-        _, kinds, copies = np.unique(vectors.view(f"V{vectors[0].nbytes}"), return_inverse=True, return_counts=True)
-        rows = np.sort(np.argsort(kinds.ravel(), kind="stable")[places_within(copies) <= self.k])
-        return shard["vec_id"].to_numpy()[rows], vectors[rows]
-
     def run(self) -> pa.Table:
-        tree, everyone = _tree(self.points, np.arange(len(self.ids))), np.arange(len(self.queries))
+        everyone = np.arange(len(self.queries))
         for greedy in (True, False):
-            self._descend(tree, everyone, np.zeros(len(everyone)), greedy)
+            self._descend(self.tree, everyone, np.zeros(len(everyone)), greedy)
         asking, place = np.nonzero(self.best["row"] < len(self.ids))
         found = self.best[asking, place]
         return pa.table([self.query_ids[asking], self.ids[found["row"]], found["score"].copy()], schema=_FOUND)
