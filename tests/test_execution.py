@@ -60,6 +60,11 @@ def test_the_source_filter_reaches_the_scan_of_the_responses(spark, sample_dir,
     assert "EqualTo(source_name,virustotal)" in plan_of(JOBS["verdict_tags"](spark, sample_dir))
 
 
+@pytest.mark.parametrize("name", ["entry_link_filter", "feed_time_to_iso", "limit_per_payload", "payload_health"])
+def test_copies_of_responses_are_dropped_without_sorting_their_bodies(spark, sample_dir, plan_of, name):
+    assert "Sort" not in plan_of(JOBS[name](spark, sample_dir))
+
+
 def test_repeats_are_dropped_before_the_shuffle(spark, sample_dir, plan_of):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(JOBS["unseen_records"](spark, sample_dir)))
 

@@ -79,9 +79,9 @@ def verdict_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entry_link_filter(spark: SparkSession, data_dir: str, href_pattern: str = listing.FILE_LINKS) -> DataFrame:
     """Every link with text on the listing pages and whether it counts as an entry, to follow a site's redesign."""
-    pages = spread(answers(payloads.without_copies(read_table(spark, data_dir, "payloads")), LISTINGS))
-    links = pages.select("payload_id", F.inline(entry_links(F.col("body"), ".")))
-    return links.select("payload_id", "href", "title", F.col("href").rlike(rf"\A(?:{href_pattern})").alias("is_entry"))
+    pages = spread(answers(read_table(spark, data_dir, "payloads"), LISTINGS))
+    links = pages.select("payload_id", F.inline(entry_links(F.col("body"), "."))).select("payload_id", "href", "title")
+    return links.distinct().withColumn("is_entry", F.col("href").rlike(rf"\A(?:{href_pattern})"))
 
 
 def hostname_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,10 +91,10 @@ def hostname_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_time_to_iso(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct date in the news feeds and how it is read; an unreadable one has a null `published_at`."""
-    responses = payloads.without_copies(read_table(spark, data_dir, "payloads"))
-    items = payloads.records(payloads.parse(responses, [rss.COLLECTOR]))
+    items = payloads.records(payloads.parse(read_table(spark, data_dir, "payloads"), [rss.COLLECTOR]))
     stated = F.get_json_object("raw_json", "$.pubDate").alias("pub_date")
-    return items.groupBy(stated, "published_at").agg(F.count("*").alias("items"))
+    dates = items.select("payload_id", "item_pos", stated, "published_at").distinct()
+    return dates.groupBy("pub_date", "published_at").agg(F.count("*").alias("items"))
 
 
 def date_key(spark: SparkSession, data_dir: str) -> DataFrame:

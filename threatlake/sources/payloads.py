@@ -99,11 +99,6 @@ def failures(parsed: DataFrame) -> DataFrame:
     return parsed.where(FAILED).drop("items")
 
 
-def without_copies(payloads: DataFrame) -> DataFrame:
-    """One row per response. The source is part of the key so that a later filter on it still reaches the scan."""
-    return payloads.dropDuplicates(["payload_id", "source_name"])
-
-
 def salvage_feeds(payloads: DataFrame, source: str = NEWS_FEED) -> DataFrame:
     """The items that are complete before the first XML error of each broken feed.
 
@@ -111,7 +106,7 @@ def salvage_feeds(payloads: DataFrame, source: str = NEWS_FEED) -> DataFrame:
     """
     feeds = spread(answers(payloads, source))
     judged = with_computed(feeds.where("body IS NOT NULL"), "sound", rss.is_feed(F.col("body")))
-    broken = without_copies(judged.where("NOT sound"))
+    broken = judged.where("NOT sound").dropDuplicates(["payload_id"])
     items = broken.select("payload_id", F.posexplode(items_before_error(F.col("body"))).alias("item_pos", "item"))
     return items.select(
         "payload_id",
