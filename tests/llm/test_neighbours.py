@@ -70,6 +70,24 @@ def test_the_default_factor_keeps_the_recall_where_it_prunes_most(spark):
     assert recall(hasty, exact) < 0.9 < 0.95 <= recall(usual, exact)
 
 
+@pytest.mark.parametrize("dimension", [6, 64])
+@pytest.mark.parametrize("lengths", ["one long", "one a little longer", "log-normal"])
+def test_the_default_factor_finds_all_neighbours_among_unequal_lengths(lengths, dimension):
+    points = clustered(6000, dimension)
+    if lengths == "log-normal":
+        points *= np.random.default_rng(2).lognormal(0, 0.5, (len(points), 1))
+    else:
+        points[-1] *= 3 if lengths == "one long" else 1.2
+    products = points[:100] @ points.T
+    np.fill_diagonal(products, -np.inf)
+    expected = {(query_id, vec_id) for query_id, row in enumerate(products) for vec_id in np.argsort(-row)[:20]}
+
+    shard = pa.table({"vec_id": np.arange(len(points)), "embedding": list(points)})
+    found = neighbours._search_shard(shard[:100], shard, 20, neighbours.PRUNING_FACTOR).to_pydict()
+    share = len(expected.intersection(zip(found["query_id"], found["vec_id"]))) / len(expected)
+    assert share == 1
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0, 1.0]), (3, [-2.0, 5.0]), (3, None), (4, [1.0, 1.0, 1.0])]

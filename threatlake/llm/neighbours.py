@@ -27,6 +27,8 @@ _LEAF_SIZE = 256
 _PRODUCTS_AT_ONCE = 1_000_000
 # More than the rounding errors of a cosine, and of the distance that is worked out from one.
 _COSINE_SLACK, _DISTANCE_SLACK = 1e-11, 1e-6
+# Vectors of one length are lifted by less than this, through rounding to single precision alone.
+_ROUNDING_LIFT = 2e-3
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -41,7 +43,8 @@ def nearest_neighbours(
 
     Both tables are `(vec_id, embedding)`; other columns are ignored. A branch is skipped if `factor` times the
     least distance that the triangle inequality allows it exceeds the k-th best distance. So 1 is an exact search,
-    and a larger factor trades recall for time. Every vector is indexed, and each block of queries meets each shard.
+    and a larger factor trades recall for time. It applies only in shards whose vectors have one length; any other
+    shard is searched exactly. Every vector is indexed, and each block of queries meets each shard.
 
     Scores are sums in double precision, from left to right, over the original vectors. Ties go to the smaller id.
     A query never finds its own id or a vector of another dimension. Rows with a null id, and vectors that are
@@ -113,6 +116,9 @@ def _tree(points: np.ndarray, rows: np.ndarray) -> _Node | np.ndarray:
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, factor: float) -> pa.Table:
     index = _Index(shard, k)
+    # Lifting moves shorter vectors away from every query, the best ones too, so a factor would skip them unseen.
+    if index.points[:, -1].max() > _ROUNDING_LIFT:
+        factor = 1
     starts = range(0, len(block), _QUERIES_AT_ONCE)
     return pa.concat_tables(_Search(block.slice(start, _QUERIES_AT_ONCE), index, k, factor).run() for start in starts)
 
