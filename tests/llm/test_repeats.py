@@ -23,16 +23,25 @@ def test_the_earliest_of_each_line_stays_also_when_one_is_hot(spark, monkeypatch
 
     met, expected = set(), []
     for doc_id, text in enumerate(texts):
-        kept = ""
+        kept, lines = "", {tuple(line.lower().split()) for line in text.split("\n")} - {()}
+        nothing_new = lines and lines <= met
         for line in text.replace("\n", "\n\0").split("\0"):
             words = tuple(line.lower().split())
             kept += "" if len(words) >= 5 and words in met else line
             met.add(words)
-        expected.append((doc_id, kept))
+        expected.append((doc_id, "" if nothing_new else kept))
     shuffled = documents(spark, generator.sample(list(enumerate(texts)), len(texts)))
     assert rows(remove_repeats(shuffled, passage_words=None), "doc_id", "text") == expected
 
 
+def test_short_lines_go_where_a_text_has_nothing_new(spark):
+    texts = ["Thank you", "thank  YOU\n", f"Home\n\n{LINE}\nBack", f"Home\n\n{LINE}\nBack", "Back", "Back\nHome"]
+    texts += ["Thank you\nNews", "Again\nAgain"]
+    cleaned = remove_repeats(documents(spark, enumerate(texts)))
+    assert [text for _, text in rows(cleaned, "doc_id", "text")] == [texts[0], "", texts[2], "", "", "", *texts[6:]]
+    assert rows(cleaned.where("doc_id IN (1, 4)"), "doc_id", "removed") == [(1, [(0, 11, 2, 0)]), (4, [(0, 4, 1, 2)])]
+
+
 def test_a_passage_inside_a_line_goes_and_a_chance_sentence_stays(spark):
     passage = sentences(10, 1)
     quoted = f"😀 {sentences(2, 2)} {passage}\n{sentences(2, 3)}"
@@ -89,6 +98,6 @@ def test_the_job_removes_just_its_spans_and_loses_no_word_of_the_corpus(spark, s
         for span in reversed(row.removed):
             restored = restored[: span.start] + restored[span.end :]
         assert restored == row.text and row.removed_words == len(original.split()) - len(row.text.split())
-        assert row.text == "" or first_with[original] == row.doc_id or len(original.split()) < 20
+        assert row.text == "" or first_with[original] == row.doc_id
     before, after = " ".join(texts.values()), " ".join(row.text for row in cleaned)
     assert set(after.casefold().split()) == set(before.casefold().split())

@@ -46,8 +46,10 @@ def remove_repeats(
 
     A `unit`, "line" or "paragraph", goes if it has at least `min_words` words and equals an earlier one apart from
     case, white space and Unicode compatibility forms. So does a run of repeated sentences with `passage_words`
-    words; None turns that off. `removed` is an array of `(start, end, words, first_doc_id)`, in code points of the
-    original text, with the document in which the beginning of each span first occurred.
+    words; None turns that off. A shorter unit may be equal by chance and stays beside new ones, but a text whose
+    units all occurred earlier goes whole, however short they are. `removed` is an array of
+    `(start, end, words, first_doc_id)`, in code points of the original text, with the document in which the
+    beginning of each span first occurred.
 
     Every row comes back, also one that is left empty. Null and empty texts are unchanged, and long ones are read
     whole. A null `doc_id` ranks last. Rows with one id, repeated rows among them, tie: neither is earlier than the
@@ -59,13 +61,13 @@ def remove_repeats(
         kept, removed = [], []
         for text, found in zip(texts.to_pylist(), repeats):
             units = zip(*(field.to_pylist() for field in found.values.flatten())) if found.is_valid else ()
-            removed.append(spans := _spans(text, sorted(units), passage_words))
+            removed.append(spans := _spans(text, sorted(units), min_words, passage_words))
             kept.append(_without(text, spans) if spans else text)
         columns = [pa.array(kept, pa.string()), pa.array(removed, pa.list_(_REMOVED))]
         return pa.StructArray.from_arrays(columns, ["text", "removed"])
 
     repeats = (
-        _repeated_units(docs, _UNIT_ENDS[unit], min_words, passage_words is not None)
+        _repeated_units(docs, _UNIT_ENDS[unit], passage_words is not None)
         .groupBy("rank", "version")
         .agg(
             F.collect_set(F.struct("start", "end", "words", "whole", "first")).alias("units"),
@@ -83,15 +85,15 @@ def _identity() -> dict[str, Column]:
     return {"rank": F.ifnull(F.col("doc_id").cast("bigint"), F.lit(_LAST_RANK)), "version": F.xxhash64("text")}
 
 
-def _repeated_units(docs: DataFrame, unit_end: re.Pattern, min_words: int, sentences: bool) -> DataFrame:
+def _repeated_units(docs: DataFrame, unit_end: re.Pattern, sentences: bool) -> DataFrame:
     """Each unit and sentence that is not the earliest with its digest, and the `first` rank that has it."""
 
     def hash_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             per_text = []
             for text in batch["text"].to_pylist():
-                whole = _units(text, (match.end() for match in unit_end.finditer(text)), min_words, whole=True)
-                finer = _units(text, _sentence_cuts(text), 1, whole=False) if sentences else ()
+                whole = _units(text, (match.end() for match in unit_end.finditer(text)), whole=True)
+                finer = _units(text, _sentence_cuts(text), whole=False) if sentences else ()
                 per_text.append(np.array([*whole, *finer], _UNIT))
             units = np.concatenate(per_text)
             owners = np.repeat(np.arange(len(per_text)), [len(own) for own in per_text])
@@ -118,20 +120,24 @@ def _is_cut_after(first: str, second: str) -> bool:
     return zlib.crc32(f"{first} {second}".casefold().encode()) % _WORDS_PER_CUT == 0
 
 
-def _units(text: str, cuts: Iterable[int], min_words: int, whole: bool) -> Iterator[tuple]:
+def _units(text: str, cuts: Iterable[int], whole: bool) -> Iterator[tuple]:
     """Rows of `_UNIT`. `again` marks what occurred earlier in the same text, and `whole` seeds the hash."""
     met = set()
     for start, end in pairwise([0, *cuts, len(text)]):
         words = unicodedata.normalize("NFKC", text[start:end]).casefold().split()
-        if words and len(words) >= min_words:
+        if words:
             digest = xxhash.xxh3_64_intdigest(" ".join(words).encode(), whole)
             yield digest, len(words), start, end, whole, digest in met
             met.add(digest)
 
 
-def _spans(text: str, repeats: list[tuple], passage_words: int | None) -> list[tuple]:
-    """What goes, as rows of `_REMOVED`: the whole units and the long runs of sentences, joined where they touch."""
-    going = [(start, end, words, first) for start, end, words, whole, first in repeats if whole]
+def _spans(text: str, repeats: list[tuple], min_words: int, passage_words: int | None) -> list[tuple]:
+    """What goes, as rows of `_REMOVED`: all if no unit is new, else long units and runs, joined where they touch."""
+    units = [(start, end, words, first) for start, end, words, whole, first in repeats if whole]
+    if units and not _without(text, units).strip():
+        going = [(0, len(text), *units[0][2:])]
+    else:
+        going = [(start, end, words, first) for start, end, words, first in units if words >= min_words]
     sentences = [(start, end, words, first) for start, end, words, whole, first in repeats if not whole]
     for start, end, words, first in _runs(sentences):
         if words >= passage_words:
