@@ -7,6 +7,8 @@ import random
 import re
 import time
 
+import pytest
+
 from tests.llm.corpus import clashing_columns_survive, documents, prose
 from tests.support import read_rows, rows, sha256
 from threatlake.llm import identifiers, queries
@@ -81,6 +83,37 @@ def test_own_seeds_bring_new_kinds_and_mixed_patterns_are_not_trusted(spark):
     assert set(masked.values()) == {"patient no. [LIKELY_PATIENT]", "as in [IP]", "as in [EMAIL]", "as in ISO-8601"}
 
 
+def test_seeds_and_trusted_patterns_match_tokens_of_any_form(spark):
+    # The user names are made up for the test.
+    names = [*prose(30, 1).split(), "Kim Doe", "#42"]
+    tag = "[LIKELY_USER]"
+    expected = {f"logged in as {name}": f"logged in as {tag}" for name in [*names, "zoë_b", "54321", "nobody"]}
+    expected["Größe: Logged in as jo.roe."] = f"Größe: Logged in as {tag}."
+    expected["ask KIM DOE or #42, not Kim Doest or #421"] = f"ask {tag} or {tag}, not Kim Doest or #421"
+    expected["nobody came"] = "nobody came"
+    expected |= {f"thanks to {name}": f"thanks to {tag}" for name in names[:8]}
+    expected |= {f"thanks to {word}": f"thanks to {word}" for word in prose(30, 2).split()}
+    seeds = spark.createDataFrame([(name, "user") for name in names], "value string, kind string")
+    masked = redact(documents(spark, enumerate(expected)), seeds)
+    assert rows(masked, "doc_id", "text") == list(enumerate(expected.values()))
+
+
+def test_checked_spans_alone_lead_to_short_numbers_and_words(spark):
+    lines = ["ring me on 55501", "ring me on CALL-KIM", *(f"ring me on +49 171 5550{n:03}" for n in range(20))]
+    found = found_values(with_personal_data(documents(spark, enumerate(lines))))
+    assert found == [(0, "likely_phone", "55501"), (1, "likely_phone", "CALL-KIM")]
+
+
+@pytest.mark.parametrize("few", [0, 1])
+def test_every_shape_of_wording_finds_its_token_by_either_search(monkeypatch, few):
+    monkeypatch.setattr(identifiers, "_FEW_WORDINGS", few)
+    text = f"Große Straße 71 user: kim wrote {'x' * 90} on İt"
+    for token in re.finditer(r"\w+", text):
+        span = identifiers.Span(None, *token.span())
+        for wording in identifiers.patterns(text, span):
+            assert identifiers.Reader([], [wording]).worded_tokens(text) == [span]
+
+
 def test_odd_rows(spark):
     long = prose(200_000, 1)
     docs = documents(spark, [(1, None), (2, ""), (None, "😀 a@b.test"), *[(3, CARD)] * 2, (4, f"{long} 10.0.0.1")])

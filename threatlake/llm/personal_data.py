@@ -6,7 +6,7 @@ values in a trusted pattern are then taken to be of that kind too, and they vouc
 iteration (after Agichtein and Gravano, "Snowball", 2000).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlake.llm import identifiers
-from threatlake.llm.batches import bounded
+from threatlake.llm.batches import bounded, per_worker
 from threatlake.llm.identifiers import Span
 from threatlake.llm.tables import attach, spare_name
 from threatlake.operators.skew import joiner
@@ -25,6 +25,7 @@ LIKELY = "likely_"
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _SPAN_FIELDS = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]
 _MENTIONS = "doc_id bigint, digest bigint, kind string, start int, end int, value string, patterns array<string>"
+_TRUSTED = "pattern bigint, kind string, evidence double, doubt double, confidence double"
 _MENTION = pa.struct([*_SPAN_FIELDS, ("value", pa.string()), ("patterns", pa.list_(pa.string()))])
 
 
@@ -48,7 +49,11 @@ def with_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
 
     First come the spans of `identifiers.checked_spans`. Then come, by kind and start, all other mentions of known
     and discovered values, with kinds such as `likely_phone`. `seeds` `(value, kind)` adds known identifiers, which
-    may be of new kinds.
+    may be of new kinds and of any form. They and the trusted patterns are held in every worker's memory.
+
+    A discovered token of six or more characters with a digit or an `@` is reported everywhere and vouches for more
+    patterns. Any other token may be an ordinary word elsewhere, so it is reported just where it stands in a pattern
+    that is still trusted when all such tokens count among its values.
 
     A null or empty text has no spans. Every row comes back, repeated rows and null ids too, and a value counts
     once for a pattern however often it is copied. Equal evidence for two kinds goes to the later name. An empty
@@ -77,17 +82,32 @@ def redact(docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap
     return joined.withColumn("text", mask("text", F.col(name).spans)).drop(name)
 
 
-def find_mentions(docs: DataFrame) -> DataFrame:
+def find_mentions(docs: DataFrame, values: Sequence[str] = ()) -> DataFrame:
     """`(doc_id, digest, kind, start, end, value, patterns)` for every seed and candidate; a candidate has no kind.
 
-    Values and patterns are hashed, so that no personal data is written to intermediate tables.
+    The given `values` are candidates whatever their form. Values and patterns are hashed, so that no personal data
+    is written to intermediate tables.
     """
+    return as_table(_hashed(_plain_mentions(docs, values)))
+
+
+def _plain_mentions(docs: DataFrame, values: Sequence[str]) -> DataFrame:
+    reader = per_worker(docs.sparkSession, identifiers.Reader, values)
+    texts = docs if values else docs.where(F.col("text").rlike("[0-9@]"))
+    return _read_spans(texts, lambda text: reader().mentions(text))
+
+
+def _hashed(plain: DataFrame) -> DataFrame:
+    hashes = {"value": _value_hash("value"), "patterns": F.transform("patterns", lambda pattern: F.xxhash64(pattern))}
+    return plain.withColumns(hashes)
 
+
+def _read_spans(docs: DataFrame, spans_of: Callable[[str], list[Span]]) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             rows, found = [], []
             for row, text in enumerate(batch["text"].to_pylist()):
-                for span in identifiers.mentions(text):
+                for span in spans_of(text):
                     rows.append(row)
                     found.append((*span, text[span.start : span.end], identifiers.patterns(text, span)))
             if rows:
@@ -96,13 +116,13 @@ def find_mentions(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch(owners.columns + details.columns, owners.column_names + details.column_names)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("digest"), "text")
-    plain = texts.where(F.col("text").rlike("[0-9@]")).mapInArrow(read, _MENTIONS)
-    hashes = {"value": _value_hash("value"), "patterns": F.transform("patterns", lambda pattern: F.xxhash64(pattern))}
-    return as_table(plain.withColumns(hashes))
+    return texts.where("text != ''").mapInArrow(read, _MENTIONS)
 
 
-def bootstrap(mentions: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()) -> DataFrame:
-    """`(value, kind, confidence)` for the seeds and for all values that trusted patterns lead to."""
+def bootstrap(
+    mentions: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()
+) -> tuple[DataFrame, DataFrame]:
+    """`(value, kind, confidence)` for the seeds and all values that trusted patterns lead to, and those patterns."""
     certain = mentions.select("value", "kind")
     if seeds is not None:
         certain = certain.union(seeds.where("value IS NOT NULL").select(_value_hash("value"), "kind"))
@@ -113,8 +133,9 @@ def bootstrap(mentions: DataFrame, seeds: DataFrame | None = None, settings: Boo
     patterns_of, values_in = joiner(edges, "value"), joiner(edges, "pattern", sizes)
     doubt = 1 + F.col("known") + settings.unknown_weight * (F.col("count") - F.col("known"))
 
+    trusted = mentions.sparkSession.createDataFrame([], _TRUSTED)
     for _ in range(settings.iterations):
-        trusted = (
+        trusted = as_table(
             patterns_of(known)
             .groupBy("pattern", "kind")
             .agg(F.round(F.sum("confidence"), 9).alias("evidence"), F.count("*").alias("support"))
@@ -122,14 +143,32 @@ def bootstrap(mentions: DataFrame, seeds: DataFrame | None = None, settings: Boo
             .agg(F.max(F.struct("evidence", "kind", "support")).alias("best"), F.sum("support").alias("known"))
             .where(F.col("best.support") >= settings.min_support)
             .join(sizes, "pattern")
-            .select("pattern", "best.kind", (F.col("best.evidence") / doubt).alias("confidence"))
+            .select("pattern", "best.kind", "best.evidence", doubt.alias("doubt"))
+            .withColumn("confidence", F.col("evidence") / F.col("doubt"))
             .where(F.col("confidence") >= settings.min_confidence)
         )
         before = known
-        known = as_table(_best_kind(certain.unionByName(values_in(as_table(trusted)).drop("pattern"))))
+        known = as_table(_best_kind(certain.unionByName(values_in(trusted).select(*certain.columns))))
         if known.count() == before.count():
             break
-    return known
+    return known, trusted
+
+
+def _worded_tokens(docs: DataFrame, values: Sequence[str], trusted: DataFrame, settings: Bootstrap) -> DataFrame:
+    """`(doc_id, digest, start, end, kind)` for the tokens in trusted patterns that are no candidates by their form."""
+    # The tables hold only hashes, so the wordings themselves are read from the texts again.
+    seen = _plain_mentions(docs, values).select(F.explode("patterns").alias("wording"))
+    wordings = seen.join(trusted, F.xxhash64("wording") == F.col("pattern"), "left_semi").distinct().collect()
+    reader = per_worker(docs.sparkSession, identifiers.Reader, values, [row.wording for row in wordings])
+    found = _hashed(_read_spans(docs, lambda text: reader().worded_tokens(text)))
+    place = ["doc_id", "digest", "start", "end"]
+    tokens = as_table(found.select(*place, "value", F.explode("patterns").alias("pattern")))
+
+    confidence = F.col("evidence") / (F.col("doubt") + settings.unknown_weight * F.col("count"))
+    sizes = tokens.select("pattern", "value").distinct().groupBy("pattern").count()
+    rated = trusted.join(sizes, "pattern").select("pattern", "kind", confidence.alias("confidence"))
+    claims = joiner(tokens, "pattern")(as_table(rated.where(F.col("confidence") >= settings.min_confidence)))
+    return claims.groupBy(*place).agg(F.max(F.struct("confidence", "kind")).kind.alias("kind"))
 
 
 def _value_hash(value: str) -> Column:
@@ -143,14 +182,15 @@ def _best_kind(claims: DataFrame) -> DataFrame:
 
 def _with_discovered(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> tuple[DataFrame, str]:
     """`attach` the discovered `spans`. These are few; the checked ones are cheaper to find again than to join."""
-    mentions = find_mentions(docs)
+    values = [] if seeds is None else [str(row.value) for row in seeds.select("value").dropna().distinct().collect()]
+    mentions = find_mentions(docs, values)
+    known, trusted = bootstrap(mentions, seeds, settings)
     candidates = mentions.where("kind IS NULL").drop("kind", "patterns")
+    found = joiner(candidates, "value")(known).drop("value", "confidence")
+    if not trusted.isEmpty():
+        found = found.unionByName(_worded_tokens(docs, values, trusted, settings))
     span = F.struct(F.concat(F.lit(LIKELY), "kind").alias("kind"), "start", "end")
-    discovered = (
-        joiner(candidates, "value")(bootstrap(mentions, seeds, settings))
-        .groupBy("doc_id", "digest")
-        .agg(F.array_sort(F.collect_set(span)).alias("spans"))
-    )
+    discovered = found.groupBy("doc_id", "digest").agg(F.array_sort(F.collect_set(span)).alias("spans"))
     digest = spare_name()
     keyed = docs.withColumn(digest, F.xxhash64("text"))
     joined, name = attach(keyed, discovered, doc_id=F.col("doc_id"), digest=F.col(digest))
