@@ -2,7 +2,7 @@
 
 import logging
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -45,8 +45,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def as_table(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but through Parquet.
+def as_table(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Like `checkpoint`, but through Parquet, written with these `options`.
 
     Readers of the result skip the columns they do not need, and Spark knows its true size: it
     broadcasts the table only if that is under the threshold, and otherwise splits skewed joins.
@@ -54,7 +54,7 @@ def as_table(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = files.OwnedFolder(spark, shared_folder(spark), "table")
-    rows.write.parquet(folder.path)
+    rows.write.options(**options or {}).parquet(folder.path)
     if (in_block := _short_lived.get()) is None:
         folder.remove_at_exit()
     else:
