@@ -24,16 +24,16 @@ def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> C
     return built
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of rows with about `SLICE_BYTES` of text each, to bound the memory of work per byte."""
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of rows with about `slice_bytes` of text each, to bound the memory of work per byte."""
     lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
-    starts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // SLICE_BYTES, prepend=-1))
+    starts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // slice_bytes, prepend=-1))
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(texts)]))
 
 
-def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def bounded(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches, cut by the `text_slices` of their column `text`."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], slice_bytes))
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

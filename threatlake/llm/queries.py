@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from threatlake.llm import (
     cap_filters,
+    collocations,
     identifiers,
     licenses,
     mixing,
@@ -15,9 +16,12 @@ from threatlake.llm import (
     repeats,
     simhash,
     token_counts,
+    token_files,
     toxicity,
+    vector_codes,
 )
 from threatlake.llm.tables import read_documents, read_embeddings, read_labels
+from threatlake.scratch import work_folder
 
 NEIGHBOURS = 20
 QUERY_EVERY = 20
@@ -103,3 +107,25 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     size = F.zeroifnull(F.octet_length("text")).cast("bigint")
     counted = tables.select("doc_id", size.alias("n_bytes"), tokens.alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def written_token_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write all token ids as Arrow files to a new `work_dir`; each document's place and checksum as read back."""
+    folder = work_folder(spark, work_dir, "token-files")
+    token_files.write(read_documents(spark, data_dir), recipe.PACKING_TOKENIZER, recipe.END_ID, folder)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return token_files.read(spark, folder).select("doc_id", "start", "n_tokens", checksum)
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector as a code of 16 bytes, with what that loses for it and for its label, and the codebooks' digest."""
+    vectors = read_embeddings(spark, data_dir)
+    codebooks = vector_codes.train(vectors)
+    coded = vector_codes.with_label_errors(vector_codes.encode(vectors, codebooks))
+    digest = F.lit(codebooks.sha256()).alias("codebooks_sha256")
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to five words that hold together most, of those that occur 100 times."""
+    return collocations.mine(read_documents(spark, data_dir))

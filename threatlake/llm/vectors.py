@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from threatlake.operators.skew import first_per_key
 
 
+def is_finite(embedding: Column | str = "embedding") -> Column:
+    """Whether all components are finite; null, which no filter lets pass, if the vector or a component is null."""
+    return F.forall(embedding, lambda component: F.abs(component) < float("inf"))
+
+
 def is_usable(embedding: Column | str = "embedding") -> Column:
     """False for a vector that is null, empty or zero, or that has a null or non-finite component."""
-    finite = F.forall(embedding, lambda component: F.abs(component) < float("inf"))
-    return F.coalesce(finite & F.exists(embedding, lambda component: component != 0), F.lit(False))
+    return F.coalesce(is_finite(embedding) & F.exists(embedding, lambda component: component != 0), F.lit(False))
 
 
 def one_per_id(vectors: DataFrame, *others: str) -> DataFrame:
