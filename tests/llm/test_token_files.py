@@ -49,7 +49,7 @@ def test_a_trainer_gets_any_sequence_and_its_mask_without_a_copy(spark, tmp_path
     allocated = pa.total_allocated_bytes()
     sequences = [dataset[n] for n in reversed(range(len(dataset)))][::-1]
     assert pa.total_allocated_bytes() <= allocated
-    assert all(part.shape == (16,) and not part.flags.writeable for sequence in sequences for part in sequence)
+    assert all(len(part) == 16 and not part.buffers()[1].is_mutable for sequence in sequences for part in sequence)
 
     ids, mask = map(np.concatenate, zip(*sequences))
     assert ids[mask == 1].tolist() == [token for _, text in texts for token in encode(text)]

@@ -7,7 +7,7 @@ The documents lie end to end in order of their ids, cut into sequences. A file i
 of record batches with a footer that says where each one starts. It has a row per sequence:
 
     input_ids       fixed-size list of 16-bit ids, or of 32-bit ids if the vocabulary needs them
-    attention_mask  fixed-size list of bytes: 1 for an id, 0 for the padding at the end of the file
+    attention_mask  fixed-size list of booleans, a bit each: true for an id, false for the padding that ends the file
     documents       list of (doc_id, offset, n_tokens) for the documents that begin in the sequence
 
 No document spans two files. The Parquet table `manifest` lists the files in order. Every attempt of a task names
@@ -132,7 +132,8 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 class TokenDataset(Sequence):
     """The sequences of a folder on a mounted file system, for a training process. It needs no Spark session.
 
-    `dataset[n]` is the ids and the mask of a sequence, as read-only views of the mapped file.
+    `dataset[n]` is the ids and the mask of a sequence, as Arrow arrays that are views of the mapped file.
+    `ids.to_numpy()` copies nothing either.
     """
 
     def __init__(self, folder: str):
@@ -143,7 +144,7 @@ class TokenDataset(Sequence):
     def __len__(self) -> int:
         return self._firsts[-1]
 
-    def __getitem__(self, sequence: int) -> tuple[np.ndarray, np.ndarray]:
+    def __getitem__(self, sequence: int) -> tuple[pa.Array, pa.BooleanArray]:
         sequence = range(len(self))[sequence]
         file = bisect_right(self._firsts, sequence) - 1
         return self._files[file].sequence(sequence - self._firsts[file])
@@ -157,16 +158,10 @@ class _MappedFile:
     def _reader(self) -> pa.RecordBatchFileReader:
         return pa.ipc.open_file(pa.memory_map(str(self.path)))
 
-    def sequence(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+    def sequence(self, number: int) -> tuple[pa.Array, pa.BooleanArray]:
         batch, row = divmod(number, len(self._reader.get_batch(0)))
-        ids, mask = _matrices(self._reader.get_batch(batch))
-        return ids[row], mask[row]
-
-
-def _matrices(batch: pa.RecordBatch) -> list[np.ndarray]:
-    """The ids and the masks of a record batch with a row per sequence, without a copy."""
-    flat = (batch[name].flatten().to_numpy(zero_copy_only=True) for name in ("input_ids", "attention_mask"))
-    return [values.reshape(len(batch), -1) for values in flat]
+        columns = self._reader.get_batch(batch)
+        return columns["input_ids"][row].values, columns["attention_mask"][row].values
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -221,7 +216,7 @@ class _FileWriter:
         self._schema = pa.schema(
             {
                 "input_ids": pa.list_(pa.from_numpy_dtype(id_type), layout.sequence_tokens),
-                "attention_mask": pa.list_(pa.uint8(), layout.sequence_tokens),
+                "attention_mask": pa.list_(pa.bool_(), layout.sequence_tokens),
                 "documents": pa.list_(_BEGINNING),
             }
         )
@@ -248,7 +243,7 @@ class _FileWriter:
     def _write_batch(self, tokens: int) -> None:
         width, begun = self._layout.sequence_tokens, int(np.searchsorted(self._starts, tokens))
         ids = np.pad(self._ids[:tokens], (0, -tokens % width), constant_values=self._layout.pad_id)
-        mask = np.pad(np.ones(tokens, np.uint8), (0, -tokens % width))
+        mask = np.pad(np.ones(tokens, bool), (0, -tokens % width))
         fields = [self._doc_ids[:begun], (self._starts[:begun] % width).astype(np.int32), self._lengths[:begun]]
         beginnings = pa.StructArray.from_arrays(fields, type=_BEGINNING)
         per_sequence = np.searchsorted(self._starts[:begun], np.arange(0, len(ids) + 1, width)).astype(np.int32)
@@ -263,9 +258,8 @@ def _documents(reader: pa.RecordBatchFileReader, file: str, first_token: int) ->
     width = reader.schema.field("input_ids").type.list_size
     begun, waiting, done = pa.array([], _BEGINNING), [], 0
     for batch in map(reader.get_batch, range(reader.num_record_batches)):
-        ids, mask = _matrices(batch)
         begun = pa.concat_arrays([begun, batch["documents"].flatten()])
-        waiting.append(ids[mask.view(bool)])
+        waiting.append(batch["input_ids"].flatten().filter(batch["attention_mask"].flatten()).to_numpy())
         bounds = np.append(0, np.cumsum(begun.field("n_tokens").to_numpy()))
         bounds = bounds[bounds <= sum(map(len, waiting))]
         if ended := len(bounds) - 1:
