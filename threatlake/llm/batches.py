@@ -52,3 +52,9 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Arr
 def places_within(sizes: np.ndarray) -> np.ndarray:
     """0, 1, ... within each of consecutive groups of these sizes."""
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit integers scrambled one to one, so that every bit depends on all others."""
+    values = (values ^ values >> 31) * np.uint64(0xBF58476D1CE4E5B9)
+    return values ^ values >> 29

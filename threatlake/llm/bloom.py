@@ -16,6 +16,8 @@ BITS_PER_KEY = 32
 
 # A key sets four bits, named by six of its own bits each, in the one 64-bit word that its remaining bits name.
 _SHIFTS, _WORD_SHIFT = (0, 6, 12, 18), 24
+# They cost next to nothing, and make a filter of few keys all but exact.
+_SPARE_WORDS = 8191
 
 
 @dataclass(frozen=True, eq=False)
@@ -26,7 +28,7 @@ class BloomFilter:
     def of(cls, keys: DataFrame, max_bytes: int = MAX_BYTES) -> "BloomFilter":
         """The filter of a table's only column, which holds well-mixed 64-bit hashes. It reads the table twice."""
         keys = keys.toDF("key")
-        words = np.zeros(min(keys.count() * BITS_PER_KEY // 64 + 1, max(max_bytes // 8, 1)), np.int64)
+        words = np.zeros(min(keys.count() * BITS_PER_KEY // 64 + _SPARE_WORDS, max(max_bytes // 8, 1)), np.int64)
         bits = reduce(Column.bitwiseOR, (F.expr(f"shiftleft(1L, int(key >> {shift} & 63))") for shift in _SHIFTS))
         word = F.shiftrightunsigned("key", _WORD_SHIFT) % len(words)
         filled = keys.groupBy(word.cast("int").alias("word")).agg(F.bit_or(bits).alias("bits")).toArrow()

@@ -3,13 +3,13 @@
 The counts come from a `PhraseIndex`. Everything here works on the frequent phrases alone, in Spark SQL.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlake.llm.phrase_index import MAX_WORDS, PhraseIndex
-from threatlake.operators.skew import joiner
+from threatlake.operators.ordered import total_before
+from threatlake.operators.skew import splittable
 from threatlake.scratch import as_table
-from threatlake.session import shuffle_partitions
 
 MIN_COUNT = 100
 SUBSUMED_PERCENT = 100
@@ -55,10 +55,10 @@ def scored(phrases: DataFrame, totals: DataFrame) -> DataFrame:
     longer = phrases.where("words > 1")
     cuts = longer.withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("words") - 1))).withColumnRenamed("count", "a")
     for name, words in (("l", "cut"), ("r", "cut - words")):
-        counts = phrases.select(_key(F.col("phrase")), F.col("count").alias(name))
-        cuts = as_table(joiner(cuts.select("*", _key(_part(words))), "key")(counts).drop("key"))
+        counts = phrases.selectExpr("lang", f"phrase AS {name}_part", f"count AS {name}")
+        cuts = cuts.withColumn(f"{name}_part", _part(words)).join(counts, ["lang", f"{name}_part"])
     score = F.call_function("div", _wide("a") * SCORE_UNIT * _wide("n"), _wide("l") * _wide("r"))
-    weighed = joiner(cuts, "lang")(as_table(totals)).select(
+    weighed = cuts.join(splittable(totals), "lang").select(
         "lang", "phrase", F.struct(score.alias("score"), "cut", "a", "l", "r", "n").alias("weakest")
     )
     for name, words in _EXTENDED.items():
@@ -78,23 +78,14 @@ def _part(words: str) -> Column:
     return F.expr(f"substring_index(phrase, ' ', {words})")
 
 
-def _key(phrase: Column) -> Column:
-    """A phrase and its language as one text. No phrase holds a line feed."""
-    return F.concat(phrase, F.lit("\n"), "lang").alias("key")
-
-
 def _wide(count: str) -> Column:
     """A count as a decimal with room for the product of two of them and the score's unit."""
     return F.col(count).cast("decimal(16, 0)")
 
 
 def _best_per_language(candidates: DataFrame, top: int) -> DataFrame:
-    """A language's candidates first compete in heats, so that no task sorts them all."""
-
-    def best(rows: DataFrame, *group: Column | str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase"))
-        return rows.withColumn("rank", rank).where(F.col("rank") <= top)
-
-    heat = F.pmod(F.xxhash64("phrase"), shuffle_partitions(candidates.sparkSession))
-    ranked = best(best(candidates, "lang", heat), "lang")
-    return ranked.select("lang", F.col("rank").cast("bigint"), *candidates.drop("lang").columns)
+    """Ranks are counted over ranges of the candidates, so no task sorts a whole language."""
+    keyed = as_table(candidates).withColumns({"lower": -F.col("score"), "rarer": -F.col("a")})
+    ranked = total_before(keyed, ["lang"], ["lower", "rarer", "phrase"], F.lit(1), "better")
+    best = ranked.where(F.col("better") < top)
+    return best.select("lang", (F.col("better") + 1).alias("rank"), *candidates.drop("lang").columns)

@@ -4,7 +4,7 @@ Shards are cut from the input as it is read, so no text is shuffled. Each has wo
 spelling in two languages is two words. Counts are summed by the phrases' spellings, and are therefore exact.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -15,9 +15,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatlake.llm.batches import bounded, cut_bytes, flat_bytes
+from threatlake.llm.batches import bounded, cut_bytes, flat_bytes, mixed
 from threatlake.llm.bloom import MAX_BYTES, BloomFilter
 from threatlake.llm.fm_index import BREAK, Extensions, Index, Side
+from threatlake.llm.hashed_counts import PACKED, Cells
 from threatlake.scratch import as_table
 
 MAX_WORDS = 5
@@ -32,7 +33,6 @@ _COUNTS = "lang string, phrase string, count bigint"
 # A row is a whole shard, so every row gets a row group of its own and is read alone.
 _ROW_BY_ROW = {"parquet.block.row.count.limit": "1", "parquet.enable.dictionary": "false"}
 _ROWS_PER_BATCH = 65_536
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -65,16 +65,28 @@ class PhraseIndex:
     def frequent_phrases(self, min_count: int, filter_bytes: int = MAX_BYTES) -> DataFrame:
         """`(lang, phrase, words, count)` for all phrases, single words too, that occur at least `min_count` times.
 
-        A shard cannot tell by itself what is frequent, so the lengths are counted in turn. A phrase is frequent only
-        if all its parts are, and a Bloom filter of those, of at most `filter_bytes`, keeps the others in the shards.
+        A shard cannot tell by itself what is frequent, and nearly all its phrases are rare. So it first reports them
+        only as hashes. A Bloom filter of the frequent ones, of at most `filter_bytes`, tells it which to spell out.
         """
-        found = []
-        for length in range(1, self.max_words + 1):
-            parts = BloomFilter.of(reduce(DataFrame.union, found).select("hash"), filter_bytes) if found else None
-            counts = self._counts_of_length(length, parts).groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-            frequent = counts.where(F.col("count") >= min_count).withColumn("words", F.lit(length))
-            found.append(as_table(frequent.withColumn("hash", F.arrow_udf(_hash_spelled, "bigint")("lang", "phrase"))))
-        return reduce(DataFrame.union, found).select("lang", "phrase", "words", "count")
+        spark, depth = self.shards.sparkSession, self.max_words - 1
+        words = self.shards.select(F.explode("lang_words").alias("n")).agg(F.sum("n")).first()[0] or 0
+        cells = Cells.sized_for(spark, words * self.max_words, min_count)
+
+        def hash_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in _Shard.read(batches, depth):
+                yield from (cells.pack(hashes, found.counts) for found, hashes in shard.phrases())
+
+        keys = as_table(cells.frequent(self.shards.mapInArrow(hash_all, PACKED)))
+        frequent = spark.sparkContext.broadcast(BloomFilter.of(keys, filter_bytes))
+
+        def spell_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in _Shard.read(batches, depth):
+                for found, _ in shard.phrases(lambda hashes: frequent.value.may_hold(cells.keys(hashes))):
+                    yield from shard.spelled(found.words, found.counts)
+
+        spelled = self.shards.mapInArrow(spell_frequent, _COUNTS).groupBy("lang", "phrase")
+        counted = spelled.agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+        return as_table(counted.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), "count"))
 
     def extensions(self, phrase: str) -> DataFrame:
         """`(lang, side, word, count)`: the words that stand to the `left` and to the `right` of a phrase."""
@@ -94,16 +106,6 @@ class PhraseIndex:
         counts = self.shards.mapInArrow(extend, f"{_COUNTS}, side string")
         return counts.groupBy("lang", "side", F.col("phrase").alias("word")).agg(F.sum("count").alias("count"))
 
-    def _counts_of_length(self, length: int, frequent: BloomFilter | None) -> DataFrame:
-        shared, depth = self.shards.sparkSession.sparkContext.broadcast(frequent), self.max_words - 1
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard in _Shard.read(batches, depth):
-                candidates = shard.candidates(length, shared.value)
-                yield from shard.spelled(candidates.words, candidates.counts)
-
-        return self.shards.mapInArrow(count, _COUNTS)
-
 
 @dataclass(frozen=True)
 class _Shard:
@@ -150,15 +152,20 @@ class _Shard:
         places = pc.index_in(words, self.spellings.take(own)).to_pylist()
         return [BREAK if place is None else own[place] + 1 for place in places]
 
-    def candidates(self, length: int, frequent: BloomFilter | None) -> Extensions:
-        """The phrases of this length all of whose shorter parts may be frequent, grown from the middle outwards."""
-        found = self.index.extensions(self.index.empty_phrase(), Side.LEFT)
-        for _ in range(1, length):
-            shorter = self.index.located(found.where(frequent.may_hold(self._hashes(found.words))))
-            found = self.index.extensions(shorter, found.side.opposite)
-            new_part = found.words[:, :-1] if found.side is Side.LEFT else found.words[:, 1:]
-            found = found.where(frequent.may_hold(self._hashes(new_part)))
-        return found
+    def phrases(self, wanted: Callable | None = None) -> Iterator[tuple[Extensions, np.ndarray]]:
+        """The phrases of each length in turn with their hashes, grown from the middle outwards.
+
+        If `wanted` is given, it picks among hashes, and any other phrase is neither listed nor extended.
+        """
+        shorter = self.index.empty_phrase()
+        for length in range(self.index.depth + 1):
+            found = self.index.extensions(shorter, Side(length % 2))
+            hashes = reduce(lambda so_far, ids: mixed(so_far + self.word_hashes[ids - 1]), found.words.T, np.uint64(0))
+            if wanted is not None:
+                found, hashes = found.where(chosen := wanted(hashes)), hashes[chosen]
+            yield found, hashes
+            if length < self.index.depth:
+                shorter = self.index.located(found)
 
     def spelled(self, words: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Rows of word ids as rows of `_COUNTS`."""
@@ -172,9 +179,6 @@ class _Shard:
     def _short_spellings(self) -> pa.Array:
         return self.spellings.cast(pa.string())
 
-    def _hashes(self, words: np.ndarray) -> np.ndarray:
-        return _phrase_hashes(self.word_hashes[column - 1] for column in words.T)
-
 
 def _gathered(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
     """Consecutive rows, cut as soon as they hold `shard_bytes`."""
@@ -189,7 +193,7 @@ def _gathered(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[p
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """All words of the texts in lower case, the row of each, and for all but the last whether its piece ends with it."""
+    """All words of the texts in lower case, the row of each, and for all but the last whether it ends a piece."""
     data, bounds = flat_bytes(texts)
     is_letter = ~np.isin(np.arange(256), list(_PIECE_ENDS + _WORD_ENDS))[data]
     may_begin = np.append(True, ~is_letter)
@@ -212,21 +216,4 @@ def _word_hashes(langs: pa.Array, lang_places: np.ndarray, words: pa.Array, word
         np.fromiter(map(xxhash.xxh3_64_intdigest, texts.cast(pa.large_binary()).to_numpy(False)), np.uint64, len(texts))
         for texts in (langs, words)
     )
-    return of_langs[lang_places] * _MIXER + of_words[word_places]
-
-
-def _phrase_hashes(word_hashes: Iterator[np.ndarray]) -> np.ndarray:
-    """Fold the hashes of the phrases' first words, their second words and so on."""
-    folded = np.uint64(0)
-    for hashes in word_hashes:
-        folded = (folded + hashes) * _MIXER
-        folded ^= folded >> 32
-    return folded
-
-
-def _hash_spelled(langs: pa.Array, phrases: pa.Array) -> pa.Array:
-    """The hashes that the shards give to these phrases, which have one number of words."""
-    langs, words = langs.dictionary_encode(), pc.split_pattern(phrases, " ").flatten().dictionary_encode()
-    places = words.indices.to_numpy().reshape(len(phrases), -1).T
-    hashes = _word_hashes(langs.dictionary, langs.indices.to_numpy(), words.dictionary, places)
-    return pa.array(_phrase_hashes(hashes).view(np.int64))
+    return mixed(of_langs)[lang_places] + of_words[word_places]
