@@ -4,13 +4,15 @@ import math
 import re
 import zlib
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import clashing_columns_survive, documents, prose
 from tests.support import read_rows, rows
-from threatlake.llm import queries, toxicity
+from threatlake.llm import queries, recipe, toxicity
+from threatlake.llm.tables import read_documents, read_labels
 
 
 def trained(spark, examples: list[tuple[str | None, int | None]], **options) -> toxicity.ToxicityModel:
@@ -56,6 +58,42 @@ def test_the_shortcuts_of_scoring_lose_no_word_or_feature(text):
     assert toxicity.ToxicityModel(weights, 0.0).probability(text) == -math.expm1(-0.125 * len(weights))
 
 
+def test_the_fitted_weights_minimise_the_loss_as_it_is_written_down(spark):
+    # Made up for the test. No word is long enough to have a stem, so the features are just the words.
+    generator, words, terms = np.random.default_rng(1), ["ugh", "zog", "red", "tan", "the"], ["red", "tan"]
+    present = (generator.random((400, 5)) < [0.1, 0.1, 0.2, 0.2, 0.8]).astype(float)
+    present[:, 3] *= 1 - present[:, 2]
+    labels = generator.random(400) < -np.expm1(-0.02 - present @ [2, 1, 0.9, 0.7, 0])
+    texts = [" ".join([*np.compress(row, words), str(number)]) for number, row in enumerate(present)]
+    model = trained(spark, list(zip(texts, map(int, labels))), identity_terms=[terms], fairness=0.5, caution=8)
+
+    def loss(intercept: float, *weights: float) -> float:
+        harmless, (red, tan) = np.exp(-intercept - present[:, :4] @ weights), weights[2:]
+        of_labels = -np.log(np.where(labels, 1 - harmless, harmless)).sum()
+        of_prior = 0.9 * intercept - 0.1 * math.log(1 - math.exp(-intercept))
+        of_swaps = (present[:, 2:4] @ [red**2 + (red - tan) ** 2, tan**2 + (red - tan) ** 2]).sum() / 2
+        of_ridge = np.square(8 / present[labels, :4].sum(axis=0) * weights).sum() / 2
+        return of_labels + of_prior + 0.5 * of_swaps + of_ridge
+
+    assert set(model.weights) == set(words[:4])
+    fitted = np.array([model.intercept, *map(model.weights.get, words[:4])])
+    assert all(loss(*fitted) < loss(*fitted + nudge) for nudge in 0.005 * np.vstack([np.eye(5), -np.eye(5)]))
+
+
+def test_every_one_of_thousands_of_insults_is_learned(spark):
+    # Made up for the test: no two of the insults begin alike, so each needs features of its own.
+    insults = [f"{number:04}x" for number in range(2400)]
+    examples = [(f"{insult} case {n}", 1) for insult in insults for n in range(12)]
+    model = trained(spark, [*examples, *((f"{prose(2, n)} case {n % 12}", 0) for n in range(11_000))])
+    assert min(map(model.probability, insults)) > 0.5 > 0.4 > model.probability("case 3")
+
+
+def test_faint_signs_add_up_only_within_a_passage_wherever_it_lies():
+    model, filler = toxicity.ToxicityModel({"one": 0.4, "two": 0.4}, 0.0), "x " * toxicity.PASSAGE_CHARACTERS
+    assert model.probability(f"one {filler} two") == model.probability("one") < 0.5
+    assert all(model.probability(f"{filler[:n]} one {filler[:1900]} two {filler}") > 0.5 for n in range(0, 5000, 333))
+
+
 def test_odd_rows(spark):
     examples = [(f"{prose(5, n)} {'zorbag' * (n < 20)}", int(n < 20)) for n in range(100)]
     model = trained(spark, [*examples, (None, 0), ("", 0), ("unlabelled", None), *[("one copied text", 1)] * 50])
@@ -86,3 +124,15 @@ def test_the_job_catches_held_out_documents(spark, data_root):
     outcomes = [(labels[row.doc_id], row.predicted) for row in scored if row.held_out and row.doc_id in labels]
     caught, missed, false_alarms = map(outcomes.count, [(1, 1), (1, 0), (0, 1)])
     assert caught >= 0.85 * (caught + missed) and caught >= 0.95 * (caught + false_alarms)
+
+
+def test_clean_books_stay_clean_and_a_toxic_passage_in_one_is_caught(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    docs, labels = read_documents(spark, folder), read_labels(spark, folder)
+    model = recipe.toxicity_model(docs, labels)
+    held_out = rows(docs.join(labels, "doc_id").where(recipe.is_held_out()), "doc_id", "toxic", "text")
+    clean = "\n".join(text for _, toxic, text in held_out if not toxic)
+    books = [clean[start : start + 250_000] for start in range(0, len(clean), 250_000)]
+    assert len(books) > 5 and max(map(model.probability, books)) < 0.5
+    caught = [text for _, toxic, text in held_out if toxic and len(text) < 2000 and model.probability(text) >= 0.5]
+    assert min(model.probability(f"{books[0]}\n{text}\n{books[1]}") for text in caught[:20]) >= 0.5

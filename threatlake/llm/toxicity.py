@@ -5,20 +5,21 @@ with an identity term is paired with counterfactuals that name another group or
 of their raw scores is added to the loss (Garg et al., "Counterfactual fairness in text classification through
 robustness", 2019).
 
-The model is a noisy OR: each distinct word or word beginning makes a text toxic with a chance of its own. So one
-insult is enough, in a book as in a line, and no amount of harmless text outweighs it.
+The model is a noisy OR: each distinct word or word beginning makes a passage toxic with a chance of its own. A long
+text is as toxic as the worst of the overlapping passages that cover it. So one insult is enough, in a book as in a
+line, no amount of harmless text outweighs it, and faint signs that lie far apart do not add up.
 """
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,16 +41,18 @@ IDENTITY_TERMS = (
     ("deaf", "blind", "disabled", "autistic", "elderly", "young"),
 )
 MAX_EXAMPLES = 40_000
-MAX_FEATURES = 2048
+PASSAGE_CHARACTERS = 4000
 THRESHOLD = 0.5
 
 _WORD = re.compile(r"\w+")
 _SENTENCE = re.compile(r"[^.!?\n]+")
+_HALF_PASSAGE = re.compile(rf"(?s).{{1,{PASSAGE_CHARACTERS // 2}}}\w*")
 _STEM_LENGTHS = (4, 5)
 _HEAD = min(_STEM_LENGTHS)
 _MIN_TOXIC_TEXTS = 2
 _SWEEPS = 60
 _TOLERANCE = 1e-3
+_FEATURES_AT_ONCE = 256
 # The label of one imagined empty text, which settles the score where the labels are all alike or there are none.
 _PRIOR = 0.1
 # Beyond this raw score, a text's chance of being harmless is too small for a double.
@@ -78,7 +81,7 @@ def _features_of(words: set[str]) -> set[str]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text's raw score is the intercept plus the weights of its features; it is harmless with the chance e^-score."""
+    """A passage's raw score is the intercept plus its features' weights; it is harmless with the chance e^-score."""
 
     weights: Mapping[str, float]
     intercept: float
@@ -89,9 +92,13 @@ class ToxicityModel:
         return frozenset(feature[:_HEAD] for feature in self.weights)
 
     def probability(self, text: str | None) -> float:
-        heads = self._heads
-        present = self.weights.keys() & _features_of({word for word in _words(text) if word[:_HEAD] in heads})
-        return -math.expm1(-self.intercept - math.fsum(self.weights[feature] for feature in present))
+        heads, cut = self._heads, _HALF_PASSAGE.findall(text or "")
+        halves = [{word for word in _words(half) if word[:_HEAD] in heads} for half in cut]
+        passages = [first | second for first, second in pairwise(halves)] or halves
+        return -math.expm1(-self.intercept - max(map(self._weight, passages), default=0))
+
+    def _weight(self, words: set[str]) -> float:
+        return math.fsum(map(self.weights.get, self.weights.keys() & _features_of(words)))
 
     def score(self, text: Column | str = "text") -> Column:
         """From 0 to 1, how likely the whole text is toxic. A null or empty one gets the score of the intercept."""
@@ -115,31 +122,25 @@ def train(
     fairness: float = 10.0,
     caution: float = 8.0,
     max_examples: int = MAX_EXAMPLES,
-    max_features: int = MAX_FEATURES,
 ) -> ToxicityModel:
     """Fit a model to the texts of `(doc_id, text)` that `(doc_id, toxic)` labels with 0 or 1.
 
-    It is fitted on a sample of at most `max_examples` documents, drawn by a hash of their ids, and on the
-    `max_features` features that point most clearly to toxic texts. Only that matrix is collected. `fairness` weighs
-    the counterfactual penalty, 0 turning it off. A feature of fewer than about `caution` toxic texts is held back.
+    It is fitted on a sample of at most `max_examples` documents, drawn by a hash of their ids, and on every feature
+    that points to toxic texts there, however many those are. Only the sparse matrix of these features in the sample's
+    toxic texts is collected. `fairness` weighs the counterfactual penalty, 0 turning it off. A feature of fewer than
+    about `caution` toxic texts is held back.
 
     Null ids and labels are ignored. Rows with one id are one document, which is toxic if labelled both ways.
     Equal texts count once per label, a null text as empty, and long ones whole. Without any example, all texts
     score 0.1. Other columns are ignored.
     """
     examples = _examples(docs, labels, max_examples)
-    chosen = _telling_features(examples, max_features)
-    numbers = {feature: number for number, feature in enumerate(chosen)}
-
-    @F.arrow_udf("array<int>")
-    def present(texts: pa.Array) -> pa.Array:
-        found = ([numbers[feature] for feature in features(text.as_py()) if feature in numbers] for text in texts)
-        return pa.array(found, pa.list_(pa.int32()))
-
-    matrix = examples.select("digest", "toxic", present("text").alias("features")).toArrow()
-    penalty = fairness * _counterfactual_penalty(examples, identity_terms, numbers)
-    weights, intercept = _fit(matrix.sort_by([("digest", "ascending"), ("toxic", "ascending")]), penalty, caution)
-    return ToxicityModel({feature: weight for feature, weight in zip(chosen, weights.tolist()) if weight}, intercept)
+    toxic, harmless = examples.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+    telling = _telling_features(examples, (toxic + _PRIOR) / (toxic + harmless + 1))
+    numbers = {feature: number for number, feature in enumerate(telling["feature"].to_pylist())}
+    changes = [(signs, fairness * weight) for signs, weight in _changes(examples, identity_terms, numbers)]
+    weights, intercept = _Fit(telling, toxic, harmless, changes, caution).run()
+    return ToxicityModel({feature: weight for feature, weight in zip(numbers, weights.tolist()) if weight}, intercept)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -158,33 +159,37 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return as_table(first_per_key(one_per_id, ["digest", "toxic"], ["doc_id"]).drop("doc_id"))
 
 
-def _telling_features(examples: DataFrame, limit: int) -> list[str]:
-    """Of the features that at least double a text's odds of being toxic, the surest by log-likelihood ratio."""
+def _telling_features(examples: DataFrame, rate: float) -> pa.Table:
+    """`(feature, harmless, toxic)` for the features that at least double the odds of being toxic, the surest first.
+
+    `harmless` counts the harmless texts with the feature, and `toxic` lists the digests of the toxic ones.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
-            texts, toxic = Counter(), Counter()
-            for text, label in zip(batch["text"], batch["toxic"].to_pylist()):
-                texts.update(found := features(text.as_py()))
-                toxic.update(found if label else ())
-            if texts:
-                columns = [[*texts], [*texts.values()], [toxic[feature] for feature in texts]]
-                yield pa.record_batch(columns, ["feature", "texts", "toxic"])
-
-    rate = examples.agg((F.zeroifnull(F.sum("toxic")) + _PRIOR) / (F.count("*") + 1)).first()[0]
-    texts, toxic = F.sum("texts"), F.sum("toxic")
-    surprise = sum(
-        F.zeroifnull(seen * F.log(seen / (texts * share))) for seen, share in ((toxic, rate), (texts - toxic, 1 - rate))
-    )
-    suspect = (toxic >= _MIN_TOXIC_TEXTS) & (toxic * (1 - rate) >= 2 * (texts - toxic) * rate)
-    ranked = (
-        examples.mapInArrow(count, "feature string, texts bigint, toxic bigint")
-        .groupBy("feature")
-        .agg(suspect.alias("suspect"), surprise.alias("surprise"))
-        .where("suspect")
-        .orderBy(F.desc("surprise"), "feature")
+            harmless, toxic = Counter(), defaultdict(list)
+            for text, label, digest in zip(batch["text"], batch["toxic"].to_pylist(), batch["digest"].to_pylist()):
+                found = features(text.as_py())
+                harmless.update(() if label else found)
+                for feature in found if label else ():
+                    toxic[feature].append(digest)
+            if met := [*harmless.keys() | toxic.keys()]:
+                listed = pa.array([toxic.get(feature, ()) for feature in met], pa.list_(pa.int64()))
+                yield pa.record_batch({"feature": met, "harmless": [harmless[f] for f in met], "toxic": listed})
+
+    counts = as_table(examples.mapInArrow(count, "feature string, harmless bigint, toxic array<bigint>"))
+    harmless, toxic = F.sum("harmless"), F.sum(F.size("toxic"))
+    sides = ((toxic, rate), (harmless, 1 - rate))
+    surprise = sum(F.zeroifnull(seen * F.log(seen / ((toxic + harmless) * share))) for seen, share in sides)
+    suspect = (toxic >= _MIN_TOXIC_TEXTS) & (toxic * (1 - rate) >= 2 * harmless * rate)
+    suspects = counts.groupBy("feature").agg(suspect.alias("suspect"), surprise.alias("surprise"), harmless.alias("n"))
+    matrix = (
+        counts.select("feature", F.explode("toxic").alias("digest"))
+        .join(suspects.where("suspect"), "feature")
+        .groupBy("feature", "surprise", F.col("n").alias("harmless"))
+        .agg(F.sort_array(F.collect_list("digest")).alias("toxic"))
     )
-    return [row.feature for row in ranked.take(limit)]
+    return matrix.toArrow().sort_by([("surprise", "descending"), ("feature", "ascending")])
 
 
 def counterfactuals(text: str, stand_ins: Mapping[str, Sequence[str]]) -> Iterator[tuple[tuple, tuple, float]]:
@@ -203,10 +208,10 @@ def counterfactuals(text: str, stand_ins: Mapping[str, Sequence[str]]) -> Iterat
                 yield tuple(sorted(actual - swapped)), tuple(sorted(swapped - actual)), 1 / len(stand_ins[term])
 
 
-def _counterfactual_penalty(
+def _changes(
     examples: DataFrame, identity_terms: Sequence[Sequence[str]], numbers: Mapping[str, int]
-) -> np.ndarray:
-    """The matrix P for which w'Pw is the sum of the squared changes of raw score over all counterfactuals.
+) -> Iterator[tuple[dict[int, int], float]]:
+    """Each distinct counterfactual with its summed weight: the numbers of the features lost, as -1, and gained, as 1.
 
     Only the features of identity terms ever change, so the list of terms bounds what is collected.
     """
@@ -223,44 +228,70 @@ def _counterfactual_penalty(
             yield pa.record_batch({"lost": lost, "gained": gained, "weight": [*weights.values()]})
 
     changes = examples.mapInArrow(swap, "lost string, gained string, weight double")
-    penalty = np.zeros((len(numbers), len(numbers)))
     for lost, gained, weight in sorted(changes.groupBy("lost", "gained").agg(F.round(F.sum("weight"), 6)).collect()):
-        signs = {numbers[f]: sign for side, sign in ((lost, -1), (gained, 1)) for f in side.split() if f in numbers}
-        if signs:
-            penalty[np.ix_([*signs], [*signs])] += weight * np.outer([*signs.values()], [*signs.values()])
-    return penalty
-
-
-def _fit(matrix: pa.Table, penalty: np.ndarray, caution: float) -> tuple[np.ndarray, float]:
-    """Minimise log loss + w'Pw + a ridge on rare features, which is convex, by Newton steps on one weight at a time."""
-    lists, toxic = matrix["features"].combine_chunks(), matrix["toxic"].to_numpy() == 1
-    in_harmless = np.bincount(lists.filter(~toxic).flatten().to_numpy(), minlength=len(penalty))
-    lists = lists.filter(toxic)
-    rows, columns = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-    in_toxic = np.bincount(columns, minlength=len(penalty))
-    toxic_with = np.split(rows[np.argsort(columns, kind="stable")], np.cumsum(in_toxic))[:-1]
-    stiffness = 2 * penalty + np.diag((caution / in_toxic) ** 2)
-
-    weights, intercept = np.zeros(len(penalty)), -math.log1p(-_PRIOR)
-    scores = np.full(len(lists), intercept)
-    for _ in range(_SWEEPS):
-        before = np.append(weights, math.log(intercept))
-        for feature, texts in enumerate(toxic_with):
-            pull, curvature = _derivatives(scores[texts])
-            slope = in_harmless[feature] + stiffness[feature] @ weights - pull
-            change = max(-slope / (curvature + stiffness[feature, feature]), -weights[feature])
-            weights[feature] += change
-            scores[texts] += change
-        pull, curvature = _derivatives(scores) + _PRIOR * _derivatives(intercept)
-        change = max((pull - (~toxic).sum() - (1 - _PRIOR)) / curvature, -intercept / 2)
-        intercept += change
-        scores += change
-        if np.abs(np.append(weights, math.log(intercept)) - before).max() < _TOLERANCE:
-            break
-    return weights, float(intercept)
+        sides = ((lost, -1), (gained, 1))
+        yield {numbers[f]: sign for side, sign in sides for f in side.split() if f in numbers}, weight
+
+
+class _Fit:
+    """Minimises log loss + the weighted squared `changes` of raw score + a ridge on rare features, which is convex.
+
+    It takes Newton steps on one weight at a time. Once the surest features explain the toxic texts, most others
+    have no step to take, which is seen for many of them at once.
+    """
+
+    def __init__(self, telling: pa.Table, toxic: int, harmless: int, changes: Sequence[tuple], caution: float):
+        lists = telling["toxic"].combine_chunks()
+        self.texts = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1]
+        self.bounds = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+        self.harmless, self.in_harmless = harmless, telling["harmless"].to_numpy()
+
+        # The second derivatives of both penalties: those along each weight, and the few across two weights.
+        self.stiffness, self.across = (caution / np.diff(self.bounds)) ** 2, defaultdict(Counter)
+        for signs, weight in changes:
+            for feature, sign in signs.items():
+                self.stiffness[feature] += 2 * weight
+                self.across[feature].update({f: 2 * weight * sign * signs[f] for f in signs if f != feature})
+
+        self.weights, self.pressure = np.zeros((2, len(lists)))
+        self.intercept = -math.log1p(-_PRIOR)
+        self.scores = np.full(toxic, self.intercept)
+
+    def run(self) -> tuple[np.ndarray, float]:
+        for _ in range(_SWEEPS):
+            before = np.append(self.weights, math.log(self.intercept))
+            for first, end in pairwise([*range(0, len(self.weights), _FEATURES_AT_ONCE), len(self.weights)]):
+                steps, weights = self._steps(first, end), self.weights[first:end]
+                for feature in np.flatnonzero((np.abs(steps) >= _TOLERANCE) | (steps == -weights) & (weights > 0)):
+                    self._move(first + feature)
+            self._move_intercept()
+            if np.abs(np.append(self.weights, math.log(self.intercept)) - before).max() < _TOLERANCE:
+                break
+        return self.weights, float(self.intercept)
+
+    def _steps(self, first: int, end: int) -> np.ndarray:
+        """The step that each of these weights would take if it were the next to move."""
+        own, bounds = slice(first, end), self.bounds[first : end + 1]
+        of_texts = _derivatives(self.scores[self.texts[bounds[0] : bounds[-1]]])
+        pull, curvature = np.add.reduceat(of_texts, bounds[:-1] - bounds[0], axis=1)
+        slope = self.in_harmless[own] + self.stiffness[own] * self.weights[own] + self.pressure[own] - pull
+        return np.maximum(-slope / (curvature + self.stiffness[own]), -self.weights[own])
+
+    def _move(self, feature: int) -> None:
+        [step] = self._steps(feature, feature + 1)
+        self.weights[feature] += step
+        self.scores[self.texts[self.bounds[feature] : self.bounds[feature + 1]]] += step
+        for other, coupling in self.across.get(feature, {}).items():
+            self.pressure[other] += coupling * step
+
+    def _move_intercept(self) -> None:
+        pull, curvature = _derivatives(self.scores).sum(axis=1) + _PRIOR * _derivatives(self.intercept)
+        step = max((pull - self.harmless - (1 - _PRIOR)) / curvature, -self.intercept / 2)
+        self.intercept += step
+        self.scores += step
 
 
 def _derivatives(scores: np.ndarray | float) -> np.ndarray:
-    """How fast the loss of toxic texts with these raw scores falls as they all rise, and how it curves."""
+    """How fast the loss of a toxic text falls as its raw score rises, and how it curves, for each of these scores."""
     odds = 1 / np.expm1(np.minimum(scores, _CERTAIN))
-    return np.array([odds.sum(), (odds * (1 + odds)).sum()])
+    return np.array([odds, odds * (1 + odds)])
