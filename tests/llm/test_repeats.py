@@ -1,6 +1,7 @@
 """Removing repeated lines against one pass with a set, and passages that were pasted into other lines."""
 
 import random
+import re
 
 from tests.llm.corpus import clashing_columns_survive, documents, prose
 from tests.support import read_rows, rows
@@ -15,6 +16,13 @@ def sentences(count: int, seed: int) -> str:
     return " ".join(f"{prose(6, 100 * seed + number)}." for number in range(count))
 
 
+def stretches(ranges: list[range]) -> list[range]:
+    """The ranges joined where they touch or overlap."""
+    places = set().union(*ranges)
+    starts, ends = (sorted(place for place in places if place + step not in places) for step in (-1, 1))
+    return [range(start, end + 1) for start, end in zip(starts, ends)]
+
+
 def test_the_earliest_of_each_line_stays_also_when_one_is_hot(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
     generator = random.Random(1)
@@ -34,6 +42,40 @@ def test_the_earliest_of_each_line_stays_also_when_one_is_hot(spark, monkeypatch
     assert rows(remove_repeats(shuffled, passage_words=None), "doc_id", "text") == expected
 
 
+def test_the_usual_settings_equal_one_pass_over_lines_and_sentences(spark):
+    generator = random.Random(2)
+    pool = [f"{prose(generator.randrange(5, 12), n)}." for n in range(300)]
+    pool += ["".join(generator.choices("日本語の文章です", k=generator.randrange(20, 40, 2))) + "。" for _ in range(100)]
+    texts = ["".join(generator.choice(pool) + generator.choice("    \n") for _ in range(9)) for _ in range(120)]
+
+    def words(text: str) -> int:
+        return sum(len(part) // 2 if part.endswith("。") else 1 for part in text.split())
+
+    met, expected = set(), []
+    for doc_id, text in enumerate(texts):
+        repeated = {}
+        for unit, form in (("line", r".+\n?"), ("sentence", r"[^.。]+.\s")):
+            repeated[unit] = []
+            for match in re.finditer(form, text):
+                repeated[unit] += [range(*match.span())] * ((unit, match[0].strip()) in met)
+                met.add((unit, match[0].strip()))
+        going = [run for run in stretches(repeated["sentence"]) if words(text[run.start : run.stop]) >= 20]
+        spans = []
+        for run in stretches(going + repeated["line"]):
+            keeps_line_break = text[run.stop - 1] == "\n" and run.start > 0 and text[run.start - 1] != "\n"
+            spans.append((run.start, run.stop - keeps_line_break, words(text[run.start : run.stop])))
+        expected.append((doc_id, spans))
+    found = rows(remove_repeats(documents(spark, enumerate(texts))), "doc_id", "removed")
+    assert [(doc_id, [span[:3] for span in spans]) for doc_id, spans in found] == expected
+
+
+def test_repeated_lines_go_in_scripts_without_spaces(spark):
+    footers = ["本网站所有内容均受版权保护。未经许可不得转载。", "このサイトの内容は著作権で保護されています", "สงวนลิขสิทธิ์ห้ามคัดลอกเนื้อหา"]
+    texts = [f"{prose(5, 2 * n + again)}\n首页\n{footer}" for n, footer in enumerate(footers) for again in (0, 1)]
+    kept = [text.removesuffix(footers[n // 2]) if n % 2 else text for n, text in enumerate(texts)]
+    assert rows(remove_repeats(documents(spark, enumerate(texts))), "doc_id", "text") == list(enumerate(kept))
+
+
 def test_short_lines_go_where_a_text_has_nothing_new(spark):
     texts = ["Thank you", "thank  YOU\n", f"Home\n\n{LINE}\nBack", f"Home\n\n{LINE}\nBack", "Back", "Back\nHome"]
     texts += ["Thank you\nNews", "Again\nAgain"]

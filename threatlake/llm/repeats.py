@@ -28,7 +28,13 @@ PASSAGE_WORDS = 20
 # What ends a unit. It belongs to that unit, so the units of a text add up to it.
 _UNIT_ENDS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n(?:[^\S\n]*+\n)++")}
 _SENTENCE_END = re.compile(r"[.!?\n。！？](?:(?<![.!?])|(?=\s))\s*")
-_WORD = re.compile(r"(\S+)\s*")
+# Scripts without spaces between words: Han and kana, with about two characters to a word, and Thai, Lao, Tibetan,
+# Burmese and Khmer, with about four.
+_IDEOGRAPHIC = r"\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff"
+_SYLLABIC = r"\u0e00-\u109f\u1780-\u17ff"
+_UNSPACED = re.compile(f"[{_IDEOGRAPHIC}{_SYLLABIC}]")
+_UNSPACED_WORD = re.compile(f"[{_IDEOGRAPHIC}]{{1,2}}|[{_SYLLABIC}]{{1,4}}")
+_WORD = re.compile(rf"([^\s{_IDEOGRAPHIC}]+|\S)\s*")
 # In characters: a shorter sentence is hashed with the next one of its line, and a longer one is cut further.
 _SHORT_SENTENCE, _LONG_SENTENCE = 20, 200
 _WORDS_PER_CUT = 5
@@ -49,7 +55,8 @@ def remove_repeats(
     words; None turns that off. A shorter unit may be equal by chance and stays beside new ones, but a text whose
     units all occurred earlier goes whole, however short they are. `removed` is an array of
     `(start, end, words, first_doc_id)`, in code points of the original text, with the document in which the
-    beginning of each span first occurred.
+    beginning of each span first occurred. In scripts without spaces, such as Chinese, Japanese and Thai, words are
+    reckoned from the number of characters.
 
     Every row comes back, also one that is left empty. Null and empty texts are unchanged, and long ones are read
     whole. A null `doc_id` ranks last. Rows with one id, repeated rows among them, tie: neither is earlier than the
@@ -122,15 +129,22 @@ def _is_cut_after(first: str, second: str) -> bool:
 
 def _units(text: str, cuts: Iterable[int], whole: bool) -> Iterator[tuple]:
     """Rows of `_UNIT`. `again` marks what occurred earlier in the same text, and `whole` seeds the hash."""
-    met = set()
+    met, has_unspaced = set(), not text.isascii() and _UNSPACED.search(text)
     for start, end in pairwise([0, *cuts, len(text)]):
-        words = unicodedata.normalize("NFKC", text[start:end]).casefold().split()
-        if words:
-            digest = xxhash.xxh3_64_intdigest(" ".join(words).encode(), whole)
-            yield digest, len(words), start, end, whole, digest in met
+        if words := unicodedata.normalize("NFKC", text[start:end]).casefold().split():
+            unit = " ".join(words)
+            digest = xxhash.xxh3_64_intdigest(unit.encode(), whole)
+            yield digest, _word_count(unit) if has_unspaced else len(words), start, end, whole, digest in met
             met.add(digest)
 
 
+def _word_count(text: str) -> int:
+    """What stands between spaces is one word, or as many as its characters of an unspaced script amount to."""
+    if text.isascii() or not _UNSPACED.search(text):
+        return len(text.split())
+    return sum(len(_UNSPACED_WORD.findall(word)) or 1 for word in text.split())
+
+
 def _spans(text: str, repeats: list[tuple], min_words: int, passage_words: int | None) -> list[tuple]:
     """What goes, as rows of `_REMOVED`: all if no unit is new, else long units and runs, joined where they touch."""
     units = [(start, end, words, first) for start, end, words, whole, first in repeats if whole]
@@ -147,7 +161,7 @@ def _spans(text: str, repeats: list[tuple], min_words: int, passage_words: int |
         passage = text[start:end]
         if start and text[start - 1] != "\n" and (line_break := passage.find("\n", len(passage.rstrip()))) >= 0:
             end = start + line_break
-        spans.append((start, end, len(passage.split()), None if first == _LAST_RANK else first))
+        spans.append((start, end, _word_count(passage), None if first == _LAST_RANK else first))
     return spans
 
 
