@@ -42,8 +42,10 @@ def test_factor_one_is_exact_across_shards_and_blocks(spark, shape):
     assert rows(found) == brute_force(dict(enumerate(points.tolist())), 20, 25)
 
 
-def test_a_larger_factor_scans_less(monkeypatch):
-    shard = pa.table({"vec_id": np.arange(20_000), "embedding": list(clustered(20_000, 6))})
+@pytest.mark.parametrize("spread", [0, 1e-3, 0.5])
+def test_a_larger_factor_scans_less_whatever_the_lengths(monkeypatch, spread):
+    points = clustered(20_000, 6) * np.random.default_rng(2).lognormal(0, spread, (20_000, 1))
+    shard = pa.table({"vec_id": np.arange(20_000), "embedding": list(points)})
     scan, scanned = neighbours._Search._scan, {}
 
     def counted(search, leaf, asking):
@@ -58,9 +60,9 @@ def test_a_larger_factor_scans_less(monkeypatch):
 
 def test_a_block_finds_the_same_a_few_queries_at_a_time(monkeypatch):
     shard = pa.table({"vec_id": np.arange(2000), "embedding": list(clustered(2000, 6))})
-    at_once = neighbours._search_shard(shard[:50], shard, 20, factor=1)
+    at_once = neighbours._search_shard(shard[:50], shard, 20, factor=1).drop_columns("bar")
     monkeypatch.setattr(neighbours, "_QUERIES_AT_ONCE", 7)
-    assert neighbours._search_shard(shard[:50], shard, 20, factor=1) == at_once
+    assert neighbours._search_shard(shard[:50], shard, 20, factor=1).drop_columns("bar") == at_once
 
 
 def test_the_default_factor_keeps_the_recall_where_it_prunes_most(spark):
@@ -72,7 +74,7 @@ def test_the_default_factor_keeps_the_recall_where_it_prunes_most(spark):
 
 @pytest.mark.parametrize("dimension", [6, 64])
 @pytest.mark.parametrize("lengths", ["one long", "one a little longer", "log-normal"])
-def test_the_default_factor_finds_all_neighbours_among_unequal_lengths(lengths, dimension):
+def test_among_unequal_lengths_factor_one_finds_all_and_the_default_nearly_all(lengths, dimension):
     points = clustered(6000, dimension)
     if lengths == "log-normal":
         points *= np.random.default_rng(2).lognormal(0, 0.5, (len(points), 1))
@@ -83,9 +85,26 @@ def test_the_default_factor_finds_all_neighbours_among_unequal_lengths(lengths,
     expected = {(query_id, vec_id) for query_id, row in enumerate(products) for vec_id in np.argsort(-row)[:20]}
 
     shard = pa.table({"vec_id": np.arange(len(points)), "embedding": list(points)})
-    found = neighbours._search_shard(shard[:100], shard, 20, neighbours.PRUNING_FACTOR).to_pydict()
-    share = len(expected.intersection(zip(found["query_id"], found["vec_id"]))) / len(expected)
-    assert share == 1
+    for factor, least_share in ((1, 1), (neighbours.PRUNING_FACTOR, 0.95)):
+        found = neighbours._search_shard(shard[:100], shard, 20, factor).to_pydict()
+        assert len(expected.intersection(zip(found["query_id"], found["vec_id"]))) >= least_share * len(expected)
+
+
+def test_queries_skip_most_shards_and_keep_their_recall(spark, monkeypatch):
+    points = clustered(16_000, 6) * np.random.default_rng(2).lognormal(0, 0.2, (16_000, 1))
+    table, search, visits = embeddings(spark, enumerate(points)), neighbours._search_cells, []
+
+    def counted(asking, indexed, *settings):
+        visits.append(asking.count() / indexed.select("cell").distinct().count())
+        return search(asking, indexed, *settings)
+
+    monkeypatch.setattr(neighbours, "_search_cells", counted)
+    found = nearest_neighbours(table, table.where("vec_id < 100"), 20, shard_components=3000)
+    products = points[:100] @ points.T
+    np.fill_diagonal(products, -np.inf)
+    expected = {(query_id, vec_id) for query_id, row in enumerate(products) for vec_id in np.argsort(-row)[:20]}
+    assert len(expected.intersection(rows(found, "query_id", "vec_id"))) >= 0.95 * len(expected)
+    assert sum(visits) < 100 / 3
 
 
 def test_odd_rows(spark):

@@ -1,35 +1,40 @@
 """Nearest neighbours by inner product, from a vantage-point tree per shard.
 
-An inner product is no distance. So a shard's vectors are scaled by the longest one's length and given one more
-component that lifts them onto the unit sphere, where the nearest point to a query's direction has the largest
-product (Bachrach et al., "Speeding up the Xbox recommender system using a Euclidean transformation", 2014).
+The top of the tree is fitted to a bounded sample and deals all vectors to cells. A query first searches the cell
+that promises most. It then goes only to the cells whose bound can beat its k-th score, and starts there with that
+score to beat. A cell that the sample leaves too large is cut into shards by a hash, and its queries into blocks.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatlake.llm.batches import places_within
+from threatlake.llm.vantage import COSINE_SLACK, Node, Points, reach
 from threatlake.llm.vectors import as_matrix, is_usable, one_per_id, unit_rows
 from threatlake.scratch import as_table
 
 PRUNING_FACTOR = 1.5
 # A task holds at most about so many components of indexed vectors, and as many of queries and their results.
 SHARD_COMPONENTS = 8_000_000
+# The top of the tree is fitted to at most so many components. They decide how even the cells are, never what is found.
+SAMPLE_COMPONENTS = 4_000_000
 
 _SMALL_PART, _ENOUGH_PARTS = 1_000_000, 32
+_SAMPLED_PER_CELL, _LEAST_SAMPLED_PER_CELL = 256, 16
 _QUERIES_AT_ONCE = 4096
 _LEAF_SIZE = 256
 _PRODUCTS_AT_ONCE = 1_000_000
-# More than the rounding errors of a cosine, and of the distance that is worked out from one.
-_COSINE_SLACK, _DISTANCE_SLACK = 1e-11, 1e-6
-# Vectors of one length are lifted by less than this, through rounding to single precision alone.
-_ROUNDING_LIFT = 2e-3
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+# The cell of all vectors whose dimension the sample lacks.
+_UNSAMPLED = -1
+# `bar` is a lower bound of a score divided by the query's length, which is what the trees' bounds are compared with.
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "bar": pa.float64()})
 
 
 def nearest_neighbours(
@@ -41,10 +46,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """`(query_id, rank, vec_id, score)`: per query the `k` largest inner products found, or all if there are fewer.
 
-    Both tables are `(vec_id, embedding)`; other columns are ignored. A branch is skipped if `factor` times the
-    least distance that the triangle inequality allows it exceeds the k-th best distance. So 1 is an exact search,
-    and a larger factor trades recall for time. It applies only in shards whose vectors have one length; any other
-    shard is searched exactly. Every vector is indexed, and each block of queries meets each shard.
+    Both tables are `(vec_id, embedding)`; other columns are ignored. A cell or branch is skipped if its vectors could
+    not beat the k-th score at `factor` times the least angle that the triangle inequality allows them. So 1 is an
+    exact search, and a larger factor trades recall for time, whatever the vectors' lengths. Every vector is indexed.
 
     Scores are sums in double precision, from left to right, over the original vectors. Ties go to the smaller id.
     A query never finds its own id or a vector of another dimension. Rows with a null id, and vectors that are
@@ -53,18 +57,18 @@ def nearest_neighbours(
     if k < 1 or factor < 1:
         raise ValueError("k and the pruning factor must be at least 1")
     vectors, queries = (as_table(one_per_id(rows).where(is_usable())) for rows in (vectors, queries))
-    shards = _parts(vectors, F.size("embedding"), shard_components)
-    blocks = _parts(queries, F.size("embedding") + k, shard_components)
+    cells, indexed = _Cells.fitted_to(vectors, shard_components).deal(vectors)
 
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(block, shard, k, factor) if len(block) and len(shard) else _FOUND.empty_table()
+    def search(asking: DataFrame) -> DataFrame:
+        return _search_cells(asking, indexed, k, factor, shard_components)
 
-    cell = ["shard", "block", "dimension"]
-    asking = _dealt(queries, "block", blocks, "shard", shards).groupBy(*cell)
-    indexed = _dealt(vectors, "shard", shards, "block", blocks).groupBy(*cell)
-    found = asking.cogroup(indexed).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    queries = as_table(queries.withColumn("home", cells.most_promising()))
+    at_home = as_table(_best(search(queries.selectExpr("*", "home AS cell", "double('-inf') AS bar")), k))
+    bars = at_home.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "bar")
+    barred = queries.join(bars, "vec_id", "left").fillna(-math.inf, ["bar"])
+    routed = as_table(barred.withColumn("cells", cells.within_reach(factor)))
+    away = search(routed.withColumn("cell", F.explode("cells")).where("cell != home"))
+    return _best(at_home.drop("rank").union(away), k).select("query_id", "rank", "vec_id", "score")
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -74,57 +78,128 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return 1.0 if share is None else share
 
 
-def _parts(rows: DataFrame, weight: Column, per_part: int) -> int:
-    """Each part costs a copy of the other side, so once there are enough to share out, they grow to `per_part`."""
-    total = rows.agg(F.sum(weight)).first()[0] or 1
-    return max(math.ceil(total / per_part), min(math.ceil(total / _SMALL_PART), _ENOUGH_PARTS))
+@dataclass(frozen=True)
+class _Cells:
+    """A tree for each dimension, whose leaves are the cells, and the least and greatest length in each cell."""
+
+    trees: Mapping[int, Node]
+    lengths: Mapping[tuple[int, int], tuple[float, float]] | None = None
+
+    @classmethod
+    def fitted_to(cls, vectors: DataFrame, shard_components: int) -> "_Cells":
+        total, widest = vectors.agg(F.sum(F.size("embedding")), F.max(F.size("embedding"))).first()
+        wanted = math.ceil((total or 1) / _part_size(total or 1, shard_components))
+        size = min(wanted * _SAMPLED_PER_CELL, SAMPLE_COMPONENTS // (widest or 1))
+        sample = vectors.orderBy(F.xxhash64("vec_id")).limit(size).toArrow()["embedding"].combine_chunks()
+        leaf_size = max(math.ceil(len(sample) / wanted), _LEAST_SAMPLED_PER_CELL)
+        return cls({size: Node.over(own, np.arange(len(rows)), leaf_size) for size, rows, own in _by_dimension(sample)})
+
+    def deal(self, vectors: DataFrame) -> tuple["_Cells", DataFrame]:
+        """These cells with their lengths, which are a row for each leaf, and the vectors with their `cell`."""
+
+        @F.arrow_udf("cell int, length double")
+        def place(embeddings: pa.Array) -> pa.Array:
+            cells, lengths = np.full(len(embeddings), _UNSAMPLED, np.int32), np.zeros(len(embeddings))
+            for _, tree, rows, points in self._with_trees(embeddings):
+                lengths[rows] = points.lengths
+                for cell, members in enumerate(tree.deal(points, np.arange(len(rows)))):
+                    cells[rows[members]] = cell
+            return pa.StructArray.from_arrays([cells, lengths], ["cell", "length"])
+
+        dealt = as_table(vectors.withColumn("place", place("embedding")).select("vec_id", "embedding", "place.*"))
+        by_cell = dealt.where(F.col("cell") != _UNSAMPLED).groupBy(F.size("embedding"), "cell")
+        lengths = {row[:2]: row[2:] for row in by_cell.agg(F.min("length"), F.max("length")).collect()}
+        return replace(self, lengths=lengths), dealt.drop("length")
+
+    def most_promising(self) -> Column:
+        """The cell with the highest bound for each `embedding`."""
+
+        @F.arrow_udf("int")
+        def home(embeddings: pa.Array) -> pa.Array:
+            homes, highest = np.full(len(embeddings), _UNSAMPLED, np.int32), np.full(len(embeddings), -np.inf)
+            for cell, rows, bounds in self._bounds(embeddings, 1):
+                higher = bounds > highest[rows]
+                homes[rows[higher]], highest[rows[higher]] = cell, bounds[higher]
+            return pa.array(homes)
+
+        return home("embedding")
+
+    def within_reach(self, factor: float) -> Column:
+        """The cells in which each `embedding` may find something that reaches its `bar`."""
+
+        @F.arrow_udf("array<int>")
+        def reachable(embeddings: pa.Array, bars: pa.Array) -> pa.Array:
+            found, bars = [[] for _ in range(len(embeddings))], bars.to_numpy()
+            for cell, rows, bounds in self._bounds(embeddings, factor):
+                for row in rows[bounds >= bars[rows]].tolist():
+                    found[row].append(cell)
+            return pa.array(found, pa.list_(pa.int32()))
+
+        return reachable("embedding", "bar")
+
+    def _with_trees(self, embeddings: pa.Array) -> Iterator[tuple[int, Node, np.ndarray, Points]]:
+        return ((size, self.trees[size], *rest) for size, *rest in _by_dimension(embeddings) if size in self.trees)
+
+    def _bounds(self, embeddings: pa.Array, factor: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each cell that is not empty, the rows of its dimension, and its bound for each of them."""
+        for size, tree, rows, points in self._with_trees(embeddings):
+            for cell, least in enumerate(tree.leaves(points.directions, np.zeros(len(rows)))):
+                if (size, cell) in self.lengths:
+                    yield cell, rows, reach(least, *self.lengths[size, cell], factor)
+
+
+def _by_dimension(embeddings: pa.Array) -> Iterator[tuple[int, np.ndarray, Points]]:
+    sizes = pc.list_value_length(embeddings).to_numpy()
+    for size in np.unique(sizes).tolist():
+        rows = np.flatnonzero(sizes == size)
+        yield size, rows, Points.of(as_matrix(embeddings.take(rows)))
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _dealt(rows: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> DataFrame:
-    """Each row in one part of its own side, repeated for every part of the other side."""
-    return rows.select(
-        "*",
-        F.size("embedding").alias("dimension"),
-        F.pmod(F.xxhash64("vec_id"), own_parts).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))).alias(other),
-    )
+def _part_size(total: int, most: int) -> float:
+    """Each part costs a copy of the other side, so once there are enough to share out, they grow to the `most`."""
+    return min(max(total / _ENOUGH_PARTS, _SMALL_PART), most)
 
 
-def _distance(cosine: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * cosine, 0))
+def _search_cells(asking: DataFrame, indexed: DataFrame, k: int, factor: float, shard_components: int) -> DataFrame:
+    """Rows of `_FOUND` for queries `(vec_id, embedding, cell, bar)`. In a cell, each block meets each shard.
 
+    The sample bounds the number of cells, so their numbers of blocks and shards are broadcast.
+    """
 
-@dataclass(frozen=True)
-class _Node:
-    """Points up to `radius` from the vantage point are inside, and the others outside. A leaf is an array of rows."""
+    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return _search_shard(block, shard, k, factor) if len(block) and len(shard) else _FOUND.empty_table()
+
+    def parts(rows: DataFrame, weight: Column, name: str) -> DataFrame:
+        count = F.ceil(F.sum(weight) / shard_components).cast("int")
+        return rows.groupBy("cell").agg(count.alias(f"{name}s"))
 
-    vantage: np.ndarray
-    radius: float
-    inside: "_Node | np.ndarray"
-    outside: "_Node | np.ndarray"
+    size = F.size("embedding")
+    plan = F.broadcast(as_table(parts(asking, size + k, "block").join(parts(indexed, size, "shard"), "cell")))
 
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in one part of its own side, repeated for every part of the other side."""
+        places = {own: F.pmod(F.xxhash64("vec_id"), f"{own}s").cast("int"), "dimension": size}
+        others = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
+        return rows.join(plan, "cell").withColumns(places).withColumn(other, others).drop("blocks", "shards")
 
-def _tree(points: np.ndarray, rows: np.ndarray) -> _Node | np.ndarray:
-    if len(rows) <= _LEAF_SIZE:
-        return rows
-    members = points[rows]
-    vantage = points[rows[(members @ members.mean(axis=0)).argmin()]]
-    distances = _distance(members @ vantage)
-    near, far = np.array_split(np.argsort(distances, kind="stable"), 2)
-    return _Node(vantage, distances[far[0]], _tree(points, rows[near]), _tree(points, rows[far]))
+    task = ["cell", "dimension", "shard", "block"]
+    blocks = dealt(asking.select("vec_id", "embedding", "cell", "bar"), "block", "shard").groupBy(*task)
+    shards = dealt(indexed, "shard", "block").groupBy(*task)
+    return blocks.cogroup(shards).applyInArrow(search, "query_id bigint, vec_id bigint, score double, bar double")
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, factor: float) -> pa.Table:
-    index = _Index(shard, k)
-    # Lifting moves shorter vectors away from every query, the best ones too, so a factor would skip them unseen.
-    if index.points[:, -1].max() > _ROUNDING_LIFT:
-        factor = 1
-    starts = range(0, len(block), _QUERIES_AT_ONCE)
+    index, starts = _Index(shard, k), range(0, len(block), _QUERIES_AT_ONCE)
     return pa.concat_tables(_Search(block.slice(start, _QUERIES_AT_ONCE), index, k, factor).run() for start in starts)
 
 
 class _Index:
-    """A shard's `ids` and `vectors`, their `points` on the sphere and the `tree` over those.
+    """A shard's `ids` and `vectors`, those as `points`, and the `tree` over them.
 
     Equal vectors tie, so only the first k of them, and one in place of the query itself, can ever be found.
     """
@@ -135,14 +210,8 @@ class _Index:
         kinds, copies = np.unique(vectors.view(f"V{vectors[0].nbytes}"), return_inverse=True, return_counts=True)[1:]
         rows = np.sort(np.argsort(kinds.ravel(), kind="stable")[places_within(copies) <= k])
         self.ids, self.vectors = shard["vec_id"].to_numpy()[rows], vectors[rows]
-        self.points = _lifted(self.vectors)
-        self.tree = _tree(self.points, np.arange(len(rows)))
-
-
-def _lifted(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max()
-    squares = np.square(scaled).sum(axis=1)
-    return np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
+        self.points = Points.of(self.vectors)
+        self.tree = Node.over(self.points, np.arange(len(rows)), _LEAF_SIZE)
 
 
 class _Search:
@@ -152,9 +221,10 @@ class _Search:
         self.k, self.factor = k, factor
         self.ids, self.vectors, self.points, self.tree = index.ids, index.vectors, index.points, index.tree
         self.query_ids, self.queries = block["vec_id"].to_numpy(), as_matrix(block["embedding"])
-        self.probes = np.column_stack([unit_rows(self.queries), np.zeros(len(block))])
+        self.probes = unit_rows(self.queries)
+        self.bars = np.full(len(block), block["bar"].to_numpy() if "bar" in block.column_names else -np.inf)
 
-        self.best = np.zeros((len(block), k), [("score", float), ("row", int), ("cosine", float)])
+        self.best = np.zeros((len(block), k), [("score", float), ("row", int), ("bar", float)])
         self.best[:] = self.nothing = (-np.inf, len(self.ids), -np.inf)
         self.first_leaf = np.full(len(block), -1)
 
@@ -164,40 +234,41 @@ class _Search:
             self._descend(self.tree, everyone, np.zeros(len(everyone)), greedy)
         asking, place = np.nonzero(self.best["row"] < len(self.ids))
         found = self.best[asking, place]
-        return pa.table([self.query_ids[asking], self.ids[found["row"]], found["score"].copy()], schema=_FOUND)
-
-    def _descend(self, node: _Node | np.ndarray, asking: np.ndarray, least: np.ndarray, greedy: bool) -> None:
-        """`least` is, for each asking query, a lower bound of its distance from all points under the node."""
-        reach = 0 if greedy else _distance(self.best["cosine"][asking, -1]) + _DISTANCE_SLACK
-        within = self.factor * least <= reach
+        columns = [self.query_ids[asking], self.ids[found["row"]], found["score"].copy(), found["bar"].copy()]
+        return pa.table(columns, schema=_FOUND)
+
+    def _descend(self, node: Node, asking: np.ndarray, least: np.ndarray, greedy: bool) -> None:
+        """`least` is, for each asking query, a lower bound of its angle to all points under the node."""
+        within = reach(least, node.shortest, node.longest, self.factor) >= self.bars[asking]
+        if greedy:
+            within &= (least == 0) & (self.first_leaf[asking] < 0)
         asking, least = asking[within], least[within]
         if not len(asking):
             return
-        if isinstance(node, _Node):
-            beyond = _distance(self.probes[asking] @ node.vantage) - node.radius
-            self._descend(node.inside, asking, np.maximum(least, beyond), greedy)
-            self._descend(node.outside, asking, np.maximum(least, -beyond), greedy)
+        if node.rows is None:
+            for child, raised in node.branches(self.probes[asking], least):
+                self._descend(child, asking, raised, greedy)
         elif greedy:
-            asking = asking[self.first_leaf[asking] < 0]
-            self.first_leaf[asking] = node[0]
-            self._scan(node, asking)
+            self.first_leaf[asking] = node.rows[0]
+            self._scan(node.rows, asking)
         else:
-            self._scan(node, asking[self.first_leaf[asking] != node[0]])
+            self._scan(node.rows, asking[self.first_leaf[asking] != node.rows[0]])
 
     def _scan(self, rows: np.ndarray, asking: np.ndarray) -> None:
         """A matrix product shortlists the leaf's rows; its rounding varies, so it never decides between them."""
-        cosines = self.probes[asking] @ self.points[rows].T
+        slack = COSINE_SLACK * self.points.lengths[rows]
+        lows = self.probes[asking] @ self.vectors[rows].T - slack
         other = self.query_ids[asking, None] != self.ids[rows]
-        together = np.hstack([self.best["cosine"][asking], np.where(other, cosines, -np.inf)])
-        bar = np.partition(together, -self.k, axis=1)[:, [-self.k]]
-        who, which = np.nonzero(other & (cosines >= bar - _COSINE_SLACK))
+        together = np.hstack([self.best["bar"][asking], np.where(other, lows, -np.inf)])
+        self.bars[asking] = np.maximum(self.bars[asking], np.partition(together, -self.k, axis=1)[:, -self.k])
+        who, which = np.nonzero(other & (lows + 2 * slack >= self.bars[asking, None]))
         if not len(who):
             return
 
         improved, line, counts = np.unique(asking[who], return_inverse=True, return_counts=True)
         merged = np.empty((len(improved), self.k + counts.max()), self.best.dtype)
         merged[:, : self.k], merged[:, self.k :] = self.best[improved], self.nothing
-        entries = [self._scores(asking[who], rows[which]), rows[which], cosines[who, which]]
+        entries = [self._scores(asking[who], rows[which]), rows[which], lows[who, which]]
         merged[line, self.k + places_within(counts)] = np.rec.fromarrays(entries, dtype=self.best.dtype)
         order = np.lexsort((merged["row"], -merged["score"]), axis=1)
         self.best[improved] = np.take_along_axis(merged, order[:, : self.k], axis=1)
