@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, plan, prose
 from tests.support import read_rows, rows
 from threatlake.llm import licenses, queries
-from threatlake.llm.license_templates import TEMPLATES
+from threatlake.llm.license_templates import NO_LICENSE, TEMPLATES
 
 MIT = next(text for _, text in TEMPLATES if text.startswith("Permission is hereby"))
 
@@ -45,6 +45,44 @@ def test_each_built_in_wording_gives_its_own_license_and_no_similar_one(spark):
     assert rows(found, "doc_id", "license") == [(number, name) for number, (name, _) in enumerate(TEMPLATES)]
 
 
+def test_customary_headers_give_just_the_license_that_they_state(spark):
+    two_clauses = """Redistribution and use in source and binary forms, with or without modification, are permitted
+        provided that the following conditions are met: 1. Redistributions of source code must retain the above
+        copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must
+        reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+        documentation and/or other materials provided with the distribution."""
+    third = """3. Neither the name of {} nor the names of its contributors may be used to endorse or promote products
+        derived from this software without specific prior written permission."""
+    notice = """you can redistribute it and/or modify it under the terms of the GNU {}General Public License as
+        published by the Free Software Foundation; either version {} of the License, or any later version."""
+    headers = {
+        two_clauses: ["BSD-2-Clause"],
+        f"{two_clauses} {third.format('the copyright holder')}": ["BSD-3-Clause"],
+        f"Copyright (c) 2020, Example. All rights reserved. {two_clauses} {third.format('Example')}": ["BSD-3-Clause"],
+        "Copyright (c) 2020, Example. All rights reserved.": [NO_LICENSE],
+        notice.format("", 1): ["GPL-1.0"],
+        notice.format("", 3): ["GPL-3.0"],
+        notice.format("", 7): [],
+        notice.format("Library ", 2): ["LGPL-2.0"],
+        notice.format("Lesser ", 2.1): ["LGPL-2.1"],
+        notice.format("Affero ", 3): ["AGPL-3.0"],
+        "SPDX-License-Identifier: AGPL-3.0-only": ["AGPL-3.0"],
+        "SPDX-License-Identifier: MPL-2.0": ["MPL-2.0"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "Photo: CC BY-NC 3.0": ["CC-BY-NC-3.0"],
+    }
+    expected = [(number, name) for number, names in enumerate(headers.values()) for name in names]
+    assert rows(licenses.scan(documents(spark, enumerate(headers))), "doc_id", "license") == expected
+
+
+def test_a_whole_license_text_serves_as_a_template(spark):
+    whole = prose(6000, 1)
+    texts = [f"{prose(50, 2)} {whole}", whole[len(whole) // 7 :], whole[len(whole) // 3 :]]
+    expected = [(n, len(shingles(text) & shingles(whole))) for n, text in enumerate(texts[:2])]
+    found = licenses.scan(documents(spark, enumerate(texts)), [("long", whole)])
+    assert rows(found, "doc_id", "shared_shingles") == expected
+
+
 def test_odd_rows(spark):
     both = "GNU General Public License, version 2, or GNU General Public License, version 3"
     commented = " *\n * ".join(MIT.split(", "))
@@ -72,7 +110,7 @@ def test_the_bands_miss_the_shortest_notice_no_more_often_than_promised(spark):
     assert rows(spark.range(1).select(*bands)) == [(104, 11)]
 
 
-@pytest.mark.parametrize("templates", [[], [("short", "two words")], [("long", prose(5000, 1))]])
+@pytest.mark.parametrize("templates", [[], [("short", "two words")]])
 def test_unusable_templates_are_refused(spark, templates):
     with pytest.raises(ValueError, match="template"):
         licenses.scan(documents(spark, []), templates)
@@ -82,6 +120,7 @@ def test_the_job_finds_every_notice_without_python_or_nested_loops(spark, sample
     wordings = [(name, shingles(text)) for name, text in TEMPLATES]
     texts = [(row["doc_id"], shingles(row["text"])) for row in read_rows(sample_dir, "documents")]
     found = queries.license_scan(spark, sample_dir)
-    expected = sorted({(doc_id, name) for doc_id, own in texts for name, wording in wordings if wording <= own})
+    stated = [(doc_id, {name for name, wording in wordings if wording <= own}) for doc_id, own in texts]
+    expected = sorted((doc_id, name) for doc_id, names in stated for name in names - {NO_LICENSE} or names)
     assert expected and rows(found, "doc_id", "license") == expected
     assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", plan(found))

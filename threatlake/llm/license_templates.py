@@ -1,70 +1,88 @@
-"""The wordings that `licenses.scan` looks for unless it is given others."""
+"""The wordings that `licenses.scan` looks for unless it is given others. Licenses go by their SPDX identifiers."""
 
-# SPDX identifiers, each with a customary notice or a distinctive passage of the license's public text.
-TEMPLATES = (
-    ("LicenseRef-all-rights-reserved", "All rights reserved."),
-    ("MIT", "under the MIT License"),
-    ("MIT", "under the terms of the MIT License"),
-    ("MIT", "SPDX-License-Identifier: MIT"),
-    (
-        "MIT",
+from collections.abc import Iterator
+
+NO_LICENSE = "LicenseRef-all-rights-reserved"
+
+_BSD_BINARY_CLAUSE = (
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_BSD_NAME_CLAUSE = "be used to <<endorse or promote products>> derived from this software without specific prior"
+_BSD_ADVERTISING_CLAUSE = "All <<advertising materials mentioning features>> or use of this software must display"
+
+# Distinctive passages of the licenses' public texts.
+_PASSAGES = {
+    "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without '
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
-        "the Software",
+        "the Software"
     ),
-    (
-        "ISC",
+    "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
     ),
-    ("Apache-2.0", "Apache License, Version 2.0"),
-    ("Apache-2.0", "Apache License 2.0"),
-    ("Apache-2.0", "www.apache.org/licenses/LICENSE-2.0"),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
-    ("BSD-2-Clause", "BSD 2-Clause"),
-    (
-        "BSD-2-Clause",
-        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
-        "following disclaimer in the documentation and/or other materials provided with the distribution.",
-    ),
-    ("BSD-3-Clause", "BSD 3-Clause"),
-    (
-        "BSD-3-Clause",
-        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
-        "following disclaimer in the documentation and/or other materials provided with the distribution. "
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
-        "promote products derived from this software without specific prior written permission.",
-    ),
-    ("MPL-2.0", "Mozilla Public License, v. 2.0"),
-    ("MPL-2.0", "Mozilla Public License Version 2.0"),
-    ("EPL-2.0", "Eclipse Public License 2.0"),
-    ("BSL-1.0", "Boost Software License, Version 1.0"),
-    ("GPL-2.0", "GNU General Public License, version 2"),
-    ("GPL-2.0", "SPDX-License-Identifier: GPL-2.0"),
-    ("GPL-2.0", "GNU General Public License as published by the Free Software Foundation; either version 2"),
-    ("GPL-3.0", "GNU General Public License, version 3"),
-    ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0"),
-    ("GPL-3.0", "GNU General Public License as published by the Free Software Foundation, either version 3"),
-    ("LGPL-2.1", "Lesser General Public License, version 2.1"),
-    ("LGPL-2.1", "GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1"),
-    ("LGPL-3.0", "Lesser General Public License, version 3"),
-    ("LGPL-3.0", "GNU Lesser General Public License as published by the Free Software Foundation, either version 3"),
-    ("AGPL-3.0", "Affero General Public License, version 3"),
-    ("AGPL-3.0", "GNU Affero General Public License as published by the Free Software Foundation, either version 3"),
-    ("GFDL-1.3", "GNU Free Documentation License, Version 1.3"),
-    ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("CC0-1.0", "CC0 1.0"),
-    ("CC-BY-4.0", "CC BY 4.0"),
-    ("CC-BY-4.0", "Creative Commons Attribution 4.0"),
-    ("CC-BY-SA-4.0", "CC BY-SA 4.0"),
-    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0"),
-    ("CC-BY-ND-4.0", "CC BY-ND 4.0"),
-    ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0"),
-    ("CC-BY-NC-4.0", "CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0"),
-    ("CC-BY-NC-SA-4.0", "CC BY-NC-SA 4.0"),
-    ("CC-BY-NC-SA-4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0"),
-    ("CC-BY-NC-ND-4.0", "CC BY-NC-ND 4.0"),
-    ("CC-BY-NC-ND-4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"),
+    "BSD-2-Clause": _BSD_BINARY_CLAUSE,
+    "BSD-3-Clause": f"{_BSD_BINARY_CLAUSE} {_BSD_NAME_CLAUSE}",
+    "BSD-4-Clause": f"{_BSD_BINARY_CLAUSE} {_BSD_ADVERTISING_CLAUSE} {_BSD_NAME_CLAUSE}",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+}
+
+# Customary ways to name a license, besides its identifier.
+_NAMES = {
+    "MIT": ("under the MIT License", "under the terms of the MIT License"),
+    "MIT-0": ("MIT No Attribution",),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "www.apache.org/licenses/LICENSE-2.0"),
+    "MPL-1.1": ("Mozilla Public License Version 1.1",),
+    "MPL-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"),
+    "EPL-1.0": ("Eclipse Public License v1.0",),
+    "EPL-2.0": ("Eclipse Public License 2.0", "Eclipse Public License v. 2.0"),
+    "BSL-1.0": ("Boost Software License, Version 1.0",),
+}
+
+# The GNU licenses by name, with their versions.
+_GNU = (
+    ("GPL", "GNU General Public License", ("1.0", "2.0", "3.0")),
+    ("LGPL", "Library General Public License", ("2.0",)),
+    ("LGPL", "Lesser General Public License", ("2.0", "2.1", "3.0")),
+    ("AGPL", "Affero General Public License", ("3.0",)),
+    ("GFDL", "GNU Free Documentation License", ("1.1", "1.2", "1.3")),
+)
+
+# The conditions of the Creative Commons licenses, their combinations and their versions.
+_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+_COMBINATIONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+
+def _notices() -> Iterator[tuple[str, str]]:
+    yield from _PASSAGES.items()
+    for identifier, names in _NAMES.items():
+        yield from ((identifier, f"<<{name}>>") for name in names)
+    for family, name, versions in _GNU:
+        for version in versions:
+            number = f"version {version.removesuffix('.0')}"
+            yield f"{family}-{version}", f"<<{name}, {number}>>"
+            for ending in (f"Foundation; <<either {number}>>", f"<<Foundation; {number}>>"):
+                yield f"{family}-{version}", f"<<{name}>> as published by the Free Software {ending}"
+    yield "CC0-1.0", "<<creativecommons.org/publicdomain/zero/1.0>>"
+    for combination in _COMBINATIONS:
+        for version in _COMMONS_VERSIONS:
+            name = "-".join(_CONDITIONS[condition] for condition in combination.split("-"))
+            name = name if version == "4.0" else name.replace("NoDerivatives", "NoDerivs")
+            yield f"CC-{combination}-{version}", f"<<Creative Commons {name} {version}>>"
+            yield f"CC-{combination}-{version}", f"<<creativecommons.org/licenses/{combination}/{version}>>"
+
+
+def _by_identifier(identifier: str) -> str:
+    """An identifier of three words is telling by itself, as in `MIT OR Apache-2.0`. A shorter one needs its tag."""
+    words = identifier.replace(".", "-").split("-")
+    return f"<<{identifier}>>" if len(words) >= 3 else f"<<SPDX-License-Identifier: {identifier}>>"
+
+
+TEMPLATES = (
+    (NO_LICENSE, "All rights reserved."),
+    *_notices(),
+    *((identifier, _by_identifier(identifier)) for identifier in dict(_notices())),
 )

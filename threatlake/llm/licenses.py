@@ -6,23 +6,30 @@ hashes lowest in some band. Its window in the text and its window in the templat
 unshared shingles in them hashes lower still, so the band collides with a chance of at least n / (n + u). Each
 template is indexed in as many bands as it takes to push the chance that none collides below the miss rate.
 
-All of it is Spark SQL. No text is shuffled: retrieval and verification are a join with the broadcast templates.
+That lowest shared shingle is all but certainly among the template's lowest few, so only those values of each band
+are indexed. A whole license text thus has no more entries, and causes no more verifications, than a short notice.
+
+All of it is Spark SQL. No text is shuffled: retrieval is a join with the broadcast index of template numbers, and
+verification one with the broadcast templates, which are no larger than the caller's list of them.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threatlake.functions.expressions import bind, with_computed
-from threatlake.llm.license_templates import TEMPLATES
+from threatlake.llm.license_templates import NO_LICENSE, TEMPLATES
 
 SHINGLE_WORDS = 3
 MIN_CONTAINMENT = 0.8
 MISS_RATE = 1e-6
 WINDOW, STRIDE = 8, 6
-# The broadcast index holds a template's shingles once per window and band; this bounds their number.
-MAX_INDEX_SHINGLES = 8_000_000
+
+# The chance, as a share of the miss rate, that the values which are indexed for a band lack the one that would collide.
+_UNINDEXED = 1e-3
+_DECIDING = r"(?s)<<(.*?)>>"
 
 
 def scan(
@@ -36,24 +43,28 @@ def scan(
 
     `templates` are pairs of license and wording, of at least `shingle_words` words each. Words are runs of letters
     and digits, in any case. Containment is the share of a template's distinct shingles in one stretch of the text.
-    Enough of them within twice the template's length are overlooked with at most the chance `miss_rate`. Where
-    similar templates match the same words, only the best is reported, or all that tie.
+    Enough of them within twice the template's length are overlooked with at most the chance `miss_rate`. Words that
+    decide which license is meant stand between `<<` and `>>` in a template, and must all be there.
+
+    A match gives way to one that has all its shingles and more, or the same ones with a higher containment; ties are
+    all reported. "All rights reserved" also opens many free licenses, so it is reported only where nothing else is.
 
     Documents without a notice, null and empty texts among them, give no rows, nor does an empty table. Rows with
     one `doc_id`, null included, are reported together. Other columns are ignored.
     """
     if not (0 < min_containment <= 1 and 0 < miss_rate < 1):
         raise ValueError("the containment and the miss rate must lie between 0 and 1")
-    index, bands = _index(docs.sparkSession, templates, min_containment, miss_rate, shingle_words)
+    wordings, bands = _wordings(docs.sparkSession, templates, min_containment, miss_rate, shingle_words)
     texts = with_computed(docs.select("doc_id", "text"), "shingles", shingles("text", shingle_words)).drop("text")
 
     nearby = F.slice("shingles", F.greatest(F.col("start") - F.col("reach"), F.lit(0)) + 1, 2 * F.col("reach") + WINDOW)
     match = F.expr("struct(size(shared) / size(wording) AS containment, size(shared) AS size, shared)")
     matches = (
         _band_values(texts, F.lit(bands))
-        .join(F.broadcast(index), "value")
+        .join(F.broadcast(_index(wordings, min_containment, miss_rate)), "value")
+        .join(F.broadcast(wordings.drop("shingles", "bands")), "template")
         .withColumn("shared", F.array_intersect("wording", nearby))
-        .where("size(shared) >= needed")
+        .where("size(shared) >= needed AND size(array_except(deciding, shared)) = 0")
         .groupBy("doc_id", "template", "license")
         .agg(F.max(match).alias("best"))
     )
@@ -73,11 +84,12 @@ def shingles(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
 def bands_needed(size: Column, needed: Column, miss_rate: float) -> Column:
     """In how many bands to index a template of `size` distinct shingles, of which a match has at least `needed`."""
     unshared = WINDOW - 1 + F.least(size - needed, F.lit(WINDOW - 1))
-    return F.ceil(F.log(F.lit(miss_rate)) / F.log(unshared / (needed + unshared))).cast("int")
+    missed_by_one = unshared / (needed + unshared) + miss_rate * _UNINDEXED
+    return F.ceil(F.log(F.lit(miss_rate)) / F.log(missed_by_one)).cast("int")
 
 
 def _band_values(rows: DataFrame, bands: Column) -> DataFrame:
-    """Each row once per window of its `shingles` and band, with the window's `start` and its MinHash `value`."""
+    """Each row once per window of its `shingles` and `band`, with the window's `start` and its MinHash `value`."""
     last = F.size("shingles") - 1
     starts = F.sequence(F.lit(0), F.greatest(last - (WINDOW - STRIDE), F.lit(0)), F.lit(STRIDE))
     members = {f"member_{n}": F.get("shingles", F.least(F.col("start") + n, last)) for n in range(WINDOW)}
@@ -87,43 +99,50 @@ def _band_values(rows: DataFrame, bands: Column) -> DataFrame:
         .withColumns(members)
         .withColumn("band", F.explode(F.sequence(F.lit(1), bands)))
         .withColumn("value", F.least(*(F.xxhash64(F.col(member).bitwiseXOR(F.col("band"))) for member in members)))
-        .drop("band", *members)
+        .drop(*members)
     )
 
 
-def _index(
+def _wordings(
     spark: SparkSession, templates: Sequence[tuple[str, str]], min_containment: float, miss_rate: float, words: int
 ) -> tuple[DataFrame, int]:
-    """The templates by their band values, and the most bands that any of them uses."""
+    """A row for each template with what it takes to match it, and the most bands that any of them uses."""
     if not templates:
         raise ValueError("there is no template to look for")
     listed = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in templates))
+    text = F.col("entry.text")
+    marked = F.regexp_extract_all(text, F.lit(_DECIDING))
+    deciding = F.flatten(F.array_compact(F.transform(marked, lambda passage: shingles(passage, words))))
     rows = (
         spark.range(1, numPartitions=1)
         .select(F.posexplode(listed).alias("template", "entry"))
-        .select("template", "entry.license", shingles("entry.text", words).alias("shingles"))
+        .select("template", "entry.license", deciding.alias("deciding"), shingles(text, words).alias("shingles"))
         .withColumns({"wording": F.array_distinct("shingles"), "reach": 2 * F.size("shingles")})
         .withColumn("needed", F.ceil(F.round(F.size("wording") * min_containment, 9)))
         .withColumn("bands", bands_needed(F.size("wording"), F.col("needed"), miss_rate))
     )
-    copies = F.ceil(F.size("shingles") / STRIDE) * F.col("bands")
-    too_short, bands, size = rows.agg(
-        F.min(F.when(F.isnull("shingles"), F.col("license"))), F.max("bands"), F.sum(copies * F.size("wording"))
-    ).first()
+    too_short, bands = rows.agg(F.min(F.when(F.isnull("shingles"), F.col("license"))), F.max("bands")).first()
     if too_short is not None:
         raise ValueError(f"a template of {too_short} has fewer than {words} words")
-    if size > MAX_INDEX_SHINGLES:
-        raise ValueError("the templates are too long to broadcast; give distinctive passages in place of whole texts")
-    return _band_values(rows, F.col("bands")).drop("shingles", "start", "bands"), bands
+    return rows, bands
+
+
+def _index(wordings: DataFrame, min_containment: float, miss_rate: float) -> DataFrame:
+    """`(value, template)`: so many of each band's lowest values that a match can hardly lack all their shingles."""
+    kept = 1 if min_containment == 1 else math.ceil(math.log(miss_rate * _UNINDEXED, 1 - min_containment))
+    values = _band_values(wordings, F.col("bands")).select("template", "band", "value").distinct()
+    place = F.row_number().over(Window.partitionBy("template", "band").orderBy("value"))
+    return values.withColumn("place", place).where(F.col("place") <= kept).select("value", "template")
 
 
 def _unrivalled(matches: DataFrame) -> DataFrame:
-    """Drop each match whose shingles all belong to a better one, and keep the best of each license."""
+    """Drop each match that gives way to another, and keep the best of each license."""
 
     def is_rivalled(match: Column) -> Column:
         def beats(other: Column) -> Column:
-            better = F.array(other.containment, other.size) > F.array(match.containment, match.size)
-            return better & (F.size(F.array_except(match.shared, other.shared)) == 0)
+            better = F.array(other.size, other.containment) > F.array(match.size, match.containment)
+            covers = F.size(F.array_except(match.shared, other.shared)) == 0
+            return (better & covers) | ((match.license == NO_LICENSE) & (other.license != NO_LICENSE))
 
         return F.exists("matches", beats)
 
