@@ -6,15 +6,20 @@ All addresses, numbers and names are made up for the tests.
 import random
 import re
 import time
+from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 
 from tests.llm.corpus import clashing_columns_survive, documents, prose
 from tests.support import read_rows, rows, sha256
 from threatlake.llm import identifiers, queries
+from threatlake.llm.bloom import BloomFilter
+from threatlake.llm.contexts import NO_WORDING, SHAPES, Alphabet, Texts
 from threatlake.llm.personal_data import Bootstrap, redact, with_personal_data
 
 CARD = "4111111111111111"
+ANY_TOKEN = r"@?\w+(?:[@._/+-]+\w+)*"
 FORMS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -37,6 +42,14 @@ def plain_spans(text: str) -> list[tuple]:
     return [(kind, *m.span()) for kind, form in FORMS.items() for m in re.finditer(form, text) if passes(kind, m[0])]
 
 
+def plain_wordings(text: str, start: int, end: int) -> list[tuple | None]:
+    tokens = [m for m in re.finditer(r"[^\W\d]+|\d+|\S", text) if start - 64 <= m.start() and m.end() <= end + 64]
+    sides = [m for m in tokens if m.end() <= start][::-1], [m for m in tokens if m.start() >= end]
+    before, after = (["0" if m[0].isdecimal() else m[0].lower() for m in side] for side in sides)
+    wordings = [((*before[:left], " ", *after[:right]), left + 1 + right) for left, right in SHAPES]
+    return [found if len(found) == size and re.search(r"[^\W\d]", "".join(found)) else None for found, size in wordings]
+
+
 def found_values(result) -> list[tuple]:
     spans = ((row, span) for row in result.collect() for span in row.spans if span.kind.startswith("likely_"))
     return sorted((row.doc_id, span.kind, row.text[span.start : span.end]) for row, span in spans)
@@ -104,14 +117,43 @@ def test_checked_spans_alone_lead_to_short_numbers_and_words(spark):
     assert found == [(0, "likely_phone", "55501"), (1, "likely_phone", "CALL-KIM")]
 
 
-@pytest.mark.parametrize("few", [0, 1])
-def test_every_shape_of_wording_finds_its_token_by_either_search(monkeypatch, few):
-    monkeypatch.setattr(identifiers, "_FEW_WORDINGS", few)
-    text = f"Große Straße 71 user: kim wrote {'x' * 90} on İt"
-    for token in re.finditer(r"\w+", text):
-        span = identifiers.Span(None, *token.span())
-        for wording in identifiers.patterns(text, span):
-            assert identifiers.Reader([], [wording]).worded_tokens(text) == [span]
+def test_hashed_wordings_and_tokens_equal_the_plain_ones_on_dense_noise():
+    generator = random.Random(2)
+    parts = [*"aAÄä_12٣ \n.@-:😀", "ring ", "x" * 40, " " * 30]
+    texts = ["".join(generator.choices(parts, k=generator.randrange(14))) for _ in range(3000)]
+    laid = Texts(texts, Alphabet())
+    starts, ends = laid.compounds()
+    tokens = [(row, *match.span()) for row, text in enumerate(texts) for match in re.finditer(ANY_TOKEN, text)]
+    offsets = laid.offsets[laid.rows(starts)]
+    assert list(zip(laid.rows(starts), starts - offsets, ends - offsets)) == tokens
+
+    plain = [wording for row, start, end in tokens for wording in plain_wordings(texts[row], start, end)]
+    pairs = set(zip(plain, laid.wordings(starts, ends).ravel().tolist(), strict=True))
+    assert len(pairs) == len(set(plain)) == len({hashed for _, hashed in pairs}) and (None, NO_WORDING) in pairs
+
+
+@pytest.mark.parametrize("filter_bytes", [8, 2**20])
+def test_thousands_of_trusted_wordings_discover_what_plain_counting_does(spark, monkeypatch, filter_bytes):
+    monkeypatch.setattr(BloomFilter, "of", partial(BloomFilter.of, max_bytes=filter_bytes))
+    generator, texts = random.Random(3), []
+    for lead in (prose(2, number) for number in range(2200)):
+        values = [f"10.0.0.{n}" for n in range(generator.randrange(4, 14))] + ["a@b.test"] * generator.randrange(2)
+        values += [generator.choice([f"host-{len(texts)}-{n}", prose(1, n)]) for n in range(generator.randrange(4))]
+        texts += [f"{lead} {value}" for value in values]
+
+    standing, expected, trusted = defaultdict(list), [], 0
+    for doc_id, text in enumerate(texts):
+        standing[text.rpartition(" ")[0]].append((doc_id, text.rpartition(" ")[2]))
+    for values in standing.values():
+        kinds = Counter(span[0] for _, value in values for span in plain_spans(value))
+        unknown = [(doc_id, "likely_ip", value) for doc_id, value in values if not plain_spans(value)]
+        formed = [found for found in unknown if "-" in found[2]]
+        first = kinds["ip"] / (1 + kinds.total() + 0.2 * len(formed))
+        if kinds["ip"] >= 5 and first >= 0.8:
+            evidence, doubt = kinds["ip"] + first * len(formed), 1 + kinds.total() + len(formed)
+            expected += unknown if evidence / (doubt + 0.2 * (len(unknown) - len(formed))) >= 0.8 else formed
+            trusted += 1
+    assert trusted > 1000 and found_values(with_personal_data(documents(spark, enumerate(texts)))) == sorted(expected)
 
 
 def test_odd_rows(spark):

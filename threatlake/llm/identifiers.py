@@ -1,13 +1,11 @@
-"""Reading one text for personal data: identifiers with a checkable form, and other candidates with their contexts.
+"""Reading one text for personal data: identifiers with a checkable form, and other candidates.
 
 Every search here is linear in the length of the text, also in a very long run of letters or digits.
 """
 
 import re
 import string
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
@@ -23,17 +21,6 @@ _CLUE = re.compile(r"[0-9@]")
 
 _JOINERS = "._/+-"
 _CANDIDATE_TAIL = re.compile(r"[0-9@](?:[A-Za-z0-9@._/+-]|(?<=[0-9]) (?=[0-9]))*+")
-_ANY_TOKEN = re.compile(r"@?\w++(?:[@._/+-]++\w++)*+")
-_WORD_OR_SIGN = re.compile(r"\w+|\S")
-_INSIDE_WORD = re.compile(r"(?<=\w)\w")
-_CONTEXT_TOKEN = re.compile(r"[^\W\d]+|\d+|\S")
-_CONTEXT_CHARACTERS = 64
-# Only near such a run can the context end inside its first two tokens, so that a wording holds part of one.
-_LONG_RUN = re.compile(r"[^\W\d]{28,}|\d{28,}|\s{5,}")
-# How many tokens before and after a mention make up each of its patterns.
-_PATTERN_SHAPES = ((2, 0), (3, 0), (1, 1), (0, 2))
-# Up to so many wordings, a search for each is quicker than cutting the text into tokens. Both find the same.
-_FEW_WORDINGS = 32
 
 
 class Span(NamedTuple):
@@ -83,8 +70,10 @@ def _is_phone(match: str) -> bool:
 
 def mentions(text: str) -> list[Span]:
     """The checked spans and then, without a kind, what else could identify someone: tokens with a digit or an `@`."""
+    if not _CLUE.search(text):
+        return []
     found = checked_spans(text)
-    taken = _covered(text, found)
+    taken = covered(text, found)
     free = 0
     for tail in _CANDIDATE_TAIL.finditer(text):
         head = text[free : tail.start()]
@@ -95,110 +84,14 @@ def mentions(text: str) -> list[Span]:
     return found
 
 
-def _covered(text: str, spans: Iterable[Span]) -> bytearray:
+def covered(text: str, spans: Iterable[Span]) -> bytearray:
+    """1 for each character in one of the spans, and 0 for the others."""
     taken = bytearray(len(text))
     for _, start, end in spans:
         taken[start:end] = b"\1" * (end - start)
     return taken
 
 
-class Reader:
-    """Finds what its form does not give away: known `values`, and tokens in `wordings` as `patterns` writes them."""
-
-    def __init__(self, values: Iterable[str], wordings: Iterable[str] = ()):
-        self.values, self.lengths = set(), defaultdict(set)
-        for value in values:
-            if first := _WORD_OR_SIGN.match(value):
-                self.values.add(value.lower())
-                self.lengths[first[0].lower()].add(len(value))
-        # The one or two tokens next to each wording's gap, which tell where a closer look is worth it.
-        self.wordings, self.anchors, self.searches = set(wordings), set(), []
-        for tokens in map(str.split, self.wordings):
-            for left, right in _PATTERN_SHAPES:
-                if len(tokens) == left + 1 + right and tokens[left] == "_":
-                    self.anchors.add(tokens[0] if left == 1 else tuple(tokens[:left][-2:] or tokens[1:3]))
-                    if len(self.wordings) <= _FEW_WORDINGS:
-                        self.searches.append(_search_for(tokens[:left], tokens[left + 1 :]))
-
-    def mentions(self, text: str) -> list[Span]:
-        """All `mentions`, and then the known values in any case, unless they are part of a word or a checked span."""
-        found = mentions(text)
-        if not self.values:
-            return found
-        listed, checked = set(found), _covered(text, (span for span in found if span.kind))
-        for first in _WORD_OR_SIGN.finditer(text):
-            for length in self.lengths.get(first[0].lower(), ()):
-                _, start, end = span = Span(None, first.start(), first.start() + length)
-                if end <= len(text) and text[start:end].lower() in self.values and not _INSIDE_WORD.match(text, end):
-                    if span not in listed and checked.find(0, start, end) >= 0:
-                        found.append(span)
-        return found
-
-    def worded_tokens(self, text: str) -> list[Span]:
-        """The tokens of any form and length that stand in one of the wordings and are no mentions already."""
-        folded = text.casefold()
-        starts, ends = self._gaps_by_search(folded) if self.searches else self._gaps_by_tokens(folded)
-        if not starts and not ends:
-            return []
-        offsets = range(len(text) + 1)
-        if len(folded) != len(text):
-            offsets = [0, *accumulate(map(len, map(str.casefold, text)))]
-        tokens = (token.span() for token in _ANY_TOKEN.finditer(text))
-        near = (Span(None, start, end) for start, end in tokens if offsets[start] in starts or offsets[end] in ends)
-        worded = [span for span in near if not self.wordings.isdisjoint(patterns(text, span))]
-        taken = _covered(text, self.mentions(text) if worded else ())
-        return [span for span in worded if taken.find(0, span.start, span.end) >= 0]
-
-    def _gaps_by_search(self, folded: str) -> tuple[set[int], set[int]]:
-        """Where the gap of a wording may start, and where one may end."""
-        starts, ends = set(), set()
-        for search in self.searches:
-            at = -1
-            while match := search.search(folded, at + 1):
-                at = match.start()
-                if search.groups:
-                    starts.add(match.end(1))
-                else:
-                    back = max(0, at - _CONTEXT_CHARACTERS)
-                    ends.add(back + len(folded[back:at].rstrip()))
-        return starts, ends
-
-    def _gaps_by_tokens(self, folded: str) -> tuple[set[int], set[int]]:
-        pairs = enumerate(pairwise(["", *_context_tokens(folded)]))
-        places = [place for place, pair in pairs if pair in self.anchors or pair[1] in self.anchors]
-        bounds = [token.span() for token in _CONTEXT_TOKEN.finditer(folded)] if places else []
-        starts = {bounds[place + 1][0] for place in places if place + 1 < len(bounds)}
-        ends = {bounds[place - 2][1] for place in places if place >= 2}
-        edges = (edge for run in _LONG_RUN.finditer(folded) for edge in run.span())
-        near = {edge + step for edge in edges for step in range(-_CONTEXT_CHARACTERS, _CONTEXT_CHARACTERS + 1)}
-        return starts | near, ends | near
-
-
-def _search_for(before: list[str], after: list[str]) -> re.Pattern:
-    """Matches at least wherever the wording stands. If tokens come before the gap, a group ends where it starts."""
-    number = rf"(?:\d{{1,{_CONTEXT_CHARACTERS}}}|[^\W\da-z]{{1,{_CONTEXT_CHARACTERS}}})"
-    left, right = (r"\s*+".join(number if t == "0" else re.escape(t) for t in side) for side in (before, after))
-    # A long run passes without a look at what follows it, which keeps the search linear.
-    gap = rf"(?:\S{{{_CONTEXT_CHARACTERS}}}|\S+?\s*+{right})" if after else ""
-    return re.compile(rf"{left}(\s*+){gap}" if before else right)
-
-
-def _context_tokens(text: str) -> list[str]:
-    return ["0" if token.isdigit() else token for token in _CONTEXT_TOKEN.findall(text.casefold())]
-
-
-def patterns(text: str, span: Span) -> list[str]:
-    """The wordings around a mention, such as `me at _` or `number : _`. Numbers are all alike; a word is required."""
-    sides = text[max(0, span.start - _CONTEXT_CHARACTERS) : span.start], text[span.end : span.end + _CONTEXT_CHARACTERS]
-    before, after = map(_context_tokens, sides)
-    wordings = (
-        [*before[len(before) - left :], "_", *after[:right]]
-        for left, right in _PATTERN_SHAPES
-        if left <= len(before) and right <= len(after)
-    )
-    return [" ".join(tokens) for tokens in wordings if any(map(str.isalpha, tokens))]
-
-
 def masked(text: str | None, further: Iterable[Span] = ()) -> str | None:
     """The text with a tag such as `[EMAIL]` for each checked or `further` span; overlapping ones share the first tag.
 

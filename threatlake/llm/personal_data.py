@@ -4,17 +4,23 @@ Identifiers whose form can be checked are the seeds. The wordings around them ar
 values that they surround form a graph. A pattern is trusted if the known values in it are of one kind, the other
 values in a trusted pattern are then taken to be of that kind too, and they vouch for more patterns in the next
 iteration (after Agichtein and Gravano, "Snowball", 2000).
+
+Seeds and trusted patterns stay in tables, however many they are. Workers get only a Bloom filter of them, and what
+passes it is joined to the table.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatlake.llm import identifiers
 from threatlake.llm.batches import bounded, per_worker
+from threatlake.llm.bloom import BloomFilter
+from threatlake.llm.contexts import NO_WORDING, Alphabet, Texts
 from threatlake.llm.identifiers import Span
 from threatlake.llm.tables import attach, spare_name
 from threatlake.operators.skew import joiner
@@ -24,9 +30,14 @@ LIKELY = "likely_"
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _SPAN_FIELDS = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]
-_MENTIONS = "doc_id bigint, digest bigint, kind string, start int, end int, value string, patterns array<string>"
+_MENTIONS = "doc_id bigint, digest bigint, kind string, start int, end int, value string, patterns array<bigint>"
 _TRUSTED = "pattern bigint, kind string, evidence double, doubt double, confidence double"
-_MENTION = pa.struct([*_SPAN_FIELDS, ("value", pa.string()), ("patterns", pa.list_(pa.string()))])
+# The kind of a span that may be a supplied seed, until the table of seeds has been asked.
+_MAYBE_SEED = "?"
+_SLICE_BYTES = 256 * 1024
+
+# Finds spans in some texts, which it gets both as strings and laid out; it gives each span with the row of its text.
+type _Finder = Callable[[list[str], Texts], Iterator[tuple[int, Span]]]
 
 
 @dataclass(frozen=True)
@@ -49,7 +60,7 @@ def with_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
 
     First come the spans of `identifiers.checked_spans`. Then come, by kind and start, all other mentions of known
     and discovered values, with kinds such as `likely_phone`. `seeds` `(value, kind)` adds known identifiers, which
-    may be of new kinds and of any form. They and the trusted patterns are held in every worker's memory.
+    may be of new kinds and of any form.
 
     A discovered token of six or more characters with a digit or an `@` is reported everywhere and vouches for more
     patterns. Any other token may be an ordinary word elsewhere, so it is reported just where it stands in a pattern
@@ -82,41 +93,87 @@ def redact(docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap
     return joined.withColumn("text", mask("text", F.col(name).spans)).drop(name)
 
 
-def find_mentions(docs: DataFrame, values: Sequence[str] = ()) -> DataFrame:
-    """`(doc_id, digest, kind, start, end, value, patterns)` for every seed and candidate; a candidate has no kind.
+def find_mentions(docs: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
+    """`(doc_id, digest, kind, start, end, value, patterns)` for every checked span and candidate, which has no kind.
 
-    The given `values` are candidates whatever their form. Values and patterns are hashed, so that no personal data
-    is written to intermediate tables.
+    The `seeds` are candidates whatever their form, unless they are part of a word or of a checked span. Values and
+    patterns are hashed, so that no personal data is written to intermediate tables.
     """
-    return as_table(_hashed(_plain_mentions(docs, values)))
+    if seeds is None:
+        return as_table(_read_spans(docs.where(F.col("text").rlike("[0-9@]")), _by_form))
+    values = seeds.select(F.col("value").cast("string")).where("value != ''")
+    found = as_table(_read_spans(docs, _by_form_or_value(values)))
+    is_unsure, listed = F.col("kind").eqNullSafe(_MAYBE_SEED), values.select(_value_hash("value").alias("value"))
+    confirmed = joiner(found.where(is_unsure).drop("kind"), "value")(listed.distinct())
+    return as_table(found.where(~is_unsure).unionByName(confirmed, allowMissingColumns=True))
+
+
+def _by_form(texts: list[str], _: Texts) -> Iterator[tuple[int, Span]]:
+    return ((row, span) for row, text in enumerate(texts) for span in identifiers.mentions(text))
+
+
+def _by_form_or_value(values: DataFrame) -> _Finder:
+    """Only the distinct lengths of the values are collected, of which there are no more than the longest has."""
+    spark, lengths = values.sparkSession, values.agg(F.collect_set(F.length("value"))).first()[0]
+    alphabet = per_worker(spark, Alphabet)
+
+    @F.arrow_udf("bigint")
+    def hash_as_span(strings: pa.Array) -> pa.Array:
+        laid = Texts(texts := strings.to_pylist(), alphabet())
+        return pa.array(laid.hashes(laid.offsets, laid.offsets + [*map(len, texts)]).view(np.int64))
+
+    listed = spark.sparkContext.broadcast(BloomFilter.of(values.select(hash_as_span("value"))))
 
+    def find(texts: list[str], laid: Texts) -> Iterator[tuple[int, Span]]:
+        yield from _by_form(texts, laid)
+        for starts, ends in map(laid.stretches, lengths):
+            passing = listed.value.may_hold(laid.hashes(starts, ends))
+            yield from _uncovered(texts, laid, _MAYBE_SEED, starts[passing], ends[passing], identifiers.checked_spans)
 
-def _plain_mentions(docs: DataFrame, values: Sequence[str]) -> DataFrame:
-    reader = per_worker(docs.sparkSession, identifiers.Reader, values)
-    texts = docs if values else docs.where(F.col("text").rlike("[0-9@]"))
-    return _read_spans(texts, lambda text: reader().mentions(text))
+    return find
 
 
-def _hashed(plain: DataFrame) -> DataFrame:
-    hashes = {"value": _value_hash("value"), "patterns": F.transform("patterns", lambda pattern: F.xxhash64(pattern))}
-    return plain.withColumns(hashes)
+def _by_wording(trusted: DataFrame) -> _Finder:
+    wordings = trusted.sparkSession.sparkContext.broadcast(BloomFilter.of(trusted.select("pattern")))
 
+    def find(texts: list[str], laid: Texts) -> Iterator[tuple[int, Span]]:
+        starts, ends = laid.compounds()
+        around = laid.wordings(starts, ends)
+        passing = (wordings.value.may_hold(around) & (around != NO_WORDING)).any(axis=1)
+        return _uncovered(texts, laid, None, starts[passing], ends[passing], identifiers.mentions)
+
+    return find
+
+
+def _uncovered(
+    texts: list[str], laid: Texts, kind: str | None, starts: np.ndarray, ends: np.ndarray, others: Callable
+) -> Iterator[tuple[int, Span]]:
+    """Those of these places that lie in one text and not wholly within the spans that `others` finds in it."""
+    rows = laid.rows(starts)
+    taken = {row: identifiers.covered(texts[row], others(texts[row])) for row in set(rows.tolist())}
+    for row, start, end in np.column_stack([rows, starts - laid.offsets[rows], ends - laid.offsets[rows]]).tolist():
+        if end <= len(texts[row]) and taken[row].find(0, start, end) >= 0:
+            yield row, Span(kind, start, end)
+
+
+def _read_spans(docs: DataFrame, find: _Finder) -> DataFrame:
+    alphabet = per_worker(docs.sparkSession, Alphabet)
 
-def _read_spans(docs: DataFrame, spans_of: Callable[[str], list[Span]]) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            rows, found = [], []
-            for row, text in enumerate(batch["text"].to_pylist()):
-                for span in spans_of(text):
-                    rows.append(row)
-                    found.append((*span, text[span.start : span.end], identifiers.patterns(text, span)))
-            if rows:
-                owners = batch.select(["doc_id", "digest"]).take(rows)
-                details = pa.RecordBatch.from_struct_array(pa.array(found, _MENTION))
-                yield pa.record_batch(owners.columns + details.columns, owners.column_names + details.column_names)
+        for batch in bounded(batches, _SLICE_BYTES):
+            laid = Texts(texts := batch["text"].to_pylist(), alphabet())
+            if found := [(row, *span, texts[row][span.start : span.end]) for row, span in find(texts, laid)]:
+                rows, kinds, starts, ends, values = map(list, zip(*found))
+                wordings = laid.wordings(laid.offsets[rows] + starts, laid.offsets[rows] + ends).view(np.int64)
+                bounds = np.append(0, np.cumsum((wordings != NO_WORDING).sum(axis=1)))
+                columns = {name: batch[name].take(rows) for name in ("doc_id", "digest")}
+                for (name, kind), part in zip(_SPAN_FIELDS, (kinds, starts, ends)):
+                    columns[name] = pa.array(part, kind)
+                patterns = pa.ListArray.from_arrays(bounds, wordings[wordings != NO_WORDING])
+                yield pa.record_batch(columns | {"value": values, "patterns": patterns})
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("digest"), "text")
-    return texts.where("text != ''").mapInArrow(read, _MENTIONS)
+    return texts.where("text != ''").mapInArrow(read, _MENTIONS).withColumn("value", _value_hash("value"))
 
 
 def bootstrap(
@@ -154,15 +211,12 @@ def bootstrap(
     return known, trusted
 
 
-def _worded_tokens(docs: DataFrame, values: Sequence[str], trusted: DataFrame, settings: Bootstrap) -> DataFrame:
-    """`(doc_id, digest, start, end, kind)` for the tokens in trusted patterns that are no candidates by their form."""
-    # The tables hold only hashes, so the wordings themselves are read from the texts again.
-    seen = _plain_mentions(docs, values).select(F.explode("patterns").alias("wording"))
-    wordings = seen.join(trusted, F.xxhash64("wording") == F.col("pattern"), "left_semi").distinct().collect()
-    reader = per_worker(docs.sparkSession, identifiers.Reader, values, [row.wording for row in wordings])
-    found = _hashed(_read_spans(docs, lambda text: reader().worded_tokens(text)))
+def _worded_tokens(docs: DataFrame, mentions: DataFrame, trusted: DataFrame, settings: Bootstrap) -> DataFrame:
+    """`(doc_id, digest, start, end, kind)` for the tokens in trusted patterns that are no `mentions` already."""
     place = ["doc_id", "digest", "start", "end"]
-    tokens = as_table(found.select(*place, "value", F.explode("patterns").alias("pattern")))
+    passing = _read_spans(docs, _by_wording(trusted))
+    tokens = as_table(passing.select(*place, "value", F.explode("patterns").alias("pattern")))
+    tokens = tokens.join(mentions.select(place), place, "left_anti")
 
     confidence = F.col("evidence") / (F.col("doubt") + settings.unknown_weight * F.col("count"))
     sizes = tokens.select("pattern", "value").distinct().groupBy("pattern").count()
@@ -171,6 +225,14 @@ def _worded_tokens(docs: DataFrame, values: Sequence[str], trusted: DataFrame, s
     return claims.groupBy(*place).agg(F.max(F.struct("confidence", "kind")).kind.alias("kind"))
 
 
+def _with_tokens_outside(found: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Add to the found spans the tokens that lie in none of them, as the first name in a full one would."""
+    both = found.withColumn("is_token", F.lit(False)).unionByName(tokens.withColumn("is_token", F.lit(True)))
+    in_order = Window.partitionBy("doc_id", "digest").orderBy("start")
+    found_through = F.max(F.when(~F.col("is_token"), F.col("end"))).over(in_order)
+    return both.withColumn("through", found_through).where("NOT is_token OR end > ifnull(through, 0)")
+
+
 def _value_hash(value: str) -> Column:
     return F.xxhash64(F.lower(value))
 
@@ -182,13 +244,12 @@ def _best_kind(claims: DataFrame) -> DataFrame:
 
 def _with_discovered(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> tuple[DataFrame, str]:
     """`attach` the discovered `spans`. These are few; the checked ones are cheaper to find again than to join."""
-    values = [] if seeds is None else [str(row.value) for row in seeds.select("value").dropna().distinct().collect()]
-    mentions = find_mentions(docs, values)
+    mentions = find_mentions(docs, seeds)
     known, trusted = bootstrap(mentions, seeds, settings)
     candidates = mentions.where("kind IS NULL").drop("kind", "patterns")
     found = joiner(candidates, "value")(known).drop("value", "confidence")
     if not trusted.isEmpty():
-        found = found.unionByName(_worded_tokens(docs, values, trusted, settings))
+        found = _with_tokens_outside(found, _worded_tokens(docs, mentions, trusted, settings))
     span = F.struct(F.concat(F.lit(LIKELY), "kind").alias("kind"), "start", "end")
     discovered = found.groupBy("doc_id", "digest").agg(F.array_sort(F.collect_set(span)).alias("spans"))
     digest = spare_name()
