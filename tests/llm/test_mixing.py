@@ -4,6 +4,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+import xxhash
 
 from tests.llm.corpus import clashing_columns_survive, documents, prose
 from tests.support import assert_same_rows, rows
@@ -62,8 +63,13 @@ def test_the_job_meets_the_targets_that_sql_gives(spark, data_root):
     connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
     mixed = queries.source_mix(spark, folder).collect()
     assert_same_rows([row[:4] for row in mixed], connection.sql(queries_sql.MIX_TARGETS).fetchall())
-    taken = Counter()
+    taken, texts = Counter(), dict(connection.sql("SELECT doc_id, text FROM documents").fetchall())
     for row in mixed:
+        draw = 42
+        for part in (bytes(4), row.doc_id.to_bytes(8, "little"), texts[row.doc_id].encode()):
+            draw = xxhash.xxh64_intdigest(part, draw)
+        whole, fraction = divmod(row.target / row.source_size, 1)
+        assert row.taken == row.size * (whole + (draw / 2**64 < fraction))
         assert row.taken in (0, row.size, 2 * row.size)
         taken[row.source_size, row.target] += row.taken
     assert all(words == pytest.approx(target, rel=0.2) for (_, target), words in taken.items())

@@ -43,6 +43,13 @@ def test_the_tournament_tree_picks_the_first_bin_with_room(lengths):
     assert list(zip(*packing.first_fit(lengths, 20))) == expected
 
 
+def test_longer_pieces_are_placed_first_and_equal_ones_by_document_and_start(spark):
+    pieces = [(9, 0, 2), (5, 4, 4), (5, 0, 4), (3, 8, 4), (7, 0, 6)]
+    table = spark.createDataFrame(pieces, "doc_id bigint, start bigint, length bigint").selectExpr("*", "0 AS group")
+    placed = rows(packing.pack(table, 10), "sequence_id", "offset", "doc_id", "start")
+    assert placed == [(0, 0, 7, 0), (0, 6, 3, 8), (1, 0, 5, 0), (1, 4, 5, 4), (1, 8, 9, 0)]
+
+
 @pytest.mark.parametrize("kind", [PACKING_TOKENIZER, "byte_bpe_50k.json", "marks the start"])
 def test_encoding_word_by_word_changes_no_id(kind):
     tokenizer = Tokenizer.from_str(read_tokenizer(kind if kind.endswith(".json") else "byte_bpe_50k.json"))

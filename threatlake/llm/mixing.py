@@ -74,7 +74,8 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 
     The chance is decided by a hash of the seed, `doc_id` and `text`, so reruns agree however the rows are
     partitioned. Repeated rows each count and draw alike. Null or empty texts weigh nothing and are copied at their
-    source's rate, a source that `rates` lacks is left out, and an empty table stays empty.
+    source's rate. A very long text counts and is copied whole, so it can take its source that far from the target.
+    A source that `rates` lacks is left out, and an empty table stays empty.
     """
     decided, name = _decided(docs, rates, seed)
     return decided.withColumn(name, F.explode(F.array_repeat(F.lit(0), F.col(name).copies))).drop(name)
