@@ -19,7 +19,7 @@ from threatlake.session import build_session
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the folder's labels and drop what the model rejects. Without labels, nothing is dropped.
 
-    Null and empty texts are scored like any other, and repeated rows share their fate.
+    Null and empty texts are scored like any other, a long one by its worst passage, and repeated rows alike.
     """
     return toxicity.drop_toxic(docs, recipe.toxicity_model(docs, read_labels(spark, sf_dir)))
 
@@ -28,6 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the smallest id of each group of documents whose SimHashes of three-word shingles are within two bits.
 
     Null and empty texts are one group, one of repeated rows stays, and rows without an id are left alone.
+    A long text is fingerprinted whole.
     """
     return simhash.drop_near_duplicates(docs)
 
@@ -35,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by tags, and move `n_chars` by as much as the text changed. No row is dropped.
 
-    A null text or `n_chars` stays null.
+    A null text or `n_chars` stays null, and a long text is searched whole.
     """
     length = F.zeroifnull(F.length("text"))
     masked = personal_data.redact(docs.withColumn("n_chars", F.col("n_chars") - length))
@@ -45,7 +46,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out each source's documents to its target. Copies keep their `doc_id`.
 
-    Null is a source of its own, null texts have no words, and repeated rows each count.
+    Null is a source of its own, null texts have no words, long ones are copied whole, and repeated rows each count.
     """
     return mixing.mix(docs, recipe.mix_rates(docs))
 
@@ -53,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of every row, copies included, with their places in the sequences and their token `ids`.
 
-    A null or empty text is the end id alone. `packing.assemble` joins the pieces up.
+    A null or empty text is the end id alone, and a long one is cut. `packing.assemble` joins the pieces up.
     """
     placed = packing.pack(recipe.pieces(docs))
     return placed.select(*placed.drop("ids").columns, "ids")
