@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests import bodies
+from tests.metering import ONLY_DIMENSIONS_ARE_SMALL, work_of
 from tests.support import JOBS, configured, rows
 from threatlake import files, scratch
 from threatlake.__main__ import main
@@ -16,8 +17,6 @@ from threatlake.store import Store
 from threatlake.streaming.alerts import CertificateWatch
 from threatlake.streaming.ingest import PayloadIngest
 
-ONLY_DIMENSIONS_ARE_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "10k"}
-
 
 @pytest.fixture
 def plan_of(capsys):
@@ -80,14 +79,7 @@ def test_only_a_batch_of_checked_size_is_broadcast_to_a_large_store(spark, sampl
 
 
 def rows_shuffled_by(spark, action) -> int:
-    """From the task metrics that the session keeps in its own process."""
-    context = spark.sparkContext._jsc.sc()
-    first = context.dagScheduler().numTotalJobs()
-    action()
-    context.listenerBus().waitUntilEmpty()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return work_of(spark, action).rows_shuffled
 
 
 def test_a_small_batch_shuffles_none_of_a_long_history(spark, lake, tmp_path):
@@ -109,6 +101,25 @@ def test_a_small_batch_shuffles_none_of_a_long_history(spark, lake, tmp_path):
     assert watch.result().count() == store.observations.count() == 50_001
 
 
+def test_a_later_batch_of_certificates_reads_little_of_the_store(spark, lake, tmp_path):
+    lake.watch("shop.test")
+    lake.certificate("h1.shop.test", "later.shop.test", "new.shop.test")
+    source_id, folder = lake.source("crtsh_subdomains"), lake.write()
+    store = Store(spark, f"{tmp_path}/store", folder)
+    watch = CertificateWatch(store, read_watchlist(spark, folder), f"{tmp_path}/watch")
+
+    def store_hosts(count: int, host: str) -> None:
+        stored = spark.range(0, count, 1, 1).selectExpr(f"{source_id}L AS source_id", f"{host} AS external_id")
+        stored.write.mode("append").parquet(f"{store.path}/observations.parquet")
+
+    store_hosts(100_000, "concat('h', id, '.shop.test')")
+    watch.learn_stored_hosts()
+    store_hosts(1, "'later.shop.test'")
+    with configured(spark, ONLY_DIMENSIONS_ARE_SMALL):
+        assert work_of(spark, lambda: watch.process(read_table(spark, folder, "cert_entries"), 0)).rows_read < 2000
+    assert rows(watch.result(), "host") == [("new.shop.test",)]
+
+
 def test_a_hot_domain_is_split_when_the_watchlist_is_too_large_to_broadcast(spark, plan_of):
     hosts = spark.range(0, 60_000, 1, 8).selectExpr("concat(md5(string(id)), '.hot.test') AS host")
     watchlist = spark.range(100).selectExpr("if(id = 0, 'hot.test', string(id)) AS domain")

@@ -115,7 +115,7 @@ def test_a_refresh_takes_in_links_that_were_added_to_loaded_observations(spark,
         facts.refresh(store)
     for name in ("fact_observations", "fact_observation_tags"):
         view = star.relation(store, name)
-        assert rows(facts.table(name), *view.columns) == rows(view)
+        assert rows(spark.read.parquet(f"{facts.path}/{name}.parquet"), *view.columns) == rows(view)
 
 
 def test_a_new_installation_ends_with_facts_that_agree_with_its_views(lake, tmp_path):
@@ -145,4 +145,4 @@ def test_repeated_and_interrupted_refreshes_equal_a_rebuild(spark, stocked, tmp_
     assert facts.loaded_through() == 6
     for name in ("fact_observations", "fact_observation_tags"):
         view = star.relation(store, name)
-        assert rows(facts.table(name), *view.columns) == rows(view)
+        assert rows(spark.read.parquet(f"{facts.path}/{name}.parquet"), *view.columns) == rows(view)

@@ -16,10 +16,10 @@ from threatlake.store import Store
 from threatlake.vocabulary import CERTIFICATE_SEARCH
 
 
-def known_hosts(store: Store) -> DataFrame:
-    """`(host, collected_at)` of the stored subdomain observations."""
-    subdomains = store.observations_of(CERTIFICATE_SEARCH).where("external_id != ''")
-    return subdomains.selectExpr("external_id AS host", "collected_at")
+def known_hosts(store: Store, *extras: str) -> DataFrame:
+    """`(host, collected_at)` of the stored subdomain observations, with any `extras` of `Store.table`."""
+    subdomains = store.observations_of(CERTIFICATE_SEARCH, *extras).where("external_id != ''")
+    return subdomains.selectExpr("external_id AS host", "collected_at", *extras)
 
 
 def hosts_in_scope(entries: DataFrame, watchlist: DataFrame) -> DataFrame:

@@ -49,5 +49,5 @@ def export(rows: DataFrame, folder: str) -> DataFrame:
     """
     spark, path = rows.sparkSession, files.unique_path(folder, "list")
     rows.write.options(**_CSV).csv(path)
-    files.write(spark, f"{folder}/CURRENT", path.rpartition("/")[2].encode())
+    files.write_whole(spark, f"{folder}/CURRENT", path.rpartition("/")[2].encode())
     return spark.read.schema(rows.schema).options(**_CSV).csv(path)

@@ -1,14 +1,15 @@
 """Threat keywords over time and in company, and catching up on keywords that older rows lack."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatlake.functions.tagging import keyword_tags
-from threatlake.functions.text import report_text
+from threatlake.functions.text import report_text, strip
 from threatlake.functions.times import month_number, utc_day, year_month
-from threatlake.scratch import checkpoint
+from threatlake.scratch import as_table, checkpoint
 from threatlake.sources.tables import spread
 from threatlake.store import Store
 from threatlake.store.lease import sole_writer
@@ -16,6 +17,8 @@ from threatlake.store.writer import add_links
 from threatlake.vocabulary import KEYWORDS
 from threatlake.warehouse.star import relation
 
+MAX_KEYWORDS = 20_000
+
 
 def leading_by_month(store: Store, places: int = 10) -> DataFrame:
     """Each month's leading keywords, ties included, beside their counts of the month before."""
@@ -73,15 +76,29 @@ def cooccurrence(store: Store) -> DataFrame:
 
 def backfill(store: Store, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
     """Link every observation to the keywords in its text that it lacks; return those `(observation_id, tag)`."""
-    matches = spread(store.observations).select(
-        F.col("id").alias("observation_id"), F.explode(keyword_tags(report_text(), keywords)).alias("tag")
-    )
-    with sole_writer(store):
+    found = F.explode(keyword_tags(report_text(), keywords)).alias("tag")
+    with sole_writer(store) as held:
+        matches = spread(store.observations).select(F.col("id").alias("observation_id"), found)
         missing = checkpoint(matches.join(store.named_links(keywords), ["observation_id", "tag"], "left_anti"))
-        add_links(store, missing)
+        add_links(held, missing)
     return missing
 
 
+def listed_name_tags(store: Store, listed: DataFrame) -> DataFrame:
+    """`(observation_id, tag)` for each `name` of a list, stripped and in lower case, that is a substring of a report.
+
+    The names become part of the plan, so a list of more than `MAX_KEYWORDS` takes one pass for each so many.
+    """
+    names = as_table(listed.select(F.lower(strip("name")).alias("name")).where("name != ''").distinct())
+    reports, passes = spread(store.observations), names.count() // MAX_KEYWORDS + 1
+    found = []
+    for number in range(passes):
+        keywords = [row.name for row in names.where(F.pmod(F.xxhash64("name"), passes) == number).collect()]
+        tags = F.explode(keyword_tags(report_text(), keywords).cast("array<string>"))
+        found.append(as_table(reports.select(F.col("id").alias("observation_id"), tags.alias("tag"))))
+    return reduce(DataFrame.union, found)
+
+
 def _mentions(store: Store, period: Column) -> DataFrame:
     """One row per keyword and period, which bounds every window above by the calendar or the dictionary."""
     keywords = relation(store, "dim_tag").where("tag_category = 'keyword'")

@@ -18,6 +18,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """A path as Spark's column `_metadata.file_path` spells it: qualified and percent-encoded."""
+    return _resolve(spark, qualified(spark, path))[1].toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)
@@ -55,6 +60,34 @@ def write(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def write_whole(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file under a hidden name and then give it its own, so that nobody meets it half written."""
+    draft = unique_path(path.rpartition("/")[0], "_draft")
+    write(spark, draft, content)
+    (system, source), target = _resolve(spark, draft), _resolve(spark, path)[1]
+    if not system.rename(source, target):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileUtil.rename(system, source, target, overwrite)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. A folder that exists already gets the entries that it lacks; nothing is overwritten."""
+    (system, origin), destination = _resolve(spark, source), _resolve(spark, target)[1]
+    system.mkdirs(destination.getParent())
+    _merge(system, origin, destination)
+
+
+def _merge(system, origin, destination) -> None:
+    if not system.exists(destination):
+        if not system.rename(origin, destination):
+            raise OSError(f"{origin.toString()} could not be moved to {destination.toString()}")
+    elif system.getFileStatus(origin).isDirectory():
+        for entry in (status.getPath() for status in system.listStatus(origin)):
+            _merge(system, entry, destination.suffix(f"/{entry.getName()}"))
+
+
 def read(spark: SparkSession, path: str) -> bytes:
     """A small file's content; empty if it is missing."""
     system, location = _resolve(spark, path)

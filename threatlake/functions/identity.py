@@ -1,5 +1,7 @@
 """What makes two records the same item."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,8 @@ def identity_basis() -> Column:
 def content_hash() -> Column:
     """SHA-256 of `source|basis`. It names the item and not its content, so an edited item keeps it."""
     return F.sha2(F.concat("source_name", F.lit("|"), identity_basis()), 256)
+
+
+def row_digest(columns: Iterable[str]) -> Column:
+    """A 64-bit hash of whole rows, to compare them without shuffling their texts. It tells which columns are null."""
+    return F.xxhash64(*(part for name in columns for part in (F.isnull(name), F.col(name))))

@@ -6,11 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from threatlake.functions.expressions import bind
+from threatlake.functions.keyword_search import keywords_in
 from threatlake.vocabulary import KEYWORDS
 
+# Up to so many keywords, a search for each is quicker than one pass for all. Both find the same.
+FEW_KEYWORDS = 32
+
 
 def keyword_tags(text: Column, keywords: Sequence[str] = KEYWORDS) -> Column:
     """The keywords that are substrings of the lower-cased text, in list order; "laptop" gives `apt`."""
+    if len(keywords) > FEW_KEYWORDS:
+        return keywords_in(F.lower(text), keywords)
     return bind(F.lower(text), lambda lowered: F.filter(F.lit(list(keywords)), lambda word: lowered.contains(word)))
 
 

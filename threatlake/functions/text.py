@@ -52,3 +52,7 @@ def url_origin(url: Column | str) -> Column:
 def report_text(title: Column | str = "title", summary: Column | str = "summary", separator: str = " ") -> Column:
     """Title and summary as one text, a missing one being empty."""
     return F.concat(or_empty(title), F.lit(separator), or_empty(summary))
+
+
+def sql_literal(text: str) -> str:
+    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))

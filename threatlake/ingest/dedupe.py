@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from threatlake.functions.identity import content_hash
 from threatlake.functions.tagging import distinct_tags
 from threatlake.functions.text import or_empty
+from threatlake.operators.history import sifted
 from threatlake.operators.skew import first_per_key, salted_join
 from threatlake.scratch import checkpoint
 from threatlake.store import Store
@@ -47,10 +48,14 @@ def first_seen(records: DataFrame) -> DataFrame:
     return first_per_key(records, ["content_hash"], RECORD_ORDER).join(deliveries, "content_hash")
 
 
-def outcomes(records: DataFrame, observations: DataFrame) -> DataFrame:
-    """For each record: its item, that item's stored observation and first record, and whether it is new."""
+def outcomes(store: Store, records: DataFrame) -> DataFrame:
+    """For each record: its item, that item's stored observation and first record, and whether it is new.
+
+    An item that was withdrawn keeps the id that it had. Of the store, only the keys of these items are shuffled.
+    """
     deliveries = checkpoint(identified(records).select("record_id", "content_hash").distinct())
-    stored = observations.groupBy("content_hash").agg(F.min("id").alias("stored_id"))
+    keys = sifted(store.keys().select("content_hash", "id"), deliveries, ["content_hash"])
+    stored = keys.groupBy("content_hash").agg(F.min("id").alias("stored_id"))
     items = (
         deliveries.groupBy("content_hash")
         .agg(F.min("record_id").alias("first_record_id"), F.count("*").alias("deliveries"))

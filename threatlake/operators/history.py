@@ -1,31 +1,70 @@
-"""Comparing a small batch with a long history without shuffling the history."""
+"""Comparing a small batch with a long history, without shuffling the history and without reading most of it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlake.scratch import checkpoint
 
 MAX_BROADCAST_KEYS = 5_000_000
+MAX_LOOKED_UP_KEYS = 8_000
+# Parquet options for a table that is sorted by its key: small pages, so that looking a key up reads few other rows.
+SMALL_PAGES = {"parquet.page.row.count.limit": "512", "parquet.block.size": str(16 * 1024 * 1024)}
+
+_BYTES_PER_LOOKUP = 8 * 1024
+# Parquet compares a longer IN list with its statistics only as a range, and a longer filter outgrows generated code.
+_KEYS_PER_LIST, _KEYS_PER_SCAN = 10, 500
 
 
 def sifted(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """A part of the history with all of its rows whose key the batch has, to join with the batch in its place.
 
-    The history is filtered where it lies by the hashes of the batch's keys. It is returned whole if Spark would
-    broadcast it anyway, or if the batch is a bulk load with too many keys, for which a shuffle is the right plan.
+    The batch's values of the first key column are handed to Parquet, which skips the row groups and pages without
+    them: one by one if that can spare most of the history, and otherwise as a range. What is read is then filtered
+    where it lies by the hashes of the batch's keys, unless the batch is a bulk load with too many to broadcast, for
+    which a shuffle is the right plan. A history that Spark would broadcast anyway is returned whole.
     """
-    if _fits_a_broadcast(history):
+    if fits_a_broadcast(history):
         return history
-    fingerprint = F.xxhash64(*key)
-    wanted = checkpoint(batch.select(fingerprint.alias("_wanted")).distinct())
-    if wanted.count() > MAX_BROADCAST_KEYS:
+    leading, fingerprint = key[0], F.xxhash64(*key)
+    wanted = checkpoint(batch.select(leading, fingerprint.alias("_wanted")).dropna().distinct())
+    count, lowest, highest = wanted.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+    if count <= min(MAX_LOOKED_UP_KEYS, _estimated_bytes(history) // _BYTES_PER_LOOKUP):
+        history = looked_up(history, leading, (value for (value,) in wanted.select(leading).collect()))
+    else:
+        history = history.where(F.col(leading).between(lowest, highest))
+    if count > MAX_BROADCAST_KEYS:
         return history
-    return history.join(F.broadcast(wanted), fingerprint == F.col("_wanted"), "left_semi")
+    return history.join(F.broadcast(wanted.select("_wanted")), fingerprint == F.col("_wanted"), "left_semi")
+
+
+def matching(history: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """Exactly the rows of the history whose `column` is in a table of one column."""
+    return sifted(history, values.toDF(column), [column]).join(values.toDF(column), column, "left_semi")
+
+
+def looked_up(table: DataFrame, column: str, values: Iterable[int | str]) -> DataFrame:
+    """The rows with these values, by filters that Parquet tests against the bounds of each row group and page."""
+    lists = batched(sorted(set(values)), _KEYS_PER_SCAN)
+    scans = [table.where(F.col(column).isin(*part) & _in_short_lists(F.col(column), part)) for part in lists]
+    return reduce(DataFrame.union, scans) if scans else table.where("false")
+
+
+def fits_a_broadcast(rows: DataFrame) -> bool:
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= max(threshold, 0)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The planner's own estimate, which comes from the file listing that it already has."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _fits_a_broadcast(rows: DataFrame) -> bool:
-    """By the planner's own estimate, which comes from the file listing that it already has."""
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= max(rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold(), 0)
+def _in_short_lists(column: Column, values: Sequence) -> Column:
+    if len(values) <= _KEYS_PER_LIST:
+        return column.isin(*values)
+    half = len(values) // 2
+    return _in_short_lists(column, values[:half]) | _in_short_lists(column, values[half:])

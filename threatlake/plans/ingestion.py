@@ -104,18 +104,18 @@ def custom_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_register(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Give every source in `collector_runs` a row in the registry. Returns the registry, new rows marked."""
     store = Store.working_copy(spark, data_dir, work_dir)
-    with sole_writer(store):
+    with sole_writer(store) as held:
         before = store.sources
-        writer.register_sources(store, read_table(spark, data_dir, "collector_runs"))
+        writer.register_sources(held, read_table(spark, data_dir, "collector_runs"))
     return _marking_new(store.sources, before)
 
 
 def tag_dictionary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Give every tag on a not yet stored item an id. Returns the dictionary, new rows marked."""
     store = Store.working_copy(spark, data_dir, work_dir)
-    with sole_writer(store):
+    with sole_writer(store) as held:
         before = store.tags
-        writer.add_tags(store, dedupe.tag_links(_unseen_records(store, data_dir)))
+        writer.add_tags(held, dedupe.tag_links(_unseen_records(store, data_dir)))
     return _marking_new(store.tags, before)
 
 
@@ -138,7 +138,7 @@ def first_seen_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """A receipt per incoming record: its hash, the stored or earlier record that it repeats, or `was_new`."""
-    return dedupe.outcomes(read_table(spark, data_dir, "incoming_records"), Store(spark, data_dir).observations)
+    return dedupe.outcomes(Store(spark, data_dir), read_table(spark, data_dir, "incoming_records"))
 
 
 def record_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, work_dir: str | None =
     facts = FactTables(spark, store.path)
     for through_id in cut_points(store.observations, "id", loads):
         facts.refresh(store, through_id)
-    return facts.daily_totals()
+    return facts.daily_totals().drop("tag_count_sum")
 
 
 def trend_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -47,6 +48,12 @@ STORE_TABLES = {
     "observation_tags": _struct(observation_id=_ID, tag_id=_ID),
 }
 
+# What a store keeps beside those four: where each item lies, and the items that were withdrawn for good.
+BOOKKEEPING_TABLES = {
+    "observation_keys": _struct(content_hash=_TEXT, id=_ID, collected_date=DateType()),
+    "withdrawn": _struct(content_hash=_TEXT, id=_ID, collected_date=DateType(), links=_ID),
+}
+
 LANDED_TABLES = {
     "watchlist": _struct(pos=_ID, line=_TEXT),
     "collector_runs": _struct(run_id=_ID, source_name=_TEXT, source_type=_TEXT, source_url=_TEXT, started_at=_TIME),

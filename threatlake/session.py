@@ -21,10 +21,14 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# One machine lists a few thousand folders of days sooner by itself than with a task for each.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The application's session. Without `master`, the one given to `spark-submit` is used."""
-    builder = SparkSession.builder.appName("threatlake").config(map={**SETTINGS, **(settings or {})})
+    defaults = SETTINGS | (LOCAL_SETTINGS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("threatlake").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threatlake import files
-from threatlake.operators.history import sifted
+from threatlake.operators.history import SMALL_PAGES, sifted
 from threatlake.operators.skew import first_per_key
 from threatlake.session import run_together
 from threatlake.sources.tables import read_or_empty, table_path
@@ -24,9 +24,13 @@ def write_tables(results: Mapping[str, DataFrame], folder: str) -> dict[str, Dat
 
 
 def append_missing(rows: DataFrame, path: str, key: Sequence[str]) -> None:
-    """Append the rows whose key the table lacks, so that a replayed or half-written batch doubles nothing."""
+    """Append the rows whose key the table lacks, so that a replayed or half-written batch doubles nothing.
+
+    Each file is sorted by the key, so that later batches read little of it.
+    """
     present = sifted(read_or_empty(rows.sparkSession, rows.select(*key).schema, path), rows, key)
-    rows.join(present, list(key), "left_anti").select(*rows.columns).write.mode("append").parquet(path)
+    missing = rows.join(present, list(key), "left_anti").select(*rows.columns)
+    missing.sortWithinPartitions(*key).write.mode("append").options(**SMALL_PAGES).parquet(path)
 
 
 @dataclass(frozen=True)

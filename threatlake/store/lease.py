@@ -1,14 +1,30 @@
-"""Keeping a second writer out of a store. Two at once would hand out the same ids and could store an item twice."""
+"""Keeping a second writer out of a store. Two at once would hand out the same ids and could store an item twice.
 
+A writer files a claim and only then looks for others, so of two that overlap at least one sees the other. It renews
+its claim while it works. The claim of a process that was killed, or that merely stalled, lapses and is taken over.
+
+A stalled writer is fenced off in two ways. It publishes nothing without renewing its claim first, which shows it
+the gap. And it prepares its files inside its claim's folder, which a successor moves away, so that even a writer
+that stalls right after that check has nothing left to publish.
+"""
+
+import logging
 import threading
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
+from typing import TYPE_CHECKING
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from threatlake import files
-from threatlake.store.tables import Store
+
+if TYPE_CHECKING:
+    from threatlake.store.tables import Store
+
+log = logging.getLogger(__name__)
 
 RENEW_SECONDS = 1.0
 LAPSE_SECONDS = 60.0
@@ -18,36 +34,87 @@ class StoreBusy(RuntimeError):
     """Another job is writing to the store."""
 
 
-@contextmanager
-def sole_writer(store: Store) -> Iterator[None]:
-    """Hold the store for this block, or raise `StoreBusy`.
+class LeaseLost(RuntimeError):
+    """This job's claim has lapsed, so another may have written since. Running the job again is safe."""
+
+
+class Lease:
+    """A claim that this process holds. Only the file system's times are ever compared."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder, self.claim = spark, folder, f"{folder}/claim"
+        self._lost, self._renewing = False, threading.Lock()
+        files.write(spark, self.claim, b"")
+
+    def renew(self) -> bool:
+        """Whether the claim still stands, as it then will for `LAPSE_SECONDS`. One that has lapsed stays lost."""
+        with self._renewing:
+            if self._lost or (before := files.modified(self.spark, self.claim)) is None:
+                self._lost = True
+            else:
+                files.write(self.spark, self.claim, b"")
+                now = files.modified(self.spark, self.claim)
+                self._lost = now is None or now - before >= LAPSE_SECONDS
+            return not self._lost
+
+    def check(self) -> None:
+        if not self.renew():
+            raise LeaseLost(f"the claim {self.folder} has lapsed; run this job again")
 
-    A writer files a claim and only then looks for others, so of two that overlap at least one sees the other.
-    It renews its claim while it works. The claim of a process that was killed lapses, and is then ignored.
-    """
-    spark, claims = store.spark, f"{store.path}/_writers"
-    own, finished = files.OwnedFolder(spark, claims, "writer"), threading.Event()
+
+@contextmanager
+def claimed(spark: SparkSession, path: str, role: str) -> Iterator[Lease]:
+    """Be the only one in this role in the folder for this block, or raise `StoreBusy`."""
+    claims = f"{path}/_{role}s"
+    own, finished = files.OwnedFolder(spark, claims, role), threading.Event()
+    lease = Lease(spark, own.path)
 
     def keep_renewing() -> None:
         while not finished.wait(RENEW_SECONDS):
-            files.write(spark, f"{own.path}/claim", b"")
+            try:
+                lease.renew()
+            except Py4JJavaError:
+                log.warning("the claim %s could not be renewed", own.path, exc_info=True)
 
-    files.write(spark, f"{own.path}/claim", b"")
     renewer = threading.Thread(target=keep_renewing, daemon=True)
     renewer.start()
     try:
         for other in {f"{claims}/{name}" for name in files.children(spark, claims)} - {own.path}:
-            if _is_renewed(spark, f"{other}/claim", clock=f"{own.path}/claim"):
-                raise StoreBusy(f"another job is writing to {store.path}; run this one again when it has finished")
-        yield
+            if _is_renewed(spark, f"{other}/claim", clock=lease.claim):
+                raise StoreBusy(f"another job is writing to {path}; run this one again when it has finished")
+            if files.exists(spark, f"{other}/claim"):
+                files.move(spark, other, files.unique_path(f"{path}/_lapsed", role))
+        yield lease
     finally:
         finished.set()
         renewer.join()
         own.remove()
 
 
+@contextmanager
+def sole_writer(store: "Store") -> Iterator["Store"]:
+    """Hold the store for this block, or raise `StoreBusy`. Appends to the store that it yields are fenced."""
+    with claimed(store.spark, store.path, "writer") as lease:
+        yield replace(store, lease=lease)
+
+
+@contextmanager
+def staged(spark: SparkSession, path: str, lease: Lease | None) -> Iterator[str]:
+    """A folder to write into. If the block succeeds, its entries move to `path` one by one, in order of their names."""
+    staging = files.OwnedFolder(spark, lease.folder if lease else f"{path}/_staging", "staged")
+    try:
+        yield staging.path
+        names = files.children(spark, staging.path)
+        if lease:
+            lease.check()
+        for name in names:
+            files.move(spark, f"{staging.path}/{name}", f"{path}/{name}")
+    finally:
+        staging.remove()
+
+
 def _is_renewed(spark: SparkSession, claim: str, clock: str) -> bool:
-    """Watch a claim until it is renewed, withdrawn or has lapsed. Only the file system's times are compared."""
+    """Watch a claim until it is renewed, withdrawn or has lapsed."""
     first = latest = files.modified(spark, claim)
     while latest is not None and latest == first and (files.modified(spark, clock) or first) - first < LAPSE_SECONDS:
         time.sleep(RENEW_SECONDS / 2)

@@ -10,6 +10,7 @@ from threatlake.schemas import STORE_TABLES
 from threatlake.scratch import as_table
 from threatlake.store.audit import audit
 from threatlake.store.derived import write_tables
+from threatlake.store.layout import WITHDRAWN
 from threatlake.store.tables import Store
 
 
@@ -18,7 +19,7 @@ def repair(store: Store, folder: str) -> DataFrame:
 
     Of equal names or hashes the lowest id stays, and references to a source or tag move to it. An observation without
     a source goes, and so does a link without its observation or tag. Returns `(table_name, row_key, reason, kept_id)`
-    from the quarantine, where the reason is `duplicate` or `orphan`.
+    from the quarantine, where the reason is `duplicate` or `orphan`. What was withdrawn stays so in the copy.
     """
     sources, tags = (as_table(_with_kept_id(table, "name")) for table in (store.sources, store.tags))
     sourced = store.observations.join(sources.selectExpr("id AS source_id", "kept_id AS source"), "source_id", "left")
@@ -42,6 +43,8 @@ def repair(store: Store, folder: str) -> DataFrame:
     kept["observations"] = kept["observations"].withColumn("source_id", F.col("source"))
     kept["observation_tags"] = kept["observation_tags"].selectExpr("observation_id", "tag AS tag_id").distinct()
     write_tables({name: rows.select(STORE_TABLES[name].names) for name, rows in kept.items()}, folder)
+    if store.files(WITHDRAWN):
+        Store(store.spark, folder).append(WITHDRAWN, store.table(WITHDRAWN))
 
     removed = {name: rows.where("reason IS NOT NULL") for name, rows in judged.items()}
     whole = {name: rows.select(*STORE_TABLES[name].names, "reason", "kept_id") for name, rows in removed.items()}

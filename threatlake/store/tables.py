@@ -1,18 +1,26 @@
-"""The observation store: four insert-only Parquet tables in one folder."""
+"""The observation store: four Parquet tables in one folder, to which rows are added but which are never updated."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import hashlib
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlake import files
 from threatlake.functions.tagging import level_number
-from threatlake.operators.history import sifted
+from threatlake.operators.history import fits_a_broadcast, looked_up, sifted
 from threatlake.operators.skew import first_per_key
 from threatlake.schemas import STORE_TABLES
 from threatlake.scratch import work_folder
+from threatlake.session import run_together
+from threatlake.sources.data_files import DataFile, describe
 from threatlake.sources.tables import read_or_empty, table_path
+from threatlake.store import layout
+from threatlake.store.layout import DAY, KEYS, SCHEMAS, WITHDRAWN, Place, RewriteLog
+from threatlake.store.lease import Lease, staged
 
 
 @dataclass(frozen=True)
@@ -22,12 +30,13 @@ class Store:
     With a `base`, this is a working copy of the store in that folder: it reads the rows of both and
     writes only under `path`, so making one copies no data. Every read lists the files anew and so
     sees all finished appends. A second writer is refused (`store.lease`). A store must not be written to
-    while a copy of it is.
+    while a copy of it is. `store.layout` describes the folders.
     """
 
     spark: SparkSession
     path: str
     base: str | None = None
+    lease: Lease | None = field(default=None, compare=False)
 
     @classmethod
     def working_copy(cls, spark: SparkSession, base: str, path: str | None = None) -> "Store":
@@ -39,18 +48,36 @@ class Store:
             return cls(spark, base)
         return cls(spark, work_folder(spark, path, "store"), base)
 
-    def locations(self, name: str) -> list[str]:
-        """The existing files or folders that make up a table."""
-        paths = [table_path(folder, name) for folder in (self.base, self.path) if folder]
-        return [path for path in paths if files.exists(self.spark, path)]
+    @property
+    def roots(self) -> list[str]:
+        return [root for root in (self.base, self.path) if root]
+
+    def table(self, name: str, *extras: str) -> DataFrame:
+        """A table's declared columns, and the `extras` that are asked for.
 
-    def table(self, name: str) -> DataFrame:
-        return read_or_empty(self.spark, STORE_TABLES[name], *self.locations(name))
+        `file` is where a row lies. Observations also have `collected_date`, a filter on which skips the folders of
+        other days, and `published_date`, a filter on which skips row groups and pages.
+        """
+        return self._read(name, self._places(name, self._log()), extras)
+
+    def files(self, name: str, live: bool = True) -> list[DataFile]:
+        """The files that make up a table, or else those that a rewrite replaced or did not finish."""
+        places = self._places(name, self._log())
+        return [f for place in places for f in describe(self.spark, [place.path]) if place.is_live(f.uri) == live]
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows as they are; `store.writer` has the appends that keep the store's rules."""
-        columns = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in STORE_TABLES[name]]
-        rows.selectExpr(*columns).write.mode("append").parquet(table_path(self.path, name))
+        """Add rows as they are; `store.writer` has the appends that keep the store's rules.
+
+        Observations are computed twice, for themselves and for their keys, which are published first.
+        """
+        rows = layout.conformed(name, rows)
+        parts = {name: rows} | ({KEYS: layout.conformed(KEYS, rows)} if name == "observations" else {})
+        with staged(self.spark, self.path, self.lease) as staging:
+
+            def write(table: str) -> None:
+                layout.write(table, layout.gathered(table, parts[table]), f"{staging}/{layout.append_folder(table)}")
+
+            run_together(self.spark, *(partial(write, table) for table in parts))
 
     def create_tables(self) -> None:
         """Make an empty folder for each table that does not exist under `path` yet."""
@@ -74,24 +101,70 @@ class Store:
     def links(self) -> DataFrame:
         return self.table("observation_tags")
 
+    def keys(self) -> DataFrame:
+        """`(content_hash, id, collected_date)` of every item that is stored or was withdrawn, some maybe twice.
+
+        These narrow rows are sorted by hash, so a lookup reads a page for each hash and load, or for each hash once
+        the store is compacted. Flat files are read for their keys until `index_flat_files` has seen them.
+        """
+        log = self._log()
+        flat = self._flat_observations(log)
+        index = self._flat_index(flat)
+        indexed = [f"{root}/{index}" for root in self.roots if index and files.exists(self.spark, f"{root}/{index}")]
+        others = read_or_empty(self.spark, SCHEMAS[KEYS], *indexed[:1]) if indexed else self._keys_of(flat)
+        own = [place.read() for name in (KEYS, WITHDRAWN) for place in self._places(name, log)]
+        return reduce(DataFrame.union, [rows.select(others.columns) for rows in own], others)
+
+    def index_flat_files(self) -> None:
+        """Copy the flat files' keys out in sorted runs, without a shuffle, once for each state of those files."""
+        flat = self._flat_observations(self._log())
+        index = self._flat_index(flat)
+        if index and not any(files.exists(self.spark, f"{root}/{index}") for root in self.roots):
+            with staged(self.spark, self.path, self.lease) as staging:
+                layout.write(KEYS, self._keys_of(flat), f"{staging}/{index}")
+
     def unseen(self, records: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Of records with a `content_hash`, the first in `order` for each item that is not stored.
+        """Of records with a `content_hash`, the first in `order` for each item that is neither stored nor withdrawn.
 
-        Only the store's hash column is read, and for a routine batch none of it is shuffled.
+        A routine batch reads a small share of the store's `keys` and shuffles none of them.
         """
-        stored = sifted(self.observations.select("content_hash"), records, ["content_hash"])
+        stored = sifted(self.keys().select("content_hash"), records, ["content_hash"])
         return first_per_key(records, ["content_hash"], order).join(stored, "content_hash", "left_anti")
 
+    def find(
+        self,
+        source: str | None = None,
+        collected: tuple[date, date] | None = None,
+        published: tuple[date, date] | None = None,
+        hashes: Iterable[str] | None = None,
+    ) -> DataFrame:
+        """The observations that meet all given conditions, without reading the data that cannot.
+
+        `source` is a name, `collected` and `published` are the first and last UTC day, and `hashes` are identities.
+        """
+        rows = self.table("observations", *layout.DATES)
+        for column, days in zip(layout.DATES, (collected, published)):
+            if days is not None:
+                rows = rows.where(F.col(column).between(*days))
+        if source is not None:
+            ids = self.sources.where(F.col("name") == source).select("id").distinct().collect()
+            rows = rows.where(F.col("source_id").isin([row.id for row in ids]))
+        if hashes is not None:
+            found = looked_up(self.keys(), "content_hash", hashes).distinct().collect()
+            rows = rows.where(F.col(DAY).isin([key[DAY] for key in found]) | F.isnull(DAY))
+            rows = looked_up(rows, "content_hash", [key.content_hash for key in found])
+        return rows.drop(*layout.DATES)
+
     def sourced_observations(self) -> DataFrame:
         """The observations whose source exists, with its name as `source` and its type as `source_type`."""
         sources = self.sources.selectExpr("id AS source_id", "name AS source", "type AS source_type")
         return self.observations.join(sources, "source_id")
 
-    def observations_of(self, source: str | Column) -> DataFrame:
+    def observations_of(self, source: str | Column, *extras: str) -> DataFrame:
         """The observations of the source with this name, or of the sources that meet this condition."""
         wanted = F.col("name") == source if isinstance(source, str) else source
         sources = self.sources.where(wanted).selectExpr("id AS source_id")
-        return self.observations.join(sources, "source_id", "left_semi")
+        return self.table("observations", *extras).join(sources, "source_id", "left_semi")
 
     def named_links(self, names: Sequence[str] | None = None) -> DataFrame:
         """`(observation_id, tag)` for the links to existing tags, or only to the tags with these names."""
@@ -105,3 +178,29 @@ class Store:
             .groupBy(F.col("observation_id").alias("id"))
             .agg(F.max(level_number("tag", levels)).alias("level"))
         )
+
+    def _log(self) -> RewriteLog:
+        return RewriteLog.read(self.spark, self.path, self.base)
+
+    def _places(self, name: str, log: RewriteLog) -> list[Place]:
+        places = (Place(self.spark, root, name, folder, log) for root in self.roots for folder in layout.folders(name))
+        return [place for place in places if files.exists(self.spark, place.path)]
+
+    def _read(self, name: str, places: Sequence[Place], extras: Sequence[str]) -> DataFrame:
+        if places:
+            return reduce(DataFrame.union, [place.read(extras) for place in places])
+        absent = [f"CAST(NULL AS {'string' if extra == 'file' else 'date'}) AS {extra}" for extra in extras]
+        return read_or_empty(self.spark, SCHEMAS[name]).selectExpr("*", *absent)
+
+    def _flat_observations(self, log: RewriteLog) -> list[Place]:
+        return [place for place in self._places("observations", log) if place.is_flat]
+
+    def _keys_of(self, flat: Sequence[Place]) -> DataFrame:
+        return self._read("observations", flat, [DAY]).select(SCHEMAS[KEYS].names)
+
+    def _flat_index(self, flat: Sequence[Place]) -> str | None:
+        """The folder for the keys of the flat files as they are now; none if there are too few to be worth it."""
+        if not flat or fits_a_broadcast(self._keys_of(flat)):
+            return None
+        live = [file for place in flat for file in describe(self.spark, [place.path]) if place.is_live(file.uri)]
+        return f"flat_keys/{hashlib.sha256(repr(live).encode()).hexdigest()}" if live else None

@@ -2,7 +2,7 @@
 
 Parquet enforces none of these, so each append first leaves out what is already there. That also
 makes every function here safe to run again after a failure at any point. `appending` keeps other
-writers out by itself; callers of the other functions hold `lease.sole_writer`.
+writers out by itself; the other functions take the store that `lease.sole_writer` yields.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,11 +15,13 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from threatlake import files
 from threatlake.functions.tagging import distinct_tags
 from threatlake.functions.times import whole_seconds
+from threatlake.operators.history import sifted
 from threatlake.operators.skew import first_per_key, splittable
 from threatlake.schemas import ITEM
 from threatlake.scratch import checkpoint
 from threatlake.session import run_together
-from threatlake.store.lease import sole_writer
+from threatlake.store.layout import WITHDRAWN
+from threatlake.store.lease import sole_writer, staged
 from threatlake.store.tables import Store
 
 # The type of a source that delivered records without ever declaring itself.
@@ -82,19 +84,24 @@ def appending(
     too, so whatever the block derives from them, such as run statistics, is the same after a crash.
     """
     spark = store.spark
-    with sole_writer(store):
+    with sole_writer(store) as store:
         interrupted = _open_loads(spark, store.path)
         for folder in interrupted:
             _publish(store, spark.read.schema(_LOAD).parquet(folder), starts, resuming=True)
 
-        load = files.OwnedFolder(spark, f"{store.path}/_loads", "load")
+        store.index_flat_files()
         unseen = store.unseen(records, order).sortWithinPartitions(*order)
-        unseen.withColumn("id", _fresh_id(store, "observations")).select(*_LOAD.names).write.parquet(load.path)
-        files.touch(spark, f"{load.path}/_WRITTEN")
+        numbered = unseen.withColumn("id", _fresh_id(store, "observations")).select(*_LOAD.names)
+        load = files.OwnedFolder(spark, f"{store.path}/_loads", "load")
+        with staged(spark, store.path, store.lease) as staging:
+            draft = staging + load.path.removeprefix(store.path)
+            numbered.write.parquet(draft)
+            files.touch(spark, f"{draft}/_WRITTEN")
         _publish(store, spark.read.schema(_LOAD).parquet(load.path), starts, resuming=False)
 
         yield spark.read.schema(_LOAD).parquet(*interrupted, load.path)
 
+        store.lease.check()
         for folder in (*interrupted, load.path):
             files.touch(spark, f"{folder}/_CLOSED")
         load.remove()
@@ -113,6 +120,8 @@ def _open_loads(spark: SparkSession, root: str) -> list[str]:
 
 
 def _publish(store: Store, load: DataFrame, starts: DataFrame | None, resuming: bool) -> None:
+    if resuming:
+        load = load.join(store.table(WITHDRAWN), "id", "left_anti")
     links = load.select(F.col("id").alias("observation_id"), F.explode(distinct_tags("tags")).alias("tag"))
     declared = load.selectExpr(
         "bigint(NULL) AS run_id",
@@ -128,8 +137,9 @@ def _publish(store: Store, load: DataFrame, starts: DataFrame | None, resuming:
     links = _with_id(links, store.tags, "tag", "tag_id")
     observations = _with_id(load, store.sources, "source_name", "source_id")
     if resuming:
-        links = links.join(store.links, ["observation_id", "tag_id"], "left_anti")
-        observations = observations.join(store.observations, "id", "left_anti")
+        link = ["observation_id", "tag_id"]
+        links = links.join(sifted(store.links, links, link), link, "left_anti")
+        observations = observations.join(sifted(store.observations.select("id"), load, ["id"]), "id", "left_anti")
     store.append("observation_tags", links)
     store.append("observations", observations)
 
@@ -146,7 +156,7 @@ def _append_with_ids(store: Store, table: str, rows: DataFrame) -> None:
 
 
 def _fresh_id(store: Store, table: str) -> Column:
-    """Ascending ids above every id that is in the table or still referred to.
+    """Ascending ids above every id that is in the table, was withdrawn from it or is still referred to.
 
     The highest id found is noted, and the next search looks only above it. Parquet statistics then skip all
     but the rows added since, whoever added them.
@@ -154,7 +164,8 @@ def _fresh_id(store: Store, table: str) -> Column:
     spark, noted = store.spark, f"{store.path}/_highest_id/{table}"
     user, column = _ID_USES[table]
     known = int(files.read(spark, noted) or 0)
-    higher = store.table(table).select("id").union(store.table(user).select(column)).where(F.col("id") > known)
+    own = store.keys() if table == "observations" else store.table(table)
+    higher = own.select("id").union(store.table(user).select(column)).where(F.col("id") > known)
     highest = higher.agg(F.max("id")).first()[0] or known
     files.write(spark, noted, str(highest).encode())
     return highest + 1 + F.monotonically_increasing_id()

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from threatlake.analytics.domains import known_hosts
-from threatlake.operators.history import sifted
+from threatlake.operators.history import SMALL_PAGES, sifted
 from threatlake.operators.ordered import maximum_before
 from threatlake.operators.skew import first_per_key
 from threatlake.scratch import as_table, checkpoint, short_lived_tables
 from threatlake.sources.certificates import logged_hosts
+from threatlake.sources.data_files import FileLedger, is_among
 from threatlake.sources.reputation import lookups
 from threatlake.sources.tables import read_or_empty
 from threatlake.sources.watchlist import under_watched_domains
@@ -64,20 +65,33 @@ class VerdictAlerts(StreamJob):
 
 
 class CertificateWatch(StreamJob):
-    """Reports, once, each host in a stream of `cert_entries` that is under a watched domain and not stored."""
+    """Reports, once, each host in a stream of `cert_entries` that is under a watched domain and not stored.
+
+    The store is not arranged by host, so the job keeps its own sorted copy of the stored hosts, which it extends
+    from the store's new files. A host that was stored once stays known.
+    """
 
     def __init__(self, store: Store, watchlist: DataFrame, folder: str):
         super().__init__(store.spark, folder)
         self.store, self.watchlist = store, watchlist
+        self.known, self.ledger = f"{folder}/known_hosts", FileLedger(store.spark, f"{folder}/known_hosts-files")
 
     def writer(self, entries: DataFrame) -> DataStreamWriter:
         return entries.writeStream.foreachBatch(self.process)
 
     def process(self, entries: DataFrame, _batch_id: int) -> None:
+        self.learn_stored_hosts()
         with short_lived_tables():
             watched = as_table(under_watched_domains(logged_hosts(entries).select("host").distinct(), self.watchlist))
-            stored = sifted(known_hosts(self.store).select("host"), watched, ["host"])
-            append_missing(as_table(watched.join(stored, "host", "left_anti")), self.output, ["domain", "host"])
+            stored = sifted(read_or_empty(self.spark, "host string", self.known), watched, ["host"])
+            append_missing(as_table(watched.join(stored, "host", "left_anti")), self.output, ["host", "domain"])
+
+    def learn_stored_hosts(self) -> None:
+        if unread := self.ledger.unread(self.store.files("observations")):
+            hosts = known_hosts(self.store, "file").where(is_among([file.uri for file in unread], "file"))
+            in_order = hosts.select("host").sortWithinPartitions("host")
+            in_order.write.mode("append").options(**SMALL_PAGES).parquet(self.known)
+            self.ledger.note(unread)
 
     def result(self) -> DataFrame:
         return read_or_empty(self.spark, "domain string, host string", self.output)

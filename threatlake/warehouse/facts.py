@@ -1,75 +1,79 @@
 """The two facts as physical tables, for a store that is too large to compute them on every query."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlake import files
-from threatlake.operators.history import sifted
-from threatlake.schemas import STORE_TABLES
+from threatlake.functions.identity import row_digest
+from threatlake.operators.history import matching
 from threatlake.scratch import as_table, short_lived_tables
 from threatlake.session import run_together
+from threatlake.sources.data_files import FILE_PATH, DataFile, FileLedger, is_among
 from threatlake.sources.tables import read_or_empty, table_path
 from threatlake.store import Store
+from threatlake.store.layout import WITHDRAWN
+from threatlake.store.lease import Lease, claimed, staged
 from threatlake.store.writer import first_unsettled_id
+from threatlake.warehouse import swaps
 from threatlake.warehouse.star import relation
 
-_SHARED = "observation_key bigint, source_key bigint, published_date_key date, collected_date_key date"
+_KEY = "observation_key"
+_SHARED = f"{_KEY} bigint, source_key bigint, published_date_key date, collected_date_key date"
 _SCHEMAS = {
     "fact_observations": f"{_SHARED}, title string, url string, external_id string, tag_count bigint",
     "fact_observation_tags": f"{_SHARED}, tag_key bigint",
 }
-_KEYS = {"fact_observations": ["observation_key"], "fact_observation_tags": ["observation_key", "tag_key"]}
-_FILES = "path string, modificationTime timestamp, length bigint"
+_KEYS = {"fact_observations": [_KEY], "fact_observation_tags": [_KEY, "tag_key"]}
+# The store's tables whose new files can change the facts of a loaded observation, and where they name it.
+_CHANGES = {"observation_tags": "observation_id", WITHDRAWN: "id"}
 
 
 @dataclass(frozen=True)
 class FactTables:
-    """Both facts under `path`, partitioned by `collected_month`.
+    """Both facts under `path` as plain Parquet tables with the views' rows, partitioned by `collected_month`.
 
     Loads follow the observation id and not the collection time, so a row that was inserted late still
-    reaches its old month. Links that are added to an observation after its load are found by the files
-    that they came in. No fact is ever rewritten: the new `tag_count` goes into a table of corrections.
+    reaches its old month. Links that are added to an observation after its load, and its withdrawal, are found by
+    the store's new files. Just the files that hold its facts are then replaced (`warehouse.swaps`).
     """
 
     spark: SparkSession
     path: str
 
     def table(self, name: str) -> DataFrame:
-        rows = self._stored(name)
-        if name == "fact_observations":
-            corrections = read_or_empty(self.spark, "observation_key bigint, links bigint", self._corrections)
-            latest = corrections.groupBy("observation_key").agg(F.max("links").alias("links"))
-            corrected = rows.join(latest, "observation_key", "left")
-            return corrected.withColumn("tag_count", F.greatest("tag_count", "links")).drop("links")
-        return rows
+        return swaps.read(self.spark, self.path, name, _with_month(name))
 
     def loaded_through(self) -> int | None:
         """The id up to which both tables are complete."""
         return max(map(int, files.children(self.spark, f"{self.path}/_loaded_through")), default=None)
 
     def refresh(self, store: Store, through_id: int | None = None) -> None:
-        """Take in the links added to loaded observations, and the later observations up to `through_id` if given.
+        """Take in what became of loaded observations, and the later observations up to `through_id` if given.
 
-        Rows that an interrupted refresh wrote are skipped. An unfinished append is left for later.
+        What an interrupted refresh began is finished. An unfinished append is left for later. A second refresh
+        at the same time gets `StoreBusy`.
         """
-        with short_lived_tables():
-            link_files, done = as_table(self._unread_link_files(store)), self.loaded_through()
-            paths = [file.path for file in link_files.toLocalIterator()]
-            if paths and (written := self._written_through(done)) is not None:
-                links = self.spark.read.schema(STORE_TABLES["observation_tags"]).parquet(*paths)
-                self._relink(store, links.where(F.col("observation_id") <= written))
-            self._load(store, done, through_id)
-            if paths:
-                link_files.write.mode("append").parquet(self._read_link_files)
+        ledger = FileLedger(self.spark, f"{self.path}/_fact_inputs")
+        with claimed(self.spark, self.path, "fact_writer") as lease, short_lived_tables():
+            swaps.finish(self.path, lease)
+            unread = {name: found for name in _CHANGES if (found := ledger.unread(store.files(name)))}
+            done = self.loaded_through()
+            if unread and (written := self._written_through(done)) is not None:
+                self._correct(store, lease, as_table(_named_in(store, unread).where(F.col(_KEY) <= written)))
+            self._load(store, lease, done, through_id)
+            ledger.note([file for found in unread.values() for file in found])
 
     def daily_totals(self) -> DataFrame:
-        """Rows of both tables per collection day, and how many observations have no publish date."""
+        """Per collection day, the rows of both tables, the observations without a publish date, and all `tag_count`."""
         day = "collected_date_key"
-        observations = self.table("fact_observations").selectExpr(day, "false AS is_link", "published_date_key")
-        links = self.table("fact_observation_tags").selectExpr(day, "true", "NULL")
+        observations = self.table("fact_observations").selectExpr(
+            day, "false AS is_link", "published_date_key", "tag_count"
+        )
+        links = self.table("fact_observation_tags").selectExpr(day, "true", "NULL", "0")
         return (
             observations.union(links)
             .groupBy(day)
@@ -77,67 +81,94 @@ class FactTables:
                 F.expr("count_if(NOT is_link) AS observations"),
                 F.expr("count_if(is_link) AS links"),
                 F.expr("count_if(NOT is_link AND published_date_key IS NULL) AS undated"),
+                F.sum("tag_count").alias("tag_count_sum"),
             )
         )
 
-    @property
-    def _corrections(self) -> str:
-        return table_path(self.path, "fact_tag_counts")
-
-    @property
-    def _read_link_files(self) -> str:
-        return table_path(self.path, "fact_link_files")
-
     def _stored(self, name: str) -> DataFrame:
-        return read_or_empty(self.spark, f"{_SCHEMAS[name]}, collected_month date", table_path(self.path, name))
+        """A table as it lies in its folder, with the `file` of each row."""
+        path = table_path(self.path, name)
+        file = F.col(FILE_PATH) if files.exists(self.spark, path) else F.lit("")
+        return read_or_empty(self.spark, _with_month(name), path).withColumn("file", file)
 
     def _written_through(self, done: int | None) -> int | None:
         """The highest id with a fact, which lies beyond the last complete load if a refresh was interrupted."""
-        beyond = self._stored("fact_observations").where(_after(done)).agg(F.max("observation_key")).first()[0]
+        keys = reduce(DataFrame.union, [self._stored(name).select(_KEY) for name in _SCHEMAS])
+        beyond = keys.where(_after(done)).agg(F.max(_KEY)).first()[0]
         return done if beyond is None else beyond
 
-    def _unread_link_files(self, store: Store) -> DataFrame:
-        """The files of the store's links that no refresh has taken in; none of them is opened."""
-        read, locations = read_or_empty(self.spark, _FILES, self._read_link_files), store.locations("observation_tags")
-        listed = self.spark.read.format("binaryFile").load(locations).select(*read.columns) if locations else read
-        return listed.join(read, read.columns, "left_anti")
-
-    def _relink(self, store: Store, links: DataFrame) -> None:
-        """Complete the links of these links' observations. Only their rows of any table are shuffled."""
-        affected = as_table(links.select("observation_id").distinct())
+    def _correct(self, store: Store, lease: Lease, affected: DataFrame) -> None:
+        """Make the facts of these observations those of the views. Files without a wrong fact are left alone."""
         if affected.isEmpty():
             return
+        parts = {
+            "observations": matching(store.observations, "id", affected),
+            "observation_tags": matching(store.links, "observation_id", affected),
+        }
+        true = {name: as_table(relation(store, name, **parts)) for name in _SCHEMAS}
+        stored = {name: as_table(matching(self._stored(name), _KEY, affected)) for name in _SCHEMAS}
+        wrong = [differences(stored[name], true[name]).select(_KEY) for name in _SCHEMAS]
+        changed = as_table(reduce(DataFrame.union, wrong).distinct())
+        if changed.isEmpty():
+            return
+        places = reduce(DataFrame.union, [rows.select(_KEY, "file") for rows in stored.values()])
+        old = [row.file for row in places.join(changed, _KEY).select("file").distinct().collect()]
 
-        def of_affected(table: DataFrame, key: str) -> DataFrame:
-            return sifted(table, affected.toDF(key), [key]).join(affected.toDF(key), key, "left_semi")
+        def rewrite(name: str, folder: str) -> None:
+            others = self._stored(name).where(is_among(old, "file")).join(changed, _KEY, "left_anti")
+            rows = true[name].join(changed, _KEY, "left_semi").union(others.select(true[name].columns))
+            _write(name, rows.repartitionByRange(_KEY), folder)
 
-        name = "fact_observation_tags"
-        observations, links = of_affected(store.observations, "id"), of_affected(store.links, "observation_id")
-        bridge = as_table(relation(store, name, observations=observations, observation_tags=links))
-        self._append(name, bridge, of_affected(self._stored(name), "observation_key"))
-        counts = bridge.groupBy("observation_key").agg(F.count("*").alias("links"))
-        counts.write.mode("append").parquet(self._corrections)
+        with swaps.swapping(self.path, lease, old) as folder:
+            run_together(self.spark, *(partial(rewrite, name, folder) for name in _SCHEMAS))
 
-    def _load(self, store: Store, done: int | None, through_id: int | None) -> None:
+    def _load(self, store: Store, lease: Lease, done: int | None, through_id: int | None) -> None:
         """All filters are on the id, which lets Parquet statistics pass over everything older."""
-        pending = store.observations.selectExpr("id AS observation_key").where(_after(done))
+        pending = store.observations.selectExpr(f"id AS {_KEY}").where(_after(done))
         if through_id is not None:
-            pending = pending.where(F.col("observation_key") <= through_id)
+            pending = pending.where(F.col(_KEY) <= through_id)
         if (unsettled := first_unsettled_id(store)) is not None:
-            pending = pending.where(F.col("observation_key") < unsettled)
-        last = pending.agg(F.max("observation_key")).first()[0]
+            pending = pending.where(F.col(_KEY) < unsettled)
+        last = pending.agg(F.max(_KEY)).first()[0]
         if last is None:
             return
-        in_load = f"{_after(done)} AND observation_key <= {last}"
-        loads = [(name, relation(store, name).where(in_load), self._stored(name).where(in_load)) for name in _SCHEMAS]
-        run_together(self.spark, *[partial(self._append, *load) for load in loads])
+        in_load = f"{_after(done)} AND {_KEY} <= {last}"
+
+        def write_missing(name: str, folder: str) -> None:
+            present = self._stored(name).where(in_load)
+            _write(name, relation(store, name).where(in_load).join(present, _KEYS[name], "left_anti"), folder)
+
+        with staged(self.spark, self.path, lease) as folder:
+            run_together(self.spark, *(partial(write_missing, name, folder) for name in _SCHEMAS))
         files.touch(self.spark, f"{self.path}/_loaded_through/{last}")
 
-    def _append(self, name: str, rows: DataFrame, present: DataFrame) -> None:
-        missing = rows.join(present, _KEYS[name], "left_anti")
-        by_month = missing.withColumn("collected_month", F.trunc("collected_date_key", "month"))
-        by_month.write.mode("append").partitionBy("collected_month").parquet(table_path(self.path, name))
+
+def differences(table: DataFrame, view: DataFrame) -> DataFrame:
+    """`(observation_key, rows)`: how many rows only one of them has. Rows are compared by a hash, so no text moves."""
+    digest = row_digest(view.columns).alias("row")
+    plus, minus = (rows.select(_KEY, digest, F.lit(sign).alias("sign")) for rows, sign in ((table, 1), (view, -1)))
+    balance = plus.union(minus).groupBy(_KEY, "row").agg(F.abs(F.sum("sign")).alias("rows"))
+    return balance.where("rows > 0").groupBy(_KEY).agg(F.sum("rows").alias("rows"))
+
+
+def _named_in(store: Store, unread: Mapping[str, Sequence[DataFile]]) -> DataFrame:
+    """The observations that these files of the `_CHANGES` name."""
+    keys = [
+        store.table(name, "file").where(is_among([file.uri for file in found], "file")).select(_CHANGES[name])
+        for name, found in unread.items()
+    ]
+    return reduce(DataFrame.union, keys).toDF(_KEY).distinct()
+
+
+def _write(name: str, rows: DataFrame, folder: str) -> None:
+    by_month = rows.withColumn("collected_month", F.trunc("collected_date_key", "month"))
+    in_order = by_month.sortWithinPartitions("collected_month", _KEY)
+    in_order.write.partitionBy("collected_month").parquet(table_path(folder, name))
+
+
+def _with_month(name: str) -> str:
+    return f"{_SCHEMAS[name]}, collected_month date"
 
 
 def _after(done: int | None) -> str:
-    return "true" if done is None else f"observation_key > {done}"
+    return "true" if done is None else f"{_KEY} > {done}"

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatlake.scratch import as_table
+from threatlake.store import Store
 from threatlake.store.derived import KeyedTable
-from threatlake.warehouse.facts import FactTables
+from threatlake.warehouse.facts import FactTables, differences
+from threatlake.warehouse.star import relation
 
 log = logging.getLogger(__name__)
 
@@ -16,25 +18,20 @@ _DAY = ["source_key", "collected_date_key"]
 _DIFFERENCES = "fact string, observation_key bigint, rows bigint"
 
 
-def report_differences(facts: FactTables) -> DataFrame:
+def report_differences(facts: FactTables, store: Store | None = None) -> DataFrame:
     """`(fact, observation_key, rows)`: the rows that only the table or only the view has; kept as `fact_differences`.
 
-    Rows are compared by a hash, so no text is shuffled.
+    The views are the published ones, or else those over the given store.
     """
-    sides = []
+    found = []
     for name in ("fact_observations", "fact_observation_tags"):
-        view = facts.spark.table(name)
-        content = F.xxhash64(F.to_json(F.struct(*view.columns)))
-        row = [F.lit(name).alias("fact"), "observation_key", content.alias("row")]
-        sides += [rows.select(*row, F.lit(sign).alias("sign")) for rows, sign in ((facts.table(name), 1), (view, -1))]
-    both = reduce(DataFrame.union, sides)
-    balance = both.groupBy("fact", "observation_key", "row").agg(F.expr("abs(sum(sign)) AS rows"))
-
+        view = facts.spark.table(name) if store is None else relation(store, name)
+        found.append(differences(facts.table(name), view).withColumn("fact", F.lit(name)))
     report = KeyedTable(facts.spark, f"{facts.path}/fact_differences", _DIFFERENCES, ["fact", "observation_key"])
-    report.replace(balance.where("rows > 0").groupBy(*report.key).agg(F.sum("rows").alias("rows")))
-    if not (differences := report.read()).isEmpty():
+    report.replace(reduce(DataFrame.union, found))
+    if not (kept := report.read()).isEmpty():
         log.warning("the fact tables differ from the views; see %s", report.path)
-    return differences
+    return kept
 
 
 def link_counts(facts: FactTables) -> DataFrame:

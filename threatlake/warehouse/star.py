@@ -6,18 +6,13 @@ No join carries a broadcast hint: Spark broadcasts a dimension after checking th
 
 from functools import partial, reduce
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from threatlake import files
 from threatlake.functions.times import instant_sql, utc_day_sql
 from threatlake.schemas import STORE_TABLES
-from threatlake.scratch import shared_folder
 from threatlake.session import run_together
-from threatlake.sources.tables import empty_table_sql
 from threatlake.store import Store
+from threatlake.store.views import table_sql
 from threatlake.vocabulary import CVE_TAG, SEVERITIES, VERDICTS
 
 _PUBLISHED_DAY = utc_day_sql(instant_sql("published_at"))
@@ -88,12 +83,12 @@ def relation(store: Store, name: str, **parts: DataFrame) -> DataFrame:
 def publish(store: Store) -> None:
     """Register the store's four tables and the `RELATIONS` as temporary views under their own names.
 
-    Views defined by SQL text are resolved anew by every query, so they show whatever any session has
-    appended since, without a refresh. That takes a folder to look into, so a missing table is made, empty.
+    Views defined by SQL text are resolved anew by every query, so they show whatever any session has appended,
+    compacted or withdrawn since, without a refresh. That takes a folder to look into, so a missing table is made.
     """
     store.create_tables()
     table_views = {table: table for table in STORE_TABLES}
-    _create_views(store.spark, {table: _table_sql(store, table) for table in STORE_TABLES})
+    _create_views(store.spark, {table: table_sql(store, table) for table in STORE_TABLES})
     _create_views(store.spark, {name: sql.format(**table_views) for name, sql in RELATIONS.items()})
 
 
@@ -103,21 +98,6 @@ def published_row_counts(spark: SparkSession) -> DataFrame:
     return reduce(DataFrame.union, run_together(spark, *[partial(spark.sql, count) for count in counts]))
 
 
-def _table_sql(store: Store, table: str) -> str:
-    """A store table from each of its locations, with its declared schema.
-
-    SQL cannot state the schema of a path. But Spark takes it from a Parquet summary file if there is one among
-    the files, and then opens no other, so each location is read along with a folder that holds just that file.
-    """
-    spark, schema = store.spark, STORE_TABLES[table]
-    declared, summary = files.unique_path(shared_folder(spark), f"{table}-schema"), pa.BufferOutputStream()
-    pq.write_metadata(to_arrow_schema(schema), summary)
-    files.write(spark, f"{declared}/_common_metadata", summary.getvalue().to_pybytes())
-    with_schema = "WITH (path = '{}')".format(declared.replace("\\", "\\\\").replace("'", "\\'"))
-    scans = [f"SELECT * FROM parquet.`{path.replace('`', '``')}` {with_schema}" for path in store.locations(table)]
-    return " UNION ALL ".join(scans) or empty_table_sql(schema)
-
-
 def _create_views(spark: SparkSession, views: dict[str, str]) -> None:
     statements = [f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}" for name, sql in views.items()]
     run_together(spark, *[partial(spark.sql, statement) for statement in statements])
