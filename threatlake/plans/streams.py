@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threatlake.scratch import work_folder
 from threatlake.sources.collector import answers
-from threatlake.sources.tables import read_table, spread
+from threatlake.sources.tables import read_table
 from threatlake.sources.watchlist import read_watchlist
 from threatlake.store import Store
 from threatlake.streaming.alerts import CertificateWatch, VerdictAlerts
@@ -21,7 +21,7 @@ from threatlake.vocabulary import REPUTATION
 def incremental_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream `payloads` into a working copy of the store, whole runs at a time. Returns what was stored."""
     job = PayloadIngest(Store.working_copy(spark, data_dir, work_dir), read_watchlist(spark, data_dir))
-    return replay(job, (spread(read_table(spark, data_dir, "payloads")), "run_id"))
+    return replay(job, (read_table(spark, data_dir, "payloads"), "run_id"))
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

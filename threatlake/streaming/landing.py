@@ -1,19 +1,24 @@
 """Landing folders as streams, and backfilling a streaming job from a table of history."""
 
+import math
+from collections.abc import Iterator
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlake import files
+from threatlake.functions.identity import row_digest
+from threatlake.operators import history
 from threatlake.operators.ordered import cut_points
 from threatlake.schemas import TABLES
 from threatlake.scratch import as_table
+from threatlake.sources.data_files import FileLedger, files_of, is_among
 from threatlake.streaming.job import StreamJob
 
 # Small row groups let many tasks share the parsing of one landed file.
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+_MIN_ROWS_PER_FILE = 256
 
 
 def read_landing(spark: SparkSession, folder: str, table: str, **options: str) -> DataFrame:
@@ -24,37 +29,83 @@ def read_landing(spark: SparkSession, folder: str, table: str, **options: str) -
 def replay(job: StreamJob, *histories: tuple[DataFrame, str], batches: int = 3) -> DataFrame:
     """Feed tables of history to a job in about equal batches, and return its result.
 
-    Each history is one of the job's streams, with the id column by which its rows arrive; rows with
-    one id stay together. The job stops after each batch and resumes from its checkpoint. A later replay
-    lands whatever rows have not landed yet, however low their ids are.
+    Each history is one of the job's streams: some rows and columns of a table of files, and the id column by which
+    they arrive. Rows with one id stay together. The job stops after each batch and resumes from its checkpoint.
+    A later replay reads only the files that are new or changed, and lands what it has not landed of them, however
+    low the ids are.
     """
-    spark = job.spark
-    landings = [f"{job.folder}/landing-{number}" for number in range(len(histories))]
-    for landing in landings:
-        files.make_folder(spark, landing)
-    streams = [spark.readStream.schema(rows.schema).parquet(landing) for (rows, _), landing in zip(histories, landings)]
-    waiting = [_batches(_not_landed(rows, to), column, batches) for (rows, column), to in zip(histories, landings)]
+    backlogs = [Backlog(rows, column, f"{job.folder}/landing-{n}") for n, (rows, column) in enumerate(histories)]
+    streams = [backlog.stream() for backlog in backlogs]
+    waiting = [backlog.batches(batches) for backlog in backlogs]
     if not any(waiting):
         job.catch_up(*streams)
     for arriving in zip_longest(*waiting):
-        for batch, landing in zip(arriving, landings):
-            if batch is not None:
-                batch.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(landing)
+        for ids, backlog in zip(arriving, backlogs):
+            if ids is not None:
+                backlog.land(ids)
         job.catch_up(*streams)
+    for backlog in backlogs:
+        backlog.close()
     return job.result()
 
 
-def _not_landed(rows: DataFrame, landing: str) -> DataFrame:
-    """Rows are compared whole, by a digest, because an id can come again with more rows."""
-    landed = rows.sparkSession.read.schema(rows.schema).parquet(landing)
-    if not landed.inputFiles():
-        return rows
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*rows.columns), _EXACT_TIMES), 256)).alias("_digest")
-    unknown = rows.select("*", digest).join(landed.select(digest).distinct(), "_digest", "left_anti")
-    return as_table(unknown.drop("_digest"))
+class Backlog:
+    """The rows of a history that are not in its `landing` folder yet. No row is ever shuffled, only ids and digests.
 
+    A ledger names the files that have landed whole. Any other file can still hold landed rows, because it was
+    written anew or a replay stopped, so its rows are compared with the landed ones of the same ids.
+    """
+
+    def __init__(self, rows: DataFrame, column: str, landing: str):
+        self.spark, self.column, self.landing = rows.sparkSession, column, landing
+        files.make_folder(self.spark, landing)
+        self.ledger, present = FileLedger(self.spark, f"{landing}-files"), files_of(rows)
+        self.unread = self.ledger.unread(present)
+        self.rows = rows if self.unread == present else rows.where(is_among(file.uri for file in self.unread))
+        self.digest = row_digest(rows.columns).alias("_digest")
+        self.wanted = self._not_landed()
+
+    def stream(self) -> DataFrame:
+        return self.spark.readStream.schema(self.rows.schema).parquet(self.landing)
+
+    def batches(self, count: int) -> list[Column]:
+        """Conditions for consecutive ranges of ids with about equally many waiting rows."""
+        ids, bounds = F.col(self.column), cut_points(self._waiting(), self.column, count)
+        after = [F.lit(True), *(ids > bound for bound in bounds)]
+        return [lower & (ids <= bound) for lower, bound in zip(after, bounds)]
+
+    def land(self, ids: Column) -> None:
+        """Write one of the `batches`, in enough files to keep all cores busy even if it comes from a single one."""
+        count = self._waiting().where(ids).count()
+        per_file = max(math.ceil(count / self.spark.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
+        for part in self._parts(ids, count):
+            writer = part.write.mode("append").option("maxRecordsPerFile", per_file)
+            writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self.landing)
+
+    def close(self) -> None:
+        self.ledger.note(self.unread)
+
+    def _waiting(self) -> DataFrame:
+        return self.rows if self.wanted is None else self.wanted
+
+    def _not_landed(self) -> DataFrame | None:
+        """The ids and digests of the rows to land; None if that is all of them, which their ids alone mostly show."""
+        landed, key = self.spark.read.schema(self.rows.schema).parquet(self.landing), [self.column]
+        if not landed.inputFiles():
+            return None
+        landed = history.sifted(landed, self.rows, key)
+        if landed.select(key).distinct().join(self.rows.select(key).distinct(), key).isEmpty():
+            return None
+        own, known = (rows.select(self.column, self.digest).distinct() for rows in (self.rows, landed))
+        return as_table(own.join(known, own.columns, "left_anti"))
 
-def _batches(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
-    bounds = cut_points(rows, column, count)
-    after = [F.lit(True), *(F.col(column) > bound for bound in bounds)]
-    return [rows.where(lower & (F.col(column) <= bound)) for lower, bound in zip(after, bounds)]
+    def _parts(self, ids: Column, count: int) -> Iterator[DataFrame]:
+        """The rows are picked where they lie, by as many digests at a time as can be broadcast."""
+        rows = self.rows.where(ids)
+        if self.wanted is None:
+            yield rows
+            return
+        passes = math.ceil(count / history.MAX_BROADCAST_KEYS)
+        for number in range(passes):
+            wanted = F.broadcast(self.wanted.where(ids & (F.pmod("_digest", passes) == number)))
+            yield rows.select("*", self.digest).join(wanted, wanted.columns, "left_semi").select(rows.columns)
