@@ -5,13 +5,13 @@ import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
 
-from threatlake.plans import jobs
+from threatlake.plans import imports, jobs, jobs_in
 from threatlake.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None, available: Mapping[str, Callable] | None = None) -> None:
     """Run one of the `available` jobs, by default those of `threatlake.plans`."""
-    available = available or jobs()
+    available = available or jobs() | jobs_in(imports)
     parser = argparse.ArgumentParser(
         prog="threatlake",
         epilog="jobs:\n" + "\n".join(f"  {name}: {job.__doc__.splitlines()[0]}" for name, job in available.items()),

@@ -1,24 +1,31 @@
 """Merging loose records into the store, each on its own merits, and reading back what was added."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatlake.functions.tagging import tag_text
 from threatlake.ingest.dedupe import RECORD_ORDER, identified, rejected
-from threatlake.sources.custom import TableSource
+from threatlake.sources import rss
+from threatlake.sources.custom import TableSource, declaration
+from threatlake.sources.feed_files import FILE_ORDER, FeedFiles
 from threatlake.sources.tables import table_path
 from threatlake.store import Store
 from threatlake.store.derived import append_missing
 from threatlake.store.writer import appending
+from threatlake.vocabulary import KEYWORDS, NEWS_FEED
 
 
-def merge_records(store: Store, records: DataFrame, starts: DataFrame | None = None) -> DataFrame:
+def merge_records(
+    store: Store, records: DataFrame, starts: DataFrame | None = None, order: Sequence[str] = RECORD_ORDER
+) -> DataFrame:
     """Store the first record of each unseen item and return those observations as read back.
 
     Records without a title are left out and listed in the store's table `rejected_records`.
     """
     append_missing(rejected(records), table_path(store.path, "rejected_records"), ["record_id", "source_name"])
-    with appending(store, identified(records), RECORD_ORDER, starts) as added:
+    with appending(store, identified(records), order, starts) as added:
         first_id = added.agg(F.min("id")).first()[0]
     return stored_from(store, first_id)
 
@@ -28,6 +35,15 @@ def merge_table(store: Store, source: TableSource, table: DataFrame) -> DataFram
     return merge_records(store, source.records(table), source.start(store.spark))
 
 
+def merge_feed_files(
+    store: Store, folder: str, name: str = NEWS_FEED, url: str = rss.COLLECTOR.url, keywords: Sequence[str] = KEYWORDS
+) -> DataFrame:
+    """Merge the items of a folder of RSS files as one feed's. Broken files go into the table `broken_feed_files`."""
+    feeds = FeedFiles.read(store.spark, folder)
+    append_missing(feeds.broken(), table_path(store.path, "broken_feed_files"), ["file"])
+    return merge_records(store, feeds.records(name, keywords), declaration(store.spark, name, "rss", url), FILE_ORDER)
+
+
 def stored_from(store: Store, first_id: int | None) -> DataFrame:
     """The observations from this id on, none without one, with source name and sorted tags as text.
 
@@ -38,6 +54,15 @@ def stored_from(store: Store, first_id: int | None) -> DataFrame:
         .groupBy(F.col("observation_id").alias("id"))
         .agg(tag_text(F.sort_array(F.collect_list("tag"))).alias("tags"))
     )
-    labelled = store.sourced_observations().join(tags, "id", "left").where(F.col("id") >= F.lit(first_id))
+    added = store.sourced_observations().join(tags, "id", "left").where(F.col("id") >= F.lit(first_id))
     fields = ("external_id", "title", "url", "summary", "published_at", "collected_at", "raw_json")
-    return labelled.selectExpr("content_hash", "source AS source_name", *fields, "tags")
+    return added.selectExpr("content_hash", "source AS source_name", *fields, "tags")
+
+
+def labelled(store: Store) -> DataFrame:
+    """Every observation with its `source_name`, null if that source is gone, and its distinct `tags` as sorted text."""
+    names = tag_text(F.sort_array(F.collect_set("tag"))).alias("tags")
+    tags = store.named_links().groupBy(F.col("observation_id").alias("id")).agg(names)
+    observations, sources = store.observations, store.sources.selectExpr("id AS source_id", "name AS source_name")
+    joined = observations.join(sources, "source_id", "left").join(tags, "id", "left")
+    return joined.select("id", "source_id", "source_name", *observations.drop("id", "source_id").columns, "tags")

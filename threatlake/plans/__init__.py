@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 AREAS = (
     "collection",
     "ingestion",
+    "maintenance",
     "rules",
     "warehouse",
     "monitoring",

@@ -37,8 +37,13 @@ class TableSource:
 
     def start(self, spark: SparkSession, run_id: int = 0) -> DataFrame:
         """The `collector_runs` row by which this source declares itself."""
-        return spark.sql(
-            "SELECT CAST(:run AS bigint) AS run_id, :name AS source_name, :type AS source_type,"
-            " :url AS source_url, current_timestamp() AS started_at",
-            {"run": run_id, "name": self.name, "type": self.type, "url": self.url},
-        )
+        return declaration(spark, self.name, self.type, self.url, run_id)
+
+
+def declaration(spark: SparkSession, name: str, kind: str, url: str, run_id: int = 0) -> DataFrame:
+    """A `collector_runs` row for a source that starts now."""
+    return spark.sql(
+        "SELECT CAST(:run AS bigint) AS run_id, :name AS source_name, :kind AS source_type,"
+        " :url AS source_url, current_timestamp() AS started_at",
+        {"run": run_id, "name": name, "kind": kind, "url": url},
+    )

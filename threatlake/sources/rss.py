@@ -13,8 +13,9 @@ from threatlake.sources.collector import Collector, item
 from threatlake.vocabulary import KEYWORDS, NEWS_FEED
 
 _TEXT_FIELDS = ("title", "link", "guid", "description", "summary", "pubDate")
-_ITEM_SCHEMA = ", ".join(f"{name} array<string>" for name in (*_TEXT_FIELDS, "category"))
-_XML_OPTIONS = {"excludeAttribute": "true", "ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_broken"}
+ITEM_FIELDS = (*_TEXT_FIELDS, "category")
+ITEM_SCHEMA = ", ".join(f"{name} array<string>" for name in ITEM_FIELDS)
+XML_OPTIONS = {"excludeAttribute": "true", "ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_broken"}
 
 # What XML allows around the root element: a declaration, a document type, and as `_MISC` white space,
 # comments and processing instructions.
@@ -41,10 +42,15 @@ def is_feed(body: Column) -> Column:
 
 def parse_feed(body: Column, keywords: Sequence[str] = KEYWORDS) -> Column:
     """A feed's items; an empty array for a feed without any, and null for a broken one."""
-    entries = F.transform(_entries(body, _ITEM_SCHEMA), _stripped_fields)
+    entries = F.transform(_entries(body, ITEM_SCHEMA), _stripped_fields)
     return F.transform(entries, lambda entry: _as_item(entry, keywords))
 
 
+def parse_item(element: Column, keywords: Sequence[str] = KEYWORDS) -> Column:
+    """The item for one element that was read with `ITEM_SCHEMA`."""
+    return bind(_stripped_fields(element), lambda entry: _as_item(entry, keywords))
+
+
 def _entries(body: Column, item_schema: str) -> Column:
     """`from_xml` ignores the root's name and stops at its end, so the root is parsed inside a wrapper element."""
     opening = F.regexp_substr(body, F.lit(_PROLOG))
@@ -57,7 +63,7 @@ def _entries(body: Column, item_schema: str) -> Column:
         lists = F.transform(channels, lambda channel: F.coalesce(channel["item"], F.array()))
         return F.when(document["_broken"].isNull() & (F.size(document["rss"]) == 1), F.flatten(lists))
 
-    return bind(F.from_xml(F.concat(F.lit("<body>"), root, F.lit("</body>")), schema, _XML_OPTIONS), of_all_channels)
+    return bind(F.from_xml(F.concat(F.lit("<body>"), root, F.lit("</body>")), schema, XML_OPTIONS), of_all_channels)
 
 
 def _stripped_fields(entry: Column) -> Column:
