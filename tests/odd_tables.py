@@ -89,4 +89,6 @@ def fill(lake: Lake, seed: int) -> Lake:
         lake.tables[name] += generator.choices(lake.tables[name], k=20)
     for table in lake.tables.values():
         generator.shuffle(table)
+    for number, name in enumerate([*_WORDS, *_TAGS, "\xa0Supply chain "]):
+        lake.add("entity_names", entity_id=number, kind=pick(["malware", "actor", "product"]), name=name)
     return lake

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import JOBS, rows
+from tests.support import JOBS, read_rows, rows, sha256
 from threatlake.functions.text import report_text
 from threatlake.models import domain_verdicts, entities, mentions, severity, tagger
 from threatlake.models.terms import TermClassifier
@@ -97,18 +97,17 @@ def test_names_of_each_kind_that_no_list_has_are_recognized(spark, sample_dir):
         assert len(wanted & claimed) >= (0.95 if kind == "malware" else 0.9) * len(wanted), (kind, wanted - claimed)
 
 
-def test_known_names_are_found_in_any_case_and_typed_only_on_evidence(lake):
+def test_tags_are_found_in_any_case_and_proposed_only_on_evidence_of_their_kind(lake):
     for name in ("lazarus", "fancy bear", "emotet", "njrat", "bear"):
         lake.tag(name)
     lake.observation("news", title="New Emotet Wave Hits Banks", summary="It is attributed to Lazarus.")
     lake.observation("news", summary="A campaign linked to Fancy Bear dropped emotet and njRAT")
     lake.add("report_bodies", observation_id=lake.observation("news"), body="<b>FANCY\nBEAR</b>'s \"Emotet-based\" kit")
-    assert rows(lake.run("threat_entity_extraction"), "observation_id", "tag", "kind") == [
+    assert rows(lake.run("threat_entity_extraction"), "observation_id", "name", "kind") == [
         (1, "emotet", "malware"),
         (1, "lazarus", "actor"),
         (2, "emotet", "malware"),
         (2, "fancy bear", "actor"),
-        (2, "njrat", "unknown"),
         (3, "emotet", "malware"),
         (3, "fancy bear", "actor"),
     ]
@@ -136,19 +135,61 @@ def test_entities_of_each_kind_are_proposed(lake):
     lake.tag("Quillfang")
     for number, summary in enumerate(reports):
         lake.observation("news", ["zorblat"][number:], title="New Wave Hits Help Desks", summary=summary)
-    assert rows(lake.run("threat_entity_extraction").drop("confidence")) == [
-        (1, "acmo gatekeeper", "product", False, False),
-        (1, "zorblat", "malware", True, True),
-        (2, "quillfang", "malware", True, False),
-        (2, "velvet heron group", "actor", False, False),
-        (3, "nimbusrat", "malware", False, False),
-        (4, "acmo gatekeeper", "product", False, False),
-        (4, "apt99", "actor", False, False),
-        (4, "bexley mail", "product", False, False),
-        (4, "frostmoth", "malware", False, False),
+    assert rows(lake.run("threat_entity_extraction").drop("known")) == [
+        (1, "acmo gatekeeper", "product", True),
+        (1, "zorblat", "malware", False),
+        (2, "quillfang", "malware", True),
+        (2, "velvet heron group", "actor", True),
+        (3, "nimbusrat", "malware", True),
+        (4, "acmo gatekeeper", "product", True),
+        (4, "apt99", "actor", True),
+        (4, "bexley mail", "product", True),
+        (4, "frostmoth", "malware", True),
     ]
 
 
+def test_listed_names_occur_where_no_letter_or_digit_adjoins_them(lake):
+    # All names are made up for the test.
+    for number, name in enumerate(["Red  Owl\xa0", "owl", "OWL", "Zed++", ".zed", " "]):
+        lake.add("entity_names", entity_id=number, kind=("actor", "malware", "product")[number % 3], name=name)
+    lake.observation("news", ["Owl "], title="RED\nOWL's zed++", summary="a .zed")
+    lake.observation("news", title="owls, owl2, éowl, zed++x and a.zed are red", summary="owl_")
+    assert rows(lake.run("threat_entity_extraction", withhold=False)) == [
+        (1, ".zed", "malware", True, True),
+        (1, "owl", "malware", True, False),
+        (1, "red owl", "actor", True, True),
+        (1, "zed++", "actor", True, True),
+        (2, "owl", "malware", True, True),
+    ]
+
+
+def test_every_known_name_is_found_and_most_withheld_ones_are_discovered(spark, sample_dir, tmp_path):
+    def normal(text: str | None) -> str:
+        return " ".join((text or "").lower().split())
+
+    listed = sorted(read_rows(sample_dir, "entity_names"), key=lambda row: -row["entity_id"])
+    kinds = {normal(row["name"]): row["kind"] for row in listed}
+    articles = {row["observation_id"]: row["body"] for row in read_rows(sample_dir, "report_bodies")}
+    longest, known, withheld = max(map(len, kinds)), set(), set()
+    for row in read_rows(sample_dir, "observations"):
+        for text in map(normal, (row["title"], row["summary"], articles.get(row["id"]))):
+            gaps = [-1, *(place for place, character in enumerate(text) if not character.isalnum()), len(text)]
+            for number, gap in enumerate(gaps):
+                ends = itertools.takewhile(lambda end: end <= gap + 1 + longest, gaps[number + 1 : number + longest])
+                for name in kinds.keys() & {text[gap + 1 : end] for end in ends}:
+                    (withheld if sha256(name) < "4" else known).add((row["id"], name, kinds[name]))
+
+    found = JOBS["threat_entity_extraction"](spark, sample_dir, str(tmp_path)).collect()
+    assert sorted(row[:3] for row in found if row.known) == sorted(known)
+    reported = {row.kind: row for row in spark.read.parquet(f"{tmp_path}/quality.parquet").collect()}
+    for kind in ("malware", "actor", "product"):
+        true = {pair for pair in withheld if pair[2] == kind}
+        discovered = {row[:3] for row in found if row.kind == kind and not row.known}
+        recall, precision = (len(true & discovered) / len(pairs) for pairs in (true, discovered))
+        assert recall >= 0.7 and precision >= 0.5, reported
+        assert (reported[kind].recall, reported[kind].precision) == (recall, precision)
+
+
 @pytest.mark.parametrize(
     ("job", "source", "answer"),
     [("severity_classifier", "nvd_cve", "predicted"), ("learned_tagger", "news", "score")],

@@ -6,7 +6,7 @@ taken to be of the same kind. Learning runs on distinct names and phrases, so it
 of mentions. Finally all the names are looked for everywhere, in any case and in headlines too.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlake.models import mentions
@@ -41,22 +41,51 @@ _KIND_BY_HINT = r"""
 """
 
 
-def propose_tags(store: Store, bodies: DataFrame, listed: DataFrame) -> DataFrame:
-    """`(observation_id, tag, kind, confidence, known, linked)` for each entity in an observation or its article.
+def is_withheld(name: Column | str = "name") -> Column:
+    """Whether a name in normal form is in the quarter of the list that is kept back to measure the recognition."""
+    return F.sha2(name, 256) < "4"
 
-    `known` says that the tags or the `listed` names have it, and `linked` that the observation already carries it.
+
+def listed_names(listed: DataFrame) -> DataFrame:
+    """`(name, kind)`: the analysts' names in normal form, each with the kind of its first entry."""
+    named = listed.groupBy(mentions.normal_form("name").alias("name"))
+    return named.agg(F.min_by("kind", "entity_id").alias("kind")).where("name != ''")
+
+
+def propose_tags(store: Store, bodies: DataFrame, known: DataFrame, withheld: DataFrame) -> DataFrame:
+    """`(observation_id, name, kind, known, proposed)` for each entity in an observation or its article.
+
+    These are the `known` names `(name, kind)`, and all others whose kind the texts give away. Tags help to find those,
+    unless they are among the `withheld` names. A name is `proposed` if the observation has no such tag yet.
     """
-    texts, names = as_table(mentions.sentences(store.observations, bodies)), as_table(dictionary(store.tags, listed))
+    tags = store.tags.select(mentions.normal_form("name").alias("name")).join(withheld, "name", "left_anti")
+    texts, names = as_table(mentions.sentences(store.observations, bodies)), as_table(dictionary(tags, known))
     found = mentions.of_capitalized_names(texts).unionByName(mentions.of_listed_names(texts, names))
-    entities = as_table(recognize(found, names))
-    linked = store.named_links().select("observation_id", mentions.spelling(mentions.tokens("tag")).alias("tag"))
+    typed = recognize(found, names).where(F.col("kind") != UNKNOWN).selectExpr("tag AS name", "kind", "false AS known")
+    entities = as_table(typed.join(known, "name", "left_anti").union(known.selectExpr("name", "kind", "true")))
+    linked = store.named_links().select("observation_id", mentions.normal_form("tag").alias("name")).distinct()
     return (
-        mentions.of_listed_names(texts, entities)
-        .select("observation_id", "tag")
-        .distinct()
-        .join(entities, "tag")
-        .join(linked.distinct().withColumn("linked", F.lit(True)), ["observation_id", "tag"], "left")
-        .fillna(False, ["linked"])
+        mentions.occurrences(mentions.whole_texts(store.observations, bodies), entities)
+        .join(entities, "name")
+        .join(linked.withColumn("linked", F.lit(True)), ["observation_id", "name"], "left")
+        .selectExpr("observation_id", "name", "kind", "known", "linked IS NULL AS proposed")
+    )
+
+
+def quality(proposals: DataFrame, texts: DataFrame, withheld: DataFrame) -> DataFrame:
+    """Per kind, the pairs of an observation and a withheld name, the discovered pairs, and how well they agree.
+
+    The list is incomplete, so some discovered names that count against the `precision` are right all the same.
+    """
+    key = ["observation_id", "name", "kind"]
+    true = mentions.occurrences(texts, withheld).join(withheld, "name").withColumn("withheld", F.lit(True))
+    discovered = proposals.where("NOT known").select(*key, F.lit(True).alias("discovered"))
+    counts = [F.count(side).alias(side) for side in ("withheld", "discovered")]
+    return (
+        true.join(discovered, key, "full")
+        .groupBy("kind")
+        .agg(*counts, F.expr("count_if(withheld AND discovered) AS both"))
+        .withColumns({"recall": F.try_divide("both", "withheld"), "precision": F.try_divide("both", "discovered")})
     )
 
 

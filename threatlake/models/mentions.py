@@ -1,11 +1,15 @@
 """Finding names in report texts: those on a list, in any case, and whatever is written like a name."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatlake.functions.expressions import with_computed
 from threatlake.functions.text import report_text
+from threatlake.operators.sieve import sieve
 from threatlake.operators.skew import splittable
+from threatlake.scratch import as_table
 from threatlake.sources.tables import spread
 
 # Words that end the name of a group of attackers.
@@ -15,6 +19,8 @@ CONTEXT_TOKENS = 4
 # A word, or a host or path as one token; a word with the hyphen that joins it on; or a mark that is no quotation mark.
 _WORD = r"[\p{L}\p{N}]++(?:(?:[./_]|\[\.\])[\p{L}\p{N}]++)*+\+*+"
 _TOKEN = rf"""(?:(?<=[\p{{L}}\p{{N}}])-)?{_WORD}|[^\p{{IsWhite_Space}}"“”„«»`*]"""
+# A run of letters and digits, or any other character.
+_RUN = r"[\p{L}\p{N}]++|[^\p{L}\p{N}]"
 _SENTENCE_END = r"(?<=[.!?])\p{IsWhite_Space}++|\n\s*\n"
 _MARKUP = r"</?[A-Za-z][^<>]*+>"
 
@@ -28,13 +34,23 @@ def spelling(name: Column) -> Column:
     return F.replace(F.lower(F.array_join(name, " ")), F.lit(" -"), F.lit("-"))
 
 
+def normal_form(text: Column | str) -> Column:
+    """In lower case and stripped, with one space for each run of white space."""
+    return F.trim(F.regexp_replace(F.lower(text), r"\p{IsWhite_Space}++", " "))
+
+
+def whole_texts(observations: DataFrame, bodies: DataFrame) -> DataFrame:
+    """`(observation_id, text)`: each observation's title, its summary and its article."""
+    own = spread(observations).select("id", F.explode(F.array("title", "summary")))
+    return own.union(_articles(observations, bodies)).toDF("observation_id", "text")
+
+
 def sentences(observations: DataFrame, bodies: DataFrame) -> DataFrame:
     """`(observation_id, sentence, tokens)` of the observations' own texts and of their articles."""
     own = spread(observations).select("id", F.lit(0).alias("part"), report_text(separator="\n\n").alias("text"))
-    articles = spread(bodies).selectExpr("observation_id AS id", "1", "body").join(observations, "id", "left_semi")
     cut = F.split(F.regexp_replace("text", _MARKUP, " "), _SENTENCE_END)
     return (
-        own.union(articles)
+        own.union(_articles(observations, bodies).selectExpr("id", "1", "body"))
         .select("id", "part", F.posexplode(cut))
         .select("id", F.expr("2 * pos + part"), tokens("col"))
         .toDF("observation_id", "sentence", "tokens")
@@ -43,20 +59,37 @@ def sentences(observations: DataFrame, bodies: DataFrame) -> DataFrame:
 
 def of_listed_names(texts: DataFrame, names: DataFrame) -> DataFrame:
     """The mentions in `sentences` of the spellings in the column `tag`, except those inside a longer one."""
-    names = names.select("tag").distinct()
-    lengths = names.agg(F.collect_set(F.size(tokens("tag")))).first()[0]
-    stretches = (
-        texts.where("size(tokens) > 0")
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("tokens"))))
-        .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
-        .where("start + length <= size(tokens) + 1")
-    )
+    names = as_table(names.select("tag").distinct())
+    stretches = _stretches(texts, names.select("tag", F.size(tokens("tag")).alias("length")), spelling)
     in_order = Window.partitionBy("observation_id", "sentence").orderBy("start", F.desc("end"))
     covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     matches = _as_mentions(stretches).join(splittable(names), "tag").withColumn("covered_to", covered_to)
     return matches.where("end > ifnull(covered_to, 0)").drop("covered_to")
 
 
+def occurrences(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """`(observation_id, name)` for each `name` in `normal_form` that one of an observation's `whole_texts` holds.
+
+    No letter or digit may adjoin it. A name inside a longer one counts too.
+    """
+
+    def spelled(run: Column) -> Column:
+        return F.array_join(run, "")
+
+    def adjoins(place: Column) -> Column:
+        return F.get("tokens", place - 1).rlike(r"\A[\p{L}\p{N}]").eqNullSafe(True)
+
+    cut = texts.select("observation_id", F.regexp_extract_all(normal_form("text"), F.lit(_RUN), 0).alias("tokens"))
+    sized = names.select(F.col("name").alias("tag"), F.regexp_count("name", F.lit(_RUN)).alias("length"))
+    return (
+        _stretches(cut, sized, spelled)
+        .where(~adjoins(F.col("start") - 1) & ~adjoins(F.col("start") + F.col("length")))
+        .select("observation_id", spelled(F.slice("tokens", "start", "length")).alias("name"))
+        .distinct()
+        .join(splittable(names.select("name")), "name")
+    )
+
+
 def of_capitalized_names(texts: DataFrame) -> DataFrame:
     """The runs of capitalized words in `sentences`. Headlines in title case, where that says nothing, are left out."""
 
@@ -81,6 +114,32 @@ def of_capitalized_names(texts: DataFrame) -> DataFrame:
     return _as_mentions(runs)
 
 
+def _articles(observations: DataFrame, bodies: DataFrame) -> DataFrame:
+    return spread(bodies).selectExpr("observation_id AS id", "body").join(observations, "id", "left_semi")
+
+
+def _stretches(texts: DataFrame, names: DataFrame, spelled: Callable[[Column], Column]) -> DataFrame:
+    """Each row once for every `start` and `length` at which its `tokens` may spell one of the names `(tag, length)`.
+
+    A stretch is formed only if its first word passes a sieve of the names' first words, and kept only if it passes
+    one of the whole names, so little besides the true mentions ever reaches a join.
+    """
+
+    def first_word(text: Column) -> Column:
+        return F.regexp_extract(text, _RUN, 0)
+
+    may_begin, may_be = sieve(names.select(first_word(F.col("tag")).alias("word"))), sieve(names.select("tag"))
+    lengths = names.agg(F.collect_set("length")).first()[0]
+    return (
+        texts.select("*", F.posexplode("tokens").alias("before", "token"))
+        .where((F.col("token") != " ") & may_begin(first_word(F.lower("token"))))
+        .withColumn("start", F.col("before") + 1)
+        .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
+        .where("before + length <= size(tokens)")
+        .where(may_be(spelled(F.slice("tokens", "start", "length"))))
+    )
+
+
 def _as_mentions(stretches: DataFrame) -> DataFrame:
     """`(observation_id, sentence, start, end, tag, lead, trail)`, the last two being the tokens around the name."""
     start, end = F.col("start"), F.col("start") + F.col("length")

@@ -7,9 +7,9 @@ Those that fit a classifier need an unused `work_dir`. They save the model under
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatlake.models import domain_verdicts, entities, evaluation, severity, tagger, themes
+from threatlake.models import domain_verdicts, entities, evaluation, mentions, severity, tagger, themes
 from threatlake.schemas import SIDE_TABLES
-from threatlake.scratch import checkpoint, work_folder
+from threatlake.scratch import as_table, checkpoint, work_folder
 from threatlake.sources.tables import read_or_empty, read_table, table_path
 from threatlake.store import Store
 
@@ -50,10 +50,21 @@ def report_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     return themes.discover(tagger.news_reports(Store(spark, data_dir)))
 
 
-def threat_entity_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag suggestions from the names in each observation's texts, typed as `malware`, `actor`, `product` or `unknown`.
+def threat_entity_extraction(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, withhold: bool = True
+) -> DataFrame:
+    """Tag suggestions from the names of malware, actors and products in each observation's texts.
 
-    The folder's `report_bodies` are read too, and its `entity_names` add to the known names, if it has these tables.
+    The folder's `report_bodies` are read too, and its `entity_names` are the known names, if it has these tables.
+    A quarter of those is withheld, and the table `quality` tells how well they were discovered. For routine use,
+    turn `withhold` off.
     """
+    store = Store(spark, data_dir)
     beside = {name: read_or_empty(spark, schema, table_path(data_dir, name)) for name, schema in SIDE_TABLES.items()}
-    return entities.propose_tags(Store(spark, data_dir), beside["report_bodies"], beside["entity_names"])
+    listed, bodies = as_table(entities.listed_names(beside["entity_names"])), beside["report_bodies"]
+    kept_back = entities.is_withheld() & F.lit(withhold)
+    proposals = as_table(entities.propose_tags(store, bodies, listed.where(~kept_back), listed.where(kept_back)))
+    if withhold:
+        quality = entities.quality(proposals, mentions.whole_texts(store.observations, bodies), listed.where(kept_back))
+        quality.write.parquet(table_path(work_folder(spark, work_dir, "entities"), "quality"))
+    return proposals

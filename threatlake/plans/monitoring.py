@@ -69,3 +69,8 @@ def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Retag old observations after the keyword list has changed. Returns the links added; none is removed."""
     return keywords.backfill(Store.working_copy(spark, data_dir, work_dir))
+
+
+def listed_name_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tags that every observation would get if all the analysts' `entity_names` were keywords."""
+    return keywords.listed_name_tags(Store(spark, data_dir), read_table(spark, data_dir, "entity_names"))

@@ -1,6 +1,6 @@
 """The exact results of `plans.monitoring` in DuckDB SQL."""
 
-from threatlake.plans.shared_sql import LINKED, MATCHED_KEYWORDS, NOT_KEYWORDS, SOURCED, day
+from threatlake.plans.shared_sql import LINKED, MATCHED_KEYWORDS, NOT_KEYWORDS, SOURCED, day, strip
 
 _DAY = day("collected_at")
 _KEYWORD_DAYS = f"""{LINKED}, uses AS (
@@ -83,3 +83,9 @@ WITH {LINKED}
 SELECT id AS observation_id, unnest({MATCHED_KEYWORDS}) AS tag FROM observations
 EXCEPT SELECT * FROM linked
 """
+
+LISTED_NAME_TAGS = f"""
+WITH names AS (SELECT DISTINCT lower({strip("name")}) AS tag FROM entity_names)
+SELECT id AS observation_id, tag
+FROM observations JOIN names ON tag != '' AND contains(lower(concat(title, ' ', summary)), tag)
+"""
