@@ -72,7 +72,8 @@ def test_extensions_on_any_side_in_any_order_give_every_phrase_with_its_count(se
 
 
 @pytest.mark.parametrize(("shard_bytes", "filter_bytes"), [(300, 2**20), (2**20, 8)])
-def test_counts_are_whole_however_small_the_shards_or_crowded_the_filter(spark, shard_bytes, filter_bytes):
+def test_counts_are_whole_however_small_the_shards_or_crowded_the_filter(spark, monkeypatch, shard_bytes, filter_bytes):
+    monkeypatch.setattr("threatlake.llm.hashed_counts.HASHES_PER_RANGE", 2000)
     index = PhraseIndex.of(documents(spark, noise(1), TEXTS), shard_bytes=shard_bytes)
     counts = plain_counts(noise(1)).items()
     expected = sorted((lang, " ".join(words), len(words), count) for (lang, words), count in counts if count >= 4)

@@ -1,69 +1,63 @@
-"""Counting hashes in cells, to learn cheaply which of very many items can be frequent.
+"""Summing the counts of very many 64-bit hashes over shards, at about six bytes of shuffle for each.
 
-Items that share a cell add up, so a frequent item always lies in a frequent cell, and there are enough cells that
-few others do (Park, Chen and Yu, "An effective hash-based algorithm for mining association rules", 1995). A count
-travels as four bytes. The cells are dealt to as many tasks as the data needs, each with an array of counters.
+A row for every hash would cost several times that. A shard sorts its hashes and sends each range of them as one
+row of differences, whose high bytes are mostly zero and vanish when Spark compresses the shuffle.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from threatlake.llm.batches import cut_bytes, flat_bytes, mixed
-from threatlake.session import shuffle_partitions
+from threatlake.llm.batches import cut_bytes, flat_bytes
 
-PACKED = "task int, counts binary"
+HASHES_PER_RANGE = 3_000_000
 
-_CELL_BITS, _COUNT_BITS = 24, 8
-# A larger count travels as this one, and any cell that reaches it is taken to be frequent.
-_MAX_COUNT = 2**_COUNT_BITS - 1
-# The share of the threshold that a cell gets on average.
-_LOAD = 0.1
+_ARRAYS = {"low": np.uint32, "middle": np.uint16, "high": np.uint16, "counts": np.uint32}
+PACKED = ", ".join(["range bigint, shard bigint", *(f"{name} binary" for name in _ARRAYS)])
 
 
 @dataclass(frozen=True)
-class Cells:
-    tasks: int
-    threshold: int
+class HashRanges:
+    """Equal ranges of all hashes. A shard reports a hash once, so even the commonest item cannot crowd its range."""
+
+    count: int
 
     @classmethod
-    def sized_for(cls, spark: SparkSession, occurrences: int, min_count: int) -> "Cells":
-        threshold = min(min_count, _MAX_COUNT)
-        needed = math.ceil(occurrences / (_LOAD * threshold * 2**_CELL_BITS))
-        return cls(max(needed, shuffle_partitions(spark)), threshold)
-
-    def keys(self, hashes: np.ndarray) -> np.ndarray:
-        """The cells of these hashes as `frequent` names them."""
-        return mixed(self._numbers(hashes))
-
-    def pack(self, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        """Rows of `PACKED`, one for each task that these hashes go to."""
-        entries = self._numbers(hashes) << _COUNT_BITS | np.minimum(counts, _MAX_COUNT).astype(np.uint64)
-        entries.sort()
-        tasks = (entries >> 32).astype(np.int32)
-        firsts = np.flatnonzero(np.diff(tasks, prepend=-1))
-        cut = cut_bytes(entries.astype(np.uint32), 4 * np.append(firsts, len(entries)), pa.large_binary())
-        return pa.record_batch({"task": tasks[firsts], "counts": cut.cast(pa.binary())})
-
-    def frequent(self, packed: DataFrame) -> DataFrame:
-        """The `key` of each cell whose counts reach the threshold."""
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # Floats stop growing where integers would wrap around.
-            totals, task = np.zeros(2**_CELL_BITS, np.float32), None
-            for batch in filter(len, batches):
-                entries, task = flat_bytes(batch["counts"])[0].view(np.uint32), batch["task"][0].as_py()
-                for part in np.array_split(entries, len(entries) // 2**20 + 1):
-                    np.add.at(totals, part >> _COUNT_BITS, (part & _MAX_COUNT).astype(np.float32))
-            if task is not None:
-                numbers = np.flatnonzero(totals >= self.threshold) + (task << _CELL_BITS)
-                yield pa.record_batch({"key": mixed(numbers.view(np.uint64)).view(np.int64)})
-
-        return packed.repartitionById(self.tasks, "task").mapInArrow(add_up, "key bigint")
-
-    def _numbers(self, hashes: np.ndarray) -> np.ndarray:
-        return hashes % (self.tasks << _CELL_BITS)
+    def sized_for(cls, most_hashes: int) -> "HashRanges":
+        return cls(max(math.ceil(most_hashes / HASHES_PER_RANGE), 1))
+
+    def pack(self, shard: int, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """Rows of `PACKED`, one for each range that has any of these hashes."""
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        ranges = ((hashes >> 32) * self.count >> 32).view(np.int64)
+        firsts = np.flatnonzero(np.diff(ranges, prepend=-1))
+        steps = np.diff(hashes, prepend=hashes[:1])
+        steps[firsts] = hashes[firsts]
+        columns, bounds = {"range": ranges[firsts], "shard": np.full(len(firsts), shard)}, np.append(firsts, len(order))
+        for (name, kind), values in zip(_ARRAYS.items(), (steps, steps >> 32, steps >> 48, counts[order])):
+            columns[name] = cut_bytes(values.astype(kind), bounds * kind().nbytes, pa.large_binary()).cast(pa.binary())
+        return pa.record_batch(columns)
+
+
+def frequent_hashes(packed: DataFrame, min_count: int) -> DataFrame:
+    """`(hash, count, shard)` for each hash whose counts add up to `min_count`, with one of the shards that have it."""
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        low, middle, high, counts = (flat_bytes(rows[n].combine_chunks())[0].view(k) for n, k in _ARRAYS.items())
+        bounds = flat_bytes(rows["high"].combine_chunks())[1] // high.itemsize
+        hashes = np.cumsum(high.astype(np.uint64) << 48 | middle.astype(np.uint64) << 32 | low)
+        hashes -= np.repeat(np.append(np.uint64(0), hashes[bounds[1:-1] - 1]), np.diff(bounds))
+
+        order = np.argsort(hashes)
+        hashes = hashes[order].view(np.int64)
+        firsts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+        totals = np.add.reduceat(counts[order], firsts, dtype=np.int64)
+        chosen = firsts[totals >= min_count]
+        shards = rows["shard"].take(np.searchsorted(bounds, order[chosen], "right") - 1)
+        return pa.table({"hash": hashes[chosen], "count": totals[totals >= min_count], "shard": shards})
+
+    return packed.groupBy("range").applyInArrow(add_up, "hash bigint, count bigint, shard bigint")

@@ -1,7 +1,8 @@
 """A corpus as a table of FM-indexes, one per shard, and the counts of phrases summed over them.
 
 Shards are cut from the input as it is read, so no text is shuffled. Each has word ids of its own, in which the same
-spelling in two languages is two words. Counts are summed by the phrases' spellings, and are therefore exact.
+spelling in two languages is two words. Across shards a phrase goes by a 64-bit hash of its words, so among
+n distinct phrases the chance that another adds to its count is n in 2^64.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,20 +19,20 @@ from pyspark.sql import functions as F
 from threatlake.llm.batches import bounded, cut_bytes, flat_bytes, mixed
 from threatlake.llm.bloom import MAX_BYTES, BloomFilter
 from threatlake.llm.fm_index import BREAK, Extensions, Index, Side
-from threatlake.llm.hashed_counts import PACKED, Cells
+from threatlake.llm.hashed_counts import PACKED, HashRanges, frequent_hashes
 from threatlake.scratch import as_table
 
 MAX_WORDS = 5
-SHARD_BYTES = 8 * 1024 * 1024
+SHARD_BYTES = 4 * 1024 * 1024
 NO_LANGUAGE = "und"
 
 # Punctuation and line breaks end a piece of text, which no phrase leaves. Spaces and tabs end only a word.
 _PIECE_ENDS, _WORD_ENDS = b".,;:!?\n\v\f\r", b" \t"
-_ARRAYS = {"word_langs": "i4", "word_hashes": "u8", "word_bounds": "i8", "letters": "u1", "left": "i4", "right": "i4"}
+_ARRAYS = {"word_langs": "i4", "word_lengths": "i4", "letters": "u1", "left": "i4", "right": "i4"}
 _SHARDS = ", ".join(["langs array<string>, lang_words array<bigint>", *(f"{name} binary" for name in _ARRAYS)])
-_COUNTS = "lang string, phrase string, count bigint"
+_SPELLED = "lang string, phrase string"
 # A row is a whole shard, so every row gets a row group of its own and is read alone.
-_ROW_BY_ROW = {"parquet.block.row.count.limit": "1", "parquet.enable.dictionary": "false"}
+_ROW_BY_ROW = {"parquet.block.row.count.limit": "1", "parquet.enable.dictionary": "false", "compression": "zstd"}
 _ROWS_PER_BATCH = 65_536
 
 
@@ -55,7 +56,8 @@ class PhraseIndex:
             return (shard.as_row() for shard in shards if len(shard.spellings))
 
         texts = docs.select(F.ifnull(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), "text")
-        return cls(as_table(texts.mapInArrow(build, _SHARDS), _ROW_BY_ROW), max_words)
+        numbered = texts.mapInArrow(build, _SHARDS).withColumn("number", F.xxhash64(F.monotonically_increasing_id()))
+        return cls(as_table(numbered, _ROW_BY_ROW), max_words)
 
     def word_totals(self) -> DataFrame:
         """`(lang, n)`: the number of all words in each language."""
@@ -65,27 +67,30 @@ class PhraseIndex:
     def frequent_phrases(self, min_count: int, filter_bytes: int = MAX_BYTES) -> DataFrame:
         """`(lang, phrase, words, count)` for all phrases, single words too, that occur at least `min_count` times.
 
-        A shard cannot tell by itself what is frequent, and nearly all its phrases are rare. So it first reports them
-        only as hashes. A Bloom filter of the frequent ones, of at most `filter_bytes`, tells it which to spell out.
+        Every shard reports all its phrases, but only as hashes. One shard then spells out each frequent one, which it
+        learns from a Bloom filter of at most `filter_bytes`; a join drops whatever else passes that.
         """
-        spark, depth = self.shards.sparkSession, self.max_words - 1
+        depth = self.max_words - 1
         words = self.shards.select(F.explode("lang_words").alias("n")).agg(F.sum("n")).first()[0] or 0
-        cells = Cells.sized_for(spark, words * self.max_words, min_count)
+        ranges = HashRanges.sized_for(words * self.max_words)
 
-        def hash_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard in _Shard.read(batches, depth):
-                yield from (cells.pack(hashes, found.counts) for found, hashes in shard.phrases())
+                by_length = ((hashes, found.counts.astype(np.uint32)) for found, hashes in shard.phrases())
+                yield ranges.pack(shard.number, *map(np.concatenate, zip(*by_length)))
 
-        keys = as_table(cells.frequent(self.shards.mapInArrow(hash_all, PACKED)))
-        frequent = spark.sparkContext.broadcast(BloomFilter.of(keys, filter_bytes))
+        frequent = as_table(frequent_hashes(self.shards.mapInArrow(report, PACKED), min_count))
+        keys = frequent.selectExpr("explode(array(hash, hash ^ shard))")
+        wanted = self.shards.sparkSession.sparkContext.broadcast(BloomFilter.of(keys, filter_bytes))
 
-        def spell_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard in _Shard.read(batches, depth):
-                for found, _ in shard.phrases(lambda hashes: frequent.value.may_hold(cells.keys(hashes))):
-                    yield from shard.spelled(found.words, found.counts)
+                for found, hashes in shard.phrases(wanted.value.may_hold):
+                    own = np.flatnonzero(wanted.value.may_hold((hashes := hashes.view(np.int64)) ^ shard.number))
+                    yield from shard.spelled(found.words[own], hash=hashes[own], shard=np.full(len(own), shard.number))
 
-        spelled = self.shards.mapInArrow(spell_frequent, _COUNTS).groupBy("lang", "phrase")
-        counted = spelled.agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+        spelled = self.shards.mapInArrow(spell, f"{_SPELLED}, hash bigint, shard bigint")
+        counted = spelled.join(frequent, ["hash", "shard"])
         return as_table(counted.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), "count"))
 
     def extensions(self, phrase: str) -> DataFrame:
@@ -100,10 +105,10 @@ class PhraseIndex:
                     found = shard.index.find(shard.ids(lang, words))
                     for side in Side:
                         longer = shard.index.extensions(found, side)
-                        for batch in shard.spelled(longer.added[:, None], longer.counts):
-                            yield batch.append_column("side", pa.repeat(side.name.lower(), len(batch)))
+                        sides = np.full(len(longer.counts), side.name.lower())
+                        yield from shard.spelled(longer.added[:, None], count=longer.counts, side=sides)
 
-        counts = self.shards.mapInArrow(extend, f"{_COUNTS}, side string")
+        counts = self.shards.mapInArrow(extend, f"{_SPELLED}, count bigint, side string")
         return counts.groupBy("lang", "side", F.col("phrase").alias("word")).agg(F.sum("count").alias("count"))
 
 
@@ -113,9 +118,9 @@ class _Shard:
 
     langs: pa.Array
     word_langs: np.ndarray
-    word_hashes: np.ndarray
     spellings: pa.Array
     index: Index
+    number: int | None = None
 
     @classmethod
     def of(cls, rows: pa.RecordBatch, depth: int) -> "_Shard":
@@ -126,25 +131,28 @@ class _Shard:
         text = np.insert(pairs.indices.to_numpy() + 1, np.append(np.flatnonzero(ends_piece) + 1, len(pairs)), BREAK)
 
         word_langs, spelled = np.divmod(pairs.dictionary.to_numpy(), 1 << 32)
-        hashes = _word_hashes(langs.dictionary, word_langs, words.dictionary, spelled)
-        spellings = words.dictionary.take(spelled)
-        return cls(langs.dictionary, word_langs.astype(np.int32), hashes, spellings, Index.of(text, depth))
+        return cls(langs.dictionary, word_langs, words.dictionary.take(spelled), Index.of(text, depth))
 
     def as_row(self) -> pa.RecordBatch:
         letters, bounds = flat_bytes(self.spellings)
         occurrences = np.bincount(self.index.transforms[Side.LEFT])[1:]
         totals = np.bincount(self.word_langs, occurrences, len(self.langs)).astype(np.int64)
-        arrays = (self.word_langs, self.word_hashes, bounds, letters, *self.index.transforms)
+        arrays = zip(_ARRAYS.items(), (self.word_langs, np.diff(bounds), letters, *self.index.transforms))
         lists = {"langs": [self.langs.to_pylist()], "lang_words": [totals]}
-        return pa.record_batch(lists | {name: [values.tobytes()] for name, values in zip(_ARRAYS, arrays)})
+        return pa.record_batch(lists | {name: [values.astype(kind).tobytes()] for (name, kind), values in arrays})
 
     @classmethod
     def read(cls, batches: Iterator[pa.RecordBatch], depth: int) -> Iterator["_Shard"]:
         for row in (row for batch in batches for row in batch.to_struct_array()):
             arrays = (np.frombuffer(row[name].as_buffer(), kind) for name, kind in _ARRAYS.items())
-            langs, hashes, bounds, letters, *transforms = arrays
-            spellings = cut_bytes(letters, bounds.copy(), pa.large_string())
-            yield cls(row["langs"].values, langs, hashes, spellings, Index(tuple(transforms), depth))
+            langs, lengths, letters, *transforms = arrays
+            spellings = cut_bytes(letters, np.append(0, np.cumsum(lengths)), pa.large_string())
+            yield cls(row["langs"].values, langs, spellings, Index(tuple(transforms), depth), row["number"].as_py())
+
+    @cached_property
+    def word_hashes(self) -> np.ndarray:
+        """A hash of each word with its language, which is the same in every shard."""
+        return mixed(_hashes(self.langs))[self.word_langs] + _hashes(self.spellings)
 
     def ids(self, lang: pa.Scalar, words: pa.Array) -> list[int]:
         """The ids of these words in one language; `BREAK`, which is in no phrase, for those that the shard lacks."""
@@ -167,13 +175,14 @@ class _Shard:
             if length < self.index.depth:
                 shorter = self.index.located(found)
 
-    def spelled(self, words: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Rows of word ids as rows of `_COUNTS`."""
+    def spelled(self, words: np.ndarray, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Rows of word ids as rows of `_SPELLED`, with further columns."""
         for start in range(0, len(words), _ROWS_PER_BATCH):
             places = words[start : start + _ROWS_PER_BATCH].T - 1
             phrases = pc.binary_join_element_wise(*map(self._short_spellings.take, places), " ")
             langs = self.langs.take(self.word_langs[places[0]])
-            yield pa.record_batch({"lang": langs, "phrase": phrases, "count": counts[start : start + _ROWS_PER_BATCH]})
+            further = {name: values[start : start + _ROWS_PER_BATCH] for name, values in columns.items()}
+            yield pa.record_batch({"lang": langs, "phrase": phrases, **further})
 
     @cached_property
     def _short_spellings(self) -> pa.Array:
@@ -210,10 +219,6 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, np.repeat(np.arange(len(texts)), np.diff(first_words)), begins_piece[1:-1]
 
 
-def _word_hashes(langs: pa.Array, lang_places: np.ndarray, words: pa.Array, word_places: np.ndarray) -> np.ndarray:
-    """A hash that is the same in every shard, for pairs of a language and a word that are given by their places."""
-    of_langs, of_words = (
-        np.fromiter(map(xxhash.xxh3_64_intdigest, texts.cast(pa.large_binary()).to_numpy(False)), np.uint64, len(texts))
-        for texts in (langs, words)
-    )
-    return mixed(of_langs)[lang_places] + of_words[word_places]
+def _hashes(texts: pa.Array) -> np.ndarray:
+    encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(texts))
