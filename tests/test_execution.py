@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests import bodies
-from tests.metering import ONLY_DIMENSIONS_ARE_SMALL, work_of
+from tests.metering import NOTHING_IS_SMALL, ONLY_DIMENSIONS_ARE_SMALL, work_of
 from tests.support import JOBS, configured, rows
 from threatlake import files, scratch
 from threatlake.__main__ import main
+from threatlake.models import mentions
 from threatlake.sources.tables import read_table, spread
 from threatlake.sources.watchlist import read_watchlist, under_watched_domains
 from threatlake.store import Store
@@ -64,6 +65,20 @@ def test_copies_of_responses_are_dropped_without_sorting_their_bodies(spark, sam
     assert "Sort" not in plan_of(JOBS[name](spark, sample_dir))
 
 
+def test_parsed_items_are_not_shuffled_to_drop_the_copies(spark, sample_dir):
+    with configured(spark, NOTHING_IS_SMALL):
+        shuffled = work_of(spark, lambda: JOBS["cve_records"](spark, sample_dir).collect()).columns_shuffled
+    assert "payload_id" in shuffled and "items" not in shuffled
+
+
+def test_of_all_stretches_of_text_little_more_than_the_names_is_shuffled(spark):
+    words = "repeat(id || ' red owls and ', 20)"
+    texts = spark.range(1000).selectExpr("id AS observation_id", f"{words} || if(id < 10, 'Red Owl', '') AS text")
+    found = mentions.occurrences(texts, spark.sql("SELECT explode(array('red owl', 'owl', 'red fox kit')) AS name"))
+    with configured(spark, NOTHING_IS_SMALL):
+        assert 20 <= work_of(spark, found.collect).rows_shuffled < 100
+
+
 def test_repeats_are_dropped_before_the_shuffle(spark, sample_dir, plan_of):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(JOBS["unseen_records"](spark, sample_dir)))
 

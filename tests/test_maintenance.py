@@ -65,7 +65,7 @@ def test_compaction_leaves_a_file_per_day_and_every_reader_the_same_rows(spark,
     compacted = live_files(fragmented)
     assert [len(compacted[name]) for name in ("observation_tags", layout.KEYS)] == [1, 1]
     compaction.compact(fragmented)
-    assert live_files(fragmented) == compacted and len(fragmented.files("observations", live=False)) == 3
+    assert live_files(fragmented) == compacted and len(fragmented.files("observations", live=False)) == 2
 
 
 def test_a_compaction_that_stops_or_loses_a_row_changes_nothing(spark, fragmented, monkeypatch):

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_WORDS = 65_536
+# They cost next to nothing, and make a sieve of few values all but exact.
+_SPARE_WORDS = 1021
 
 
 def sieve(values: DataFrame) -> Callable[[Column], Column]:
@@ -15,7 +17,7 @@ def sieve(values: DataFrame) -> Callable[[Column], Column]:
     It is a Bloom filter of at most `MAX_WORDS` 64-bit words, which travels with the plan. A table of far more values
     than that lets more others pass, so the join that follows has more to do but stays exact.
     """
-    size = min(values.count() // 2 + 1, MAX_WORDS)
+    size = min(values.count() // 2 + _SPARE_WORDS, MAX_WORDS)
 
     def word(value: Column) -> Column:
         return F.pmod(F.xxhash64(value), size).cast("int")

@@ -61,8 +61,8 @@ class Store:
         return self._read(name, self._places(name, self._log()), extras)
 
     def files(self, name: str, live: bool = True) -> list[DataFile]:
-        """The files that make up a table, or else those that a rewrite replaced or did not finish."""
-        places = self._places(name, self._log())
+        """The files that make up a table, or else those under `path` that a rewrite replaced or did not finish."""
+        places = [place for place in self._places(name, self._log()) if live or place.root == self.path]
         return [f for place in places for f in describe(self.spark, [place.path]) if place.is_live(f.uri) == live]
 
     def append(self, name: str, rows: DataFrame) -> None:

@@ -19,8 +19,8 @@ from threatlake.store.tables import Store
 def table_sql(store: Store, name: str) -> str:
     """What `Store.table` reads, for a store whose `create_tables` has run.
 
-    Folders that do not exist yet are named in a glob beside one that does. The log of rewrites is joined by file
-    name, and stands first so that it is listed before the data.
+    Folders that do not exist yet are named in a glob beside one that does. The log of rewrites stands first, so that
+    it is listed before the data. It has a row per file, like Spark's own listing, and is broadcast.
     """
     spark, folders, columns = store.spark, layout.folders(name), ", ".join(STORE_TABLES[name].names)
     options = f"WITH (path = {sql_literal(_schema_folder(spark, name))}, recursiveFileLookup = true)"
@@ -34,9 +34,13 @@ def table_sql(store: Store, name: str) -> str:
     if store.base and files.exists(spark, f"{store.base}/{layout.LOG}"):
         logs.append(_log_sql(spark, store.base, None))
     return f"""
-        WITH logged AS (SELECT file, bool_and(live) AS live FROM ({" UNION ALL ".join(logs)}) GROUP BY file)
-        SELECT {columns} FROM ({" UNION ALL ".join(scans)}) LEFT JOIN logged USING (file)
-        WHERE coalesce(live, NOT startswith(file, rewrites))
+        WITH logged AS (SELECT file AS named, bool_and(live) AS live FROM ({" UNION ALL ".join(logs)}) GROUP BY file),
+             listed AS ({" UNION ALL ".join(scans)})
+        SELECT /*+ BROADCAST(logged) */ {columns} FROM listed ANTI JOIN logged ON file = named AND NOT live
+        WHERE NOT startswith(file, rewrites)
+        UNION ALL
+        SELECT /*+ BROADCAST(logged) */ {columns} FROM listed SEMI JOIN logged ON file = named AND live
+        WHERE startswith(file, rewrites)
     """
 
 
