@@ -17,6 +17,7 @@ from threatlake.sources.collector import Collector
 from threatlake.sources.tables import read_or_empty, table_path
 from threatlake.store import Store
 from threatlake.store.derived import append_missing
+from threatlake.store.lease import sole_writer
 from threatlake.store.writer import appending
 
 RUN = ["run_id", "source_name"]
@@ -90,9 +91,10 @@ def ingest(store: Store, delivery: Delivery) -> DataFrame:
 
     The counts also go into the store's `run_stats` table, which keeps those of a run's first ingest.
     """
-    with appending(store, identified(delivery.records), delivery.order, delivery.runs) as added:
+    records = identified(delivery.records)
+    with sole_writer(store) as held, appending(held, records, delivery.order, delivery.runs) as added:
         stats = checkpoint(_statistics(delivery.runs, added))
-        append_missing(stats, table_path(store.path, "run_stats"), ["run_id", "source"])
+        append_missing(stats, table_path(store.path, "run_stats"), ["run_id", "source"], held.lease)
     return stats
 
 

@@ -1,6 +1,7 @@
 """Idempotent writes to the plain Parquet tables that jobs keep beside the store. Nothing is ever overwritten."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,6 +14,7 @@ from threatlake.operators.history import SMALL_PAGES, sifted
 from threatlake.operators.skew import first_per_key
 from threatlake.session import run_together
 from threatlake.sources.tables import read_or_empty, table_path
+from threatlake.store.lease import Lease, staged
 
 
 def write_tables(results: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -23,14 +25,16 @@ def write_tables(results: Mapping[str, DataFrame], folder: str) -> dict[str, Dat
     return {name: spark.read.schema(rows.schema).parquet(paths[name]) for name, rows in results.items()}
 
 
-def append_missing(rows: DataFrame, path: str, key: Sequence[str]) -> None:
+def append_missing(rows: DataFrame, path: str, key: Sequence[str], lease: Lease | None = None) -> None:
     """Append the rows whose key the table lacks, so that a replayed or half-written batch doubles nothing.
 
-    Each file is sorted by the key, so that later batches read little of it.
+    Each file is sorted by the key, so that later batches read little of it. With a `lease` the append is fenced.
     """
     present = sifted(read_or_empty(rows.sparkSession, rows.select(*key).schema, path), rows, key)
     missing = rows.join(present, list(key), "left_anti").select(*rows.columns)
-    missing.sortWithinPartitions(*key).write.mode("append").options(**SMALL_PAGES).parquet(path)
+    folder, _, name = path.rpartition("/")
+    with staged(rows.sparkSession, folder, lease) if lease else nullcontext(folder) as target:
+        missing.sortWithinPartitions(*key).write.mode("append").options(**SMALL_PAGES).parquet(f"{target}/{name}")
 
 
 @dataclass(frozen=True)

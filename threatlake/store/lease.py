@@ -12,7 +12,7 @@ import logging
 import threading
 import time
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import replace
 from typing import TYPE_CHECKING
 
@@ -94,7 +94,7 @@ def claimed(spark: SparkSession, path: str, role: str) -> Iterator[Lease]:
 @contextmanager
 def sole_writer(store: "Store") -> Iterator["Store"]:
     """Hold the store for this block, or raise `StoreBusy`. Appends to the store that it yields are fenced."""
-    with claimed(store.spark, store.path, "writer") as lease:
+    with nullcontext(store.lease) if store.lease else claimed(store.spark, store.path, "writer") as lease:
         yield replace(store, lease=lease)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from threatlake import files
 from threatlake.functions.tagging import level_number
-from threatlake.operators.history import fits_a_broadcast, looked_up, sifted
+from threatlake.operators.history import fits_a_broadcast, looked_up, matching, sifted
 from threatlake.operators.skew import first_per_key
 from threatlake.schemas import STORE_TABLES
 from threatlake.scratch import work_folder
@@ -161,10 +161,12 @@ class Store:
         return self.observations.join(sources, "source_id")
 
     def observations_of(self, source: str | Column, *extras: str) -> DataFrame:
-        """The observations of the source with this name, or of the sources that meet this condition."""
+        """The observations of the source with this name, or of the sources that meet this condition.
+
+        In a large store the sources' ids go to Parquet, which skips the pages of all others.
+        """
         wanted = F.col("name") == source if isinstance(source, str) else source
-        sources = self.sources.where(wanted).selectExpr("id AS source_id")
-        return self.table("observations", *extras).join(sources, "source_id", "left_semi")
+        return matching(self.table("observations", *extras), "source_id", self.sources.where(wanted).select("id"))
 
     def named_links(self, names: Sequence[str] | None = None) -> DataFrame:
         """`(observation_id, tag)` for the links to existing tags, or only to the tags with these names."""
