@@ -16,6 +16,11 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even if the aggregate after it then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parquet keeps no statistics for Spark's default type of timestamp, so no filter on a time could skip anything.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One ingest generates more classes than Spark keeps by default, and isolated sessions would not share them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
