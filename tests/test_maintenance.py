@@ -15,6 +15,7 @@ from threatlake.store import Store, compaction, dump, layout
 from threatlake.store.checksums import RowsDiffer
 from threatlake.store.retraction import FALSE_POSITIVE, retract
 from threatlake.store.rewrite import Rewrite
+from threatlake.streaming.ingest import PayloadIngest
 from threatlake.warehouse import star
 from threatlake.warehouse.facts import FactTables
 
@@ -61,6 +62,7 @@ def test_compaction_leaves_a_file_per_day_and_every_reader_the_same_rows(spark,
     ]
     assert tables(fragmented) == {name: rows(spark.table(name)) for name in STORE_TABLES} == before
     assert rows(under_way) == before["observations"] and rows(fragmented.keys(), "id") == [(1,), (2,), (10,), (11,)]
+    assert PayloadIngest(fragmented, spark.range(0)).result().count() == 2
 
     compacted = live_files(fragmented)
     assert [len(compacted[name]) for name in ("observation_tags", layout.KEYS)] == [1, 1]

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from threatlake.ingest import runs
@@ -34,6 +35,9 @@ class PayloadIngest(StreamJob):
             runs.ingest(self.store, runs.payload_delivery(payloads, self.watchlist, collectors=self.collectors))
 
     def result(self) -> DataFrame:
-        """The observations that the store holds beyond its base."""
+        """The observations that the store holds beyond its base, also after a rewrite has copied the base's in."""
         own = Store(self.spark, self.store.path).observations
+        if self.store.base:
+            highest = Store(self.spark, self.store.base).keys().agg(F.max("id")).scalar()
+            own = own.where(highest.isNull() | (F.col("id") > highest))
         return stored_from(self.store, own.selectExpr("min(id)").first()[0]).drop("raw_json")
