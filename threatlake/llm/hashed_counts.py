@@ -12,11 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from threatlake.llm.batches import cut_bytes, flat_bytes
+from threatlake.session import shuffle_partitions
 
 HASHES_PER_RANGE = 3_000_000
 
 _ARRAYS = {"low": np.uint32, "middle": np.uint16, "high": np.uint16, "counts": np.uint32}
-PACKED = ", ".join(["range bigint, shard bigint", *(f"{name} binary" for name in _ARRAYS)])
+PACKED = ", ".join(["range int, shard bigint", *(f"{name} binary" for name in _ARRAYS)])
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class HashRanges:
         """Rows of `PACKED`, one for each range that has any of these hashes."""
         order = np.argsort(hashes)
         hashes = hashes[order]
-        ranges = ((hashes >> 32) * self.count >> 32).view(np.int64)
+        ranges = ((hashes >> 32) * self.count >> 32).astype(np.int32)
         firsts = np.flatnonzero(np.diff(ranges, prepend=-1))
         steps = np.diff(hashes, prepend=hashes[:1])
         steps[firsts] = hashes[firsts]
@@ -60,4 +61,5 @@ def frequent_hashes(packed: DataFrame, min_count: int) -> DataFrame:
         shards = rows["shard"].take(np.searchsorted(bounds, order[chosen], "right") - 1)
         return pa.table({"hash": hashes[chosen], "count": totals[totals >= min_count], "shard": shards})
 
-    return packed.groupBy("range").applyInArrow(add_up, "hash bigint, count bigint, shard bigint")
+    evenly = packed.repartitionById(shuffle_partitions(packed.sparkSession), "range")
+    return evenly.groupBy("range").applyInArrow(add_up, "hash bigint, count bigint, shard bigint")
