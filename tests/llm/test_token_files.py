@@ -1,5 +1,7 @@
 """The token files against the tokenizer library, as Spark and as a training process read them back."""
 
+import os
+import pickle
 import zlib
 from itertools import accumulate
 
@@ -59,6 +61,24 @@ def test_a_trainer_gets_any_sequence_and_its_mask_without_a_copy(spark, tmp_path
         dataset[len(dataset)]
 
 
+def test_segments_part_the_documents_of_a_sequence(spark, tmp_path):
+    written(documents(spark, [(n, prose(n % 13, n) if n % 5 else None) for n in range(60)]), tmp_path)
+    dataset = TokenDataset(str(tmp_path))
+    for number, (ids, mask) in enumerate(dataset):
+        ended = accumulate((token == recipe.END_ID for token in ids.to_pylist()), initial=1)
+        assert dataset.segments(number).tolist() == [n * real for n, real in zip(ended, mask.to_pylist())]
+
+
+def test_a_dataset_of_many_files_keeps_few_open_and_can_be_sent_to_a_worker(spark, tmp_path):
+    count = 2 * token_files.OPEN_FILES
+    docs = documents(spark, [(n, "") for n in range(count)])
+    token_files.write(docs, recipe.PACKING_TOKENIZER, recipe.END_ID, str(tmp_path), Layout(1, 1, 1))
+    dataset, already_open = TokenDataset(str(tmp_path)), len(os.listdir("/dev/fd"))
+    assert [ids.to_pylist() for ids, _ in dataset] == [[recipe.END_ID]] * count
+    assert len(os.listdir("/dev/fd")) <= already_open + token_files.OPEN_FILES + 5
+    assert pickle.loads(pickle.dumps(dataset))[-1] == dataset[-1]
+
+
 def test_any_arrow_reader_finds_a_document_where_it_is_said_to_begin(spark, tmp_path, encode):
     texts = {n: prose(20, n) for n in range(30)}
     written(documents(spark, texts.items()), tmp_path)

@@ -19,7 +19,7 @@ import uuid
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import lru_cache
 from itertools import groupby
 from pathlib import Path
 from urllib.parse import quote
@@ -42,6 +42,7 @@ from threatlake.scratch import as_table
 SEQUENCES_PER_BATCH = 256
 FILE_TOKENS = 64 * 1024 * 1024
 TEXT_BYTES_PER_TASK = 32 * 1024 * 1024
+OPEN_FILES = 256
 
 _WRITTEN = "task int, number int, file string, n_documents bigint, n_tokens bigint, n_sequences bigint"
 _MANIFEST = "file string, n_documents bigint, n_tokens bigint, n_sequences bigint, first_token bigint"
@@ -133,35 +134,46 @@ class TokenDataset(Sequence):
     """The sequences of a folder on a mounted file system, for a training process. It needs no Spark session.
 
     `dataset[n]` is the ids and the mask of a sequence, as Arrow arrays that are views of the mapped file.
-    `ids.to_numpy()` copies nothing either.
+    `ids.to_numpy()` copies nothing either. A process keeps only the `OPEN_FILES` that it used last open, however many
+    the folder has. The dataset itself holds none, so it can be pickled for the workers of a data loader.
     """
 
     def __init__(self, folder: str):
         listed = pq.read_table(Path(folder, "manifest")).sort_by("first_token")
-        self._files = [_MappedFile(Path(folder, name)) for name in listed["file"].to_pylist()]
+        self._files = [str(Path(folder, name).absolute()) for name in listed["file"].to_pylist()]
         self._firsts = [0, *np.cumsum(listed["n_sequences"].to_numpy()).tolist()]
 
     def __len__(self) -> int:
         return self._firsts[-1]
 
     def __getitem__(self, sequence: int) -> tuple[pa.Array, pa.BooleanArray]:
-        sequence = range(len(self))[sequence]
-        file = bisect_right(self._firsts, sequence) - 1
-        return self._files[file].sequence(sequence - self._firsts[file])
+        columns, row = self._place(sequence)
+        return columns["input_ids"][row].values, columns["attention_mask"][row].values
 
+    def segments(self, sequence: int) -> np.ndarray:
+        """For each id of a sequence, which of its documents it belongs to, from 1, and 0 for padding.
 
-@dataclass
-class _MappedFile:
-    path: Path
+        A trainer keeps documents apart by letting an id attend only to those of the same number.
+        """
+        columns, row = self._place(sequence)
+        mask = columns["attention_mask"][row].values.to_numpy(zero_copy_only=False)
+        begins = np.zeros(len(mask), np.int32)
+        begins[0] = begins[columns["documents"][row].values.field("offset").to_numpy()] = 1
+        return np.cumsum(begins, dtype=np.int32) * mask
 
-    @cached_property
-    def _reader(self) -> pa.RecordBatchFileReader:
-        return pa.ipc.open_file(pa.memory_map(str(self.path)))
+    def _place(self, sequence: int) -> tuple[pa.RecordBatch, int]:
+        sequence = range(len(self))[sequence]
+        file = bisect_right(self._firsts, sequence) - 1
+        reader, sequences_per_batch = _mapped(self._files[file])
+        batch, row = divmod(sequence - self._firsts[file], sequences_per_batch)
+        return reader.get_batch(batch), row
 
-    def sequence(self, number: int) -> tuple[pa.Array, pa.BooleanArray]:
-        batch, row = divmod(number, len(self._reader.get_batch(0)))
-        columns = self._reader.get_batch(batch)
-        return columns["input_ids"][row].values, columns["attention_mask"][row].values
+
+@lru_cache(maxsize=OPEN_FILES)
+def _mapped(path: str) -> tuple[pa.RecordBatchFileReader, int]:
+    """A file and the length of its batches. Names are never used twice, so what is remembered cannot be stale."""
+    reader = pa.ipc.open_file(pa.memory_map(path))
+    return reader, len(reader.get_batch(0))
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
