@@ -108,3 +108,11 @@ def test_the_job_equals_plain_lloyd(spark, sample_dir):
         by_label[row["label"]] += error
     expected = [(r["vec_id"], code.hex(), e, by_label[r["label"]], digest) for r, code, e in zip(table, codes, errors)]
     assert rows(queries.compressed_vectors(spark, sample_dir)) == expected
+
+
+def test_only_codes_that_fit_the_codebooks_are_decoded(spark):
+    codebooks = vector_codes.Codebooks(np.arange(12).reshape(2, 3, 2), scale=2)
+    codes = [b"\x02\x00", None, b"", b"\x00\x01\x02", b"\x00\x03", b"\x00\x01"]
+    coded = spark.createDataFrame(list(enumerate(codes)), "n int, code binary").coalesce(1)
+    decoded = [vector for _, vector in rows(coded.select("n", codebooks.decode()))]
+    assert decoded == [[2.25, 2.75, 3.25, 3.75], None, None, None, None, [0.25, 0.75, 4.25, 4.75]]

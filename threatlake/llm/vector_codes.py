@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlake.llm import dual_tree
-from threatlake.llm.batches import cut_bytes
+from threatlake.llm.batches import cut_bytes, flat_bytes
 from threatlake.llm.tables import spare_name
 from threatlake.llm.vectors import as_matrix, is_finite
 from threatlake.operators.skew import salted_join
@@ -53,14 +53,21 @@ class Codebooks:
         return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
 
     def decode(self, code: Column | str = "code") -> Column:
-        """The vector that a code stands for, null for a null. Each integer is read as the middle of its step."""
+        """The vector that a code stands for. Each integer is read as the middle of its step.
 
-        def vector(code: bytes | None) -> np.ndarray | None:
-            return None if code is None else (self.chosen(np.frombuffer(code, np.uint8)).ravel() + 0.5) / self.scale
+        It is null for a null, and for a code of other codebooks that has another length or names an unknown entry.
+        """
+        parts, entries, _ = self.entries.shape
 
         @F.arrow_udf("array<double>")
         def reconstruct(codes: pa.Array) -> pa.Array:
-            return pa.array([*map(vector, codes.to_pylist())], pa.list_(pa.float64()))
+            data, bounds = flat_bytes(codes)
+            known = np.diff(bounds) == parts
+            numbers = data[bounds[:-1][known, None] + np.arange(parts)]
+            known[np.flatnonzero(known)] = in_range = (numbers < entries).all(axis=1)
+            components = (self.chosen(numbers[in_range]).ravel() + 0.5) / self.scale
+            offsets = pa.array(np.append(0, np.cumsum(known)) * self.dimension, pa.int32())
+            return pa.ListArray.from_arrays(offsets, components, mask=pa.array(~known))
 
         return reconstruct(code)
 
