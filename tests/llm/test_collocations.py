@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import documents, prose
 from tests.support import read_rows, rows
-from threatlake.llm import collocations, queries
+from threatlake.llm import collocations, hashed_counts, queries
 from threatlake.llm.bloom import BloomFilter
 from threatlake.llm.fm_index import BREAK, Index, Side
 from threatlake.llm.phrase_index import PhraseIndex
@@ -81,6 +81,23 @@ def test_counts_are_whole_however_small_the_shards_or_crowded_the_filter(spark,
     assert (index.shards.count() > 30) == (shard_bytes == 300)
 
 
+@pytest.mark.parametrize("max_words", [3, 7])
+def test_a_long_phrase_is_reported_only_if_its_short_parts_are_frequent(spark, monkeypatch, max_words):
+    generator, reported = random.Random(4), []
+    fillers = (" ".join(map(str, generator.choices(range(300), k=60))) for _ in range(100))
+    texts = [("en", f"{filler} all rights of this page are reserved {n}") for n, filler in enumerate(fillers)]
+
+    def counting(packed, min_count):
+        reported.append(packed.selectExpr("sum(length(high)) div 2").first()[0])
+        return hashed_counts.frequent_hashes(packed, min_count)
+
+    monkeypatch.setattr("threatlake.llm.phrase_index.frequent_hashes", counting)
+    index, counts = PhraseIndex.of(documents(spark, texts, TEXTS), max_words), plain_counts(texts, max_words)
+    expected = sorted((" ".join(words), count) for (_, words), count in counts.items() if count >= 5)
+    assert rows(index.frequent_phrases(5), "phrase", "count") == expected
+    assert len(reported) == 1 + (max_words > 3) and sum(reported[1:]) < reported[0] / 50
+
+
 def test_the_index_tells_the_words_on_both_sides_of_a_phrase(spark):
     index, expected = PhraseIndex.of(documents(spark, noise(2), TEXTS), shard_bytes=2000), []
     for (lang, words), count in plain_counts(noise(2), 3).items():

@@ -8,11 +8,13 @@ n distinct phrases the chance that another adds to its count is n in 2^64.
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from threatlake.llm.hashed_counts import PACKED, HashRanges, frequent_hashes
 from threatlake.scratch import as_table
 
 MAX_WORDS = 5
+SHORT_WORDS = 3
 SHARD_BYTES = 4 * 1024 * 1024
 NO_LANGUAGE = "und"
 
@@ -67,21 +70,21 @@ class PhraseIndex:
     def frequent_phrases(self, min_count: int, filter_bytes: int = MAX_BYTES) -> DataFrame:
         """`(lang, phrase, words, count)` for all phrases, single words too, that occur at least `min_count` times.
 
-        Every shard reports all its phrases, but only as hashes. One shard then spells out each frequent one, which it
-        learns from a Bloom filter of at most `filter_bytes`; a join drops whatever else passes that.
+        Every shard reports all its phrases of up to `SHORT_WORDS` words, but only as hashes. No phrase is more frequent
+        than a part of it, so a second pass reports just the longer phrases whose short parts all proved frequent. One
+        shard then spells out each frequent phrase. Shards learn what is frequent from Bloom filters of at most
+        `filter_bytes`; the counts and a join drop whatever else passes those.
         """
         depth = self.max_words - 1
-        words = self.shards.select(F.explode("lang_words").alias("n")).agg(F.sum("n")).first()[0] or 0
-        ranges = HashRanges.sized_for(words * self.max_words)
 
-        def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard in _Shard.read(batches, depth):
-                by_length = ((hashes, found.counts.astype(np.uint32)) for found, hashes in shard.phrases())
-                yield ranges.pack(shard.number, *map(np.concatenate, zip(*by_length)))
+        def shared(keys: DataFrame) -> Broadcast:
+            return self.shards.sparkSession.sparkContext.broadcast(BloomFilter.of(keys, filter_bytes))
 
-        frequent = as_table(frequent_hashes(self.shards.mapInArrow(report, PACKED), min_count))
-        keys = frequent.selectExpr("explode(array(hash, hash ^ shard))")
-        wanted = self.shards.sparkSession.sparkContext.broadcast(BloomFilter.of(keys, filter_bytes))
+        frequent = self._frequent_hashes(1, min(SHORT_WORDS, self.max_words), min_count)
+        if self.max_words > SHORT_WORDS:
+            parts = shared(frequent.select("hash"))
+            frequent = frequent.union(self._frequent_hashes(SHORT_WORDS + 1, self.max_words, min_count, parts))
+        wanted = shared(frequent.selectExpr("explode(array(hash, hash ^ shard))"))
 
         def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard in _Shard.read(batches, depth):
@@ -111,6 +114,24 @@ class PhraseIndex:
         counts = self.shards.mapInArrow(extend, f"{_SPELLED}, count bigint, side string")
         return counts.groupBy("lang", "side", F.col("phrase").alias("word")).agg(F.sum("count").alias("count"))
 
+    @cached_property
+    def _word_count(self) -> int:
+        return self.shards.select(F.explode("lang_words").alias("n")).agg(F.sum("n")).first()[0] or 0
+
+    def _frequent_hashes(self, fewest: int, most: int, min_count: int, parts: Broadcast | None = None) -> DataFrame:
+        """The `frequent_hashes` of the phrases of `fewest` to `most` words, given any filter of their short `parts`."""
+        depth, ranges = self.max_words - 1, HashRanges.sized_for(self._word_count * (most - fewest + 1))
+
+        def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in _Shard.read(batches, depth):
+                listed = shard.phrases(parts.value.may_hold, SHORT_WORDS) if parts else shard.phrases()
+                counted = ((keys, found.counts.astype(np.uint32)) for found, keys in islice(listed, fewest - 1, most))
+                hashes, counts = map(np.concatenate, zip(*counted))
+                if len(hashes):
+                    yield ranges.pack(shard.number, hashes, counts)
+
+        return as_table(frequent_hashes(self.shards.mapInArrow(report, PACKED), min_count))
+
 
 @dataclass(frozen=True)
 class _Shard:
@@ -160,17 +181,27 @@ class _Shard:
         places = pc.index_in(words, self.spellings.take(own)).to_pylist()
         return [BREAK if place is None else own[place] + 1 for place in places]
 
-    def phrases(self, wanted: Callable | None = None) -> Iterator[tuple[Extensions, np.ndarray]]:
+    def hashed(self, words: np.ndarray) -> np.ndarray:
+        """The hash of each row of word ids."""
+        return reduce(lambda so_far, ids: mixed(so_far + self.word_hashes[ids - 1]), words.T, np.uint64(0))
+
+    def phrases(
+        self, wanted: Callable | None = None, part_words: int | None = None
+    ) -> Iterator[tuple[Extensions, np.ndarray]]:
         """The phrases of each length in turn with their hashes, grown from the middle outwards.
 
-        If `wanted` is given, it picks among hashes, and any other phrase is neither listed nor extended.
+        If `wanted` is given, it picks among hashes, and any other phrase is neither listed nor extended. A phrase of
+        more than `part_words` words is picked by the only part of that length that its parent lacks.
         """
         shorter = self.index.empty_phrase()
         for length in range(self.index.depth + 1):
             found = self.index.extensions(shorter, Side(length % 2))
-            hashes = reduce(lambda so_far, ids: mixed(so_far + self.word_hashes[ids - 1]), found.words.T, np.uint64(0))
+            judged = hashes = self.hashed(found.words)
+            if part_words is not None and length >= part_words:
+                new_end = slice(part_words) if found.side is Side.LEFT else slice(-part_words, None)
+                judged = self.hashed(found.words[:, new_end])
             if wanted is not None:
-                found, hashes = found.where(chosen := wanted(hashes)), hashes[chosen]
+                found, hashes = found.where(chosen := wanted(judged)), hashes[chosen]
             yield found, hashes
             if length < self.index.depth:
                 shorter = self.index.located(found)
