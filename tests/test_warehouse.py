@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import bodies
-from tests.support import JOBS, at, rows
+from tests.metering import NOTHING_IS_SMALL
+from tests.support import JOBS, assert_same_rows, at, configured, connect, rows, statement_for
 from threatlake import files
+from threatlake.__main__ import main
 from threatlake.schemas import STORE_TABLES
 from threatlake.store import Store
 from threatlake.warehouse import star
@@ -53,6 +55,18 @@ def test_the_trend_report_delivers_each_trend_with_its_own_columns_and_order(spa
         assert (written.columns, written.collect()) == (direct.columns, direct.collect())
 
 
+@pytest.mark.parametrize("job", ["trend_report", "warehouse_trends"])
+def test_a_report_on_some_days_is_that_of_a_store_with_only_those(spark, stocked, tmp_path, monkeypatch, job):
+    stocked.observation("sans_isc", ["botnet"], collected_at=at(days=31))
+    monkeypatch.setattr("threatlake.__main__.build_session", lambda: spark)
+    with configured(spark, NOTHING_IS_SMALL):
+        main([job, stocked.write(), "--collected", "2026-02-01", "2026-03-03", "--output", f"{tmp_path}/report"])
+    stored = stocked.tables["observations"]
+    stored[:] = [row for row in stored if at() <= row["collected_at"] < at(days=31)]
+    expected = connect(stocked.write()).sql(statement_for(job)).fetchall()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/report").collect(), expected)
+
+
 def test_the_exploratory_report_delivers_its_detail_tables(spark, stocked, tmp_path):
     figures = {row[:2]: row[2] for row in stocked.run("exploratory_report", work_dir=str(tmp_path)).collect()}
     assert figures["corpus", "observations"] == 5

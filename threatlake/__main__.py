@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from threatlake.plans import imports, jobs, jobs_in
 from threatlake.session import build_session
@@ -20,16 +21,20 @@ def main(arguments: Sequence[str] | None = None, available: Mapping[str, Callabl
     parser.add_argument("job", choices=available, metavar="job")
     parser.add_argument("data_dir", help="the folder that holds the input tables")
     parser.add_argument("--work-dir", help="where a job that keeps tables, state or models puts them")
+    parser.add_argument(
+        "--collected", nargs=2, type=date.fromisoformat, metavar="DAY", help="the first and last UTC day of a report"
+    )
     parser.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
     options = parser.parse_args(arguments)
 
     job = available[options.job]
-    if options.work_dir and "work_dir" not in inspect.signature(job).parameters:
-        parser.error(f"{options.job} writes nothing and takes no --work-dir")
+    given = {name: value for name in ("work_dir", "collected") if (value := getattr(options, name))}
+    for name in given.keys() - inspect.signature(job).parameters:
+        parser.error(f"{options.job} takes no --{name.replace('_', '-')}")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("threatlake").setLevel(logging.INFO)
 
-    result = job(build_session(), options.data_dir, **({"work_dir": options.work_dir} if options.work_dir else {}))
+    result = job(build_session(), options.data_dir, **given)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -1,7 +1,10 @@
 """Jobs that publish the star schema and run the standing reports on the store."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from threatlake import files
 from threatlake.operators.ordered import cut_points
 from threatlake.scratch import work_folder
 from threatlake.store import Store
@@ -63,9 +66,28 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, work_dir: str | None =
     return facts.daily_totals().drop("tag_count_sum")
 
 
-def trend_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write the five trends as tables of their own; all their rows as one long table."""
-    return trends.trend_report(Store(spark, data_dir), work_folder(spark, work_dir, "trends"))
+def trend_report(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, collected: tuple[date, date] | None = None
+) -> DataFrame:
+    """Write the five trends as tables of their own; all their rows as one long table.
+
+    They cover the whole store, or what was `collected` from a first to a last UTC day.
+    """
+    return trends.trend_report(Trends.of(Store(spark, data_dir), collected), work_folder(spark, work_dir, "trends"))
+
+
+def warehouse_trends(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, collected: tuple[date, date] | None = None
+) -> DataFrame:
+    """Bring the physical facts in `work_dir` up to date and run the `trend_report` on them, as a daily job does.
+
+    Only what the store gained since the last run is joined. Each run's tables go to a new folder under `trends`.
+    """
+    store = Store.working_copy(spark, data_dir, work_dir)
+    facts = FactTables(spark, store.path)
+    facts.refresh(store)
+    folder = work_folder(spark, files.unique_path(f"{store.path}/trends", "report"), "trends")
+    return trends.trend_report(Trends.of_tables(store, facts, collected), folder)
 
 
 def volume_by_source_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -172,3 +172,5 @@ UNION ALL SELECT 'published', 'latest', floor(epoch(latest))::BIGINT FROM ({PUBL
 UNION ALL SELECT 'other_tags', tag, mentions FROM ({OTHER_TAG_FREQUENCY})
 UNION ALL SELECT 'runs', 'collection_times', count(*) FROM ({RUN_MATRIX})
 """
+
+WAREHOUSE_TRENDS = TREND_REPORT

@@ -29,6 +29,7 @@ LOG_LINE = "file string, in_base boolean, live boolean"
 
 # The UTC days of an observation. Files by day hold them, and for flat files they are worked out.
 DATES = {DAY: utc_day_sql("collected_at"), "published_date": utc_day_sql(instant_sql("published_at"))}
+DATED_OBSERVATIONS = StructType([*SCHEMAS["observations"], *(StructField(column, DateType()) for column in DATES)])
 
 _ORDER = {
     "observations": (DAY, "source_id", "published_date", "id"),
@@ -129,8 +130,7 @@ class Place:
     def read(self, extras: Sequence[str] = ()) -> DataFrame:
         """The rows of the live files with their declared columns, and any of `file` and the `DATES`."""
         schema, by_day = SCHEMAS[self.name], self.name == "observations" and not self.is_flat
-        dates = [StructField(column, DateType()) for column in DATES] if by_day else []
-        scan = self.spark.read.schema(StructType([*schema, *dates])).parquet(self.path)
+        scan = self.spark.read.schema(DATED_OBSERVATIONS if by_day else schema).parquet(self.path)
         may_have_dead = self.log.states or self.folder.startswith(REWRITES)
         if dead := [uri for uri in (uris_of(scan) if may_have_dead else ()) if not self.is_live(uri)]:
             scan = scan.where(~is_among(dead))

@@ -97,6 +97,11 @@ class Store:
     def observations(self) -> DataFrame:
         return self.table("observations")
 
+    @property
+    def dated_observations(self) -> DataFrame:
+        """The observations with `collected_date` and `published_date`."""
+        return self.table("observations", *layout.DATES)
+
     @property
     def links(self) -> DataFrame:
         return self.table("observation_tags")
@@ -142,7 +147,7 @@ class Store:
 
         `source` is a name, `collected` and `published` are the first and last UTC day, and `hashes` are identities.
         """
-        rows = self.table("observations", *layout.DATES)
+        rows = self.dated_observations
         for column, days in zip(layout.DATES, (collected, published)):
             if days is not None:
                 rows = rows.where(F.col(column).between(*days))

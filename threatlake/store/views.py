@@ -1,11 +1,13 @@
 """A store's tables as SQL text, which every query resolves anew and which so never goes stale."""
 
 import re
+from collections.abc import Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from threatlake import files
 from threatlake.functions.text import sql_literal
@@ -15,32 +17,50 @@ from threatlake.sources.data_files import FILE_PATH
 from threatlake.store import layout
 from threatlake.store.tables import Store
 
+_FOLDER_NAME = "substring_index(substring_index(file, '/', -2), '/', 1)"
+_STORED_DATES = {layout.DAY: f"try_cast(substring_index({_FOLDER_NAME}, '=', -1) AS DATE)"}
+
 
 def table_sql(store: Store, name: str) -> str:
-    """What `Store.table` reads, for a store whose `create_tables` has run.
+    """What `Store.table` reads, observations with their `DATES`, for a store whose `create_tables` has run.
 
     Folders that do not exist yet are named in a glob beside one that does. The log of rewrites stands first, so that
     it is listed before the data. It has a row per file, like Spark's own listing, and is broadcast.
     """
-    spark, folders, columns = store.spark, layout.folders(name), ", ".join(STORE_TABLES[name].names)
-    options = f"WITH (path = {sql_literal(_schema_folder(spark, name))}, recursiveFileLookup = true)"
+    spark, folders = store.spark, layout.folders(name)
+    schema = layout.DATED_OBSERVATIONS if name == "observations" else STORE_TABLES[name]
+    options = f"WITH (path = {sql_literal(_schema_folder(spark, schema))}, recursiveFileLookup = true)"
     scans = [
-        f"""SELECT {columns}, {FILE_PATH} AS file, {_prefix(spark, f"{root}/{layout.REWRITES}")} AS rewrites
-            FROM parquet.{_glob(root, folders)} {options}"""
+        f"SELECT *, {FILE_PATH} AS file, {_prefix(spark, root)} AS root FROM parquet.{_glob(root, folders)} {options}"
         for root in store.roots
         if any(files.exists(spark, f"{root}/{folder}") for folder in folders)
     ]
     logs = [_log_sql(spark, store.path, store.base)]
     if store.base and files.exists(spark, f"{store.base}/{layout.LOG}"):
         logs.append(_log_sql(spark, store.base, None))
+    replaced = [uri for uri, live in layout.RewriteLog.read(spark, store.path, store.base).states.items() if not live]
     return f"""
         WITH logged AS (SELECT file AS named, bool_and(live) AS live FROM ({" UNION ALL ".join(logs)}) GROUP BY file),
              listed AS ({" UNION ALL ".join(scans)})
-        SELECT /*+ BROADCAST(logged) */ {columns} FROM listed ANTI JOIN logged ON file = named AND NOT live
-        WHERE NOT startswith(file, rewrites)
-        UNION ALL
-        SELECT /*+ BROADCAST(logged) */ {columns} FROM listed SEMI JOIN logged ON file = named AND live
-        WHERE startswith(file, rewrites)
+        {" UNION ALL ".join(_live_rows_sql(name, folder, replaced) for folder in folders)}
+    """
+
+
+def _live_rows_sql(name: str, folder: str, replaced: Sequence[str]) -> str:
+    """The rows of one of a table's folders.
+
+    The day of a file by day is read from its path. Spark applies a filter on it to the listing, and opens no other.
+    Nor does it open the files that are `replaced` already, which never come back. The join drops those replaced later.
+    """
+    columns = list(STORE_TABLES[name].names)
+    if name == "observations":
+        dates = layout.DATES if folder == layout.flat_folder(name) else _STORED_DATES
+        columns += [f"{dates.get(column, column)} AS {column}" for column in layout.DATES]
+    join, state = ("SEMI", "live") if folder.startswith(layout.REWRITES) else ("ANTI", "NOT live")
+    gone = ", ".join(sql_literal(uri) for uri in replaced if f"/{folder}" in uri)
+    return f"""
+        SELECT /*+ BROADCAST(logged) */ {", ".join(columns)} FROM listed {join} JOIN logged ON file = named AND {state}
+        WHERE startswith(file, root || '{folder}') {gone and f"AND file NOT IN ({gone})"}
     """
 
 
@@ -62,12 +82,12 @@ def _glob(root: str, folders: list[str]) -> str:
     return "`{}/{{{}}}`".format(literal.replace("`", "``"), ",".join(folders))
 
 
-def _schema_folder(spark: SparkSession, name: str) -> str:
-    """A folder with nothing but a Parquet summary file of the table's declared schema.
+def _schema_folder(spark: SparkSession, schema: StructType) -> str:
+    """A folder with nothing but a Parquet summary file of this schema.
 
     SQL cannot state the schema of a path. But Spark takes it from such a file if there is one, and opens no other.
     """
-    folder, summary = files.unique_path(shared_folder(spark), f"{name}-schema"), pa.BufferOutputStream()
-    pq.write_metadata(to_arrow_schema(STORE_TABLES[name]), summary)
+    folder, summary = files.unique_path(shared_folder(spark), "schema"), pa.BufferOutputStream()
+    pq.write_metadata(to_arrow_schema(schema), summary)
     files.write(spark, f"{folder}/_common_metadata", summary.getvalue().to_pybytes())
     return folder

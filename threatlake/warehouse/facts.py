@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,8 +45,13 @@ class FactTables:
     spark: SparkSession
     path: str
 
-    def table(self, name: str) -> DataFrame:
-        return swaps.read(self.spark, self.path, name, _with_month(name))
+    def table(self, name: str, collected: tuple[date, date] | None = None) -> DataFrame:
+        """A fact, or its rows from the first to the last `collected` day, for which other months are not read."""
+        rows = swaps.read(self.spark, self.path, name, _with_month(name))
+        if collected is None:
+            return rows
+        months = F.col("collected_month").between(*(day.replace(day=1) for day in collected))
+        return rows.where(months & F.col("collected_date_key").between(*collected))
 
     def loaded_through(self) -> int | None:
         """The id up to which both tables are complete."""
@@ -102,7 +108,7 @@ class FactTables:
         if affected.isEmpty():
             return
         parts = {
-            "observations": matching(store.observations, "id", affected),
+            "observations": matching(store.dated_observations, "id", affected),
             "observation_tags": matching(store.links, "observation_id", affected),
         }
         true = {name: as_table(relation(store, name, **parts)) for name in _SCHEMAS}

@@ -2,21 +2,24 @@
 
 Each relation is defined once, in SQL, and serves both as a DataFrame and as a view for SQL users.
 No join carries a broadcast hint: Spark broadcasts a dimension after checking the size of its files.
+The date keys are the days by which the store is laid out, so a filter on one skips the files or pages of other days.
 """
 
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from threatlake.functions.times import instant_sql, utc_day_sql
+from threatlake.operators.history import sifted
 from threatlake.schemas import STORE_TABLES
 from threatlake.session import run_together
 from threatlake.store import Store
+from threatlake.store.layout import DAY
 from threatlake.store.views import table_sql
 from threatlake.vocabulary import CVE_TAG, SEVERITIES, VERDICTS
 
-_PUBLISHED_DAY = utc_day_sql(instant_sql("published_at"))
-_COLLECTED_DAY = utc_day_sql("collected_at")
+DATED_VIEW = "dated_observations"
 
 RELATIONS = {
     "dim_source": """
@@ -32,12 +35,12 @@ RELATIONS = {
         FROM {{tags}}
     """,
     # Both days of an observation come from one scan. An unreadable publish time leaves one all-null row.
-    "dim_date": f"""
+    "dim_date": """
         WITH days AS (
             SELECT DISTINCT explode(array(
-                {_COLLECTED_DAY}, if(published_at IS NULL, {_COLLECTED_DAY}, {_PUBLISHED_DAY})
+                collected_date, if(published_at IS NULL, collected_date, published_date)
             )) AS date_key
-            FROM {{observations}}
+            FROM {observations}
         )
         SELECT date_key, date_key AS full_date, year(date_key) AS year, month(date_key) AS month,
                day(date_key) AS day, dayofweek(date_key) - 1 AS day_of_week,
@@ -45,21 +48,17 @@ RELATIONS = {
         FROM days
     """,
     # The link counts are unique per id, so Spark drops the join from queries that do not use `tag_count`.
-    "fact_observations": f"""
-        WITH link_counts AS (SELECT observation_id AS id, count(*) AS links FROM {{observation_tags}} GROUP BY ALL)
+    "fact_observations": """
+        WITH link_counts AS (SELECT observation_id AS id, count(*) AS links FROM {observation_tags} GROUP BY ALL)
         SELECT id AS observation_key, source_id AS source_key,
-               {_PUBLISHED_DAY} AS published_date_key, {_COLLECTED_DAY} AS collected_date_key,
+               published_date AS published_date_key, collected_date AS collected_date_key,
                title, url, external_id, coalesce(links, 0) AS tag_count
-        FROM {{observations}} LEFT JOIN link_counts USING (id)
+        FROM {observations} LEFT JOIN link_counts USING (id)
     """,
-    "fact_observation_tags": f"""
-        WITH dated AS (
-            SELECT id AS observation_key, source_id AS source_key,
-                   {_PUBLISHED_DAY} AS published_date_key, {_COLLECTED_DAY} AS collected_date_key
-            FROM {{observations}}
-        )
-        SELECT observation_key, source_key, tag_id AS tag_key, published_date_key, collected_date_key
-        FROM dated JOIN {{observation_tags}} ON observation_id = observation_key
+    "fact_observation_tags": """
+        SELECT id AS observation_key, source_id AS source_key, tag_id AS tag_key,
+               published_date AS published_date_key, collected_date AS collected_date_key
+        FROM {observations} JOIN {observation_tags} ON observation_id = id
     """,
     "v_observations_tagged": """
         WITH tag_lists AS (
@@ -74,22 +73,38 @@ RELATIONS = {
 
 
 def relation(store: Store, name: str, **parts: DataFrame) -> DataFrame:
-    """One of the `RELATIONS` over the store as it is now, or over the given `parts` of its tables."""
+    """One of the `RELATIONS` over the store as it is now, or over the given `parts` of its tables.
+
+    A part of the observations is one of `Store.dated_observations`.
+    """
+
+    def whole(table: str) -> DataFrame:
+        return store.dated_observations if table == "observations" else store.table(table)
+
     sql = RELATIONS[name]
     used = [table for table in STORE_TABLES if f"{{{table}}}" in sql]
-    return store.spark.sql(sql, **{table: parts[table] if table in parts else store.table(table) for table in used})
+    return store.spark.sql(sql, **{table: parts[table] if table in parts else whole(table) for table in used})
+
+
+def collected_between(store: Store, first: date, last: date) -> dict[str, DataFrame]:
+    """The `parts` for a `relation` over these UTC days. Links have no day, so they are found by the days' ids."""
+    observations = store.dated_observations.where(F.col(DAY).between(first, last))
+    links = sifted(store.links, observations.selectExpr("id AS observation_id"), ["observation_id"])
+    return {"observations": observations, "observation_tags": links}
 
 
 def publish(store: Store) -> None:
-    """Register the store's four tables and the `RELATIONS` as temporary views under their own names.
+    """Register the store's four tables, `dated_observations` and the `RELATIONS` as temporary views by these names.
 
     Views defined by SQL text are resolved anew by every query, so they show whatever any session has appended,
     compacted or withdrawn since, without a refresh. That takes a folder to look into, so a missing table is made.
+    Publishing again after a compaction spares queries from opening the files that it replaced.
     """
     store.create_tables()
-    table_views = {table: table for table in STORE_TABLES}
-    _create_views(store.spark, {table: table_sql(store, table) for table in STORE_TABLES})
-    _create_views(store.spark, {name: sql.format(**table_views) for name, sql in RELATIONS.items()})
+    views = {table: table for table in STORE_TABLES} | {"observations": DATED_VIEW}
+    _create_views(store.spark, {view: table_sql(store, table) for table, view in views.items()})
+    undated = {"observations": f"SELECT {', '.join(STORE_TABLES['observations'].names)} FROM {DATED_VIEW}"}
+    _create_views(store.spark, undated | {name: sql.format(**views) for name, sql in RELATIONS.items()})
 
 
 def published_row_counts(spark: SparkSession) -> DataFrame:

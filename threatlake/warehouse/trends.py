@@ -1,6 +1,8 @@
 """The five standing trend queries over the star schema."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +14,8 @@ from threatlake.session import run_together
 from threatlake.store import Store
 from threatlake.store.derived import write_tables
 from threatlake.vocabulary import REPUTATION
-from threatlake.warehouse.star import relation
+from threatlake.warehouse.facts import FactTables
+from threatlake.warehouse.star import collected_between, relation
 
 
 @dataclass(frozen=True)
@@ -28,13 +31,26 @@ class Trends:
     tagging: DataFrame
 
     @classmethod
-    def of(cls, store: Store) -> "Trends":
-        """Trends straight over the store; each query reads only the columns that it needs."""
+    def of(cls, store: Store, collected: tuple[date, date] | None = None) -> "Trends":
+        """Trends straight over the store, or over what it `collected` from a first to a last UTC day.
+
+        Each query reads only the columns and the days that it needs.
+        """
+        parts = collected_between(store, *collected) if collected else {}
+        return cls._over(store, partial(relation, store, **parts))
+
+    @classmethod
+    def of_tables(cls, store: Store, facts: FactTables, collected: tuple[date, date] | None = None) -> "Trends":
+        """The same as of the last refresh of the physical facts, which spares joining links to observations."""
+        return cls._over(store, partial(facts.table, collected=collected))
+
+    @classmethod
+    def _over(cls, store: Store, fact: Callable[[str], DataFrame]) -> "Trends":
         return cls(
             relation(store, "dim_source"),
             relation(store, "dim_tag"),
-            relation(store, "fact_observations").selectExpr("*", "1 AS observations", "int(tag_count > 0) AS tagged"),
-            relation(store, "fact_observation_tags").selectExpr("*", "1 AS links"),
+            fact("fact_observations").selectExpr("*", "1 AS observations", "int(tag_count > 0) AS tagged"),
+            fact("fact_observation_tags").selectExpr("*", "1 AS links"),
         )
 
     def rolled_up(self) -> "Trends":
@@ -100,9 +116,9 @@ _LONG_FORM = {
 }
 
 
-def trend_report(store: Store, folder: str) -> DataFrame:
+def trend_report(trends: Trends, folder: str) -> DataFrame:
     """Write each of the five trends as its own table under `folder` and return them as one long table."""
-    trends = Trends.of(store).rolled_up()
+    trends = trends.rolled_up()
     written = write_tables({name: getattr(trends, name)() for name in _LONG_FORM}, folder)
     return reduce(
         DataFrame.union,
