@@ -16,6 +16,8 @@ from threatlake.schemas import STORE_TABLES
 from threatlake.sources.tables import read_table
 from threatlake.store import Store, layout, lease
 from threatlake.store.compaction import compact
+from threatlake.store.keys import audit_keys, repair_keys
+from threatlake.warehouse import star
 
 STORED = 120_000
 
@@ -80,6 +82,43 @@ def test_a_lookup_skips_the_data_that_cannot_match(spark, large, wanted, conditi
     assert found == rows(spark.range(STORED).where(condition))
 
 
+def test_a_filter_on_a_date_key_skips_other_days_in_the_star_and_in_its_published_views(spark, large, tmp_path):
+    copy, second = Store(spark, f"{tmp_path}/a copy", large.path), "collected_date_key = DATE'2026-02-02'"
+    star.publish(copy)
+    copy.append("observations", items(spark, STORED, STORED + 32_000))
+    expected, found = rows(spark.range(STORED + 32_000).where("id div 8 % 4 = 1")), []
+    for facts in (star.relation(copy, "fact_observations"), spark.table("fact_observations")):
+        work = work_of(spark, lambda: found.append(rows(facts.where(second), "observation_key")))
+        assert found.pop() == expected and work.rows_read < len(expected) + 200
+        too_early = facts.where("published_date_key < DATE'2020-01-01'").select("observation_key")
+        assert work_of(spark, too_early.collect).rows_read < 200
+
+
+def test_a_compaction_leaves_a_much_larger_run_of_keys_alone(spark, large, tmp_path):
+    copy, settled = Store(spark, f"{tmp_path}/copy", large.path), large.files(layout.KEYS)
+    for start in (STORED, STORED + 4):
+        copy.append("observations", items(spark, start, start + 4))
+    compact(copy, target_bytes=500_000)
+    assert set(settled) < set(copy.files(layout.KEYS)) and len(copy.files(layout.KEYS)) == len(settled) + 1
+    assert rows(audit_keys(copy).groupBy().sum()) == [(STORED + 8, 0, 0)]
+
+
+def test_keys_are_rebuilt_after_files_were_lost_and_restored_by_hand(spark, batch, tmp_path):
+    store = Store(spark, f"{tmp_path}/store")
+    store.append("observations", items(spark, 70_001, 70_002))
+    by_day = f"{store.path}/{layout.append_folder('observations')}"
+    [lost] = Path(by_day).glob("*/*.parquet")
+    lost.unlink()
+    restored = layout.conformed("observations", items(spark, 9, 10))
+    restored.write.mode("append").partitionBy(layout.DAY).parquet(by_day)
+
+    assert rows(repair_keys(store)) == [(date(2026, 2, 2), 1, 1, 0), (date(2026, 2, 3), 0, 0, 1)]
+    rebuilt = store.files(layout.KEYS)
+    assert rows(repair_keys(store)) == [(date(2026, 2, 2), 1, 0, 0)] and store.files(layout.KEYS) == rebuilt
+    assert rows(merge.merge_records(store, batch), "external_id") == [("70001",), ("new",)]
+    assert rows(store.observations.where("id <= 70001"), "id") == [(9,)]
+
+
 def test_after_the_first_ingest_a_small_batch_reads_a_small_share_of_the_stored_hashes(spark, large, batch, tmp_path):
     copy, results = Store(spark, f"{tmp_path}/copy", large.path), []
     merge.merge_records(copy, batch.limit(0))

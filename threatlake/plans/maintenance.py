@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from threatlake.schemas import STORE_TABLES
 from threatlake.scratch import work_folder
 from threatlake.store import Store, compaction, dump
+from threatlake.store.keys import repair_keys
 from threatlake.store.layout import DAY, WITHDRAWN
 from threatlake.store.retraction import FALSE_POSITIVE, retract
 from threatlake.warehouse import reconciliation
@@ -43,6 +44,11 @@ def store_reorganization(spark: SparkSession, data_dir: str, work_dir: str | Non
     return compaction.daily_report(store, before)
 
 
+def key_repair(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Check the keys by which ingests know an item, and rebuild them if wrong. Returns each day's items and faults."""
+    return repair_keys(Store.working_copy(spark, data_dir, work_dir))
+
+
 def store_export(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Dump the store's four tables as CSV into `work_dir`. Returns the rows of each that has any, as read back."""
     folder = work_folder(spark, work_dir, "dump")

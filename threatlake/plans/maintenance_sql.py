@@ -29,6 +29,13 @@ SELECT day AS collected_date, count(*) AS observations, min(id) AS first_id, max
 FROM counted GROUP BY day
 """
 
+# For a store of flat files, whose keys cannot be wrong.
+KEY_REPAIR = f"""
+SELECT {day("collected_at")} AS collected_date, count(DISTINCT (content_hash, id)) AS items,
+       0::BIGINT AS missing_keys, 0::BIGINT AS stale_keys
+FROM observations GROUP BY 1
+"""
+
 STORE_EXPORT = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name} HAVING row_count > 0" for name in STORE_TABLES
 )

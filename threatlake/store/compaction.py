@@ -2,7 +2,8 @@
 
 A compaction works on the files that it finds as it starts and takes no writer's claim, so ingests go on beside it.
 It picks only files that came since the last compaction, and the small files to merge them with, so a second one
-finds nothing to do. The exception is the narrow table of keys, which is sorted whole.
+finds nothing to do. The narrow table of keys is kept as a few sorted runs of very different sizes, so a key is
+rewritten a logarithmic number of times, and a lookup reads a page of each run.
 """
 
 import math
@@ -23,6 +24,7 @@ from threatlake.store.rewrite import Rewrite, is_by_day, rewriting
 from threatlake.store.tables import Store
 
 TARGET_BYTES = 128 * 1024 * 1024
+KEY_RUN_RATIO = 4
 
 _PURPOSE = "compaction"
 _UNPARTITIONED = ("observation_tags", "sources", "tags", WITHDRAWN)
@@ -88,12 +90,23 @@ def _merge_days(rewrite: Rewrite, target_bytes: int) -> None:
 
 
 def _sort_keys(rewrite: Rewrite, merged: Sequence[DataFile], target_bytes: int) -> None:
-    """Make all keys one sorted run, with those of the flat files among the `merged` observations."""
-    present, missing = rewrite.store.files(KEYS), rewrite.missing_keys(_uris(merged))
+    """Make the new keys one sorted run, with those of the flat files among the `merged` observations."""
+    chosen, missing = _runs_to_merge(rewrite.store.files(KEYS), target_bytes), rewrite.missing_keys(_uris(merged))
     if missing is not None:
-        _put_in_ranges(rewrite, KEYS, rewrite.take(KEYS, _uris(present)).union(missing), None)
-    elif present[1:] and any(map(_is_new, present)):
-        _put_in_ranges(rewrite, KEYS, rewrite.take(KEYS, _uris(present)), _file_count(present, target_bytes))
+        _put_in_ranges(rewrite, KEYS, rewrite.take(KEYS, _uris(chosen)).union(missing), None)
+    elif chosen[1:] and any(map(_is_new, chosen)):
+        _put_in_ranges(rewrite, KEYS, rewrite.take(KEYS, _uris(chosen)), _file_count(chosen, target_bytes))
+
+
+def _runs_to_merge(present: Sequence[DataFile], target_bytes: int) -> list[DataFile]:
+    """The new files of keys, and each earlier run that fits in one file or is not much larger than all before it."""
+    chosen, runs = [], defaultdict(list)
+    for file in present:
+        (chosen if _is_new(file) else runs[file.uri.rpartition("/")[0]]).append(file)
+    for run in sorted(runs.values(), key=_size):
+        if _size(run) <= max(KEY_RUN_RATIO * _size(chosen), target_bytes):
+            chosen += run
+    return chosen
 
 
 def _worth_merging(present: Sequence[DataFile], target_bytes: int, arriving: float = 0) -> list[DataFile]:
@@ -112,7 +125,11 @@ def _is_new(file: DataFile) -> bool:
 
 
 def _file_count(merged: Sequence[DataFile], target_bytes: int, arriving: float = 0) -> int:
-    return math.ceil((sum(file.size for file in merged) + arriving) / target_bytes)
+    return math.ceil((_size(merged) + arriving) / target_bytes)
+
+
+def _size(chosen: Sequence[DataFile]) -> int:
+    return sum(file.size for file in chosen)
 
 
 def _uris(chosen: Sequence[DataFile]) -> list[str]:
@@ -125,7 +142,7 @@ def _bytes_per_day(store: Store, flat: Sequence[DataFile]) -> dict[str, float]:
         return {}
     rows = store.table("observations", DAY, "file").where(is_among(_uris(flat), "file"))
     counts = dict(rows.groupBy(F.expr(_DAY_NAME)).count().collect())
-    size, total = sum(file.size for file in flat), sum(counts.values())
+    size, total = _size(flat), sum(counts.values())
     return {day: size * count / total for day, count in counts.items()}
 
 

@@ -156,10 +156,13 @@ def _append_with_ids(store: Store, table: str, rows: DataFrame) -> None:
 
 
 def _fresh_id(store: Store, table: str) -> Column:
-    """Ascending ids above every id that is in the table, was withdrawn from it or is still referred to.
+    return note_highest_id(store, table) + 1 + F.monotonically_increasing_id()
 
-    The highest id found is noted, and the next search looks only above it. Parquet statistics then skip all
-    but the rows added since, whoever added them.
+
+def note_highest_id(store: Store, table: str) -> int:
+    """The highest id that is in the table, was withdrawn from it, is still referred to or was noted before.
+
+    The next search looks only above it. Parquet statistics then skip all but the rows added since, whoever added them.
     """
     spark, noted = store.spark, f"{store.path}/_highest_id/{table}"
     user, column = _ID_USES[table]
@@ -168,4 +171,4 @@ def _fresh_id(store: Store, table: str) -> Column:
     higher = own.select("id").union(store.table(user).select(column)).where(F.col("id") > known)
     highest = higher.agg(F.max("id")).first()[0] or known
     files.write(spark, noted, str(highest).encode())
-    return highest + 1 + F.monotonically_increasing_id()
+    return highest
