@@ -11,11 +11,12 @@ from threatlake.sources.tables import read_table
 from threatlake.sources.watchlist import read_watchlist
 from threatlake.store import Store
 from threatlake.streaming.alerts import CertificateWatch, VerdictAlerts
-from threatlake.streaming.ingest import PayloadIngest
+from threatlake.streaming.ingest import PayloadIngest, RecordIngest, Upkeep
 from threatlake.streaming.landing import replay
 from threatlake.streaming.monitor import RunMonitor
 from threatlake.streaming.records import KeywordWindows, NewItems, SourceVolume
 from threatlake.vocabulary import REPUTATION
+from threatlake.warehouse.facts import FactTables
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -24,6 +25,21 @@ def incremental_ingest(spark: SparkSession, data_dir: str, work_dir: str | None
     return replay(job, (read_table(spark, data_dir, "payloads"), "run_id"))
 
 
+def incremental_append(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream `incoming_records` into a working copy of the store, in order of arrival. Returns what was stored."""
+    job = RecordIngest(Store.working_copy(spark, data_dir, work_dir))
+    return replay(job, (read_table(spark, data_dir, "incoming_records"), "record_id"))
+
+
+def incremental_warehouse(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream `incoming_records` into the store and on into its physical facts. Returns the facts' totals per day."""
+    store = Store.working_copy(spark, data_dir, work_dir)
+    facts = FactTables(spark, store.path)
+    facts.refresh(store)
+    replay(RecordIngest(store, Upkeep(facts)), (read_table(spark, data_dir, "incoming_records"), "record_id"))
+    return facts.daily_totals()
+
+
 def stream_dedupe(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """A feed of first sightings: each item's identity is emitted once and never again."""
     job = NewItems(spark, work_folder(spark, work_dir, "new-items"))

@@ -1,10 +1,35 @@
 """The final results of `plans.streams` as batch statements in DuckDB SQL."""
 
 from threatlake.plans.collection_sql import DOMAIN_SCOPE_MATCH
-from threatlake.plans.shared_sql import BASIS, BUILT_IN, HASHED, LOOKUPS, MATCHED_KEYWORDS, SOURCED
+from threatlake.plans.ingestion_sql import OBSERVATION_APPEND
+from threatlake.plans.shared_sql import (
+    BASIS,
+    BUILT_IN,
+    HASHED,
+    LOOKUPS,
+    MATCHED_KEYWORDS,
+    SOURCED,
+    UNSEEN,
+    day,
+    instant,
+)
+from threatlake.plans.warehouse_sql import FACT_OBSERVATIONS
 
 _SLOT = "floor(epoch(collected_at) / 21600)"
 
+INCREMENTAL_APPEND = OBSERVATION_APPEND
+
+INCREMENTAL_WAREHOUSE = f"""
+WITH {UNSEEN}, facts AS (
+    SELECT collected_date_key, published_date_key, tag_count FROM ({FACT_OBSERVATIONS})
+    UNION ALL
+    SELECT {day("collected_at")}, {day(instant("published_at"))}, coalesce(len(list_distinct(tags)), 0) FROM unseen
+)
+SELECT collected_date_key, count(*) AS observations, sum(tag_count)::BIGINT AS links,
+       count(*) FILTER (published_date_key IS NULL) AS undated, sum(tag_count)::BIGINT AS tag_count_sum
+FROM facts GROUP BY ALL
+"""
+
 STREAM_DEDUPE = f"""
 WITH {HASHED} SELECT DISTINCT ON (content_hash) content_hash, source_name, {BASIS} AS basis FROM hashed
 """

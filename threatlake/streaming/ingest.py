@@ -1,38 +1,68 @@
-"""The ingest of responses as a continuous job."""
+"""The ingests of responses and of plug-in records as continuous jobs, which can look after the store as they go."""
 
-from collections.abc import Sequence
+import logging
+from abc import abstractmethod
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from threatlake.ingest import runs
-from threatlake.ingest.merge import stored_from
+from threatlake.ingest.merge import merge_records, stored_from
 from threatlake.scratch import short_lived_tables
 from threatlake.sources.collector import Collector
 from threatlake.sources.payloads import BUILT_IN
 from threatlake.store import Store
+from threatlake.store.compaction import compact
+from threatlake.store.lease import StoreBusy
 from threatlake.streaming.job import StreamJob
+from threatlake.warehouse.facts import FactTables
 
+log = logging.getLogger(__name__)
 
-class PayloadIngest(StreamJob):
-    """Runs the batch ingest on each micro-batch of `payloads`.
+COMPACT_EVERY = 64
 
-    The store itself is the state: its hashes make a replayed batch harmless, and the counts and errors
-    of each run go into its `run_stats`. A source's responses in one run must land together, since they
-    fail together. A changed watchlist takes effect when the job is set up again.
+
+@dataclass(frozen=True)
+class Upkeep:
+    """What follows a micro-batch: a compaction after every `compact_every` of them, and a refresh of any `facts`.
+
+    Each batch leaves small files and a run of keys that all later lookups must probe, so a job that is never
+    compacted slows down. Both steps can be repeated, as a replayed batch will. A step that another job is doing
+    just then is left out, and the next one makes up for it.
     """
 
-    def __init__(self, store: Store, watchlist: DataFrame, collectors: Sequence[Collector] = BUILT_IN):
-        super().__init__(store.spark, f"{store.path}/payload_stream")
-        self.store, self.watchlist, self.collectors = store, watchlist, collectors
+    facts: FactTables | None = None
+    compact_every: int | None = COMPACT_EVERY
+
+    def after(self, batch_id: int, store: Store) -> None:
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            _unless_busy(compact, store)
+        if self.facts:
+            _unless_busy(self.facts.refresh, store)
+
+
+class StoreIngest(StreamJob):
+    """Runs a batch ingest on each micro-batch. The store itself is the state: its hashes make a replay harmless."""
+
+    def __init__(self, store: Store, name: str, upkeep: Upkeep | None):
+        super().__init__(store.spark, f"{store.path}/{name}")
+        self.store, self.upkeep = store, upkeep
 
-    def writer(self, payloads: DataFrame) -> DataStreamWriter:
-        return payloads.writeStream.foreachBatch(self.process)
+    @abstractmethod
+    def ingest(self, batch: DataFrame) -> None:
+        """Store what is new in one micro-batch."""
 
-    def process(self, payloads: DataFrame, _batch_id: int) -> None:
+    def writer(self, landed: DataFrame) -> DataStreamWriter:
+        return landed.writeStream.foreachBatch(self.process)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         with short_lived_tables():
-            runs.ingest(self.store, runs.payload_delivery(payloads, self.watchlist, collectors=self.collectors))
+            self.ingest(batch)
+        if self.upkeep:
+            self.upkeep.after(batch_id, self.store)
 
     def result(self) -> DataFrame:
         """The observations that the store holds beyond its base, also after a rewrite has copied the base's in."""
@@ -40,4 +70,49 @@ class PayloadIngest(StreamJob):
         if self.store.base:
             highest = Store(self.spark, self.store.base).keys().agg(F.max("id")).scalar()
             own = own.where(highest.isNull() | (F.col("id") > highest))
-        return stored_from(self.store, own.selectExpr("min(id)").first()[0]).drop("raw_json")
+        return stored_from(self.store, own.selectExpr("min(id)").first()[0])
+
+
+class PayloadIngest(StoreIngest):
+    """Ingests `payloads`. The counts and errors of each run go into the store's `run_stats`.
+
+    A source's responses in one run must land together, since they fail together. A changed watchlist takes effect
+    when the job is set up again.
+    """
+
+    def __init__(
+        self,
+        store: Store,
+        watchlist: DataFrame,
+        collectors: Sequence[Collector] = BUILT_IN,
+        upkeep: Upkeep | None = None,
+    ):
+        super().__init__(store, "payload_stream", upkeep)
+        self.watchlist, self.collectors = watchlist, collectors
+
+    def ingest(self, batch: DataFrame) -> None:
+        runs.ingest(self.store, runs.payload_delivery(batch, self.watchlist, collectors=self.collectors))
+
+    def result(self) -> DataFrame:
+        return super().result().drop("raw_json")
+
+
+class RecordIngest(StoreIngest):
+    """Ingests `incoming_records`, each on its own merits, so a run may land in any number of parts.
+
+    An item is stored as it first landed, and within a batch by its lowest `record_id`. Records without a title go
+    into the store's `rejected_records`, once each.
+    """
+
+    def __init__(self, store: Store, upkeep: Upkeep | None = None):
+        super().__init__(store, "record_stream", upkeep)
+
+    def ingest(self, batch: DataFrame) -> None:
+        merge_records(self.store, batch)
+
+
+def _unless_busy(step: Callable[[Store], None], store: Store) -> None:
+    try:
+        step(store)
+    except StoreBusy as busy:
+        log.info("%s is left to a later batch: %s", step.__name__, busy)
