@@ -53,12 +53,6 @@ def looked_up(table: DataFrame, column: str, values: Iterable[int | str]) -> Dat
     return reduce(DataFrame.union, scans) if scans else table.where("false")
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Narrow rows, computed once and marked for a broadcast if their count allows one."""
-    keys = checkpoint(keys)
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
-
-
 def fits_a_broadcast(rows: DataFrame) -> bool:
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return _estimated_bytes(rows) <= max(threshold, 0)

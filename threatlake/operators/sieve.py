@@ -1,4 +1,8 @@
-"""Dropping most rows that have no partner before a join, however large the other side is."""
+"""Dropping most rows that have no partner before a join, however large the other side is.
+
+Both forms are Bloom filters of bounded size, in which a value sets two bits of one 64-bit word. Far more values than
+words let more others pass, so the step that follows has more to do but stays exact.
+"""
 
 import json
 from collections.abc import Callable
@@ -6,7 +10,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threatlake.scratch import checkpoint
+
 MAX_WORDS = 65_536
+MAX_BROADCAST_WORDS = 8_000_000
 # They cost next to nothing, and make a sieve of few values all but exact.
 _SPARE_WORDS = 1021
 
@@ -14,20 +21,41 @@ _SPARE_WORDS = 1021
 def sieve(values: DataFrame) -> Callable[[Column], Column]:
     """A test that every value of the table's only column passes, and few others do.
 
-    It is a Bloom filter of at most `MAX_WORDS` 64-bit words, which travels with the plan. A table of far more values
-    than that lets more others pass, so the join that follows has more to do but stays exact.
+    Its filter has at most `MAX_WORDS` words and travels with the plan, so it can stand in any expression.
     """
     size = min(values.count() // 2 + _SPARE_WORDS, MAX_WORDS)
+    filled = dict(_filled_words(values, size).collect())
+    words = F.from_json(F.lit(json.dumps([filled.get(place, 0) for place in range(size)])), "array<bigint>")
+    return lambda value: _passes(value, F.get(words, _word(value, size)))
 
-    def word(value: Column) -> Column:
-        return F.pmod(F.xxhash64(value), size).cast("int")
 
-    def bits(value: Column) -> Column:
-        places = (F.hash(value), F.shiftright(F.hash(value), 6))
-        first, second = (F.call_function("shiftleft", F.lit(1).cast("bigint"), at.bitwiseAND(63)) for at in places)
-        return first.bitwiseOR(second)
+def parted(rows: DataFrame, column: str, values: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `column` may be in a table of one column of that type, and the rest. Null is among the rest.
 
+    The filter is a broadcast table of at most `MAX_BROADCAST_WORDS` words, which suits up to some hundred million
+    values. Neither part is shuffled, and each reads the rows anew.
+    """
+    size, value = min(values.count() // 2 + _SPARE_WORDS, MAX_BROADCAST_WORDS), F.col(column)
+    words = F.broadcast(checkpoint(_filled_words(values, size)))
+    marked = rows.join(words, _word(value, size) == F.col("_word"), "left")
+    passes = value.isNotNull() & _passes(value, F.zeroifnull("_bits"))
+    return marked.where(passes).drop(*words.columns), marked.where(~passes).drop(*words.columns)
+
+
+def _filled_words(values: DataFrame, size: int) -> DataFrame:
     own = F.col(values.columns[0])
-    filled = dict(values.groupBy(word(own)).agg(F.bit_or(bits(own))).collect())
-    words = F.from_json(F.lit(json.dumps([filled.get(place, 0) for place in range(size)])), "array<bigint>")
-    return lambda value: F.get(words, word(value)).bitwiseAND(bits(value)) == bits(value)
+    return values.groupBy(_word(own, size).alias("_word")).agg(F.bit_or(_bits(own)).alias("_bits"))
+
+
+def _passes(value: Column, word: Column) -> Column:
+    return word.bitwiseAND(_bits(value)) == _bits(value)
+
+
+def _word(value: Column, size: int) -> Column:
+    return F.pmod(F.xxhash64(value), size).cast("int")
+
+
+def _bits(value: Column) -> Column:
+    places = (F.hash(value), F.shiftright(F.hash(value), 6))
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("bigint"), at.bitwiseAND(63)) for at in places)
+    return first.bitwiseOR(second)

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from threatlake.functions.expressions import with_computed
 from threatlake.functions.text import first_non_empty, non_empty, or_empty, strip
 from threatlake.functions.times import whole_seconds
-from threatlake.operators.history import broadcast_if_few
-from threatlake.scratch import as_table
+from threatlake.operators.copies import without_copies
 from threatlake.sources import certificates, cve, listing, reputation, rss
 from threatlake.sources.collector import ANSWERED, Collector, answers
 from threatlake.sources.tables import spread
@@ -80,12 +79,9 @@ def parsed_once(
 ) -> DataFrame:
     """`parse` without the copies. These few are picked out by their ids alone, so no body is sorted or shuffled.
 
-    Nor is any parsed item, unless more responses were copied than their ids can be broadcast.
+    Nor is any parsed item, unless the copied ids are too many to broadcast, and then hardly any but theirs.
     """
-    parsed = as_table(parse(payloads, collectors, watchlist).withColumn("row", F.monotonically_increasing_id()))
-    copied = parsed.groupBy("payload_id").agg(F.min("row").alias("first"), F.count("*").alias("rows")).where("rows > 1")
-    marked = parsed.join(broadcast_if_few(copied), "payload_id", "left")
-    return marked.where("first IS NULL OR first = row").drop("row", "first", "rows")
+    return without_copies(parse(payloads, collectors, watchlist), "payload_id")
 
 
 def records(parsed: DataFrame) -> DataFrame:
