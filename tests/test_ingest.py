@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import bodies
 from tests.support import JOBS, at, rows, sha256
+from threatlake import files
 from threatlake.ingest import merge, runs
 from threatlake.sources import listing, rss
 from threatlake.sources.custom import TableSource
@@ -128,7 +129,9 @@ def test_a_rerun_finishes_a_half_written_append(spark, lake, tmp_path, monkeypat
         lake.record(title=name, tags=[name, "shared"])
     append, work = Store.append, str(tmp_path / "store")
 
-    def crash_after_one_row(store, name, new):
+    def crash_after_one_row(store, name, new, links=None):
+        if links is not None:
+            crash_after_one_row(store, "observation_tags", links)
         append(store, name, new.limit(1) if name == table else new)
         if name == table:
             raise OSError("simulated crash")
@@ -146,6 +149,32 @@ def test_a_rerun_finishes_a_half_written_append(spark, lake, tmp_path, monkeypat
     assert rows(lake.run("plugin_ingest", work_dir=work), "fetched", "new") == [(3, 0)]
 
 
+@pytest.mark.parametrize("folder", ["observation_tags.parquet", "observations_by_day.parquet"])
+def test_a_stop_while_a_load_is_published_shows_no_observation_without_tags(spark, lake, tmp_path, monkeypatch, folder):
+    lake.record(title="a", tags=["shared"])
+    store, move = Store(spark, f"{tmp_path}/store"), files.move
+    records = read_table(spark, lake.write(), "incoming_records")
+
+    def crash_before_the_folder(_, source, target):
+        if target.endswith(folder):
+            raise OSError("simulated crash")
+        move(spark, source, target)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(files, "move", crash_before_the_folder)
+        merge.add_records(store, records)
+    assert store.observations.isEmpty() and store.keys().count() == 1
+    assert rows(merge.merge_records(store, records), "title", "tags") == [("a", "shared")]
+
+
+def test_a_refused_writer_lists_no_rejected_records(spark, lake, tmp_path):
+    lake.record(title=None)
+    store, records = Store(spark, f"{tmp_path}/store"), read_table(spark, lake.write(), "incoming_records")
+    with lease.sole_writer(store), pytest.raises(lease.StoreBusy):
+        merge.merge_records(store, records)
+    assert not files.exists(spark, f"{store.path}/rejected_records.parquet")
+
+
 def test_a_table_becomes_a_source_of_a_store_that_does_not_exist_yet(spark, tmp_path):
     schema = "number int, subject string, code string, queue string"
     tickets = spark.createDataFrame([(2, "Later", "T-1", "x"), (1, "Leak", "T-1", "y")], schema)

@@ -142,6 +142,29 @@ def test_flat_files_are_read_for_their_keys_once_and_again_only_when_they_change
         assert rows(dedupe.unseen(store, batch), "external_id") == [("new",)]
 
 
+def listed_days(result: DataFrame) -> set[str]:
+    folders = (Path(file).parent.name for file in result.inputFiles())
+    return {name.partition("=")[2] for name in folders if name.startswith("collected_date=")}
+
+
+def test_a_lookup_by_day_lists_no_folder_of_another_day(spark, large, tmp_path):
+    store, days = Store(spark, f"{tmp_path}/my store", large.path), (date(2026, 2, 2), date(2026, 2, 3))
+    store.append("observations", items(spark, STORED, STORED + 64))
+    found = store.find(collected=days)
+    assert listed_days(found) == {"2026-02-02", "2026-02-03"}
+    assert rows(found, "id") == [(n,) for n in range(STORED + 64) if n // 8 % 4 in (1, 2)]
+    assert store.find(collected=(date.min, date(2026, 1, 31))).isEmpty()
+
+
+def test_a_merge_is_read_back_from_the_folders_of_its_own_days(spark, large, lake, tmp_path):
+    lake.record(title="Dated", collected_at=at(days=2), tags=["new"])
+    lake.record(title="Undated", collected_at=None)
+    store = Store(spark, f"{tmp_path}/store", large.path)
+    added = merge.merge_records(store, read_table(spark, lake.write(), "incoming_records"))
+    assert rows(added, "title", "tags") == [("Dated", "new"), ("Undated", None)]
+    assert listed_days(added) == {"2026-02-03", layout.NO_DAY}
+
+
 def test_more_keys_than_one_filter_holds_are_looked_up_in_several_scans(spark, large):
     wanted = [sha256(f"plugin|{number}") for number in range(-20, 600)]
     assert rows(history.looked_up(large.keys(), "content_hash", wanted * 2), "id") == [(n,) for n in range(600)]

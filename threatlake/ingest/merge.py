@@ -1,33 +1,59 @@
 """Merging loose records into the store, each on its own merits, and reading back what was added."""
 
 from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatlake.functions.tagging import tag_text
 from threatlake.ingest.dedupe import RECORD_ORDER, identified, rejected
+from threatlake.session import run_together
 from threatlake.sources import rss
 from threatlake.sources.custom import TableSource, declaration
 from threatlake.sources.feed_files import FILE_ORDER, FeedFiles
 from threatlake.sources.tables import table_path
 from threatlake.store import Store
 from threatlake.store.derived import append_missing
+from threatlake.store.layout import DATES, DAY
+from threatlake.store.lease import sole_writer
 from threatlake.store.writer import appending
 from threatlake.vocabulary import KEYWORDS, NEWS_FEED
 
 
-def merge_records(
+class Added(NamedTuple):
+    """Where a merge put its rows: their lowest id, if there are any, and their first and last day, if they have one."""
+
+    first_id: int | None
+    days: Sequence[str]
+
+
+def add_records(
     store: Store, records: DataFrame, starts: DataFrame | None = None, order: Sequence[str] = RECORD_ORDER
-) -> DataFrame:
-    """Store the first record of each unseen item and return those observations as read back.
+) -> Added:
+    """Store the first record of each unseen item.
 
-    Records without a title are left out and listed in the store's table `rejected_records`.
+    Records without a title are left out and listed in the store's table `rejected_records`. A writer that is refused
+    or fenced off adds nothing to that table either.
     """
-    append_missing(rejected(records), table_path(store.path, "rejected_records"), ["record_id", "source_name"])
-    with appending(store, identified(records), order, starts) as added:
-        first_id = added.agg(F.min("id")).first()[0]
-    return stored_from(store, first_id)
+
+    def store_items(held: Store) -> Added:
+        with appending(held, identified(records), order, starts) as added:
+            day = F.expr(DATES[DAY]).cast("string")
+            return Added(*added.agg(F.min("id"), F.array_compact(F.array(F.min(day), F.max(day)))).first())
+
+    with sole_writer(store) as held:
+        path, key = table_path(store.path, "rejected_records"), ["record_id", "source_name"]
+        list_rejected = partial(append_missing, rejected(records), path, key, held.lease)
+        return run_together(store.spark, partial(store_items, held), list_rejected)[0]
+
+
+def merge_records(
+    store: Store, records: DataFrame, starts: DataFrame | None = None, order: Sequence[str] = RECORD_ORDER
+) -> DataFrame:
+    """`add_records`, and the new observations as read back from the folders of their days."""
+    return stored_from(store, *add_records(store, records, starts, order))
 
 
 def merge_table(store: Store, source: TableSource, table: DataFrame) -> DataFrame:
@@ -40,21 +66,24 @@ def merge_feed_files(
 ) -> DataFrame:
     """Merge the items of a folder of RSS files as one feed's. Broken files go into the table `broken_feed_files`."""
     feeds = FeedFiles.read(store.spark, folder)
-    append_missing(feeds.broken(), table_path(store.path, "broken_feed_files"), ["file"])
-    return merge_records(store, feeds.records(name, keywords), declaration(store.spark, name, "rss", url), FILE_ORDER)
+    records, start = feeds.records(name, keywords), declaration(store.spark, name, "rss", url)
+    with sole_writer(store) as held:
+        append_missing(feeds.broken(), table_path(store.path, "broken_feed_files"), ["file"], held.lease)
+        return merge_records(held, records, start, FILE_ORDER)
 
 
-def stored_from(store: Store, first_id: int | None) -> DataFrame:
+def stored_from(store: Store, first_id: int | None, days: Sequence[str] = ()) -> DataFrame:
     """The observations from this id on, none without one, with source name and sorted tags as text.
 
-    The filter reaches the Parquet statistics of observations and links, so earlier loads are skipped.
+    The filter reaches the Parquet statistics of observations and links, so earlier loads are skipped. If the first
+    and last of their `days` are known, no file of another day is even listed.
     """
     tags = (
         store.named_links()
         .groupBy(F.col("observation_id").alias("id"))
         .agg(tag_text(F.sort_array(F.collect_list("tag"))).alias("tags"))
     )
-    added = store.sourced_observations().join(tags, "id", "left").where(F.col("id") >= F.lit(first_id))
+    added = store.sourced_observations(days).join(tags, "id", "left").where(F.col("id") >= F.lit(first_id))
     fields = ("external_id", "title", "url", "summary", "published_at", "collected_at", "raw_json")
     return added.selectExpr("content_hash", "source AS source_name", *fields, "tags")
 

@@ -19,7 +19,7 @@ from threatlake.session import run_together, shuffle_partitions
 from threatlake.sources.data_files import DataFile, is_among
 from threatlake.store import layout
 from threatlake.store.checksums import require_same_rows
-from threatlake.store.layout import DAY, KEYS, WITHDRAWN
+from threatlake.store.layout import DAY, KEYS, NO_DAY, WITHDRAWN
 from threatlake.store.rewrite import Rewrite, is_by_day, rewriting
 from threatlake.store.tables import Store
 
@@ -29,7 +29,7 @@ KEY_RUN_RATIO = 4
 _PURPOSE = "compaction"
 _UNPARTITIONED = ("observation_tags", "sources", "tags", WITHDRAWN)
 # A day as it stands in the name of its folder.
-_DAY_NAME = f"coalesce(string({DAY}), '__HIVE_DEFAULT_PARTITION__')"
+_DAY_NAME = f"coalesce(string({DAY}), '{NO_DAY}')"
 
 
 def compact(store: Store, target_bytes: int = TARGET_BYTES) -> None:

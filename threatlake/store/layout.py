@@ -11,6 +11,7 @@ a reader that reads the log before it lists the folders sees every row once, how
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
@@ -24,6 +25,7 @@ from threatlake.sources.data_files import FILE_PATH, add_entry, is_among, read_e
 SCHEMAS = STORE_TABLES | BOOKKEEPING_TABLES
 KEYS, WITHDRAWN = BOOKKEEPING_TABLES
 DAY = "collected_date"
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 REWRITES, LOG = "rewrites", "rewrites/log"
 LOG_LINE = "file string, in_base boolean, live boolean"
 
@@ -127,10 +129,25 @@ class Place:
         """A file counts until the log replaces it, and the file of a rewrite only once the log has added it."""
         return self.log.states.get(uri, not self.folder.startswith(REWRITES))
 
-    def read(self, extras: Sequence[str] = ()) -> DataFrame:
-        """The rows of the live files with their declared columns, and any of `file` and the `DATES`."""
+    def day_folders(self, first: str, last: str) -> list[str]:
+        """The folders of these days and of the rows without a day. Those of rewrites are known from the log."""
+        if self.folder.startswith(REWRITES):
+            prefix = f"{files.uri(self.spark, self.path)}/"
+            live = (uri for uri, is_live in self.log.states.items() if is_live and uri.startswith(prefix))
+            names = {unquote(uri.removeprefix(prefix)).rpartition("/")[0] for uri in live}
+        else:
+            names = [name for name in files.children(self.spark, self.path) if name.startswith(f"{DAY}=")]
+        days = {name: name.rpartition("=")[2] for name in names}
+        return sorted(f"{self.path}/{name}" for name, day in days.items() if first <= day <= last or day == NO_DAY)
+
+    def read(self, extras: Sequence[str] = (), only: Sequence[str] = ()) -> DataFrame:
+        """The rows of the live files with their declared columns, and any of `file` and the `DATES`.
+
+        Given `only` some of the `day_folders`, Spark does not even list the others.
+        """
         schema, by_day = SCHEMAS[self.name], self.name == "observations" and not self.is_flat
-        scan = self.spark.read.schema(DATED_OBSERVATIONS if by_day else schema).parquet(self.path)
+        reader = self.spark.read.schema(DATED_OBSERVATIONS if by_day else schema)
+        scan = reader.option("basePath", self.path).parquet(*only) if only else reader.parquet(self.path)
         may_have_dead = self.log.states or self.folder.startswith(REWRITES)
         if dead := [uri for uri in (uris_of(scan) if may_have_dead else ()) if not self.is_live(uri)]:
             scan = scan.where(~is_among(dead))

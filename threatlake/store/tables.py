@@ -65,13 +65,16 @@ class Store:
         places = [place for place in self._places(name, self._log()) if live or place.root == self.path]
         return [f for place in places for f in describe(self.spark, [place.path]) if place.is_live(f.uri) == live]
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, links: DataFrame | None = None) -> None:
         """Add rows as they are; `store.writer` has the appends that keep the store's rules.
 
-        Observations are computed twice, for themselves and for their keys, which are published first.
+        Observations are computed twice, for themselves and for their keys. Those and any `links` are written at the
+        same time and published before them, as the names of their folders sort first.
         """
         rows = layout.conformed(name, rows)
         parts = {name: rows} | ({KEYS: layout.conformed(KEYS, rows)} if name == "observations" else {})
+        if links is not None:
+            parts["observation_tags"] = layout.conformed("observation_tags", links)
         with staged(self.spark, self.path, self.lease) as staging:
 
             def write(table: str) -> None:
@@ -102,6 +105,20 @@ class Store:
         """The observations with `collected_date` and `published_date`."""
         return self.table("observations", *layout.DATES)
 
+    def collected_between(self, first: date | str, last: date | str) -> DataFrame:
+        """The `dated_observations` from the first to the last UTC day, and any without a day.
+
+        Only these days' folders are listed, so the cost of planning does not follow the size of the store either.
+        """
+        parts = [self._read("observations", [], layout.DATES)]
+        for place in self._places("observations", self._log()):
+            if place.is_flat:
+                parts.append(place.read(layout.DATES))
+            elif folders := place.day_folders(str(first), str(last)):
+                parts.append(place.read(layout.DATES, folders))
+        day = F.col(DAY).cast("string")
+        return reduce(DataFrame.union, parts).where(day.between(str(first), str(last)) | day.isNull())
+
     @property
     def links(self) -> DataFrame:
         return self.table("observation_tags")
@@ -147,10 +164,10 @@ class Store:
 
         `source` is a name, `collected` and `published` are the first and last UTC day, and `hashes` are identities.
         """
-        rows = self.dated_observations
+        rows = self.dated_observations if collected is None else self.collected_between(*collected)
         for column, days in zip(layout.DATES, (collected, published)):
             if days is not None:
-                rows = rows.where(F.col(column).between(*days))
+                rows = rows.where(F.col(column).between(*map(str, days)))
         if source is not None:
             ids = self.sources.where(F.col("name") == source).select("id").distinct().collect()
             rows = rows.where(F.col("source_id").isin([row.id for row in ids]))
@@ -160,10 +177,14 @@ class Store:
             rows = looked_up(rows, "content_hash", [key.content_hash for key in found])
         return rows.drop(*layout.DATES)
 
-    def sourced_observations(self) -> DataFrame:
-        """The observations whose source exists, with its name as `source` and its type as `source_type`."""
+    def sourced_observations(self, days: Sequence[date | str] = ()) -> DataFrame:
+        """The observations whose source exists, with its name as `source` and its type as `source_type`.
+
+        Given a first and a last day, only those `collected_between` them.
+        """
         sources = self.sources.selectExpr("id AS source_id", "name AS source", "type AS source_type")
-        return self.observations.join(sources, "source_id")
+        observations = self.collected_between(*days).drop(*layout.DATES) if days else self.observations
+        return observations.join(sources, "source_id")
 
     def observations_of(self, source: str | Column, *extras: str) -> DataFrame:
         """The observations of the source with this name, or of the sources that meet this condition.

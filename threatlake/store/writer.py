@@ -7,6 +7,7 @@ writers out by itself; the other functions take the store that `lease.sole_write
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,8 +91,9 @@ def appending(
             _publish(store, spark.read.schema(_LOAD).parquet(folder), starts, resuming=True)
 
         store.index_flat_files()
-        unseen = store.unseen(records, order).sortWithinPartitions(*order)
-        numbered = unseen.withColumn("id", _fresh_id(store, "observations")).select(*_LOAD.names)
+        steps = partial(store.unseen, records, order), partial(_fresh_id, store, "observations")
+        unseen, fresh_id = run_together(spark, *steps)
+        numbered = unseen.sortWithinPartitions(*order).withColumn("id", fresh_id).select(*_LOAD.names)
         load = files.OwnedFolder(spark, f"{store.path}/_loads", "load")
         with staged(spark, store.path, store.lease) as staging:
             draft = staging + load.path.removeprefix(store.path)
@@ -140,8 +142,7 @@ def _publish(store: Store, load: DataFrame, starts: DataFrame | None, resuming:
         link = ["observation_id", "tag_id"]
         links = links.join(sifted(store.links, links, link), link, "left_anti")
         observations = observations.join(sifted(store.observations.select("id"), load, ["id"]), "id", "left_anti")
-    store.append("observation_tags", links)
-    store.append("observations", observations)
+    store.append("observations", observations, links)
 
 
 def _with_id(rows: DataFrame, dictionary: DataFrame, name: str, id_name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from threatlake.ingest import runs
-from threatlake.ingest.merge import merge_records, stored_from
+from threatlake.ingest.merge import add_records, stored_from
 from threatlake.scratch import short_lived_tables
 from threatlake.sources.collector import Collector
 from threatlake.sources.payloads import BUILT_IN
@@ -108,7 +108,7 @@ class RecordIngest(StoreIngest):
         super().__init__(store, "record_stream", upkeep)
 
     def ingest(self, batch: DataFrame) -> None:
-        merge_records(self.store, batch)
+        add_records(self.store, batch)
 
 
 def _unless_busy(step: Callable[[Store], None], store: Store) -> None:
