@@ -65,6 +65,25 @@ def test_codebooks_and_codes_equal_plain_lloyd_however_the_rows_are_dealt(spark,
     assert rows(vector_codes.encode(table, codebooks), "vec_id", "code", "error") == [*zip(range(300), codes, errors)]
 
 
+def test_saved_codebooks_are_refined_as_if_the_training_had_not_stopped(spark, tmp_path):
+    vectors = (np.random.default_rng(3).integers(-60, 60, (200, 4)) / 200).tolist()
+    table = embeddings(spark, enumerate(vectors))
+    vector_codes.train(table, parts=2, entries=5, rounds=1).save(spark, f"{tmp_path}/codebooks")
+    refined = vector_codes.refine(table, vector_codes.Codebooks.load(spark, f"{tmp_path}/codebooks"), rounds=2)
+    assert refined.entries.tolist() == plain_lloyd(vectors, 2, 5, 3)[0] != plain_lloyd(vectors, 2, 5, 1)[0]
+    assert vector_codes.refine(table.where("false"), refined, rounds=10**6).sha256() == refined.sha256()
+
+    spark.read.parquet(f"{tmp_path}/codebooks").where("part = 1").write.parquet(f"{tmp_path}/half")
+    with pytest.raises(ValueError, match="complete"):
+        vector_codes.Codebooks.load(spark, f"{tmp_path}/half")
+
+
+def test_empty_codebooks_come_back_empty(spark, tmp_path):
+    vector_codes.train(embeddings(spark, []), parts=3, scale=4).save(spark, f"{tmp_path}/codebooks")
+    loaded = vector_codes.Codebooks.load(spark, f"{tmp_path}/codebooks")
+    assert (loaded.entries.shape, loaded.scale) == ((3, 0, 0), 4)
+
+
 def test_a_code_decodes_to_the_middle_of_its_entries(spark):
     table = embeddings(spark, [(1, [0.5, -0.001]), (2, [0.25, 1.0])])
     codebooks = vector_codes.train(table, parts=2, scale=4)

@@ -2,6 +2,7 @@
 
     codebooks = train(vectors)
     compressed = encode(vectors, codebooks)
+    codebooks.save(spark, "/data/codebooks")
 
 Components become integers first and every step stays in integers, so the codebooks do not depend on how the rows
 are partitioned or in which order sums are added. Each round is one pass over all vectors: a task assigns its blocks
@@ -14,7 +15,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlake.llm import dual_tree
@@ -32,6 +33,7 @@ SCALE = 256
 _MAX_ENTRIES = 256
 _MAX_INTEGER = 2**62
 _WIDE = pa.decimal128(38, 0)
+_SAVED = "part int, entries array<array<bigint>>, scale bigint, sha256 string"
 
 
 @dataclass(frozen=True, eq=False)
@@ -52,6 +54,23 @@ class Codebooks:
         """A digest of all entries, to store beside the codes, which mean nothing under other codebooks."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new Parquet table with a row per part, so that later jobs can encode more vectors and decode all."""
+        digest = self.sha256()
+        rows = [(part, entries, self.scale, digest) for part, entries in enumerate(self.entries.tolist())]
+        spark.createDataFrame(rows, _SAVED).repartition(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Codebooks":
+        """Saved codebooks. A table that does not match its own digest is refused."""
+        rows = sorted(spark.read.schema(_SAVED).parquet(path).collect())
+        if rows:
+            entries = np.array([row.entries for row in rows], np.int64)
+            found = cls(entries if entries.size else entries.reshape(len(rows), 0, 0), rows[0].scale)
+            if {row.sha256 for row in rows} == {found.sha256()}:
+                return found
+        raise ValueError(f"{path} does not hold one complete set of codebooks")
+
     def decode(self, code: Column | str = "code") -> Column:
         """The vector that a code stands for. Each integer is read as the middle of its step.
 
@@ -102,8 +121,20 @@ def train(
     kept = vectors.select("vec_id", "embedding").where(_has_dimension("embedding", dimension))
     first = kept.orderBy(F.asc_nulls_last("vec_id"), "embedding").limit(entries).toArrow()["embedding"]
     codebooks = Codebooks(np.stack(np.split(_integers(first, scale), parts, axis=1)), scale)
-    for _ in range(rounds):
-        codebooks = _improved(codebooks, kept.select("embedding"))
+    return refine(kept, codebooks, rounds)
+
+
+def refine(vectors: DataFrame, codebooks: Codebooks, rounds: int = ROUNDS) -> Codebooks:
+    """Go on from given codebooks for more rounds over the vectors that fit them, as after a corpus has drifted.
+
+    A round that moves no entry is the last, since all later ones would repeat it. Without any vector that fits,
+    the codebooks stay as they are. Earlier codes must be made anew.
+    """
+    embeddings = vectors.select("embedding").where(codebooks.can_encode())
+    for _ in range(rounds if codebooks.dimension else 0):
+        before, codebooks = codebooks, _improved(codebooks, embeddings)
+        if np.array_equal(before.entries, codebooks.entries):
+            break
     return codebooks
 
 
