@@ -113,6 +113,22 @@ def test_collocations_equal_plain_counting(spark, top, percent):
     assert rows(found, *REPORTED) == plain_collocations(noise(3), 3, top, percent)
 
 
+def test_a_long_text_is_shared_out_among_shards_and_loses_no_phrase(spark):
+    book = " ".join(text for _, text in noise(5))
+    texts = [("de", "a b"), ("de", None), ("en", book), ("fr", ""), ("fr", "a b. a b")]
+    index = PhraseIndex.of(documents(spark, texts, TEXTS).coalesce(1), shard_bytes=1000)
+    expected = sorted((lang, " ".join(words), count) for (lang, words), count in plain_counts(texts).items())
+    assert rows(index.frequent_phrases(1), "lang", "phrase", "count") == expected
+    assert index.shards.count() > len(book.encode()) // 2000
+
+
+def test_saved_parts_of_an_index_are_mined_as_one_corpus(spark, tmp_path):
+    for seed, part in ((6, "2026/01"), (7, "2026/02")):
+        PhraseIndex.of(documents(spark, noise(seed), TEXTS)).save(str(tmp_path), part)
+    found = collocations.mine_index(PhraseIndex.load(spark, str(tmp_path)), min_count=5)
+    assert rows(found, *REPORTED) == plain_collocations(noise(6) + noise(7), 5)
+
+
 def test_a_phrase_that_never_stands_alone_gives_way_to_the_longer_one(spark):
     texts = [("en", "New York City. In New York! York")] * 3
     found = collocations.mine(documents(spark, texts, TEXTS), min_count=3)

@@ -36,9 +36,15 @@ def mine(
     `docs` has `text` and `lang`. A null language is `und`, null and empty texts have no words, long texts are read
     whole, and repeated rows each count. An empty table gives no rows. Other columns are ignored.
     """
-    if max_words < 2 or min_count < 1:
-        raise ValueError("a collocation has at least two words and occurs at least once")
-    index = PhraseIndex.of(docs, max_words)
+    _require_phrases(min_count, max_words)
+    return mine_index(PhraseIndex.of(docs, max_words), min_count, top, subsumed_percent)
+
+
+def mine_index(
+    index: PhraseIndex, min_count: int = MIN_COUNT, top: int = TOP, subsumed_percent: int = SUBSUMED_PERCENT
+) -> DataFrame:
+    """`mine` on an index that is at hand, to try other thresholds or take in new parts without reading old texts."""
+    _require_phrases(min_count, index.max_words)
     candidates = scored(index.frequent_phrases(min_count), index.word_totals())
     standing_alone = 100 * F.greatest(*_EXTENDED) < subsumed_percent * F.col("a")
     return _best_per_language(candidates.where(standing_alone), top)
@@ -73,6 +79,11 @@ def scored(phrases: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
+def _require_phrases(min_count: int, max_words: int) -> None:
+    if max_words < 2 or min_count < 1:
+        raise ValueError("a collocation has at least two words and occurs at least once")
+
+
 def _part(words: str) -> Column:
     """So many of the phrase's first words, or of its last ones if the number is negative."""
     return F.expr(f"substring_index(phrase, ' ', {words})")

@@ -9,13 +9,14 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from itertools import islice
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlake.llm.batches import bounded, cut_bytes, flat_bytes, mixed
@@ -31,6 +32,7 @@ NO_LANGUAGE = "und"
 
 # Punctuation and line breaks end a piece of text, which no phrase leaves. Spaces and tabs end only a word.
 _PIECE_ENDS, _WORD_ENDS = b".,;:!?\n\v\f\r", b" \t"
+_ENDS_PIECE = np.isin(np.arange(256), list(_PIECE_ENDS))
 _ARRAYS = {"word_langs": "i4", "word_lengths": "i4", "letters": "u1", "left": "i4", "right": "i4"}
 _SHARDS = ", ".join(["langs array<string>, lang_words array<bigint>", *(f"{name} binary" for name in _ARRAYS)])
 _SPELLED = "lang string, phrase string"
@@ -50,8 +52,8 @@ class PhraseIndex:
     def of(cls, docs: DataFrame, max_words: int = MAX_WORDS, shard_bytes: int = SHARD_BYTES) -> "PhraseIndex":
         """Index the whole `text` of every row under its `lang`, with A to Z in lower case.
 
-        A null language is `und`. Null and empty texts have no words, a long text lies whole in one shard, and
-        repeated rows each count. An empty table has no shards. Other columns are ignored.
+        A null language is `und`. Null and empty texts have no words, and repeated rows each count. A long text runs
+        over several shards, cut only where a piece ends. An empty table has no shards. Other columns are ignored.
         """
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,6 +64,16 @@ class PhraseIndex:
         numbered = texts.mapInArrow(build, _SHARDS).withColumn("number", F.xxhash64(F.monotonically_increasing_id()))
         return cls(as_table(numbered, _ROW_BY_ROW), max_words)
 
+    def save(self, folder: str, part: str) -> None:
+        """Keep the shards as a new part of the index in a folder, such as one month of a growing corpus."""
+        self.shards.write.options(**_ROW_BY_ROW).parquet(f"{folder}/max_words={self.max_words}/part={quote(part, '')}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, max_words: int = MAX_WORDS) -> "PhraseIndex":
+        """All saved parts with this `max_words` as one index, which tells the same as an index of all their texts."""
+        shards = spark.read.schema(f"{_SHARDS}, number bigint, part string").parquet(f"{folder}/max_words={max_words}")
+        return cls(shards.withColumn("number", F.xxhash64("part", "number")).drop("part"), max_words)
+
     def word_totals(self) -> DataFrame:
         """`(lang, n)`: the number of all words in each language."""
         per_shard = self.shards.select(F.inline(F.arrays_zip("langs", "lang_words")))
@@ -222,8 +234,8 @@ class _Shard:
 
 def _gathered(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
     """Consecutive rows, cut as soon as they hold `shard_bytes`."""
-    held = []
-    for batch in bounded(batches, max(shard_bytes // 8, 1)):
+    held, step = [], max(shard_bytes // 8, 1)
+    for batch in bounded((_cut_at_pieces(rows, step) for rows in bounded(batches, step)), step):
         held.append(batch)
         if sum(each.nbytes for each in held) >= shard_bytes:
             yield pa.concat_batches(held)
@@ -232,6 +244,17 @@ def _gathered(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[p
         yield pa.concat_batches(held)
 
 
+def _cut_at_pieces(rows: pa.RecordBatch, step: int) -> pa.RecordBatch:
+    """The same pieces in more rows if a text is over `step` bytes. A row ends at the first chance in each step."""
+    data, bounds = flat_bytes(rows["text"])
+    if np.diff(bounds).max(initial=0) <= step:
+        return rows
+    ends = np.flatnonzero(_ENDS_PIECE[data]) + 1
+    cuts = np.union1d(bounds, ends[np.diff(ends // step, prepend=0) > 0])
+    langs = rows["lang"].take(np.searchsorted(bounds, cuts[:-1], "right") - 1)
+    return pa.record_batch([langs, cut_bytes(data, cuts, pa.large_string()).cast(rows["text"].type)], rows.schema)
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """All words of the texts in lower case, the row of each, and for all but the last whether it ends a piece."""
     data, bounds = flat_bytes(texts)
@@ -246,7 +269,7 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     first_words = np.searchsorted(starts, bounds)
     begins_piece = np.zeros(len(starts) + 1, bool)
     begins_piece[first_words] = True
-    begins_piece[np.searchsorted(starts, np.flatnonzero(np.isin(np.arange(256), list(_PIECE_ENDS))[data]))] = True
+    begins_piece[np.searchsorted(starts, np.flatnonzero(_ENDS_PIECE[data]))] = True
     return words, np.repeat(np.arange(len(texts)), np.diff(first_words)), begins_piece[1:-1]
 
 
