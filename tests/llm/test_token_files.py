@@ -99,6 +99,22 @@ def test_what_a_lost_task_left_is_not_read_and_a_used_folder_is_refused(spark, t
         written(docs, tmp_path)
 
 
+def test_a_copy_of_the_files_is_verified_against_the_manifest(spark, tmp_path):
+    docs = documents(spark, [(n, prose(300, n)) for n in range(5)])
+    listed = token_files.write(docs, recipe.PACKING_TOKENIZER, recipe.END_ID, str(tmp_path), SMALL)
+    paths = sorted(tmp_path.glob("*.arrow"))
+    contents = [path.read_bytes() for path in paths]
+    expected = [(path.name, len(data), zlib.crc32(data)) for path, data in zip(paths, contents)]
+    assert rows(listed, "file", "n_bytes", "crc32") == expected
+
+    # Damaged for the test.
+    paths[0].unlink()
+    paths[1].write_bytes(contents[1][:-1])
+    paths[2].write_bytes(contents[2][:900] + bytes([contents[2][900] ^ 1]) + contents[2][901:])
+    states = [state for _, state in rows(token_files.verify(spark, str(tmp_path)))]
+    assert states == ["missing", "wrong size", "wrong checksum", "intact", "intact"]
+
+
 def test_ids_beyond_16_bits_widen_the_files(spark, tmp_path):
     assert written(documents(spark, [(1, "")]), tmp_path, end_id=70_000) == [(1, 0, [70_000])]
 

@@ -12,12 +12,15 @@ of record batches with a footer that says where each one starts. It has a row pe
 
 No document spans two files. The Parquet table `manifest` lists the files in order. Every attempt of a task names
 its files anew and only a finished attempt reaches the manifest, so what a lost executor leaves behind is never read.
+The manifest also has each file's size and checksum, by which `verify` checks a copy of the folder.
 """
 
+import io
 import math
 import uuid
+import zlib
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import groupby
@@ -44,13 +47,14 @@ FILE_TOKENS = 64 * 1024 * 1024
 TEXT_BYTES_PER_TASK = 32 * 1024 * 1024
 OPEN_FILES = 256
 
-_WRITTEN = "task int, number int, file string, n_documents bigint, n_tokens bigint, n_sequences bigint"
-_MANIFEST = "file string, n_documents bigint, n_tokens bigint, n_sequences bigint, first_token bigint"
+_FILE = "file string, n_documents bigint, n_tokens bigint, n_sequences bigint, n_bytes bigint, crc32 bigint"
+_WRITTEN, _MANIFEST = f"task int, number int, {_FILE}", f"{_FILE}, first_token bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary, file string, sequence bigint, offset int"
 _BEGINNING = pa.struct({"doc_id": pa.int64(), "offset": pa.int32(), "n_tokens": pa.int64()})
 _WIDE_ID = np.dtype("<u4")
 # What a row weighs in a shuffle apart from its text, so that a great many empty texts are shared out too.
 _ROW_BYTES = 64
+_READ_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -98,7 +102,9 @@ def write(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str, layout
             name = f"tokens-{task:06}-{number:03}-{uuid.uuid4().hex}.arrow"
             system, path = _locate(f"{target}/{name}")
             with system.open_output_stream(path) as sink:
-                sizes = _FileWriter(sink, layout, id_type).write(run for _, run in runs)
+                summed = _Checksummed(sink)
+                sizes = _FileWriter(summed, layout, id_type).write(run for _, run in runs)
+            sizes |= {"n_bytes": summed.n_bytes, "crc32": summed.crc32}
             place = {"task": pa.array([task], pa.int32()), "number": pa.array([number], pa.int32()), "file": [name]}
             yield pa.record_batch(place | {column: [size] for column, size in sizes.items()})
 
@@ -109,7 +115,10 @@ def write(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str, layout
 
 
 def manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """`(file, n_documents, n_tokens, n_sequences, first_token)`; the last counts the ids of all files before."""
+    """`(file, n_documents, n_tokens, n_sequences, n_bytes, crc32, first_token)` for each file.
+
+    `crc32` is that of all its bytes, and `first_token` counts the ids of all files before it.
+    """
     return spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
 
 
@@ -119,15 +128,35 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     `start` counts the ids of all documents before it, and `ids` are little-endian unsigned 32-bit integers. The
     last three columns say where it begins. A task holds one record batch at a time, and the rest of a longer document.
     """
-    source, listed = files.qualified(spark, folder), manifest(spark, folder)
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            system, path = _locate(f"{source}/{entry['file']}")
-            with system.open_input_file(path) as file:
-                yield from _documents(pa.ipc.open_file(file), entry["file"], entry["first_token"])
+    def documents(entry: dict, system: fs.FileSystem, path: str) -> Iterator[pa.RecordBatch]:
+        with system.open_input_file(path) as file:
+            yield from _documents(pa.ipc.open_file(file), entry["file"], entry["first_token"])
+
+    return _per_file(spark, folder, documents, _DOCUMENTS)
+
+
+def verify(spark: SparkSession, folder: str) -> DataFrame:
+    """`(file, state)` for each file of the manifest: `intact`, `missing`, `wrong size` or `wrong checksum`.
+
+    Arrow files have no checksums of their own, so a trainer would take a damaged id for another token.
+    """
+
+    def state(entry: dict, system: fs.FileSystem, path: str) -> str:
+        if not (found := system.get_file_info(path)).is_file:
+            return "missing"
+        if found.size != entry["n_bytes"]:
+            return "wrong size"
+        crc32 = 0
+        with system.open_input_stream(path) as file:
+            while data := file.read(_READ_BYTES):
+                crc32 = zlib.crc32(data, crc32)
+        return "intact" if crc32 == entry["crc32"] else "wrong checksum"
+
+    def report(entry: dict, system: fs.FileSystem, path: str) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"file": [entry["file"]], "state": [state(entry, system, path)]})
 
-    return listed.repartition(max(listed.count(), 1)).mapInArrow(read_files, _DOCUMENTS)
+    return _per_file(spark, folder, report, "file string, state string")
 
 
 class TokenDataset(Sequence):
@@ -176,6 +205,17 @@ def _mapped(path: str) -> tuple[pa.RecordBatchFileReader, int]:
     return reader, len(reader.get_batch(0))
 
 
+def _per_file(spark: SparkSession, folder: str, work: Callable, schema: str) -> DataFrame:
+    """The record batches that `work` makes of each row of the manifest and its `_locate`d file, in a task for each."""
+    source, listed = files.qualified(spark, folder), manifest(spark, folder)
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entry in (entry for batch in batches for entry in batch.to_pylist()):
+            yield from work(entry, *_locate(f"{source}/{entry['file']}"))
+
+    return listed.repartition(max(listed.count(), 1)).mapInArrow(each, schema)
+
+
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a location as Hadoop spells it."""
     scheme, path = uri.split(":", 1)
@@ -220,10 +260,24 @@ def _dealt_to_files(runs: Iterator[_Run], file_tokens: int) -> Iterator[tuple[in
             room -= len(run.ids)
 
 
+class _Checksummed(io.RawIOBase):
+    """Passes bytes on to a file, and keeps their number and checksum."""
+
+    def __init__(self, sink: pa.NativeFile):
+        self._sink, self.n_bytes, self.crc32 = sink, 0, 0
+
+    def writable(self) -> bool:
+        return True
+
+    def write(self, data: bytes | pa.Buffer) -> int:
+        self.n_bytes, self.crc32 = self.n_bytes + len(data), zlib.crc32(data, self.crc32)
+        return self._sink.write(data)
+
+
 class _FileWriter:
     """Cuts runs of documents into sequences, and writes a record batch whenever there are enough of them."""
 
-    def __init__(self, sink: pa.NativeFile, layout: Layout, id_type: np.dtype):
+    def __init__(self, sink: io.RawIOBase, layout: Layout, id_type: np.dtype):
         self._layout, self._batch_tokens = layout, layout.sequence_tokens * layout.sequences_per_batch
         self._schema = pa.schema(
             {
