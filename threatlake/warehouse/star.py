@@ -88,7 +88,7 @@ def relation(store: Store, name: str, **parts: DataFrame) -> DataFrame:
 
 def collected_between(store: Store, first: date, last: date) -> dict[str, DataFrame]:
     """The `parts` for a `relation` over these UTC days. Links have no day, so they are found by the days' ids."""
-    observations = store.dated_observations.where(F.col(DAY).between(first, last))
+    observations = store.collected_between(first, last).where(F.isnotnull(DAY))
     links = sifted(store.links, observations.selectExpr("id AS observation_id"), ["observation_id"])
     return {"observations": observations, "observation_tags": links}
 
