@@ -79,6 +79,21 @@ def test_of_all_stretches_of_text_little_more_than_the_names_is_shuffled(spark):
         assert 20 <= work_of(spark, found.collect).rows_shuffled < 100
 
 
+def test_a_search_for_names_cuts_each_text_and_spells_each_stretch_once(spark, plan_of):
+    texts = spark.range(10).selectExpr("id AS observation_id", "id || ' Red Owl' AS text")
+    found = mentions.occurrences(texts, spark.sql("SELECT 'red owl' AS name"))
+    assert re.findall(r"regexp_extract\w*|array_join", plan_of(found)) == ["regexp_extract_all", "array_join"]
+    assert rows(found, "observation_id", "name") == [(number, "red owl") for number in range(10)]
+
+
+def test_tokens_are_lowered_once_and_sieved_without_a_regular_expression(spark, plan_of):
+    tokens = "array(string(id), 'Red', '-Owl', 'kit') AS tokens"
+    texts = spark.range(10).selectExpr("id AS observation_id", "0 AS sentence", tokens)
+    found = mentions.of_listed_names(texts, spark.sql("SELECT 'red-owl' AS tag"))
+    assert re.findall(r"regexp_extract|lower\(token#", plan_of(found)) == ["lower(token#"]
+    assert rows(found, "lead", "tag", "trail") == [(str(number), "red-owl", "kit") for number in range(10)]
+
+
 def test_repeats_are_dropped_before_the_shuffle(spark, sample_dir, plan_of):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(JOBS["unseen_records"](spark, sample_dir)))
 

@@ -1,6 +1,7 @@
 """The learned models on held-out rows, and on stores that give them little to learn from."""
 
 import itertools
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -163,6 +164,20 @@ def test_listed_names_occur_where_no_letter_or_digit_adjoins_them(lake):
     ]
 
 
+def test_every_short_name_is_found_in_every_short_text_that_holds_it(spark):
+    def holds(text: str, name: str) -> bool:
+        return bool(re.search(rf"(?<!\w){re.escape(name)}(?!\w)", " ".join(text.lower().split())))
+
+    texts = list(enumerate(map("".join, itertools.product("aÉ+ \xa0", repeat=5))))
+    names = {" ".join(text[:3].lower().split()) for _, text in texts} - {""}
+    found = mentions.occurrences(
+        spark.createDataFrame([*texts, (-1, None)], "observation_id long, text string"),
+        spark.createDataFrame([(name,) for name in names], "name string"),
+    )
+    expected = sorted((number, name) for number, text in texts for name in names if holds(text, name))
+    assert sorted(rows(found, "observation_id", "name")) == expected
+
+
 def test_every_known_name_is_found_and_most_withheld_ones_are_discovered(spark, sample_dir, tmp_path):
     def normal(text: str | None) -> str:
         return " ".join((text or "").lower().split())

@@ -19,14 +19,17 @@ CONTEXT_TOKENS = 4
 # A word, or a host or path as one token; a word with the hyphen that joins it on; or a mark that is no quotation mark.
 _WORD = r"[\p{L}\p{N}]++(?:(?:[./_]|\[\.\])[\p{L}\p{N}]++)*+\+*+"
 _TOKEN = rf"""(?:(?<=[\p{{L}}\p{{N}}])-)?{_WORD}|[^\p{{IsWhite_Space}}"“”„«»`*]"""
-# A run of letters and digits, or any other character.
-_RUN = r"[\p{L}\p{N}]++|[^\p{L}\p{N}]"
+# A run of letters and digits, or any other character, with the space after it. The first branch is only a short cut.
+_RUN = r"[a-z]+ |(?:[\p{L}\p{N}]++|[^\p{L}\p{N}]) ?"
+# A run of white space, unless it is one plain space.
+_ODD_SPACE = r"\p{IsWhite_Space}(?:\p{IsWhite_Space}++|(?<! ))"
 _SENTENCE_END = r"(?<=[.!?])\p{IsWhite_Space}++|\n\s*\n"
 _MARKUP = r"</?[A-Za-z][^<>]*+>"
 
 
 def tokens(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    """The words and marks of a text. Plain words, which are most of them, are tried first."""
+    return F.regexp_extract_all(text, F.lit(f"([A-Za-z]+(?= )|{_TOKEN}) ?"), 1)
 
 
 def spelling(name: Column) -> Column:
@@ -36,7 +39,7 @@ def spelling(name: Column) -> Column:
 
 def normal_form(text: Column | str) -> Column:
     """In lower case and stripped, with one space for each run of white space."""
-    return F.trim(F.regexp_replace(F.lower(text), r"\p{IsWhite_Space}++", " "))
+    return F.trim(F.regexp_replace(F.lower(text), _ODD_SPACE, " "))
 
 
 def whole_texts(observations: DataFrame, bodies: DataFrame) -> DataFrame:
@@ -59,8 +62,13 @@ def sentences(observations: DataFrame, bodies: DataFrame) -> DataFrame:
 
 def of_listed_names(texts: DataFrame, names: DataFrame) -> DataFrame:
     """The mentions in `sentences` of the spellings in the column `tag`, except those inside a longer one."""
+
+    def first_word(text: Column) -> Column:
+        return F.substring_index(F.substring_index(text, " ", 1), "-", 1)
+
     names = as_table(names.select("tag").distinct())
-    stretches = _stretches(texts, names.select("tag", F.size(tokens("tag")).alias("length")), spelling)
+    sized = names.select("tag", F.size(tokens("tag")).alias("length"), first_word(F.col("tag")).alias("first"))
+    stretches = _stretches(texts, sized, lambda token: first_word(F.lower(token)), spelling)
     in_order = Window.partitionBy("observation_id", "sentence").orderBy("start", F.desc("end"))
     covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     matches = _as_mentions(stretches).join(splittable(names), "tag").withColumn("covered_to", covered_to)
@@ -73,18 +81,20 @@ def occurrences(texts: DataFrame, names: DataFrame) -> DataFrame:
     No letter or digit may adjoin it. A name inside a longer one counts too.
     """
 
-    def spelled(run: Column) -> Column:
-        return F.array_join(run, "")
+    def spelled(runs: Column) -> Column:
+        return F.rtrim(F.array_join(runs, ""))
 
-    def adjoins(place: Column) -> Column:
-        return F.get("tokens", place - 1).rlike(r"\A[\p{L}\p{N}]").eqNullSafe(True)
+    def has(place: str, pattern: str) -> Column:
+        return F.get("tokens", F.expr(place) - 1).rlike(pattern).eqNullSafe(True)
 
+    joined_before = has("start - 1", r"\A[\p{L}\p{N}]++\z")
+    joined_after = has("start + length", r"\A[\p{L}\p{N}]") & ~has("start + length - 1", " ")
     cut = texts.select("observation_id", F.regexp_extract_all(normal_form("text"), F.lit(_RUN), 0).alias("tokens"))
-    sized = names.select(F.col("name").alias("tag"), F.regexp_count("name", F.lit(_RUN)).alias("length"))
+    sized = names.select("name", F.regexp_count("name", F.lit(_RUN)), F.rtrim(F.regexp_extract("name", _RUN, 0)))
     return (
-        _stretches(cut, sized, spelled)
-        .where(~adjoins(F.col("start") - 1) & ~adjoins(F.col("start") + F.col("length")))
-        .select("observation_id", spelled(F.slice("tokens", "start", "length")).alias("name"))
+        _stretches(cut, sized.toDF("tag", "length", "first"), F.rtrim, spelled)
+        .where(~joined_before & ~joined_after)
+        .selectExpr("observation_id", "tag AS name")
         .distinct()
         .join(splittable(names.select("name")), "name")
     )
@@ -94,8 +104,10 @@ def of_capitalized_names(texts: DataFrame) -> DataFrame:
     """The runs of capitalized words in `sentences`. Headlines in title case, where that says nothing, are left out."""
 
     def role(token: Column) -> Column:
+        # Most tokens begin with one of a to z, and are settled without a regular expression.
         return (
-            F.when(token.isin("The", "A", "An", "CVE"), " ")
+            F.when((token >= "a") & (token < "{") & ~token.isin(COLLECTIVES.split("|")), "w")
+            .when(token.isin("The", "A", "An", "CVE"), " ")
             .when(token.rlike(r"\A\p{Lu}[\p{L}\p{N}+]++\z"), "N")
             .when(token.rlike(rf"\A(?:-[\p{{Lu}}\p{{N}}][\p{{L}}\p{{N}}]*+|{COLLECTIVES})\z"), "+")
             .when(token.rlike(r"\A\p{Ll}"), "w")
@@ -118,26 +130,27 @@ def _articles(observations: DataFrame, bodies: DataFrame) -> DataFrame:
     return spread(bodies).selectExpr("observation_id AS id", "body").join(observations, "id", "left_semi")
 
 
-def _stretches(texts: DataFrame, names: DataFrame, spelled: Callable[[Column], Column]) -> DataFrame:
-    """Each row once for every `start` and `length` at which its `tokens` may spell one of the names `(tag, length)`.
+def _stretches(
+    texts: DataFrame, names: DataFrame, first: Callable[[Column], Column], spelled: Callable[[Column], Column]
+) -> DataFrame:
+    """Each row once for every `start` and `length` at which its `tokens` spell a `tag` that may be one of the names.
 
-    A stretch is formed only if its first word passes a sieve of the names' first words, and kept only if it passes
-    one of the whole names, so little besides the true mentions ever reaches a join.
+    The names are `(tag, length, first)`. A stretch is formed only if `first` of its first token passes a sieve of that
+    column, and kept only if it passes one of the whole names, so little besides the true mentions ever reaches a join.
+    A sieve reads its value five times, so both values are computed ahead of it.
     """
-
-    def first_word(text: Column) -> Column:
-        return F.regexp_extract(text, _RUN, 0)
-
-    may_begin, may_be = sieve(names.select(first_word(F.col("tag")).alias("word"))), sieve(names.select("tag"))
+    may_begin, may_be = sieve(names.select("first")), sieve(names.select("tag"))
     lengths = names.agg(F.collect_set("length")).first()[0]
-    return (
-        texts.select("*", F.posexplode("tokens").alias("before", "token"))
-        .where((F.col("token") != " ") & may_begin(first_word(F.lower("token"))))
+    # For a plain explode Spark adds a test for empty arrays, which cuts each text into tokens twice more.
+    each = texts.select("*", F.posexplode_outer("tokens").alias("before", "token")).where("token IS NOT NULL")
+    begun = (
+        with_computed(each, "first", first(F.col("token")))
+        .where(may_begin(F.col("first")))
         .withColumn("start", F.col("before") + 1)
         .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
         .where("before + length <= size(tokens)")
-        .where(may_be(spelled(F.slice("tokens", "start", "length"))))
     )
+    return with_computed(begun, "tag", spelled(F.slice("tokens", "start", "length"))).where(may_be(F.col("tag")))
 
 
 def _as_mentions(stretches: DataFrame) -> DataFrame:
