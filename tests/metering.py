@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 ONLY_DIMENSIONS_ARE_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "10k"}
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+WHOLE_PATHS = {"spark.sql.maxMetadataStringLength": "1000"}
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,19 @@ class Work:
         plans = "\n".join(self._values("physicalPlanDescription"))
         return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\(\d+\) Exchange\nInput.*", plans))))
 
+    def rows_read_from(self, folder: str) -> int:
+        """The rows that came out of the Parquet scans whose path has this text in it."""
+        counters = {
+            metric["accumulatorId"]
+            for plan in self._values("sparkPlanInfo")
+            for step in _steps(plan)
+            if step["nodeName"].startswith("Scan parquet") and folder in step["metadata"]["Location"]
+            for metric in step["metrics"]
+            if metric["name"] == "number of output rows"
+        }
+        updates = (update for task in self._values("Task Info") for update in task["Accumulables"])
+        return sum(int(update["Update"]) for update in updates if update["ID"] in counters)
+
     def _total(self, group: str, metric: str) -> int:
         return sum(metrics[group][metric] for metrics in self._values("Task Metrics"))
 
@@ -59,3 +73,9 @@ def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
         listener.stop()
     [log] = folder.glob("action*")
     return Work([json.loads(line) for line in log.read_bytes().splitlines()])
+
+
+def _steps(plan: dict) -> Iterator[dict]:
+    yield plan
+    for child in plan["children"]:
+        yield from _steps(child)

@@ -7,15 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import bodies
-from tests.metering import NOTHING_IS_SMALL
+from tests.metering import NOTHING_IS_SMALL, WHOLE_PATHS, work_of
 from tests.support import JOBS, assert_same_rows, at, configured, connect, rows, statement_for
 from threatlake import files
 from threatlake.__main__ import main
+from threatlake.operators.history import matching
 from threatlake.schemas import STORE_TABLES
 from threatlake.store import Store
 from threatlake.warehouse import star
 from threatlake.warehouse.facts import FactTables
-from threatlake.warehouse.reconciliation import report_differences
+from threatlake.warehouse.reconciliation import daily_counts, day_totals, link_counts, report_differences
 
 
 @pytest.fixture
@@ -132,6 +133,64 @@ def test_a_refresh_takes_in_links_that_were_added_to_loaded_observations(spark,
         assert rows(spark.read.parquet(f"{facts.path}/{name}.parquet"), *view.columns) == rows(view)
 
 
+def test_a_correction_reads_the_store_once_for_both_facts_and_bears_odd_rows(spark, stocked, tmp_path):
+    stocked.observation("sans_isc", ["scan", "scan"], id=1, title=None, collected_at=None)
+    stocked.add("observation_tags", observation_id=None, tag_id=1)
+    store, facts = Store(spark, f"{tmp_path}/store", stocked.write()), FactTables(spark, f"{tmp_path}/facts")
+    facts.refresh(store)
+    late = "VALUES (1, 2), (1, NULL), (4, 2), (4, 2), (NULL, 2) AS late(observation_id, tag_id)"
+    store.append("observation_tags", spark.sql(late))
+    with configured(spark, NOTHING_IS_SMALL | WHOLE_PATHS):
+        work = work_of(spark, lambda: facts.refresh(store))
+    for table in ("observations", "observation_tags"):
+        assert work.rows_read_from(f"{store.base}/{table}.parquet") == len(stocked.tables[table])
+    for name in ("fact_observations", "fact_observation_tags"):
+        view = star.relation(store, name)
+        assert rows(facts.table(name), *view.columns) == rows(view)
+
+
+@pytest.mark.parametrize("limit", [1, 100])
+def test_ids_that_are_broadcast_need_no_second_join_to_match_exactly(spark, monkeypatch, limit):
+    monkeypatch.setattr("threatlake.operators.history.MAX_BROADCAST_KEYS", limit)
+    history = spark.range(20).selectExpr("string(id) AS title", "nullif(id % 10, 0) AS id")
+    ids, found = spark.sql("VALUES (2L), (2L), (7L), (11L), (NULL)"), []
+    with configured(spark, NOTHING_IS_SMALL):
+        work = work_of(spark, lambda: found.extend(rows(matching(history, "id", ids))))
+        assert rows(matching(history, "id", ids.limit(0))) == []
+    assert found == [(2, "12"), (2, "2"), (7, "17"), (7, "7")]
+    assert ("title" in work.columns_shuffled) == (limit == 1)
+
+
+def test_one_pass_over_facts_and_views_gives_both_their_differences_and_their_counts(spark, stocked, tmp_path):
+    store, facts = Store(spark, f"{tmp_path}/store", stocked.write()), FactTables(spark, f"{tmp_path}/facts")
+    star.publish(store)
+    facts.refresh(store)
+    earlier = link_counts(facts)
+
+    def reconcile() -> None:
+        totals = day_totals(facts)
+        assert rows(report_differences(facts, totals=totals)) == []
+        assert rows(daily_counts(facts, earlier, totals), "links", "view_links") == [(1, 1), (1, 1), (3, 3), (5, 5)]
+
+    with configured(spark, WHOLE_PATHS):
+        work = work_of(spark, reconcile)
+    assert work.rows_read_from(f"{facts.path}/fact_observations.parquet") == 6
+    assert "row" not in work.columns_shuffled
+
+
+def test_differences_are_found_where_the_counts_agree_and_on_rows_without_a_day(spark, stocked, tmp_path):
+    stocked.observation("sans_isc", collected_at=None, source_id=None)
+    facts, stored = FactTables(spark, f"{tmp_path}/facts"), stocked.tables["observations"]
+    facts.refresh(Store(spark, stocked.write()))
+    stored[0]["title"], stored[6]["url"], stored[2]["collected_at"] = None, "", at(days=31)
+    stored += [stored[4]] * 2
+    assert rows(report_differences(facts, Store(spark, stocked.write()))) == [
+        ("fact_observation_tags", 3, 2),
+        ("fact_observation_tags", 5, 6),
+        *[("fact_observations", key, 2) for key in (1, 3, 5, 7)],
+    ]
+
+
 def test_a_new_installation_ends_with_facts_that_agree_with_its_views(lake, tmp_path):
     lake.observation("plugin", external_id="stored elsewhere")
     for source in ("plugin", "sans_isc"):

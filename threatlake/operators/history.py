@@ -1,10 +1,11 @@
 """Comparing a small batch with a long history, without shuffling the history and without reading most of it."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from threatlake.scratch import checkpoint
@@ -19,21 +20,48 @@ _BYTES_PER_LOOKUP = 8 * 1024
 _KEYS_PER_LIST, _KEYS_PER_SCAN = 10, 500
 
 
-def sifted(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+@dataclass(frozen=True)
+class Probe:
+    """The key columns of a batch. They are read once, however many histories are searched for them."""
+
+    keys: DataFrame
+
+    @property
+    def is_by_id(self) -> bool:
+        return [kind for _, kind in self.keys.dtypes] == ["bigint"]
+
+    def fingerprint(self, key: Sequence[str]) -> Column:
+        """Eight bytes that stand for a key: an id itself, or else a hash."""
+        return F.col(key[0]) if self.is_by_id else F.xxhash64(*key)
+
+    @cached_property
+    def wanted(self) -> DataFrame:
+        """The first column and the `fingerprint` of each distinct key."""
+        key = self.keys.columns
+        marked = self.keys.select(F.col(key[0]).alias("_leading"), self.fingerprint(key).alias("_wanted"))
+        return checkpoint(marked.dropna().distinct())
+
+    @cached_property
+    def extent(self) -> Row:
+        """How many keys are `wanted`, and the lowest and highest value of their first column."""
+        return self.wanted.agg(F.count("*"), F.min("_leading"), F.max("_leading")).first()
+
+
+def sifted(history: DataFrame, batch: DataFrame | Probe, key: Sequence[str]) -> DataFrame:
     """A part of the history with all of its rows whose key the batch has, to join with the batch in its place.
 
     The batch's values of the first key column are handed to Parquet, which skips the row groups and pages without
     them: one by one if that can spare most of the history, and otherwise as a range. What is read is then filtered
-    where it lies by the hashes of the batch's keys, unless the batch is a bulk load with too many to broadcast, for
+    where it lies by the keys' fingerprints, unless the batch is a bulk load with too many to broadcast, for
     which a shuffle is the right plan. A history that Spark would broadcast anyway is returned whole.
     """
     if fits_a_broadcast(history):
         return history
-    leading, fingerprint = key[0], F.xxhash64(*key)
-    wanted = checkpoint(batch.select(leading, fingerprint.alias("_wanted")).dropna().distinct())
-    count, lowest, highest = wanted.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+    probe = batch if isinstance(batch, Probe) else Probe(batch.select(*key))
+    leading, fingerprint = key[0], probe.fingerprint(key)
+    wanted, (count, lowest, highest) = probe.wanted, probe.extent
     if count <= min(MAX_LOOKED_UP_KEYS, _estimated_bytes(history) // _BYTES_PER_LOOKUP):
-        history = looked_up(history, leading, (value for (value,) in wanted.select(leading).collect()))
+        history = looked_up(history, leading, (value for (value,) in wanted.select("_leading").collect()))
     else:
         history = history.where(F.col(leading).between(lowest, highest))
     if count > MAX_BROADCAST_KEYS:
@@ -41,9 +69,13 @@ def sifted(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFram
     return history.join(F.broadcast(wanted.select("_wanted")), fingerprint == F.col("_wanted"), "left_semi")
 
 
-def matching(history: DataFrame, column: str, values: DataFrame) -> DataFrame:
-    """Exactly the rows of the history whose `column` is in a table of one column."""
-    return sifted(history, values.toDF(column), [column]).join(values.toDF(column), column, "left_semi")
+def matching(history: DataFrame, column: str, values: DataFrame | Probe) -> DataFrame:
+    """Exactly the rows of the history whose `column` is in a table of one column. Sifting by ids is exact already."""
+    probe = values if isinstance(values, Probe) else Probe(values.toDF(column))
+    candidates = sifted(history, probe, [column])
+    if candidates is not history and probe.is_by_id and probe.extent[0] <= MAX_BROADCAST_KEYS:
+        return candidates.select(column, *candidates.drop(column).columns)
+    return candidates.join(probe.keys.toDF(column), column, "left_semi")
 
 
 def looked_up(table: DataFrame, column: str, values: Iterable[int | str]) -> DataFrame:

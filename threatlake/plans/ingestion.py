@@ -65,8 +65,9 @@ def bootstrap_warehouse(spark: SparkSession, data_dir: str, work_dir: str | None
     links_before = reconciliation.link_counts(facts)
     backfill(store)
     facts.refresh(store)
-    reconciliation.report_differences(facts)
-    return as_table(reconciliation.daily_counts(facts, links_before))
+    totals = reconciliation.day_totals(facts)
+    reconciliation.report_differences(facts, totals=totals)
+    return as_table(reconciliation.daily_counts(facts, links_before, totals))
 
 
 def run_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from threatlake import files
 from threatlake.functions.identity import row_digest
-from threatlake.operators.history import matching
+from threatlake.operators.history import Probe, matching
 from threatlake.scratch import as_table, short_lived_tables
 from threatlake.session import run_together
 from threatlake.sources.data_files import FILE_PATH, DataFile, FileLedger, is_among
@@ -107,18 +107,15 @@ class FactTables:
         """Make the facts of these observations those of the views. Files without a wrong fact are left alone."""
         if affected.isEmpty():
             return
-        parts = {
-            "observations": matching(store.dated_observations, "id", affected),
-            "observation_tags": matching(store.links, "observation_id", affected),
-        }
-        true = {name: as_table(relation(store, name, **parts)) for name in _SCHEMAS}
-        stored = {name: as_table(matching(self._stored(name), _KEY, affected)) for name in _SCHEMAS}
-        wrong = [differences(stored[name], true[name]).select(_KEY) for name in _SCHEMAS]
-        changed = as_table(reduce(DataFrame.union, wrong).distinct())
+        probe = Probe(affected)
+        true = _true_facts(store, probe)
+        columns = {name: rows.columns for name, rows in true.items()}
+        on_disk = _digests({name: self._stored(name) for name in _SCHEMAS}, columns, "file")
+        stored = as_table(matching(on_disk, _KEY, probe))
+        changed = as_table(differences(stored, _digests(true, columns)).select(_KEY))
         if changed.isEmpty():
             return
-        places = reduce(DataFrame.union, [rows.select(_KEY, "file") for rows in stored.values()])
-        old = [row.file for row in places.join(changed, _KEY).select("file").distinct().collect()]
+        old = [row.file for row in stored.join(changed, _KEY).select("file").distinct().collect()]
 
         def rewrite(name: str, folder: str) -> None:
             others = self._stored(name).where(is_among(old, "file")).join(changed, _KEY, "left_anti")
@@ -157,6 +154,25 @@ def differences(table: DataFrame, view: DataFrame) -> DataFrame:
     return balance.where("rows > 0").groupBy(_KEY).agg(F.sum("rows").alias("rows"))
 
 
+def _true_facts(store: Store, ids: Probe) -> dict[str, DataFrame]:
+    """Both facts of these observations, from one scan of the store's observations and one of its links."""
+    unused = ("summary", "raw_json", "content_hash", "published_at", "collected_at")
+    parts = {
+        "observations": as_table(matching(store.dated_observations.drop(*unused), "id", ids)),
+        "observation_tags": as_table(matching(store.links, "observation_id", ids)),
+    }
+    return {name: as_table(relation(store, name, **parts)) for name in _SCHEMAS}
+
+
+def _digests(facts: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]], *extras: str) -> DataFrame:
+    """The rows of both facts in one narrow table, with a hash in place of the `columns` of each."""
+    narrow = [
+        rows.select(_KEY, F.lit(name).alias("fact"), row_digest(columns[name]).alias("digest"), *extras)
+        for name, rows in facts.items()
+    ]
+    return reduce(DataFrame.union, narrow)
+
+
 def _named_in(store: Store, unread: Mapping[str, Sequence[DataFile]]) -> DataFrame:
     """The observations that these files of the `_CHANGES` name."""
     keys = [

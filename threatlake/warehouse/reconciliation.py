@@ -6,7 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threatlake.functions.identity import row_digest
 from threatlake.scratch import as_table
+from threatlake.sources.tables import read_or_empty
 from threatlake.store import Store
 from threatlake.store.derived import KeyedTable
 from threatlake.warehouse.facts import FactTables, differences
@@ -14,19 +16,45 @@ from threatlake.warehouse.star import relation
 
 log = logging.getLogger(__name__)
 
+_FACTS = ("fact_observations", "fact_observation_tags")
 _DAY = ["source_key", "collected_date_key"]
 _DIFFERENCES = "fact string, observation_key bigint, rows bigint"
 
 
-def report_differences(facts: FactTables, store: Store | None = None) -> DataFrame:
-    """`(fact, observation_key, rows)`: the rows that only the table or only the view has; kept as `fact_differences`.
+def day_totals(facts: FactTables, store: Store | None = None) -> DataFrame:
+    """Counts and a `checksum` per source and collection day, from one pass over each `fact`'s table and view.
 
     The views are the published ones, or else those over the given store.
     """
-    found = []
-    for name in ("fact_observations", "fact_observation_tags"):
-        view = facts.spark.table(name) if store is None else relation(store, name)
-        found.append(differences(facts.table(name), view).withColumn("fact", F.lit(name)))
+    parts = []
+    for name in _FACTS:
+        view = _view(facts, name, store)
+        tag_count = F.col("tag_count") if "tag_count" in view.columns else F.lit(0)
+        totals = (
+            F.count("*").alias("rows"),
+            F.count_if(tag_count > 0).alias("tagged"),
+            F.sum(tag_count).alias("tag_count_sum"),
+            F.sum(row_digest(view.columns).cast("decimal(20, 0)")).alias("checksum"),
+        )
+        for rows, is_view in ((facts.table(name), False), (view, True)):
+            parts.append(rows.groupBy(*_DAY).agg(*totals).withColumns({"fact": F.lit(name), "is_view": F.lit(is_view)}))
+    return as_table(reduce(DataFrame.union, parts))
+
+
+def report_differences(facts: FactTables, store: Store | None = None, totals: DataFrame | None = None) -> DataFrame:
+    """`(fact, observation_key, rows)`: the rows that only the table or only the view has; kept as `fact_differences`.
+
+    Rows are compared one by one only on the days whose `day_totals` differ. Pass those as `totals` if they are at hand.
+    """
+    totals = day_totals(facts, store) if totals is None else totals
+    day, sign = F.col("collected_date_key").cast("string"), F.expr("if(is_view, -1, 1)")
+    balance = totals.groupBy("fact", *_DAY).agg(*(F.sum(sign * F.col(n)).alias(n) for n in ("rows", "checksum")))
+    uneven = balance.where("rows != 0 OR checksum != 0").groupBy("fact").agg(F.collect_set(day))
+    found = [read_or_empty(facts.spark, _DIFFERENCES)]
+    for name, days in uneven.collect():
+        suspect = day.isin(days) | day.isNull()
+        differing = differences(facts.table(name).where(suspect), _view(facts, name, store).where(suspect))
+        found.append(differing.select(F.lit(name).alias("fact"), "*"))
     report = KeyedTable(facts.spark, f"{facts.path}/fact_differences", _DIFFERENCES, ["fact", "observation_key"])
     report.replace(reduce(DataFrame.union, found))
     if not (kept := report.read()).isEmpty():
@@ -39,15 +67,19 @@ def link_counts(facts: FactTables) -> DataFrame:
     return as_table(_counted(facts.table("fact_observation_tags"), "count(*) AS links"))
 
 
-def daily_counts(facts: FactTables, earlier: DataFrame) -> DataFrame:
-    """The facts per source and collection day, by tables and by views, and the links beyond `earlier` `link_counts`."""
-    spark, tag_counts = facts.spark, ("count_if(tag_count > 0) AS tagged", "sum(tag_count) AS tag_count_sum")
+def daily_counts(facts: FactTables, earlier: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """The facts per source and collection day, by tables and by views, and the links beyond `earlier` `link_counts`.
+
+    Pass the `day_totals` as `totals` if they are at hand.
+    """
+    spark, totals = facts.spark, day_totals(facts) if totals is None else totals
+    observations, links = (totals.where(F.col("fact") == name) for name in _FACTS)
     parts = [
-        _counted(facts.table("fact_observations"), "count(*) AS observations", *tag_counts),
-        link_counts(facts),
+        observations.where("NOT is_view").selectExpr(*_DAY, "rows AS observations", "tagged", "tag_count_sum"),
+        links.where("NOT is_view").selectExpr(*_DAY, "rows AS links"),
         earlier.withColumnRenamed("links", "earlier"),
-        _counted(spark.table("fact_observations"), "count(*) AS view_observations"),
-        _counted(spark.table("fact_observation_tags"), "count(*) AS view_links"),
+        observations.where("is_view").selectExpr(*_DAY, "rows AS view_observations"),
+        links.where("is_view").selectExpr(*_DAY, "rows AS view_links"),
     ]
     together = reduce(lambda left, right: left.join(right, _DAY, "full"), parts).fillna(0)
     return together.join(spark.table("dim_source"), "source_key").selectExpr(
@@ -56,5 +88,9 @@ def daily_counts(facts: FactTables, earlier: DataFrame) -> DataFrame:
     )
 
 
+def _view(facts: FactTables, name: str, store: Store | None) -> DataFrame:
+    return facts.spark.table(name) if store is None else relation(store, name)
+
+
 def _counted(rows: DataFrame, *counts: str) -> DataFrame:
     return rows.groupBy(*_DAY).agg(*map(F.expr, counts))
