@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import bodies
-from tests.support import JOBS, at, rows, sha256
+from tests.metering import NOTHING_IS_SMALL, work_of
+from tests.support import JOBS, assert_matches_statement, at, configured, rows, sha256
 from threatlake import files
 from threatlake.ingest import merge, runs
 from threatlake.sources import listing, rss
@@ -288,6 +289,25 @@ def test_every_version_of_an_item_is_kept_with_what_changed(lake):
     ]
 
 
+def test_versions_carry_on_across_chunks_with_copies_and_null_texts(spark, lake):
+    assert rows(lake.run("record_revisions")) == []
+    for number in range(120):
+        lake.record(external_id="every time", title=f"Edit {number % 2}", url=[None, "", "a"][number % 3])
+        lake.record(external_id="now and then", title="T", summary=[None, ""][number // 25 % 2])
+        lake.add("incoming_records", **lake.record(external_id="never", title="T" if number % 9 else None))
+        lake.record(title=f"Short {number % 50}", tags=[None, str(number // 70)])
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert assert_matches_statement(spark, "record_revisions", lake.write()) > 200
+
+
+def test_versions_are_found_without_reading_or_shuffling_the_deliveries_again(spark, lake):
+    for number in range(1000):
+        lake.record(external_id=str(number % 400))
+    with configured(spark, NOTHING_IS_SMALL):
+        work = work_of(spark, lambda: lake.run("record_revisions").collect())
+    assert work.rows_read <= 3000 and work.rows_shuffled < 6100
+
+
 def test_a_repair_moves_references_and_quarantines_the_rest(spark, lake, tmp_path):
     lake.observation("gone", ["a"], source_id=9, content_hash="same")
     lake.add("sources", **lake.tables["sources"][0] | {"id": 5})

@@ -22,24 +22,21 @@ def revisions(records: DataFrame) -> DataFrame:
     records = identified(records)
     comparable = records.withColumn("tags", F.array_sort(distinct_tags(F.ifnull("tags", F.array()))))
     content = F.struct(*(F.xxhash64(field, F.isnull(field)).alias(field) for field in CONTENT))
-    deliveries = as_table(comparable.select("content_hash", "record_id", content.alias("content")).distinct())
+    deliveries = comparable.select("content_hash", "record_id", content.alias("content")).distinct()
+    key = ["content_hash", "version"]
+    # Only the first delivery of a version can differ from the one before it.
+    differs = (F.bool_or(F.col(f"content.{field}") != F.col(f"previous.{field}")) for field in CONTENT)
     versions = as_table(
-        number_stretches(deliveries, ["content_hash"], ["record_id"], "content", "version")
-        .groupBy("content_hash", "version", "content")
-        .agg(F.min("record_id").alias("record_id"), F.count("*").alias("deliveries"))
+        number_stretches(deliveries, ["content_hash"], ["record_id"], "content", "version", neighbours=True)
+        .groupBy(*key)
+        .agg(
+            F.min("record_id").alias("record_id"),
+            F.count("*").alias("deliveries"),
+            non_empty(F.concat_ws(", ", *map(F.when, differs, CONTENT))).alias("changed"),
+            F.bool_or("is_last").alias("is_current"),
+        )
     )
-    key = ["content_hash", "version"]
-    differing = (F.when(F.col(f"content.{field}") != F.col(f"previous.{field}"), field) for field in CONTENT)
     shown = records.select("record_id", "source_name", "title", "summary", "collected_at")
-    return (
-        versions.join(versions.selectExpr("content_hash", "version + 1 AS version", "content AS previous"), key, "left")
-        .join(versions.selectExpr("content_hash", "version - 1 AS version", "true AS replaced"), key, "left")
-        .join(first_per_key(shown, ["record_id"], ["collected_at"]), "record_id")
-        .select(
-            *key,
-            *shown.columns,
-            "deliveries",
-            non_empty(F.concat_ws(", ", *differing)).alias("changed"),
-            F.isnull("replaced").alias("is_current"),
-        )
+    return versions.join(first_per_key(shown, ["record_id"], ["collected_at"]), "record_id").select(
+        *key, *shown.columns, "deliveries", "changed", "is_current"
     )

@@ -92,7 +92,10 @@ def ingest(store: Store, delivery: Delivery) -> DataFrame:
     The counts also go into the store's `run_stats` table, which keeps those of a run's first ingest.
     """
     records = identified(delivery.records)
-    with sole_writer(store) as held, appending(held, records, delivery.order, delivery.runs) as added:
+    with (
+        sole_writer(store) as held,
+        appending(held, records, delivery.order, delivery.runs, all_declared=True) as added,
+    ):
         stats = checkpoint(_statistics(delivery.runs, added))
         append_missing(stats, table_path(store.path, "run_stats"), ["run_id", "source"], held.lease)
     return stats

@@ -3,7 +3,7 @@
 A plain window sorts each group in one task. Here the rows are cut into range chunks of about equal
 size, so that a large group spans several. Windows run inside a chunk, and what a group carries from
 one chunk into the next is worked out from one summary row per chunk. Only the first group of a chunk
-can have begun earlier, so the carried values are at most one row per chunk and are broadcast.
+can have begun earlier, so the carried values are a row or two per chunk and are broadcast.
 """
 
 from collections.abc import Callable, Sequence
@@ -28,32 +28,46 @@ def maximum_before(rows: DataFrame, by: Sequence[str], order: Sequence[str], val
     return _before(rows, by, order, value, F.max, F.greatest("_inside", "_carried"), name)
 
 
-def number_stretches(rows: DataFrame, by: Sequence[str], order: Sequence[str], state: str, name: str) -> DataFrame:
-    """Number, from 1 in each group, the maximal stretches of consecutive rows with an equal, non-null state."""
+def number_stretches(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], state: str, name: str, neighbours: bool = False
+) -> DataFrame:
+    """Number, from 1 in each group, the maximal stretches of consecutive rows with an equal, non-null state.
+
+    With `neighbours`, also add the `previous` row's state, null for a group's first row, and whether a row `is_last`.
+    """
     piece = [_CHUNK, *by]
     inside = Window.partitionBy(*piece).orderBy(*order)
-    changed = ~F.col(state).eqNullSafe(F.lag(state).over(inside))
-    numbered = (
-        _chunks(rows, by, order)
-        .withColumns({"_changed": changed, "_is_last": F.lead(state).over(inside).isNull()})
-        .withColumn(name, F.count_if("_changed").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-    )
-    ends = numbered.groupBy(*piece).agg(
-        F.max(name).alias("_stretches"),
-        F.max(F.when(F.col(name) == 1, F.col(state))).alias("_first"),
-        F.max(F.when(F.col("_is_last"), F.col(state))).alias("_last"),
+    changes = F.count_if(~F.col(state).eqNullSafe(F.col("_previous")))
+
+    def numbered(chunks: DataFrame) -> DataFrame:
+        beside = {"_previous": F.lag(state).over(inside), "_is_last": F.lead(state).over(inside).isNull()}
+        return chunks.withColumns(beside).withColumn(name, changes.over(_so_far(inside)))
+
+    chunks = _chunks(rows, by, order)
+    ends = (
+        numbered(_dealt(_outer_groups(chunks, by)))
+        .groupBy(*piece)
+        .agg(
+            F.max(name).alias("_stretches"),
+            F.max(F.when(F.col(name) == 1, F.col(state))).alias("_first"),
+            F.max(F.when(F.col("_is_last"), F.col(state))).alias("_last"),
+        )
     )
     across = Window.partitionBy(*by).orderBy(_CHUNK)
-    rejoined = F.count_if("_continues").over(across.rowsBetween(Window.unboundedPreceding, 0))
-    carried = (
-        ends.withColumn("_continues", F.col("_first") == F.lag("_last").over(across))
-        .select(*piece, (F.sum("_stretches").over(_earlier(across)) - rejoined).alias("_carried"))
-        .where("_carried IS NOT NULL")
+    rejoined = F.count_if(F.col("_first") == F.col("_before")).over(_so_far(across))
+    carried = ends.withColumn("_before", F.lag("_last").over(across)).select(
+        *piece,
+        "_before",
+        (F.sum("_stretches").over(_earlier(across)) - rejoined).alias("_carried"),
+        F.lead(_CHUNK).over(across).alias("_next_chunk"),
     )
+    previous = F.coalesce("_previous", "_before").alias("previous")
+    is_last = (F.col("_is_last") & F.isnull("_next_chunk")).alias("is_last")
     return (
-        numbered.join(F.broadcast(carried), piece, "left")
+        numbered(_dealt(chunks))
+        .join(F.broadcast(carried), piece, "left")
         .withColumn(name, F.col(name) + F.zeroifnull("_carried"))
-        .select(*rows.columns, name)
+        .select(*rows.columns, name, *([previous, is_last] if neighbours else []))
     )
 
 
@@ -63,7 +77,7 @@ def rank(rows: DataFrame, key: str, tiebreak: str, name: str) -> DataFrame:
     Equal keys are spread over chunks by `tiebreak`. Only a chunk's first key can also occur in earlier
     chunks, and there only as their last key, so each chunk reports how many rows share its last key.
     """
-    chunks = _chunks(rows, [], [key, tiebreak])
+    chunks = _dealt(_chunks(rows, [], [key, tiebreak]))
     earlier_chunks = _earlier(Window.orderBy(_CHUNK))
     ends = (
         chunks.groupBy(_CHUNK, key)
@@ -95,12 +109,25 @@ def cut_points(rows: DataFrame, column: str, parts: int) -> list:
 
 
 def _chunks(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Range bounds come from a sample, so the chunk numbers are checkpointed before they are used twice.
+    """Range bounds come from a sample, so the chunk numbers are checkpointed before they are used twice."""
+    return checkpoint(rows.repartitionByRange(*by, *order).withColumn(_CHUNK, F.spark_partition_id()))
+
+
+def _dealt(chunks: DataFrame) -> DataFrame:
+    """Each chunk in a partition of its own; hashing would pile some of them onto one task."""
+    return chunks.repartitionById(shuffle_partitions(chunks.sparkSession), _CHUNK)
 
-    Each chunk then goes to a partition of its own; hashing would pile some of them onto one task.
-    """
-    chunks = checkpoint(rows.repartitionByRange(*by, *order).withColumn(_CHUNK, F.spark_partition_id()))
-    return chunks.repartitionById(shuffle_partitions(rows.sparkSession), _CHUNK)
+
+def _outer_groups(chunks: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows of each chunk's first and last group, the only ones that it can share with another chunk."""
+    group = F.struct(_CHUNK, *by)
+    bounds = chunks.groupBy(_CHUNK).agg(F.min(group).alias("_lowest"), F.max(group).alias("_highest"))
+    is_outer = (group == F.col("_lowest")) | (group == F.col("_highest"))
+    return chunks.join(F.broadcast(bounds), _CHUNK).where(is_outer).select(chunks.columns)
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, 0)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -117,7 +144,7 @@ def _before(
     name: str,
 ) -> DataFrame:
     piece = [_CHUNK, *by]
-    chunks = _chunks(rows, by, order)
+    chunks = _dealt(_chunks(rows, by, order))
     carried = (
         chunks.groupBy(*piece)
         .agg(aggregate(value).alias("_whole"))

@@ -72,12 +72,13 @@ def add_links(store: Store, links: DataFrame) -> None:
 
 @contextmanager
 def appending(
-    store: Store, records: DataFrame, order: Sequence[str], starts: DataFrame | None = None
+    store: Store, records: DataFrame, order: Sequence[str], starts: DataFrame | None = None, all_declared: bool = False
 ) -> Iterator[DataFrame]:
     """Store the `Store.unseen` of these records with their tags, and yield the rows added.
 
     Ids ascend from load to load, and in `order` within each of its files, with gaps. The sources of
-    `starts` are registered as declared there, and any other new source as `UNDECLARED`.
+    `starts` are registered as declared there, and any other new source as `UNDECLARED`. If the records
+    are `all_declared` in `starts`, they are not searched for such a source.
 
     The numbered rows are written to a load folder first and go from there into the tables, links before
     observations, so a reader never sees an observation without its tags. The load stays open until the
@@ -99,7 +100,8 @@ def appending(
             draft = staging + load.path.removeprefix(store.path)
             numbered.write.parquet(draft)
             files.touch(spark, f"{draft}/_WRITTEN")
-        _publish(store, spark.read.schema(_LOAD).parquet(load.path), starts, resuming=False)
+        written = spark.read.schema(_LOAD).parquet(load.path)
+        _publish(store, written, starts, resuming=False, all_declared=all_declared)
 
         yield spark.read.schema(_LOAD).parquet(*interrupted, load.path)
 
@@ -121,7 +123,9 @@ def _open_loads(spark: SparkSession, root: str) -> list[str]:
     return [load for load in written if not files.exists(spark, f"{load}/_CLOSED")]
 
 
-def _publish(store: Store, load: DataFrame, starts: DataFrame | None, resuming: bool) -> None:
+def _publish(
+    store: Store, load: DataFrame, starts: DataFrame | None, resuming: bool, all_declared: bool = False
+) -> None:
     if resuming:
         load = load.join(store.table(WITHDRAWN), "id", "left_anti")
     links = load.select(F.col("id").alias("observation_id"), F.explode(distinct_tags("tags")).alias("tag"))
@@ -133,7 +137,8 @@ def _publish(store: Store, load: DataFrame, starts: DataFrame | None, resuming:
         "collected_at AS started_at",
     )
     if starts is not None:
-        declared = declared.union(starts.select(*declared.columns))
+        starts = starts.select(*declared.columns)
+        declared = starts if all_declared else declared.union(starts)
     run_together(store.spark, lambda: register_sources(store, declared), lambda: add_tags(store, links))
 
     links = _with_id(links, store.tags, "tag", "tag_id")
@@ -164,12 +169,14 @@ def note_highest_id(store: Store, table: str) -> int:
     """The highest id that is in the table, was withdrawn from it, is still referred to or was noted before.
 
     The next search looks only above it. Parquet statistics then skip all but the rows added since, whoever added them.
+    The references are searched last and only above the table's own ids, so just those without a row are read.
     """
     spark, noted = store.spark, f"{store.path}/_highest_id/{table}"
     user, column = _ID_USES[table]
-    known = int(files.read(spark, noted) or 0)
+    highest = int(files.read(spark, noted) or 0)
     own = store.keys() if table == "observations" else store.table(table)
-    higher = own.select("id").union(store.table(user).select(column)).where(F.col("id") > known)
-    highest = higher.agg(F.max("id")).first()[0] or known
+    for ids in (own.select("id"), store.table(user).select(F.col(column).alias("id"))):
+        higher = ids.where(F.col("id") > highest).orderBy(F.desc("id")).first()
+        highest = higher.id if higher else highest
     files.write(spark, noted, str(highest).encode())
     return highest

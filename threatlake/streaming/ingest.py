@@ -67,10 +67,13 @@ class StoreIngest(StreamJob):
     def result(self) -> DataFrame:
         """The observations that the store holds beyond its base, also after a rewrite has copied the base's in."""
         own = Store(self.spark, self.store.path).observations
-        if self.store.base:
-            highest = Store(self.spark, self.store.base).keys().agg(F.max("id")).scalar()
-            own = own.where(highest.isNull() | (F.col("id") > highest))
-        return stored_from(self.store, own.selectExpr("min(id)").first()[0])
+        first_id = own.agg(F.min("id")).first()[0]
+        if self.store.base and first_id is not None:
+            # Without such a rewrite the base has no id this high, and Parquet statistics skip all of it.
+            copied = Store(self.spark, self.store.base).keys().where(F.col("id") >= first_id)
+            if (highest := copied.agg(F.max("id")).first()[0]) is not None:
+                first_id = own.where(F.col("id") > highest).agg(F.min("id")).first()[0]
+        return stored_from(self.store, first_id)
 
 
 class PayloadIngest(StoreIngest):
