@@ -14,6 +14,7 @@ from threatlake.functions.expressions import with_computed
 from threatlake.functions.text import first_non_empty, non_empty, or_empty, strip
 from threatlake.functions.times import whole_seconds
 from threatlake.operators.copies import without_copies
+from threatlake.operators.history import fits_a_broadcast
 from threatlake.sources import certificates, cve, listing, reputation, rss
 from threatlake.sources.collector import ANSWERED, Collector, answers
 from threatlake.sources.tables import spread
@@ -57,19 +58,21 @@ def parse(
 ) -> DataFrame:
     """Each row of these collectors' sources, copies included, with its `outcome` and its `items`.
 
-    Given a watchlist, lookups of other domains keep their outcome but lose their items. Only the
-    sources that look domains up take part in that join, and only those that need Python go there.
+    Given a watchlist, lookups of other domains keep their outcome but lose their items. The sources that look
+    domains up get a scan of their own only if the watchlist is too large to broadcast, so that no other source's
+    items are shuffled for that join. Only the sources that need Python go there.
     """
+    apart = watchlist is not None and not fits_a_broadcast(watchlist)
     alike = defaultdict(list)
     for collector in collectors:
-        alike[collector.watched_only and watchlist is not None, collector.format == "html"].append(collector)
+        alike[collector.watched_only and apart, collector.format == "html"].append(collector)
     parts = []
-    for (restricted, _), readers in alike.items():
-        part = _parse_all(payloads, readers)
-        if restricted:
+    for readers in alike.values():
+        part, restricted = _parse_all(payloads, readers), [each for each in readers if each.watched_only]
+        if restricted and watchlist is not None:
             watched = distinct_domains(watchlist).selectExpr("domain AS request_key", "true AS watched")
-            lookups = part.join(watched, "request_key", "left")
-            part = lookups.withColumn("items", F.when(F.col("watched"), F.col("items"))).drop("watched")
+            items = F.when(F.col("watched") | ~_is_from(restricted), F.col("items"))
+            part = part.join(watched, "request_key", "left").withColumn("items", items).drop("watched")
         parts.append(part)
     return reduce(DataFrame.unionByName, parts)
 
