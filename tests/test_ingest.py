@@ -308,6 +308,16 @@ def test_versions_are_found_without_reading_or_shuffling_the_deliveries_again(sp
     assert work.rows_read <= 3000 and work.rows_shuffled < 6100
 
 
+def test_the_deliveries_of_one_endless_item_are_numbered_once(spark, lake):
+    for number in range(1000):
+        lake.record(external_id="endless", title=f"Edit {number // 300}")
+    found = []
+    with configured(spark, NOTHING_IS_SMALL | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        work = work_of(spark, lambda: found.extend(rows(lake.run("record_revisions"), "version", "deliveries")))
+    assert found == [(1, 300), (2, 300), (3, 300), (4, 100)]
+    assert work.rows_read == 2000 and work.rows_shuffled < 4100
+
+
 def test_a_repair_moves_references_and_quarantines_the_rest(spark, lake, tmp_path):
     lake.observation("gone", ["a"], source_id=9, content_hash="same")
     lake.add("sources", **lake.tables["sources"][0] | {"id": 5})

record_revisions: number the stretches once and join the versions directly

Symptom: The job scanned its chunked deliveries three times, numbered some of them twice, and wrote the versions to a table that it read back only once.
Evidence: On the large input it read 2,186,620 rows in 6 scans and 15 stages; 469,276 of those rows were its own table of versions.
Fix: number_stretches checkpoints the rows after numbering them and takes what crosses chunks from each chunk's first and last stretch. The versions go straight into the join with their texts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 757 -> 579 s, shuffle 6.61 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 0.58 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 2603 -> 1689 s, shuffle 40.25 -> 24.06 GB, spill 0.00 -> 0.13 GB, read 19.51 -> 3.47 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 1040 -> 570 MB; with hot keys, at 1 GB of input CPU 777 -> 516 s, shuffle 6.54 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 0.58 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -8,7 +8,6 @@ from threatlake.functions.text import non_empty
 from threatlake.ingest.dedupe import identified
 from threatlake.operators.ordered import number_stretches
 from threatlake.operators.skew import first_per_key
-from threatlake.scratch import as_table
 
 CONTENT = ("title", "url", "summary", "published_at", "tags")
 
@@ -26,7 +25,7 @@ def revisions(records: DataFrame) -> DataFrame:
     key = ["content_hash", "version"]
     # Only the first delivery of a version can differ from the one before it.
     differs = (F.bool_or(F.col(f"content.{field}") != F.col(f"previous.{field}")) for field in CONTENT)
-    versions = as_table(
+    versions = (
         number_stretches(deliveries, ["content_hash"], ["record_id"], "content", "version", neighbours=True)
         .groupBy(*key)
         .agg(

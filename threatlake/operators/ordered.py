@@ -37,20 +37,22 @@ def number_stretches(
     """
     piece = [_CHUNK, *by]
     inside = Window.partitionBy(*piece).orderBy(*order)
-    changes = F.count_if(~F.col(state).eqNullSafe(F.col("_previous")))
-
-    def numbered(chunks: DataFrame) -> DataFrame:
-        beside = {"_previous": F.lag(state).over(inside), "_is_last": F.lead(state).over(inside).isNull()}
-        return chunks.withColumns(beside).withColumn(name, changes.over(_so_far(inside)))
-
-    chunks = _chunks(rows, by, order)
+    numbered = checkpoint(
+        _dealt(_ranges(rows, by, order))
+        .withColumns({"_previous": F.lag(state).over(inside), "_is_last": F.lead(state).over(inside).isNull()})
+        .withColumn(name, F.count_if(~F.col(state).eqNullSafe(F.col("_previous"))).over(_so_far(inside)))
+    )
+    # Only a chunk's first and last stretch can meet another chunk.
+    stretch = F.struct(*by, name, state)
     ends = (
-        numbered(_dealt(_outer_groups(chunks, by)))
+        numbered.groupBy(_CHUNK)
+        .agg(F.min(stretch).alias("_opening"), F.max(stretch).alias("_closing"))
+        .select(_CHUNK, F.inline(F.array("_opening", "_closing")))
         .groupBy(*piece)
         .agg(
             F.max(name).alias("_stretches"),
-            F.max(F.when(F.col(name) == 1, F.col(state))).alias("_first"),
-            F.max(F.when(F.col("_is_last"), F.col(state))).alias("_last"),
+            F.min_by(state, name).alias("_first"),
+            F.max_by(state, name).alias("_last"),
         )
     )
     across = Window.partitionBy(*by).orderBy(_CHUNK)
@@ -64,8 +66,7 @@ def number_stretches(
     previous = F.coalesce("_previous", "_before").alias("previous")
     is_last = (F.col("_is_last") & F.isnull("_next_chunk")).alias("is_last")
     return (
-        numbered(_dealt(chunks))
-        .join(F.broadcast(carried), piece, "left")
+        numbered.join(F.broadcast(carried), piece, "left")
         .withColumn(name, F.col(name) + F.zeroifnull("_carried"))
         .select(*rows.columns, name, *([previous, is_last] if neighbours else []))
     )
@@ -108,9 +109,13 @@ def cut_points(rows: DataFrame, column: str, parts: int) -> list:
     return [] if highest is None else sorted({min(bound, highest) for bound in quantiles[:-1]} | {highest})
 
 
+def _ranges(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Range bounds come from a sample, so the chunk numbers must be checkpointed before they are used twice."""
+    return rows.repartitionByRange(*by, *order).withColumn(_CHUNK, F.spark_partition_id())
+
+
 def _chunks(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Range bounds come from a sample, so the chunk numbers are checkpointed before they are used twice."""
-    return checkpoint(rows.repartitionByRange(*by, *order).withColumn(_CHUNK, F.spark_partition_id()))
+    return checkpoint(_ranges(rows, by, order))
 
 
 def _dealt(chunks: DataFrame) -> DataFrame:
@@ -118,14 +123,6 @@ def _dealt(chunks: DataFrame) -> DataFrame:
     return chunks.repartitionById(shuffle_partitions(chunks.sparkSession), _CHUNK)
 
 
-def _outer_groups(chunks: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The rows of each chunk's first and last group, the only ones that it can share with another chunk."""
-    group = F.struct(_CHUNK, *by)
-    bounds = chunks.groupBy(_CHUNK).agg(F.min(group).alias("_lowest"), F.max(group).alias("_highest"))
-    is_outer = (group == F.col("_lowest")) | (group == F.col("_highest"))
-    return chunks.join(F.broadcast(bounds), _CHUNK).where(is_outer).select(chunks.columns)
-
-
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, 0)
 
